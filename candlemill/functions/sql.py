@@ -42,8 +42,11 @@ def struct(*fields: str) -> str:
 
 
 def let(name: str, value: str, result: str) -> str:
-    """``result`` with ``name`` standing for ``value``, which is evaluated once however often it is used."""
-    return f"transform(array({value}), {name} -> {result})[0]"
+    """``result`` with ``name`` standing for ``value``, which is evaluated once however often it is used.
+
+    SQL has no such construct, but a fold over nothing passes its start value straight to its finishing function.
+    """
+    return f"reduce(array(), {value}, (kept, unused) -> kept, {name} -> {result})"
 
 
 def exprs(*expressions: str) -> list[Column]:

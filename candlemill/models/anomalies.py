@@ -10,11 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.functions.statistics import clip
-from candlemill.operators.prices import BY_STOCK, DAILY_LIMIT
+from candlemill.operators.prices import BY_STOCK, DAILY_LIMIT, daily_returns
 from candlemill.operators.quality import BAR_RULES
 from candlemill.operators.stocks import with_industry
-from candlemill.session import checkpointed
+from candlemill.session import materialized
 from candlemill.sources.tables import STOCK_DAY
 
 # Each signal with the least spread that counts as normal, so that a very quiet stock raises no alarm for one tick.
@@ -27,7 +26,11 @@ _QUARTILE_WIDTH = 1.349
 # An industry's move is pulled towards zero as if it had this many more stocks that did not move.
 _SHRINKAGE = 2
 _IS_IMPOSSIBLE = " OR ".join(
-    ["close_price IS NULL", "volume < 0", *map(BAR_RULES.get, ("non_positive_price", "high_below_low", "outside_range"))]
+    [
+        "close_price IS NULL",
+        "volume < 0",
+        *map(BAR_RULES.get, ("non_positive_price", "high_below_low", "outside_range")),
+    ]
 )
 
 
@@ -39,14 +42,13 @@ def score_bars(
     The verdict is ``feed_error`` for impossible prices and one-day spikes, else ``unusual_trading`` from a score of
     ``threshold``, else ``normal``. A signal with fewer than ``min_history`` values for the stock has no score.
     """
-    signals = checkpointed(_signals(bars, flows, stocks))
-    industry_moves = signals.groupBy("industry", "trade_date").agg(
-        F.expr(f"sum(if(is_error, 0, {clip('move', DAILY_LIMIT)})) / (count(move) + {_SHRINKAGE}) AS industry_move")
-    )
+    plausible = daily_returns(bars).where(f"abs(day_return) <= {DAILY_LIMIT}")
+    members = with_industry(plausible, stocks).groupBy("industry", "trade_date")
+    industry_moves = members.agg(F.expr(f"sum(day_return) / (count(*) + {_SHRINKAGE}) AS industry_move"))
 
     def norms(name: str) -> str:
         sound = f"if(is_error, NULL, {name})"
-        quartiles = f"percentile_approx({sound}, array(0.25, 0.5, 0.75)) OVER (PARTITION BY stock_code)"
+        quartiles = f"percentile_approx({sound}, array(0.25, 0.5, 0.75), 100) OVER (PARTITION BY stock_code)"
         return f"if(count({sound}) OVER (PARTITION BY stock_code) >= {min_history}, {quartiles}, NULL) AS usual_{name}"
 
     def z_score(name: str) -> str:
@@ -56,7 +58,8 @@ def score_bars(
     scores = [f"{name}_score" for name in MIN_SPREADS]
     main_signal = " ".join(f"WHEN abs({name}_score) THEN '{name}'" for name in MIN_SPREADS)
     return (
-        signals.join(industry_moves, ["industry", "trade_date"])
+        with_industry(_signals(bars, flows), stocks)
+        .join(materialized(industry_moves), ["industry", "trade_date"], "left")
         .withColumn("move", F.expr("move - coalesce(industry_move, 0)"))
         .selectExpr("*", *map(norms, MIN_SPREADS))
         .selectExpr("*", *map(z_score, MIN_SPREADS))
@@ -72,27 +75,33 @@ def score_bars(
     )
 
 
-def _signals(bars: DataFrame, flows: DataFrame, stocks: DataFrame) -> DataFrame:
+def _signals(bars: DataFrame, flows: DataFrame) -> DataFrame:
     """Each bar's raw signals. Moves start from the last sound close, so the day after an error is not blamed for it."""
 
     def neighbour(offset: str, unless: str) -> str:
         return f"{offset}(if({unless}, NULL, level)) IGNORE NULLS OVER ({BY_STOCK})"
 
+    # Each flow sorts just before its bar, so the shuffle that the windows need also does the work of a join.
+    timeline = f"OVER ({BY_STOCK}, is_bar NULLS FIRST)"
     jump = f"ln({SPIKE_FACTOR})"
-    is_spike = f"level - before > {jump} AND level - after > {jump} OR before - level > {jump} AND after - level > {jump}"
+    is_spike = f"least(abs(level - before), abs(level - after)) > {jump} AND (level > before) = (level > after)"
     return (
-        with_industry(bars.join(flows.selectExpr(*STOCK_DAY, "total"), list(STOCK_DAY), "left"), stocks)
+        bars.selectExpr("*", "true AS is_bar")
+        .unionByName(flows.selectExpr(*STOCK_DAY, "total AS flow_total"), allowMissingColumns=True)
+        .selectExpr("*", f"if(lag(trade_date) {timeline} = trade_date, lag(flow_total) {timeline}, NULL) AS total")
+        .where("is_bar")
         .selectExpr(
             *STOCK_DAY,
-            "industry",
             f"({_IS_IMPOSSIBLE}) IS TRUE AS is_impossible",
             "ln(close_price) AS level",
             "ln(volume) AS volume",
             "ln(high_price) - ln(low_price) AS range",
             "if(volume > 0, total / volume, NULL) AS flow",
         )
-        .selectExpr("*", f"{neighbour('lag', 'is_impossible')} AS before", f"{neighbour('lead', 'is_impossible')} AS after")
+        .selectExpr(
+            "*", f"{neighbour('lag', 'is_impossible')} AS before", f"{neighbour('lead', 'is_impossible')} AS after"
+        )
         .selectExpr("*", f"is_impossible OR ({is_spike}) IS TRUE AS is_error")
         .selectExpr("*", f"level - {neighbour('lag', 'is_error')} AS move")
-        .selectExpr(*STOCK_DAY, "industry", "is_error", *MIN_SPREADS)
+        .selectExpr(*STOCK_DAY, "is_error", *MIN_SPREADS)
     )

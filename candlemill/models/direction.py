@@ -41,7 +41,7 @@ class DirectionForecast:
 
 
 def direction_examples(bars: DataFrame, flows: DataFrame) -> DataFrame:
-    """Each traded bar that has a foreign flow and a next bar, with its features and whether the next close is higher."""
+    """Each traded bar that has a foreign flow and a next bar, with its features and whether it ``went_up``."""
     close = cents("close_price")
     days = priced(bars).selectExpr(
         *STOCK_DAY,

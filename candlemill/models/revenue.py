@@ -73,10 +73,16 @@ def forecast_revenue(revenue: DataFrame, first_test_month: str) -> RevenueForeca
         examples.where(f"year_month >= {literal(first_test_month)}")
         .selectExpr("*", f"{growth} AS expected")
         .selectExpr(
-            "stock_code", "year_month", "actual", "previous", f"previous * exp({clip('expected', _MAX_LOG_STEP)}) AS forecast"
+            "stock_code",
+            "year_month",
+            "actual",
+            "previous",
+            f"previous * exp({clip('expected', _MAX_LOG_STEP)}) AS forecast",
         )
     )
-    errors = predictions.agg(*exprs(*(f"avg(abs(ln({name}) - ln(actual)))" for name in ("forecast", "previous")))).first()
+    errors = predictions.agg(
+        *exprs(*(f"avg(abs(ln({name}) - ln(actual)))" for name in ("forecast", "previous")))
+    ).first()
     log.info("revenue forecast: mean absolute log error %s, against %s for repeating the previous month", *errors)
     return RevenueForecast(predictions, *errors)
 

@@ -54,9 +54,7 @@ def style_features(bars: DataFrame, min_bars: int = 30) -> DataFrame:
 def cluster_styles(bars: DataFrame, styles: int = 5, starts: int = 3) -> Styles:
     """Cluster the standardised features. K-means can stall in a poor optimum, so the best of several starts wins."""
     features = checkpointed(style_features(bars))
-    scales = features.agg(
-        *exprs(*(f"struct(avg({x}) AS mean, if({varies(x)}, 1 / stddev_pop({x}), 0) AS scale) AS {x}" for x in FEATURES))
-    ).first()
+    scales = features.agg(*exprs(*map(_mean_and_scale, FEATURES))).first()
     if scales[0].mean is None:
         return Styles(features.selectExpr("*", "0 AS style_id"), [])
     standardised = ", ".join(f"({name} - {scales[name].mean}D) * {scales[name].scale}D" for name in FEATURES)
@@ -64,7 +62,14 @@ def cluster_styles(bars: DataFrame, styles: int = 5, starts: int = 3) -> Styles:
     attempts = (KMeans(k=styles, seed=seed, tol=0.02, predictionCol="style_id") for seed in range(starts))
     models = run_together(bars.sparkSession, *(partial(attempt.fit, points) for attempt in attempts))
     stocks = min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
-    summary = stocks.groupBy("style_id").agg(*exprs(*(f"avg({name}) AS {name}" for name in FEATURES), "count(*) AS stocks"))
+    summary = stocks.groupBy("style_id").agg(
+        *exprs(*(f"avg({name}) AS {name}" for name in FEATURES), "count(*) AS stocks")
+    )
     centres = sorted(summary.collect())
     log.info("styles: %s", centres)
     return Styles(stocks, centres)
+
+
+def _mean_and_scale(name: str) -> str:
+    """Aggregate: what standardises a feature. A constant one becomes zero."""
+    return f"struct(avg({name}) AS mean, if({varies(name)}, 1 / stddev_pop({name}), 0) AS scale) AS {name}"

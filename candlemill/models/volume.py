@@ -27,7 +27,9 @@ def fit_volume_models(bars: DataFrame, min_observations: int = 30) -> DataFrame:
         .where("volume > 0")
         .selectExpr("*", f"lag({close}) OVER ({BY_STOCK}) AS before", f"lag(ln(volume)) OVER ({BY_STOCK}) AS v")
         .where("before IS NOT NULL")
-        .selectExpr("stock_code", "v", f"ln(greatest({close}, before) / least({close}, before)) AS m", "ln(volume) AS y")
+        .selectExpr(
+            "stock_code", "v", f"ln(greatest({close}, before) / least({close}, before)) AS m", "ln(volume) AS y"
+        )
         .groupBy("stock_code")
         .agg(
             *exprs(

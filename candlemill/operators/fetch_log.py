@@ -44,7 +44,9 @@ def open_failures(log: DataFrame) -> DataFrame:
     those after the last success is salted.
     """
     attempts = log.where(_IS_REQUEST).selectExpr(
-        *_REQUEST, "struct(created_at, log_id, status, error_message) AS attempt", f"pmod(hash(log_id), {_SALTS}) AS salt"
+        *_REQUEST,
+        "struct(created_at, log_id, status, error_message) AS attempt",
+        f"pmod(hash(log_id), {_SALTS}) AS salt",
     )
     failing = (
         attempts.groupBy(*_REQUEST)
@@ -98,5 +100,7 @@ def reconcile(log: DataFrame, bars: DataFrame) -> DataFrame:
     return (
         fetches.join(calendars, "stock_code", "left")
         .selectExpr("*", f"coalesce(aggregate(words, 0L, (found, word) -> found + {in_range}), 0) AS stored_rows")
-        .selectExpr("log_id", "stock_code", "records_fetched", "stored_rows", "records_fetched - stored_rows AS shortfall")
+        .selectExpr(
+            "log_id", "stock_code", "records_fetched", "stored_rows", "records_fetched - stored_rows AS shortfall"
+        )
     )

@@ -21,7 +21,11 @@ def latest_revenue(revenue: DataFrame) -> DataFrame:
         revenue.where(is_roc_month("year_month"))
         .selectExpr("stock_code", "try_cast(year_month AS int) AS month", "revenue_yoy")
         .groupBy("stock_code")
-        .agg(*exprs("lpad(CAST(max(month) AS string), 5, '0') AS year_month", "max_by(revenue_yoy, month) AS revenue_yoy"))
+        .agg(
+            *exprs(
+                "lpad(CAST(max(month) AS string), 5, '0') AS year_month", "max_by(revenue_yoy, month) AS revenue_yoy"
+            ),
+        )
     )
 
 
@@ -122,7 +126,9 @@ def reconcile_quarters(quarters: DataFrame, revenue: DataFrame) -> DataFrame:
     )
 
 
-def missing_quarters(stocks: DataFrame, quarters: DataFrame, bars: DataFrame, first_year: int, last_year: int) -> DataFrame:
+def missing_quarters(
+    stocks: DataFrame, quarters: DataFrame, bars: DataFrame, first_year: int, last_year: int
+) -> DataFrame:
     """The known stocks that lack results for some quarter of those years, ranked with the most traded first."""
     expected = literals(f"{year}Q{quarter}" for year in range(first_year, last_year + 1) for quarter in (1, 2, 3, 4))
     label = f"CAST(fiscal_year AS string) || 'Q' || CAST({quarter_number('fiscal_quarter')} AS string)"

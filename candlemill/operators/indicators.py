@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,6 +25,8 @@ VOLATILITY_LENGTH = 30
 VOLUME_LENGTH = 20
 PERIOD_TYPES = ("week", "month", "quarter")
 
+_BY_DAY = "PARTITION BY stock_code ORDER BY day"
+_RUNNING_MAXIMA = 5
 _SO_FAR = f"OVER ({BY_STOCK} ROWS UNBOUNDED PRECEDING)"
 
 ship_with_tasks(__name__)
@@ -106,29 +109,48 @@ def max_drawdown(bars: DataFrame) -> DataFrame:
 
 def market_breadth(bars: DataFrame, stocks: DataFrame, lookback_days: int = 365) -> DataFrame:
     """Per market and day: rising, falling and unchanged stocks, new highs and lows, and the advance-decline line."""
-    by_day = "PARTITION BY stock_code ORDER BY day"
-    before = f"OVER ({by_day} RANGE BETWEEN {lookback_days} PRECEDING AND 1 PRECEDING)"
     tests = {
-        "advancers": "close > previous",
-        "decliners": "close < previous",
-        "unchanged": "close = previous",
-        "new_highs": "close > highest",
-        "new_lows": "close < lowest",
+        "advancers": f"close > lag(close) OVER ({_BY_DAY})",
+        "decliners": f"close < lag(close) OVER ({_BY_DAY})",
+        "unchanged": f"close = lag(close) OVER ({_BY_DAY})",
+        "new_highs": _beats_recent_days("close", lookback_days),
+        "new_lows": _beats_recent_days("-close", lookback_days),
     }
+    # Left to itself, Spark would compute the windows' many inputs first, and shuffle and sort them too.
     return (
         priced(bars)
         .selectExpr("stock_code", "unix_date(trade_date) AS day", f"CAST({cents('close_price')} AS bigint) AS close")
-        .selectExpr(
-            "*", f"lag(close) OVER ({by_day}) AS previous", f"max(close) {before} AS highest", f"min(close) {before} AS lowest"
-        )
-        .where("previous IS NOT NULL")
+        .repartition("stock_code")
+        .sortWithinPartitions("stock_code", "day")
+        .selectExpr("stock_code", "day", *(f"{test} AS {name}" for name, test in tests.items()))
+        .where("advancers IS NOT NULL")
         .join(stocks.selectExpr("stock_code", "market"), "stock_code", "left")
         .groupBy(*exprs("coalesce(market, 'unknown') AS market", "date_from_unix_date(day) AS trade_date"))
-        .agg(*exprs(*(f"count_if({test}) AS {name}" for name, test in tests.items())))
+        .agg(*exprs(*(f"count_if({name}) AS {name}" for name in tests)))
         .selectExpr("*", "sum(advancers - decliners) OVER (PARTITION BY market ORDER BY trade_date) AS ad_line")
     )
 
 
+def _beats_recent_days(value: str, days: int) -> str:
+    """Whether a value in cents is above all of its stock's values in the ``days`` days before, given at least one.
+
+    Spark rescans a sliding frame for every row, but keeps a running maximum in constant time. So several running
+    maxima restart every ``days`` days, staggered so that one of them always covers most of the span, and only the
+    span's oldest days need a sliding frame. A maximum is restarted by adding a step larger than any price.
+    """
+    stagger = math.ceil(days / _RUNNING_MAXIMA)
+    earlier = f"OVER ({_BY_DAY} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    oldest = f"OVER ({_BY_DAY} RANGE BETWEEN {days} PRECEDING AND {days - stagger + 1} PRECEDING)"
+    stepped = (f"(day - pmod(day + {shift}, {days})) * {2**34} + {value}" for shift in range(0, days, stagger))
+    return " AND ".join(
+        [
+            f"day - lag(day) OVER ({_BY_DAY}) <= {days}",
+            *(f"{level} > max({level}) {earlier}" for level in stepped),
+            f"({value} > max({value}) {oldest}) IS NOT FALSE",
+        ]
+    )
+
+
 def ema_and_rsi(bars: DataFrame) -> DataFrame:
     """Exponential moving averages and Wilder's relative strength index over each stock's whole history.
 

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.numbers import basis_points, cents, from_hundredths
 from candlemill.functions.sql import exprs, is_in, literal
-from candlemill.operators.prices import priced, with_previous_close
+from candlemill.operators.prices import closes_for, priced, with_previous_close
 from candlemill.operators.ranking import top_per_group
-from candlemill.operators.trading_days import date_frame, with_trading_day
+from candlemill.operators.trading_days import dates_of, with_stretch, with_trading_day
 from candlemill.sources.tables import CHANGE, LEADERBOARD, PRICE, STOCK_DAY
 
 BOARD_SIZE = 50
@@ -40,9 +40,9 @@ def dates_affected_by(bars: DataFrame, changed: Collection[date]) -> list[date]:
     """The dates whose lists may differ once bars of the ``changed`` dates do: those, and each stock's next bar."""
     if not changed:
         return []
-    later = _with_stretch(priced(bars).where(f"trade_date > {literal(min(changed))}"), changed)
+    later = with_stretch(priced(bars).where(f"trade_date > {literal(min(changed))}"), changed)
     following = later.groupBy("stock_code", "stretch_end").agg(F.expr("min(trade_date) AS trade_date"))
-    return sorted({*changed, *(row.trade_date for row in following.select("trade_date").distinct().collect())})
+    return sorted({*changed, *dates_of(following)})
 
 
 def leaderboard_regulars(bars: DataFrame, size: int = BOARD_SIZE) -> DataFrame:
@@ -72,42 +72,14 @@ def _moves(bars: DataFrame) -> DataFrame:
     )
 
 
-def _moves_on(bars: DataFrame, dates: Collection[date]) -> DataFrame:
-    """The moves of some dates only, without shuffling the history.
-
-    A previous close can be any age, so no look-back limit is safe. But of the bars between two wanted dates only each
-    stock's last matters, and tasks can pick that before the shuffle.
-    """
-    wanted = is_in("trade_date", dates)
-    history = priced(bars).where(f"trade_date <= {literal(max(dates, default=None))}")
-    needed = (
-        _with_stretch(history, dates)
-        .groupBy("stock_code", "stretch_end", F.expr(f"{wanted} AS is_wanted"))
-        .agg(
-            *exprs(
-                "max(trade_date) AS trade_date",
-                "max_by(close_price, trade_date) AS close_price",
-                "max_by(volume, trade_date) AS volume",
-            )
-        )
-    )
-    return _moves(needed).where(wanted)
-
-
-def _with_stretch(bars: DataFrame, dates: Collection[date]) -> DataFrame:
-    """Adds ``stretch_end``: the first of ``dates`` on or after the bar's, or null unless another one lies before."""
-    stretches = (
-        date_frame(bars.sparkSession, set(dates), "stretch_end")
-        .selectExpr("stretch_end", "date_add(lag(stretch_end) OVER (ORDER BY stretch_end), 1) AS start")
-        .selectExpr("stretch_end", "explode(sequence(start, stretch_end)) AS trade_date")
-    )
-    return bars.join(F.broadcast(stretches), "trade_date", "left")
-
-
 def _ranked(bars: DataFrame, dates: Collection[date] | None, size: int) -> DataFrame:
-    moves = _moves(bars) if dates is None else _moves_on(bars, dates)
+    moves = _moves(bars) if dates is None else _moves(closes_for(bars, dates)).where(is_in("trade_date", dates))
     entries = moves.where("points <> 0").selectExpr("*", "explode(array(-1, 1)) AS side")
-    ranked = top_per_group(entries, ["trade_date", "side"], "side * points, stock_code", size, "board_rank")
+    # Spark sorts on a single integer by radix, many times faster than by comparing rows. That leaves the exact sort,
+    # which each task needs to cut its lists, almost nothing to do.
+    rough_order = "(unix_date(trade_date) * 4L + side) * 65536 + least(greatest(side * points, -32767), 32767)"
+    presorted = entries.sortWithinPartitions(F.expr(rough_order))
+    ranked = top_per_group(presorted, ["trade_date", "side"], "side * points, stock_code", size, "board_rank")
     return ranked.selectExpr("*", "if(side < 0, 'gainer', 'loser') AS category")
 
 

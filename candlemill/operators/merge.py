@@ -28,13 +28,16 @@ def upsert(
     Both sides have the same columns and one row per key. An incoming null replaces a stored value. With ``version``
     columns, a stored row of a higher version than the incoming one stays, so batches may arrive in any order.
     """
+
+    def version_of(side: str) -> str:
+        return struct(*(f"{side}_{name} AS {name}" for name in version))
+
     values = [name for name in stored.columns if name not in key]
     old = stored.selectExpr(*key, "true AS is_stored", *(f"{name} AS old_{name}" for name in values))
     new = batch.selectExpr(*key, "true AS is_incoming", *(f"{name} AS new_{name}" for name in values))
     replaces = "is_incoming"
     if version:
-        new_version, old_version = (struct(*(f"{side}_{name} AS {name}" for name in version)) for side in ("new", "old"))
-        replaces += f" AND {new_version} >= {old_version}"
+        replaces += f" AND {version_of('new')} >= {version_of('old')}"
 
     def merged(name: str) -> str:
         if name in key:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from candlemill.functions.sql import exprs
 from candlemill.operators.fundamentals import latest_quarter, latest_revenue
@@ -23,7 +22,9 @@ def market_summary(stocks: DataFrame, trades: DataFrame, bars: DataFrame) -> Dat
         .unionByName(bars.selectExpr("trade_date"), allowMissingColumns=True)
         .agg(
             *exprs(
-                "count(stock) AS total_stocks", "count(trade) AS total_transactions", "max(trade_date) AS latest_price_date"
+                "count(stock) AS total_stocks",
+                "count(trade) AS total_transactions",
+                "max(trade_date) AS latest_price_date",
             )
         )
     )

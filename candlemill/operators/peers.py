@@ -48,10 +48,9 @@ def nearest_peers(series: DataFrame, peers: int = 5, recall: float = 0.92, block
         centres = _learn_centres(unit_vectors(sample), cells, min_members=peers + 1)
         probes = _cells_to_search(series, sample.slice(0, _TRIAL_STOCKS), centres, peers, recall)
         visits = _visits(series, centres, probes, block_size)
-    found = _tiles(visits).groupBy("cell", "member_block", "visitor_block")
-    ranked = top_per_group(
-        found.applyInArrow(lambda tile: _search_tile(tile, peers), _PEERS), ["stock_code"], _BEST_FIRST, peers, "peer_rank"
-    )
+    tiles = _tiles(visits).groupBy("cell", "member_block", "visitor_block")
+    found = tiles.applyInArrow(lambda tile: _search_tile(tile, peers), _PEERS)
+    ranked = top_per_group(found, ["stock_code"], _BEST_FIRST, peers, "peer_rank")
     return ranked.selectExpr("stock_code", "peer_rank", "peer_code", "correlation")
 
 

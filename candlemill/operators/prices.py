@@ -6,16 +6,17 @@ A stock has at most one bar a day, so a window over one stock's bars is bounded
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.numbers import cents, percent_change, to_two_places
-from candlemill.functions.sql import exprs, literal, literals
+from candlemill.functions.sql import exprs, is_in, literal, literals
 from candlemill.functions.statistics import clip
 from candlemill.operators.ranking import top_overall, top_per_group
+from candlemill.operators.trading_days import with_stretch
 from candlemill.sources.tables import BAR_VALUES, CHANGE, STOCK_DAY
 
 BY_STOCK = "PARTITION BY stock_code ORDER BY trade_date"
@@ -25,8 +26,6 @@ LOOKBACK_FACTOR = 2
 # The exchange's daily price limit. Larger moves are splits or feed errors, which would swamp any correlation.
 DAILY_LIMIT = 0.1
 
-_NEWEST_BAR = ("max(trade_date) AS trade_date", *(f"max_by({name}, trade_date) AS {name}" for name in BAR_VALUES))
-
 
 def priced(bars: DataFrame) -> DataFrame:
     """The bars with a close above zero: the only ones that changes and returns are measured between."""
@@ -39,6 +38,19 @@ def with_previous_close(bars: DataFrame) -> DataFrame:
     return paired.where("previous_close IS NOT NULL")
 
 
+def closes_for(bars: DataFrame, dates: Collection[date]) -> DataFrame:
+    """Close and volume of the priced bars on some dates, and of the bars that hold each stock's close before those.
+
+    A previous close can be any age, so no look-back limit is safe. But of the bars between two of the dates only each
+    stock's last matters, and tasks pick that before the shuffle: history is scanned, but not moved.
+    """
+    closes = priced(bars).selectExpr(*STOCK_DAY, "close_price", "volume")
+    wanted = is_in("trade_date", dates)
+    between = closes.where(f"trade_date < {literal(max(dates, default=None))} AND NOT {wanted}")
+    last_between = with_stretch(between, dates).groupBy("stock_code", "stretch_end")
+    return closes.where(wanted).unionByName(last_between.agg(*_newest("close_price", "volume")).drop("stretch_end"))
+
+
 def daily_returns(bars: DataFrame, limit: float | None = None) -> DataFrame:
     """Each stock's ``day_return`` against its previous close, as a fraction, optionally held within ``limit``."""
     change = f"({cents('close_price')} / {cents('previous_close')} - 1)"
@@ -47,7 +59,7 @@ def daily_returns(bars: DataFrame, limit: float | None = None) -> DataFrame:
 
 def latest_bars(bars: DataFrame) -> DataFrame:
     """Each stock's newest bar, whatever it holds."""
-    return bars.groupBy("stock_code").agg(*exprs(*_NEWEST_BAR))
+    return bars.groupBy("stock_code").agg(*_newest(*BAR_VALUES))
 
 
 def bars_on_dates(bars: DataFrame, requests: DataFrame) -> DataFrame:
@@ -70,7 +82,7 @@ def bars_days_ago(bars: DataFrame, as_of: date, days: Sequence[int], factor: int
         .selectExpr("*", f"explode(array({literals(sorted(set(days)))})) AS days_back")
         .where(f"trade_date <= {cutoff}")
         .groupBy("stock_code", "days_back")
-        .agg(*exprs(*_NEWEST_BAR))
+        .agg(*_newest(*BAR_VALUES))
     )
 
 
@@ -139,6 +151,11 @@ def volume_stats(bars: DataFrame, stocks: DataFrame, as_of: date, days: int = 30
     return stocks.select("stock_code").join(figures, "stock_code", "left")
 
 
+def _newest(*columns: str) -> list[Column]:
+    """Aggregates for a group's latest trade date and that bar's values."""
+    return exprs("max(trade_date) AS trade_date", *(f"max_by({name}, trade_date) AS {name}" for name in columns))
+
+
 def _now_and_before(bars: DataFrame, is_earlier: str, *more: str) -> DataFrame:
     """Per stock, its newest close and that of its newest earlier bar, if there is one and its close is not zero."""
     return (

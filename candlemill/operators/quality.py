@@ -1,4 +1,4 @@
-"""Data-quality reports. Parquet enforces no keys, lengths or checks, so these jobs count what a database would refuse."""
+"""Data-quality reports. Parquet enforces no keys, lengths or checks, so these count what a database would refuse."""
 
 from __future__ import annotations
 
@@ -18,7 +18,9 @@ from candlemill.sources import tables
 from candlemill.sources.tables import PRICES, STOCK_DAY, Table
 
 # The declared greatest length of a text column, in whichever table it appears.
-MAX_LENGTHS = {"stock_code": 20, "sector_code": 20, "market": 20, "stock_name": 100, "sector_name": 100, "industry": 100}
+MAX_LENGTHS = {
+    "stock_code": 20, "sector_code": 20, "market": 20, "stock_name": 100, "sector_name": 100, "industry": 100
+}
 
 BAR_RULES = {
     "missing_price": " OR ".join(f"{price} IS NULL" for price in PRICES),
@@ -69,7 +71,9 @@ class Cadence:
 
 _WEEKDAYS = Cadence("weekday(job_date) < 5", ("trade_date",), "trade_date")
 _MID_MONTH = Cadence(
-    "day(job_date) = 15 AND weekday(job_date) < 5", ("year_month",), day_in_month(f"{month_number('year_month')} + 1", 15)
+    "day(job_date) = 15 AND weekday(job_date) < 5",
+    ("year_month",),
+    day_in_month(f"{month_number('year_month')} + 1", 15),
 )
 _QUARTER_END = Cadence(
     "job_date = last_day(job_date) AND month(job_date) % 3 = 0",
@@ -143,13 +147,15 @@ def bar_sanity(bars: DataFrame) -> DataFrame:
 
 
 def load_coverage(contents: Mapping[Table, DataFrame], start: date, end: date) -> DataFrame:
-    """Every load that the :data:`LOAD_SCHEDULE` expects from ``start`` to ``end``, with the rows really stored for it."""
+    """Every load that the :data:`LOAD_SCHEDULE` expects from ``start`` to ``end``, with its stored rows."""
     cadences = {table: LOAD_SCHEDULE[table] for table in contents}
     stored = union_all(
         contents[table]
         .groupBy(*cadence.period)
         .count()
-        .selectExpr(f"{literal(table.name)} AS table_name", f"{cadence.job_date} AS job_date", "count", "false AS is_due")
+        .selectExpr(
+            f"{literal(table.name)} AS table_name", f"{cadence.job_date} AS job_date", "count", "false AS is_due"
+        )
         for table, cadence in cadences.items()
     )
     due_tables = ", ".join(f"if({cadence.is_due}, {literal(table.name)}, NULL)" for table, cadence in cadences.items())

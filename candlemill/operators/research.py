@@ -40,7 +40,9 @@ def return_quantiles(bars: DataFrame, stocks: DataFrame) -> DataFrame:
     )
 
 
-def index_beta(bars: DataFrame, index_bars: DataFrame, symbol: str = HOME_INDEX, min_pairs: int = MIN_PAIRS) -> DataFrame:
+def index_beta(
+    bars: DataFrame, index_bars: DataFrame, symbol: str = HOME_INDEX, min_pairs: int = MIN_PAIRS
+) -> DataFrame:
     """Each stock's beta, alpha and correlation against one index.
 
     Returns are taken between the dates on which both have a close, so the two always span the same days.
@@ -115,19 +117,26 @@ def momentum_backtest(bars: DataFrame, signal_months: int = 3) -> DataFrame:
         .selectExpr("*", f"{close_at(f'{signal_months} PRECEDING')} AS base", f"{close_at('1 FOLLOWING')} AS next")
         .where("base IS NOT NULL")
         .selectExpr(
-            "stock_code", "month", f"{basis_points('close', 'base')} AS signal", "(next - close) / close * 100 AS outcome"
+            "stock_code",
+            "month",
+            f"{basis_points('close', 'base')} AS signal",
+            "(next - close) / close * 100 AS outcome",
         )
     )
     return (
         number_rows(entrants, ["signal", "stock_code"], "place", period="month")
         .groupBy(
-            *exprs(f"{day_in_month('month')} AS month_start", "CAST(5 * (place - 1) DIV row_total + 1 AS int) AS quintile")
+            *exprs(
+                f"{day_in_month('month')} AS month_start", "CAST(5 * (place - 1) DIV row_total + 1 AS int) AS quintile"
+            )
         )
         .agg(*exprs("count(*) AS stocks", "count(outcome) AS held", "avg(outcome) AS next_return_pct"))
     )
 
 
-def revenue_release_returns(revenue: DataFrame, bars: DataFrame, bars_after: int = 5, max_age_days: int = 7) -> DataFrame:
+def revenue_release_returns(
+    revenue: DataFrame, bars: DataFrame, bars_after: int = 5, max_age_days: int = 7
+) -> DataFrame:
     """Per reported month, how the prices of growing (``up``) and other (``down``) companies moved after the release.
 
     The move runs from the last bar of the week up to the release to the ``bars_after``-th bar after it. Each bar can
@@ -144,10 +153,15 @@ def revenue_release_returns(revenue: DataFrame, bars: DataFrame, bars_after: int
         )
         .where(f"day(trade_date) BETWEEN {RELEASE_DAY - max_age_days} AND {RELEASE_DAY}")
         .where(f"next_date > {release} AND outcome IS NOT NULL")
-        .selectExpr("stock_code", f"{month_number_of('trade_date')} - 1 AS month", "(outcome - close) / close * 100 AS move")
+        .selectExpr(
+            "stock_code", f"{month_number_of('trade_date')} - 1 AS month", "(outcome - close) / close * 100 AS move"
+        )
     )
     reports = revenue.where(f"revenue_yoy IS NOT NULL AND {is_roc_month('year_month')}").selectExpr(
-        "stock_code", "year_month", f"{month_number('year_month')} AS month", "if(revenue_yoy > 0, 'up', 'down') AS trend"
+        "stock_code",
+        "year_month",
+        f"{month_number('year_month')} AS month",
+        "if(revenue_yoy > 0, 'up', 'down') AS trend",
     )
     return (
         reports.join(moves, ["stock_code", "month"])

@@ -8,10 +8,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.functions.sql import literal, literals
-from candlemill.operators.prices import DAILY_LIMIT, daily_returns, latest_bars, priced
+from candlemill.functions.sql import literals
+from candlemill.operators.prices import DAILY_LIMIT, closes_for, daily_returns
+from candlemill.operators.trading_days import dates_of
 from candlemill.session import ship_with_tasks
-from candlemill.sources.tables import STOCK_DAY
 
 # Series are compared in blocks of about this many, so a task's correlation matrix takes about 32 MB.
 BLOCK_SIZE = 2048
@@ -22,18 +22,13 @@ ship_with_tasks(__name__)
 def return_series(bars: DataFrame, days: int = 50, min_returns: int = 30) -> DataFrame:
     """Per stock, its capped returns on the market's ``days`` newest dates as ``series``, with 0 where it has none.
 
-    Stocks with fewer than ``min_returns`` returns or a constant series are left out. Of older history only each
-    stock's last close is shuffled.
+    Stocks with fewer than ``min_returns`` returns or a constant series are left out.
     """
-    newest = bars.select("trade_date").distinct().orderBy(F.desc("trade_date")).limit(days)
-    dates = sorted(row.trade_date for row in newest.collect())
-    first = literal(min(dates, default=None))
-    columns = (*STOCK_DAY, "close_price")
-    opening = latest_bars(priced(bars).where(f"trade_date < {first}")).selectExpr(*columns)
-    closes = bars.where(f"trade_date >= {first}").selectExpr(*columns).unionByName(opening)
-    series = f"transform(CAST(array({literals(dates)}) AS array<date>), day -> coalesce(try_element_at(returns, day), 0))"
+    dates = dates_of(bars)[-days:]
+    slots = f"CAST(array({literals(dates)}) AS array<date>)"
+    series = f"transform({slots}, day -> coalesce(try_element_at(returns, day), 0))"
     return (
-        daily_returns(closes, DAILY_LIMIT)
+        daily_returns(closes_for(bars, dates), DAILY_LIMIT)
         .groupBy("stock_code")
         .agg(
             F.expr("map_from_entries(collect_list(struct(trade_date, day_return))) AS returns"),

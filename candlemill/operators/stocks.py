@@ -58,7 +58,8 @@ def sync_industries(stocks: DataFrame, reports: DataFrame) -> DataFrame:
     """The stock list with each stock's industry set to the last non-empty one in its revenue reports, if any."""
     latest = last_per_key(reports.where("industry <> ''"), ["stock_code"], FEED_ORDER)
     columns = ("coalesce(reported, industry) AS industry" if name == "industry" else name for name in stocks.columns)
-    return stocks.join(latest.selectExpr("stock_code", "industry AS reported"), "stock_code", "left").selectExpr(*columns)
+    reported = latest.selectExpr("stock_code", "industry AS reported")
+    return stocks.join(reported, "stock_code", "left").selectExpr(*columns)
 
 
 def industry_changes(before: DataFrame, after: DataFrame) -> DataFrame:

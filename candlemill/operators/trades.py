@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.numbers import cents, percent_change, rounded_ratio
 from candlemill.functions.sql import exprs
-from candlemill.operators.prices import priced
+from candlemill.operators.prices import closes_for
 from candlemill.operators.ranking import top_overall, top_per_group
+from candlemill.operators.trading_days import dates_of
 from candlemill.sources.tables import STOCK_DAY
 
 IS_EXECUTED = "price > 0 AND quantity > 0"
+ALERT_LIMIT_PCT = 10
 
 _TRADE = ("trade_id", "stock_code", "traded_at", "price", "quantity", "side")
 # 2**14 registers give a standard error of about 0.8 percent.
@@ -36,12 +38,10 @@ def with_trade_date(trades: DataFrame) -> DataFrame:
 def newest_trades(trades: DataFrame, size: int = 100) -> DataFrame:
     """The ``size`` newest trades of the market (``list_scope`` all) and of each stock (``list_scope`` stock)."""
     trades = trades.selectExpr(*_TRADE)
-    lists = {
-        "all": top_overall(trades, [F.desc("traded_at"), F.desc("trade_id")], size, "list_rank"),
-        "stock": top_per_group(trades, ["stock_code"], "traded_at DESC, trade_id DESC", size, "list_rank"),
-    }
-    market, by_stock = (rows.selectExpr(f"'{scope}' AS list_scope", "list_rank", *_TRADE) for scope, rows in lists.items())
-    return market.unionByName(by_stock)
+    market = top_overall(trades, [F.desc("traded_at"), F.desc("trade_id")], size, "list_rank")
+    by_stock = top_per_group(trades, ["stock_code"], "traded_at DESC, trade_id DESC", size, "list_rank")
+    lists = market.withColumn("list_scope", F.lit("all")).unionByName(by_stock.withColumn("list_scope", F.lit("stock")))
+    return lists.selectExpr("list_scope", "list_rank", *_TRADE)
 
 
 def trades_against_bars(trades: DataFrame, bars: DataFrame) -> DataFrame:
@@ -71,38 +71,32 @@ def trades_against_bars(trades: DataFrame, bars: DataFrame) -> DataFrame:
     )
 
 
-def price_alerts(trades: DataFrame, bars: DataFrame, limit_pct: int = 10) -> DataFrame:
-    """The trades priced more than ``limit_pct`` percent from their stock's last close before their day, however old.
+def days_beyond_limit(trades: DataFrame, bars: DataFrame, limit_pct: int = ALERT_LIMIT_PCT) -> DataFrame:
+    """The stock days with a trade more than ``limit_pct`` percent from their ``previous_close``, however old that is.
 
-    The close is looked up once per stock and day. Only days whose cheapest or dearest trade breaks the limit are
-    joined back to the trades.
+    The close is looked up once per stock and day, and only the day's cheapest and dearest trade are compared with it.
     """
-
-    def breaks_limit(price: str) -> str:
-        return f"abs({cents(price)} - {cents('previous_close')}) * 100 > {limit_pct} * {cents('previous_close')}"
-
     dated = with_trade_date(trades)
     days = dated.groupBy(*STOCK_DAY).agg(*exprs("min(price) AS cheapest", "max(price) AS dearest"))
     # Within a day the trades sort before the bar, so they see only the closes of earlier days.
     so_far = "PARTITION BY stock_code ORDER BY trade_date, close_price NULLS FIRST ROWS UNBOUNDED PRECEDING"
-    suspect_days = (
-        days.unionByName(priced(bars).selectExpr(*STOCK_DAY, "close_price"), allowMissingColumns=True)
+    return (
+        days.unionByName(closes_for(bars, dates_of(dated)), allowMissingColumns=True)
         .selectExpr("*", f"last(close_price) IGNORE NULLS OVER ({so_far}) AS previous_close")
-        .where(f"{breaks_limit('cheapest')} OR {breaks_limit('dearest')}")
+        .where(f"{_is_beyond('cheapest', limit_pct)} OR {_is_beyond('dearest', limit_pct)}")
         .selectExpr(*STOCK_DAY, "previous_close")
     )
-    return (
-        dated.join(suspect_days, list(STOCK_DAY))
-        .where(breaks_limit("price"))
-        .selectExpr(
-            "trade_id",
-            "stock_code",
-            "traded_at",
-            "price",
-            "previous_close",
-            f"{percent_change('price', 'previous_close')} AS move_pct",
-        )
-    )
+
+
+def price_alerts(trades: DataFrame, days: DataFrame, limit_pct: int = ALERT_LIMIT_PCT) -> DataFrame:
+    """The trades that are beyond the limit on the :func:`days_beyond_limit`, with their move in percent."""
+    move = f"{percent_change('price', 'previous_close')} AS move_pct"
+    alerts = with_trade_date(trades).join(days, list(STOCK_DAY)).where(_is_beyond("price", limit_pct))
+    return alerts.selectExpr("trade_id", "stock_code", "traded_at", "price", "previous_close", move)
+
+
+def _is_beyond(price: str, limit_pct: int) -> str:
+    return f"abs({cents(price)} - {cents('previous_close')}) * 100 > {limit_pct} * {cents('previous_close')}"
 
 
 def trade_value_quantiles(trades: DataFrame) -> DataFrame:
@@ -111,7 +105,11 @@ def trade_value_quantiles(trades: DataFrame) -> DataFrame:
     return (
         trades.where(IS_EXECUTED)
         .groupBy("stock_code")
-        .agg(*exprs("count(*) AS trades", f"percentile_approx({value}, array(0.5, 0.9, 0.99), {_QUANTILE_ACCURACY}) AS q"))
+        .agg(
+            *exprs(
+                "count(*) AS trades", f"percentile_approx({value}, array(0.5, 0.9, 0.99), {_QUANTILE_ACCURACY}) AS q"
+            ),
+        )
         .selectExpr("stock_code", "trades", "q[0] AS p50", "q[1] AS p90", "q[2] AS p99")
     )
 

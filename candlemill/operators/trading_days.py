@@ -43,6 +43,11 @@ def calendar(spark: SparkSession, start: date, end: date, column: str) -> DataFr
     return offsets.selectExpr(f"date_add({literal(start)}, CAST(id AS int)) AS {column}")
 
 
+def dates_of(rows: DataFrame) -> list[date]:
+    """The distinct trade dates of some rows, oldest first."""
+    return sorted(row.trade_date for row in rows.select("trade_date").distinct().collect())
+
+
 def trading_days(rows: DataFrame) -> DataFrame:
     """The dates that have any row, with ``day_no`` from 1 and their neighbours ``previous_day`` and ``next_day``."""
     days = rows.select("trade_date").distinct()
@@ -59,6 +64,19 @@ def with_trading_day(rows: DataFrame, market: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(trading_days(market)), "trade_date")
 
 
+def with_stretch(rows: DataFrame, dates: Collection[date]) -> DataFrame:
+    """``rows`` with ``stretch_end``, which is the same for all days from just after one of ``dates`` up to the next.
+
+    It is null up to the first of the dates and after the last.
+    """
+    stretches = (
+        date_frame(rows.sparkSession, set(dates), "stretch_end")
+        .selectExpr("stretch_end", "date_add(lag(stretch_end) OVER (ORDER BY stretch_end), 1) AS start")
+        .selectExpr("stretch_end", "explode(sequence(start, stretch_end)) AS trade_date")
+    )
+    return rows.join(F.broadcast(stretches), "trade_date", "left")
+
+
 def resolve_trade_dates(bars: DataFrame, start: date, end: date) -> DataFrame:
     """For each day from ``start`` to ``end``: its bar count, the trading day before it and the day to use for it.
 

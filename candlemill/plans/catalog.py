@@ -20,7 +20,8 @@ VIEWS: dict[str, Callable[[Reader, date], DataFrame]] = {
     "v_monthly_revenue_combined": lambda read, _: views.monthly_revenue_combined(
         read(tables.REVENUE), read(tables.OTC_REVENUE)
     ),
-    "v_quarterly_profit_with_price": lambda read, _: views.quarterly_with_latest_price(read(tables.QUARTERS), read(BARS)),
+    "v_quarterly_profit_with_price": lambda read,
+    _: views.quarterly_with_latest_price(read(tables.QUARTERS), read(BARS)),
     "v_fetch_status": lambda read, _: views.fetch_status(read(tables.FETCH_LOG)),
     "v_sector_daily": lambda read, _: views.sector_daily(read(tables.SECTOR_BARS), read(tables.SECTORS)),
 }

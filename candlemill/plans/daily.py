@@ -17,7 +17,7 @@ from candlemill.functions.sql import exprs, is_in, literal
 from candlemill.operators import feeds
 from candlemill.operators.fetch_log import outcome_entries
 from candlemill.operators.stocks import new_stocks
-from candlemill.operators.trading_days import GAP_LOOKBACK, date_frame, gap_dates, weekdays
+from candlemill.operators.trading_days import GAP_LOOKBACK, date_frame, dates_of, gap_dates, weekdays
 from candlemill.plans.derived import refresh_leaderboards, refresh_sector_bars
 from candlemill.plans.indices import backfill_indices
 from candlemill.plans.steps import append_log, loading, merge_feed_rows, quarantine
@@ -105,9 +105,11 @@ def load_market_dates(warehouse: Warehouse, dates: Collection[date], run_time: d
     def load_and_derive() -> None:
         _load_dates(warehouse, dates, run_time)
         later_bars = warehouse.read(BARS).where(f"trade_date >= {literal(min(dates))}")
-        stale = sorted({*dates, *BARS.partitioning.periods_of(later_bars)})
+        stale = sorted({*dates, *dates_of(later_bars)})
         run_together(
-            warehouse.spark, lambda: refresh_sector_bars(warehouse, stale), lambda: refresh_leaderboards(warehouse, stale)
+            warehouse.spark,
+            lambda: refresh_sector_bars(warehouse, stale),
+            lambda: refresh_leaderboards(warehouse, stale),
         )
 
     if dates:

@@ -60,7 +60,8 @@ def refresh_sector_bars(
             rows = upsert(stored, sectors.sector_bars(bars, stocks, sector_list, stored), SECTOR_BARS.key, update)
         else:
             rows = sectors.sector_bars(bars, stocks, sector_list)
-        unmapped = sectors.industry_mapping(stocks, sector_list).where("matching_sectors = 0").select("industry", "stocks")
+        mapping = sectors.industry_mapping(stocks, sector_list)
+        unmapped = mapping.where("matching_sectors = 0").select("industry", "stocks")
         _, left_out = run_together(warehouse.spark, lambda: warehouse.overwrite(SECTOR_BARS, rows), unmapped.count)
     log.info("sector bars refreshed; %d industries match no sector", left_out)
     return unmapped

@@ -13,7 +13,7 @@ from candlemill.operators.merge import unseen_rows
 from candlemill.operators.statements import statement_margins, statement_records
 from candlemill.operators.stocks import industry_changes, stock_universe, sync_industries
 from candlemill.plans.steps import loading, merge_feed_rows, merge_periods, quarantine
-from candlemill.session import cached, checkpointed, run_together
+from candlemill.session import cached, run_together
 from candlemill.sources import layouts
 from candlemill.sources.payloads import parse_payloads
 from candlemill.sources.tables import MARGINS, PAYLOADS, QUARTERS, REVENUE, REVENUE_VALUES, STOCKS
@@ -30,7 +30,7 @@ STATEMENTS_END = date(2025, 12, 31)
 class ReportLoad:
     """What a run parsed: ``periods`` counts the rows per report and month or quarter, and ``preview`` holds them."""
 
-    periods: DataFrame
+    periods: dict[tuple[str, str], int]
     preview: DataFrame
 
 
@@ -99,7 +99,9 @@ def backfill_statements(
                 merge_periods(warehouse, QUARTERS, years, quarters, ("revenue", *MARGINS), run_time)
                 return quarters.count()
 
-            written, lacking = run_together(warehouse.spark, write, unseen_rows(quarters, universe, ["stock_code"]).count)
+            written, lacking = run_together(
+                warehouse.spark, write, unseen_rows(quarters, universe, ["stock_code"]).count
+            )
     log.info("%d quarters written; %d known stocks have no statement data", written, lacking)
     return StatementLoad(quarters, written, lacking)
 
@@ -115,9 +117,8 @@ def sync_stock_industries(warehouse: Warehouse) -> DataFrame:
     return changes
 
 
-def _count_periods(rows: DataFrame) -> DataFrame:
-    periods = checkpointed(feeds.report_periods(rows))
-    totals = periods.groupBy("feed").agg({"sound_rows": "sum", "period": "count"})
-    for total in totals.collect():
-        log.info("%s: %d rows in %d periods", total["feed"], total["sum(sound_rows)"], total["count(period)"])
+def _count_periods(rows: DataFrame) -> dict[tuple[str, str], int]:
+    counted = feeds.report_periods(rows).select("feed", "period", "sound_rows").collect()
+    periods = {(feed, period): count for feed, period, count in sorted(counted)}
+    log.info("%d rows parsed; by report and period: %s", sum(periods.values()), periods)
     return periods

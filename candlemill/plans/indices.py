@@ -28,7 +28,7 @@ class IndexProgress:
 def backfill_indices(
     warehouse: Warehouse, end: date, symbol: str | None = None, bootstrap_start: date | None = None
 ) -> list[IndexProgress]:
-    """Append the downloaded bars that follow each index's latest stored date, up to ``end``. Stored bars never change."""
+    """Append the downloaded bars that follow each index's latest stored date, up to ``end``."""
     with warehouse.transaction():
         ranges = pending_ranges(warehouse.read(INDEX_BARS), end, choose_symbols(symbol), bootstrap_start).toArrow()
         new_bars = new_index_bars(warehouse.read(INDEX_QUOTES), warehouse.spark.createDataFrame(ranges))

@@ -52,4 +52,6 @@ def _ingest(
         if warehouse.has(table):
             files = unseen_rows(warehouse.read(table).select("payload_id").distinct(), files, ["payload_id"])
         with cached(parse_bodies(files, feeds)) as rows:
-            run_together(warehouse.spark, lambda: warehouse.append(table, shape(rows)), lambda: quarantine(warehouse, rows))
+            run_together(
+                warehouse.spark, lambda: warehouse.append(table, shape(rows)), lambda: quarantine(warehouse, rows)
+            )

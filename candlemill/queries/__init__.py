@@ -1,4 +1,4 @@
-"""Ready-made queries. Each takes a session and a folder of ``<table>.parquet`` files, and returns a DataFrame.
+"""Ready-made queries. Each takes a session and a warehouse or folder of tables, and returns a DataFrame.
 
 A query that runs a job does so in a fresh warehouse in the shared work folder, seeded from the given tables, and
 returns what the job wrote there. The given folder is never changed.

@@ -1,13 +1,26 @@
-"""Finding the ready-made queries, and their DuckDB statements, by name."""
+"""Finding and running the ready-made queries by name."""
 
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame
-
-from candlemill.queries import feeds, fundamentals, loads, market, models, prices, quality, sectors, streams, trades, views
+from collections.abc import Callable, Mapping
+from datetime import date, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from candlemill.queries import (
+    feeds,
+    fundamentals,
+    loads,
+    market,
+    models,
+    prices,
+    quality,
+    sectors,
+    streams,
+    trades,
+    views,
+)
 
 Query = Callable[..., DataFrame]
 
@@ -22,3 +35,25 @@ QUERIES: dict[str, Query] = {
 def duckdb_sql(name: str) -> str | None:
     """The DuckDB statement that gives the same rows as a query with its default arguments, if there is one."""
     return getattr(inspect.getmodule(QUERIES[name]), f"{name.upper()}_SQL", None)
+
+
+def run_query(name: str, spark: SparkSession, data_dir: str, now: datetime, settings: Mapping[str, str]) -> DataFrame:
+    """Run a query as of ``now``, with further arguments given as text."""
+    defaults = QUERIES[name].__kwdefaults__ or {}
+    if unknown := settings.keys() - defaults.keys():
+        raise ValueError(
+            f"{name} has no argument {', '.join(sorted(unknown))}; it takes {', '.join(defaults) or 'none'}"
+        )
+    clock = {key: value for key, value in {"as_of": now.date(), "run_time": now}.items() if key in defaults}
+    return QUERIES[name](spark, data_dir, **clock | {key: _like(defaults[key], text) for key, text in settings.items()})
+
+
+def _like(default: object, text: str) -> object:
+    """The text as a value of the same type as an argument's default."""
+    if isinstance(default, bool):
+        return text.lower() in ("true", "yes", "1")
+    if isinstance(default, date):
+        return type(default).fromisoformat(text)
+    if isinstance(default, tuple):
+        return tuple(_like(default[0], item) for item in text.split(","))
+    return type(default)(text)

@@ -8,16 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.session import new_work_folder
 from candlemill.sources.tables import Table
-from candlemill.sources.warehouse import Warehouse
+from candlemill.sources.warehouse import Warehouse, open_tables
 
 # Queries never read the wall clock, so that a result can be reproduced. Pass ``as_of`` or ``run_time`` for another day.
 RUN_TIME = datetime(2026, 4, 14, 18)
 AS_OF = RUN_TIME.date()
 
 
+def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    """One table of a folder or warehouse."""
+    return open_tables(spark, data_dir).read(table)
+
+
 def read(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
-    """Several tables of a folder, in the order asked for."""
-    return [table.read(spark, data_dir) for table in tables]
+    """Several tables of a folder or warehouse, in the order asked for."""
+    return list(map(open_tables(spark, data_dir).read, tables))
 
 
 def trial_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:

@@ -8,6 +8,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 RUN_TIME = "TIMESTAMP '2026-04-14 18:00:00'"
+PRICES = ("open_price", "high_price", "low_price", "close_price")
 BAR_VALUES = "open_price, high_price, low_price, close_price, volume"
 MARGINS = "gross_margin, operating_margin, pretax_margin, aftertax_margin"
 REVENUE_VALUES = "revenue, revenue_last_month, revenue_yoy, revenue_mom, revenue_ytd, revenue_ytd_yoy"
@@ -26,13 +27,13 @@ def cents(amount: str) -> str:
 
 
 def ratio(numerator: str, denominator: str, digits: int, places: int = 2, *, half_even: bool = False) -> str:
-    """The quotient of two whole numbers, rounded once; null if the denominator is zero."""
+    """The quotient of two whole numbers, rounded once; null if the denominator is zero or it does not fit."""
     top, bottom = f"abs({numerator})::HUGEINT * {10**places}", f"nullif(abs({denominator}), 0)::HUGEINT"
     size = f"(2 * {top} + {bottom}) // (2 * {bottom})"
     if half_even:
         size += f" - (2 * {top} % (4 * {bottom}) = {bottom})::INT"
     units = f"(sign({numerator}) * sign({denominator}) * ({size}))::DECIMAL(32,0)"
-    return f"({units} * {10**-places:.{places}f})::DECIMAL({digits},{places})"
+    return f"try_cast({units} * {10**-places:.{places}f} AS DECIMAL({digits},{places}))"
 
 
 def percent(current: str, base: str, digits: int = 18, *, half_even: bool = False) -> str:
@@ -43,7 +44,8 @@ def percent(current: str, base: str, digits: int = 18, *, half_even: bool = Fals
 def last_in_feed_order(rows: str, key: str) -> str:
     """A query for each key's last row in feed order."""
     return f"""SELECT * FROM {rows}
-               QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY fetched_at DESC, payload_id DESC, row_no DESC) = 1"""
+               QUALIFY row_number() OVER (PARTITION BY {key}
+                                          ORDER BY fetched_at DESC, payload_id DESC, row_no DESC) = 1"""
 
 
 def upserted(table: str, batch: str, key: str, update: str, on_insert: Mapping[str, str]) -> str:
@@ -59,7 +61,7 @@ def upserted(table: str, batch: str, key: str, update: str, on_insert: Mapping[s
 
 
 def changes(bars: str = "daily_kline") -> str:
-    """A subquery for the priced bars that have a ``previous_close``, with their ``day_return`` and ``capped`` return."""
+    """A subquery for the priced bars with a ``previous_close``, their ``day_return`` and ``capped`` return."""
     return f"""(
         SELECT *, {cents("close_price")} / {cents("previous_close")} - 1 AS day_return,
                greatest(-0.1, least(0.1, day_return)) AS capped
@@ -71,8 +73,8 @@ def board(bars: str = "daily_kline") -> str:
     """A query for the leaderboards of all dates."""
     return f"""
         SELECT trade_date, category,
-               row_number() OVER (PARTITION BY trade_date, category ORDER BY
-                                  if(category = 'gainer', -change_percent, change_percent), stock_code)::INT AS board_rank,
+               row_number() OVER (PARTITION BY trade_date, category
+                   ORDER BY if(category = 'gainer', -change_percent, change_percent), stock_code)::INT AS board_rank,
                stock_code, coalesce(stock_name, stock_code) AS stock_name, change_percent,
                (close_price - previous_close)::DECIMAL(10,2) AS change_amount, close_price, volume
         FROM (SELECT *, {percent("close_price", "previous_close")} AS change_percent,
@@ -87,7 +89,7 @@ def weighted_bars(bars: str, members: str) -> str:
     """A query for volume-weighted bars per sector and date, with the summed ``close_value`` in cents."""
     prices = ", ".join(
         f"{ratio(f'sum({cents(f"b.{price}")} * b.volume)', 'sum(b.volume) * 100', 10)} AS {price}"
-        for price in ("open_price", "high_price", "low_price", "close_price")
+        for price in PRICES
     )
     return f"""
         SELECT m.sector_code, trade_date, {prices}, sum(b.volume)::BIGINT AS volume,
@@ -131,7 +133,7 @@ def two_places(value: str, digits: int) -> str:
 
 def index_bars(end: str) -> str:
     """A query for the stored index bars and those that a backfill up to ``end`` adds."""
-    prices = ", ".join(two_places(price, 10) for price in ("open_price", "high_price", "low_price", "close_price"))
+    prices = ", ".join(two_places(price, 10) for price in PRICES)
     return f"""
         SELECT *, false AS is_new FROM us_index_kline
         UNION ALL
@@ -212,7 +214,7 @@ _QUOTES = _judged(
     "'TSE_ALL', 'TPEX_ALL'",
     "c[2] AS stock_name, if(feed = 'TSE_ALL', 'TSE', 'TPEx') AS market, request_date AS trade_date",
     {
-        **{f"{name}_price": _number(f"c[{at}]", "DECIMAL(10,2)") for at, name in enumerate(("open", "high", "low", "close"), 3)},
+        **{name: _number(f"c[{at}]", "DECIMAL(10,2)") for at, name in enumerate(PRICES, 3)},
         "volume": _number("c[7]", "BIGINT", point=False),
     },
     late="WHEN coalesce(close_price, 0) = 0 OR coalesce(volume, 0) <= 0 THEN 'no_trade'",
@@ -277,7 +279,8 @@ FEEDS = rf"""
                CASE feed WHEN 'TSE_ALL' THEN {_json_list("$.tables[8].data", _IS_OK)}
                          WHEN 'TPEX_ALL' THEN {_json_list("$.aaData")}
                          WHEN 'INST_ALL' THEN {_json_list("$.data", _IS_OK)}
-                         ELSE [[{_csv_text("cell")} FOR cell IN regexp_extract_all(line || ',', '((?:[^",]|"[^"]*")*),', 1)]
+                         ELSE [[{_csv_text("cell")}
+                                FOR cell IN regexp_extract_all(line || ',', '((?:[^",]|"[^"]*")*),', 1)]
                                FOR line IN regexp_extract_all(ltrim(body, chr(65279)), '(?:[^"\r\n]|"[^"]*")+')]
                END AS grid
         FROM answers WHERE feed <> 'STATEMENTS'),
@@ -295,7 +298,8 @@ FEEDS = rf"""
         SELECT payload_id, row_no::INT AS row_no, feed, request_date, fetched_at,
                coalesce(len(cells), 0) < list_max(places) AS is_short,
                [if(feed LIKE '%ALL', {_text("cells[place]")}, cells[place]) FOR place IN places] AS c
-        FROM (SELECT * EXCLUDE (lines), unnest(lines) AS cells, unnest(range(1, len(lines) + 1)) AS row_no FROM sheets)),
+        FROM (SELECT * EXCLUDE (lines), unnest(lines) AS cells, unnest(range(1, len(lines) + 1)) AS row_no
+              FROM sheets)),
     judged_quotes AS ({_QUOTES}),
     judged_flows AS ({_FLOWS}),
     judged_revenue AS ({_REVENUE}),
@@ -332,7 +336,8 @@ FEEDS = rf"""
                year(statement_date)::INT AS fiscal_year, 'Q' || quarter(statement_date) AS fiscal_quarter, {_PIVOT}
         FROM statement_records GROUP BY payload_id, fetched_at, stock_code, statement_date),
     statement_quarters AS (
-        SELECT stock_code, fiscal_year, fiscal_quarter, {two_places("s.revenue", 20)} AS revenue, {_STATEMENT_MARGINS}, eps
+        SELECT stock_code, fiscal_year, fiscal_quarter, {two_places("s.revenue", 20)} AS revenue,
+               {_STATEMENT_MARGINS}, eps
         FROM ({last_in_feed_order("statements", "stock_code, fiscal_year, fiscal_quarter")}) s),
     known_statement_quarters AS (SELECT * FROM statement_quarters SEMI JOIN stock_basic USING (stock_code))"""
 

@@ -11,7 +11,7 @@ from candlemill.operators import feeds, statements
 from candlemill.plans import daily, landing, steps
 from candlemill.plans.fundamentals import STATEMENTS_END, STATEMENTS_START
 from candlemill.queries import duckdb_parts as parts
-from candlemill.queries.common import RUN_TIME, trial_warehouse
+from candlemill.queries.common import RUN_TIME, read_table, trial_warehouse
 from candlemill.session import new_work_folder
 from candlemill.sources import layouts, tables
 from candlemill.sources.payloads import parse_payloads
@@ -19,7 +19,7 @@ from candlemill.sources.tables import PAYLOADS
 
 
 def _parsed(spark: SparkSession, data_dir: str, wanted: Sequence[layouts.Feed]) -> DataFrame:
-    return parse_payloads(PAYLOADS.read(spark, data_dir), wanted)
+    return parse_payloads(read_table(spark, data_dir, PAYLOADS), wanted)
 
 
 def quote_files_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +113,7 @@ def statement_pivot(
     spark: SparkSession, data_dir: str, *, start: date = STATEMENTS_START, end: date = STATEMENTS_END
 ) -> DataFrame:
     """Financial statements as one wide row per stock and statement date."""
-    return statements.wide_statements(statements.statement_records(PAYLOADS.read(spark, data_dir), start, end))
+    return statements.wide_statements(statements.statement_records(read_table(spark, data_dir, PAYLOADS), start, end))
 
 
 STATEMENT_PIVOT_SQL = f"""
@@ -126,7 +126,7 @@ def statement_margins(
     spark: SparkSession, data_dir: str, *, start: date = STATEMENTS_START, end: date = STATEMENTS_END
 ) -> DataFrame:
     """Revenue, margins and earnings per share for every stock and quarter that has a statement, known or not."""
-    return statements.statement_margins(statements.statement_records(PAYLOADS.read(spark, data_dir), start, end))
+    return statements.statement_margins(statements.statement_records(read_table(spark, data_dir, PAYLOADS), start, end))
 
 
 STATEMENT_MARGINS_SQL = f"WITH {parts.FEEDS} SELECT * FROM statement_quarters"

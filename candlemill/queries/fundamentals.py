@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.operators import fundamentals, overview, research
 from candlemill.queries import duckdb_parts as parts
-from candlemill.queries.common import AS_OF, read
+from candlemill.queries.common import AS_OF, read, read_table
 from candlemill.sources.tables import BARS, FLOWS, OTC_REVENUE, QUARTERS, REVENUE, STOCKS, TRADES
 
 _LATEST_FIGURES = f"""
@@ -25,7 +25,9 @@ _LATEST_FIGURES = f"""
 
 def stock_snapshot(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """One overview row per known stock: latest price, recent flow, latest growth and margin, and trade count."""
-    stocks, bars, flows, revenue, quarters, trades = read(spark, data_dir, STOCKS, BARS, FLOWS, REVENUE, QUARTERS, TRADES)
+    stocks, bars, flows, revenue, quarters, trades = read(
+        spark, data_dir, STOCKS, BARS, FLOWS, REVENUE, QUARTERS, TRADES
+    )
     return overview.stock_snapshot(
         stocks, bars=bars, flows=flows, revenue=revenue, quarters=quarters, trades=trades, as_of=as_of
     )
@@ -62,7 +64,7 @@ GROWTH_SCREEN_SQL = f"""
 
 def otc_revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """The growth and year-to-date figures that the over-the-counter revenue table lacks."""
-    return fundamentals.revenue_growth(OTC_REVENUE.read(spark, data_dir))
+    return fundamentals.revenue_growth(read_table(spark, data_dir, OTC_REVENUE))
 
 
 OTC_REVENUE_GROWTH_SQL = f"""
@@ -73,7 +75,8 @@ OTC_REVENUE_GROWTH_SQL = f"""
     bases AS (SELECT * FROM months WHERE revenue > 0)
     SELECT m.*, {parts.percent("m.revenue", "before.revenue", 26)} AS revenue_mom,
            {parts.percent("m.revenue", "year_ago.revenue", 26)} AS revenue_yoy,
-           sum(m.revenue) OVER this_year::DECIMAL(26,2) AS revenue_ytd, count(m.revenue) OVER this_year::INT AS ytd_months
+           sum(m.revenue) OVER this_year::DECIMAL(26,2) AS revenue_ytd,
+           count(m.revenue) OVER this_year::INT AS ytd_months
     FROM months m
     LEFT JOIN bases before ON before.stock_code = m.stock_code AND before.month_start = m.month_start - INTERVAL 1 MONTH
     LEFT JOIN bases year_ago
@@ -89,7 +92,8 @@ def industry_revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 INDUSTRY_REVENUE_GROWTH_SQL = f"""
     WITH months AS (
         SELECT stock_code, {parts.MONTH_START} AS month_start, revenue
-        FROM (SELECT *, 1 AS source FROM monthly_revenue UNION ALL BY NAME SELECT *, 2 AS source FROM monthly_revenue_tpex)
+        FROM (SELECT *, 1 AS source FROM monthly_revenue
+              UNION ALL BY NAME SELECT *, 2 AS source FROM monthly_revenue_tpex)
         WHERE month_start IS NOT NULL AND revenue IS NOT NULL
         QUALIFY row_number() OVER (PARTITION BY stock_code, month_start ORDER BY source, length(year_month) DESC) = 1)
     SELECT industry, m.month_start, count(*) AS companies, sum(m.revenue) AS revenue,

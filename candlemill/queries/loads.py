@@ -28,7 +28,8 @@ def daily_market_load(
 ) -> DataFrame:
     """Run the daily job for a date range and recent gaps, and show what each table holds for each loaded date."""
     warehouse = trial_warehouse(spark, data_dir)
-    return daily.summarize_load(warehouse, daily.load_market_range(warehouse, start, end, run_time, check_gaps=check_gaps))
+    load = daily.load_market_range(warehouse, start, end, run_time, check_gaps=check_gaps)
+    return daily.summarize_load(warehouse, load)
 
 
 DAILY_MARKET_LOAD_SQL = f"""
@@ -86,7 +87,9 @@ def gap_backfill(spark: SparkSession, data_dir: str, *, run_time: datetime = RUN
     warehouse = trial_warehouse(spark, data_dir)
     was_loaded = f"{is_in('trade_date', daily.backfill_gaps(warehouse, run_time))} AND source_payload_id IS NOT NULL"
     quotes, flows = (warehouse.read(table).where(was_loaded) for table in (BARS, FLOWS))
-    return quotes.join(flows, list(STOCK_DAY), "full").selectExpr("trade_date", "stock_code", *tables.BAR_VALUES, "total")
+    return quotes.join(flows, list(STOCK_DAY), "full").selectExpr(
+        "trade_date", "stock_code", *tables.BAR_VALUES, "total"
+    )
 
 
 GAP_BACKFILL_SQL = f"""
@@ -104,7 +107,11 @@ def monthly_revenue_load(spark: SparkSession, data_dir: str, *, run_time: dateti
 
 
 MONTHLY_REVENUE_LOAD_SQL = f"WITH {parts.FEEDS} " + parts.upserted(
-    "monthly_revenue", "last_revenue", "stock_code, year_month", f"stock_name, industry, {parts.REVENUE_VALUES}", _NEW_ROW
+    "monthly_revenue",
+    "last_revenue",
+    "stock_code, year_month",
+    f"stock_name, industry, {parts.REVENUE_VALUES}",
+    _NEW_ROW,
 )
 
 
@@ -136,12 +143,12 @@ STATEMENT_BACKFILL_SQL = f"WITH {parts.FEEDS} " + parts.upserted(
 )
 
 
-def index_bars_backfill(spark: SparkSession, data_dir: str, *, end: date = AS_OF) -> DataFrame:
+def index_bars_backfill(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """The index bars after newer downloaded ones are appended; ``is_new`` marks those."""
     warehouse = trial_warehouse(spark, data_dir)
     table = tables.INDEX_BARS
     stored = warehouse.read(table).selectExpr(*table.key, "false AS is_new")
-    indices.backfill_indices(warehouse, end)
+    indices.backfill_indices(warehouse, as_of)
     return warehouse.read(table).join(stored, list(table.key), "left").fillna({"is_new": True})
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.operators import flows, indicators, leaderboard, research
 from candlemill.queries import duckdb_parts as parts
-from candlemill.queries.common import read
+from candlemill.queries.common import read, read_table
 from candlemill.sources.tables import BARS, FLOWS, INDEX_BARS, STOCKS
 
 
@@ -24,16 +24,18 @@ MARKET_BREADTH_SQL = f"""
                                RANGE BETWEEN INTERVAL 365 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING)),
     counted AS (
         SELECT coalesce(market, 'unknown') AS market, trade_date,
-               count(*) FILTER (close_price > previous) AS advancers, count(*) FILTER (close_price < previous) AS decliners,
+               count(*) FILTER (close_price > previous) AS advancers,
+               count(*) FILTER (close_price < previous) AS decliners,
                count(*) FILTER (close_price = previous) AS unchanged,
                count(*) FILTER (close_price > highest) AS new_highs, count(*) FILTER (close_price < lowest) AS new_lows
         FROM compared LEFT JOIN stock_basic USING (stock_code) WHERE previous IS NOT NULL GROUP BY ALL)
-    SELECT *, sum(advancers - decliners) OVER (PARTITION BY market ORDER BY trade_date)::BIGINT AS ad_line FROM counted"""
+    SELECT *, sum(advancers - decliners) OVER (PARTITION BY market ORDER BY trade_date)::BIGINT AS ad_line
+    FROM counted"""
 
 
 def period_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly, monthly and quarterly bars for every stock."""
-    return indicators.period_bars(BARS.read(spark, data_dir))
+    return indicators.period_bars(read_table(spark, data_dir, BARS))
 
 
 PERIOD_BARS_SQL = """
@@ -47,7 +49,7 @@ PERIOD_BARS_SQL = """
 
 def rolling_price_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moving averages, rolling volatility and relative volume for every stock and day."""
-    return indicators.rolling_indicators(BARS.read(spark, data_dir))
+    return indicators.rolling_indicators(read_table(spark, data_dir, BARS))
 
 
 ROLLING_PRICE_INDICATORS_SQL = f"""
@@ -66,7 +68,7 @@ ROLLING_PRICE_INDICATORS_SQL = f"""
 
 def ema_and_rsi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exponential moving averages and the relative strength index over every stock's whole history."""
-    return indicators.ema_and_rsi(BARS.read(spark, data_dir))
+    return indicators.ema_and_rsi(read_table(spark, data_dir, BARS))
 
 
 EMA_AND_RSI_SQL = f"""
@@ -86,13 +88,14 @@ EMA_AND_RSI_SQL = f"""
 
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stock's deepest fall from an earlier peak, and when it recovered."""
-    return indicators.max_drawdown(BARS.read(spark, data_dir))
+    return indicators.max_drawdown(read_table(spark, data_dir, BARS))
 
 
 MAX_DRAWDOWN_SQL = f"""
     WITH bars AS (SELECT *, max(close_price) OVER {parts.BY_STOCK} AS peak FROM daily_kline WHERE close_price > 0),
     troughs AS (
-        SELECT stock_code, trade_date AS day, peak, -{parts.percent("close_price", "peak", 10)} AS drawdown_pct FROM bars
+        SELECT stock_code, trade_date AS day, peak, -{parts.percent("close_price", "peak", 10)} AS drawdown_pct
+        FROM bars
         QUALIFY row_number() OVER (PARTITION BY stock_code ORDER BY drawdown_pct DESC, trade_date) = 1)
     SELECT stock_code, drawdown_pct,
            min(trade_date) FILTER (drawdown_pct > 0 AND close_price = t.peak) AS peak_date,
@@ -104,7 +107,7 @@ MAX_DRAWDOWN_SQL = f"""
 
 def leaderboard_regulars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stocks that keep coming back to the gainer and loser lists, with their longest runs."""
-    return leaderboard.leaderboard_regulars(BARS.read(spark, data_dir))
+    return leaderboard.leaderboard_regulars(read_table(spark, data_dir, BARS))
 
 
 LEADERBOARD_REGULARS_SQL = f"""
@@ -148,7 +151,8 @@ OVERNIGHT_INDEX_LEAD_SQL = f"""
     foreign_bars AS (SELECT *, symbol AS stock_code FROM us_index_kline WHERE symbol <> 'TWII'),
     paired AS (
         SELECT industry, symbol, y, day_return AS x
-        FROM industries i JOIN {parts.changes("foreign_bars")} f ON f.trade_date BETWEEN i.trade_date - 5 AND i.trade_date - 1
+        FROM industries i JOIN {parts.changes("foreign_bars")} f
+          ON f.trade_date BETWEEN i.trade_date - 5 AND i.trade_date - 1
         QUALIFY f.trade_date = max(f.trade_date) OVER (PARTITION BY industry, symbol, i.trade_date))
     SELECT industry, symbol, count(*) AS pairs, if(min(x) < max(x) AND min(y) < max(y), corr(y, x), NULL) AS correlation
     FROM paired GROUP BY ALL HAVING pairs >= 30"""
@@ -156,19 +160,21 @@ OVERNIGHT_INDEX_LEAD_SQL = f"""
 
 def momentum_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether past winners keep winning: next month's return of each fifth of stocks by three-month return."""
-    return research.momentum_backtest(BARS.read(spark, data_dir))
+    return research.momentum_backtest(read_table(spark, data_dir, BARS))
 
 
 MOMENTUM_BACKTEST_SQL = f"""
     WITH closes AS (
-        SELECT stock_code, date_trunc('month', trade_date)::DATE AS month_start, arg_max(close_price, trade_date) AS close
+        SELECT stock_code, date_trunc('month', trade_date)::DATE AS month_start,
+               arg_max(close_price, trade_date) AS close
         FROM daily_kline WHERE close_price > 0 GROUP BY ALL),
     entrants AS (
         SELECT c.stock_code, c.month_start, {parts.percent("c.close", "base.close")} AS signal,
                (after.close - c.close) / c.close * 100 AS outcome
         FROM closes c
         JOIN closes base ON base.stock_code = c.stock_code AND base.month_start = c.month_start - INTERVAL 3 MONTH
-        LEFT JOIN closes after ON after.stock_code = c.stock_code AND after.month_start = c.month_start + INTERVAL 1 MONTH)
+        LEFT JOIN closes after
+               ON after.stock_code = c.stock_code AND after.month_start = c.month_start + INTERVAL 1 MONTH)
     SELECT month_start, quintile, count(*) AS stocks, count(outcome) AS held, avg(outcome) AS next_return_pct
     FROM (SELECT *, (5 * (row_number() OVER (PARTITION BY month_start ORDER BY signal, stock_code) - 1)
                      // count(*) OVER (PARTITION BY month_start) + 1)::INT AS quintile FROM entrants)
@@ -198,7 +204,7 @@ INDUSTRY_FLOWS_DAILY_SQL = """
 
 def foreign_buy_streaks(spark: SparkSession, data_dir: str, *, min_days: int = 5) -> DataFrame:
     """Runs of trading days on which foreign investors kept buying, or kept selling, a stock."""
-    return flows.foreign_streaks(FLOWS.read(spark, data_dir), min_days)
+    return flows.foreign_streaks(read_table(spark, data_dir, FLOWS), min_days)
 
 
 FOREIGN_BUY_STREAKS_SQL = f"""

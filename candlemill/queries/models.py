@@ -10,7 +10,7 @@ from candlemill.models import anomalies, direction, factors, industry, revenue,
 from candlemill.operators import comovement, peers
 from candlemill.operators.series import return_series
 from candlemill.queries import duckdb_parts as parts
-from candlemill.queries.common import read
+from candlemill.queries.common import read, read_table
 from candlemill.sources.tables import BARS, FLOWS, REVENUE, SECTORS, STOCKS
 
 
@@ -45,7 +45,7 @@ COMOVEMENT_CLUSTERS_SQL = f"""
 
 def similar_stocks(spark: SparkSession, data_dir: str, *, size: int = 5) -> DataFrame:
     """For every stock, the others in any industry whose recent daily moves are most alike."""
-    return peers.nearest_peers(return_series(BARS.read(spark, data_dir)), size)
+    return peers.nearest_peers(return_series(read_table(spark, data_dir, BARS)), size)
 
 
 def next_day_direction(spark: SparkSession, data_dir: str, *, test_start: date = date(2026, 2, 1)) -> DataFrame:
@@ -55,17 +55,17 @@ def next_day_direction(spark: SparkSession, data_dir: str, *, test_start: date =
 
 def volume_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every stock, how its volume depends on the previous volume and on the size of the price move."""
-    return volume.fit_volume_models(BARS.read(spark, data_dir))
+    return volume.fit_volume_models(read_table(spark, data_dir, BARS))
 
 
 def revenue_forecast(spark: SparkSession, data_dir: str, *, first_test_month: str = "11409") -> DataFrame:
     """Each listed company's revenue forecast one month ahead, from a model of the months before the first."""
-    return revenue.forecast_revenue(REVENUE.read(spark, data_dir), first_test_month).predictions
+    return revenue.forecast_revenue(read_table(spark, data_dir, REVENUE), first_test_month).predictions
 
 
 def stock_style_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stocks sorted into five styles by price level, liquidity and size of daily moves."""
-    return styles.cluster_styles(BARS.read(spark, data_dir)).stocks
+    return styles.cluster_styles(read_table(spark, data_dir, BARS)).stocks
 
 
 def industry_return_factors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,16 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from candlemill.operators import leaderboard, overview, prices, stocks, trading_days
 from candlemill.operators.trades import with_trade_date
 from candlemill.queries import duckdb_parts as parts
-from candlemill.queries.common import AS_OF, read
+from candlemill.queries.common import AS_OF, read, read_table
 from candlemill.sources.tables import BARS, STOCKS, TRADES
 
 
 def list_stocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """All known stocks, numbered in code order."""
-    return stocks.listed_in_order(STOCKS.read(spark, data_dir))
+    return stocks.listed_in_order(read_table(spark, data_dir, STOCKS))
 
 
-LIST_STOCKS_SQL = "SELECT row_number() OVER (ORDER BY stock_code) AS list_position, stock_code, stock_name FROM stock_basic"
+LIST_STOCKS_SQL = """
+    SELECT row_number() OVER (ORDER BY stock_code) AS list_position, stock_code, stock_name FROM stock_basic"""
 
 
 def stock_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,12 +28,13 @@ def stock_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return stocks.look_up(*read(spark, data_dir, STOCKS, TRADES))
 
 
-STOCK_LOOKUP_SQL = "SELECT stock_code, stock_name, created_at FROM stock_basic SEMI JOIN stock_trades USING (stock_code)"
+STOCK_LOOKUP_SQL = """
+    SELECT stock_code, stock_name, created_at FROM stock_basic SEMI JOIN stock_trades USING (stock_code)"""
 
 
 def price_on_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bar of each stock and day that has a transaction."""
-    return prices.bars_on_dates(BARS.read(spark, data_dir), with_trade_date(TRADES.read(spark, data_dir)))
+    return prices.bars_on_dates(read_table(spark, data_dir, BARS), with_trade_date(read_table(spark, data_dir, TRADES)))
 
 
 PRICE_ON_DATE_SQL = f"""
@@ -44,7 +46,7 @@ def price_range(
     spark: SparkSession, data_dir: str, *, start: date = date(2026, 1, 2), end: date = date(2026, 3, 31)
 ) -> DataFrame:
     """Every stock's bars in a date range, numbered oldest first."""
-    return prices.bars_between(BARS.read(spark, data_dir), start, end)
+    return prices.bars_between(read_table(spark, data_dir, BARS), start, end)
 
 
 PRICE_RANGE_SQL = f"""
@@ -54,7 +56,7 @@ PRICE_RANGE_SQL = f"""
 
 def latest_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stock's newest bar."""
-    return prices.latest_bars(BARS.read(spark, data_dir))
+    return prices.latest_bars(read_table(spark, data_dir, BARS))
 
 
 LATEST_PRICE_SQL = f"""
@@ -62,9 +64,11 @@ LATEST_PRICE_SQL = f"""
     QUALIFY trade_date = max(trade_date) OVER (PARTITION BY stock_code)"""
 
 
-def price_as_of(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, days: Sequence[int] = (5, 30, 120)) -> DataFrame:
+def price_as_of(
+    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, days: Sequence[int] = (5, 30, 120)
+) -> DataFrame:
     """Every stock's bar from some days ago, for several look-backs at once."""
-    return prices.bars_days_ago(BARS.read(spark, data_dir), as_of, days)
+    return prices.bars_days_ago(read_table(spark, data_dir, BARS), as_of, days)
 
 
 PRICE_AS_OF_SQL = f"""
@@ -76,7 +80,7 @@ PRICE_AS_OF_SQL = f"""
 
 def period_return(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, days: int = 30) -> DataFrame:
     """Every stock's return from some days ago to its newest close."""
-    return prices.period_return(BARS.read(spark, data_dir), as_of, days)
+    return prices.period_return(read_table(spark, data_dir, BARS), as_of, days)
 
 
 PERIOD_RETURN_SQL = f"""
@@ -127,7 +131,7 @@ TOP_LOSERS_SQL = f"""
 
 def volatility(spark: SparkSession, data_dir: str, *, window: int = 30) -> DataFrame:
     """Every stock's mean daily return and volatility over its newest bars."""
-    return prices.volatility(BARS.read(spark, data_dir), window)
+    return prices.volatility(read_table(spark, data_dir, BARS), window)
 
 
 VOLATILITY_SQL = f"""
@@ -164,9 +168,11 @@ MARKET_SUMMARY_SQL = """
            (SELECT max(trade_date) FROM daily_kline) AS latest_price_date"""
 
 
-def resolve_trade_dates(spark: SparkSession, data_dir: str, *, start: date = date(2023, 1, 1), end: date = AS_OF) -> DataFrame:
+def resolve_trade_dates(
+    spark: SparkSession, data_dir: str, *, start: date = date(2023, 1, 1), as_of: date = AS_OF
+) -> DataFrame:
     """For every calendar day, the previous trading day and the day that a job should use for it."""
-    return trading_days.resolve_trade_dates(BARS.read(spark, data_dir), start, end)
+    return trading_days.resolve_trade_dates(read_table(spark, data_dir, BARS), start, as_of)
 
 
 RESOLVE_TRADE_DATES_SQL = """

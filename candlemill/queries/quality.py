@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from candlemill.operators import fetch_log, fundamentals, quality, trading_days
 from candlemill.operators.leaderboard import leaderboard
 from candlemill.queries import duckdb_parts as parts
-from candlemill.queries.common import AS_OF, read
+from candlemill.queries.common import AS_OF, read, read_table
 from candlemill.sources import tables
 from candlemill.sources.tables import BARS, FETCH_LOG, LEADERBOARD, QUARTERS, REVENUE, STOCKS, Table
 
@@ -18,12 +18,14 @@ _STOCK_FACTS = (BARS, tables.FLOWS, REVENUE, tables.OTC_REVENUE, QUARTERS, table
 
 
 def _contents(spark: SparkSession, data_dir: str, wanted: Iterable[Table]) -> dict[Table, DataFrame]:
-    return {table: table.read(spark, data_dir) for table in wanted}
+    return {table: read_table(spark, data_dir, table) for table in wanted}
 
 
-def load_coverage(spark: SparkSession, data_dir: str, *, start: date = date(2023, 4, 14), end: date = AS_OF) -> DataFrame:
+def load_coverage(
+    spark: SparkSession, data_dir: str, *, start: date = date(2023, 4, 14), as_of: date = AS_OF
+) -> DataFrame:
     """Every scheduled load of each fact table, with the rows really stored for it."""
-    return quality.load_coverage(_contents(spark, data_dir, quality.LOAD_SCHEDULE), start, end)
+    return quality.load_coverage(_contents(spark, data_dir, quality.LOAD_SCHEDULE), start, as_of)
 
 
 _MONTH_BEFORE = """year_month IN (strftime(job_date - 20, '%Y-%m'),
@@ -99,7 +101,7 @@ CONSTRAINT_AUDIT_SQL = f"WITH daily_leaderboard AS ({parts.board()}) " + " UNION
 
 def orphan_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stock codes in each fact table that the stock list lacks, with their row counts."""
-    return quality.orphan_codes(_contents(spark, data_dir, _STOCK_FACTS), STOCKS.read(spark, data_dir))
+    return quality.orphan_codes(_contents(spark, data_dir, _STOCK_FACTS), read_table(spark, data_dir, STOCKS))
 
 
 ORPHAN_CODES_SQL = " UNION ALL ".join(
@@ -111,7 +113,7 @@ ORPHAN_CODES_SQL = " UNION ALL ".join(
 
 def bar_sanity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored bars whose prices or volume cannot be right, with each rule that they break."""
-    return quality.bar_sanity(BARS.read(spark, data_dir))
+    return quality.bar_sanity(read_table(spark, data_dir, BARS))
 
 
 BAR_SANITY_AUDIT_SQL = """
@@ -130,7 +132,7 @@ BAR_SANITY_AUDIT_SQL = """
 
 def gap_dates(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, lookback: int = 5) -> DataFrame:
     """The recent weekdays that have no bar at all and that the next daily job will therefore load."""
-    return trading_days.gap_dates(BARS.read(spark, data_dir), as_of, lookback)
+    return trading_days.gap_dates(read_table(spark, data_dir, BARS), as_of, lookback)
 
 
 GAP_DATES_SQL = parts.GAP_DATES
@@ -138,7 +140,7 @@ GAP_DATES_SQL = parts.GAP_DATES
 
 def stock_trading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stock's runs of missing trading days."""
-    return trading_days.stock_trading_gaps(BARS.read(spark, data_dir))
+    return trading_days.stock_trading_gaps(read_table(spark, data_dir, BARS))
 
 
 STOCK_TRADING_GAPS_SQL = f"""
@@ -160,7 +162,8 @@ MISSING_QUARTERS_SQL = """
     lacking AS (
         SELECT stock_code, count(*)::INT AS missing_count,
                string_agg(year || 'Q' || quarter, ',' ORDER BY year, quarter) AS missing_list,
-               (SELECT coalesce(sum(volume), 0)::BIGINT FROM daily_kline WHERE stock_code = e.stock_code) AS total_volume
+               (SELECT coalesce(sum(volume), 0)::BIGINT FROM daily_kline WHERE stock_code = e.stock_code)
+                   AS total_volume
         FROM expected e
         WHERE NOT EXISTS (FROM quarterly_profit WHERE stock_code = e.stock_code AND fiscal_year = year
                           AND fiscal_quarter IN ('Q' || quarter, quarter::VARCHAR))
@@ -170,7 +173,7 @@ MISSING_QUARTERS_SQL = """
 
 def open_fetch_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The work list for retries: fetches whose latest attempt did not succeed."""
-    return fetch_log.open_failures(FETCH_LOG.read(spark, data_dir))
+    return fetch_log.open_failures(read_table(spark, data_dir, FETCH_LOG))
 
 
 OPEN_FETCH_FAILURES_SQL = """

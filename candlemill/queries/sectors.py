@@ -111,7 +111,8 @@ SECTOR_TREE_ROLLUP_SQL = """
         SELECT sector_code, sector_code, sector_name FROM sectors
         UNION
         SELECT head, sector_code, sector_name FROM family JOIN sectors ON parent_code = member),
-    family_names AS (SELECT DISTINCT head, member_name, count(*) OVER (PARTITION BY head)::INT AS family_size FROM family)
+    family_names AS (
+        SELECT DISTINCT head, member_name, count(*) OVER (PARTITION BY head)::INT AS family_size FROM family)
     SELECT head AS sector_code, trade_date, family_size, count(*) AS stocks, sum(volume)::BIGINT AS volume
     FROM daily_kline JOIN stock_basic USING (stock_code) JOIN family_names ON member_name = industry
     WHERE volume > 0 AND industry <> ''

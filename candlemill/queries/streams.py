@@ -2,31 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from candlemill.queries import duckdb_parts as parts
 from candlemill.queries.common import trial_warehouse
 from candlemill.sources import tables
-from candlemill.sources.tables import BAR_VALUES, PAYLOADS, TRADES, Table
+from candlemill.sources.tables import BAR_VALUES
 from candlemill.sources.warehouse import Warehouse
-from candlemill.streaming import payloads, trades
-from candlemill.streaming.runner import read_stream
+from candlemill.streaming.catalog import start_stream
+from candlemill.streaming.payloads import complete_pairs
 
 
-def _caught_up(
-    spark: SparkSession, data_dir: str, source: Table, start: Callable[[DataFrame, Warehouse], StreamingQuery]
-) -> Warehouse:
+def _caught_up(spark: SparkSession, data_dir: str, stream: str) -> Warehouse:
     warehouse = trial_warehouse(spark, data_dir)
-    start(read_stream(spark, source, data_dir), warehouse).awaitTermination()
+    start_stream(stream, warehouse, data_dir).awaitTermination()
     return warehouse
 
 
 def stream_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily bars as kept current by the stream of quote payloads, with the payload that each came from."""
-    warehouse = _caught_up(spark, data_dir, PAYLOADS, payloads.start_daily_bars)
+    warehouse = _caught_up(spark, data_dir, "daily-bars")
     return warehouse.read(tables.BARS).selectExpr(*tables.STOCK_DAY, *BAR_VALUES, "source_payload_id")
 
 
@@ -40,7 +35,7 @@ STREAM_DAILY_BARS_SQL = f"""
 
 def stream_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gainer and loser lists as kept current by the stream of quote payloads."""
-    return _caught_up(spark, data_dir, PAYLOADS, payloads.start_leaderboard).read(tables.LEADERBOARD)
+    return _caught_up(spark, data_dir, "leaderboard").read(tables.LEADERBOARD)
 
 
 STREAM_LEADERBOARD_SQL = f"WITH {parts.FEEDS}, bars AS ({parts.merged_bars()}) {parts.board('bars')}"
@@ -48,8 +43,8 @@ STREAM_LEADERBOARD_SQL = f"WITH {parts.FEEDS}, bars AS ({parts.merged_bars()}) {
 
 def stream_quotes_with_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stock's daily quote paired with its institutional flow, as the two feeds land separately."""
-    warehouse = _caught_up(spark, data_dir, PAYLOADS, payloads.start_quotes_with_flows)
-    return payloads.complete_pairs(warehouse.read(tables.QUOTES_WITH_FLOWS))
+    warehouse = _caught_up(spark, data_dir, "quotes-with-flows")
+    return complete_pairs(warehouse.read(tables.QUOTES_WITH_FLOWS))
 
 
 STREAM_QUOTES_WITH_FLOWS_SQL = f"""
@@ -60,7 +55,7 @@ STREAM_QUOTES_WITH_FLOWS_SQL = f"""
 
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """A running daily count of good and failed fetches per feed, flagging the days that need an alert."""
-    return _caught_up(spark, data_dir, PAYLOADS, payloads.start_feed_health).read(tables.FEED_HEALTH)
+    return _caught_up(spark, data_dir, "feed-health").read(tables.FEED_HEALTH)
 
 
 STREAM_FEED_HEALTH_SQL = f"""
@@ -77,7 +72,7 @@ STREAM_FEED_HEALTH_SQL = f"""
 
 def stream_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-minute bars for every stock from the stream of transactions."""
-    warehouse = _caught_up(spark, data_dir, TRADES, trades.start_minute_bars)
+    warehouse = _caught_up(spark, data_dir, "minute-bars")
     return warehouse.read(tables.MINUTE_BARS).selectExpr("stock_code", "window_start", *BAR_VALUES, "trades")
 
 
@@ -91,7 +86,7 @@ STREAM_MINUTE_BARS_SQL = """
 
 def stream_net_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stock's net position and cash flow from the stream of transactions, ignoring repeated inserts."""
-    return _caught_up(spark, data_dir, TRADES, trades.start_net_positions).read(tables.POSITIONS)
+    return _caught_up(spark, data_dir, "net-positions").read(tables.POSITIONS)
 
 
 STREAM_NET_POSITIONS_SQL = """
@@ -105,7 +100,7 @@ STREAM_NET_POSITIONS_SQL = """
 
 def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each streamed transaction priced over ten percent from its stock's previous close."""
-    return _caught_up(spark, data_dir, TRADES, trades.start_price_alerts).read(tables.PRICE_ALERTS)
+    return _caught_up(spark, data_dir, "price-alerts").read(tables.PRICE_ALERTS)
 
 
 STREAM_PRICE_ALERTS_SQL = f"""

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.operators import trades
 from candlemill.queries import duckdb_parts as parts
-from candlemill.queries.common import read
+from candlemill.queries.common import read, read_table
 from candlemill.sources.tables import BARS, TRADES
 
 
 def recent_transactions(spark: SparkSession, data_dir: str, *, size: int = 100) -> DataFrame:
     """The newest transactions of the whole market and of each stock."""
-    return trades.newest_trades(TRADES.read(spark, data_dir), size)
+    return trades.newest_trades(read_table(spark, data_dir, TRADES), size)
 
 
 RECENT_TRANSACTIONS_SQL = """
@@ -41,14 +41,14 @@ TRADES_AGAINST_BARS_SQL = f"""
 
 def approx_trade_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of each stock's typical and block-size transaction values."""
-    return trades.trade_value_quantiles(TRADES.read(spark, data_dir))
+    return trades.trade_value_quantiles(read_table(spark, data_dir, TRADES))
 
 
 def approx_active_stocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of how many different stocks traded on each day and in the 30 days up to it."""
-    return trades.active_stocks(TRADES.read(spark, data_dir))
+    return trades.active_stocks(read_table(spark, data_dir, TRADES))
 
 
 def approx_most_traded(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stocks that hold at least one percent of each week's transactions."""
-    return trades.most_traded(TRADES.read(spark, data_dir))
+    return trades.most_traded(read_table(spark, data_dir, TRADES))

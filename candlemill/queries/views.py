@@ -9,17 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from candlemill.operators.sectors import sector_bars
 from candlemill.plans.catalog import create_view
 from candlemill.queries import duckdb_parts as parts
-from candlemill.queries.common import AS_OF, read
+from candlemill.queries.common import AS_OF, read, read_table
 from candlemill.sources.tables import BARS, SECTOR_BARS, SECTORS, STOCKS, Table
 
 
 def _view(spark: SparkSession, data_dir: str, name: str, as_of: date = AS_OF) -> DataFrame:
-    def read_table(table: Table) -> DataFrame:
+    def stored_or_computed(table: Table) -> DataFrame:
         if table is SECTOR_BARS:
             return sector_bars(*read(spark, data_dir, BARS, STOCKS, SECTORS))
-        return table.read(spark, data_dir)
+        return read_table(spark, data_dir, table)
 
-    return create_view(name, read_table, as_of)
+    return create_view(name, stored_or_computed, as_of)
 
 
 def daily_with_basic(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -24,6 +25,10 @@ _SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even where that costs the next stage its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Parsing and file writing cost far more than their bytes suggest, so keep small stages parallel.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Size the partitions of a cached batch by its data, so that a small batch does not become many small files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Recording a Python call site for every column expression slows plan building several times over.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -63,6 +68,13 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialized(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` to the shared folder and read them back. Spark then knows their size when it plans a join."""
+    folder = new_work_folder(rows.sparkSession, "rows")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute ``rows`` once and keep them on the executors for a block. Lost pieces are computed again."""
@@ -75,9 +87,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
-    """Run independent steps as concurrent Spark jobs, wait for all of them and return their results in order."""
+    """Run independent steps as concurrent Spark jobs, wait for all of them and return their results in order.
+
+    The steps take part in the caller's job group and in its open warehouse transaction.
+    """
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
 
 

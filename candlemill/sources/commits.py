@@ -1,0 +1,87 @@
+"""The numbered commit files that say which folders make up a warehouse's tables."""
+
+from __future__ import annotations
+
+import json
+import threading
+from collections.abc import Collection
+from dataclasses import asdict, dataclass, field
+
+from pyspark.sql import SparkSession
+
+from candlemill.sources.files import Folder
+
+_PUBLISHING = threading.Lock()
+
+
+class ConcurrentWriteError(RuntimeError):
+    """Another job changed a table while this one was writing it. Nothing of this job was published."""
+
+
+@dataclass(frozen=True)
+class TableFiles:
+    """A table's folders, and how much of the seed table they stand in for: some periods, or all of it."""
+
+    folders: list[str] = field(default_factory=list)
+    replaced_periods: list[str] = field(default_factory=list)
+    replaces_seed: bool = False
+
+    def replacing(self, periods: Collection[str], written: list[str]) -> TableFiles:
+        """These files without the given periods, and with the newly written folders."""
+        kept = [folder for folder in self.folders if period_of(folder) not in periods]
+        return TableFiles(kept + written, sorted({*self.replaced_periods, *periods}), self.replaces_seed)
+
+
+@dataclass
+class Commit:
+    """A warehouse at one moment: its seed, its written tables and the last batch that each stream has applied."""
+
+    number: int = 0
+    seed_dir: str | None = None
+    tables: dict[str, TableFiles] = field(default_factory=dict)
+    stream_batches: dict[str, int] = field(default_factory=dict)
+
+
+class CommitLog:
+    """The commits of the warehouse at ``root``, numbered from 1 without gaps."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._folder = Folder(spark, f"{root}/_commits")
+        self._last_seen = 0
+
+    def exists(self) -> bool:
+        return self._folder.exists()
+
+    def latest(self) -> Commit:
+        """The newest commit. It is found in doubling steps, as streams make too many commits to list."""
+        number, step = self._last_seen, 1
+        while step:
+            if self._folder.has(f"{number + step}.json"):
+                number, step = number + step, step * 2
+            else:
+                step //= 2
+        self._last_seen = number
+        if not number:
+            return Commit()
+        saved = json.loads(self._folder.read_text(f"{number}.json"))
+        return Commit(**saved | {"tables": {name: TableFiles(**files) for name, files in saved["tables"].items()}})
+
+    def publish(self, base: Commit, changed: Commit) -> None:
+        """Apply what differs between ``base`` and ``changed`` on top of the newest commit."""
+        tables = _changes(base.tables, changed.tables)
+        with _PUBLISHING:
+            latest = self.latest()
+            if clashes := tables.keys() & _changes(base.tables, latest.tables).keys():
+                raise ConcurrentWriteError(f"changed by another job: {', '.join(sorted(clashes))}")
+            batches = latest.stream_batches | _changes(base.stream_batches, changed.stream_batches)
+            commit = Commit(latest.number + 1, changed.seed_dir, latest.tables | tables, batches)
+            self._folder.create_text(f"{commit.number}.json", json.dumps(asdict(commit), indent=1))
+
+
+def period_of(folder: str) -> str:
+    """The period that a partition folder holds, as it is spelled in the folder's name."""
+    return folder.rpartition("=")[2]
+
+
+def _changes(before: dict, after: dict) -> dict:
+    return {name: value for name, value in after.items() if before.get(name) != value}

@@ -20,13 +20,17 @@ class Folder:
         """The folder's full name, with the scheme of its file system."""
         return self._files.makeQualified(self._path).toString()
 
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._new_path(self._path, name))
 
     def names(self, pattern: str) -> list[str]:
-        """The sorted names of the entries that match a glob pattern; none if the folder does not exist."""
+        """The sorted relative paths that match a glob pattern; none if the folder does not exist."""
         found = self._files.globStatus(self._new_path(self._path, pattern)) or []
-        return sorted(entry.getPath().getName() for entry in found)
+        depth = pattern.count("/") + 1
+        return sorted("/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found)
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._new_path(self._path, name))

@@ -25,6 +25,8 @@ from candlemill.sources.layouts import Feed
 from candlemill.sources.payloads import distinct_payloads, from_feeds, was_answered
 from candlemill.sources.tables import PAYLOADS
 
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 ship_with_tasks(__name__)
 
 
@@ -61,18 +63,19 @@ def read_landed(spark: SparkSession, feeds: Sequence[Feed], folder: str) -> Data
     if not paths:
         return PAYLOADS.empty(spark)
     requests = sorted({feed.request for feed in feeds if feed.request})
-    schema = ", ".join(["value string", *(f"{name} {PAYLOADS.columns[name]}" for name in ("feed", *requests))])
-    files = spark.read.schema(schema).option("basePath", folder).text(paths, wholetext=True)
-    return PAYLOADS.conform(
-        files.selectExpr(
-            "substring_index(_metadata.file_name, '.', 1) AS payload_id",
-            "feed",
-            *requests,
-            "_metadata.file_modification_time AS fetched_at",
-            "200 AS http_status",
-            "value AS body",
-        )
+    folders = (f"{name} {PAYLOADS.columns[name]}" for name in ("feed", *requests))
+    reader = spark.read.format("binaryFile").schema(", ".join([_FILE_SCHEMA, *folders])).option("basePath", folder)
+    # Spark would give every few dozen small files a task, and an output file, of their own.
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    files = reader.load(paths).selectExpr(
+        "try_cast(substring_index(substring_index(path, '/', -1), '.', 1) AS bigint) AS payload_id",
+        "feed",
+        *requests,
+        "modificationTime AS fetched_at",
+        "200 AS http_status",
+        "content AS body",
     )
+    return PAYLOADS.conform(files.where("payload_id IS NOT NULL")).coalesce(tasks)
 
 
 def _write_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -26,7 +26,8 @@ NUMBER_FIELDS = {
 }
 
 _GRID = "array<array<string>>"
-_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'bad')"
+_STRICT_JSON = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+                      'columnNameOfCorruptRecord', 'bad')"""
 
 
 @dataclass(frozen=True, eq=False)

@@ -65,17 +65,20 @@ def parse_payloads(payloads: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
 def parse_bodies(payloads: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """One row per feed row: its origin, ``row_no`` from 1, the feeds' typed fields, ``reason`` and ``detail``."""
     fields = list(dict.fromkeys(name for feed in feeds for name in feed.cells))
-    others = [name for name in fields if name != "stock_code"]
 
     def text_of(name: str) -> str:
         return _trimmed(f"get(cells, at_{name})", [feed for feed in feeds if name in feed.cells])
 
-    def value_of(name: str) -> str:
-        return _CONVERSIONS[name](f"{name}_text") if name in _CONVERSIONS else f"{name}_text"
+    def read(name: str) -> str:
+        # Most rows of a full-market answer are other instruments; their remaining cells are never looked at.
+        value = _CONVERSIONS[name]("text") if name in _CONVERSIONS else "text"
+        cell = let("text", text_of(name), struct(f"{value} AS value", f"{is_filled('text')} AS is_filled"))
+        return f"if(flaw IS NULL, {cell}, NULL) AS {name}"
 
     shape_flaw = f"""CASE WHEN answer IS NOT NULL THEN 'bad_payload'
                           WHEN cells IS NULL OR size(cells) < width THEN 'short_row'
                           WHEN {matches("stock_code", "[0-9]{4}")} IS NOT TRUE THEN 'bad_code' END"""
+    others = [name for name in fields if name != "stock_code"]
     return (
         payloads.selectExpr("*", f"{_sheet(feeds, fields)} AS sheet")
         .selectExpr(*_ORIGIN, f"if(sheet IS NULL, {_DESCRIBE_ANSWER}, NULL) AS answer", "sheet.*")
@@ -83,14 +86,13 @@ def parse_bodies(payloads: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
         .where("position IS NOT NULL OR answer IS NOT NULL")
         .selectExpr("*", f"{text_of('stock_code')} AS stock_code")
         .selectExpr("*", f"{shape_flaw} AS flaw")
-        # Most rows of a full-market answer are other instruments; their remaining cells are never looked at.
-        .selectExpr("*", *(f"if(flaw IS NULL, {text_of(name)}, NULL) AS {name}_text" for name in others))
-        .selectExpr("*", *(f"{value_of(name)} AS {name}" for name in others))
+        .selectExpr("*", *map(read, others))
         .selectExpr("*", f"coalesce(flaw, {_value_flaw(feeds, fields)}) AS reason")
         .selectExpr(
             *_ORIGIN,
             "coalesce(position + 1, 0) AS row_no",
-            *fields,
+            "stock_code",
+            *(f"{name}.value AS {name}" for name in others),
             "reason",
             "if(reason IS NULL, NULL, coalesce(answer, array_join(cells, '|', ''), 'null')) AS detail",
         )
@@ -152,9 +154,9 @@ def _value_flaw(feeds: Sequence[Feed], fields: Sequence[str]) -> str:
     """The first flaw that a row's converted fields show."""
     flaws = {}
     if quarterly := [feed for feed in feeds if "fiscal_quarter" in feed.cells]:
-        flaws["bad_period"] = f"{from_feeds(quarterly)} AND (fiscal_year IS NULL OR fiscal_quarter IS NULL)"
+        flaws["bad_period"] = f"{from_feeds(quarterly)} AND (fiscal_year.value IS NULL OR fiscal_quarter.value IS NULL)"
     numbers = [name for name in fields if name in NUMBER_FIELDS]
-    flaws["bad_number"] = " OR ".join(f"{name} IS NULL AND {is_filled(f'{name}_text')}" for name in numbers)
+    flaws["bad_number"] = " OR ".join(f"{name}.is_filled AND {name}.value IS NULL" for name in numbers)
     if quotes := [feed for feed in feeds if "close_price" in feed.cells]:
-        flaws["no_trade"] = f"{from_feeds(quotes)} AND (close_price <> 0 AND volume > 0) IS NOT TRUE"
+        flaws["no_trade"] = f"{from_feeds(quotes)} AND (close_price.value <> 0 AND volume.value > 0) IS NOT TRUE"
     return "CASE " + " ".join(f"WHEN {test} THEN '{reason}'" for reason, test in flaws.items()) + " END"

@@ -47,10 +47,6 @@ class Table:
     def path_in(self, folder: str) -> str:
         return f"{folder.rstrip('/')}/{self.name}.parquet"
 
-    def read(self, spark: SparkSession, folder: str) -> DataFrame:
-        """The table from ``<folder>/<name>.parquet``, a file or a folder. Columns it lacks read as null."""
-        return spark.read.schema(self.schema).parquet(self.path_in(folder))
-
     def conform(self, rows: DataFrame) -> DataFrame:
         """The rows with exactly this table's columns and types. Columns they lack become null."""
         present = set(rows.columns)

@@ -4,134 +4,168 @@ Parquet cannot be updated in place, and overwriting a folder loses it if the run
 goes to a new folder, and a job ends by publishing one small commit file that lists each table's current folders::
 
     <root>/daily_kline/write=w3f9c.../trade_date=2026-04-14/part-....parquet
-    <root>/_commits/0000000007.json
+    <root>/_commits/7.json
 
 Readers see all of a job's tables change at once or not at all, and nothing is ever deleted or overwritten.
 """
 
 from __future__ import annotations
 
-import json
 import threading
 import uuid
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from contextvars import ContextVar
+from copy import deepcopy
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlemill.sources.commits import Commit, CommitLog, TableFiles, period_of
 from candlemill.sources.files import Folder
 from candlemill.sources.tables import Period, Table
 
 
-@dataclass
-class Commit:
-    """What makes up each table, by table name, and the last batch that each stream has applied."""
+class TableFolder:
+    """Plain, read-only tables: each a file or folder named ``<table>.parquet``."""
 
-    number: int = 0
-    folders: dict[str, list[str]] = field(default_factory=dict)
-    replaced_periods: dict[str, list[str]] = field(default_factory=dict)
-    replaced_tables: list[str] = field(default_factory=list)
-    stream_batches: dict[str, int] = field(default_factory=dict)
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+
+    def has(self, table: Table) -> bool:
+        return Folder(self.spark, table.path_in(self.path)).exists()
+
+    def read(self, table: Table) -> DataFrame:
+        """The table with its declared schema. Columns that its files lack read as null."""
+        return self.spark.read.schema(table.schema).parquet(table.path_in(self.path))
 
 
 class Warehouse:
-    """The tables under ``root``, starting from the existing ``<name>.parquet`` tables in ``seed_dir``.
+    """The tables under ``root``, starting from those in ``seed_dir``, which is remembered from the first commit on.
 
     The seed is neither copied nor changed: its rows show through for every period that no job has rewritten.
-    One job writes at a time; if two overlap, the later commit fails and its job can be run again.
+    Jobs may overlap. If two write the same table, the one that ends later fails and can be run again.
     """
 
     def __init__(self, spark: SparkSession, root: str, seed_dir: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.seed_dir = seed_dir
-        self._seed = Folder(spark, seed_dir) if seed_dir else None
-        self._commits = Folder(spark, f"{self.root}/_commits")
-        self._pending: Commit | None = None
+        self._log = CommitLog(spark, self.root)
+        self._pending: ContextVar[Commit | None] = ContextVar("pending", default=None)
         self._lock = threading.Lock()
+        self.seed_dir = self._settle_seed(seed_dir)
+        self._seed = open_tables(spark, self.seed_dir) if self.seed_dir else None
+
+    def create(self) -> None:
+        """Publish a first commit, if there is none, so that the warehouse can be opened by its root alone."""
+        if not self._log.exists():
+            self._log.publish(Commit(), Commit(seed_dir=self.seed_dir))
 
     def has(self, table: Table) -> bool:
         """Whether the table was seeded or has been written."""
-        return table.name in self._current().folders or self._is_seeded(table)
+        return table.name in self._current().tables or self._is_seeded(table)
 
     def read(self, table: Table) -> DataFrame:
         """The table as it is now; empty if it does not exist yet. Later writes do not affect the result."""
-        commit = self._current()
-        folders = commit.folders.get(table.name, [])
-        if table.name in commit.replaced_tables or not self._is_seeded(table):
-            return self._scan(table, folders)
-        seed = table.read(self.spark, self.seed_dir)
-        if replaced := commit.replaced_periods.get(table.name):
-            periods = map(table.partitioning.from_text, replaced)
-            seed = seed.where(f"NOT {table.partitioning.among(periods)}")
-        return seed.unionByName(self._scan(table, folders)) if folders else seed
+        files = self._files(table)
+        return self._with_seed(table, files, files.folders)
 
     def read_periods(self, table: Table, periods: Collection[Period]) -> DataFrame:
-        """Only the given periods of a partitioned table."""
-        return self.read(table).where(table.partitioning.among(periods))
+        """Only the given periods of a partitioned table. The folders of other periods are not even listed."""
+        files, wanted = self._files(table), set(map(str, periods))
+        folders = [folder for folder in files.folders if period_of(folder) in wanted]
+        return self._with_seed(table, files, folders).where(table.partitioning.among(periods))
 
     def overwrite(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
         written = self._write(table, rows)
-        with self.transaction() as commit, self._lock:
-            commit.folders[table.name] = written
-            commit.replaced_tables = sorted({*commit.replaced_tables, table.name})
+        self._change(table, lambda _: TableFiles(written, replaces_seed=True))
 
     def truncate(self, table: Table) -> None:
         """Make the table empty."""
-        with self.transaction() as commit, self._lock:
-            commit.folders[table.name] = []
-            commit.replaced_tables = sorted({*commit.replaced_tables, table.name})
+        self._change(table, lambda _: TableFiles(replaces_seed=True))
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add ``rows`` without rewriting anything, and return them as written."""
         written = self._write(table, rows)
-        with self.transaction() as commit, self._lock:
-            commit.folders[table.name] = commit.folders.get(table.name, []) + written
+        self._change(table, lambda files: files.replacing((), written))
         return self._scan(table, written)
 
     def replace_periods(self, table: Table, periods: Collection[Period], rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the given periods. A period without rows becomes empty."""
         if not periods:
             return
-        replaced = {str(period) for period in periods}
+        replaced = set(map(str, periods))
         written = self._write(table, rows)
-        if stray := {_period_of(folder) for folder in written} - replaced:
+        if stray := set(map(period_of, written)) - replaced:
             raise ValueError(f"rows for {table.name} lie outside the periods to replace: {sorted(stray)}")
-        with self.transaction() as commit, self._lock:
-            kept = [folder for folder in commit.folders.get(table.name, []) if _period_of(folder) not in replaced]
-            commit.folders[table.name] = kept + written
-            commit.replaced_periods[table.name] = sorted(replaced.union(commit.replaced_periods.get(table.name, [])))
+        self._change(table, lambda files: files.replacing(replaced, written))
+
+    def compact(self, table: Table) -> None:
+        """Rewrite a table that many small appends have scattered over many folders."""
+        with self.transaction():
+            self.overwrite(table, self.read(table).hint("rebalance"))
+
+    def unused_folders(self, table: Table) -> list[str]:
+        """The table's folders that are superseded or left by stopped runs. Expire them while no job is running."""
+        home = f"{self.root}/{table.name}"
+        written = Folder(self.spark, home).names("write=*/*=*" if table.partitioning else "write=*")
+        in_use = set(self._files(table).folders)
+        return [f"{home}/{folder}" for folder in written if folder not in in_use]
 
     @contextmanager
     def transaction(self) -> Iterator[Commit]:
-        """Publish all writes of a block together, or none if it fails. Reads in the block see its writes.
+        """Publish all writes of a block together, or none if it fails. Its reads see its own writes and no others.
 
         A block inside another one joins the outer block, so jobs can be composed.
         """
-        if self._pending is not None:
-            yield self._pending
+        if (outer := self._pending.get()) is not None:
+            yield outer
             return
-        self._pending = commit = self._current()
-        before = asdict(commit)
+        base = self._log.latest()
+        commit = deepcopy(base)
+        token = self._pending.set(commit)
         try:
             yield commit
-            if asdict(commit) != before:
-                commit.number += 1
-                self._commits.create_text(f"{commit.number:010d}.json", json.dumps(asdict(commit), indent=1))
         finally:
-            self._pending = None
+            self._pending.reset(token)
+        if commit != base:
+            commit.seed_dir = self.seed_dir
+            self._log.publish(base, commit)
+
+    def _settle_seed(self, seed_dir: str | None) -> str | None:
+        remembered = self._log.latest().seed_dir
+        if seed_dir is None:
+            return remembered
+        folder = Folder(self.spark, seed_dir)
+        if not folder.exists():
+            raise FileNotFoundError(f"the seed folder {seed_dir} does not exist")
+        if remembered not in (None, folder.uri):
+            raise ValueError(f"{self.root} was started from {remembered}, not from {seed_dir}")
+        return folder.uri
 
     def _current(self) -> Commit:
-        if self._pending is not None:
-            return self._pending
-        names = self._commits.names("*.json")
-        return Commit(**json.loads(self._commits.read_text(names[-1]))) if names else Commit()
+        return self._pending.get() or self._log.latest()
+
+    def _files(self, table: Table) -> TableFiles:
+        return self._current().tables.get(table.name, TableFiles())
+
+    def _change(self, table: Table, change: Callable[[TableFiles], TableFiles]) -> None:
+        with self.transaction() as commit, self._lock:
+            commit.tables[table.name] = change(self._files(table))
 
     def _is_seeded(self, table: Table) -> bool:
-        return self._seed is not None and self._seed.has(f"{table.name}.parquet")
+        return self._seed is not None and self._seed.has(table)
+
+    def _with_seed(self, table: Table, files: TableFiles, folders: Sequence[str]) -> DataFrame:
+        if files.replaces_seed or not self._is_seeded(table):
+            return self._scan(table, folders)
+        seed = self._seed.read(table)
+        if files.replaced_periods:
+            replaced = map(table.partitioning.from_text, files.replaced_periods)
+            seed = seed.where(f"NOT {table.partitioning.among(replaced)}")
+        return seed.unionByName(self._scan(table, folders)) if folders else seed
 
     def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
         if not folders:
@@ -143,13 +177,13 @@ class Warehouse:
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
         """Write to a new folder and return what to list in the commit: it, or its period folders.
 
-        Rebalancing merges small outputs and splits a period that holds a large share of the rows.
+        Rebalancing gives a small period one file, and splits one that holds a large share of the rows.
         """
         folder = f"write=w{uuid.uuid4().hex}"
         path = f"{self.root}/{table.name}/{folder}"
         rows = table.conform(rows)
         if table.partitioning is None:
-            rows.hint("rebalance").write.parquet(path)
+            rows.write.parquet(path)
             return [folder]
         column = table.partitioning.column
         rows = rows.withColumn(column, F.expr(table.partitioning.expression))
@@ -157,5 +191,6 @@ class Warehouse:
         return [f"{folder}/{name}" for name in Folder(self.spark, path).names(f"{column}=*")]
 
 
-def _period_of(folder: str) -> str:
-    return folder.rpartition("=")[2]
+def open_tables(spark: SparkSession, path: str) -> TableFolder | Warehouse:
+    """The tables at a path, which is either a warehouse or a folder of plain tables."""
+    return Warehouse(spark, path) if CommitLog(spark, path).exists() else TableFolder(spark, path)

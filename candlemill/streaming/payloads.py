@@ -84,7 +84,9 @@ def feed_health(payloads: DataFrame) -> DataFrame:
     """
     outcome = f"""CASE WHEN http_status IS NULL THEN 'no_answer' WHEN http_status <> 200 THEN 'http_errors'
                        WHEN {is_usable(ALL_FEEDS)} THEN 'usable' ELSE 'bad_bodies' END"""
-    counts = (f"count_if(outcome = '{name}') AS {name}" for name in ("no_answer", "http_errors", "bad_bodies", "usable"))
+    counts = (
+        f"count_if(outcome = '{name}') AS {name}" for name in ("no_answer", "http_errors", "bad_bodies", "usable")
+    )
     return (
         payloads.where(from_feeds(ALL_FEEDS))
         .selectExpr("payload_id", "feed", "CAST(fetched_at AS date) AS fetch_date", f"{outcome} AS outcome")

@@ -8,7 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 from candlemill.functions.sql import exprs
 from candlemill.functions.text import matches
 from candlemill.operators.merge import unseen_rows
-from candlemill.operators.trades import IS_EXECUTED, price_alerts, with_trade_date
+from candlemill.operators.trades import IS_EXECUTED, days_beyond_limit, price_alerts, with_trade_date
+from candlemill.session import cached
 from candlemill.sources.tables import BARS, DISTINCT_TRADES, MINUTE_BARS, POSITIONS, PRICE_ALERTS, PRICES, STOCK_DAY
 from candlemill.sources.warehouse import Warehouse
 from candlemill.streaming.runner import start_batches
@@ -83,7 +84,8 @@ def add_to_positions(positions: DataFrame, trades: DataFrame) -> DataFrame:
         "traded_at AS last_traded_at",
     )
     sums = (f"sum({name}) AS {name}" for name in ("trades", "net_quantity", "net_cash"))
-    return positions.unionByName(changes).groupBy("stock_code").agg(*exprs(*sums, "max(last_traded_at) AS last_traded_at"))
+    by_stock = positions.unionByName(changes).groupBy("stock_code")
+    return by_stock.agg(*exprs(*sums, "max(last_traded_at) AS last_traded_at"))
 
 
 def start_net_positions(trades: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -105,6 +107,8 @@ def start_price_alerts(trades: DataFrame, warehouse: Warehouse, every: str | Non
     """Append an alert for every trade priced over ten percent from the close before its own day."""
 
     def apply(batch: DataFrame) -> None:
-        warehouse.append(PRICE_ALERTS, price_alerts(batch, warehouse.read(BARS)))
+        # Once cached, the days have a known size: Spark broadcasts them if they are few, and the trades stay put.
+        with cached(days_beyond_limit(batch, warehouse.read(BARS))) as days:
+            warehouse.append(PRICE_ALERTS, price_alerts(batch, days))
 
     return start_batches(trades.drop("quantity", "side", "created_at"), warehouse, PRICE_ALERTS.name, apply, every)
