@@ -20,7 +20,8 @@ def run_duckdb(sql: str, data_dir: str | Path) -> pa.Table:
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Both have the same columns, types and rows in any order. Doubles may differ by rounding noise."""
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
     order = [(field.name, "ascending") for field in actual.schema if not pa.types.is_floating(field.type)]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
@@ -31,4 +32,6 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
             np.testing.assert_allclose(left.to_numpy(), right.to_numpy(), rtol=1e-9, atol=1e-9, err_msg=field.name)
         elif not left.equals(right):
             row = next(at for at, (a, b) in enumerate(zip(left.to_pylist(), right.to_pylist(), strict=True)) if a != b)
-            raise AssertionError(f"{field.name}: {actual.slice(row, 1).to_pylist()} != {expected.slice(row, 1).to_pylist()}")
+            raise AssertionError(
+                f"{field.name}: {actual.slice(row, 1).to_pylist()} != {expected.slice(row, 1).to_pylist()}"
+            )

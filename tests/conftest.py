@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
@@ -41,3 +41,17 @@ def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     """An empty warehouse, seeded from a folder that a test may fill with ``support.seed``."""
     (tmp_path / "seed").mkdir()
     return Warehouse(spark, str(tmp_path / "warehouse"), str(tmp_path / "seed"))
+
+
+@pytest.fixture
+def setting(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
+    """Changes a session setting for the length of one test."""
+    before = {}
+
+    def change(name: str, value: str) -> None:
+        before.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)
