@@ -14,6 +14,7 @@ from candlemill.operators.sectors import industry_volume_report
 from candlemill.plans import catalog, daily, derived, fundamentals, indices, initial, landing, steps
 from candlemill.queries.catalog import QUERIES, run_query
 from candlemill.session import build_session
+from candlemill.sources import layouts
 from candlemill.sources.tables import ALL_TABLES, BARS, QUARANTINE, SECTORS, STOCKS
 from candlemill.sources.warehouse import Warehouse, open_tables
 from candlemill.streaming.catalog import STREAMS, start_stream
@@ -43,6 +44,7 @@ def _command(name: str, *options: Option) -> Callable[[Handler], Handler]:
 
 _DRY_RUN = _option("--dry-run", "show what would be loaded and write nothing", action="store_true")
 _ONE_DATE = _day("--date", "only this date (default: all)")
+_LANDING = (_option("kind", "which answers", choices=["quotes", "revenue"]), _option("folder", "the landing folder"))
 
 
 @_command(
@@ -64,14 +66,23 @@ def _daily_load(warehouse: Warehouse, args: Namespace) -> DataFrame:
 
 @_command("backfill-gaps")
 def _backfill_gaps(warehouse: Warehouse, args: Namespace) -> None:
-    """Load the quotes and flows of recent weekdays that have no bars."""
+    """Load the quotes and flows of recent weekdays that have no bars, leaving derived tables as they are."""
     daily.backfill_gaps(warehouse, args.now)
 
 
-@_command("load-quotes", _option("--sector-bars", "also upsert the sector bars of their dates", action="store_true"))
-def _load_quotes(warehouse: Warehouse, args: Namespace) -> None:
+@_command("load-quotes", _DRY_RUN)
+def _load_quotes(warehouse: Warehouse, args: Namespace) -> DataFrame | None:
     """Upsert all landed quotes into the daily bars."""
-    (daily.rerun_sector_bars if args.sector_bars else daily.load_quotes)(warehouse, args.now)
+    if args.dry_run:
+        return daily.preview_quotes(warehouse)
+    daily.load_quotes(warehouse, args.now)
+    return None
+
+
+@_command("rerun-sector-bars")
+def _rerun_sector_bars(warehouse: Warehouse, args: Namespace) -> None:
+    """Upsert all landed quotes, and then the sector bars of their dates."""
+    daily.rerun_sector_bars(warehouse, args.now)
 
 
 @_command("load-flows")
@@ -171,11 +182,13 @@ def _audit_feeds(warehouse: Warehouse, args: Namespace) -> DataFrame:
     return warehouse.read(QUARANTINE).groupBy("feed", "reason").count()
 
 
-@_command(
-    "ingest-files",
-    _option("kind", "the files to read", choices=["quotes", "revenue"]),
-    _option("folder", "their folder"),
-)
+@_command("land-files", *_LANDING)
+def _land_files(warehouse: Warehouse, args: Namespace) -> None:
+    """Write the raw answers to a landing folder, one file each, for archiving or for other tools."""
+    landing.land_files(warehouse, layouts.QUOTE_FEEDS if args.kind == "quotes" else [layouts.REVENUE], args.folder)
+
+
+@_command("ingest-files", *_LANDING)
 def _ingest_files(warehouse: Warehouse, args: Namespace) -> None:
     """Read a landing folder of JSON or CSV files into typed rows."""
     (landing.ingest_quote_files if args.kind == "quotes" else landing.ingest_revenue_files)(warehouse, args.folder)
@@ -184,7 +197,7 @@ def _ingest_files(warehouse: Warehouse, args: Namespace) -> None:
 @_command(
     "stream",
     _option("name", "the stream to run", choices=list(STREAMS)),
-    _option("folder", "the folder in which its source table lands"),
+    _option("--folder", "the folder in which its source table lands (default: the seed)"),
     _option("--every", "keep running at this interval, like '1 minute' (default: stop when caught up)"),
     _option("--files-per-batch", "the most files to take at a time", type=int),
 )
@@ -215,9 +228,16 @@ def _sql(warehouse: Warehouse, args: Namespace) -> DataFrame:
 
 @_command("compact", _option("table", "the table to rewrite", choices=list(_TABLES)))
 def _compact(warehouse: Warehouse, args: Namespace) -> None:
-    """Rewrite a table into few files, and print its folders that are no longer in use."""
+    """Rewrite a table that many small appends have scattered."""
     warehouse.compact(_TABLES[args.table])
-    print("\n".join(warehouse.unused_folders(_TABLES[args.table])))
+
+
+@_command("unused-folders")
+def _unused_folders(warehouse: Warehouse, _: Namespace) -> None:
+    """Print the folders that no table uses any more. They can be expired while no job is running."""
+    for table in ALL_TABLES:
+        for folder in warehouse.unused_folders(table):
+            print(folder)
 
 
 @_command("init", _option("--seed", "the folder with existing tables, in which payloads keep landing", required=True))

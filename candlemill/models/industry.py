@@ -8,7 +8,6 @@ sector list and the calendar, not by the number of stocks.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,7 +26,6 @@ log = logging.getLogger(__name__)
 _SCHEMA = "stock_code string, known_industry string, guessed_industry string, confidence double"
 # An industry's average is pulled towards zero as if it had this many more stocks that only follow the market.
 _SHRINKAGE = 2
-_STOCKS_PER_STEP = 1000
 
 ship_with_tasks(__name__)
 
@@ -67,12 +65,9 @@ def guess_industries(bars: DataFrame, stocks: DataFrame, sectors: DataFrame, min
     spark = bars.sparkSession
     model = spark.sparkContext.broadcast(_industry_profiles(*run_together(spark, totals.toArrow, sizes.toArrow)))
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, _STOCKS_PER_STEP):
-                yield _guess(batch.slice(start, _STOCKS_PER_STEP), **model.value)
-
-    guesses = checkpointed(histories.mapInArrow(score, _SCHEMA))
+    guesses = checkpointed(
+        histories.mapInArrow(lambda batches: (_guess(batch, **model.value) for batch in batches), _SCHEMA)
+    )
     labelled = guesses.where("known_industry IS NOT NULL")
     accuracy = labelled.agg(F.expr("avg(CAST(guessed_industry <=> known_industry AS double))")).first()[0]
     log.info("industry guesses: share of labelled stocks guessed right is %s", accuracy)
@@ -107,25 +102,28 @@ def _guess(
     sums: np.ndarray,
     counts: np.ndarray,
 ) -> pa.RecordBatch:
+    """Scores a batch of stocks against every industry, taking each stock out of its own industry first."""
     names = pa.array(industries, pa.string())
-    row = pc.list_parent_indices(stocks["days"]).to_numpy()
-    column = np.searchsorted(days, stocks["days"].flatten().to_numpy())
-    excess, traded = np.zeros((2, stocks.num_rows, len(days)))
-    excess[row, column], traded[row, column] = stocks["points"].flatten().to_numpy() - market[column], 1
-
-    profiles = np.rint(sums / (counts + _SHRINKAGE))
-    agreement, energy = excess @ profiles.T, traded @ (profiles**2).T
-    others = np.tile(sizes, (stocks.num_rows, 1))
-
     label = pc.index_in(stocks["known_industry"], names).fill_null(-1).to_numpy()
-    labelled, own = np.flatnonzero(label >= 0), label[label >= 0]
-    without_self = np.rint((sums[own] - excess[labelled]) / (counts[own] - traded[labelled] + _SHRINKAGE))
-    agreement[labelled, own] = (excess[labelled] * without_self).sum(axis=1)
-    energy[labelled, own] = (traded[labelled] * without_self**2).sum(axis=1)
-    others[labelled, own] -= 1
-
-    correlation = agreement / np.sqrt(np.maximum(energy * (excess**2).sum(axis=1, keepdims=True), 1))
-    best, confidence = _most_likely(traded.sum(axis=1, keepdims=True) * correlation * np.abs(correlation) / 2, others)
+    # One entry per return in the batch: its stock, its day and its size beyond the market's move.
+    stock = pc.list_parent_indices(stocks["days"]).to_numpy()
+    day = np.searchsorted(days, stocks["days"].flatten().to_numpy())
+    excess = stocks["points"].flatten().to_numpy() - market[day]
+
+    def per_stock(values: np.ndarray | None = None) -> np.ndarray:
+        return np.bincount(stock, values, stocks.num_rows)
+
+    returns, energy, return_label = per_stock(), per_stock(excess**2), label[stock]
+    evidence = np.zeros((stocks.num_rows, len(industries)))
+    for industry in range(len(industries)):
+        own = np.flatnonzero(return_label == industry)
+        profile = (sums[industry] / (counts[industry] + _SHRINKAGE))[day]
+        profile[own] = (sums[industry, day[own]] - excess[own]) / (counts[industry, day[own]] - 1 + _SHRINKAGE)
+        correlation = per_stock(excess * profile) / np.sqrt(np.maximum(energy * per_stock(profile**2), 1))
+        evidence[:, industry] = returns * correlation * np.abs(correlation) / 2
+
+    other_members = sizes - (label[:, None] == np.arange(len(industries)))
+    best, confidence = _most_likely(evidence, other_members)
     guessed = names.take(pa.array(best, mask=confidence == 0))
     known = stocks.select(["stock_code", "known_industry"])
     return known.append_column("guessed_industry", guessed).append_column("confidence", pa.array(confidence))

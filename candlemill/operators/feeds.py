@@ -8,11 +8,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.functions.sql import exprs, literals
+from candlemill.functions.sql import exprs, literals, struct
 from candlemill.operators.merge import last_per_key
 from candlemill.sources import layouts
 from candlemill.sources.payloads import FEED_ORDER, from_feeds, sound_rows
-from candlemill.sources.tables import BAR_VALUES, FLOW_VALUES, MARGINS, REVENUE_VALUES, STOCK_QUARTER
+from candlemill.sources.tables import BAR_VALUES, FLOW_VALUES, MARGINS, PRICES, REVENUE_VALUES, STOCK_DAY, STOCK_QUARTER
 
 QUARTER_PERIOD = "CAST(fiscal_year AS string) || fiscal_quarter"
 
@@ -58,21 +58,35 @@ def margins_with_earnings(margins: DataFrame, earnings: DataFrame) -> DataFrame:
     return last_margins.drop("report_date").join(last_earnings, list(STOCK_QUARTER), "left")
 
 
-def report_periods(rows: DataFrame) -> DataFrame:
-    """Per report feed and month or quarter: its sound rows, and the distinct stocks and payloads among them."""
-    spellings = {"year_month": "year_month", "fiscal_quarter": QUARTER_PERIOD}
-    period = ", ".join(spelling for column, spelling in spellings.items() if column in rows.columns)
+def quote_corrections(quotes: DataFrame, bars: DataFrame) -> DataFrame:
+    """What loading the quotes would change: each bar that is ``new``, or whose ``prices`` or ``volume`` differ."""
+    stored = bars.selectExpr(*STOCK_DAY, f"{struct(*BAR_VALUES)} AS stored")
+    same_prices = " AND ".join(f"{price} <=> stored.{price}" for price in PRICES)
+    change = f"""CASE WHEN stored IS NULL THEN 'new' WHEN NOT ({same_prices}) THEN 'prices'
+                      WHEN NOT volume <=> stored.volume THEN 'volume' END"""
     return (
-        sound_rows(rows, layouts.REPORT_FEEDS)
-        .groupBy("feed", F.expr(f"coalesce({period}) AS period"))
-        .agg(
-            *exprs(
-                "count(*) AS sound_rows",
-                "count(DISTINCT stock_code) AS stocks",
-                "count(DISTINCT payload_id) AS payloads",
-            )
+        last_per_key(quotes, STOCK_DAY, FEED_ORDER)
+        .join(stored, list(STOCK_DAY), "left")
+        .selectExpr(
+            *STOCK_DAY,
+            f"{change} AS change",
+            "stored.close_price AS stored_close",
+            "close_price",
+            "stored.volume AS stored_volume",
+            "volume",
+            "payload_id",
         )
+        .where("change IS NOT NULL")
+    )
+
+
+def report_periods(rows: DataFrame) -> DataFrame:
+    """Per report feed and month or quarter: its sound rows, and the distinct stocks and payloads among them."""
+    counts = (
+        "count(*) AS sound_rows", "count(DISTINCT stock_code) AS stocks", "count(DISTINCT payload_id) AS payloads"
     )
+    period = F.expr(f"coalesce(year_month, {QUARTER_PERIOD}) AS period")
+    return sound_rows(rows, layouts.REPORT_FEEDS).groupBy("feed", period).agg(*exprs(*counts))
 
 
 def requested_dates(payloads: DataFrame) -> DataFrame:

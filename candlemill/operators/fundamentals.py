@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from candlemill.functions.numbers import rounded_ratio
 from candlemill.functions.periods import day_in_month, is_quarter_label, is_roc_month, month_number, quarter_number
 from candlemill.functions.sql import exprs, literals
+from candlemill.operators.prices import latest_bars, priced
 from candlemill.operators.ranking import number_rows
 from candlemill.operators.stocks import classified
 from candlemill.sources.tables import STOCK_DAY, STOCK_QUARTER
@@ -96,6 +97,43 @@ def industry_revenue_growth(listed: DataFrame, otc: DataFrame, stocks: DataFrame
     )
 
 
+def revenue_restatements(revenue: DataFrame) -> DataFrame:
+    """The months whose stored revenue differs from what the next month's report says that it was."""
+    next_report = f"max(revenue_last_month) OVER ({_BY_MONTH} RANGE BETWEEN 1 FOLLOWING AND 1 FOLLOWING)"
+    change = rounded_ratio("(restated_revenue - revenue) * 100", "abs(revenue)", 26)
+    return (
+        revenue.where(is_roc_month("year_month"))
+        .selectExpr("*", f"{month_number('year_month')} AS month")
+        .selectExpr("stock_code", "year_month", "revenue", f"{next_report} AS restated_revenue")
+        .where("restated_revenue IS NOT NULL AND NOT revenue <=> restated_revenue")
+        .selectExpr("*", f"{change} AS change_pct")
+    )
+
+
+def price_earnings(quarters: DataFrame, bars: DataFrame) -> DataFrame:
+    """Each stock's latest price over the ``eps`` of its newest four quarters, if all four are known.
+
+    The ratio is null without a priced bar, and for a company that did not earn anything over those quarters.
+    """
+    year_of_earnings = (
+        quarters.selectExpr("*", f"fiscal_year * 4L + {quarter_number('fiscal_quarter')} AS period")
+        .selectExpr("*", "max(period) OVER (PARTITION BY stock_code) - period AS age")
+        .where("age < 4")
+        .groupBy("stock_code")
+        .agg(
+            *exprs(
+                "max(fiscal_year) AS fiscal_year",
+                "min_by(fiscal_quarter, age) AS fiscal_quarter",
+                "if(count(eps) = 4, round(sum(eps), 6), NULL) AS trailing_eps",
+            )
+        )
+        .where("trailing_eps IS NOT NULL")
+    )
+    closes = latest_bars(priced(bars)).selectExpr("stock_code", "trade_date AS price_date", "close_price")
+    valued = year_of_earnings.join(closes, "stock_code", "left")
+    return valued.selectExpr("*", "if(trailing_eps > 0, close_price / trailing_eps, NULL) AS price_earnings")
+
+
 def reconcile_quarters(quarters: DataFrame, revenue: DataFrame) -> DataFrame:
     """Each quarter's revenue (millions) beside the sum of its monthly reports (thousands), with a verdict.
 

@@ -29,6 +29,12 @@ BAR_RULES = {
     "outside_range": "greatest(open_price, close_price) > high_price OR least(open_price, close_price) < low_price",
     "no_volume": "(volume > 0) IS NOT TRUE",
 }
+FLOW_RULES = {
+    "missing_flow": " OR ".join(f"{name} IS NULL" for name in tables.FLOW_VALUES),
+    "total_not_sum": "total <> CAST(foreign_buy AS decimal(19,0)) + trust_buy + dealer_buy",
+    "no_bar": "has_bar IS NULL",
+    "exceeds_volume": "volume >= 0 AND total NOT BETWEEN -volume AND volume",
+}
 
 
 @dataclass(frozen=True)
@@ -141,8 +147,18 @@ def orphan_codes(contents: Mapping[Table, DataFrame], stocks: DataFrame) -> Data
 
 def bar_sanity(bars: DataFrame) -> DataFrame:
     """One row for each bar and each of the :data:`BAR_RULES` that it breaks. Nothing is shuffled."""
-    broken = ", ".join(f"if({test}, {literal(rule)}, NULL)" for rule, test in BAR_RULES.items())
-    suspect = bars.where(" OR ".join(BAR_RULES.values()))
+    return _broken_rules(bars, BAR_RULES)
+
+
+def flow_sanity(flows: DataFrame, bars: DataFrame) -> DataFrame:
+    """One row for each institutional flow and each of the :data:`FLOW_RULES` that it breaks."""
+    volumes = bars.selectExpr(*STOCK_DAY, "volume", "true AS has_bar")
+    return _broken_rules(flows.join(volumes, list(STOCK_DAY), "left"), FLOW_RULES)
+
+
+def _broken_rules(rows: DataFrame, rules: Mapping[str, str]) -> DataFrame:
+    broken = ", ".join(f"if({test}, {literal(rule)}, NULL)" for rule, test in rules.items())
+    suspect = rows.where(" OR ".join(rules.values()))
     return suspect.selectExpr(*STOCK_DAY, f"explode(array({broken})) AS rule_name").where("rule_name IS NOT NULL")
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from candlemill.functions.numbers import rounded_ratio
 from candlemill.functions.sql import exprs, is_in, literal
 from candlemill.operators.graph import ancestors
-from candlemill.operators.stocks import classified
+from candlemill.operators.stocks import classified, industry_sizes
 from candlemill.sources.tables import AMOUNT, PRICES, SECTOR_BARS
 
 UNMAPPED_CODE = "???"
@@ -31,9 +31,8 @@ def sector_of_industry(sectors: DataFrame) -> DataFrame:
 
 def industry_sector_pairs(stocks: DataFrame, sectors: DataFrame) -> DataFrame:
     """Every industry in use with each sector that bears its name, and the number of its stocks."""
-    industries = classified(stocks).groupBy("industry").agg(F.expr("count(*) AS stocks"))
     named = sectors.selectExpr("sector_name AS industry", "sector_code")
-    return industries.join(named, "industry").selectExpr("industry", "sector_code", "stocks")
+    return industry_sizes(stocks).join(named, "industry").selectExpr("industry", "sector_code", "stocks")
 
 
 def industry_mapping(stocks: DataFrame, sectors: DataFrame) -> DataFrame:
@@ -46,9 +45,7 @@ def industry_mapping(stocks: DataFrame, sectors: DataFrame) -> DataFrame:
         )
     )
     return (
-        classified(stocks)
-        .groupBy("industry")
-        .agg(F.expr("count(*) AS stocks"))
+        industry_sizes(stocks)
         .join(codes, "industry", "left")
         .selectExpr(
             "industry",

@@ -24,7 +24,7 @@ def return_series(bars: DataFrame, days: int = 50, min_returns: int = 30) -> Dat
 
     Stocks with fewer than ``min_returns`` returns or a constant series are left out.
     """
-    dates = dates_of(bars)[-days:]
+    dates = dates_of(bars, newest=days)
     slots = f"CAST(array({literals(dates)}) AS array<date>)"
     series = f"transform({slots}, day -> coalesce(try_element_at(returns, day), 0))"
     return (

@@ -36,6 +36,11 @@ def classified(stocks: DataFrame) -> DataFrame:
     return stocks.where("industry <> ''").selectExpr("stock_code", "industry")
 
 
+def industry_sizes(stocks: DataFrame) -> DataFrame:
+    """The distinct industries in use, with their number of ``stocks``."""
+    return classified(stocks).groupBy("industry").count().withColumnRenamed("count", "stocks")
+
+
 def with_industry(rows: DataFrame, stocks: DataFrame) -> DataFrame:
     """All ``rows`` with their stock's ``industry``, which is ``unknown`` if there is none."""
     return rows.join(classified(stocks), "stock_code", "left").fillna({"industry": "unknown"})

@@ -71,6 +71,26 @@ def trades_against_bars(trades: DataFrame, bars: DataFrame) -> DataFrame:
     )
 
 
+def arrival_report(trades: DataFrame) -> DataFrame:
+    """Per trading day: its trades, those repeated under a new id, those that arrived on a later day, and how late."""
+    days_late = "datediff(CAST(created_at AS date), CAST(traded_at AS date))"
+    copies = trades.groupBy("stock_code", "traded_at", "price", "quantity", "side").agg(
+        *exprs("count(*) AS copies", f"count_if({days_late} > 0) AS late", f"max({days_late}) AS days_late")
+    )
+    return (
+        with_trade_date(copies)
+        .groupBy("trade_date")
+        .agg(
+            *exprs(
+                "sum(copies) AS trades",
+                "sum(copies - 1) AS repeated_trades",
+                "sum(late) AS late_trades",
+                "greatest(max(days_late), 0) AS max_days_late",
+            )
+        )
+    )
+
+
 def days_beyond_limit(trades: DataFrame, bars: DataFrame, limit_pct: int = ALERT_LIMIT_PCT) -> DataFrame:
     """The stock days with a trade more than ``limit_pct`` percent from their ``previous_close``, however old that is.
 
@@ -137,16 +157,25 @@ def active_stocks(trades: DataFrame, days: int = 30) -> DataFrame:
 
 
 def most_traded(trades: DataFrame, share: float = 0.01) -> DataFrame:
-    """The stocks with at least ``share`` of each week's trades, from one frequent-items sketch a week.
+    """The stocks with at least ``share`` of each week's trades, from frequent-items sketches.
 
+    The tasks' sketches are merged per hour first, since a few weeks alone would leave that to a few tasks.
     The cut is set a tenth below ``share``, so that the sketch's error cannot hide a stock that reaches it.
     """
     cut = 0.9 * share
     listed = math.ceil(1.1 / cut)
     counters = max(_FREQUENT_ITEM_COUNTERS, 80 * listed)
     return (
-        trades.groupBy(F.expr("trunc(CAST(traded_at AS date), 'week') AS week_start"))
-        .agg(*exprs("count(*) AS week_trades", f"approx_top_k(stock_code, {listed}, {counters}) AS leaders"))
+        trades.selectExpr(
+            "stock_code",
+            "trunc(CAST(traded_at AS date), 'week') AS week_start",
+            "weekday(traded_at) * 24 + hour(traded_at) AS hour",
+        )
+        .groupBy("week_start", "hour")
+        .agg(*exprs("count(*) AS trades", f"approx_top_k_accumulate(stock_code, {counters}) AS sketch"))
+        .groupBy("week_start")
+        .agg(*exprs("sum(trades) AS week_trades", f"approx_top_k_combine(sketch, {counters}) AS sketch"))
+        .selectExpr("*", f"approx_top_k_estimate(sketch, {listed}) AS leaders")
         .selectExpr("week_start", "week_trades", "inline(leaders)")
         .where(f"count >= {cut}D * week_trades")
         .selectExpr("week_start", "item AS stock_code", "week_trades", "count AS estimated_trades")

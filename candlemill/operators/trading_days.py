@@ -43,9 +43,11 @@ def calendar(spark: SparkSession, start: date, end: date, column: str) -> DataFr
     return offsets.selectExpr(f"date_add({literal(start)}, CAST(id AS int)) AS {column}")
 
 
-def dates_of(rows: DataFrame) -> list[date]:
-    """The distinct trade dates of some rows, oldest first."""
-    return sorted(row.trade_date for row in rows.select("trade_date").distinct().collect())
+def dates_of(rows: DataFrame, newest: int | None = None) -> list[date]:
+    """The distinct trade dates of some rows, or only the ``newest`` so many, oldest first."""
+    days = rows.select("trade_date").distinct()
+    chosen = days if newest is None else days.orderBy(F.desc("trade_date")).limit(newest)
+    return sorted(row.trade_date for row in chosen.collect())
 
 
 def trading_days(rows: DataFrame) -> DataFrame:

@@ -60,3 +60,21 @@ def sector_daily(sector_bars: DataFrame, sectors: DataFrame) -> DataFrame:
     return sector_bars.join(sectors, "sector_code", "left").selectExpr(
         "sector_code", "sector_name", "trade_date", *BAR_VALUES, "amount", "change_pct"
     )
+
+
+def plain_stocks(stocks: DataFrame) -> DataFrame:
+    """The stock list under the short column names that client applications use."""
+    return stocks.selectExpr("stock_code AS symbol", "stock_name AS name", "created_at")
+
+
+def plain_prices(bars: DataFrame) -> DataFrame:
+    """The daily bars under the short column names that client applications use."""
+    values = (f"{name} AS {name.removesuffix('_price')}" for name in BAR_VALUES)
+    return bars.selectExpr("stock_code AS symbol", "trade_date AS date", *values)
+
+
+def plain_transactions(trades: DataFrame) -> DataFrame:
+    """The trades under the short column names that client applications use."""
+    return trades.selectExpr(
+        "trade_id AS id", "stock_code AS symbol", "traded_at AS date", "price", "quantity", "side AS type"
+    )

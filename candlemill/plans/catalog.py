@@ -1,4 +1,4 @@
-"""Offering the tables and the standard views to SQL users, as temporary views of the session."""
+"""Offering the warehouse through Spark's catalog: its tables, the standard views and bucketed copies."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from candlemill.operators import views
+from candlemill.session import new_work_folder
 from candlemill.sources import tables
 from candlemill.sources.tables import BARS, STOCKS, Table
 from candlemill.sources.warehouse import Warehouse
@@ -24,6 +25,9 @@ VIEWS: dict[str, Callable[[Reader, date], DataFrame]] = {
     _: views.quarterly_with_latest_price(read(tables.QUARTERS), read(BARS)),
     "v_fetch_status": lambda read, _: views.fetch_status(read(tables.FETCH_LOG)),
     "v_sector_daily": lambda read, _: views.sector_daily(read(tables.SECTOR_BARS), read(tables.SECTORS)),
+    "stocks": lambda read, _: views.plain_stocks(read(STOCKS)),
+    "stock_prices": lambda read, _: views.plain_prices(read(BARS)),
+    "transactions": lambda read, _: views.plain_transactions(read(tables.TRADES)),
 }
 
 
@@ -42,3 +46,15 @@ def register_all(warehouse: Warehouse, as_of: date) -> None:
         rows.createOrReplaceTempView(table.name)
     for name in VIEWS:
         create_view(name, contents.__getitem__, as_of)
+
+
+def bucket_by_stock(warehouse: Warehouse, table: Table, name: str, buckets: int) -> DataFrame:
+    """Save a copy of a table, bucketed by stock and sorted by key, as a new catalog table in the shared folder.
+
+    The warehouse is laid out by day, for loading. Research reads it by stock: on this copy, per-stock windows and
+    aggregates, and joins on the stock with copies that have as many buckets, need no shuffle.
+    """
+    rows = warehouse.read(table).repartition(buckets, "stock_code")
+    writer = rows.write.bucketBy(buckets, "stock_code").sortBy(*table.key)
+    writer.saveAsTable(name, format="parquet", path=new_work_folder(warehouse.spark, name))
+    return warehouse.spark.table(name)

@@ -59,6 +59,14 @@ def load_quotes(warehouse: Warehouse, run_time: datetime, payloads: DataFrame |
     return dates
 
 
+def preview_quotes(warehouse: Warehouse) -> DataFrame:
+    """A dry run of :func:`load_quotes`: the bars that it would add or correct. Only requested dates are read."""
+    payloads = warehouse.read(PAYLOADS)
+    requested = dates_of(feeds.requested_dates(payloads).toDF("trade_date"))
+    quotes = feeds.quote_rows(parse_payloads(payloads, layouts.QUOTE_FEEDS))
+    return feeds.quote_corrections(quotes, warehouse.read_periods(BARS, requested))
+
+
 def load_flows(warehouse: Warehouse, run_time: datetime, payloads: DataFrame | None = None) -> list[date]:
     """Load the given institutional payloads, or all that landed, and return the dates that got flows."""
     with loading(warehouse, [layouts.FLOWS], payloads) as rows:

@@ -5,9 +5,12 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from candlemill.functions.periods import is_roc_month
 from candlemill.operators import feeds
 from candlemill.operators.merge import unseen_rows
 from candlemill.operators.statements import statement_margins, statement_records
@@ -15,7 +18,7 @@ from candlemill.operators.stocks import industry_changes, stock_universe, sync_i
 from candlemill.plans.steps import loading, merge_feed_rows, merge_periods, quarantine
 from candlemill.session import cached, run_together
 from candlemill.sources import layouts
-from candlemill.sources.payloads import parse_payloads
+from candlemill.sources.payloads import parse_payloads, sound_rows
 from candlemill.sources.tables import MARGINS, PAYLOADS, QUARTERS, REVENUE, REVENUE_VALUES, STOCKS
 from candlemill.sources.warehouse import Warehouse
 
@@ -25,6 +28,9 @@ log = logging.getLogger(__name__)
 STATEMENTS_START = date(2023, 1, 1)
 STATEMENTS_END = date(2025, 12, 31)
 
+# Month labels are unchecked text. Counting those that are no months together keeps a run's report small.
+_MONTH_OR_OTHER = f"if({is_roc_month('year_month')}, year_month, 'other')"
+
 
 @dataclass(frozen=True)
 class ReportLoad:
@@ -62,7 +68,8 @@ def load_monthly_revenue(warehouse: Warehouse, run_time: datetime, *, dry_run: b
             lambda: warehouse.overwrite(STOCKS, sync_industries(warehouse.read(STOCKS), reports)),
             lambda: quarantine(warehouse, rows),
         )
-        periods, *_ = run_together(warehouse.spark, lambda: _count_periods(rows), *(() if dry_run else writes))
+        count = partial(_count_rows, rows, _MONTH_OR_OTHER)
+        periods, *_ = run_together(warehouse.spark, count, *(() if dry_run else writes))
     return ReportLoad(periods, reports)
 
 
@@ -70,7 +77,8 @@ def load_quarterly_results(warehouse: Warehouse, run_time: datetime, *, dry_run:
     """The quarterly job: upsert all landed margin reports. Earnings per share are counted and shown, not stored."""
     with loading(warehouse, layouts.QUARTERLY_FEEDS) as rows:
         writes = (lambda: merge_margins(warehouse, rows, run_time), lambda: quarantine(warehouse, rows))
-        periods, *_ = run_together(warehouse.spark, lambda: _count_periods(rows), *(() if dry_run else writes))
+        count = partial(_count_rows, rows, feeds.QUARTER_PERIOD)
+        periods, *_ = run_together(warehouse.spark, count, *(() if dry_run else writes))
     return ReportLoad(periods, feeds.margins_with_earnings(feeds.margin_rows(rows), feeds.earnings_rows(rows)))
 
 
@@ -117,8 +125,9 @@ def sync_stock_industries(warehouse: Warehouse) -> DataFrame:
     return changes
 
 
-def _count_periods(rows: DataFrame) -> dict[tuple[str, str], int]:
-    counted = feeds.report_periods(rows).select("feed", "period", "sound_rows").collect()
+def _count_rows(rows: DataFrame, period: str) -> dict[tuple[str, str], int]:
+    """The number of sound rows per report and period."""
+    counted = sound_rows(rows, layouts.REPORT_FEEDS).groupBy("feed", F.expr(period)).count().collect()
     periods = {(feed, period): count for feed, period, count in sorted(counted)}
     log.info("%d rows parsed; by report and period: %s", sum(periods.values()), periods)
     return periods

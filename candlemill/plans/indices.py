@@ -24,6 +24,10 @@ class IndexProgress:
     end_date: date | None
     inserted: int
 
+    def __str__(self) -> str:
+        dates = f" {self.start_date} to {self.end_date}" if self.start_date else ""
+        return f"{self.symbol} {self.status}{dates}, {self.inserted} inserted"
+
 
 def backfill_indices(
     warehouse: Warehouse, end: date, symbol: str | None = None, bootstrap_start: date | None = None
@@ -34,5 +38,5 @@ def backfill_indices(
         new_bars = new_index_bars(warehouse.read(INDEX_QUOTES), warehouse.spark.createDataFrame(ranges))
         inserted = dict(warehouse.append(INDEX_BARS, new_bars).groupBy("symbol").count().collect())
     report = [IndexProgress(**index, inserted=inserted.get(index["symbol"], 0)) for index in ranges.to_pylist()]
-    log.info("indices: %s", report)
+    log.info("indices: %s", "; ".join(map(str, report)))
     return report

@@ -7,8 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from candlemill.operators.feeds import quote_rows, revenue_rows
-from candlemill.operators.merge import unseen_rows
-from candlemill.plans.steps import quarantine
+from candlemill.plans.steps import from_unseen_payloads, quarantine
 from candlemill.session import cached, run_together
 from candlemill.sources import layouts
 from candlemill.sources.landing import has_file, land_payloads, read_landed
@@ -48,9 +47,7 @@ def _ingest(
 ) -> None:
     """Files whose rows are already stored are not parsed again, so the job can be run as often as files land."""
     with warehouse.transaction():
-        files = read_landed(warehouse.spark, feeds, folder)
-        if warehouse.has(table):
-            files = unseen_rows(warehouse.read(table).select("payload_id").distinct(), files, ["payload_id"])
+        files = from_unseen_payloads(warehouse.read(table), read_landed(warehouse.spark, feeds, folder))
         with cached(parse_bodies(files, feeds)) as rows:
             run_together(
                 warehouse.spark, lambda: warehouse.append(table, shape(rows)), lambda: quarantine(warehouse, rows)

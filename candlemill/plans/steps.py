@@ -8,7 +8,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from candlemill.functions.sql import literal
+from candlemill.functions.sql import exprs, literal
 from candlemill.operators.fetch_log import stamped_entries
 from candlemill.operators.merge import last_per_key, unseen_rows, upsert
 from candlemill.session import cached
@@ -61,13 +61,23 @@ def quarantine(warehouse: Warehouse, rows: DataFrame) -> None:
     """Set aside the unusable payloads and flawed rows among parsed rows, unless an earlier run already has."""
     rejects = rejected_rows(rows)
     if warehouse.has(QUARANTINE):
-        rejects = unseen_rows(warehouse.read(QUARANTINE).select("payload_id").distinct(), rejects, ["payload_id"])
+        # Ids rise as payloads land, so file statistics let this skip nearly all of a large quarantine.
+        lowest, highest = rows.agg(*exprs("min(payload_id)", "max(payload_id)")).first()
+        nearby = warehouse.read(QUARANTINE).where(f"payload_id BETWEEN {literal(lowest)} AND {literal(highest)}")
+        rejects = from_unseen_payloads(nearby, rejects)
     warehouse.append(QUARANTINE, rejects)
 
 
 def quarantine_all_feeds(warehouse: Warehouse) -> None:
     """Check every landed payload and quarantine what is wrong with it, without loading anything."""
-    quarantine(warehouse, parse_payloads(warehouse.read(PAYLOADS), ALL_FEEDS))
+    with warehouse.transaction():
+        payloads = from_unseen_payloads(warehouse.read(QUARANTINE), warehouse.read(PAYLOADS))
+        warehouse.append(QUARANTINE, rejected_rows(parse_payloads(payloads, ALL_FEEDS)))
+
+
+def from_unseen_payloads(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """The rows whose payload has no stored row. A payload's rows are always committed together, so that is exact."""
+    return unseen_rows(stored.select("payload_id").distinct(), rows, ["payload_id"])
 
 
 def append_log(warehouse: Warehouse, entries: DataFrame, run_time: datetime) -> None:

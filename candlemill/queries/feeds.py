@@ -12,6 +12,7 @@ from candlemill.plans import daily, landing, steps
 from candlemill.plans.fundamentals import STATEMENTS_END, STATEMENTS_START
 from candlemill.queries import duckdb_parts as parts
 from candlemill.queries.common import RUN_TIME, read_table, trial_warehouse
+from candlemill.queries.duckdb_feeds import FEEDS
 from candlemill.session import new_work_folder
 from candlemill.sources import layouts, tables
 from candlemill.sources.payloads import parse_payloads
@@ -31,7 +32,7 @@ def quote_files_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 QUOTE_FILES_INGEST_SQL = f"""
-    WITH {parts.FEEDS}
+    WITH {FEEDS}
     SELECT payload_id, row_no, market, stock_code, trade_date, {parts.BAR_VALUES} FROM quote_rows"""
 
 
@@ -44,11 +45,72 @@ def revenue_files_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 REVENUE_FILES_INGEST_SQL = f"""
-    WITH {parts.FEEDS}
+    WITH {FEEDS}
     SELECT payload_id, row_no, stock_code, year_month, report_date, stock_name, industry, {parts.REVENUE_VALUES}
     FROM revenue_rows"""
 
 
+def ingest_institutional_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sound row of the institutional feed, typed, with the payload and position that it came from."""
+    return feeds.flow_rows(_parsed(spark, data_dir, [layouts.FLOWS]))
+
+
+INGEST_INSTITUTIONAL_FLOWS_SQL = f"""
+    WITH {FEEDS}
+    SELECT fetched_at, payload_id, row_no, stock_code, trade_date, foreign_buy, trust_buy, dealer_buy, total
+    FROM flow_rows"""
+
+
+def ingest_quarterly_margins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sound row of the margin reports, superseded ones included, with its origin and report date."""
+    return feeds.margin_rows(_parsed(spark, data_dir, [layouts.MARGINS]))
+
+
+INGEST_QUARTERLY_MARGINS_SQL = f"""
+    WITH {FEEDS}
+    SELECT fetched_at, payload_id, row_no, stock_code, fiscal_year, fiscal_quarter, report_date, stock_name, revenue,
+           {parts.MARGINS}
+    FROM margin_rows"""
+
+
+def ingest_quarterly_eps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sound row of the earnings reports, which no table stores, with its origin."""
+    return feeds.earnings_rows(_parsed(spark, data_dir, [layouts.EARNINGS]))
+
+
+INGEST_QUARTERLY_EPS_SQL = f"""
+    WITH {FEEDS}
+    SELECT fetched_at, payload_id, row_no, stock_code, fiscal_year, fiscal_quarter, eps, revenue_abs
+    FROM earnings_rows"""
+
+
+def ingest_financial_statements(
+    spark: SparkSession, data_dir: str, *, start: date = STATEMENTS_START, end: date = STATEMENTS_END
+) -> DataFrame:
+    """Every validly dated statement record, of any line item, with its origin."""
+    return statements.statement_records(read_table(spark, data_dir, PAYLOADS), start, end)
+
+
+INGEST_FINANCIAL_STATEMENTS_SQL = f"WITH {FEEDS} SELECT * FROM statement_records"
+
+
+def quote_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the quote load: the bars that the landed quotes would add or correct."""
+    return daily.preview_quotes(trial_warehouse(spark, data_dir))
+
+
+QUOTE_CORRECTIONS_SQL = f"""
+    WITH {FEEDS}
+    SELECT stock_code, trade_date,
+           CASE WHEN b.stock_code IS NULL THEN 'new'
+                WHEN (q.open_price, q.high_price, q.low_price, q.close_price)
+                     IS DISTINCT FROM (b.open_price, b.high_price, b.low_price, b.close_price) THEN 'prices'
+                WHEN q.volume IS DISTINCT FROM b.volume THEN 'volume' END AS change,
+           b.close_price AS stored_close, q.close_price, b.volume AS stored_volume, q.volume, payload_id
+    FROM last_quotes q LEFT JOIN daily_kline b USING (stock_code, trade_date)
+    WHERE change IS NOT NULL"""
+
+
 def feed_row_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every unusable payload and flawed feed row with its reason, so that nothing is dropped unseen."""
     warehouse = trial_warehouse(spark, data_dir)
@@ -58,7 +120,7 @@ def feed_row_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # All columns of the quarantine but its free-form detail.
 REJECT_REASONS_SQL = f"""
-    WITH {parts.FEEDS}
+    WITH {FEEDS}
     SELECT payload_id, 0 AS row_no, feed, 'bad_payload' AS reason
     FROM payloads ANTI JOIN sheets USING (payload_id) ANTI JOIN statement_answers USING (payload_id)
     UNION ALL
@@ -74,7 +136,7 @@ def fetch_audit_log(spark: SparkSession, data_dir: str, *, run_time: datetime =
 
 
 FETCH_AUDIT_LOG_SQL = f"""
-    WITH {parts.FEEDS},
+    WITH {FEEDS},
     sound AS (SELECT request_date, feed FROM quote_rows UNION ALL SELECT request_date, feed FROM flow_rows),
     counted AS (
         SELECT *, (SELECT count(*) FROM payloads WHERE request_date = due.request_date AND feed = due.feed) AS payloads,
@@ -90,7 +152,7 @@ def feed_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FEED_PERIODS_SQL = f"""
-    WITH {parts.FEEDS}
+    WITH {FEEDS}
     SELECT feed, coalesce(year_month, fiscal_year || fiscal_quarter) AS period, count(*) AS sound_rows,
            count(DISTINCT stock_code) AS stocks, count(DISTINCT payload_id) AS payloads
     FROM (FROM revenue_rows UNION ALL BY NAME FROM margin_rows UNION ALL BY NAME FROM earnings_rows)
@@ -104,7 +166,7 @@ def quarterly_margins_with_eps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 QUARTERLY_MARGINS_WITH_EPS_SQL = f"""
-    WITH {parts.FEEDS}
+    WITH {FEEDS}
     SELECT stock_code, fiscal_year, fiscal_quarter, stock_name, revenue, {parts.MARGINS}, eps, revenue_abs
     FROM last_margins LEFT JOIN last_earnings USING (stock_code, fiscal_year, fiscal_quarter)"""
 
@@ -117,7 +179,7 @@ def statement_pivot(
 
 
 STATEMENT_PIVOT_SQL = f"""
-    WITH {parts.FEEDS}
+    WITH {FEEDS}
     SELECT * EXCLUDE (payload_id, fetched_at, row_no)
     FROM ({parts.last_in_feed_order("statements", "stock_code, statement_date")})"""
 
@@ -129,4 +191,4 @@ def statement_margins(
     return statements.statement_margins(statements.statement_records(read_table(spark, data_dir, PAYLOADS), start, end))
 
 
-STATEMENT_MARGINS_SQL = f"WITH {parts.FEEDS} SELECT * FROM statement_quarters"
+STATEMENT_MARGINS_SQL = f"WITH {FEEDS} SELECT * FROM statement_quarters"

@@ -7,9 +7,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.operators import fundamentals, overview, research
+from candlemill.operators.statements import statement_margins, statement_records
+from candlemill.plans.fundamentals import STATEMENTS_END, STATEMENTS_START
 from candlemill.queries import duckdb_parts as parts
 from candlemill.queries.common import AS_OF, read, read_table
-from candlemill.sources.tables import BARS, FLOWS, OTC_REVENUE, QUARTERS, REVENUE, STOCKS, TRADES
+from candlemill.queries.duckdb_feeds import FEEDS
+from candlemill.sources.tables import BARS, FLOWS, OTC_REVENUE, PAYLOADS, QUARTERS, REVENUE, STOCKS, TRADES
 
 _LATEST_FIGURES = f"""
     latest_month AS (
@@ -62,6 +65,30 @@ GROWTH_SCREEN_SQL = f"""
     QUALIFY industry_rank <= 5"""
 
 
+def price_earnings(
+    spark: SparkSession, data_dir: str, *, start: date = STATEMENTS_START, end: date = STATEMENTS_END
+) -> DataFrame:
+    """Each stock's latest price over the earnings per share of its newest four quarterly statements."""
+    payloads, bars = read(spark, data_dir, PAYLOADS, BARS)
+    return fundamentals.price_earnings(statement_margins(statement_records(payloads, start, end)), bars)
+
+
+PRICE_EARNINGS_SQL = f"""
+    WITH {FEEDS},
+    quarters AS (SELECT *, make_date(fiscal_year, 3 * fiscal_quarter[2]::INT, 1) AS day FROM statement_quarters),
+    earnings AS (
+        SELECT stock_code, newest.fiscal_year, newest.fiscal_quarter, round(sum(q.eps), 6) AS trailing_eps
+        FROM (FROM quarters QUALIFY day = max(day) OVER (PARTITION BY stock_code)) newest
+        JOIN quarters q USING (stock_code)
+        WHERE q.day > newest.day - INTERVAL 1 YEAR
+        GROUP BY ALL HAVING count(q.eps) = 4)
+    SELECT earnings.*, trade_date AS price_date, close_price,
+           if(trailing_eps > 0, close_price / trailing_eps, NULL) AS price_earnings
+    FROM earnings
+    LEFT JOIN (FROM daily_kline WHERE close_price > 0
+               QUALIFY trade_date = max(trade_date) OVER (PARTITION BY stock_code)) USING (stock_code)"""
+
+
 def otc_revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """The growth and year-to-date figures that the over-the-counter revenue table lacks."""
     return fundamentals.revenue_growth(read_table(spark, data_dir, OTC_REVENUE))

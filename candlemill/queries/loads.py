@@ -10,6 +10,7 @@ from candlemill.functions.sql import is_in
 from candlemill.plans import daily, derived, fundamentals, indices, initial
 from candlemill.queries import duckdb_parts as parts
 from candlemill.queries.common import AS_OF, RUN_TIME, trial_warehouse
+from candlemill.queries.duckdb_feeds import FEEDS, merged_bars, merged_flows
 from candlemill.sources import tables
 from candlemill.sources.tables import BARS, FLOWS, SOURCE, STOCK_DAY
 
@@ -33,7 +34,7 @@ def daily_market_load(
 
 
 DAILY_MARKET_LOAD_SQL = f"""
-    WITH {parts.FEEDS},
+    WITH {FEEDS},
     gaps AS ({parts.GAP_DATES}),
     load_dates AS (
         SELECT range::DATE AS trade_date FROM range(DATE '2026-03-16', DATE '2026-04-08', INTERVAL 1 DAY)
@@ -41,8 +42,8 @@ DAILY_MARKET_LOAD_SQL = f"""
         UNION SELECT * FROM gaps),
     new_quotes AS (SELECT * FROM last_quotes SEMI JOIN load_dates USING (trade_date)),
     new_flows AS (SELECT * FROM last_flows SEMI JOIN load_dates USING (trade_date)),
-    bars AS ({parts.merged_bars("new_quotes")}),
-    flows AS ({parts.merged_flows("new_flows")}),
+    bars AS ({merged_bars("new_quotes")}),
+    flows AS ({merged_flows("new_flows")}),
     board AS ({parts.board("bars")}),
     index_bars AS ({parts.index_bars("(SELECT max(trade_date) FROM load_dates)")})
     SELECT trade_date, trade_date IN (SELECT * FROM gaps) AS was_gap,
@@ -69,7 +70,7 @@ def daily_quotes_load(spark: SparkSession, data_dir: str, *, run_time: datetime
     return warehouse.read(BARS).drop(*SOURCE)
 
 
-DAILY_QUOTES_LOAD_SQL = f"WITH {parts.FEEDS} {parts.merged_bars()}"
+DAILY_QUOTES_LOAD_SQL = f"WITH {FEEDS} {merged_bars()}"
 
 
 def institutional_flows_load(spark: SparkSession, data_dir: str, *, run_time: datetime = RUN_TIME) -> DataFrame:
@@ -79,7 +80,7 @@ def institutional_flows_load(spark: SparkSession, data_dir: str, *, run_time: da
     return warehouse.read(FLOWS).drop(*SOURCE)
 
 
-INSTITUTIONAL_FLOWS_LOAD_SQL = f"WITH {parts.FEEDS} {parts.merged_flows()}"
+INSTITUTIONAL_FLOWS_LOAD_SQL = f"WITH {FEEDS} {merged_flows()}"
 
 
 def gap_backfill(spark: SparkSession, data_dir: str, *, run_time: datetime = RUN_TIME) -> DataFrame:
@@ -93,7 +94,7 @@ def gap_backfill(spark: SparkSession, data_dir: str, *, run_time: datetime = RUN
 
 
 GAP_BACKFILL_SQL = f"""
-    WITH {parts.FEEDS}
+    WITH {FEEDS}
     SELECT trade_date, stock_code, {parts.BAR_VALUES}, total
     FROM last_quotes FULL JOIN last_flows USING (stock_code, trade_date)
     WHERE trade_date IN ({parts.GAP_DATES})"""
@@ -106,7 +107,7 @@ def monthly_revenue_load(spark: SparkSession, data_dir: str, *, run_time: dateti
     return warehouse.read(tables.REVENUE)
 
 
-MONTHLY_REVENUE_LOAD_SQL = f"WITH {parts.FEEDS} " + parts.upserted(
+MONTHLY_REVENUE_LOAD_SQL = f"WITH {FEEDS} " + parts.upserted(
     "monthly_revenue",
     "last_revenue",
     "stock_code, year_month",
@@ -122,7 +123,7 @@ def quarterly_results_load(spark: SparkSession, data_dir: str, *, run_time: date
     return warehouse.read(tables.QUARTERS)
 
 
-QUARTERLY_RESULTS_LOAD_SQL = f"WITH {parts.FEEDS} " + parts.upserted(
+QUARTERLY_RESULTS_LOAD_SQL = f"WITH {FEEDS} " + parts.upserted(
     "quarterly_profit", "last_margins", _QUARTER_KEY, f"stock_name, revenue, {parts.MARGINS}", _NEW_ROW
 )
 
@@ -134,7 +135,7 @@ def statement_backfill(spark: SparkSession, data_dir: str, *, run_time: datetime
     return warehouse.read(tables.QUARTERS)
 
 
-STATEMENT_BACKFILL_SQL = f"WITH {parts.FEEDS} " + parts.upserted(
+STATEMENT_BACKFILL_SQL = f"WITH {FEEDS} " + parts.upserted(
     "quarterly_profit",
     "known_statement_quarters",
     _QUARTER_KEY,
@@ -176,9 +177,9 @@ def single_date_reload(
 
 
 SINGLE_DATE_RELOAD_SQL = f"""
-    WITH {parts.FEEDS},
+    WITH {FEEDS},
     corrections AS (SELECT * FROM last_quotes WHERE trade_date = '2026-03-24'),
-    bars AS ({parts.merged_bars("corrections")})
+    bars AS ({merged_bars("corrections")})
     SELECT * FROM ({parts.board()}) WHERE trade_date <> '2026-03-24'
     UNION ALL
     SELECT * FROM ({parts.board("bars")}) WHERE trade_date = '2026-03-24'"""
@@ -192,7 +193,7 @@ def warehouse_initial_load(spark: SparkSession, data_dir: str, *, run_time: date
 
 
 WAREHOUSE_INITIAL_LOAD_SQL = f"""
-    WITH {parts.FEEDS},
+    WITH {FEEDS},
     loaded(table_name, period, measure) AS (
         SELECT 'daily_kline', trade_date::VARCHAR, close_price::DECIMAL(38,2) FROM last_quotes
         UNION ALL SELECT 'institutional_investors', trade_date::VARCHAR, total FROM last_flows
@@ -209,7 +210,7 @@ def sync_stock_industry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SYNC_STOCK_INDUSTRY_SQL = f"""
-    WITH {parts.FEEDS}
+    WITH {FEEDS}
     SELECT stock_code, old.industry AS old_industry, coalesce(new.industry, old.industry) AS industry,
            coalesce(new.industry, old.industry) IS DISTINCT FROM old.industry AS changed
     FROM stock_basic old
@@ -224,7 +225,7 @@ def register_new_stocks(spark: SparkSession, data_dir: str, *, run_time: datetim
 
 
 REGISTER_NEW_STOCKS_SQL = f"""
-    WITH {parts.FEEDS}
+    WITH {FEEDS}
     SELECT *, false AS is_new FROM stock_basic
     UNION ALL
     SELECT stock_code, coalesce(stock_name, ''), market, NULL, DATE '2026-04-14', {parts.RUN_TIME}, true

@@ -130,6 +130,38 @@ BAR_SANITY_AUDIT_SQL = """
     WHERE is_broken"""
 
 
+def flow_sanity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored institutional flows that are incomplete, do not add up, or do not fit their day's bar."""
+    return quality.flow_sanity(*read(spark, data_dir, tables.FLOWS, BARS))
+
+
+FLOW_SANITY_AUDIT_SQL = """
+    SELECT stock_code, trade_date, rule_name
+    FROM (SELECT stock_code, trade_date,
+                 total::HUGEINT <> foreign_buy::HUGEINT + trust_buy + dealer_buy AS total_not_sum,
+                 total_not_sum IS NULL AS missing_flow, b.stock_code IS NULL AS no_bar,
+                 volume >= 0 AND abs(total::HUGEINT) > volume AS exceeds_volume
+          FROM institutional_investors LEFT JOIN daily_kline b USING (stock_code, trade_date))
+    UNPIVOT (is_broken FOR rule_name IN (missing_flow, total_not_sum, no_bar, exceeds_volume))
+    WHERE is_broken"""
+
+
+def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored monthly revenues that the company's next report states differently."""
+    return fundamentals.revenue_restatements(read_table(spark, data_dir, REVENUE))
+
+
+_RESTATED_BY = f"({parts.cents('later.revenue_last_month')} - {parts.cents('m.revenue')}) * 100"
+
+REVENUE_RESTATEMENTS_SQL = f"""
+    WITH months AS (SELECT *, {parts.MONTH_START} AS month_start FROM monthly_revenue WHERE {parts.IS_ROC_MONTH})
+    SELECT m.stock_code, m.year_month, m.revenue, later.revenue_last_month AS restated_revenue,
+           {parts.ratio(_RESTATED_BY, parts.cents("abs(m.revenue)"), 26)} AS change_pct
+    FROM months m
+    JOIN months later ON later.stock_code = m.stock_code AND later.month_start = m.month_start + INTERVAL 1 MONTH
+    WHERE restated_revenue IS NOT NULL AND restated_revenue IS DISTINCT FROM m.revenue"""
+
+
 def gap_dates(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, lookback: int = 5) -> DataFrame:
     """The recent weekdays that have no bar at all and that the next daily job will therefore load."""
     return trading_days.gap_dates(read_table(spark, data_dir, BARS), as_of, lookback)

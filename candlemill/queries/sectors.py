@@ -10,6 +10,7 @@ from candlemill.operators import sectors
 from candlemill.plans import daily, derived
 from candlemill.queries import duckdb_parts as parts
 from candlemill.queries.common import RUN_TIME, read, trial_warehouse
+from candlemill.queries.duckdb_feeds import FEEDS, merged_bars
 from candlemill.sources.tables import BARS, SECTOR_BARS, SECTORS, STOCKS
 
 
@@ -32,8 +33,8 @@ def sector_bars_rerun(spark: SparkSession, data_dir: str, *, run_time: datetime
 
 
 SECTOR_BARS_RERUN_SQL = f"""
-    WITH {parts.FEEDS}, {parts.SECTOR_BARS},
-    bars AS ({parts.merged_bars()}),
+    WITH {FEEDS}, {parts.SECTOR_BARS},
+    bars AS ({merged_bars()}),
     new_sums AS ({parts.weighted_bars("bars", parts.SECTOR_MEMBERS)}),
     redone AS (SELECT * FROM ({parts.with_calendar_change("new_sums")}) SEMI JOIN last_quotes USING (trade_date))
     SELECT * FROM sector_bars ANTI JOIN redone USING (sector_code, trade_date)

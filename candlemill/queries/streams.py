@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.queries import duckdb_parts as parts
 from candlemill.queries.common import trial_warehouse
+from candlemill.queries.duckdb_feeds import FEEDS, merged_bars
 from candlemill.sources import tables
 from candlemill.sources.tables import BAR_VALUES
 from candlemill.sources.warehouse import Warehouse
@@ -15,7 +16,7 @@ from candlemill.streaming.payloads import complete_pairs
 
 def _caught_up(spark: SparkSession, data_dir: str, stream: str) -> Warehouse:
     warehouse = trial_warehouse(spark, data_dir)
-    start_stream(stream, warehouse, data_dir).awaitTermination()
+    start_stream(stream, warehouse).awaitTermination()
     return warehouse
 
 
@@ -26,7 +27,7 @@ def stream_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAM_DAILY_BARS_SQL = f"""
-    WITH {parts.FEEDS}
+    WITH {FEEDS}
     SELECT stock_code, trade_date, {parts.BAR_VALUES}, payload_id AS source_payload_id FROM last_quotes
     UNION ALL
     SELECT stock_code, trade_date, {parts.BAR_VALUES}, NULL
@@ -38,7 +39,7 @@ def stream_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return _caught_up(spark, data_dir, "leaderboard").read(tables.LEADERBOARD)
 
 
-STREAM_LEADERBOARD_SQL = f"WITH {parts.FEEDS}, bars AS ({parts.merged_bars()}) {parts.board('bars')}"
+STREAM_LEADERBOARD_SQL = f"WITH {FEEDS}, bars AS ({merged_bars()}) {parts.board('bars')}"
 
 
 def stream_quotes_with_flows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +49,7 @@ def stream_quotes_with_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAM_QUOTES_WITH_FLOWS_SQL = f"""
-    WITH {parts.FEEDS}
+    WITH {FEEDS}
     SELECT stock_code, trade_date, close_price, volume, foreign_buy, total, total / volume AS flow_share
     FROM last_quotes JOIN last_flows USING (stock_code, trade_date)"""
 
@@ -59,7 +60,7 @@ def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAM_FEED_HEALTH_SQL = f"""
-    WITH {parts.FEEDS}
+    WITH {FEEDS}
     SELECT feed, fetched_at::DATE AS fetch_date, count(*) AS payloads,
            count(*) FILTER (http_status IS NULL) AS no_answer, count(*) FILTER (http_status <> 200) AS http_errors,
            count(*) FILTER (http_status = 200 AND NOT is_usable) AS bad_bodies, count(*) FILTER (is_usable) AS usable,

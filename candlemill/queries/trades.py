@@ -39,6 +39,19 @@ TRADES_AGAINST_BARS_SQL = f"""
     GROUP BY t.stock_code, traded_at::DATE"""
 
 
+def trade_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how many transactions were inserted twice or arrived late, to tell when a day's figures are final."""
+    return trades.arrival_report(read_table(spark, data_dir, TRADES))
+
+
+TRADE_ARRIVAL_REPORT_SQL = """
+    SELECT traded_at::DATE AS trade_date, count(*) AS trades,
+           count(*) - count(DISTINCT (stock_code, traded_at, price, quantity, side)) AS repeated_trades,
+           count(*) FILTER (created_at::DATE > traded_at::DATE) AS late_trades,
+           greatest(max(created_at::DATE - traded_at::DATE), 0)::INT AS max_days_late
+    FROM stock_trades GROUP BY trade_date"""
+
+
 def approx_trade_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of each stock's typical and block-size transaction values."""
     return trades.trade_value_quantiles(read_table(spark, data_dir, TRADES))

@@ -29,6 +29,8 @@ _SESSION_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Size the partitions of a cached batch by its data, so that a small batch does not become many small files.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # The daily job alone generates more classes than the default cache holds, and streams reuse theirs every batch.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every column expression slows plan building several times over.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

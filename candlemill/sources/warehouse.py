@@ -57,6 +57,11 @@ class Warehouse:
         self.seed_dir = self._settle_seed(seed_dir)
         self._seed = open_tables(spark, self.seed_dir) if self.seed_dir else None
 
+    @property
+    def landing_dir(self) -> str | None:
+        """The plain folder that the warehouse, or the one that seeded it, started from: where new input lands."""
+        return self._seed.landing_dir if isinstance(self._seed, Warehouse) else self.seed_dir
+
     def create(self) -> None:
         """Publish a first commit, if there is none, so that the warehouse can be opened by its root alone."""
         if not self._log.exists():

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql.streaming import StreamingQuery
 
 from candlemill.sources.tables import PAYLOADS, TRADES
-from candlemill.sources.warehouse import Warehouse
+from candlemill.sources.warehouse import TableFolder, Warehouse
 from candlemill.streaming import payloads, trades
 from candlemill.streaming.runner import read_stream
 
@@ -22,8 +22,15 @@ STREAMS = {
 
 
 def start_stream(
-    name: str, warehouse: Warehouse, folder: str, every: str | None = None, files_per_batch: int | None = None
+    name: str,
+    warehouse: Warehouse,
+    folder: str | None = None,
+    every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
-    """Start one of the :data:`STREAMS` on the files that land in ``folder``, from where it last stopped."""
+    """Start one of the :data:`STREAMS` from where it last stopped. Its files land in ``folder``, or in the seed."""
     source, start = STREAMS[name]
+    folder = folder or warehouse.landing_dir
+    if not folder or not TableFolder(warehouse.spark, folder).has(source):
+        raise FileNotFoundError(f"the {name} stream needs a folder that holds {source.name}.parquet")
     return start(read_stream(warehouse.spark, source, folder, files_per_batch), warehouse, every)

@@ -156,7 +156,7 @@ def test_dry_runs_report_what_they_parsed_and_write_nothing(market):
     monthly = fundamentals.load_monthly_revenue(market, RUN_TIME, dry_run=True)
     quarterly = fundamentals.load_quarterly_results(market, RUN_TIME, dry_run=True)
     statements = fundamentals.backfill_statements(market, RUN_TIME, dry_run=True)
-    assert monthly.periods == {("REVENUE", "11212"): 1, ("REVENUE", "n/a"): 1}
+    assert monthly.periods == {("REVENUE", "11212"): 1, ("REVENUE", "other"): 1}
     assert quarterly.periods == {("EPS", "2023Q1"): 1, ("MARGINS", "2023Q1"): 1}
     assert values(quarterly.preview, "gross_margin", "eps") == [(40, 2)]
     assert (statements.preview.count(), statements.rows_written, statements.stocks_without_data) == (2, 0, 1)
@@ -212,4 +212,6 @@ def test_sql_users_see_every_table_and_view(spark, market):
     derived.refresh_sector_bars(market, [MON])
     catalog.register_all(market, WED)
     assert values(spark.sql("SELECT sector_name, close_price FROM v_sector_daily")) == [("Steel", 11)]
+    closes = spark.sql(f"SELECT name, close FROM stocks JOIN stock_prices USING (symbol) WHERE date = '{MON}'")
+    assert values(closes) == [("Company 1101", 11)]
     assert spark.table("daily_kline").count() == spark.table("v_stock_daily_with_basic").count() == 4

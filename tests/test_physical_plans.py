@@ -7,14 +7,16 @@ from types import SimpleNamespace
 
 import pytest
 
+from candlemill.operators.indicators import max_drawdown
 from candlemill.operators.leaderboard import leaderboard
+from candlemill.plans.catalog import bucket_by_stock
 from candlemill.queries.catalog import QUERIES
 from candlemill.queries.common import read, read_table
 from candlemill.session import SHARED_FOLDER_SETTING, new_work_folder, shared_folder
 from candlemill.sources.layouts import ALL_FEEDS
 from candlemill.sources.payloads import parse_payloads, sound_rows
 from candlemill.sources.tables import BARS, PAYLOADS, STOCKS
-from tests.support import MON, TUE, bar, bars_of
+from tests.support import MON, TUE, bar, bars_of, history, seed, values
 
 
 @pytest.fixture
@@ -80,6 +82,13 @@ def test_a_date_filter_prunes_written_partitions(spark, warehouse, plan_of):
     assert re.search(rf"PartitionFilters: \[[^]]*{MON}", plan_of(warehouse.read(BARS).where(f"trade_date = '{MON}'")))
 
 
+def test_a_bucketed_copy_needs_no_shuffle(spark, warehouse, plan_of):
+    seed(warehouse, BARS, [*history("a", [4, 3, 5]), *history("b", [1, 2])])
+    drawdowns = max_drawdown(bucket_by_stock(warehouse, BARS, "bars_by_stock", buckets=4))
+    assert "Exchange" not in plan_of(drawdowns)
+    assert values(drawdowns) == values(max_drawdown(warehouse.read(BARS)))
+
+
 def test_work_goes_to_the_shared_folder_and_a_cluster_must_name_one(spark):
     assert new_work_folder(spark, "job").startswith(spark.conf.get(SHARED_FOLDER_SETTING))
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))

@@ -86,3 +86,13 @@ def test_streams_can_share_a_warehouse_and_payloads_can_be_delivered_again(spark
         running.awaitTermination()
     for name in names:
         assert_is_final(name, warehouse, data_dir)
+
+
+def test_a_stream_finds_its_source_through_the_seeds_or_refuses_to_start(spark, data_dir, warehouse, tmp_path):
+    live = Warehouse(spark, str(tmp_path / "live"), str(data_dir))
+    live.create()
+    trial = Warehouse(spark, str(tmp_path / "trial"), live.root)
+    start_stream("price-alerts", trial).awaitTermination()
+    assert_is_final("price-alerts", trial, data_dir)
+    with pytest.raises(FileNotFoundError, match="stock_trades"):
+        start_stream("price-alerts", warehouse)
