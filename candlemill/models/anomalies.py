@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlemill.operators.flows import with_flows
 from candlemill.operators.prices import BY_STOCK, DAILY_LIMIT, daily_returns
 from candlemill.operators.quality import BAR_RULES
 from candlemill.operators.stocks import with_industry
@@ -81,15 +82,10 @@ def _signals(bars: DataFrame, flows: DataFrame) -> DataFrame:
     def neighbour(offset: str, unless: str) -> str:
         return f"{offset}(if({unless}, NULL, level)) IGNORE NULLS OVER ({BY_STOCK})"
 
-    # Each flow sorts just before its bar, so the shuffle that the windows need also does the work of a join.
-    timeline = f"OVER ({BY_STOCK}, is_bar NULLS FIRST)"
     jump = f"ln({SPIKE_FACTOR})"
     is_spike = f"least(abs(level - before), abs(level - after)) > {jump} AND (level > before) = (level > after)"
     return (
-        bars.selectExpr("*", "true AS is_bar")
-        .unionByName(flows.selectExpr(*STOCK_DAY, "total AS flow_total"), allowMissingColumns=True)
-        .selectExpr("*", f"if(lag(trade_date) {timeline} = trade_date, lag(flow_total) {timeline}, NULL) AS total")
-        .where("is_bar")
+        with_flows(bars, flows)
         .selectExpr(
             *STOCK_DAY,
             f"({_IS_IMPOSSIBLE}) IS TRUE AS is_impossible",

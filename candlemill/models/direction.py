@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from candlemill.functions.numbers import cents
 from candlemill.functions.sql import exprs, literal
 from candlemill.functions.statistics import clip, weighted_sum
+from candlemill.operators.flows import with_flows
 from candlemill.operators.prices import BY_STOCK, DAILY_LIMIT, priced
 from candlemill.session import checkpointed
 from candlemill.sources.tables import STOCK_DAY
@@ -43,9 +44,8 @@ class DirectionForecast:
 def direction_examples(bars: DataFrame, flows: DataFrame) -> DataFrame:
     """Each traded bar that has a foreign flow and a next bar, with its features and whether it ``went_up``."""
     close = cents("close_price")
-    days = priced(bars).selectExpr(
-        *STOCK_DAY,
-        "volume",
+    days = with_flows(priced(bars), flows).selectExpr(
+        "*",
         f"{close} AS close",
         f"lag({close}) OVER ({BY_STOCK}) AS close_before",
         f"lag({close}, 5) OVER ({BY_STOCK}) AS close_week_before",
@@ -53,11 +53,8 @@ def direction_examples(bars: DataFrame, flows: DataFrame) -> DataFrame:
         f"lead(trade_date) OVER ({BY_STOCK}) AS next_date",
     )
     features = (f"coalesce({clip(value, bound)}, 0) AS {name}" for name, (value, bound) in FEATURES.items())
-    return (
-        days.where("volume > 0 AND next_date IS NOT NULL")
-        .join(flows.where("foreign_buy IS NOT NULL"), list(STOCK_DAY))
-        .selectExpr(*STOCK_DAY, "next_date", "next_close > close AS went_up", *features)
-    )
+    examples = days.where("volume > 0 AND next_date IS NOT NULL AND foreign_buy IS NOT NULL")
+    return examples.selectExpr(*STOCK_DAY, "next_date", "next_close > close AS went_up", *features)
 
 
 def forecast_direction(bars: DataFrame, flows: DataFrame, test_start: date) -> DirectionForecast:

@@ -5,10 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from candlemill.functions.sql import exprs
-from candlemill.operators.prices import priced
+from candlemill.operators.prices import BY_STOCK, priced
 from candlemill.operators.stocks import with_industry
 from candlemill.operators.trading_days import with_trading_day
-from candlemill.sources.tables import STOCK_DAY
+from candlemill.sources.tables import FLOW_VALUES, STOCK_DAY
+
+
+def with_flows(bars: DataFrame, flows: DataFrame) -> DataFrame:
+    """Every bar with the flows of its stock and day, or nulls, for callers that go on to windows by stock.
+
+    Each flow sorts just before its bar, so the shuffle that those windows need also does the work of a join.
+    """
+    timeline = f"OVER ({BY_STOCK}, is_bar NULLS FIRST)"
+    same_day = f"lag(trade_date) {timeline} = trade_date"
+    figures = (f"if({same_day}, lag({name}) {timeline}, NULL) AS {name}" for name in FLOW_VALUES)
+    return (
+        bars.selectExpr("*", "true AS is_bar")
+        .unionByName(flows.selectExpr(*STOCK_DAY, *FLOW_VALUES), allowMissingColumns=True)
+        .selectExpr(*bars.columns, "is_bar", *figures)
+        .where("is_bar")
+        .drop("is_bar")
+    )
 
 
 def industry_flows(flows: DataFrame, bars: DataFrame, stocks: DataFrame) -> DataFrame:

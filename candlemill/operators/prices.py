@@ -16,7 +16,7 @@ from candlemill.functions.numbers import cents, percent_change, to_two_places
 from candlemill.functions.sql import exprs, is_in, literal, literals
 from candlemill.functions.statistics import clip
 from candlemill.operators.ranking import top_overall, top_per_group
-from candlemill.operators.trading_days import with_stretch
+from candlemill.operators.trading_days import with_stretch, within_dates_of
 from candlemill.sources.tables import BAR_VALUES, CHANGE, STOCK_DAY
 
 BY_STOCK = "PARTITION BY stock_code ORDER BY trade_date"
@@ -65,7 +65,9 @@ def latest_bars(bars: DataFrame) -> DataFrame:
 def bars_on_dates(bars: DataFrame, requests: DataFrame) -> DataFrame:
     """The bars for exactly the requested (stock_code, trade_date) pairs. Requests fold before they are shuffled."""
     wanted = requests.selectExpr(*STOCK_DAY).distinct()
-    return bars.join(wanted, list(STOCK_DAY), "left_semi").selectExpr(*STOCK_DAY, *BAR_VALUES)
+    return within_dates_of(bars, requests).join(wanted, list(STOCK_DAY), "left_semi").selectExpr(
+        *STOCK_DAY, *BAR_VALUES
+    )
 
 
 def bars_between(bars: DataFrame, start: date, end: date) -> DataFrame:

@@ -15,7 +15,7 @@ from candlemill.functions.numbers import cents, percent_change, rounded_ratio
 from candlemill.functions.sql import exprs
 from candlemill.operators.prices import closes_for
 from candlemill.operators.ranking import top_overall, top_per_group
-from candlemill.operators.trading_days import dates_of
+from candlemill.operators.trading_days import dates_of, within_dates_of
 from candlemill.sources.tables import STOCK_DAY
 
 IS_EXECUTED = "price > 0 AND quantity > 0"
@@ -49,12 +49,9 @@ def trades_against_bars(trades: DataFrame, bars: DataFrame) -> DataFrame:
 
     Trades are folded to one row per price before they meet their bar; the tick size keeps a day's prices few.
     """
-    levels = (
-        with_trade_date(trades)
-        .groupBy(*STOCK_DAY, "price")
-        .agg(*exprs("count(*) AS trades", "sum(quantity) AS quantity"))
-    )
-    ranges = bars.selectExpr(*STOCK_DAY, "low_price", "high_price", "true AS has_bar")
+    dated = with_trade_date(trades)
+    levels = dated.groupBy(*STOCK_DAY, "price").agg(*exprs("count(*) AS trades", "sum(quantity) AS quantity"))
+    ranges = within_dates_of(bars, dated).selectExpr(*STOCK_DAY, "low_price", "high_price", "true AS has_bar")
     outside = "if(low_price IS NULL OR high_price IS NULL, NULL, if(price BETWEEN low_price AND high_price, 0, trades))"
     return (
         levels.join(ranges, list(STOCK_DAY), "left")

@@ -50,6 +50,12 @@ def dates_of(rows: DataFrame, newest: int | None = None) -> list[date]:
     return sorted(row.trade_date for row in chosen.collect())
 
 
+def within_dates_of(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """The rows in the span of trade dates that ``others`` cover, so that a join need not read or move the rest."""
+    first, last = (others.agg(limit("trade_date")).scalar() for limit in (F.min, F.max))
+    return rows.where(F.col("trade_date").between(first, last))
+
+
 def trading_days(rows: DataFrame) -> DataFrame:
     """The dates that have any row, with ``day_no`` from 1 and their neighbours ``previous_day`` and ``next_day``."""
     days = rows.select("trade_date").distinct()

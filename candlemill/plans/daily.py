@@ -38,22 +38,11 @@ class DailyLoad:
     gaps: list[date]
 
 
-def merge_quotes(warehouse: Warehouse, rows: DataFrame, run_time: datetime) -> list[date]:
-    """Upsert the quotes among parsed rows into the daily bars, and return their dates."""
-    quotes = feeds.quote_rows(rows).selectExpr("*", "left(stock_code, 2) AS sector_code")
-    return merge_feed_rows(warehouse, BARS, quotes, tables.BAR_VALUES, run_time)
-
-
-def merge_flows(warehouse: Warehouse, rows: DataFrame, run_time: datetime) -> list[date]:
-    """Upsert the institutional flows among parsed rows, and return their dates."""
-    return merge_feed_rows(warehouse, FLOWS, feeds.flow_rows(rows), tables.FLOW_VALUES, run_time)
-
-
 def load_quotes(warehouse: Warehouse, run_time: datetime, payloads: DataFrame | None = None) -> list[date]:
     """Load the given quote payloads, or all that landed, and return the dates that got bars."""
     with loading(warehouse, layouts.QUOTE_FEEDS, payloads) as rows:
         dates, _ = run_together(
-            warehouse.spark, lambda: merge_quotes(warehouse, rows, run_time), lambda: quarantine(warehouse, rows)
+            warehouse.spark, lambda: _merge_quotes(warehouse, rows, run_time), lambda: quarantine(warehouse, rows)
         )
     log.info("quotes loaded for %d dates", len(dates))
     return dates
@@ -71,7 +60,7 @@ def load_flows(warehouse: Warehouse, run_time: datetime, payloads: DataFrame | N
     """Load the given institutional payloads, or all that landed, and return the dates that got flows."""
     with loading(warehouse, [layouts.FLOWS], payloads) as rows:
         dates, _ = run_together(
-            warehouse.spark, lambda: merge_flows(warehouse, rows, run_time), lambda: quarantine(warehouse, rows)
+            warehouse.spark, lambda: _merge_flows(warehouse, rows, run_time), lambda: quarantine(warehouse, rows)
         )
     log.info("flows loaded for %d dates", len(dates))
     return dates
@@ -195,6 +184,17 @@ def register_stocks(warehouse: Warehouse, run_time: datetime) -> DataFrame:
     return added
 
 
+def _merge_quotes(warehouse: Warehouse, rows: DataFrame, run_time: datetime) -> list[date]:
+    """Upsert the quotes among parsed rows into the daily bars, and return their dates."""
+    quotes = feeds.quote_rows(rows).selectExpr("*", "left(stock_code, 2) AS sector_code")
+    return merge_feed_rows(warehouse, BARS, quotes, tables.BAR_VALUES, run_time)
+
+
+def _merge_flows(warehouse: Warehouse, rows: DataFrame, run_time: datetime) -> list[date]:
+    """Upsert the institutional flows among parsed rows, and return their dates."""
+    return merge_feed_rows(warehouse, FLOWS, feeds.flow_rows(rows), tables.FLOW_VALUES, run_time)
+
+
 def _payloads_for(warehouse: Warehouse, dates: Collection[date]) -> DataFrame:
     return warehouse.read(PAYLOADS).where(is_in("request_date", dates))
 
@@ -209,8 +209,8 @@ def _load_dates(warehouse: Warehouse, dates: Collection[date], run_time: datetim
 
         run_together(
             warehouse.spark,
-            lambda: merge_quotes(warehouse, rows, run_time),
-            lambda: merge_flows(warehouse, rows, run_time),
+            lambda: _merge_quotes(warehouse, rows, run_time),
+            lambda: _merge_flows(warehouse, rows, run_time),
             lambda: quarantine(warehouse, rows),
             log_outcomes,
         )

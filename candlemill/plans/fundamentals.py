@@ -18,7 +18,7 @@ from candlemill.operators.stocks import industry_changes, stock_universe, sync_i
 from candlemill.plans.steps import loading, merge_feed_rows, merge_periods, quarantine
 from candlemill.session import cached, run_together
 from candlemill.sources import layouts
-from candlemill.sources.payloads import parse_payloads, sound_rows
+from candlemill.sources.payloads import parse_payloads, sound_rows, unusable_payloads
 from candlemill.sources.tables import MARGINS, PAYLOADS, QUARTERS, REVENUE, REVENUE_VALUES, STOCKS
 from candlemill.sources.warehouse import Warehouse
 
@@ -49,37 +49,34 @@ class StatementLoad:
     stocks_without_data: int
 
 
-def merge_revenue(warehouse: Warehouse, rows: DataFrame, run_time: datetime) -> None:
-    """Upsert the monthly revenue among parsed rows."""
-    merge_feed_rows(warehouse, REVENUE, feeds.revenue_rows(rows), ("stock_name", "industry", *REVENUE_VALUES), run_time)
-
-
-def merge_margins(warehouse: Warehouse, rows: DataFrame, run_time: datetime) -> None:
-    """Upsert the quarterly margins among parsed rows."""
-    merge_feed_rows(warehouse, QUARTERS, feeds.margin_rows(rows), ("stock_name", "revenue", *MARGINS), run_time)
-
-
-def load_monthly_revenue(warehouse: Warehouse, run_time: datetime, *, dry_run: bool = False) -> ReportLoad:
+def load_monthly_revenue(
+    warehouse: Warehouse, run_time: datetime, *, dry_run: bool = False, update_industries: bool = True
+) -> ReportLoad:
     """The monthly job: upsert all landed revenue reports and take each known stock's industry from them."""
     with loading(warehouse, [layouts.REVENUE]) as rows:
         reports = feeds.revenue_rows(rows)
-        writes = (
-            lambda: merge_revenue(warehouse, rows, run_time),
-            lambda: warehouse.overwrite(STOCKS, sync_industries(warehouse.read(STOCKS), reports)),
-            lambda: quarantine(warehouse, rows),
-        )
-        count = partial(_count_rows, rows, _MONTH_OR_OTHER)
-        periods, *_ = run_together(warehouse.spark, count, *(() if dry_run else writes))
+        steps = [partial(_count_rows, rows, _MONTH_OR_OTHER)]
+        if not dry_run:
+            update = ("stock_name", "industry", *REVENUE_VALUES)
+            steps.append(partial(merge_feed_rows, warehouse, REVENUE, reports, update, run_time))
+            steps.append(partial(quarantine, warehouse, rows))
+            if update_industries:
+                steps.append(partial(warehouse.overwrite, STOCKS, sync_industries(warehouse.read(STOCKS), reports)))
+        periods, *_ = run_together(warehouse.spark, *steps)
     return ReportLoad(periods, reports)
 
 
 def load_quarterly_results(warehouse: Warehouse, run_time: datetime, *, dry_run: bool = False) -> ReportLoad:
     """The quarterly job: upsert all landed margin reports. Earnings per share are counted and shown, not stored."""
     with loading(warehouse, layouts.QUARTERLY_FEEDS) as rows:
-        writes = (lambda: merge_margins(warehouse, rows, run_time), lambda: quarantine(warehouse, rows))
-        count = partial(_count_rows, rows, feeds.QUARTER_PERIOD)
-        periods, *_ = run_together(warehouse.spark, count, *(() if dry_run else writes))
-    return ReportLoad(periods, feeds.margins_with_earnings(feeds.margin_rows(rows), feeds.earnings_rows(rows)))
+        margins = feeds.margin_rows(rows)
+        steps = [partial(_count_rows, rows, feeds.QUARTER_PERIOD)]
+        if not dry_run:
+            update = ("stock_name", "revenue", *MARGINS)
+            steps.append(partial(merge_feed_rows, warehouse, QUARTERS, margins, update, run_time))
+            steps.append(partial(quarantine, warehouse, rows))
+        periods, *_ = run_together(warehouse.spark, *steps)
+    return ReportLoad(periods, feeds.margins_with_earnings(margins, feeds.earnings_rows(rows)))
 
 
 def backfill_statements(
@@ -96,20 +93,16 @@ def backfill_statements(
     Statements carry no company name, so stored names stay.
     """
     with warehouse.transaction():
-        universe = stock_universe(warehouse.read(STOCKS), limit)
-        margins = statement_margins(statement_records(warehouse.read(PAYLOADS), start, end))
+        payloads, universe = warehouse.read(PAYLOADS), stock_universe(warehouse.read(STOCKS), limit)
+        margins = statement_margins(statement_records(payloads, start, end))
         with cached(margins.join(universe, "stock_code", "left_semi")) as quarters:
-
-            def write() -> int:
-                if dry_run:
-                    return 0
-                years = QUARTERS.partitioning.periods_of(quarters)
-                merge_periods(warehouse, QUARTERS, years, quarters, ("revenue", *MARGINS), run_time)
-                return quarters.count()
-
-            written, lacking = run_together(
-                warehouse.spark, write, unseen_rows(quarters, universe, ["stock_code"]).count
-            )
+            steps = [quarters.count, unseen_rows(quarters, universe, ["stock_code"]).count]
+            if not dry_run:
+                years, update = QUARTERS.partitioning.periods_of(quarters), ("revenue", *MARGINS)
+                steps.append(partial(merge_periods, warehouse, QUARTERS, years, quarters, update, run_time))
+                steps.append(partial(quarantine, warehouse, unusable_payloads(payloads, [layouts.STATEMENTS])))
+            found, lacking, *_ = run_together(warehouse.spark, *steps)
+    written = 0 if dry_run else found
     log.info("%d quarters written; %d known stocks have no statement data", written, lacking)
     return StatementLoad(quarters, written, lacking)
 

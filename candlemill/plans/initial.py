@@ -11,11 +11,10 @@ from pyspark.sql import DataFrame
 from candlemill.functions.sql import exprs, literal, literals
 from candlemill.operators.feeds import QUARTER_PERIOD
 from candlemill.operators.quality import union_all
-from candlemill.plans.daily import merge_flows, merge_quotes
-from candlemill.plans.fundamentals import backfill_statements, merge_margins, merge_revenue
-from candlemill.plans.steps import append_log, loading, quarantine
+from candlemill.plans.daily import load_flows, load_quotes
+from candlemill.plans.fundamentals import backfill_statements, load_monthly_revenue, load_quarterly_results
+from candlemill.plans.steps import append_log
 from candlemill.session import run_together
-from candlemill.sources.layouts import ALL_FEEDS
 from candlemill.sources.tables import BARS, FLOWS, QUARTERS, REVENUE, Table
 from candlemill.sources.warehouse import Warehouse
 
@@ -37,29 +36,31 @@ def initial_load(warehouse: Warehouse, run_time: datetime) -> dict[str, int]:
     counts: dict[str, int] = {}
     errors: dict[str, str] = {}
 
-    def load(table: Table, fill: Callable[[Warehouse, DataFrame, datetime], object], rows: DataFrame) -> None:
+    def load(table: Table, *jobs: Callable[[Warehouse, datetime], object]) -> None:
         try:
             warehouse.truncate(table)
-            fill(warehouse, rows, run_time)
+            for job in jobs:
+                job(warehouse, run_time)
             counts[table.name] = warehouse.read(table).count()
         except Exception as error:
             errors[table.name] = f"{type(error).__name__}: {error}"
             raise
 
     try:
-        with loading(warehouse, ALL_FEEDS) as rows:
+        with warehouse.transaction():
             run_together(
                 warehouse.spark,
-                partial(load, BARS, merge_quotes, rows),
-                partial(load, FLOWS, merge_flows, rows),
-                partial(load, REVENUE, merge_revenue, rows),
-                partial(quarantine, warehouse, rows),
+                partial(load, BARS, load_quotes),
+                partial(load, FLOWS, load_flows),
+                partial(load, REVENUE, partial(load_monthly_revenue, update_industries=False)),
             )
-            load(QUARTERS, _fill_quarters, rows)
+            # Statements first, so that the exchange's own margin reports have the last word.
+            load(QUARTERS, backfill_statements, load_quarterly_results)
             _log_loads(warehouse, {name: ("ok", count, None) for name, count in counts.items()}, run_time)
-    finally:
+    except Exception:
         if errors:
             _log_loads(warehouse, {name: ("fail", 0, error) for name, error in errors.items()}, run_time)
+        raise
     return counts
 
 
@@ -74,12 +75,6 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _fill_quarters(warehouse: Warehouse, rows: DataFrame, run_time: datetime) -> None:
-    """Statements first, so that the exchange's own margin reports have the last word."""
-    backfill_statements(warehouse, run_time)
-    merge_margins(warehouse, rows, run_time)
-
-
 def _log_loads(warehouse: Warehouse, outcomes: Mapping[str, tuple[str, int, str | None]], run_time: datetime) -> None:
     values = ", ".join(f"({literals([name, *outcome])})" for name, outcome in sorted(outcomes.items()))
     entries = warehouse.spark.sql(f"VALUES {values} AS loads(table_name, status, records_fetched, error_message)")

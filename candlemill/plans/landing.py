@@ -12,7 +12,7 @@ from candlemill.session import cached, run_together
 from candlemill.sources import layouts
 from candlemill.sources.landing import has_file, land_payloads, read_landed
 from candlemill.sources.layouts import Feed
-from candlemill.sources.payloads import parse_bodies, parse_payloads
+from candlemill.sources.payloads import parse_bodies, unusable_payloads
 from candlemill.sources.tables import PAYLOADS, QUOTE_ROWS, REVENUE_ROWS, Table
 from candlemill.sources.warehouse import Warehouse
 
@@ -27,7 +27,7 @@ def land_files(warehouse: Warehouse, feeds: Sequence[Feed], folder: str) -> int:
     files, _ = run_together(
         warehouse.spark,
         lambda: land_payloads(payloads, feeds, folder),
-        lambda: quarantine(warehouse, parse_payloads(unreadable, feeds)),
+        lambda: quarantine(warehouse, unusable_payloads(unreadable, feeds)),
     )
     return files
 

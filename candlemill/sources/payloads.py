@@ -112,6 +112,13 @@ def rejected_rows(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("payload_id", "row_no", "feed", flaw)
 
 
+def unusable_payloads(payloads: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """Only the ``bad_payload`` rejects of the feeds. Usable bodies are checked where they lie and never shuffled."""
+    return distinct_payloads(payloads.where(f"NOT ({is_usable(feeds)})"), feeds).selectExpr(
+        "payload_id", "0 AS row_no", "feed", "'bad_payload' AS reason", f"{_DESCRIBE_ANSWER} AS detail"
+    )
+
+
 def _sheet(feeds: Sequence[Feed], fields: Sequence[str]) -> str:
     """A usable payload's ``rows``, the ``width`` that each needs and the position ``at_<field>``; else null."""
     return "CASE " + " ".join(f"WHEN {was_answered(feed)} THEN {_feed_sheet(feed, fields)}" for feed in feeds) + " END"

@@ -52,6 +52,7 @@ def market(warehouse):
             support.report_payload(7, layouts.EARNINGS, QUARTER | {"eps": "2"}),
             support.statement_payload(8, "1101", ("2023-03-31", "Revenue", 10), ("2023-03-31", "GrossProfit", 1)),
             support.statement_payload(9, "1102", ("2023-03-31", "Revenue", 20)),
+            support.statement_payload(10, "1103", ("2023-03-31", "Revenue", 30), status=402),
         ],
     )
     return warehouse
@@ -184,7 +185,7 @@ def test_a_new_stock_is_registered_once(market):
 
 def test_a_failed_initial_load_logs_the_error_and_keeps_the_old_tables(market, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(initial, "merge_flows", stop)
+        patch.setattr(initial, "load_flows", stop)
         initial.initial_load(market, RUN_TIME)
     assert market.read(BARS).count() == 4
     counts = initial.initial_load(market, RUN_TIME)
@@ -192,6 +193,7 @@ def test_a_failed_initial_load_logs_the_error_and_keeps_the_old_tables(market, m
     logged = values(
         market.read(FETCH_LOG).where("log_id > 7"), "status", "table_name", "records_fetched", "error_message"
     )
+    assert values(market.read(QUARANTINE), "payload_id", "row_no") == [(2, 4), (3, 0), (10, 0)]
     failure = ("fail", FLOWS.name, 0, "InterruptedError: stopped by the test")
     assert logged == [failure, *(("ok", name, count, None) for name, count in sorted(counts.items()))]
 
