@@ -6,6 +6,7 @@ import atexit
 import shutil
 import sys
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -18,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_RESIZE_CACHED_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_CHANGING_SETTING = threading.Lock()
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -27,8 +30,8 @@ _SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Parsing and file writing cost far more than their bytes suggest, so keep small stages parallel.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    # Size the partitions of a cached batch by its data, so that a small batch does not become many small files.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Payload bodies reach a megabyte, and the default 4096 of them do not fit into one column vector.
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
     # The daily job alone generates more classes than the default cache holds, and streams reuse theirs every batch.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every column expression slows plan building several times over.
@@ -80,7 +83,7 @@ def materialized(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute ``rows`` once and keep them on the executors for a block. Lost pieces are computed again."""
-    rows.persist()
+    _persist_in_sized_partitions(rows)
     try:
         rows.write.format("noop").mode("append").save()
         yield rows
@@ -101,3 +104,18 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks that use them, so executors need no copy of this package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def _persist_in_sized_partitions(rows: DataFrame) -> None:
+    """Cache in partitions that fit the data. By default a small batch keeps a task and file per partition."""
+    settings = rows.sparkSession.conf
+    with _CHANGING_SETTING:
+        before = settings.get(_RESIZE_CACHED_SETTING, None)
+        settings.set(_RESIZE_CACHED_SETTING, "true")
+        try:
+            rows.persist()
+        finally:
+            if before is None:
+                settings.unset(_RESIZE_CACHED_SETTING)
+            else:
+                settings.set(_RESIZE_CACHED_SETTING, before)
