@@ -24,11 +24,13 @@ from candlemill.session import checkpointed, ship_with_tasks
 
 _PEERS = "stock_code string, peer_code string, correlation double"
 _BEST_FIRST = "correlation DESC, peer_code"
+# Up to this many blocks of stocks, an exact search is cheaper than learning cells.
 _MAX_EXACT_BLOCKS = 8
+# These bound what is collected to learn the cells, and what is sent to every task, whatever the size of the market.
 _MAX_CELLS = 8192
 _SAMPLE_PER_CELL = 32
-_CENTRE_PASSES = 5
 _TRIAL_STOCKS = 400
+_CENTRE_PASSES = 5
 
 ship_with_tasks(__name__)
 
@@ -38,22 +40,28 @@ def nearest_peers(series: DataFrame, peers: int = 5, recall: float = 0.92, block
     series = checkpointed(series)
     stocks = series.count()
     if stocks <= _MAX_EXACT_BLOCKS * block_size:
-        blocks = max(math.ceil(stocks / block_size), 1)
-        visits = series.selectExpr(
-            "*", "0 AS cell", "true AS is_home", f"{blocks} AS member_blocks", f"{blocks} AS visitor_blocks"
-        )
+        visits = series.selectExpr("*", "0 AS cell", "true AS is_home")
     else:
         cells = min(math.isqrt(stocks), _MAX_CELLS)
-        sample = series.orderBy(F.xxhash64("stock_code")).limit(cells * max(_SAMPLE_PER_CELL, peers + 1)).toArrow()
+        sample = _sample(series, stocks, cells * max(_SAMPLE_PER_CELL, peers + 1))
         centres = _learn_centres(unit_vectors(sample), cells, min_members=peers + 1)
         probes = _cells_to_search(series, sample.slice(0, _TRIAL_STOCKS), centres, peers, recall)
-        visits = _visits(series, centres, probes, block_size)
-    tiles = _tiles(visits).groupBy("cell", "member_block", "visitor_block")
+        visits = _visits(series, centres, probes)
+    # Ties go to the lower code, so of many identical series only the first few can be anyone's peer.
+    homes = visits.where("is_home").selectExpr("*", "xxhash64(series) AS fingerprint")
+    members = top_per_group(homes, ["fingerprint", "series"], "stock_code", peers + 1, "copy_no")
+    tiles = _tiles(members, visits, block_size).groupBy("cell", "member_block", "visitor_block")
     found = tiles.applyInArrow(lambda tile: _search_tile(tile, peers), _PEERS)
     ranked = top_per_group(found, ["stock_code"], _BEST_FIRST, peers, "peer_rank")
     return ranked.selectExpr("stock_code", "peer_rank", "peer_code", "correlation")
 
 
+def _sample(series: DataFrame, stocks: int, size: int) -> pa.Table:
+    """At most ``size`` series in an order that looks random but is the same in every run."""
+    drawn = series.selectExpr("*", "xxhash64('sample', stock_code) / pow(2, 64) + 0.5 AS draw")
+    return drawn.where(f"draw < {2 * size / stocks}").orderBy("draw").limit(size).toArrow().drop_columns("draw")
+
+
 def _best_matches(visitors: pa.Table, members: pa.Table, peers: int) -> pa.Table:
     """Each visitor's ``peers`` most correlated members other than itself, with those members' further columns."""
     members = members.sort_by("stock_code")
@@ -109,42 +117,36 @@ def _cells_to_search(series: DataFrame, trial: pa.Table, centres: np.ndarray, pe
     return math.ceil(np.quantile(place_of_cell[asker, true_peers["cell"].to_numpy()], recall)) + 1
 
 
-def _visits(series: DataFrame, centres: np.ndarray, probes: int, block_size: int) -> DataFrame:
-    """One row per stock and cell that it searches, with the number of blocks that the cell's load calls for."""
+def _visits(series: DataFrame, centres: np.ndarray, probes: int) -> DataFrame:
+    """One row per stock and ``cell`` that it searches. It is itself a member of the nearest, where ``is_home``."""
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             cells = _nearest_cells(unit_vectors(batch), centres, probes).ravel()
             yield batch.append_column("cells", pa.ListArray.from_arrays(np.arange(0, len(cells) + 1, probes), cells))
 
-    visits = (
+    return (
         checkpointed(series.mapInArrow(assign, "stock_code string, series array<double>, cells array<int>"))
         .selectExpr("stock_code", "series", "posexplode(cells) AS (place, cell)")
         .selectExpr("*", "place = 0 AS is_home")
     )
-    loads = visits.groupBy("cell").agg(
-        *exprs(
-            f"greatest(ceil(count_if(is_home) / {block_size}), 1) AS member_blocks",
-            f"ceil(count(*) / {block_size}) AS visitor_blocks",
-        )
-    )
-    return visits.join(F.broadcast(loads), "cell")
 
 
-def _tiles(visits: DataFrame) -> DataFrame:
-    """Within a cell, brings every block of its visitors together with every block of its members."""
-
-    def spread(rows: DataFrame, role: str, other: str) -> DataFrame:
-        return rows.selectExpr(
-            "cell",
-            f"pmod(xxhash64(stock_code), {role}_blocks) AS {role}_block",
-            f"explode(sequence(0L, {other}_blocks - 1)) AS {other}_block",
-            f"{role == 'member'} AS is_member",
-            "stock_code",
-            "series",
-        )
-
-    return spread(visits.where("is_home"), "member", "visitor").unionByName(spread(visits, "visitor", "member"))
+def _tiles(members: DataFrame, visitors: DataFrame, block_size: int) -> DataFrame:
+    """Cuts each cell's members and visitors into blocks, and brings every block of one to every block of the other."""
+    columns = ("cell", "stock_code", "series")
+    stocks = members.selectExpr(*columns, "true AS is_member").unionByName(
+        visitors.selectExpr(*columns, "false AS is_member")
+    )
+    roles = {"member": "is_member", "visitor": "NOT is_member"}
+    loads = stocks.groupBy("cell").agg(
+        *exprs(*(f"greatest(ceil(count_if({has}) / {block_size}), 1) AS {role}_blocks" for role, has in roles.items()))
+    )
+    tiles = stocks.join(F.broadcast(loads), "cell")
+    for role, has in roles.items():
+        own, every = f"array(pmod(xxhash64(stock_code), {role}_blocks))", f"sequence(0L, {role}_blocks - 1)"
+        tiles = tiles.selectExpr("*", f"explode(if({has}, {own}, {every})) AS {role}_block")
+    return tiles.drop("member_blocks", "visitor_blocks")
 
 
 def _search_tile(tile: pa.Table, peers: int) -> pa.Table:

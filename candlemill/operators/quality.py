@@ -132,7 +132,10 @@ def constraint_audit(contents: Mapping[Table, DataFrame]) -> DataFrame:
 
 
 def orphan_codes(contents: Mapping[Table, DataFrame], stocks: DataFrame) -> DataFrame:
-    """The stock codes in each table that the stock list lacks. Rows are counted first, so the join sees a code once."""
+    """The stock codes in each table that the stock list lacks.
+
+    Rows are counted first, so that the join sees each code once. Spark would move an anti-join before the counting.
+    """
     codes = union_all(
         rows.selectExpr(f"{literal(table.name)} AS table_name", "stock_code") for table, rows in contents.items()
     )

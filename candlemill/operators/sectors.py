@@ -1,7 +1,7 @@
 """Volume-weighted sector bars, and the mapping from industries to sectors that they rest on.
 
 A stock belongs to the sector whose name equals its industry. Every figure here is a sum, so tasks reduce their bars
-to one row per sector and day before anything is shuffled by sector, however large one industry is.
+to one row per industry and day before anything is shuffled by industry, however large one of them is.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from candlemill.functions.numbers import rounded_ratio
 from candlemill.functions.sql import exprs, is_in, literal
 from candlemill.operators.graph import ancestors
+from candlemill.operators.prices import priced
 from candlemill.operators.stocks import classified, industry_sizes
 from candlemill.sources.tables import AMOUNT, PRICES, SECTOR_BARS
 
@@ -64,8 +65,7 @@ def sector_bars(bars: DataFrame, stocks: DataFrame, sectors: DataFrame, stored:
     ``change_pct`` compares the unrounded close with the rounded close of the previous *calendar* day, and is
     therefore null after a weekend. That close is the new one if the day is computed too, else the one in ``stored``.
     """
-    members = classified(stocks).join(sector_of_industry(sectors), "industry")
-    closes = _weighted_bars(bars, members).selectExpr("*", "close_price AS known_close")
+    closes = _weighted_bars(bars, stocks, sector_of_industry(sectors)).selectExpr("*", "close_price AS known_close")
     if stored is not None:
         stored_closes = stored.selectExpr(*SECTOR_BARS.key, "close_price AS stored_close")
         closes = closes.join(stored_closes, list(SECTOR_BARS.key), "full").withColumn(
@@ -87,9 +87,8 @@ def sector_history(bars: DataFrame, stocks: DataFrame, sectors: DataFrame) -> Da
     Unlike :func:`sector_bars`, only bars with a positive close count, a stock counts for every sector that bears its
     industry's name, and ``change_pct`` compares rounded closes with the sector's previous row, however old.
     """
-    members = classified(stocks).join(sectors.selectExpr("sector_name AS industry", "sector_code"), "industry")
     return (
-        _weighted_bars(bars.where("close_price > 0"), members)
+        _weighted_bars(priced(bars), stocks, sectors.selectExpr("sector_name AS industry", "sector_code"))
         .selectExpr("*", f"lag(close_price) {_BY_SECTOR} AS base")
         .selectExpr("*", f"{rounded_ratio('(close_price - base) * 100', 'base', 18)} AS change_pct")
         .selectExpr(*SECTOR_BARS.columns)
@@ -98,9 +97,8 @@ def sector_history(bars: DataFrame, stocks: DataFrame, sectors: DataFrame) -> Da
 
 def industry_volume_report(bars: DataFrame, stocks: DataFrame, sectors: DataFrame) -> DataFrame:
     """Each day's industries ranked by volume, with their weighted close. Unmapped and empty industries are shown."""
-    members = stocks.where("industry IS NOT NULL")
     return (
-        _traded_values(bars, members, "industry")
+        _traded_values(bars, stocks.where("industry IS NOT NULL"))
         .join(sector_of_industry(sectors), "industry", "left")
         .selectExpr(
             "trade_date",
@@ -128,7 +126,7 @@ def sector_tree_rollup(bars: DataFrame, stocks: DataFrame, sectors: DataFrame) -
         .distinct()
     )
     return (
-        _traded_values(bars, classified(stocks), "industry")
+        _traded_values(bars, classified(stocks))
         .join(family_industries, "industry")
         .groupBy("sector_code", "trade_date", "family_size")
         .agg(*exprs("sum(stocks) AS stocks", "sum(volume) AS volume"))
@@ -145,23 +143,22 @@ def industry_table(sectors: DataFrame, run_time: datetime) -> DataFrame:
     return sectors.selectExpr("sector_code AS code", "sector_name AS name", f"{literal(run_time)} AS updated_at")
 
 
-def _traded_values(bars: DataFrame, members: DataFrame, group: str) -> DataFrame:
-    """Per group and day: each price times volume, summed as ``<price>_value``, the volume and the stock count."""
-    traded = bars.where("volume > 0").selectExpr("stock_code", "trade_date", *PRICES, "volume")
+def _traded_values(bars: DataFrame, stocks: DataFrame) -> DataFrame:
+    """Per industry and day: each price times volume, summed as ``<price>_value``, the volume and the stock count."""
     values = (f"sum({price} * volume) AS {price}_value" for price in PRICES)
     return (
-        traded.join(members.selectExpr("stock_code", group), "stock_code")
-        .groupBy(group, "trade_date")
+        bars.where("volume > 0")
+        .join(stocks, "stock_code")
+        .groupBy("industry", "trade_date")
         .agg(*exprs(*values, "sum(volume) AS volume", "count(*) AS stocks"))
     )
 
 
-def _weighted_bars(bars: DataFrame, members: DataFrame) -> DataFrame:
+def _weighted_bars(bars: DataFrame, stocks: DataFrame, sector_codes: DataFrame) -> DataFrame:
     """Weighted prices per sector and day. A null price adds nothing, but its volume still counts.
 
     By the table's convention, ``amount`` repeats the volume and ``trades`` is the number of stocks.
     """
     prices = (f"{rounded_ratio(f'{price}_value', 'volume', 10)} AS {price}" for price in PRICES)
-    return _traded_values(bars, members, "sector_code").selectExpr(
-        "*", *prices, f"try_cast(volume AS {AMOUNT}) AS amount", "stocks AS trades"
-    )
+    sums = _traded_values(bars, classified(stocks)).join(sector_codes, "industry")
+    return sums.selectExpr("*", *prices, f"try_cast(volume AS {AMOUNT}) AS amount", "stocks AS trades")

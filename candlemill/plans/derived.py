@@ -7,6 +7,7 @@ from collections.abc import Collection, Mapping
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from candlemill.functions.sql import is_in
 from candlemill.operators import sectors
@@ -27,6 +28,8 @@ JUNK_SECTOR_CODES = ("10", "17", "98")
 # What a rerun replaces in a stored sector bar. Its amount and trades keep their first values.
 SECTOR_BAR_UPDATES = (*BAR_VALUES, "change_pct")
 
+_INDUSTRIES_TO_LOG = 100
+
 
 def refresh_leaderboards(warehouse: Warehouse, dates: Collection[date] | None = None) -> None:
     """Rank the given dates, or all, and replace their stored lists whole. A list that is now empty is cleared."""
@@ -62,8 +65,9 @@ def refresh_sector_bars(
             rows = sectors.sector_bars(bars, stocks, sector_list)
         mapping = sectors.industry_mapping(stocks, sector_list)
         unmapped = mapping.where("matching_sectors = 0").select("industry", "stocks")
-        _, left_out = run_together(warehouse.spark, lambda: warehouse.overwrite(SECTOR_BARS, rows), unmapped.count)
-    log.info("sector bars refreshed; %d industries match no sector", left_out)
+        largest = unmapped.orderBy(F.desc("stocks"), "industry").limit(_INDUSTRIES_TO_LOG)
+        _, left_out = run_together(warehouse.spark, lambda: warehouse.overwrite(SECTOR_BARS, rows), largest.collect)
+    log.info("sector bars refreshed; largest industries that match no sector, with their stocks: %s", dict(left_out))
     return unmapped
 
 

@@ -34,7 +34,7 @@ def _rate(text: str) -> tuple[str, str]:
     return _number(text, "DECIMAL(10,2)", commas=False)
 
 
-def _judged(feeds: str, texts: str, numbers: Mapping[str, tuple[str, str]], early: str = "", late: str = "") -> str:
+def _checked(feeds: str, texts: str, numbers: Mapping[str, tuple[str, str]], early: str = "", late: str = "") -> str:
     """A query for some feeds' rows with their typed fields and first flaw. ``c`` lists the cells that matter."""
     values = ", ".join(f"{value} AS {name}" for name, (_, value) in numbers.items())
     unread = " OR ".join(f"({name} IS NULL AND {text} NOT IN ('', '-'))" for name, (text, _) in numbers.items())
@@ -77,7 +77,7 @@ def _report_date(text: str) -> str:
     return f"if(regexp_full_match({text}, '[0-9]{{7}}'), try_strptime({spelled}, '%Y%m%d')::DATE, NULL) AS report_date"
 
 
-_QUOTES = _judged(
+_QUOTES = _checked(
     "'TSE_ALL', 'TPEX_ALL'",
     "c[2] AS stock_name, if(feed = 'TSE_ALL', 'TSE', 'TPEx') AS market, request_date AS trade_date",
     {
@@ -86,7 +86,7 @@ _QUOTES = _judged(
     },
     late="WHEN coalesce(close_price, 0) = 0 OR coalesce(volume, 0) <= 0 THEN 'no_trade'",
 )
-_FLOWS = _judged(
+_FLOWS = _checked(
     "'INST_ALL'",
     "request_date AS trade_date",
     {
@@ -94,7 +94,7 @@ _FLOWS = _judged(
         for at, name in enumerate(("foreign_buy", "trust_buy", "dealer_buy", "total"), 2)
     },
 )
-_REVENUE = _judged(
+_REVENUE = _checked(
     "'REVENUE'",
     f"{_report_date('c[2]')}, c[3] AS year_month, c[4] AS stock_name, c[5] AS industry",
     {
@@ -106,7 +106,7 @@ _REVENUE = _judged(
         "revenue_ytd_yoy": _rate("c[11]"),
     },
 )
-_MARGINS = _judged(
+_MARGINS = _checked(
     "'MARGINS'",
     f"{_QUARTER}, {_report_date('c[4]')}, c[5] AS stock_name",
     {
@@ -115,7 +115,7 @@ _MARGINS = _judged(
     },
     early=_BAD_PERIOD,
 )
-_EARNINGS = _judged(
+_EARNINGS = _checked(
     "'EPS'", _QUARTER, {"revenue_abs": _number("c[4]", "DECIMAL(20,2)"), "eps": _rate("c[5]")}, early=_BAD_PERIOD
 )
 _LINE_ITEMS = {
@@ -167,19 +167,19 @@ FEEDS = rf"""
                [if(feed LIKE '%ALL', {_text("cells[place]")}, cells[place]) FOR place IN places] AS c
         FROM (SELECT * EXCLUDE (lines), unnest(lines) AS cells, unnest(range(1, len(lines) + 1)) AS row_no
               FROM sheets)),
-    judged_quotes AS ({_QUOTES}),
-    judged_flows AS ({_FLOWS}),
-    judged_revenue AS ({_REVENUE}),
-    judged_margins AS ({_MARGINS}),
-    judged_earnings AS ({_EARNINGS}),
-    quote_rows AS (SELECT * FROM judged_quotes WHERE reason IS NULL),
+    checked_quotes AS ({_QUOTES}),
+    checked_flows AS ({_FLOWS}),
+    checked_revenue AS ({_REVENUE}),
+    checked_margins AS ({_MARGINS}),
+    checked_earnings AS ({_EARNINGS}),
+    quote_rows AS (SELECT * FROM checked_quotes WHERE reason IS NULL),
     flow_rows AS (
         SELECT * REPLACE (coalesce(foreign_buy, 0) AS foreign_buy, coalesce(trust_buy, 0) AS trust_buy,
                           coalesce(dealer_buy, 0) AS dealer_buy, coalesce(total, 0) AS total)
-        FROM judged_flows WHERE reason IS NULL),
-    revenue_rows AS (SELECT * FROM judged_revenue WHERE reason IS NULL),
-    margin_rows AS (SELECT * FROM judged_margins WHERE reason IS NULL),
-    earnings_rows AS (SELECT * FROM judged_earnings WHERE reason IS NULL),
+        FROM checked_flows WHERE reason IS NULL),
+    revenue_rows AS (SELECT * FROM checked_revenue WHERE reason IS NULL),
+    margin_rows AS (SELECT * FROM checked_margins WHERE reason IS NULL),
+    earnings_rows AS (SELECT * FROM checked_earnings WHERE reason IS NULL),
     last_quotes AS ({last_in_feed_order("quote_rows", "stock_code, trade_date")}),
     last_flows AS ({last_in_feed_order("flow_rows", "stock_code, trade_date")}),
     last_revenue AS ({last_in_feed_order("revenue_rows", "stock_code, year_month")}),

@@ -125,8 +125,8 @@ REJECT_REASONS_SQL = f"""
     FROM payloads ANTI JOIN sheets USING (payload_id) ANTI JOIN statement_answers USING (payload_id)
     UNION ALL
     SELECT payload_id, row_no, feed, reason
-    FROM (FROM judged_quotes UNION ALL BY NAME FROM judged_flows UNION ALL BY NAME FROM judged_revenue
-          UNION ALL BY NAME FROM judged_margins UNION ALL BY NAME FROM judged_earnings)
+    FROM (FROM checked_quotes UNION ALL BY NAME FROM checked_flows UNION ALL BY NAME FROM checked_revenue
+          UNION ALL BY NAME FROM checked_margins UNION ALL BY NAME FROM checked_earnings)
     WHERE reason IS NOT NULL"""
 
 

@@ -79,5 +79,5 @@ def missing_industry_guess(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unusual_bar_detection(spark: SparkSession, data_dir: str, *, threshold: float = 5.0) -> DataFrame:
-    """Every bar scored against its stock's normal behaviour, and judged a feed error, unusual trading or normal."""
+    """Every bar scored against its stock's normal behaviour, and marked a feed error, unusual trading or normal."""
     return anomalies.score_bars(*read(spark, data_dir, BARS, FLOWS, STOCKS), threshold)

@@ -85,7 +85,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute ``rows`` once and keep them on the executors for a block. Lost pieces are computed again."""
     _persist_in_sized_partitions(rows)
     try:
-        rows.write.format("noop").mode("append").save()
+        rows.selectExpr("true").write.format("noop").mode("append").save()
         yield rows
     finally:
         rows.unpersist()

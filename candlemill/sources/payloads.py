@@ -34,6 +34,9 @@ _CONVERSIONS = {
     **{name: number.parse for name, number in NUMBER_FIELDS.items()},
 }
 _DESCRIBE_ANSWER = "concat_ws(': ', coalesce('status ' || CAST(http_status AS string), 'no answer'), body)"
+_SHAPE_FLAW = f"""CASE WHEN bad_answer IS NOT NULL THEN 'bad_payload'
+                       WHEN cells IS NULL OR size(cells) < width THEN 'short_row'
+                       WHEN {matches("stock_code", "[0-9]{4}")} IS NOT TRUE THEN 'bad_code' END"""
 
 
 def from_feeds(feeds: Sequence[Feed]) -> str:
@@ -64,37 +67,20 @@ def parse_payloads(payloads: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
 
 def parse_bodies(payloads: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """One row per feed row: its origin, ``row_no`` from 1, the feeds' typed fields, ``reason`` and ``detail``."""
-    fields = list(dict.fromkeys(name for feed in feeds for name in feed.cells))
-
-    def text_of(name: str) -> str:
-        return _trimmed(f"get(cells, at_{name})", [feed for feed in feeds if name in feed.cells])
-
-    def read(name: str) -> str:
-        # Most rows of a full-market answer are other instruments; their remaining cells are never looked at.
-        value = _CONVERSIONS[name]("text") if name in _CONVERSIONS else "text"
-        cell = let("text", text_of(name), struct(f"{value} AS value", f"{is_filled('text')} AS is_filled"))
-        return f"if(flaw IS NULL, {cell}, NULL) AS {name}"
-
-    shape_flaw = f"""CASE WHEN answer IS NOT NULL THEN 'bad_payload'
-                          WHEN cells IS NULL OR size(cells) < width THEN 'short_row'
-                          WHEN {matches("stock_code", "[0-9]{4}")} IS NOT TRUE THEN 'bad_code' END"""
-    others = [name for name in fields if name != "stock_code"]
+    fields = list(dict.fromkeys(name for feed in feeds for name in feed.cells if name != "stock_code"))
     return (
-        payloads.selectExpr("*", f"{_sheet(feeds, fields)} AS sheet")
-        .selectExpr(*_ORIGIN, f"if(sheet IS NULL, {_DESCRIBE_ANSWER}, NULL) AS answer", "sheet.*")
-        .selectExpr("*", "posexplode_outer(rows) AS (position, cells)")
-        .where("position IS NOT NULL OR answer IS NOT NULL")
-        .selectExpr("*", f"{text_of('stock_code')} AS stock_code")
-        .selectExpr("*", f"{shape_flaw} AS flaw")
-        .selectExpr("*", *map(read, others))
+        _split_into_rows(payloads, feeds, ["stock_code", *fields])
+        .selectExpr("*", f"{_trimmed('get(cells, at_stock_code)', 'stock_code', feeds)} AS stock_code")
+        .selectExpr("*", f"{_SHAPE_FLAW} AS flaw")
+        .selectExpr("*", *(f"{_value(name, feeds)} AS {name}" for name in fields))
         .selectExpr("*", f"coalesce(flaw, {_value_flaw(feeds, fields)}) AS reason")
         .selectExpr(
             *_ORIGIN,
             "coalesce(position + 1, 0) AS row_no",
             "stock_code",
-            *(f"{name}.value AS {name}" for name in others),
+            *fields,
             "reason",
-            "if(reason IS NULL, NULL, coalesce(answer, array_join(cells, '|', ''), 'null')) AS detail",
+            "if(reason IS NULL, NULL, coalesce(bad_answer, array_join(cells, '|', ''), 'null')) AS detail",
         )
     )
 
@@ -119,12 +105,23 @@ def unusable_payloads(payloads: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     )
 
 
+def _split_into_rows(payloads: DataFrame, feeds: Sequence[Feed], fields: Sequence[str]) -> DataFrame:
+    """The ``cells`` of each feed row beside its payload's sheet, or one row with a ``bad_answer`` if there is none."""
+    return (
+        payloads.selectExpr("*", f"{_sheet(feeds, fields)} AS sheet")
+        .selectExpr(*_ORIGIN, f"if(sheet IS NULL, {_DESCRIBE_ANSWER}, NULL) AS bad_answer", "sheet.*")
+        .selectExpr("*", "posexplode_outer(rows) AS (position, cells)")
+        .where("position IS NOT NULL OR bad_answer IS NOT NULL")
+    )
+
+
 def _sheet(feeds: Sequence[Feed], fields: Sequence[str]) -> str:
     """A usable payload's ``rows``, the ``width`` that each needs and the position ``at_<field>``; else null."""
     return "CASE " + " ".join(f"WHEN {was_answered(feed)} THEN {_feed_sheet(feed, fields)}" for feed in feeds) + " END"
 
 
 def _feed_sheet(feed: Feed, fields: Sequence[str]) -> str:
+    """One feed's sheet. Positions are fixed, or looked up in each body's own header."""
     named = {
         name: f"CAST(array_position(header, {literal(place)}) AS int) - 1"
         for name, place in feed.cells.items()
@@ -147,23 +144,43 @@ def _feed_sheet(feed: Feed, fields: Sequence[str]) -> str:
     return let("grid", feed.grid, let("header", header, sheet(has_form, "slice(grid, 2, size(grid))", width)))
 
 
-def _trimmed(cell: str, feeds: Sequence[Feed]) -> str:
-    """The text of a cell that comes from one of the feeds."""
-    csv_feeds = [feed for feed in feeds if feed.is_csv]
-    if not csv_feeds:
+def _trimmed(cell: str, field: str, feeds: Sequence[Feed]) -> str:
+    """The text of a field's cell, cleaned as its feed's format requires."""
+    sources = [feed for feed in feeds if field in feed.cells]
+    csv_sources = [feed for feed in sources if feed.is_csv]
+    if not csv_sources:
         return trim_space(cell)
-    if len(csv_feeds) == len(feeds):
+    if csv_sources == sources:
         return csv_text(cell)
-    return f"if({from_feeds(csv_feeds)}, {csv_text(cell)}, {trim_space(cell)})"
+    return f"if({from_feeds(csv_sources)}, {csv_text(cell)}, {trim_space(cell)})"
+
+
+def _from_cell(field: str, result: str) -> str:
+    """An expression over a field's ``cell``; null if the row's feed lacks the field or the row is already flawed.
+
+    Most rows of a full-market answer are other instruments, so most cells are never looked at. Binding the cell also
+    keeps Spark from generating one method for all fields, which would be too large for the JVM to compile.
+    """
+    return f"if(flaw IS NULL AND at_{field} IS NOT NULL, {let('cell', f'get(cells, at_{field})', result)}, NULL)"
+
+
+def _value(field: str, feeds: Sequence[Feed]) -> str:
+    """A field's typed value. Trimming is slow and seldom needed, so a cell is first tried as it stands."""
+    text = _trimmed("cell", field, feeds)
+    convert = _CONVERSIONS.get(field)
+    return _from_cell(field, f"coalesce({convert('cell')}, {convert(text)})" if convert else text)
 
 
 def _value_flaw(feeds: Sequence[Feed], fields: Sequence[str]) -> str:
-    """The first flaw that a row's converted fields show."""
+    """The first flaw that a row's typed fields show."""
+
+    def is_malformed(field: str) -> str:
+        return f"{field} IS NULL AND {_from_cell(field, is_filled(_trimmed('cell', field, feeds)))}"
+
     flaws = {}
     if quarterly := [feed for feed in feeds if "fiscal_quarter" in feed.cells]:
-        flaws["bad_period"] = f"{from_feeds(quarterly)} AND (fiscal_year.value IS NULL OR fiscal_quarter.value IS NULL)"
-    numbers = [name for name in fields if name in NUMBER_FIELDS]
-    flaws["bad_number"] = " OR ".join(f"{name}.is_filled AND {name}.value IS NULL" for name in numbers)
+        flaws["bad_period"] = f"{from_feeds(quarterly)} AND (fiscal_year IS NULL OR fiscal_quarter IS NULL)"
+    flaws["bad_number"] = " OR ".join(is_malformed(field) for field in fields if field in NUMBER_FIELDS)
     if quotes := [feed for feed in feeds if "close_price" in feed.cells]:
-        flaws["no_trade"] = f"{from_feeds(quotes)} AND (close_price.value <> 0 AND volume.value > 0) IS NOT TRUE"
+        flaws["no_trade"] = f"{from_feeds(quotes)} AND (close_price <> 0 AND volume > 0) IS NOT TRUE"
     return "CASE " + " ".join(f"WHEN {test} THEN '{reason}'" for reason, test in flaws.items()) + " END"

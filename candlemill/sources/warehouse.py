@@ -17,6 +17,7 @@ from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from copy import deepcopy
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -108,9 +109,11 @@ class Warehouse:
         self._change(table, lambda files: files.replacing(replaced, written))
 
     def compact(self, table: Table) -> None:
-        """Rewrite a table that many small appends have scattered over many folders."""
+        """Rewrite what many small appends have scattered over many folders. The seed stays where it is."""
         with self.transaction():
-            self.overwrite(table, self.read(table).hint("rebalance"))
+            if folders := self._files(table).folders:
+                written = self._write(table, self._scan(table, folders).hint("rebalance"))
+                self._change(table, lambda files: replace(files, folders=written))
 
     def unused_folders(self, table: Table) -> list[str]:
         """The table's folders that are superseded or left by stopped runs. Expire them while no job is running."""
@@ -182,7 +185,8 @@ class Warehouse:
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
         """Write to a new folder and return what to list in the commit: it, or its period folders.
 
-        Rebalancing gives a small period one file, and splits one that holds a large share of the rows.
+        Rebalancing gives a small period one file, and splits one that holds a large share of the rows. Sorting
+        lets a lookup of one stock skip most of each file.
         """
         folder = f"write=w{uuid.uuid4().hex}"
         path = f"{self.root}/{table.name}/{folder}"
@@ -192,7 +196,9 @@ class Warehouse:
             return [folder]
         column = table.partitioning.column
         rows = rows.withColumn(column, F.expr(table.partitioning.expression))
-        rows.hint("rebalance", column).write.partitionBy(column).parquet(path)
+        rows.hint(
+            "rebalance", column
+        ).sortWithinPartitions(column, table.key[0]).write.partitionBy(column).parquet(path)
         return [f"{folder}/{name}" for name in Folder(self.spark, path).names(f"{column}=*")]
 
 

@@ -80,7 +80,7 @@ def complete_pairs(sides: DataFrame) -> DataFrame:
 def feed_health(payloads: DataFrame) -> DataFrame:
     """Per feed and day of fetching, how its payloads ended, and whether none was usable. Works on streams too.
 
-    Bodies are judged before anything is shuffled, so as a stream this holds just one id per payload as state.
+    Bodies are checked before anything is shuffled, so as a stream this holds just one id per payload as state.
     """
     outcome = f"""CASE WHEN http_status IS NULL THEN 'no_answer' WHEN http_status <> 200 THEN 'http_errors'
                        WHEN {is_usable(ALL_FEEDS)} THEN 'usable' ELSE 'bad_bodies' END"""

@@ -102,7 +102,7 @@ def _revenue(pick: Random) -> Iterator[dict]:
             revenue = pick.choice([None, 0, -800, 0.01, 800, 801, 1000, 1000, 1000, "999999999999999999.99"])
             growth = pick.choice([None, 0, -1, 5, 5, 5])
             row = {"year_month": month, "revenue": revenue, "revenue_yoy": growth, "created_at": _moment(pick)}
-            yield {"stock_code": code, **row}
+            yield {"stock_code": code, "revenue_last_month": 1000 if growth else revenue, **row}
 
 
 def _quarters(pick: Random) -> Iterator[dict]:

@@ -155,6 +155,16 @@ def test_a_report_is_known_from_the_day_after_it_was_stored(spark):
     assert values(known, "trade_date", "year_month") == [(FRI, None), (MON, "11211"), (TUE, "11212"), (WED, "11212")]
 
 
+def test_price_earnings_needs_the_four_newest_quarters_and_a_profit(spark):
+    periods = [(2024, "Q3"), (2024, "Q4"), (2025, "Q1"), (2025, "Q2"), (2025, "Q3")]
+    earnings = {"whole": [9.0, 1.0, 1.0, 1.0, 2.0], "hole": [1.0, 1.0, None, 1.0, 1.0], "loss": [9.0, *[-1.0] * 4]}
+    rows = [(code, *period, eps) for code in earnings for period, eps in zip(periods, earnings[code], strict=True)]
+    quarters = spark.createDataFrame(rows, "stock_code string, fiscal_year int, fiscal_quarter string, eps double")
+    bars = bars_of(spark, *(row for code in earnings for row in history(code, [50, 0])))
+    ratios = fundamentals.price_earnings(quarters, bars)
+    assert values(ratios, "stock_code", "trailing_eps", "price_earnings") == [("loss", -4, None), ("whole", 5, 10)]
+
+
 def test_the_constraint_audit_finds_planted_violations(spark):
     entries = [
         ("gainer", 1, "a"), ("gainer", 1, "b"), ("gainer", 51, "a"), ("winner", 2, "c" * 21), ("loser", None, "d")
