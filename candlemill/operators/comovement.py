@@ -3,7 +3,7 @@
 The links must be exact, and in fifty dimensions no index rules pairs out more cheaply than a matrix product tests
 them. So an industry is cut into blocks of bounded size and each two blocks meet in one product, in a task of their
 own. Pairs never become rows: a task reports just one row per linked stock, with its link count and the lowest stock
-that it is connected to there. Even thousands of identical series therefore cost no more than unrelated ones.
+that it is connected to there. Thousands of identical series therefore cost little more than unrelated ones.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.operators.graph import connected_components
-from candlemill.operators.series import BLOCK_SIZE, unit_vectors
+from candlemill.operators.series import BLOCK_SIZE, product_strips, vectors_of, with_vectors
 from candlemill.operators.stocks import classified
 from candlemill.session import checkpointed, ship_with_tasks
 
@@ -28,7 +28,7 @@ def comovement_clusters(
 
     Two stocks are linked if they share an industry and their series correlate at ``threshold`` or more.
     """
-    members = checkpointed(series.join(classified(stocks), "stock_code"))
+    members = checkpointed(with_vectors(series.join(classified(stocks), "stock_code")))
     linked = checkpointed(
         _tiles(members, block_size)
         .groupBy("industry", "low_block", "high_block")
@@ -61,33 +61,43 @@ def _tiles(members: DataFrame, block_size: int) -> DataFrame:
             "greatest(block, partner) AS high_block",
             "block",
             "stock_code",
-            "series",
+            "vector",
         )
     )
 
 
 def _link_tile(tile: pa.Table, threshold: float) -> pa.Table:
+    """Links the stocks of a tile's two blocks, or of its one block with each other."""
     tile = tile.sort_by("stock_code")
-    vectors, block = unit_vectors(tile), tile["block"].to_numpy()
+    vectors, block = vectors_of(tile), tile["block"].to_numpy()
     low_block, high_block = tile["low_block"][0].as_py(), tile["high_block"][0].as_py()
     low, high = np.flatnonzero(block == low_block), np.flatnonzero(block == high_block)
-    is_link = vectors[low] @ vectors[high].T >= threshold
-    rows, columns = np.nonzero(np.triu(is_link, 1) if low_block == high_block else is_link)
-    ends = np.stack([low[rows], high[columns]])
-    links = np.bincount(ends.ravel(), minlength=tile.num_rows)
-    lowest = _lowest_connected(tile.num_rows, ends)
+    is_link = np.empty((len(low), len(high)), dtype=bool)
+    for strip, scores in product_strips(vectors[low], vectors[high]):
+        is_link[strip] = scores >= threshold
+    if low_block == high_block:
+        np.fill_diagonal(is_link, False)
+    links = np.zeros(tile.num_rows, dtype=np.int64)
+    links[low], links[high] = is_link.sum(axis=1, dtype=np.int32), is_link.sum(axis=0, dtype=np.int32)
+    rows, columns = links[low] > 0, links[high] > 0
+    lowest = _lowest_connected(tile.num_rows, is_link[rows].compress(columns, axis=1), low[rows], high[columns])
     linked = np.flatnonzero(links)
     codes = tile["stock_code"]
     return pa.table({"stock_code": codes.take(linked), "lowest": codes.take(lowest[linked]), "links": links[linked]})
 
 
-def _lowest_connected(nodes: int, ends: np.ndarray) -> np.ndarray:
-    """For each of a tile's nodes, the lowest one connected to it by the edges whose two ``ends`` are given."""
-    lowest = np.arange(nodes)
-    while ends.size:
-        np.minimum.at(lowest, ends.max(axis=0), ends.min(axis=0))
+def _lowest_connected(nodes: int, is_link: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """For each of a tile's nodes, the lowest one connected to it. ``rows`` and ``columns`` name the matrix's nodes.
+
+    Each pass follows just one link per node that still leaves its component, so dense links are never listed.
+    """
+    lowest = np.arange(nodes, dtype=np.int32)
+    while is_link.any():
+        leaving = np.concatenate([is_link.any(axis=1), is_link.any(axis=0)])
+        starts = lowest[np.concatenate([rows, columns])[leaving]]
+        ends = lowest[np.concatenate([columns[is_link.argmax(axis=1)], rows[is_link.argmax(axis=0)]])[leaving]]
+        np.minimum.at(lowest, np.maximum(starts, ends), np.minimum(starts, ends))
         while not np.array_equal(lowest, lowest[lowest]):
             lowest = lowest[lowest]
-        ends = lowest[ends]
-        ends = ends[:, ends[0] != ends[1]]
+        is_link = is_link & (lowest[rows, None] != lowest[columns])
     return lowest

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.sql import exprs
 from candlemill.operators.ranking import top_per_group
-from candlemill.operators.series import BLOCK_SIZE, unit_vectors
+from candlemill.operators.series import BLOCK_SIZE, product_strips, vectors_of, with_vectors
 from candlemill.session import checkpointed, ship_with_tasks
 
 _PEERS = "stock_code string, peer_code string, correlation double"
@@ -27,8 +27,8 @@ _BEST_FIRST = "correlation DESC, peer_code"
 # Up to this many blocks of stocks, an exact search is cheaper than learning cells.
 _MAX_EXACT_BLOCKS = 8
 # These bound what is collected to learn the cells, and what is sent to every task, whatever the size of the market.
-_MAX_CELLS = 8192
-_SAMPLE_PER_CELL = 32
+_MAX_CELLS = 4096
+_SAMPLE_PER_CELL = 64
 _TRIAL_STOCKS = 400
 _CENTRE_PASSES = 5
 
@@ -37,57 +37,59 @@ ship_with_tasks(__name__)
 
 def nearest_peers(series: DataFrame, peers: int = 5, recall: float = 0.92, block_size: int = BLOCK_SIZE) -> DataFrame:
     """``peers`` ranked rows per stock with exact correlations, about ``recall`` of them among its true best."""
-    series = checkpointed(series)
+    series = checkpointed(with_vectors(series))
     stocks = series.count()
     if stocks <= _MAX_EXACT_BLOCKS * block_size:
         visits = series.selectExpr("*", "0 AS cell", "true AS is_home")
     else:
-        cells = min(math.isqrt(stocks), _MAX_CELLS)
-        sample = _sample(series, stocks, cells * max(_SAMPLE_PER_CELL, peers + 1))
-        centres = _learn_centres(unit_vectors(sample), cells, min_members=peers + 1)
-        probes = _cells_to_search(series, sample.slice(0, _TRIAL_STOCKS), centres, peers, recall)
+        # Sending a stock to a cell costs as much as comparing it with thousands, so cells are as large as blocks.
+        cells = min(stocks // block_size, _MAX_CELLS)
+        sample = _sample(series, stocks, cells * max(_SAMPLE_PER_CELL, peers + 1), purpose="centres")
+        centres = _learn_centres(vectors_of(sample), cells, min_members=peers + 1)
+        trial = _sample(series, stocks, _TRIAL_STOCKS, purpose="trial")
+        probes = _cells_to_search(series, trial, centres, peers, recall)
         visits = _visits(series, centres, probes)
     # Ties go to the lower code, so of many identical series only the first few can be anyone's peer.
-    homes = visits.where("is_home").selectExpr("*", "xxhash64(series) AS fingerprint")
-    members = top_per_group(homes, ["fingerprint", "series"], "stock_code", peers + 1, "copy_no")
+    homes = visits.where("is_home").selectExpr("*", "xxhash64(vector) AS fingerprint")
+    members = top_per_group(homes, ["fingerprint", "vector"], "stock_code", peers + 1, "copy_no")
     tiles = _tiles(members, visits, block_size).groupBy("cell", "member_block", "visitor_block")
     found = tiles.applyInArrow(lambda tile: _search_tile(tile, peers), _PEERS)
     ranked = top_per_group(found, ["stock_code"], _BEST_FIRST, peers, "peer_rank")
     return ranked.selectExpr("stock_code", "peer_rank", "peer_code", "correlation")
 
 
-def _sample(series: DataFrame, stocks: int, size: int) -> pa.Table:
-    """At most ``size`` series in an order that looks random but is the same in every run."""
-    drawn = series.selectExpr("*", "xxhash64('sample', stock_code) / pow(2, 64) + 0.5 AS draw")
+def _sample(series: DataFrame, stocks: int, size: int, purpose: str) -> pa.Table:
+    """At most ``size`` series drawn as if at random, but the same in every run for the same ``purpose``."""
+    drawn = series.selectExpr("*", f"xxhash64('{purpose}', stock_code) / pow(2, 64) + 0.5 AS draw")
     return drawn.where(f"draw < {2 * size / stocks}").orderBy("draw").limit(size).toArrow().drop_columns("draw")
 
 
 def _best_matches(visitors: pa.Table, members: pa.Table, peers: int) -> pa.Table:
     """Each visitor's ``peers`` most correlated members other than itself, with those members' further columns."""
     members = members.sort_by("stock_code")
-    scores = unit_vectors(visitors) @ unit_vectors(members).T
     own = pc.index_in(visitors["stock_code"], members["stock_code"]).fill_null(-1).to_numpy()
-    scores[np.flatnonzero(own >= 0), own[own >= 0]] = -np.inf
-    described = members.drop_columns("series").rename_columns({"stock_code": "peer_code"})
-    everyone = np.arange(visitors.num_rows)
-    matches = []
-    for _ in range(peers):
-        best = scores.argmax(axis=1)
-        # Rounding makes equal series tie exactly, whichever tile scored them.
-        correlation = scores[everyone, best].round(12)
-        scores[everyone, best] = -np.inf
-        match = described.take(best).add_column(0, "stock_code", visitors["stock_code"])
-        matches.append(match.append_column("correlation", [correlation]).filter(np.isfinite(correlation)))
-    return pa.concat_tables(matches)
+    best, correlation = np.empty((visitors.num_rows, peers), dtype=int), np.empty((visitors.num_rows, peers))
+    for rows, scores in product_strips(vectors_of(visitors), vectors_of(members)):
+        row = np.arange(len(scores))
+        is_member = own[rows] >= 0
+        scores[row[is_member], own[rows][is_member]] = -np.inf
+        for rank in range(peers):
+            best[rows, rank] = column = scores.argmax(axis=1)
+            correlation[rows, rank] = scores[row, column]
+            scores[row, column] = -np.inf
+    found = np.isfinite(correlation)
+    matches = members.drop_columns("vector").rename_columns({"stock_code": "peer_code"}).take(best[found])
+    matches = matches.add_column(0, "stock_code", visitors["stock_code"].take(np.nonzero(found)[0]))
+    # Rounding makes equal series tie exactly, whichever tile scored them.
+    return matches.append_column("correlation", [correlation[found].round(12)])
 
 
 def _nearest_cells(vectors: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
     """Each vector's ``count`` nearest cells, its home cell first."""
-    nearest = []
-    for start in range(0, len(vectors), BLOCK_SIZE):
-        distances = -(vectors[start : start + BLOCK_SIZE] @ centres.T)
-        nearest.append(np.argpartition(distances, (0, count - 1), axis=1)[:, :count].astype(np.int32))
-    return np.concatenate(nearest)
+    nearest = np.empty((len(vectors), count), dtype=np.int32)
+    for rows, scores in product_strips(vectors, centres):
+        nearest[rows] = np.argpartition(-scores, (0, count - 1), axis=1)[:, :count]
+    return nearest
 
 
 def _learn_centres(sample: np.ndarray, cells: int, min_members: int) -> np.ndarray:
@@ -107,13 +109,13 @@ def _cells_to_search(series: DataFrame, trial: pa.Table, centres: np.ndarray, pe
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            homes = _nearest_cells(unit_vectors(batch), centres, 1)[:, 0]
+            homes = _nearest_cells(vectors_of(batch), centres, 1)[:, 0]
             yield from _best_matches(trial, pa.table(batch).append_column("cell", [homes]), peers).to_batches()
 
     found = series.mapInArrow(search, "stock_code string, peer_code string, cell int, correlation double")
     true_peers = top_per_group(found, ["stock_code"], _BEST_FIRST, peers, "peer_rank").toArrow()
     asker = pc.index_in(true_peers["stock_code"], trial["stock_code"]).to_numpy()
-    place_of_cell = np.argsort(-(unit_vectors(trial) @ centres.T), axis=1).argsort(axis=1)
+    place_of_cell = np.argsort(-(vectors_of(trial) @ centres.T), axis=1).argsort(axis=1)
     return math.ceil(np.quantile(place_of_cell[asker, true_peers["cell"].to_numpy()], recall)) + 1
 
 
@@ -122,19 +124,19 @@ def _visits(series: DataFrame, centres: np.ndarray, probes: int) -> DataFrame:
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            cells = _nearest_cells(unit_vectors(batch), centres, probes).ravel()
+            cells = _nearest_cells(vectors_of(batch), centres, probes).ravel()
             yield batch.append_column("cells", pa.ListArray.from_arrays(np.arange(0, len(cells) + 1, probes), cells))
 
     return (
-        checkpointed(series.mapInArrow(assign, "stock_code string, series array<double>, cells array<int>"))
-        .selectExpr("stock_code", "series", "posexplode(cells) AS (place, cell)")
+        checkpointed(series.mapInArrow(assign, "stock_code string, vector binary, cells array<int>"))
+        .selectExpr("stock_code", "vector", "posexplode(cells) AS (place, cell)")
         .selectExpr("*", "place = 0 AS is_home")
     )
 
 
 def _tiles(members: DataFrame, visitors: DataFrame, block_size: int) -> DataFrame:
     """Cuts each cell's members and visitors into blocks, and brings every block of one to every block of the other."""
-    columns = ("cell", "stock_code", "series")
+    columns = ("cell", "stock_code", "vector")
     stocks = members.selectExpr(*columns, "true AS is_member").unionByName(
         visitors.selectExpr(*columns, "false AS is_member")
     )
@@ -150,7 +152,7 @@ def _tiles(members: DataFrame, visitors: DataFrame, block_size: int) -> DataFram
 
 
 def _search_tile(tile: pa.Table, peers: int) -> pa.Table:
-    stocks = tile.select(["stock_code", "series"])
+    stocks = tile.select(["stock_code", "vector"])
     members, visitors = stocks.filter(tile["is_member"]), stocks.filter(pc.invert(tile["is_member"]))
     if members.num_rows and visitors.num_rows:
         return _best_matches(visitors, members, peers)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,8 +14,10 @@ from candlemill.operators.prices import DAILY_LIMIT, closes_for, daily_returns
 from candlemill.operators.trading_days import dates_of
 from candlemill.session import ship_with_tasks
 
-# Series are compared in blocks of about this many, so a task's correlation matrix takes about 32 MB.
-BLOCK_SIZE = 2048
+# A task compares two blocks of about this many series. Larger blocks mean fewer copies in the shuffle.
+BLOCK_SIZE = 4096
+
+_ROWS_PER_STRIP = 128
 
 ship_with_tasks(__name__)
 
@@ -39,8 +42,28 @@ def return_series(bars: DataFrame, days: int = 50, min_returns: int = 30) -> Dat
     )
 
 
-def unit_vectors(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-    """The ``series`` of at least one row, centred and scaled so that a dot product is a Pearson correlation."""
-    series = pc.list_flatten(rows["series"]).to_numpy().reshape(rows.num_rows, -1)
-    centred = series - series.mean(axis=1, keepdims=True)
-    return centred / np.linalg.norm(centred, axis=1, keepdims=True)
+def with_vectors(series: DataFrame) -> DataFrame:
+    """The rows with each ``series`` replaced by a ``vector``, whose dot product with another is their correlation.
+
+    Vectors are packed as bytes, which cross shuffles and Arrow several times faster than arrays of doubles.
+    """
+    return series.withColumn("vector", F.arrow_udf(_pack, "binary")("series")).drop("series")
+
+
+def vectors_of(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    """The vectors of at least one row, as a matrix."""
+    return np.frombuffer(b"".join(rows["vector"].to_numpy(zero_copy_only=False))).reshape(rows.num_rows, -1)
+
+
+def product_strips(left: np.ndarray, right: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """The dot products of two sets of vectors, a few rows of ``left`` at a time so that they stay in the cache."""
+    for start in range(0, len(left), _ROWS_PER_STRIP):
+        rows = slice(start, start + _ROWS_PER_STRIP)
+        yield rows, left[rows] @ right.T
+
+
+def _pack(series: pa.Array) -> pa.Array:
+    returns = series.flatten().to_numpy().reshape(len(series), -1)
+    centred = returns - returns.mean(axis=1, keepdims=True)
+    unit = centred / np.linalg.norm(centred, axis=1, keepdims=True)
+    return pa.array([vector.tobytes() for vector in unit], pa.binary())

@@ -76,6 +76,12 @@ def test_clusters_span_blocks_and_survive_a_third_of_the_stocks_being_copies(spa
     ]
 
 
+def test_clusters_are_right_even_if_some_blocks_are_empty(spark):
+    codes, rows = series_frame(spark, np.tile(np.arange(50.0), (6, 1)))
+    clusters = comovement_clusters(rows, stocks_of(spark, *(stock(code, "Steel") for code in codes)), block_size=1)
+    assert values(clusters) == [(code, codes[0], 6, 5) for code in codes]
+
+
 @pytest.mark.parametrize(("block_size", "least_share"), [(512, 1.0), (64, 0.85)], ids=["exact", "by cells"])
 def test_peers_are_found_among_groups_noise_and_copies(spark, block_size, least_share):
     random = np.random.default_rng(8)
