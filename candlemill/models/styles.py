@@ -54,20 +54,23 @@ def style_features(bars: DataFrame, min_bars: int = 30) -> DataFrame:
 def cluster_styles(bars: DataFrame, styles: int = 5, starts: int = 3) -> Styles:
     """Cluster the standardised features. K-means can stall in a poor optimum, so the best of several starts wins."""
     features = checkpointed(style_features(bars))
+    stocks = _with_style(features, styles, starts)
+    means = (f"avg({name}) AS {name}" for name in FEATURES)
+    centres = sorted(stocks.groupBy("style_id").agg(*exprs(*means, "count(*) AS stocks")).collect())
+    log.info("styles: %s", centres)
+    return Styles(stocks, centres)
+
+
+def _with_style(features: DataFrame, styles: int, starts: int) -> DataFrame:
     scales = features.agg(*exprs(*map(_mean_and_scale, FEATURES))).first()
-    if scales[0].mean is None:
-        return Styles(features.selectExpr("*", "0 AS style_id"), [])
+    if not any(feature.scale for feature in scales):
+        # K-means cannot start without two different points.
+        return features.selectExpr("*", "0 AS style_id")
     standardised = ", ".join(f"({name} - {scales[name].mean}D) * {scales[name].scale}D" for name in FEATURES)
     points = features.withColumn("features", array_to_vector(F.expr(f"array({standardised})")))
     attempts = (KMeans(k=styles, seed=seed, tol=0.02, predictionCol="style_id") for seed in range(starts))
-    models = run_together(bars.sparkSession, *(partial(attempt.fit, points) for attempt in attempts))
-    stocks = min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
-    summary = stocks.groupBy("style_id").agg(
-        *exprs(*(f"avg({name}) AS {name}" for name in FEATURES), "count(*) AS stocks")
-    )
-    centres = sorted(summary.collect())
-    log.info("styles: %s", centres)
-    return Styles(stocks, centres)
+    models = run_together(features.sparkSession, *(partial(attempt.fit, points) for attempt in attempts))
+    return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
 
 
 def _mean_and_scale(name: str) -> str:

@@ -107,6 +107,18 @@ def test_styles_are_nearly_as_tight_as_the_best_of_ten_full_runs(spark, sample_d
     assert len(found.centres) == 5
 
 
+@pytest.mark.parametrize(("levels", "sizes"), [([5], [1]), ([5, 5], [2]), ([5, 5, 9], [1, 2])])
+def test_there_are_no_more_styles_than_different_stocks(spark, levels, sizes):
+    bars = bars_of(spark, *(row for code, level in enumerate(levels) for row in history(str(code), [level] * 30)))
+    assert sorted(centre.stocks for centre in styles.cluster_styles(bars).centres) == sizes
+
+
+def test_industries_that_never_move_have_factors_without_a_variance_share(spark):
+    bars = bars_of(spark, *history("a", [5] * 61), *history("b", [7] * 61))
+    found = factors.industry_factors(bars, stocks_of(spark, stock("a", "Steel"), stock("b", "Glass")))
+    assert values(found, "factor_no", "variance_share") == [(1, None), (1, None), (2, None), (2, None)]
+
+
 def test_factors_equal_the_eigenvectors_of_the_covariance(spark, sample_dir):
     sql = f"""SELECT industry, trade_date, avg(capped) AS move
               FROM {parts.changes()} JOIN stock_basic USING (stock_code)
