@@ -42,6 +42,7 @@ def _command(name: str, *options: Option) -> Callable[[Handler], Handler]:
     return register
 
 
+_PAIRS = {"type": lambda text: text.partition("=")[::2], "action": "append", "default": [], "metavar": "NAME=VALUE"}
 _DRY_RUN = _option("--dry-run", "show what would be loaded and write nothing", action="store_true")
 _ONE_DATE = _day("--date", "only this date (default: all)")
 _LANDING = (_option("kind", "which answers", choices=["quotes", "revenue"]), _option("folder", "the landing folder"))
@@ -209,13 +210,12 @@ def _stream(warehouse: Warehouse, args: Namespace) -> None:
 @_command(
     "query",
     _option("name", f"one of {', '.join(QUERIES)}", choices=list(QUERIES), metavar="name"),
-    _option("--set", "an argument of the query, like days=60", action="append", default=[], metavar="NAME=VALUE"),
+    _option("--set", "an argument of the query, like days=60; may be repeated", **_PAIRS),
     _option("--stock", "only this stock's rows; may be repeated", action="append"),
 )
 def _query(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Run a ready-made query. A job run this way is a trial that leaves the tables unchanged."""
-    settings = dict(setting.split("=", 1) for setting in args.set)
-    rows = run_query(args.name, warehouse.spark, warehouse.root, args.now, settings)
+    rows = run_query(args.name, warehouse.spark, warehouse.root, args.now, dict(args.set))
     return rows.where(is_in("stock_code", args.stock)) if args.stock else rows
 
 
@@ -250,7 +250,8 @@ def build_parser() -> ArgumentParser:
     """The parser for all commands."""
     shared = ArgumentParser(add_help=False)
     shared.add_argument("warehouse", help="the warehouse's folder")
-    shared.add_argument("--master", help="the Spark master, if not set by spark-submit")
+    shared.add_argument("--master", help="the Spark master, if not the configured one")
+    shared.add_argument("--conf", help="a Spark setting; may be repeated", **_PAIRS)
     shared.add_argument("--now", type=datetime.fromisoformat, default=datetime.now(), help="the time to run as of")
     shared.add_argument("--output", help="write the result to this new folder as Parquet instead of showing it")
     shared.add_argument("--show", type=int, default=50, help="the number of result rows to show")
@@ -270,7 +271,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("candlemill").setLevel(logging.INFO)
-    spark = build_session(args.master)
+    spark = build_session(args.master, dict(args.conf))
     warehouse = Warehouse(spark, args.warehouse, args.seed) if args.seed else open_tables(spark, args.warehouse)
     if not isinstance(warehouse, Warehouse):
         raise SystemExit(f"there is no warehouse at {args.warehouse}; start one with the init command")

@@ -21,28 +21,35 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _RESIZE_CACHED_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 _CHANGING_SETTING = threading.Lock()
-_SESSION_DEFAULTS = {
+
+# Settings that can only be given before a session starts.
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
+    # The daily job alone generates more classes than the default cache holds, and streams reuse theirs every batch.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording a Python call site for every column expression slows plan building several times over.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+# Settings that apply unless the cluster or the caller has chosen a value.
+_TUNING_DEFAULTS = {
     # Split a skewed join even where that costs the next stage its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Parsing and file writing cost far more than their bytes suggest, so keep small stages parallel.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Payload bodies reach a megabyte, and the default 4096 of them do not fit into one column vector.
     "spark.sql.parquet.columnarReaderBatchSize": "256",
-    # The daily job alone generates more classes than the default cache holds, and streams reuse theirs every batch.
-    "spark.sql.codegen.cache.maxEntries": "1000",
-    # Recording a Python call site for every column expression slows plan building several times over.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. The jobs give the same results on any other session."""
-    builder = SparkSession.builder.appName("candlemill").config(map={**_SESSION_DEFAULTS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("candlemill").config(map={**_STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in _TUNING_DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:

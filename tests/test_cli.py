@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from candlemill.cli import main
+from candlemill.queries.catalog import QUERIES
 from candlemill.sources.tables import BARS, PAYLOADS, STOCKS
 from tests.support import MON, TUE, bar, quote, quote_payload, seed, stock, values
 
@@ -31,3 +34,18 @@ def test_load_a_day_and_query_it(spark, warehouse, tmp_path, capsys):
 def test_a_mistyped_warehouse_is_not_taken_for_an_empty_one(warehouse):
     with pytest.raises(SystemExit, match="no warehouse at"):
         main(["load-quotes", warehouse.root])
+
+
+def test_a_chosen_setting_wins_over_the_recommended_one(spark, warehouse, setting):
+    name = "spark.sql.parquet.columnarReaderBatchSize"
+    assert spark.conf.get(name) == "256"
+    setting(name, "100")
+    main(["init", warehouse.root, "--seed", warehouse.seed_dir])
+    assert spark.conf.get(name) == "100"
+    main(["unused-folders", warehouse.root, "--conf", f"{name}=64"])
+    assert spark.conf.get(name) == "64"
+
+
+def test_every_query_is_documented():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert [name for name in QUERIES if f"| `{name}` |" not in listing] == []
