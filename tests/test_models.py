@@ -12,7 +12,7 @@ from candlemill.models import anomalies, direction, factors, industry, revenue,
 from candlemill.queries import duckdb_parts as parts
 from candlemill.queries.common import read, read_table
 from candlemill.sources.tables import BARS, FLOWS, REVENUE, SECTORS, STOCKS
-from tests.comparison import run_duckdb
+from tests.comparison import assert_same_rows, run_duckdb
 from tests.support import bar, bars_of, frame, history, stock, stocks_of, values
 
 TEST_START = date(2026, 2, 1)
@@ -64,6 +64,16 @@ def test_the_revenue_forecast_beats_repeating_last_month_without_reading_its_own
     np.testing.assert_allclose(unmoved, early)
 
 
+def test_every_later_month_that_follows_a_positive_one_is_forecast(spark, sample_dir):
+    sql = f"""WITH months AS (SELECT *, {parts.MONTH_START} AS day FROM monthly_revenue
+                              WHERE revenue > 0 AND {parts.IS_ROC_MONTH})
+              SELECT stock_code, m.year_month, m.revenue AS actual, before.revenue AS previous
+              FROM months m JOIN months before USING (stock_code)
+              WHERE before.day = m.day - INTERVAL 1 MONTH AND m.day >= '2025-09-01'"""
+    predictions = revenue.forecast_revenue(read_table(spark, sample_dir, REVENUE), "11409").predictions
+    assert_same_rows(predictions.where("forecast > 0").drop("forecast").toArrow(), run_duckdb(sql, sample_dir))
+
+
 def test_volume_models_equal_least_squares(spark, sample_dir):
     sql = "SELECT stock_code, close_price::DOUBLE AS close, volume FROM daily_kline WHERE close > 0 AND volume > 0"
     expected = {}
@@ -86,6 +96,15 @@ def test_a_volume_model_without_a_unique_fit_is_null(spark):
     assert values(fits) == [(code, 39, None, None, None, None) for code in ("seesaw", "steady")]
 
 
+def test_style_features(spark, sample_dir):
+    traded = "(FROM daily_kline WHERE close_price > 0 AND volume > 0)"
+    sql = f"""FROM (SELECT stock_code, avg(ln(close_price)) AS price_level, avg(ln(volume)) AS liquidity
+                    FROM {traded} GROUP BY ALL HAVING count(*) >= 30)
+              JOIN (SELECT stock_code, avg(abs(capped)) AS move_size FROM {parts.changes(traded)} GROUP BY ALL)
+              USING (stock_code)"""
+    assert_same_rows(styles.style_features(read_table(spark, sample_dir, BARS)).toArrow(), run_duckdb(sql, sample_dir))
+
+
 def test_styles_are_nearly_as_tight_as_the_best_of_ten_full_runs(spark, sample_dir):
     found = styles.cluster_styles(read_table(spark, sample_dir, BARS))
     rows = found.stocks.toArrow().to_pandas()
@@ -137,6 +156,10 @@ def test_factors_equal_the_eigenvectors_of_the_covariance(spark, sample_dir):
 def test_industry_guesses_beat_the_commonest_label_and_ignore_the_stocks_own(spark, sample_dir):
     bars, stocks, sectors = read(spark, sample_dir, BARS, STOCKS, SECTORS)
     found = industry.guess_industries(bars, stocks, sectors)
+    sql = """SELECT stock_code, if(industry IN (SELECT sector_name FROM sectors), industry, NULL) AS known_industry
+             FROM stock_basic JOIN daily_kline USING (stock_code)
+             WHERE close_price > 0 GROUP BY ALL HAVING count(*) >= 60"""
+    assert_same_rows(found.guesses.select("stock_code", "known_industry").toArrow(), run_duckdb(sql, sample_dir))
     rows = found.guesses.toArrow().to_pandas().dropna(subset="known_industry")
     assert found.accuracy == pytest.approx((rows.known_industry == rows.guessed_industry).mean())
     assert found.accuracy > rows.known_industry.value_counts(normalize=True).max() + 0.3
