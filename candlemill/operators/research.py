@@ -19,6 +19,8 @@ MIN_PAIRS = 30
 # A month's revenue counts as released on this day of the next month.
 RELEASE_DAY = 15
 
+# A release is measured from a bar at most a week older.
+_FIRST_BASE_DAY = RELEASE_DAY - 7
 # Quantile ranks are off by at most one part in this number.
 _QUANTILE_ACCURACY = 500
 
@@ -134,9 +136,7 @@ def momentum_backtest(bars: DataFrame, signal_months: int = 3) -> DataFrame:
     )
 
 
-def revenue_release_returns(
-    revenue: DataFrame, bars: DataFrame, bars_after: int = 5, max_age_days: int = 7
-) -> DataFrame:
+def revenue_release_returns(revenue: DataFrame, bars: DataFrame, bars_after: int = 5) -> DataFrame:
     """Per reported month, how the prices of growing (``up``) and other (``down``) companies moved after the release.
 
     The move runs from the last bar of the week up to the release to the ``bars_after``-th bar after it. Each bar can
@@ -151,7 +151,7 @@ def revenue_release_returns(
             f"lead(trade_date) OVER ({BY_STOCK}) AS next_date",
             f"lead(close, {bars_after}) OVER ({BY_STOCK}) AS outcome",
         )
-        .where(f"day(trade_date) BETWEEN {RELEASE_DAY - max_age_days} AND {RELEASE_DAY}")
+        .where(f"day(trade_date) BETWEEN {_FIRST_BASE_DAY} AND {RELEASE_DAY}")
         .where(f"next_date > {release} AND outcome IS NOT NULL")
         .selectExpr(
             "stock_code", f"{month_number_of('trade_date')} - 1 AS month", "(outcome - close) / close * 100 AS move"

@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from candlemill.plans import catalog, daily, derived, fundamentals, indices, initial, landing
+from candlemill.plans import catalog, daily, derived, fundamentals, indices, initial, landing, steps
 from candlemill.sources import layouts, tables
 from candlemill.sources.tables import BARS, FETCH_LOG, FLOWS, LEADERBOARD, PAYLOADS, QUARANTINE, SECTOR_BARS, STOCKS
 from tests import support
@@ -105,6 +105,18 @@ def test_a_stopped_daily_job_leaves_its_gaps_to_be_found_again(market, monkeypat
     assert market.read(FETCH_LOG).count() == 1 + 2 * 3
 
 
+def test_a_load_that_loses_its_cached_rows_parses_them_again(spark, market, monkeypatch):
+    merge_periods = steps.merge_periods
+
+    def merge_after_loss(*args):
+        spark.catalog.clearCache()
+        merge_periods(*args)
+
+    monkeypatch.setattr(steps, "merge_periods", merge_after_loss)
+    daily.load_quotes(market, RUN_TIME)
+    assert values(market.read_periods(BARS, [TUE]), "stock_code", "close_price") == [("1101", 12), ("2330", 7)]
+
+
 def test_without_the_gap_check_a_weekend_range_loads_nothing(market):
     assert daily.load_market_range(market, date(2024, 1, 6), date(2024, 1, 7), RUN_TIME, check_gaps=False).dates == []
     assert not Path(market.root).exists()

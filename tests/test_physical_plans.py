@@ -3,16 +3,21 @@
 from __future__ import annotations
 
 import re
+import subprocess
+import sys
 from types import SimpleNamespace
 
 import pytest
+from pyspark import cloudpickle
 
-from candlemill.operators.indicators import max_drawdown
+from candlemill.models import industry
+from candlemill.operators import comovement, indicators, peers
 from candlemill.operators.leaderboard import leaderboard
 from candlemill.plans.catalog import bucket_by_stock
 from candlemill.queries.catalog import QUERIES
 from candlemill.queries.common import read, read_table
 from candlemill.session import SHARED_FOLDER_SETTING, new_work_folder, shared_folder
+from candlemill.sources import landing
 from candlemill.sources.layouts import ALL_FEEDS
 from candlemill.sources.payloads import parse_payloads, sound_rows
 from candlemill.sources.tables import BARS, PAYLOADS, STOCKS
@@ -84,9 +89,9 @@ def test_a_date_filter_prunes_written_partitions(spark, warehouse, plan_of):
 
 def test_a_bucketed_copy_needs_no_shuffle(spark, warehouse, plan_of):
     seed(warehouse, BARS, [*history("a", [4, 3, 5]), *history("b", [1, 2])])
-    drawdowns = max_drawdown(bucket_by_stock(warehouse, BARS, "bars_by_stock", buckets=4))
+    drawdowns = indicators.max_drawdown(bucket_by_stock(warehouse, BARS, "bars_by_stock", buckets=4))
     assert "Exchange" not in plan_of(drawdowns)
-    assert values(drawdowns) == values(max_drawdown(warehouse.read(BARS)))
+    assert values(drawdowns) == values(indicators.max_drawdown(warehouse.read(BARS)))
 
 
 def test_work_goes_to_the_shared_folder_and_a_cluster_must_name_one(spark):
@@ -94,3 +99,11 @@ def test_work_goes_to_the_shared_folder_and_a_cluster_must_name_one(spark):
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match=SHARED_FOLDER_SETTING):
         shared_folder(cluster)
+
+
+def test_task_code_loads_where_the_package_is_not_installed(tmp_path):
+    shipped = cloudpickle.dumps(
+        [comovement._link_tile, peers._search_tile, indicators._smooth_batches, industry._guess, landing._write_files]
+    )
+    load = "import pickle, sys; sys.modules['candlemill'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=shipped, cwd=tmp_path, check=True, timeout=120)
