@@ -13,7 +13,7 @@ from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from html.parser import HTMLParser
-from itertools import accumulate
+from itertools import accumulate, takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -43,6 +43,7 @@ _VOID_TAGS = frozenset("area base br col embed hr img input link meta param sour
 _SILENT_TAGS = frozenset(
     "audio button canvas iframe label noscript object script select style svg template textarea title video".split()
 )
+_CONTAINER_TAGS = frozenset("center div form section td".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements whose end tag may be left out before the next of their kind.
 _SELF_ENDING_TAGS = frozenset("a dd dt li p td th tr".split())
@@ -54,7 +55,8 @@ _FURNITURE_WORDS = frozenset(
     newsletter notice pagination popup promo related replies reply share sharing sidebar social sponsor sponsored
     subscribe toolbar topbar widget""".split()
 )
-_ARTICLE_NAME = re.compile(r"main|article|(article|entry|main|post|story)[-_]*(body|content|text)")
+_ARTICLE_NAME = re.compile(r"(article|entry|post|story)([-_]*(body|content|text))?")
+_MAIN_NAME = re.compile(r"main([-_]*(body|content|text))?")
 # Class names such as "has-sidebar" or "category-ads" describe an element without saying what it is.
 _DESCRIBING_NAME = re.compile(r"(^|[-_])(category|has|layout|no|tag|with|without)[-_]")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -62,7 +64,9 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 _GOOD, _BAD, _SHORT, _DOUBTFUL = "good", "bad", "short", "doubtful"
-_UNMARKED, _ARTICLE, _ARTICLE_HEAD, _FORM, _FURNITURE = "unmarked", "article", "article head", "form", "furniture"
+# What the markup says of a block. An article is buried if it stands inside furniture, as teasers and comments do.
+_UNMARKED, _MAIN, _ARTICLE, _ARTICLE_HEAD = "unmarked", "main", "article", "article head"
+_FORM, _FURNITURE, _BURIED = "form", "furniture", "buried article"
 
 
 @dataclass(frozen=True)
@@ -98,8 +102,7 @@ def main_text(html: str, rules: BlockRules = BlockRules()) -> tuple[str, int, in
     reader = _BlockReader()
     reader.feed(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
     reader.close()
-    blocks = [block for block in reader.blocks if block.region == _ARTICLE]
-    if blocks:
+    if blocks := _marked_article(reader.blocks):
         labels = _inherit(blocks, [_judge(block, rules, vouched=True) for block in blocks], edge=_GOOD)
     else:
         blocks = _outside_forms(reader.blocks)
@@ -117,11 +120,38 @@ class _Block:
     container: int
 
 
+def _marked_article(blocks: list[_Block]) -> list[_Block]:
+    """The narrowest part that the markup credibly calls the article: it has a headline, or much of the text.
+
+    If it has no headline of its own, it gets the last one before it.
+    """
+    page_length = _length(block for block in blocks if block.region in (_UNMARKED, _MAIN, _ARTICLE))
+    for regions in ([_ARTICLE], [_ARTICLE, _MAIN]):
+        marked = [block for block in blocks if block.region in regions]
+        if _headlines(marked):
+            return marked
+        if marked and 3 * _length(marked) >= page_length:
+            before = takewhile(lambda block: block is not marked[0], blocks)
+            return _headlines(block for block in before if block.region in (_UNMARKED, _MAIN))[-1:] + marked
+    # A wrapper with a name such as "content-sidebar" can bury the real article, and leave little else on the page.
+    buried = [block for block in blocks if block.region == _BURIED]
+    return buried if _headlines(buried) and _length(buried) > page_length else []
+
+
+def _length(blocks: Iterable[_Block]) -> float:
+    """The characters outside links."""
+    return sum(len(block.text) * (1 - block.link_density) for block in blocks)
+
+
+def _headlines(blocks: Iterable[_Block]) -> list[_Block]:
+    return [block for block in blocks if block.tag == "h1"]
+
+
 def _judge(block: _Block, rules: BlockRules, vouched: bool) -> str:
     """The first pass. A block that is ``vouched`` for may hold more links, and a lack of stop words is only a doubt."""
     if block.link_density > (rules.max_article_link_density if vouched else rules.max_link_density):
         return _BAD
-    if not vouched and (block.region == _FURNITURE or "©" in block.text):
+    if not vouched and (block.region in (_FURNITURE, _BURIED) or "©" in block.text):
         return _BAD
     if len(block.text) < rules.short_length:
         return _BAD if block.link_density and not vouched else _SHORT
@@ -141,7 +171,7 @@ def _judge_unmarked(blocks: list[_Block], rules: BlockRules) -> list[str]:
             prose[block.container] += len(block.text)
     for container, _ in prose.most_common(1):
         for place, block in enumerate(blocks):
-            if block.container == container and block.tag == "p" and block.region != _FURNITURE:
+            if block.container == container and block.tag == "p" and block.region not in (_FURNITURE, _BURIED):
                 # Container 0 is the page's body, which holds everything and so vouches for nothing.
                 if labels[place] == _DOUBTFUL or container > 0 and _judge(block, rules, vouched=True) != _BAD:
                     labels[place] = _GOOD
@@ -180,8 +210,8 @@ def _nearest_decided(labels: list[str], edge: str) -> list[str]:
 def _outside_forms(blocks: list[_Block]) -> list[_Block]:
     """Drop the text of forms, unless a form wraps the page: it then has a headline and most of the text."""
     inside = [block for block in blocks if block.region == _FORM]
-    unmarked = sum(len(block.text) for block in blocks if block.region == _UNMARKED)
-    wraps_page = any(block.tag == "h1" for block in inside) and sum(len(block.text) for block in inside) > 4 * unmarked
+    unmarked = _length(block for block in blocks if block.region == _UNMARKED)
+    wraps_page = _headlines(inside) and _length(inside) > 4 * unmarked
     return blocks if wraps_page else [block for block in blocks if block.region != _FORM]
 
 
@@ -257,7 +287,8 @@ class _BlockReader(HTMLParser):
             text, element = " ".join(words), self._open[-1]
             region = element.region
             if region == _ARTICLE_HEAD:
-                region = _ARTICLE if element.block_tag in _HEADINGS else _FURNITURE
+                outer = next(above.region for above in reversed(self._open) if above.region != _ARTICLE_HEAD)
+                region = outer if element.block_tag in _HEADINGS else _FURNITURE
             link_density = self._linked / (len(text) - len(words) + 1)
             self.blocks.append(_Block(text, link_density, element.block_tag, region, element.container))
         self._parts, self._linked, self._after_break = [], 0, False
@@ -268,7 +299,7 @@ class _BlockReader(HTMLParser):
         region = _region(tag, _names(attrs) if attrs and tag not in ("html", "body") else (), parent.region)
         hidden = "hidden" in attrs or attrs.get("aria-hidden") == "true" or _HIDING_STYLE.search(attrs.get("style", ""))
         inline_furniture = region == _FURNITURE != parent.region and not is_block
-        contains = is_block and tag not in _HEADINGS and tag not in ("p", "body")
+        contains = tag in _CONTAINER_TAGS
         self._containers += contains
         return _Element(
             tag=tag,
@@ -292,11 +323,15 @@ def _region(tag: str, names: Iterable[str], outer: str) -> str:
     """What the markup says an element is. Only the page's main element can stand inside furniture and not be it."""
     words = {word for name in names for word in re.split(r"[^a-z]+", name)}
     if tag == "main":
-        return _ARTICLE
-    if outer == _FURNITURE or tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS:
-        return _FURNITURE
+        return _MAIN
+    if tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS:
+        return _BURIED if tag == "article" else _FURNITURE
+    if outer in (_FURNITURE, _BURIED):
+        return _BURIED if tag == "article" else outer
     if tag == "header" or "header" in words:
-        return _ARTICLE_HEAD if outer in (_ARTICLE, _ARTICLE_HEAD) else _FURNITURE
+        return _ARTICLE_HEAD if outer in (_MAIN, _ARTICLE, _ARTICLE_HEAD) else _FURNITURE
     if tag == "article" or any(map(_ARTICLE_NAME.fullmatch, names)):
         return _ARTICLE
+    if outer != _ARTICLE and any(map(_MAIN_NAME.fullmatch, names)):
+        return _MAIN
     return _FORM if tag == "form" else outer

@@ -30,19 +30,27 @@ FURNITURE = f"""
     <div id="cookieNotice">{SECOND}</div><aside><article><p>{FIRST}</p></article></aside>
     <section class="comments"><h3>2 comments</h3><article><p>{FIRST}</p></article></section>
     <form><p>{SECOND}</p><label>Name</label><input><button>Send</button></form>
-    <div class="ad-slot">{FIRST}</div><p hidden>{FIRST}</p><script>write("<p>{FIRST}</p>")</script><footer>{SECOND}</footer>"""
+    <div class="ad-slot">{FIRST}</div><p hidden>{FIRST}</p><script>write("<p>{FIRST}</p>")</script>
+    <footer>{SECOND}</footer>"""
 
 
 @pytest.mark.parametrize(
     "page",
     [
-        f"<title>Mills</title><header><h1>Site</h1>{FIRST}</header><nav>{MENU}</nav><article>{BODY}</article>{FURNITURE}",
+        f"<title>Mills</title><header><h1>Site</h1>{FIRST}</header><nav>{MENU}</nav>"
+        f"<article>{BODY}</article>{FURNITURE}",
         f"<main>{BODY}{FURNITURE}<h3>See also</h3>{MENU}</main><div>{SECOND}</div>",
-        f'<body class="sidebar-left"><div class="has-sidebar">{MENU}<div class="entry-content">{BODY}</div>{FURNITURE}</div>',
+        f'<body class="sidebar-left"><div class="has-sidebar">{MENU}'
+        f'<div class="entry-content">{BODY}</div>{FURNITURE}</div>',
         f"<div>Site{MENU}</div><div>{BODY}</div><div>{MENU}</div><div>{KEYWORDS}</div><div>© {FIRST}</div>{FURNITURE}",
         f"<table><tr><td>{MENU}<td>{BODY}<tr><td>All rights reserved</table>",
         f"<form>{MENU}<div>{BODY}</div>{MENU}</form>",
         f"{MENU}{BODY}{MENU}<p>Imprint</p>",
+        f"<main><article>{BODY}</article><div><p>{SECOND}</p></div></main>",
+        f"<main><header><h1>The mill</h1>3 May</header>{BODY[17:]}</main>",
+        f'<div><h1>The mill</h1><div class="storyBody">{BODY[17:]}</div></div>{FURNITURE}',
+        f'<div class="content-sidebar"><article>{BODY}</article><div>{SECOND}</div></div>',
+        f"<div>{BODY}</div>{MENU}<div><article>Another story</article></div>",
         f'<article><header><h1><a href="/mill">The mill</a></h1><p>3 May</p></header>{BODY[17:]}</article>',
     ],
 )
@@ -63,12 +71,15 @@ def test_blocks_in_doubt_follow_their_nearest_decided_neighbours():
 
 
 def test_references_white_space_and_inline_markup():
-    page = "<article><p> caf&eacute;\n &amp;lt;&#x20AC;&#8364;&nbsp;<b>bo</b>ld <a href=x>link</a><br>on<br> <br>next<!-- no -->"
-    assert main_text(page + '<span class="ad">buy</span><p>a < b')[0] == "café &lt;€€ bold link on\nnext\na < b"
+    page = "<article><p> caf&eacute;\n &amp;lt;&#x20AC;&#8364;&nbsp;<b>bo</b>ld <a href=x>link</a>"
+    page += '<br>on<br> <br>next<!-- no --><span class="ad">buy</span><p>a < b'
+    assert main_text(page)[0] == "café &lt;€€ bold link on\nnext\na < b"
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.sampled_from([*"<>/&#;![]-\"'= a9", "<p>", "</p>", "<article>", "<h2>", "<li>", "<script>", "<![", FIRST])))
+@given(st.lists(
+    st.sampled_from([*"<>/&#;![]-\"'= a9", "<p>", "</p>", "<article>", "<h2>", "<li>", "<script>", "<![", FIRST])
+))
 def test_broken_markup_gives_clean_lines(parts):
     text, blocks, kept = main_text("".join(parts))
     assert kept <= blocks and text.splitlines() == [" ".join(line.split()) for line in text.splitlines() if line]
@@ -84,7 +95,8 @@ def test_odd_rows_and_clashing_columns(spark):
         "<div>" * 20_000 + FIRST + "</span>" * 20_000: FIRST,
         f"<p>{FIRST}" * 30_000: "\n".join([FIRST] * 30_000),
     }
-    pages = spark.createDataFrame([(source,) for source in [*sources, FIRST]], "html string").withColumn("text", F.lit(1))
+    pages = spark.createDataFrame([(source,) for source in [*sources, FIRST]], "html string")
+    pages = pages.withColumn("text", F.lit(1))
     assert [row.text for row in extract_main_text(pages).drop("html").collect()] == [*sources.values(), FIRST]
     assert extract_main_text(pages.limit(0)).collect() == []
 
