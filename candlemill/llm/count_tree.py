@@ -9,7 +9,7 @@ Indexes" (2017).
 from __future__ import annotations
 
 import itertools
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -50,11 +50,22 @@ class CountVectorTree:
 
         Pairs and whole boxes that are already connected are passed over, so n copies cost n - 1 verifications.
         """
+
+        def are_connected(left: _Box, right: _Box) -> bool:
+            label = labels[left.members[0]]
+            return (labels[right.members] == label).all() and (labels[left.members] == label).all()
+
+        for one, other in self.surviving_pairs(skip=are_connected):
+            if labels[one] != labels[other] and self.is_similar(one, other):
+                lower, higher = sorted((labels[one], labels[other]))
+                labels[labels == higher] = lower
+
+    def surviving_pairs(self, skip: Callable[[_Box, _Box], bool] = lambda *_: False) -> Iterator[tuple[int, int]]:
+        """Each pair of sets, once, that the bound cannot rule out. The tree is joined with itself from the root."""
         pending = [(self.root, self.root)]
         while pending:
             left, right = pending.pop()
-            label = labels[left.members[0]]
-            if (labels[right.members] == label).all() and (labels[left.members] == label).all():
+            if skip(left, right):
                 continue
             overlap = min(int(np.minimum(left.upper, right.upper).sum()), left.largest, right.largest)
             if not self._enough(overlap, left.smallest + right.smallest):
@@ -65,23 +76,21 @@ class CountVectorTree:
             elif left.children or right.children:
                 pending += itertools.product(left.children or [left], right.children or [right])
             else:
-                self._merge_leaves(left, right, labels)
+                yield from self._surviving_in_leaves(left, right)
 
-    def _merge_leaves(self, left: _Box, right: _Box, labels: np.ndarray) -> None:
-        bounds = np.minimum(self.points[left.members, None], self.points[right.members]).sum(axis=2, dtype=np.int64)
-        surviving = self._enough(bounds, self.sizes[left.members, None] + self.sizes[right.members])
-        rows, columns = np.nonzero(surviving)
-        for one, other in zip(left.members[rows].tolist(), right.members[columns].tolist()):
-            if labels[one] != labels[other] and (left is not right or one < other) and self._similar(one, other):
-                lower, higher = sorted((labels[one], labels[other]))
-                labels[labels == higher] = lower
-
-    def _similar(self, one: int, other: int) -> bool:
+    def is_similar(self, one: int, other: int) -> bool:
+        """The exact test, on the sets themselves."""
         self.verified += 1
         merged = np.concatenate([self.sets[one], self.sets[other]])
         merged.sort(kind="stable")
         return len(merged) > 0 and self._enough(np.count_nonzero(merged[1:] == merged[:-1]), len(merged))
 
+    def _surviving_in_leaves(self, left: _Box, right: _Box) -> Iterator[tuple[int, int]]:
+        bounds = np.minimum(self.points[left.members, None], self.points[right.members]).sum(axis=2, dtype=np.int64)
+        surviving = self._enough(bounds, self.sizes[left.members, None] + self.sizes[right.members])
+        rows, columns = np.nonzero(np.triu(surviving, 1) if left is right else surviving)
+        return zip(left.members[rows].tolist(), right.members[columns].tolist())
+
     def _enough(self, overlap, both_sizes):
         return 100 * overlap >= self.percent * (both_sizes - overlap)
 

@@ -105,7 +105,7 @@ def _bucket_bits(count: int) -> int:
 def _verified(
     nodes: DataFrame, hashers: Mapping[int, PolytopeHasher], min_cosine: float, block_vectors: int
 ) -> DataFrame:
-    """Rows of a ``node``, the ``links`` that one tile found for it, and the lowest ``other`` node they lead to there."""
+    """Rows of a ``node``, the ``links`` that one tile found for it, and the lowest ``other`` node they reach there."""
     entry = "bucket long, node long, is_own boolean, sketch_0 long, sketch_1 long"
     entries = materialized(nodes.select("node", "vector").mapInArrow(functools.partial(_enter, hashers), entry))
     crowded = entries.groupBy("bucket").count().where(F.col("count") > block_vectors)

@@ -35,6 +35,7 @@ COMMON_SHINGLE_COUNT = 1 << 16
 _DOCUMENT_WEIGHT = 256
 # About this many members of a cut cell visit all of its blocks, and so tie a large group of copies together.
 _SCOUTS = 8
+_TILE = ("cell", "low", "high")
 
 
 def near_duplicate_classes(
@@ -53,8 +54,6 @@ def near_duplicate_classes(
     links with nothing. Ids are integers. Rows that share an id share their links, a row with a null id has none and
     a null component, and other columns are ignored. The last two arguments size the tasks and never change a result.
     """
-    if not 1 <= min_percent <= 100 or shingle_words < 1:
-        raise ValueError("min_percent must be from 1 to 100, and shingle_words at least 1")
     similarity = Similarity(shingle_words, min_percent)
     texts = docs.select(F.col(id_column).cast("long").alias("id"), text_or_empty(text_column).alias("text"))
     sizes, sketch = count_shingles(texts, similarity)
@@ -86,6 +85,37 @@ def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", **options)
     return kept.unionByName(one_each.select("row.*"))
 
 
+def count_links(
+    docs: DataFrame,
+    min_percent: int = MIN_PERCENT,
+    shingle_words: int = SHINGLE_WORDS,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    block_shingles: int = BLOCK_SHINGLES,
+    common_shingle_count: int = COMMON_SHINGLE_COUNT,
+) -> DataFrame:
+    """One row per input row: ``doc_id`` and ``n_links``, the number of other rows that it links with directly.
+
+    Links are those of ``near_duplicate_classes``, but ids play no part, so they may be null or repeat. Identical texts
+    are folded into one. Every link between different texts must be verified to be counted, so a group of near copies
+    costs the square of its size here, in tasks of bounded size.
+    """
+    similarity, text = Similarity(shingle_words, min_percent), text_or_empty(text_column)
+    rows = docs.select(F.col(id_column).alias("doc_id"), F.xxhash64(text).alias("id"), text.alias("text"))
+    worded = rows.select("doc_id", "id", F.col("text").rlike(r"\S").alias("has_words"))
+    counted = materialized(with_group_values(worded, ["id"], "doc_id", F.count_if("has_words").alias("copies")))
+
+    texts = rows.select("id", "text")
+    dealt = deal(texts, count_shingles(texts, similarity)[1], similarity, common_shingle_count)
+    members = _with_blocks(dealt, block_shingles).join(counted.select("id", "copies").distinct(), "id")
+    members = materialized(members.withColumn("cells", F.expr("collect_list(cell) OVER (PARTITION BY id)")))
+    tiles = in_tiles(members, _block_among(F.col("blocks")), F.col("blocks"))
+    found = _with_texts(tiles, texts).mapInArrow(functools.partial(_count_in_tiles, similarity), "id long, links long")
+    links = materialized(found.groupBy("id").agg(F.sum("links").alias("links")))
+    n_links = "greatest(copies - 1, 0) + coalesce(links, 0) AS n_links"
+    return counted.join(links, "id", "left").selectExpr("doc_id", n_links)
+
+
 def _weight() -> Column:
     return F.col("size") + _DOCUMENT_WEIGHT
 
@@ -132,23 +162,45 @@ def _across_blocks(members: DataFrame, components: DataFrame, block_shingles: in
     return tiles.select("id", "label", "cell", "low", "high")
 
 
-def _links(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The verified links between the labels in each tile. Texts that are in no tile are not shuffled."""
+def _with_texts(tiles: DataFrame, texts: DataFrame) -> DataFrame:
+    """The tiles' rows with their texts, sorted by tile. Texts that are in no tile are not shuffled."""
     filled = tiles.join(texts.where(maybe_among(F.col("id"), tiles.select("id"))).distinct(), "id")
-    ordered = filled.repartition("cell", "low", "high").sortWithinPartitions("cell", "low", "high")
-    return ordered.mapInArrow(functools.partial(_link_tiles, similarity), "node long, other long")
+    return filled.repartition(*_TILE).sortWithinPartitions(*_TILE)
+
+
+def _links(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    return _with_texts(tiles, texts).mapInArrow(functools.partial(_link_tiles, similarity), "node long, other long")
+
+
+def _trees(
+    batch: pa.RecordBatch, tiles: list[slice], similarity: Similarity
+) -> Iterator[tuple[slice, CountVectorTree]]:
+    sets = []
+    for part in slices(batch["text"]):
+        hashes, bounds = shingle_sets(batch["text"][part], similarity.width)
+        sets += np.split(hashes, bounds[1:-1])
+    return ((rows, CountVectorTree(sets[rows], similarity.percent)) for rows in tiles if rows.stop - rows.start > 1)
 
 
 def _link_tiles(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Link every label to the lowest one that its tile connects it with."""
-    for batch, tiles in whole_groups(batches, "cell", "low", "high"):
-        sets = []
-        for part in slices(batch["text"]):
-            hashes, bounds = shingle_sets(batch["text"][part], similarity.width)
-            sets += np.split(hashes, bounds[1:-1])
+    for batch, tiles in whole_groups(batches, *_TILE):
         labels = batch["label"].to_numpy()
         merged = labels.copy()
-        for rows in tiles:
-            if rows.stop - rows.start > 1:
-                CountVectorTree(sets[rows], similarity.percent).merge_labels(merged[rows])
+        for rows, tree in _trees(batch, tiles, similarity):
+            tree.merge_labels(merged[rows])
         yield pa.record_batch({"node": labels, "other": merged}).filter(labels != merged)
+
+
+def _count_in_tiles(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count each link once: in the lowest cell that its texts share, and there in the tile of their two blocks."""
+    for batch, tiles in whole_groups(batches, *_TILE):
+        members = batch.select([*_TILE, "block", "cells", "copies"]).to_pylist()
+        links = np.zeros(len(members), np.int64)
+        for rows, tree in _trees(batch, tiles, similarity):
+            for pair in tree.surviving_pairs():
+                one, other = (members[rows.start + number] for number in pair)
+                in_own_tile = {one["block"], other["block"]} == {one["low"], one["high"]}
+                if in_own_tile and min({*one["cells"]} & {*other["cells"]}) == one["cell"] and tree.is_similar(*pair):
+                    links[rows][list(pair)] += other["copies"], one["copies"]
+        yield pa.record_batch({"id": batch["id"], "links": links}).filter(links > 0)

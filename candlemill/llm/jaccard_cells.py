@@ -19,7 +19,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.llm.batches import binary_array, byte_view, owners, run_starts, slices, whole_groups
@@ -46,8 +46,12 @@ class Similarity:
     width: int
     percent: int
 
-    def slack(self, sizes):
-        """How many shingles a set may disregard: one in 32 at 75 percent. For arrays and for columns."""
+    def __post_init__(self) -> None:
+        if not 1 <= self.percent <= 100 or self.width < 1:
+            raise ValueError("the similarity must be from 1 to 100 percent, of shingles of at least one word")
+
+    def slack(self, sizes: np.ndarray | Column) -> np.ndarray | Column:
+        """How many shingles a set may disregard: one in 32 at 75 percent."""
         return sizes * self.percent**2 / 180_000
 
     def prefix_lengths(self, sizes: np.ndarray) -> np.ndarray:

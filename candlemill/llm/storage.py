@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
@@ -19,7 +20,8 @@ _GZIP_FORMAT = 31
 def qualified(spark: SparkSession, folder: str) -> str:
     """A folder as an absolute URI, so that tasks find the same place that Spark's own readers and writers do."""
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toUri().toASCIIString()
+    uri = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toUri().toASCIIString()
+    return re.sub(r"^s3[an]:", "s3:", uri)
 
 
 class MemberWriter:

@@ -9,10 +9,11 @@ from __future__ import annotations
 import functools
 from collections.abc import Callable, Iterator
 from datetime import UTC, datetime
+from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.llm import capture_index
@@ -189,8 +190,8 @@ def _read_records(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
 
 def _resolved(folder: str, captures: list[dict]) -> Iterator[tuple]:
     revisits = (capture for capture in captures if capture["record_type"] == "revisit")
-    originals = read_members(folder, ((one["payload_file"], one["payload_offset"], one["payload_length"]) for one in revisits))
-    for record in read_members(folder, ((one["file"], one["offset"], one["length"]) for one in captures)):
+    originals = read_members(folder, map(itemgetter("payload_file", "payload_offset", "payload_length"), revisits))
+    for record in read_members(folder, map(itemgetter("file", "offset", "length"), captures)):
         headers, payload = _parse(record)
         if headers["WARC-Type"] == "revisit":
             original, payload = _parse(next(originals))

@@ -44,7 +44,9 @@ def test_findings_equal_brute_force_on_heavily_overlapping_items(spark, window,
     items += [(3, "d d"), (None, "É"), (20, None), (21, "..."), (22, items[0][1]), items[1], (23, items[2][1][6:])]
     texts = [*ODD_TEXTS, *(text(rng.randint(0, 60), "aAbbééÉdz") for _ in range(200))]
     texts += [text(5, "ab") + item + text(5, "ab") for _, item in items[:12]]
-    found = find_contamination(documents(spark, texts), benchmark(spark, items), window, automaton_text_bytes=automaton_bytes)
+    found = find_contamination(
+        documents(spark, texts), benchmark(spark, items), window, automaton_text_bytes=automaton_bytes
+    )
     rows = found.orderBy("doc_id").select("n_words", "n_hit", "item_ids", "contaminated").collect()
     assert [tuple(row) for row in rows] == [brute_force(text, items, window) for text in texts]
 
@@ -52,7 +54,9 @@ def test_findings_equal_brute_force_on_heavily_overlapping_items(spark, window,
 def test_limits_of_window_and_coverage(spark):
     item = [f"w{number}" for number in range(20)]
     passage, halves = " ".join(item[:13]), [" ".join(item[:7]), " ".join(item[7:14])]
-    texts = [" ".join(item[:12]), passage + " x" * 247, passage + " x" * 248, *halves, "é, " + "-".join(item[2:]).upper()]
+    texts = [
+        " ".join(item[:12]), passage + " x" * 247, passage + " x" * 248, *halves, "é, " + "-".join(item[2:]).upper()
+    ]
     found = find_contamination(documents(spark, texts).coalesce(1), benchmark(spark, [(1, " ".join(item))]))
     rows = found.collect()
     assert [(row.n_hit, row.longest_match, row.contaminated) for row in rows] == [

@@ -55,7 +55,16 @@ def test_components_equal_brute_force(spark, percent, width, task_sizes):
     texts = hard_corpus(percent + len(task_sizes))
     sets = [shingles(text, width) for text in texts]
     result = jaccard.near_duplicate_classes(documents(spark, texts), percent, width, **task_sizes)
-    assert sorted(map(tuple, result.collect())) == list(zip(itertools.count(), map(len, sets), linked_components(sets, percent)))
+    expected = zip(itertools.count(), map(len, sets), linked_components(sets, percent))
+    assert sorted(map(tuple, result.collect())) == list(expected)
+
+
+def test_link_counts_equal_brute_force(spark):
+    texts = hard_corpus(1)
+    sets = [shingles(text, 5) for text in texts]
+    expected = [sum(4 * len(own & other) >= 3 * len(own | other) for other in sets) - 1 if own else 0 for own in sets]
+    result = jaccard.count_links(documents(spark, texts), block_shingles=20_000, common_shingle_count=30)
+    assert sorted(map(tuple, result.collect())) == list(enumerate(expected))
 
 
 def test_exactly_the_threshold_links_at_every_length(spark):
@@ -92,7 +101,8 @@ def test_documents_that_only_share_a_passage_are_in_no_cell(spark):
     rows = documents(spark, [*texts, texts[5]]).toDF("id", "text")
     similarity = jaccard_cells.Similarity(5, 75)
     _, sketch = jaccard_cells.count_shingles(rows, similarity)
-    assert sorted((row.id, row.cell) for row in jaccard_cells.deal(rows, sketch, similarity, 1000).collect()) == [(5, 5), (300, 5)]
+    dealt = jaccard_cells.deal(rows, sketch, similarity, 1000).collect()
+    assert sorted((row.id, row.cell) for row in dealt) == [(5, 5), (300, 5)]
 
 
 def test_null_and_repeated_ids_and_clashing_columns(spark):
@@ -107,3 +117,4 @@ def test_null_and_repeated_ids_and_clashing_columns(spark):
 
 def test_an_empty_table(spark):
     assert jaccard.drop_near_duplicates(documents(spark, [])).collect() == []
+    assert jaccard.count_links(documents(spark, [])).collect() == []

@@ -91,5 +91,6 @@ def test_held_out_accuracy_does_not_depend_on_held_out_labels(spark, sample_dir,
     docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
     hidden = F.expr("if(crc32(binary(string(doc_id))) % 4 = 2, 'hidden', lang)")
     docs.withColumn("lang", hidden).write.parquet(str(tmp_path / "documents.parquet"))
-    rows = queries.document_languages(spark, str(tmp_path)).where("held_out").join(docs.drop("text"), "doc_id").collect()
+    held_out = queries.document_languages(spark, str(tmp_path)).where("held_out")
+    rows = held_out.join(docs.drop("text"), "doc_id").collect()
     assert len(rows) > 200 and np.mean([row.lang == row.lang_pred for row in rows]) >= 0.99

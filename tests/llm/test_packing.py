@@ -40,7 +40,9 @@ def test_each_piece_goes_where_the_sum_of_squares_is_least(lengths):
 
     packer, levels = SumOfSquares(12), {}
     for length in lengths:
-        choices = [levels | {key: level + length} for key, level in [*levels.items(), ("new", 0)] if level + length <= 12]
+        choices = [
+            levels | {key: level + length} for key, level in [*levels.items(), ("new", 0)] if level + length <= 12
+        ]
         window, offset = packer.place(length)
         assert offset == levels.get(window, 0)
         levels[window] = offset + length
@@ -54,7 +56,9 @@ def test_the_rule_is_not_best_fit():
 
 def test_odd_documents_come_back_from_their_pieces(spark):
     rng = random.Random(3)
-    texts = [*ODD_TEXTS, "a<|endoftext|>b", " the" * 63, " the" * 64, prose(rng, 30_000), *(prose(rng, n) for n in range(60))]
+    texts = [
+        *ODD_TEXTS, "a<|endoftext|>b", " the" * 63, " the" * 64, prose(rng, 30_000), *(prose(rng, n) for n in range(60))
+    ]
     docs = documents(spark, texts).withColumns({"ids": F.lit("old"), "partition": F.lit("x"), "length": F.lit(1)})
     pieces = pack_documents(docs, BYTE_BPE, end_id=1, window=64).collect()
     sequence_lengths(pieces, 64)
@@ -75,7 +79,9 @@ def test_null_and_repeated_ids_and_an_empty_table(spark):
 def test_the_order_of_a_partition_makes_no_difference(spark):
     texts = [prose(random.Random(n), n) for n in range(80)]
     forwards, backwards = documents(spark, texts), documents(spark, texts[::-1], range(79, -1, -1))
-    first, second = (pack_documents(docs.coalesce(1), BYTE_BPE, 1, window=128).collect() for docs in (forwards, backwards))
+    first, second = (
+        pack_documents(docs.coalesce(1), BYTE_BPE, 1, window=128).collect() for docs in (forwards, backwards)
+    )
     assert first == second
 
 
@@ -94,7 +100,9 @@ def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
 def test_the_query_packs_the_sample_tightly_without_a_shuffle(spark, sample_dir):
     result = queries.packed_pieces(spark, sample_dir)
     assert "Exchange" not in physical_plan(result)
-    ids = {doc.doc_id: document_bytes(doc.text) for doc in spark.read.parquet(f"{sample_dir}/documents.parquet").collect()}
+    ids = {
+        doc.doc_id: document_bytes(doc.text) for doc in spark.read.parquet(f"{sample_dir}/documents.parquet").collect()
+    }
     pieces = result.collect()
     for piece in pieces:
         assert piece.ids_crc32 == zlib.crc32(ids[piece.doc_id][4 * piece.start : 4 * (piece.start + piece.length)])

@@ -23,7 +23,9 @@ def folder(spark, tmp_path_factory) -> str:
     texts |= {number: prose(rng, 80).upper().replace(" ", "!! ") for number in range(60, 70)}
     texts |= {100: None, 101: "", 102: "12 345", 110: texts[4], 111: edited(rng, texts[4], 1)}
     texts |= {120: f"{prose(rng, 100)} {item}", 122: f"{prose(rng, 1500)} {item}", None: prose(rng, 200)}
-    rows = [(key, text, "bb" if key in range(1, 60, 2) else "aa", None, text and len(text) or None) for key, text in texts.items()]
+    rows = [(
+        key, text, "bb" if key in range(1, 60, 2) else "aa", None, text and len(text) or None
+    ) for key, text in texts.items()]
     tables = {
         "documents": spark.createDataFrame([*rows, rows[7]], DOCUMENTS),
         "labels": spark.createDataFrame([(n, int(n < 60)) for n in range(20, 66)], "doc_id long, quality int"),
@@ -50,7 +52,8 @@ def test_each_stage_removes_its_own_cases(spark, folder):
 
 
 def test_the_whole_run_packs_what_is_left(spark, folder):
-    pieces = corpus_pipeline.run(spark, folder).groupBy("doc_id", "doc_tokens").agg(F.sum("length").alias("packed")).collect()
+    by_document = corpus_pipeline.run(spark, folder).groupBy("doc_id", "doc_tokens")
+    pieces = by_document.agg(F.sum("length").alias("packed")).collect()
     assert {row.doc_id for row in pieces} == {*range(60), 122, None}
     assert all(row.packed == row.doc_tokens for row in pieces)
 

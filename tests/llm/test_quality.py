@@ -16,7 +16,8 @@ from tests.llm.corpora import ODD_TEXTS, documents, physical_plan, prose
 def junk(rng: random.Random, kind: int) -> str:
     """Deliberately spoiled text, made up for the test: shouted, stuttered or laid out as a table."""
     words = prose(rng, rng.randint(30, 90)).split()
-    return ["!! ".join(words).upper(), " ".join(word for word in words[:6] for _ in range(12)), " | ".join(words)][kind % 3]
+    stuttered = " ".join(word for word in words[:6] for _ in range(12))
+    return ["!! ".join(words).upper(), stuttered, " | ".join(words)][kind % 3]
 
 
 def labels(spark, rows):
@@ -40,7 +41,7 @@ def test_scores_equal_a_plain_vote_however_they_are_blocked(model, monkeypatch):
     texts = pa.array([prose(rng, 8 * kind + 1) + " " + junk(rng, kind) for kind in range(25)])
     expected = []
     for vector in model.embed(quality.term_counts(texts)):
-        nearest = sorted(((float(vector @ example), label) for example, label in zip(model.examples, model.labels)))[-10:]
+        nearest = sorted((vector @ example, label) for example, label in zip(model.examples, model.labels))[-10:]
         expected.append(sum(cosine**32 * label for cosine, label in nearest) / sum(cosine**32 for cosine, _ in nearest))
     assert any(0.05 < score < 0.95 for score in expected)
     assert model.score(texts) == pytest.approx(expected, abs=1e-8)

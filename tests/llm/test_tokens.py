@@ -32,7 +32,9 @@ def own_ids(texts: list[str], path: str = BYTE_BPE) -> list[list[int]]:
 
 
 @settings(max_examples=600, deadline=None)
-@given(st.lists(st.lists(st.sampled_from(TRICKY), max_size=12).map("".join) | st.text(max_size=20), min_size=1, max_size=6))
+@given(
+    st.lists(st.lists(st.sampled_from(TRICKY), max_size=12).map("".join) | st.text(max_size=20), min_size=1, max_size=6)
+)
 def test_ids_and_counts_equal_the_library(texts):
     expected = [library_ids(text) for text in texts]
     assert own_ids(texts) == expected
@@ -41,7 +43,9 @@ def test_ids_and_counts_equal_the_library(texts):
 
 def test_characters_from_all_of_unicode_are_split_as_the_library_does():
     points = [point for point in range(0, sys.maxunicode, 7) if not 0xD800 <= point < 0xE000 and point < 0x34000]
-    texts = ["".join(f"a{chr(point)}1{chr(point)}. {chr(point)}" for point in some) for some in np.array_split(points, 50)]
+    texts = [
+        "".join(f"a{chr(point)}1{chr(point)}. {chr(point)}" for point in some) for some in np.array_split(points, 50)
+    ]
     pretokens, bounds = load_encoder(BYTE_BPE).split(pa.array(texts))
     assert np.diff(bounds).tolist() == [len(LIBRARY.pre_tokenizer.pre_tokenize_str(text)) for text in texts]
 
@@ -55,7 +59,9 @@ def test_long_pretokens_are_merged_whole():
 def test_a_vocabulary_string_that_the_merges_do_not_reach_is_no_whole_token(tmp_path):
     spec = json.loads(LIBRARY.to_str())
     alphabet = {token: number for token, number in spec["model"]["vocab"].items() if len(token) == 1}
-    spec["model"] |= {"vocab": alphabet | {"bc": 256, "ab": 257, "abc": 258}, "merges": [["b", "c"], ["a", "b"], ["ab", "c"]]}
+    spec["model"] |= {
+        "vocab": alphabet | {"bc": 256, "ab": 257, "abc": 258}, "merges": [["b", "c"], ["a", "b"], ["ab", "c"]]
+    }
     path = tmp_path / "small.json"
     path.write_text(json.dumps(spec | {"added_tokens": []}))
     assert b"abc" not in load_encoder(str(path)).whole_tokens.to_pylist()

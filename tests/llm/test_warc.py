@@ -70,7 +70,8 @@ def test_every_row_comes_back_with_its_payload(spark, archive):
         (page_id, (html or "").encode(), *(("revisit", 139) if page_id in range(100, 139) else ("response", None)))
         for page_id, _, html in PAGES
     ]
-    assert Counter((row.page_id, bytes(row.payload), row.record_type, row.refers_to) for row in records) == Counter(expected)
+    read = [(row.page_id, bytes(row.payload), row.record_type, row.refers_to) for row in records]
+    assert Counter(read) == Counter(expected)
     assert {row.captured_at for row in records} == {"2026-01-02T03:04:05Z"}
 
 
@@ -93,7 +94,8 @@ def test_a_plain_gzip_reader_finds_well_formed_records(archive):
 def test_lookups_by_url_and_by_site(spark, archive):
     assert found_ids(spark, archive, ["https://WWW.site2.example.org/7/#x", "site2.example.org/7", "a", "zz.zz"]) == [7]
     assert found_ids(spark, archive, ["hot.example.org"]) == sorted([*range(100, 140), 100, 139])
-    assert found_ids(spark, archive, ["site3.example.org", "site3.example.org/1"], prefix=True) == list(range(3, 100, 5))
+    overlapping = ["site3.example.org", "site3.example.org/1"]
+    assert found_ids(spark, archive, overlapping, prefix=True) == list(range(3, 100, 5))
 
 
 def test_a_lookup_reads_no_other_block(spark, archive, tmp_path):
