@@ -41,7 +41,8 @@ def score_bars(
     """Every bar with a z-score per signal, their largest size as ``anomaly_score``, and a ``verdict``.
 
     The verdict is ``feed_error`` for impossible prices and one-day spikes, else ``unusual_trading`` from a score of
-    ``threshold``, else ``normal``. A signal with fewer than ``min_history`` values for the stock has no score.
+    ``threshold``, else ``normal``. A signal with fewer than ``min_history`` values for the stock has no score, and a
+    bar without any score has a null ``anomaly_score`` and, unless it is an error, the verdict ``unscored``.
     """
     plausible = daily_returns(bars).where(f"abs(day_return) <= {DAILY_LIMIT}")
     members = with_industry(plausible, stocks).groupBy("industry", "trade_date")
@@ -64,14 +65,14 @@ def score_bars(
         .withColumn("move", F.expr("move - coalesce(industry_move, 0)"))
         .selectExpr("*", *map(norms, MIN_SPREADS))
         .selectExpr("*", *map(z_score, MIN_SPREADS))
-        .selectExpr("*", f"greatest(0, {', '.join(f'abs({score})' for score in scores)}) AS anomaly_score")
+        .selectExpr("*", f"greatest({', '.join(f'abs({score})' for score in scores)}) AS anomaly_score")
         .selectExpr(
             *STOCK_DAY,
             *scores,
             "anomaly_score",
             f"CASE anomaly_score {main_signal} END AS main_signal",
             f"CASE WHEN is_error THEN 'feed_error' WHEN anomaly_score >= {threshold} THEN 'unusual_trading' "
-            "ELSE 'normal' END AS verdict",
+            "WHEN anomaly_score IS NULL THEN 'unscored' ELSE 'normal' END AS verdict",
         )
     )
 

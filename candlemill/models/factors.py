@@ -9,8 +9,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.functions.sql import literals
 from candlemill.operators.prices import DAILY_LIMIT
+from candlemill.operators.ranking import number_rows
 from candlemill.operators.research import industry_returns
 from candlemill.session import checkpointed
 
@@ -25,25 +25,26 @@ def industry_factors(bars: DataFrame, stocks: DataFrame, factors: int = 3, min_d
     """
     returns = checkpointed(industry_returns(bars, stocks, DAILY_LIMIT))
     regular = returns.groupBy("industry").count().where(f"count >= {min_dates}")
-    industries = sorted(row.industry for row in regular.collect())
+    numbered = number_rows(regular.select("industry"), ["industry"], "industry_no").drop("row_total")
+    industries = numbered.count()
     if not industries:
         return bars.sparkSession.createDataFrame([], _SCHEMA)
-    names = literals(industries)
-    series = f"transform(array({names}), industry -> coalesce(try_element_at(returns, industry), 0))"
+    series = f"transform(sequence(1L, {industries}L), number -> coalesce(try_element_at(returns, number), 0))"
     days = (
-        returns.where(f"industry IN ({names})")
+        returns.join(numbered, "industry")
         .groupBy("trade_date")
-        .agg(F.expr("map_from_entries(collect_list(struct(industry, day_return))) AS returns"))
+        .agg(F.expr("map_from_entries(collect_list(struct(industry_no, day_return))) AS returns"))
         .select(array_to_vector(F.expr(series)).alias("returns"))
     )
-    factors = min(factors, len(industries))
+    factors = min(factors, industries)
     model = PCA(k=factors, inputCol="returns").fit(days)
     loadings = model.pc.toArray().T
     strongest = np.take_along_axis(loadings, np.abs(loadings).argmax(axis=1, keepdims=True), axis=1)
     table = {
-        "factor_no": np.repeat(np.arange(1, factors + 1, dtype=np.int32), len(industries)),
-        "industry": industries * factors,
+        "factor_no": np.repeat(np.arange(1, factors + 1, dtype=np.int32), industries),
+        "industry_no": np.tile(np.arange(1, industries + 1), factors),
         "loading": (loadings * np.sign(strongest)).ravel(),
-        "variance_share": pa.array(np.repeat(model.explainedVariance.toArray(), len(industries)), from_pandas=True),
+        "variance_share": pa.array(np.repeat(model.explainedVariance.toArray(), industries), from_pandas=True),
     }
-    return bars.sparkSession.createDataFrame(pa.table(table), _SCHEMA)
+    named = bars.sparkSession.createDataFrame(pa.table(table)).join(numbered, "industry_no")
+    return named.select("factor_no", "industry", "loading", "variance_share")

@@ -1,23 +1,30 @@
 """Clusters of stocks in one industry that are linked by nearly identical daily moves.
 
-The links must be exact, and in fifty dimensions no index rules pairs out more cheaply than a matrix product tests
-them. So an industry is cut into blocks of bounded size and each two blocks meet in one product, in a task of their
-own. Pairs never become rows: a task reports just one row per linked stock, with its link count and the lowest stock
-that it is connected to there. Thousands of identical series therefore cost little more than unrelated ones.
+The links must be exact. Identical series are first folded into one, and the rest are sorted into cells by nearness.
+Two cells of an industry are compared only if their centres and radii leave room for a link, and then in blocks of
+bounded size, each two blocks in one matrix product. Pairs never become rows: a task reports just one row per linked
+series, with its link count and the lowest stock that it is connected to there.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlemill.functions.sql import exprs
+from candlemill.operators.cells import learn_centres, with_cells
 from candlemill.operators.graph import connected_components
 from candlemill.operators.series import BLOCK_SIZE, product_strips, vectors_of, with_vectors
 from candlemill.operators.stocks import classified
 from candlemill.session import checkpointed, ship_with_tasks
 
+# More than the error of an arc cosine near 1, so that rounding cannot rule out a true link.
+_ANGLE_MARGIN = 1e-6
+
 ship_with_tasks(__name__)
 
 
@@ -29,47 +36,64 @@ def comovement_clusters(
     Two stocks are linked if they share an industry and their series correlate at ``threshold`` or more.
     """
     members = checkpointed(with_vectors(series.join(classified(stocks), "stock_code")))
+    identical = members.groupBy("industry", "vector").agg(*exprs("min(stock_code) AS stock_code", "count(*) AS copies"))
+    identical = checkpointed(identical)
     linked = checkpointed(
-        _tiles(members, block_size)
+        tiles(identical, threshold, block_size)
         .groupBy("industry", "low_block", "high_block")
         .applyInArrow(lambda tile: _link_tile(tile, threshold), "stock_code string, lowest string, links bigint")
     )
     components = connected_components(linked.selectExpr("stock_code AS node", "lowest AS other"))
-    sizes = components.groupBy(F.expr("component AS cluster_code")).count()
-    return (
-        members.selectExpr("stock_code", "0L AS links")
-        .unionByName(linked.drop("lowest"))
-        .groupBy("stock_code")
-        .agg(F.expr("sum(links) AS links"))
+    labelled = (
+        identical.join(linked.groupBy("stock_code").agg(F.expr("sum(links) AS links")), "stock_code", "left")
         .join(components.withColumnRenamed("node", "stock_code"), "stock_code", "left")
-        .selectExpr("stock_code", "coalesce(component, stock_code) AS cluster_code", "links")
-        # Shuffled apart from its aggregation, the join can be split if one cluster is very large.
-        .join(sizes.hint("rebalance"), "cluster_code", "left")
-        .selectExpr("stock_code", "cluster_code", "coalesce(count, 0) + 1 AS cluster_size", "links")
+        .withColumn("cluster_code", F.expr("coalesce(component, stock_code)"))
+        .drop("stock_code")
+    )
+    sizes = labelled.groupBy("cluster_code").agg(F.expr("sum(copies) AS cluster_size"))
+    # Shuffled apart from its aggregation, the join can be split if one cluster is very large.
+    clustered = labelled.join(sizes.hint("rebalance"), "cluster_code")
+    return members.join(clustered, ["industry", "vector"]).selectExpr(
+        "stock_code", "cluster_code", "cluster_size", "coalesce(links, 0) + copies - 1 AS links"
     )
 
 
-def _tiles(members: DataFrame, block_size: int) -> DataFrame:
-    """Each stock once for every tile that its block takes part in."""
-    blocks = members.groupBy("industry").agg(F.expr(f"ceil(count(*) / {block_size}) AS blocks"))
+def tiles(series: DataFrame, threshold: float, block_size: int) -> DataFrame:
+    """Each series once for every pair of blocks, ``low_block`` and ``high_block``, in which it could have a link."""
+    largest = series.groupBy("industry").count().agg(F.max("count")).first()[0]
+    if not largest:
+        return series.selectExpr("*", "0L AS block", "0L AS low_block", "0L AS high_block")
+    centres = learn_centres(series, math.ceil(largest / block_size))
+    placed = checkpointed(with_cells(series, centres, 1).selectExpr("*", "cells[0] AS cell"))
+    cells = placed.groupBy("industry", "cell").agg(
+        *exprs("acos(greatest(least(min(nearness), 1), -1)) AS radius", f"ceil(count(*) / {2 * block_size}) AS blocks")
+    )
+    named_centres = pa.table({"cell": np.arange(len(centres), dtype=np.int32), "centre": centres.tolist()})
+    cells = cells.join(series.sparkSession.createDataFrame(named_centres), "cell")
+
+    # By the triangle inequality, linked series have centres no farther apart than both radii and the link itself.
+    cosine = "aggregate(zip_with(centre, other.centre, (x, y) -> x * y), 0D, (total, term) -> total + term)"
+    reach = f"radius + other.radius + {math.acos(threshold) + _ANGLE_MARGIN}D"
+    neighbours = (
+        cells.join(cells.selectExpr("industry", "struct(cell, radius, blocks, centre) AS other"), "industry")
+        .where(f"acos(greatest(least({cosine}, 1), -1)) <= {reach}")
+        .selectExpr("*", "transform(sequence(0, other.blocks - 1), part -> shiftleft(part, 32) + other.cell) AS parts")
+        .groupBy("industry", "cell", "blocks")
+        .agg(F.expr("flatten(collect_list(parts)) AS partners"))
+    )
     return (
-        members.join(blocks.hint("rebalance"), "industry")
-        .selectExpr("*", "pmod(xxhash64(stock_code), blocks) AS block", "explode(sequence(0, blocks - 1)) AS partner")
-        .selectExpr(
-            "industry",
-            "least(block, partner) AS low_block",
-            "greatest(block, partner) AS high_block",
-            "block",
-            "stock_code",
-            "vector",
-        )
+        placed.join(neighbours.hint("rebalance"), ["industry", "cell"])
+        .selectExpr("*", "shiftleft(pmod(xxhash64(stock_code), blocks), 32) + cell AS block")
+        .selectExpr(*series.columns, "block", "explode(partners) AS partner")
+        .selectExpr("*", "least(block, partner) AS low_block", "greatest(block, partner) AS high_block")
+        .drop("partner")
     )
 
 
 def _link_tile(tile: pa.Table, threshold: float) -> pa.Table:
-    """Links the stocks of a tile's two blocks, or of its one block with each other."""
+    """Links the series of a tile's two blocks, or of its one block with each other. Each counts by its copies."""
     tile = tile.sort_by("stock_code")
-    vectors, block = vectors_of(tile), tile["block"].to_numpy()
+    vectors, block, copies = vectors_of(tile), tile["block"].to_numpy(), tile["copies"].to_numpy()
     low_block, high_block = tile["low_block"][0].as_py(), tile["high_block"][0].as_py()
     low, high = np.flatnonzero(block == low_block), np.flatnonzero(block == high_block)
     is_link = np.empty((len(low), len(high)), dtype=bool)
@@ -77,11 +101,11 @@ def _link_tile(tile: pa.Table, threshold: float) -> pa.Table:
         is_link[strip] = scores >= threshold
     if low_block == high_block:
         np.fill_diagonal(is_link, False)
+    rows, columns = is_link.any(axis=1), is_link.any(axis=0)
+    is_link, low, high = is_link[rows].compress(columns, axis=1), low[rows], high[columns]
     links = np.zeros(tile.num_rows, dtype=np.int64)
-    links[low], links[high] = is_link.sum(axis=1, dtype=np.int32), is_link.sum(axis=0, dtype=np.int32)
-    rows, columns = links[low] > 0, links[high] > 0
-    lowest = _lowest_connected(tile.num_rows, is_link[rows].compress(columns, axis=1), low[rows], high[columns])
-    linked = np.flatnonzero(links)
+    links[low], links[high] = np.einsum("ij,j->i", is_link, copies[high]), np.einsum("ij,i->j", is_link, copies[low])
+    lowest, linked = _lowest_connected(tile.num_rows, is_link, low, high), np.flatnonzero(links)
     codes = tile["stock_code"]
     return pa.table({"stock_code": codes.take(linked), "lowest": codes.take(lowest[linked]), "links": links[linked]})
 

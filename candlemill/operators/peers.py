@@ -1,9 +1,9 @@
 """Each stock's most correlated peers in the whole market, by an inverted-file search.
 
-Series are sorted into cells around learned centres, and a stock is compared only with the members of the cells
-nearest to it. How many cells that takes depends on the data, so it is measured: the true peers of a few hundred stocks
-are found in one scan, and enough cells are searched to hold the wanted share of them. A market small enough to be
-one cell is searched exactly. Crowded cells are cut into blocks, so no task grows with the market.
+The series of n stocks are sorted into about the square root of n cells, and a stock is compared only with the members
+of the cells nearest to it. How many cells that takes depends on the data, so it is measured: the true peers of a few
+hundred stocks are found in one scan, and enough cells are searched to hold the wanted share of them. Crowded cells are
+cut into blocks, so no task grows with the market. The same steps run at every size.
 """
 
 from __future__ import annotations
@@ -18,52 +18,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.sql import exprs
+from candlemill.operators.cells import draw, learn_centres, with_cells
 from candlemill.operators.ranking import top_per_group
 from candlemill.operators.series import BLOCK_SIZE, product_strips, vectors_of, with_vectors
 from candlemill.session import checkpointed, ship_with_tasks
 
 _PEERS = "stock_code string, peer_code string, correlation double"
 _BEST_FIRST = "correlation DESC, peer_code"
-# Up to this many blocks of stocks, an exact search is cheaper than learning cells.
-_MAX_EXACT_BLOCKS = 8
-# These bound what is collected to learn the cells, and what is sent to every task, whatever the size of the market.
-_MAX_CELLS = 4096
-_SAMPLE_PER_CELL = 64
-_TRIAL_STOCKS = 400
-_CENTRE_PASSES = 5
+# The bound on the stocks whose true peers are found. Their recall is within about two points of the market's.
+_TRIAL_STOCKS = 500
 
 ship_with_tasks(__name__)
 
 
-def nearest_peers(series: DataFrame, peers: int = 5, recall: float = 0.92, block_size: int = BLOCK_SIZE) -> DataFrame:
+def nearest_peers(series: DataFrame, peers: int = 5, recall: float = 0.86, block_size: int = BLOCK_SIZE) -> DataFrame:
     """``peers`` ranked rows per stock with exact correlations, about ``recall`` of them among its true best."""
     series = checkpointed(with_vectors(series))
-    stocks = series.count()
-    if stocks <= _MAX_EXACT_BLOCKS * block_size:
-        visits = series.selectExpr("*", "0 AS cell", "true AS is_home")
-    else:
-        # Sending a stock to a cell costs as much as comparing it with thousands, so cells are as large as blocks.
-        cells = min(stocks // block_size, _MAX_CELLS)
-        sample = _sample(series, stocks, cells * max(_SAMPLE_PER_CELL, peers + 1), purpose="centres")
-        centres = _learn_centres(vectors_of(sample), cells, min_members=peers + 1)
-        trial = _sample(series, stocks, _TRIAL_STOCKS, purpose="trial")
-        probes = _cells_to_search(series, trial, centres, peers, recall)
-        visits = _visits(series, centres, probes)
     # Ties go to the lower code, so of many identical series only the first few can be anyone's peer.
-    homes = visits.where("is_home").selectExpr("*", "xxhash64(vector) AS fingerprint")
-    members = top_per_group(homes, ["fingerprint", "vector"], "stock_code", peers + 1, "copy_no")
-    tiles = _tiles(members, visits, block_size).groupBy("cell", "member_block", "visitor_block")
-    found = tiles.applyInArrow(lambda tile: _search_tile(tile, peers), _PEERS)
+    copies = series.selectExpr("*", "xxhash64(vector) AS fingerprint")
+    members = top_per_group(copies, ["fingerprint", "vector"], "stock_code", peers + 1, "copy_no")
+    members = checkpointed(members.select(*series.columns))
+    found = series.sparkSession.createDataFrame([], _PEERS)
+    if candidates := members.count():
+        centres = learn_centres(members, math.isqrt(candidates), min_members=peers + 1)
+        members = with_cells(members, centres, 1).selectExpr(*series.columns, "cells[0] AS cell")
+        probes = _cells_to_search(members, draw(series, _TRIAL_STOCKS, "trial"), centres, peers, recall)
+        visits = checkpointed(with_cells(series, centres, probes)).selectExpr(*series.columns, "explode(cells) AS cell")
+        tiles = _tiles(members, visits, block_size).groupBy("cell", "member_block", "visitor_block")
+        found = tiles.applyInArrow(lambda tile: _search_tile(tile, peers), _PEERS)
     ranked = top_per_group(found, ["stock_code"], _BEST_FIRST, peers, "peer_rank")
     return ranked.selectExpr("stock_code", "peer_rank", "peer_code", "correlation")
 
 
-def _sample(series: DataFrame, stocks: int, size: int, purpose: str) -> pa.Table:
-    """At most ``size`` series drawn as if at random, but the same in every run for the same ``purpose``."""
-    drawn = series.selectExpr("*", f"xxhash64('{purpose}', stock_code) / pow(2, 64) + 0.5 AS draw")
-    return drawn.where(f"draw < {2 * size / stocks}").orderBy("draw").limit(size).toArrow().drop_columns("draw")
-
-
 def _best_matches(visitors: pa.Table, members: pa.Table, peers: int) -> pa.Table:
     """Each visitor's ``peers`` most correlated members other than itself, with those members' further columns."""
     members = members.sort_by("stock_code")
@@ -84,54 +70,21 @@ def _best_matches(visitors: pa.Table, members: pa.Table, peers: int) -> pa.Table
     return matches.append_column("correlation", [correlation[found].round(12)])
 
 
-def _nearest_cells(vectors: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
-    """Each vector's ``count`` nearest cells, its home cell first."""
-    nearest = np.empty((len(vectors), count), dtype=np.int32)
-    for rows, scores in product_strips(vectors, centres):
-        nearest[rows] = np.argpartition(-scores, (0, count - 1), axis=1)[:, :count]
-    return nearest
-
-
-def _learn_centres(sample: np.ndarray, cells: int, min_members: int) -> np.ndarray:
-    """Spherical k-means on a bounded sample. Cells too small to supply a full list of peers are dropped."""
-    centres = sample[-cells:]
-    for _ in range(_CENTRE_PASSES):
-        sums = np.zeros_like(centres)
-        np.add.at(sums, _nearest_cells(sample, centres, 1)[:, 0], sample)
-        lengths = np.linalg.norm(sums, axis=1)
-        centres = sums[lengths > 0] / lengths[lengths > 0, None]
-    members = np.bincount(_nearest_cells(sample, centres, 1)[:, 0], minlength=len(centres))
-    return centres[members >= min(min_members, members.max())]
-
-
-def _cells_to_search(series: DataFrame, trial: pa.Table, centres: np.ndarray, peers: int, recall: float) -> int:
+def _cells_to_search(members: DataFrame, trial: pa.Table, centres: np.ndarray, peers: int, recall: float) -> int:
     """How many of its nearest cells a stock must search to meet ``recall`` of its true peers."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            homes = _nearest_cells(vectors_of(batch), centres, 1)[:, 0]
-            yield from _best_matches(trial, pa.table(batch).append_column("cell", [homes]), peers).to_batches()
+            yield from _best_matches(trial, pa.table(batch), peers).to_batches()
 
-    found = series.mapInArrow(search, "stock_code string, peer_code string, cell int, correlation double")
+    found = members.mapInArrow(search, "stock_code string, peer_code string, cell int, correlation double")
     true_peers = top_per_group(found, ["stock_code"], _BEST_FIRST, peers, "peer_rank").toArrow()
+    if not true_peers.num_rows:
+        return 1
     asker = pc.index_in(true_peers["stock_code"], trial["stock_code"]).to_numpy()
-    place_of_cell = np.argsort(-(vectors_of(trial) @ centres.T), axis=1).argsort(axis=1)
-    return math.ceil(np.quantile(place_of_cell[asker, true_peers["cell"].to_numpy()], recall)) + 1
-
-
-def _visits(series: DataFrame, centres: np.ndarray, probes: int) -> DataFrame:
-    """One row per stock and ``cell`` that it searches. It is itself a member of the nearest, where ``is_home``."""
-
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            cells = _nearest_cells(vectors_of(batch), centres, probes).ravel()
-            yield batch.append_column("cells", pa.ListArray.from_arrays(np.arange(0, len(cells) + 1, probes), cells))
-
-    return (
-        checkpointed(series.mapInArrow(assign, "stock_code string, vector binary, cells array<int>"))
-        .selectExpr("stock_code", "vector", "posexplode(cells) AS (place, cell)")
-        .selectExpr("*", "place = 0 AS is_home")
-    )
+    nearness = (centres @ vector for vector in vectors_of(trial)[asker])
+    places = [np.count_nonzero(row > row[cell]) for row, cell in zip(nearness, true_peers["cell"].to_numpy())]
+    return int(np.quantile(places, recall, method="higher")) + 1
 
 
 def _tiles(members: DataFrame, visitors: DataFrame, block_size: int) -> DataFrame:

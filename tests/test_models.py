@@ -26,15 +26,18 @@ def area_under_roc(scores, went_up) -> float:
 def test_direction_does_as_well_as_following_the_foreign_flow(spark, sample_dir):
     forecast = direction.forecast_direction(*read(spark, sample_dir, BARS, FLOWS), TEST_START)
     sql = f"""SELECT stock_code, trade_date, next_close > close_price AS went_up, foreign_buy / volume AS share
-              FROM (SELECT *, lead(close_price) OVER {parts.BY_STOCK} AS next_close
+              FROM (SELECT *, lead(close_price) OVER {parts.BY_STOCK} AS next_close,
+                           lead(trade_date) OVER {parts.BY_STOCK} AS next_date
                     FROM daily_kline WHERE close_price > 0)
               JOIN institutional_investors USING (stock_code, trade_date)
-              WHERE volume > 0 AND went_up IS NOT NULL AND share IS NOT NULL AND trade_date >= '{TEST_START}'"""
-    rows = forecast.predictions.toArrow().to_pandas().merge(run_duckdb(sql, sample_dir).to_pandas(), "outer")
+              WHERE volume > 0 AND went_up IS NOT NULL AND share IS NOT NULL"""
+    periods = (f"next_date < '{TEST_START}'", f"trade_date >= '{TEST_START}'")
+    training, held_out = (run_duckdb(f"{sql} AND {period}", sample_dir).to_pandas() for period in periods)
+    rows = forecast.predictions.toArrow().to_pandas().merge(held_out, "outer")
     assert rows.notna().all(axis=None)
     assert forecast.area_under_roc == pytest.approx(area_under_roc(rows.up_probability, rows.went_up), abs=1e-3)
     assert forecast.area_under_roc >= area_under_roc(rows.share, rows.went_up) - 0.02
-    assert rows.up_probability.mean() == pytest.approx(rows.went_up.mean(), abs=0.1)
+    assert rows.up_probability.mean() == pytest.approx(training.went_up.mean(), abs=0.1)
 
 
 def test_direction_does_not_look_ahead(spark, sample_dir):
@@ -199,3 +202,8 @@ def test_planted_anomalies_are_found_and_their_neighbours_are_not_blamed(spark):
     assert values(unusual, "trade_date", "main_signal") == [
         (rows[30]["trade_date"], "volume"), (rows[40]["trade_date"], "flow")
     ]
+
+
+def test_bars_with_too_little_history_are_not_called_normal(spark):
+    scored = anomalies.score_bars(bars_of(spark, *history("a", [5, 6, -1])), frame(spark, FLOWS), stocks_of(spark))
+    assert values(scored, "verdict", "anomaly_score") == [("feed_error", None), ("unscored", None), ("unscored", None)]

@@ -9,9 +9,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from candlemill.operators.comovement import comovement_clusters
+from candlemill.operators.comovement import comovement_clusters, tiles
 from candlemill.operators.graph import ancestors, connected_components
 from candlemill.operators.peers import nearest_peers
+from candlemill.operators.series import with_vectors
 from candlemill.queries import duckdb_parts as parts
 from candlemill.queries.models import similar_stocks
 from tests.comparison import run_duckdb
@@ -82,13 +83,20 @@ def test_clusters_are_right_even_if_some_blocks_are_empty(spark):
     assert values(clusters) == [(code, codes[0], 6, 5) for code in codes]
 
 
-@pytest.mark.parametrize(("block_size", "least_share"), [(512, 1.0), (64, 0.85)], ids=["exact", "by cells"])
-def test_peers_are_found_among_groups_noise_and_copies(spark, block_size, least_share):
+def test_cells_that_are_too_far_apart_are_not_compared(spark):
+    random = np.random.default_rng(10)
+    series = random.normal(size=(8, 50))[np.arange(800) % 8] + 0.1 * random.normal(size=(800, 50))
+    rows = with_vectors(series_frame(spark, series)[1]).selectExpr("*", "'Steel' AS industry")
+    assert tiles(rows, 0.9, block_size=25).count() < 0.3 * 32 * len(series)
+
+
+@pytest.mark.parametrize("block_size", [4096, 64])
+def test_peers_are_found_among_groups_noise_and_copies(spark, block_size):
     random = np.random.default_rng(8)
     grouped = random.normal(size=(30, 50))[random.integers(30, size=1500)] + random.normal(size=(1500, 50))
     series = random.permutation(np.vstack([grouped, random.normal(size=(500, 50)), np.tile(grouped[0], (1000, 1))]))
     codes, rows = series_frame(spark, series)
-    assert share_of_true_peers(values(nearest_peers(rows, block_size=block_size)), codes, series) >= least_share
+    assert share_of_true_peers(values(nearest_peers(rows, block_size=block_size)), codes, series) >= 0.85
 
 
 @pytest.mark.parametrize("stocks", [1, 3])
@@ -97,9 +105,11 @@ def test_with_few_stocks_all_others_are_peers(spark, stocks):
     assert nearest_peers(rows).count() == stocks * (stocks - 1)
 
 
-def test_similar_stocks_in_the_sample(spark, sample_dir):
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
+def test_similar_stocks_in_the_samples(spark, data_root, scale):
+    sample_dir = str(data_root / scale)
     days = "SELECT DISTINCT trade_date FROM daily_kline ORDER BY 1 DESC LIMIT 50"
     returns = run_duckdb(f"SELECT * FROM {parts.changes()} WHERE trade_date IN ({days})", sample_dir).to_pandas()
     table = returns.pivot(index="stock_code", columns="trade_date", values="capped").dropna(thresh=30).fillna(0)
     table = table[table.nunique(axis=1) > 1]
-    assert share_of_true_peers(values(similar_stocks(spark, sample_dir)), list(table.index), table.to_numpy()) == 1
+    assert share_of_true_peers(values(similar_stocks(spark, sample_dir)), list(table.index), table.to_numpy()) >= 0.8
