@@ -9,13 +9,14 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
-from candlemill.functions.sql import is_in
+from candlemill.functions.sql import is_in, literals
+from candlemill.operators.prices import answer_requests
 from candlemill.operators.sectors import industry_volume_report
-from candlemill.plans import catalog, daily, derived, fundamentals, indices, initial, landing, steps
+from candlemill.plans import catalog, daily, derived, fundamentals, importing, indices, initial, landing, steps
 from candlemill.queries.catalog import QUERIES, run_query
 from candlemill.session import build_session
 from candlemill.sources import layouts
-from candlemill.sources.tables import ALL_TABLES, BARS, QUARANTINE, SECTORS, STOCKS
+from candlemill.sources.tables import BARS, QUARANTINE, SECTORS, STOCKS
 from candlemill.sources.warehouse import Warehouse, open_tables
 from candlemill.streaming.catalog import STREAMS, start_stream
 
@@ -23,7 +24,7 @@ Handler = Callable[[Warehouse, Namespace], DataFrame | None]
 Option = tuple[str, dict]
 
 _COMMANDS: dict[str, tuple[Handler, Sequence[Option]]] = {}
-_TABLES = {table.name: table for table in ALL_TABLES}
+_IMPORTED_TABLES = {table.name: table for table in importing.LIVE_COLUMNS}
 
 
 def _option(name: str, description: str, **settings: object) -> Option:
@@ -43,6 +44,7 @@ def _command(name: str, *options: Option) -> Callable[[Handler], Handler]:
 
 
 _PAIRS = {"type": lambda text: text.partition("=")[::2], "action": "append", "default": [], "metavar": "NAME=VALUE"}
+_REQUEST = "request_id: bigint, stock_code: string, request_date: date"
 _DRY_RUN = _option("--dry-run", "show what would be loaded and write nothing", action="store_true")
 _ONE_DATE = _day("--date", "only this date (default: all)")
 _LANDING = (_option("kind", "which answers", choices=["quotes", "revenue"]), _option("folder", "the landing folder"))
@@ -67,10 +69,16 @@ def _daily_load(warehouse: Warehouse, args: Namespace) -> DataFrame:
 
 @_command("backfill-gaps")
 def _backfill_gaps(warehouse: Warehouse, args: Namespace) -> None:
-    """Load the quotes and flows of recent weekdays that have no bars, leaving derived tables as they are."""
+    """Load the quotes and flows of recent weekdays that have no bars, leaving derived tables to the next load."""
     daily.backfill_gaps(warehouse, args.now)
 
 
+@_command("recover-outage")
+def _recover_outage(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Run the whole daily job for recent weekdays that have no bars, and for gaps left unfinished."""
+    return daily.summarize_load(warehouse, daily.recover_outage(warehouse, args.now))
+
+
 @_command("load-quotes", _DRY_RUN)
 def _load_quotes(warehouse: Warehouse, args: Namespace) -> DataFrame | None:
     """Upsert all landed quotes into the daily bars."""
@@ -130,6 +138,19 @@ def _monthly_revenue(warehouse: Warehouse, args: Namespace) -> DataFrame | None:
     return load.preview if args.dry_run else None
 
 
+@_command("otc-revenue", _DRY_RUN)
+def _otc_revenue(warehouse: Warehouse, args: Namespace) -> DataFrame | None:
+    """Upsert the over-the-counter monthly revenue reports."""
+    load = fundamentals.load_otc_revenue(warehouse, args.now, dry_run=args.dry_run)
+    return load.preview if args.dry_run else None
+
+
+@_command("earnings-per-share", _DRY_RUN)
+def _earnings_per_share(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Rebuild the quarterly earnings per share from the earnings reports and financial statements."""
+    return fundamentals.load_earnings_per_share(warehouse, dry_run=args.dry_run)
+
+
 @_command("quarterly-results", _DRY_RUN)
 def _quarterly_results(warehouse: Warehouse, args: Namespace) -> DataFrame | None:
     """Upsert the quarterly margin reports."""
@@ -174,12 +195,17 @@ def _sync_industries(warehouse: Warehouse, _: Namespace) -> DataFrame:
     return fundamentals.sync_stock_industries(warehouse).where("changed")
 
 
+@_command("industry-history")
+def _industry_history(warehouse: Warehouse, _: Namespace) -> DataFrame:
+    """Rebuild the dated history of each stock's industry from its revenue reports."""
+    return fundamentals.build_industry_history(warehouse)
+
+
 @_command("audit-feeds")
 def _audit_feeds(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Log every daily feed's outcome and quarantine all bad payloads and rows, without loading anything."""
-    with warehouse.transaction():
-        daily.audit_daily_feeds(warehouse, args.now)
-        steps.quarantine_all_feeds(warehouse)
+    daily.audit_daily_feeds(warehouse, args.now)
+    steps.quarantine_all_feeds(warehouse)
     return warehouse.read(QUARANTINE).groupBy("feed", "reason").count()
 
 
@@ -219,6 +245,22 @@ def _query(warehouse: Warehouse, args: Namespace) -> DataFrame:
     return rows.where(is_in("stock_code", args.stock)) if args.stock else rows
 
 
+@_command(
+    "quote",
+    _option("requests", "a stock code for its newest bar, or CODE@YYYY-MM-DD for that day's", nargs="*"),
+    _option("--file", "Parquet with more requests: request_id, stock_code and request_date"),
+)
+def _quote(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Look up the name and a bar of the stocks that you name, and say why a request has no answer."""
+    asked = (text.partition("@") for text in args.requests)
+    rows = (literals([number, code, day or None]) for number, (code, _, day) in enumerate(asked, 1))
+    listed = f"CAST(array({', '.join(f'struct({row})' for row in rows)}) AS array<struct<{_REQUEST}>>)"
+    requests = warehouse.spark.sql(f"SELECT inline({listed})")
+    if args.file:
+        requests = requests.unionByName(warehouse.spark.read.parquet(args.file).select(*requests.columns))
+    return answer_requests(requests, warehouse.read(STOCKS), warehouse.read(BARS)).orderBy("request_id")
+
+
 @_command("sql", _option("statement", "a Spark SQL query"))
 def _sql(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Run SQL over the tables and the standard views."""
@@ -226,23 +268,28 @@ def _sql(warehouse: Warehouse, args: Namespace) -> DataFrame:
     return warehouse.spark.sql(args.statement)
 
 
-@_command("compact", _option("table", "the table to rewrite", choices=list(_TABLES)))
-def _compact(warehouse: Warehouse, args: Namespace) -> None:
-    """Rewrite a table that many small appends have scattered."""
-    warehouse.compact(_TABLES[args.table])
-
-
-@_command("unused-folders")
-def _unused_folders(warehouse: Warehouse, _: Namespace) -> None:
-    """Print the folders that no table uses any more. They can be expired while no job is running."""
-    for table in ALL_TABLES:
-        for folder in warehouse.unused_folders(table):
-            print(folder)
-
-
-@_command("init", _option("--seed", "the folder with existing tables, in which payloads keep landing", required=True))
+@_command(
+    "import",
+    _option("export", "the folder with one <table>.parquet per exported table"),
+    _option("--table", "only this table; may be repeated", action="append", choices=list(_IMPORTED_TABLES)),
+    _option("--column", "the export's name for a column, like daily_kline.close_price=last; may be repeated", **_PAIRS),
+)
+def _import(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Replace tables with those of a live database's export, and show control totals for each column."""
+    maps = {name: dict(importing.LIVE_COLUMNS[_IMPORTED_TABLES[name]]) for name in args.table or _IMPORTED_TABLES}
+    for target, source in args.column:
+        table, _, column = target.partition(".")
+        if table not in maps:
+            raise SystemExit(f"{table} is not among the tables to import")
+        maps[table][column] = source
+    column_maps = {_IMPORTED_TABLES[name]: renamed for name, renamed in maps.items()}
+    importing.import_tables(warehouse, args.export, column_maps)
+    return importing.column_totals(warehouse, column_maps)
+
+
+@_command("init", _option("--seed", "the folder with existing tables, in which payloads keep landing"))
 def _init(warehouse: Warehouse, _: Namespace) -> None:
-    """Start a warehouse from a folder of tables, which is read in place and never changed."""
+    """Start a warehouse, empty or from a folder of tables, which is read in place and never changed."""
     warehouse.create()
 
 
@@ -256,7 +303,6 @@ def build_parser() -> ArgumentParser:
     shared.add_argument("--output", help="write the result to this new folder as Parquet instead of showing it")
     shared.add_argument("--show", type=int, default=50, help="the number of result rows to show")
     parser = ArgumentParser(prog="candlemill", description="An equity-market warehouse on Spark.")
-    parser.set_defaults(seed=None)
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, (handler, options) in _COMMANDS.items():
         command = commands.add_parser(name, parents=[shared], help=handler.__doc__, description=handler.__doc__)
@@ -272,7 +318,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("candlemill").setLevel(logging.INFO)
     spark = build_session(args.master, dict(args.conf))
-    warehouse = Warehouse(spark, args.warehouse, args.seed) if args.seed else open_tables(spark, args.warehouse)
+    is_new = args.handler is _init
+    warehouse = Warehouse(spark, args.warehouse, args.seed) if is_new else open_tables(spark, args.warehouse)
     if not isinstance(warehouse, Warehouse):
         raise SystemExit(f"there is no warehouse at {args.warehouse}; start one with the init command")
     result = args.handler(warehouse, args)

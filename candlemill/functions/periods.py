@@ -43,6 +43,12 @@ def is_roc_month(text: str) -> str:
     return matches(text, f"[0-9]{{3}}{_MONTH}")
 
 
+def iso_month(text: str) -> str:
+    """The month spelled exactly as ROC ``yyymm``, rewritten as ``yyyy-mm``; else null."""
+    year = f"CAST({_digits(text, 1, 3)} + {ROC_YEAR_OFFSET} AS string)"
+    return f"if({is_roc_month(text)}, {year} || '-' || substring({text}, 4, 2), NULL)"
+
+
 def month_number(text: str) -> str:
     """Months since year 0 for a ROC ``yyymm`` or a ``yyyy-mm``, else null. Neighbouring months differ by one."""
     return f"""CASE WHEN {is_roc_month(text)}

@@ -38,6 +38,12 @@ def revenue_rows(rows: DataFrame) -> DataFrame:
     )
 
 
+def otc_revenue_rows(rows: DataFrame) -> DataFrame:
+    """Over-the-counter monthly revenue, with the month spelled ``yyyy-mm``."""
+    reports = sound_rows(rows, [layouts.OTC_REVENUE])
+    return reports.selectExpr(*FEED_ORDER, "stock_code", "iso_month AS year_month", "revenue")
+
+
 def margin_rows(rows: DataFrame) -> DataFrame:
     """Quarterly revenue, in millions, and margins."""
     return sound_rows(rows, [layouts.MARGINS]).selectExpr(

@@ -98,7 +98,8 @@ def reconcile(log: DataFrame, bars: DataFrame) -> DataFrame:
                       word.bits & shiftleft(-1L, greatest(low - word.first_day, 0))
                                 & shiftrightunsigned(-1L, greatest(word.first_day + 63 - high, 0))))"""
     return (
-        fetches.join(calendars, "stock_code", "left")
+        # Shuffled apart from its aggregation, the join can be split if one stock fills the log.
+        fetches.join(calendars.hint("rebalance"), "stock_code", "left")
         .selectExpr("*", f"coalesce(aggregate(words, 0L, (found, word) -> found + {in_range}), 0) AS stored_rows")
         .selectExpr(
             "log_id", "stock_code", "records_fetched", "stored_rows", "records_fetched - stored_rows AS shortfall"

@@ -70,6 +70,28 @@ def bars_on_dates(bars: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
+def answer_requests(requests: DataFrame, stocks: DataFrame, bars: DataFrame) -> DataFrame:
+    """Each request for a ``stock_code`` with the stock's name and its bar on ``request_date``, or its newest bar.
+
+    The ``outcome`` is ``found``, or else says why not: ``no_bar`` or ``unknown_stock``. Each different question is
+    answered once, and Spark can split the joins that hand a much requested stock's answer back to its requests.
+    """
+    dated = requests.where("request_date IS NOT NULL").selectExpr("stock_code", "request_date AS trade_date")
+    undated = requests.where("request_date IS NULL").select("stock_code").distinct()
+    exact = bars_on_dates(bars, dated).selectExpr("*", "trade_date AS asked_date")
+    newest = latest_bars(bars).join(undated, "stock_code", "left_semi")
+    answers = exact.unionByName(newest, allowMissingColumns=True).withColumnRenamed("stock_code", "asked_code")
+    outcome = "CASE WHEN trade_date IS NOT NULL THEN 'found' WHEN is_known THEN 'no_bar' ELSE 'unknown_stock' END"
+    return (
+        requests.select("request_id", "stock_code", "request_date")
+        .join(stocks.selectExpr("stock_code", "stock_name", "true AS is_known"), "stock_code", "left")
+        .join(answers.hint("rebalance"), F.expr("stock_code = asked_code AND request_date <=> asked_date"), "left")
+        .selectExpr(
+            "request_id", "stock_code", "request_date", f"{outcome} AS outcome", "stock_name", "trade_date", *BAR_VALUES
+        )
+    )
+
+
 def bars_between(bars: DataFrame, start: date, end: date) -> DataFrame:
     """The bars from ``start`` to ``end``, both included, with ``bar_no`` counting each stock's oldest first."""
     within = bars.where(f"trade_date BETWEEN {literal(start)} AND {literal(end)}")

@@ -10,9 +10,9 @@ from candlemill.functions.numbers import to_two_places
 from candlemill.functions.periods import iso_date
 from candlemill.functions.sql import exprs, literal
 from candlemill.operators.merge import last_per_key
-from candlemill.sources.layouts import STATEMENT_RECORDS, STATEMENTS
-from candlemill.sources.payloads import distinct_payloads, was_answered
-from candlemill.sources.tables import AMOUNT, PERCENT, STOCK_QUARTER
+from candlemill.sources.layouts import EARNINGS, STATEMENT_RECORDS, STATEMENTS
+from candlemill.sources.payloads import FEED_ORDER, distinct_payloads, was_answered
+from candlemill.sources.tables import AMOUNT, PERCENT, PRICE, STOCK_QUARTER
 
 # Each column with the record type that the statement feed uses for it.
 LINE_ITEMS = {
@@ -33,8 +33,9 @@ _MARGIN_ITEMS = {
 _PAYLOAD_ORDER = ("fetched_at", "payload_id")
 
 
-def statement_records(payloads: DataFrame, start: date, end: date) -> DataFrame:
-    """The records of usable statement payloads that are validly dated from ``start`` to ``end``."""
+def statement_records(payloads: DataFrame, start: date | None = None, end: date | None = None) -> DataFrame:
+    """The validly dated records of usable statement payloads: all, or only those from ``start`` or up to ``end``."""
+    limits = [f"statement_date {side} {literal(day)}" for side, day in ((">=", start), ("<=", end)) if day]
     return (
         distinct_payloads(payloads.where(was_answered(STATEMENTS)), [STATEMENTS])
         .selectExpr(*_PAYLOAD_ORDER, "request_code", f"posexplode({STATEMENT_RECORDS}) AS (position, record)")
@@ -46,7 +47,7 @@ def statement_records(payloads: DataFrame, start: date, end: date) -> DataFrame:
             "record.type AS item",
             "record.value AS value",
         )
-        .where(f"statement_date BETWEEN {literal(start)} AND {literal(end)}")
+        .where(" AND ".join(["statement_date IS NOT NULL", *limits]))
     )
 
 
@@ -66,9 +67,27 @@ def statement_margins(records: DataFrame, revenue_unit: int = 1) -> DataFrame:
         f"{to_two_places(f'try_divide(if({item} = 0, NULL, {item}) * 100, revenue)', PERCENT)} AS {margin}"
         for margin, item in _MARGIN_ITEMS.items()
     )
-    latest = last_per_key(_pivoted(records), STOCK_QUARTER, [*_PAYLOAD_ORDER, "first_row_no"])
     revenue = to_two_places(f"revenue / {revenue_unit}", AMOUNT)
-    return latest.selectExpr(*STOCK_QUARTER, f"{revenue} AS revenue", *margins, "eps")
+    return _quarters(records).selectExpr(*STOCK_QUARTER, f"{revenue} AS revenue", *margins, "eps")
+
+
+def earnings_per_share(reports: DataFrame, records: DataFrame) -> DataFrame:
+    """Each stock's ``eps`` per quarter with its ``source`` and payload: the earnings report's, else the statement's.
+
+    Each source's last word counts. If that is no value, or too large a one, the source gives nothing for the quarter.
+    """
+    sources = {EARNINGS: last_per_key(reports, STOCK_QUARTER, FEED_ORDER), STATEMENTS: _quarters(records)}
+    reported, stated = (
+        rows.selectExpr(*STOCK_QUARTER, f"try_cast(eps AS {PRICE}) AS eps", f"'{feed.name}' AS source", "payload_id")
+        for feed, rows in sources.items()
+    )
+    given = reported.unionByName(stated).where("eps IS NOT NULL")
+    return last_per_key(given, STOCK_QUARTER, [f"source = '{EARNINGS.name}'"])
+
+
+def _quarters(records: DataFrame) -> DataFrame:
+    """The statement that stands for each quarter: from the last payload that has one, the date that appears last."""
+    return last_per_key(_pivoted(records), STOCK_QUARTER, [*_PAYLOAD_ORDER, "first_row_no"])
 
 
 def _pivoted(records: DataFrame) -> DataFrame:

@@ -7,7 +7,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from candlemill.functions.sql import literal
+from candlemill.functions.periods import day_in_month, is_roc_month, month_number
+from candlemill.functions.sql import exprs, literal
 from candlemill.operators.merge import first_per_key, last_per_key, unseen_rows
 from candlemill.operators.ranking import number_rows
 from candlemill.sources.payloads import FEED_ORDER
@@ -76,3 +77,31 @@ def industry_changes(before: DataFrame, after: DataFrame) -> DataFrame:
 def relabel_industries(stocks: DataFrame, labels: Mapping[str, str]) -> DataFrame:
     """The stock list with each old industry label replaced by its new one."""
     return stocks.replace(dict(labels), subset=["industry"]) if labels else stocks
+
+
+def industry_history(stored: DataFrame, reports: DataFrame) -> DataFrame:
+    """One row per stock and run of monthly reports that name the same industry, valid up to the next run's start.
+
+    For each month the last landed report counts, else the stored one. Reports without an industry or a ROC month are
+    ignored, and months without a report do not end a run. A stock has one report a month, so its window is small.
+    """
+    named = (
+        reports.select("stock_code", "year_month", "industry", *FEED_ORDER)
+        .unionByName(stored.select("stock_code", "year_month", "industry"), allowMissingColumns=True)
+        .where(f"industry <> '' AND {is_roc_month('year_month')}")
+    )
+    by_month = "OVER (PARTITION BY stock_code ORDER BY year_month)"
+    return (
+        last_per_key(named, ["stock_code", "year_month"], FEED_ORDER)
+        .selectExpr("*", f"NOT industry <=> lag(industry) {by_month} AS is_change")
+        .selectExpr("*", f"count_if(is_change) {by_month} AS version")
+        .groupBy("stock_code", "version", "industry")
+        .agg(*exprs(f"min({day_in_month(month_number('year_month'))}) AS valid_from", "count(*) AS reports"))
+        .selectExpr(
+            "stock_code",
+            "valid_from",
+            "lead(valid_from) OVER (PARTITION BY stock_code ORDER BY version) AS valid_to",
+            "industry",
+            "reports",
+        )
+    )

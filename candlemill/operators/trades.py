@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.numbers import cents, percent_change, rounded_ratio
 from candlemill.functions.sql import exprs
+from candlemill.functions.text import matches
 from candlemill.operators.prices import closes_for
 from candlemill.operators.ranking import top_overall, top_per_group
 from candlemill.operators.trading_days import dates_of, within_dates_of
@@ -35,11 +36,19 @@ def with_trade_date(trades: DataFrame) -> DataFrame:
     return trades.selectExpr("*", "CAST(traded_at AS date) AS trade_date")
 
 
+def buys_and_sells(trades: DataFrame) -> DataFrame:
+    """The trades whose side is buy or sell, in any ASCII case and with any padding, marked by ``is_buy``."""
+    return trades.where(matches("side", " *(?i:buy|sell) *")).selectExpr("*", "lower(trim(side)) = 'buy' AS is_buy")
+
+
 def newest_trades(trades: DataFrame, size: int = 100) -> DataFrame:
-    """The ``size`` newest trades of the market (``list_scope`` all) and of each stock (``list_scope`` stock)."""
+    """The ``size`` newest trades of the market (``list_scope`` all) and of each stock (``list_scope`` stock).
+
+    The market's newest are among their stocks' newest, so both lists come from one scan and one shuffle.
+    """
     trades = trades.selectExpr(*_TRADE)
-    market = top_overall(trades, [F.desc("traded_at"), F.desc("trade_id")], size, "list_rank")
     by_stock = top_per_group(trades, ["stock_code"], "traded_at DESC, trade_id DESC", size, "list_rank")
+    market = top_overall(by_stock, [F.desc("traded_at"), F.desc("trade_id")], size, "list_rank")
     lists = market.withColumn("list_scope", F.lit("all")).unionByName(by_stock.withColumn("list_scope", F.lit("stock")))
     return lists.selectExpr("list_scope", "list_rank", *_TRADE)
 

@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from candlemill.operators import views
+from candlemill.operators.minute_bars import combine_bars
 from candlemill.session import new_work_folder
 from candlemill.sources import tables
 from candlemill.sources.tables import BARS, STOCKS, Table
@@ -21,13 +22,15 @@ VIEWS: dict[str, Callable[[Reader, date], DataFrame]] = {
     "v_monthly_revenue_combined": lambda read, _: views.monthly_revenue_combined(
         read(tables.REVENUE), read(tables.OTC_REVENUE)
     ),
-    "v_quarterly_profit_with_price": lambda read,
-    _: views.quarterly_with_latest_price(read(tables.QUARTERS), read(BARS)),
+    "v_quarterly_profit_with_price": lambda read, _: views.quarterly_with_latest_price(
+        read(tables.QUARTERS), read(BARS)
+    ),
     "v_fetch_status": lambda read, _: views.fetch_status(read(tables.FETCH_LOG)),
     "v_sector_daily": lambda read, _: views.sector_daily(read(tables.SECTOR_BARS), read(tables.SECTORS)),
     "stocks": lambda read, _: views.plain_stocks(read(STOCKS)),
     "stock_prices": lambda read, _: views.plain_prices(read(BARS)),
     "transactions": lambda read, _: views.plain_transactions(read(tables.TRADES)),
+    "minute_bars": lambda read, _: combine_bars(read(tables.MINUTE_BAR_PARTS)),
 }
 
 
@@ -40,8 +43,7 @@ def create_view(name: str, read: Reader, as_of: date) -> DataFrame:
 
 def register_all(warehouse: Warehouse, as_of: date) -> None:
     """Register every table under its name, and every view, as the warehouse is now."""
-    with warehouse.transaction():
-        contents = {table: warehouse.read(table) for table in tables.ALL_TABLES}
+    contents = {table: warehouse.read(table) for table in tables.ALL_TABLES}
     for table, rows in contents.items():
         rows.createOrReplaceTempView(table.name)
     for name in VIEWS:

@@ -1,21 +1,23 @@
 """The jobs that run on the daily feeds: quotes and institutional flows.
 
-Each job handles all of its dates in one pass and publishes all of its tables in one commit. A run that stops
-therefore leaves no trace, and the next one finds the same gaps and does the same work.
+Each job handles all of its dates in one pass, and every step can be repeated, so a stopped run is simply started
+again. A gap stops looking like one as soon as its bars are written. Gaps are therefore noted before anything else,
+and stay open until the whole day's job has been done for them.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
-from candlemill.functions.sql import exprs, is_in, literal
+from candlemill.functions.sql import exprs, is_in
 from candlemill.operators import feeds
 from candlemill.operators.fetch_log import outcome_entries
+from candlemill.operators.quality import union_all
 from candlemill.operators.stocks import new_stocks
 from candlemill.operators.trading_days import GAP_LOOKBACK, date_frame, dates_of, gap_dates, weekdays
 from candlemill.plans.derived import refresh_leaderboards, refresh_sector_bars
@@ -29,6 +31,10 @@ from candlemill.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# The warehouse note that maps each open gap to how far it has come.
+_OPEN_GAPS = "open_gaps"
+_FOUND, _LOADED = "found", "loaded"
+
 
 @dataclass(frozen=True)
 class DailyLoad:
@@ -74,35 +80,42 @@ def find_gaps(warehouse: Warehouse, as_of: date, lookback: int = GAP_LOOKBACK) -
 
 
 def backfill_gaps(warehouse: Warehouse, run_time: datetime, lookback: int = GAP_LOOKBACK) -> list[date]:
-    """Catch up after an outage: load and log the quotes and flows of recent gaps only. Returns the gaps."""
-    with warehouse.transaction():
-        gaps = find_gaps(warehouse, run_time.date(), lookback)
-        if gaps:
-            _load_dates(warehouse, gaps, run_time)
+    """Load and log the quotes and flows of recent gaps only, and return the gaps.
+
+    Their derived tables follow with the next daily job, or at once with :func:`recover_outage`.
+    """
+    gaps = [day for day, state in _open_gaps(warehouse, run_time.date(), lookback).items() if state == _FOUND]
+    if gaps:
+        _load_dates(warehouse, gaps, run_time)
+        _mark_gaps(warehouse, gaps, _LOADED)
     return gaps
 
 
+def recover_outage(warehouse: Warehouse, run_time: datetime, lookback: int = GAP_LOOKBACK) -> DailyLoad:
+    """The whole daily job for every recent gap, and for gaps that an earlier run loaded but did not finish."""
+    gaps = list(_open_gaps(warehouse, run_time.date(), lookback))
+    load_market_dates(warehouse, gaps, run_time)
+    return DailyLoad(gaps, gaps)
+
+
 def load_market_range(
     warehouse: Warehouse, start: date, end: date, run_time: datetime, *, check_gaps: bool = True
 ) -> DailyLoad:
-    """The daily job for the weekdays from ``start`` to ``end`` and, unless switched off, for recent gaps."""
-    with warehouse.transaction():
-        gaps = find_gaps(warehouse, run_time.date()) if check_gaps else []
-        dates = sorted({*weekdays(start, end), *gaps})
-        load_market_dates(warehouse, dates, run_time)
+    """The daily job for the weekdays from ``start`` to ``end`` and, unless switched off, for the open gaps."""
+    gaps = list(_open_gaps(warehouse, run_time.date(), GAP_LOOKBACK)) if check_gaps else []
+    dates = sorted({*weekdays(start, end), *gaps})
+    load_market_dates(warehouse, dates, run_time)
     return DailyLoad(dates, gaps)
 
 
 def load_market_dates(warehouse: Warehouse, dates: Collection[date], run_time: datetime) -> DailyLoad:
-    """The daily job for exactly these dates: quotes, flows and log, then sector bars, leaderboards and indices.
+    """The daily job for exactly these dates: quotes and flows, sector bars, leaderboards and indices, then the log.
 
     A changed close also changes the next day's figures, so derived tables are refreshed from the earliest date on.
     """
 
-    def load_and_derive() -> None:
-        _load_dates(warehouse, dates, run_time)
-        later_bars = warehouse.read(BARS).where(f"trade_date >= {literal(min(dates))}")
-        stale = sorted({*dates, *dates_of(later_bars)})
+    def derive() -> None:
+        stale = sorted({*dates, *dates_of(warehouse.read_since(BARS, min(dates)))})
         run_together(
             warehouse.spark,
             lambda: refresh_sector_bars(warehouse, stale),
@@ -110,11 +123,25 @@ def load_market_dates(warehouse: Warehouse, dates: Collection[date], run_time: d
         )
 
     if dates:
-        with warehouse.transaction():
-            run_together(warehouse.spark, load_and_derive, lambda: backfill_indices(warehouse, max(dates)))
+        _load_dates(warehouse, dates, run_time, derive, beside=lambda: backfill_indices(warehouse, max(dates)))
+        _mark_gaps(warehouse, dates, None)
     return DailyLoad(sorted(dates), gaps=[])
 
 
+def derived_rows(warehouse: Warehouse, dates: Collection[date]) -> DataFrame:
+    """The sector bars, leaderboard entries and index bars that are stored for some dates, in one list."""
+    shapes = {
+        tables.SECTOR_BARS: ("'sector' AS kind", "sector_code AS code", "int(NULL) AS board_rank", "change_pct"),
+        tables.LEADERBOARD: ("category AS kind", "stock_code AS code", "board_rank", "change_percent AS change_pct"),
+        tables.INDEX_BARS: ("'index' AS kind", "symbol AS code", "NULL AS board_rank", "NULL AS change_pct"),
+    }
+    rows = union_all(
+        warehouse.read(table).selectExpr("trade_date", *names, "close_price", change, "volume")
+        for table, (*names, change) in shapes.items()
+    )
+    return rows.where(is_in("trade_date", dates))
+
+
 def summarize_load(warehouse: Warehouse, load: DailyLoad) -> DataFrame:
     """For each date of a load, what every table that the daily job writes now holds."""
 
@@ -153,16 +180,14 @@ def summarize_load(warehouse: Warehouse, load: DailyLoad) -> DataFrame:
 
 def reload_date(warehouse: Warehouse, day: date, run_time: datetime) -> None:
     """Load one day's corrected quotes and replace that day's leaderboards only. Any day will do, gap or not."""
-    with warehouse.transaction():
-        load_quotes(warehouse, run_time, _payloads_for(warehouse, [day]))
-        refresh_leaderboards(warehouse, [day])
+    load_quotes(warehouse, run_time, _payloads_for(warehouse, [day]))
+    refresh_leaderboards(warehouse, [day])
 
 
 def rerun_sector_bars(warehouse: Warehouse, run_time: datetime) -> list[date]:
     """Load all landed quotes, late and corrected ones included, and upsert the sector bars of their dates."""
-    with warehouse.transaction():
-        dates = load_quotes(warehouse, run_time)
-        refresh_sector_bars(warehouse, dates)
+    dates = load_quotes(warehouse, run_time)
+    refresh_sector_bars(warehouse, dates)
     return dates
 
 
@@ -171,15 +196,14 @@ def audit_daily_feeds(warehouse: Warehouse, run_time: datetime) -> DataFrame:
     payloads = warehouse.read(PAYLOADS)
     rows = parse_payloads(payloads, layouts.DAILY_FEEDS)
     outcomes = checkpointed(feeds.daily_outcomes(feeds.requested_dates(payloads), payloads, rows))
-    append_log(warehouse, outcome_entries(outcomes), run_time)
+    append_log(warehouse, outcome_entries(outcomes), run_time, "audit")
     return outcomes
 
 
 def register_stocks(warehouse: Warehouse, run_time: datetime) -> DataFrame:
     """Add the quoted stocks that the stock list lacks, and return them. Known stocks are never changed."""
-    with warehouse.transaction():
-        quotes = feeds.quote_rows(parse_payloads(warehouse.read(PAYLOADS), layouts.QUOTE_FEEDS))
-        added = warehouse.append(STOCKS, new_stocks(warehouse.read(STOCKS), quotes, run_time))
+    quotes = feeds.quote_rows(parse_payloads(warehouse.read(PAYLOADS), layouts.QUOTE_FEEDS))
+    added = warehouse.append(STOCKS, new_stocks(warehouse.read(STOCKS), quotes, run_time))
     log.info("%d stocks added", added.count())
     return added
 
@@ -199,18 +223,45 @@ def _payloads_for(warehouse: Warehouse, dates: Collection[date]) -> DataFrame:
     return warehouse.read(PAYLOADS).where(is_in("request_date", dates))
 
 
-def _load_dates(warehouse: Warehouse, dates: Collection[date], run_time: datetime) -> None:
+def _open_gaps(warehouse: Warehouse, as_of: date, lookback: int) -> dict[date, str]:
+    """Note the recent gaps, and return them with those that are still open from earlier runs, oldest first."""
+    _mark_gaps(warehouse, find_gaps(warehouse, as_of, lookback), _FOUND)
+    return {date.fromisoformat(day): state for day, state in sorted(warehouse.note(_OPEN_GAPS).items())}
+
+
+def _mark_gaps(warehouse: Warehouse, dates: Collection[date], state: str | None) -> None:
+    """Set how far the gaps on these dates have come. No state means that they are closed."""
+    before = warehouse.note(_OPEN_GAPS)
+    after = {day: now for day, now in (before | dict.fromkeys(map(str, dates), state)).items() if now}
+    if after != before:
+        warehouse.leave_note(_OPEN_GAPS, after)
+
+
+def _load_dates(
+    warehouse: Warehouse,
+    dates: Collection[date],
+    run_time: datetime,
+    after_bars: Callable[[], object] = lambda: None,
+    beside: Callable[[], object] = lambda: None,
+) -> None:
+    """Load the dates' feeds. The log comes after all other steps, so it never reports a run that did not finish."""
     payloads = _payloads_for(warehouse, dates)
     with loading(warehouse, layouts.DAILY_FEEDS, payloads) as rows:
 
-        def log_outcomes() -> None:
-            outcomes = feeds.daily_outcomes(date_frame(warehouse.spark, dates, "request_date"), payloads, rows)
-            append_log(warehouse, outcome_entries(outcomes), run_time)
+        def merge_bars() -> None:
+            _merge_quotes(warehouse, rows, run_time)
+            after_bars()
 
-        run_together(
+        def count_outcomes() -> DataFrame:
+            requested = date_frame(warehouse.spark, dates, "request_date")
+            return checkpointed(feeds.daily_outcomes(requested, payloads, rows))
+
+        *_, outcomes = run_together(
             warehouse.spark,
-            lambda: _merge_quotes(warehouse, rows, run_time),
+            merge_bars,
             lambda: _merge_flows(warehouse, rows, run_time),
             lambda: quarantine(warehouse, rows),
-            log_outcomes,
+            beside,
+            count_outcomes,
         )
+    append_log(warehouse, outcome_entries(outcomes), run_time, sorted(dates))

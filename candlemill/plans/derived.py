@@ -4,19 +4,29 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection, Mapping
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from candlemill.functions.sql import is_in
+from candlemill.functions.sql import is_in, literal
 from candlemill.operators import sectors
 from candlemill.operators.leaderboard import leaderboard
 from candlemill.operators.merge import replace_slice, upsert
+from candlemill.operators.prices import latest_bars, priced
 from candlemill.operators.stocks import relabel_industries
 from candlemill.operators.trading_days import resolve_trade_dates
 from candlemill.session import run_together
-from candlemill.sources.tables import BAR_VALUES, BARS, INDUSTRIES, LEADERBOARD, SECTOR_BARS, SECTORS, STOCKS
+from candlemill.sources.tables import (
+    BAR_VALUES,
+    BARS,
+    INDUSTRIES,
+    LEADERBOARD,
+    PRIOR_CLOSES,
+    SECTOR_BARS,
+    SECTORS,
+    STOCKS,
+    UNMAPPED_INDUSTRIES,
+)
 from candlemill.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -28,16 +38,43 @@ JUNK_SECTOR_CODES = ("10", "17", "98")
 # What a rerun replaces in a stored sector bar. Its amount and trades keep their first values.
 SECTOR_BAR_UPDATES = (*BAR_VALUES, "change_pct")
 
-_INDUSTRIES_TO_LOG = 100
 
+def bars_since(warehouse: Warehouse, day: date) -> DataFrame:
+    """The bars from ``day`` on, and each stock's last priced bar before it, however old: all that changes need.
 
-def refresh_leaderboards(warehouse: Warehouse, dates: Collection[date] | None = None) -> None:
-    """Rank the given dates, or all, and replace their stored lists whole. A list that is now empty is cleared."""
-    with warehouse.transaction():
-        board = leaderboard(warehouse.read(BARS), warehouse.read(STOCKS), dates)
-        if dates is not None:
-            board = replace_slice(warehouse.read(LEADERBOARD), board, is_in("trade_date", dates))
+    Those earlier closes are stored under a name for the state of the bars that they came from, so they are worked
+    out again only if older bars have been replaced. A new day's are carried forward from the latest that still hold.
+    """
+    names = warehouse.period_names(PRIOR_CLOSES)
+    stored_days = sorted((stored for stored in names if stored <= day), reverse=True)
+    start = next((stored for stored in stored_days if names[stored] == warehouse.state_before(BARS, stored)), None)
+
+    def from_stored(first: date) -> DataFrame:
+        closes = BARS.conform(warehouse.read_periods(PRIOR_CLOSES, [first]))
+        return closes.unionByName(warehouse.read_since(BARS, first))
+
+    if start != day:
+        state = warehouse.state_before(BARS, day)
+        earlier = priced(from_stored(start) if start else warehouse.read(BARS)).where(f"trade_date < {literal(day)}")
+        closes = latest_bars(earlier).selectExpr("*", f"{literal(day)} AS before_date")
+        warehouse.replace_periods(PRIOR_CLOSES, [day], closes, state)
+    return from_stored(day)
+
+
+def refresh_leaderboards(
+    warehouse: Warehouse, dates: Collection[date] | None = None, bars: DataFrame | None = None
+) -> None:
+    """Rank the given dates, or all, and replace their stored lists whole. A list that is now empty is cleared.
+
+    ``bars`` can be the :func:`bars_since` the first of the dates, which saves a scan of the history.
+    """
+    board = leaderboard(warehouse.read(BARS) if bars is None else bars, warehouse.read(STOCKS), dates)
+    if dates is None:
         warehouse.overwrite(LEADERBOARD, board)
+    else:
+        months = {day.replace(day=1) for day in dates}
+        stored = warehouse.read_periods(LEADERBOARD, months)
+        warehouse.replace_periods(LEADERBOARD, months, replace_slice(stored, board, is_in("trade_date", dates)))
 
 
 def refresh_leaderboard_for(warehouse: Warehouse, day: date) -> date:
@@ -52,23 +89,28 @@ def refresh_sector_bars(
 ) -> DataFrame:
     """Upsert the sector bars of the given dates, or of all; a date without bars adds nothing.
 
-    Returns the industries that were left out because they match no sector, with their stock counts.
+    The industries that were left out because they match no sector are stored, with their stock counts, and returned.
     """
-    with warehouse.transaction():
-        bars, stocks, sector_list = (warehouse.read(table) for table in (BARS, STOCKS, SECTORS))
-        if dates is not None:
-            bars = bars.where(is_in("trade_date", dates))
-        if warehouse.has(SECTOR_BARS):
-            stored = warehouse.read(SECTOR_BARS)
-            rows = upsert(stored, sectors.sector_bars(bars, stocks, sector_list, stored), SECTOR_BARS.key, update)
+    stocks, sector_list = warehouse.read(STOCKS), warehouse.read(SECTORS)
+    stored = warehouse.read(SECTOR_BARS) if warehouse.has(SECTOR_BARS) else None
+
+    def store_bars() -> None:
+        if dates is None:
+            rows = sectors.sector_bars(warehouse.read(BARS), stocks, sector_list, stored)
         else:
-            rows = sectors.sector_bars(bars, stocks, sector_list)
+            # A date's change needs the day before it, whether or not that has been stored.
+            bars = warehouse.read_periods(BARS, {*dates, *(day - timedelta(1) for day in dates)})
+            rows = sectors.sector_bars(bars, stocks, sector_list, stored).where(is_in("trade_date", dates))
+        warehouse.overwrite(SECTOR_BARS, rows if stored is None else upsert(stored, rows, SECTOR_BARS.key, update))
+
+    def store_unmapped() -> int:
         mapping = sectors.industry_mapping(stocks, sector_list)
-        unmapped = mapping.where("matching_sectors = 0").select("industry", "stocks")
-        largest = unmapped.orderBy(F.desc("stocks"), "industry").limit(_INDUSTRIES_TO_LOG)
-        _, left_out = run_together(warehouse.spark, lambda: warehouse.overwrite(SECTOR_BARS, rows), largest.collect)
-    log.info("sector bars refreshed; largest industries that match no sector, with their stocks: %s", dict(left_out))
-    return unmapped
+        warehouse.overwrite(UNMAPPED_INDUSTRIES, mapping.where("matching_sectors = 0"))
+        return warehouse.read(UNMAPPED_INDUSTRIES).count()
+
+    _, left_out = run_together(warehouse.spark, store_bars, store_unmapped)
+    log.info("sector bars refreshed; %d industries match no sector, see %s", left_out, UNMAPPED_INDUSTRIES.name)
+    return warehouse.read(UNMAPPED_INDUSTRIES)
 
 
 def clean_and_rebuild_sectors(
@@ -77,14 +119,16 @@ def clean_and_rebuild_sectors(
     labels: Mapping[str, str] = RETIRED_INDUSTRY_LABELS,
     junk_codes: Collection[str] = JUNK_SECTOR_CODES,
 ) -> None:
-    """Relabel industries, drop junk sectors, refresh the industry table and rebuild all sector bars, in one commit."""
-    with warehouse.transaction():
-        stocks = relabel_industries(warehouse.read(STOCKS), labels)
-        remaining = sectors.without_sectors(warehouse.read(SECTORS), junk_codes)
-        run_together(
-            warehouse.spark,
-            lambda: warehouse.overwrite(STOCKS, stocks),
-            lambda: warehouse.overwrite(SECTORS, remaining),
-            lambda: warehouse.overwrite(INDUSTRIES, sectors.industry_table(remaining, run_time)),
-            lambda: warehouse.overwrite(SECTOR_BARS, sectors.sector_history(warehouse.read(BARS), stocks, remaining)),
-        )
+    """Relabel industries, drop junk sectors, refresh the industry table and rebuild all sector bars.
+
+    Each table is replaced whole, and comes out the same whichever of the others a stopped run has already replaced.
+    """
+    stocks = relabel_industries(warehouse.read(STOCKS), labels)
+    remaining = sectors.without_sectors(warehouse.read(SECTORS), junk_codes)
+    run_together(
+        warehouse.spark,
+        lambda: warehouse.overwrite(STOCKS, stocks),
+        lambda: warehouse.overwrite(SECTORS, remaining),
+        lambda: warehouse.overwrite(INDUSTRIES, sectors.industry_table(remaining, run_time)),
+        lambda: warehouse.overwrite(SECTOR_BARS, sectors.sector_history(warehouse.read(BARS), stocks, remaining)),
+    )

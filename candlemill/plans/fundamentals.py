@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 from functools import partial
@@ -13,11 +14,11 @@ from pyspark.sql import functions as F
 from candlemill.functions.periods import is_roc_month
 from candlemill.operators import feeds
 from candlemill.operators.merge import unseen_rows
-from candlemill.operators.statements import statement_margins, statement_records
-from candlemill.operators.stocks import industry_changes, stock_universe, sync_industries
+from candlemill.operators.statements import earnings_per_share, statement_margins, statement_records
+from candlemill.operators.stocks import industry_changes, industry_history, stock_universe, sync_industries
 from candlemill.plans.steps import loading, merge_feed_rows, merge_periods, quarantine
 from candlemill.session import cached, run_together
-from candlemill.sources import layouts
+from candlemill.sources import layouts, tables
 from candlemill.sources.payloads import parse_payloads, sound_rows, unusable_payloads
 from candlemill.sources.tables import MARGINS, PAYLOADS, QUARTERS, REVENUE, REVENUE_VALUES, STOCKS
 from candlemill.sources.warehouse import Warehouse
@@ -55,7 +56,7 @@ def load_monthly_revenue(
     """The monthly job: upsert all landed revenue reports and take each known stock's industry from them."""
     with loading(warehouse, [layouts.REVENUE]) as rows:
         reports = feeds.revenue_rows(rows)
-        steps = [partial(_count_rows, rows, _MONTH_OR_OTHER)]
+        steps = [partial(_count_rows, rows, [layouts.REVENUE], _MONTH_OR_OTHER)]
         if not dry_run:
             update = ("stock_name", "industry", *REVENUE_VALUES)
             steps.append(partial(merge_feed_rows, warehouse, REVENUE, reports, update, run_time))
@@ -66,11 +67,23 @@ def load_monthly_revenue(
     return ReportLoad(periods, reports)
 
 
+def load_otc_revenue(warehouse: Warehouse, run_time: datetime, *, dry_run: bool = False) -> ReportLoad:
+    """The over-the-counter monthly job: upsert all landed revenue reports, with their months spelled ``yyyy-mm``."""
+    with loading(warehouse, [layouts.OTC_REVENUE], warehouse.read(tables.OTC_PAYLOADS)) as rows:
+        reports = feeds.otc_revenue_rows(rows)
+        steps = [partial(_count_rows, rows, [layouts.OTC_REVENUE], "iso_month")]
+        if not dry_run:
+            steps.append(partial(merge_feed_rows, warehouse, tables.OTC_REVENUE, reports, ["revenue"], run_time))
+            steps.append(partial(quarantine, warehouse, rows))
+        periods, *_ = run_together(warehouse.spark, *steps)
+    return ReportLoad(periods, reports)
+
+
 def load_quarterly_results(warehouse: Warehouse, run_time: datetime, *, dry_run: bool = False) -> ReportLoad:
-    """The quarterly job: upsert all landed margin reports. Earnings per share are counted and shown, not stored."""
+    """The quarterly job: upsert all landed margin reports. Earnings per share are only counted and shown."""
     with loading(warehouse, layouts.QUARTERLY_FEEDS) as rows:
         margins = feeds.margin_rows(rows)
-        steps = [partial(_count_rows, rows, feeds.QUARTER_PERIOD)]
+        steps = [partial(_count_rows, rows, layouts.QUARTERLY_FEEDS, feeds.QUARTER_PERIOD)]
         if not dry_run:
             update = ("stock_name", "revenue", *MARGINS)
             steps.append(partial(merge_feed_rows, warehouse, QUARTERS, margins, update, run_time))
@@ -92,35 +105,60 @@ def backfill_statements(
 
     Statements carry no company name, so stored names stay.
     """
-    with warehouse.transaction():
-        payloads, universe = warehouse.read(PAYLOADS), stock_universe(warehouse.read(STOCKS), limit)
-        margins = statement_margins(statement_records(payloads, start, end))
-        with cached(margins.join(universe, "stock_code", "left_semi")) as quarters:
-            steps = [quarters.count, unseen_rows(quarters, universe, ["stock_code"]).count]
-            if not dry_run:
-                years, update = QUARTERS.partitioning.periods_of(quarters), ("revenue", *MARGINS)
-                steps.append(partial(merge_periods, warehouse, QUARTERS, years, quarters, update, run_time))
-                steps.append(partial(quarantine, warehouse, unusable_payloads(payloads, [layouts.STATEMENTS])))
-            found, lacking, *_ = run_together(warehouse.spark, *steps)
+    payloads, universe = warehouse.read(PAYLOADS), stock_universe(warehouse.read(STOCKS), limit)
+    margins = statement_margins(statement_records(payloads, start, end))
+    with cached(margins.join(universe, "stock_code", "left_semi")) as quarters:
+        steps = [quarters.count, unseen_rows(quarters, universe, ["stock_code"]).count]
+        if not dry_run:
+            years, update = QUARTERS.partitioning.periods_of(quarters), ("revenue", *MARGINS)
+            steps.append(partial(merge_periods, warehouse, QUARTERS, years, quarters, update, run_time))
+            steps.append(partial(_quarantine_statements, warehouse, payloads))
+        found, lacking, *_ = run_together(warehouse.spark, *steps)
     written = 0 if dry_run else found
     log.info("%d quarters written; %d known stocks have no statement data", written, lacking)
     return StatementLoad(quarters, written, lacking)
 
 
+def load_earnings_per_share(warehouse: Warehouse, *, dry_run: bool = False) -> DataFrame:
+    """Rebuild the table of quarterly earnings per share from all landed reports and statements, and return it."""
+    payloads = warehouse.read(PAYLOADS)
+    with loading(warehouse, [layouts.EARNINGS], payloads) as rows:
+        earnings = earnings_per_share(feeds.earnings_rows(rows), statement_records(payloads))
+        if dry_run:
+            return earnings
+        run_together(
+            warehouse.spark,
+            partial(warehouse.overwrite, tables.EARNINGS_PER_SHARE, earnings),
+            partial(quarantine, warehouse, rows),
+            partial(_quarantine_statements, warehouse, payloads),
+        )
+    return warehouse.read(tables.EARNINGS_PER_SHARE)
+
+
+def build_industry_history(warehouse: Warehouse) -> DataFrame:
+    """Rebuild the dated history of each stock's industry from its stored and landed revenue reports, and return it."""
+    reports = feeds.revenue_rows(parse_payloads(warehouse.read(PAYLOADS), [layouts.REVENUE]))
+    warehouse.overwrite(tables.INDUSTRY_HISTORY, industry_history(warehouse.read(REVENUE), reports))
+    return warehouse.read(tables.INDUSTRY_HISTORY)
+
+
 def sync_stock_industries(warehouse: Warehouse) -> DataFrame:
     """Set each known stock's industry to its last reported one. Returns every stock's old and new industry."""
-    with warehouse.transaction():
-        before = warehouse.read(STOCKS)
-        reports = feeds.revenue_rows(parse_payloads(warehouse.read(PAYLOADS), [layouts.REVENUE]))
-        warehouse.overwrite(STOCKS, sync_industries(before, reports))
-        changes = industry_changes(before, warehouse.read(STOCKS))
+    before = warehouse.read(STOCKS)
+    reports = feeds.revenue_rows(parse_payloads(warehouse.read(PAYLOADS), [layouts.REVENUE]))
+    warehouse.overwrite(STOCKS, sync_industries(before, reports))
+    changes = industry_changes(before, warehouse.read(STOCKS))
     log.info("%d stocks changed industry", changes.where("changed").count())
     return changes
 
 
-def _count_rows(rows: DataFrame, period: str) -> dict[tuple[str, str], int]:
+def _quarantine_statements(warehouse: Warehouse, payloads: DataFrame) -> None:
+    quarantine(warehouse, unusable_payloads(payloads, [layouts.STATEMENTS]))
+
+
+def _count_rows(rows: DataFrame, reports: Sequence[layouts.Feed], period: str) -> dict[tuple[str, str], int]:
     """The number of sound rows per report and period."""
-    counted = sound_rows(rows, layouts.REPORT_FEEDS).groupBy("feed", F.expr(period)).count().collect()
+    counted = sound_rows(rows, reports).groupBy("feed", F.expr(period)).count().collect()
     periods = {(feed, period): count for feed, period, count in sorted(counted)}
     log.info("%d rows parsed; by report and period: %s", sum(periods.values()), periods)
     return periods

@@ -13,9 +13,9 @@ from candlemill.operators.feeds import QUARTER_PERIOD
 from candlemill.operators.quality import union_all
 from candlemill.plans.daily import load_flows, load_quotes
 from candlemill.plans.fundamentals import backfill_statements, load_monthly_revenue, load_quarterly_results
-from candlemill.plans.steps import append_log
-from candlemill.session import run_together
-from candlemill.sources.tables import BARS, FLOWS, QUARTERS, REVENUE, Table
+from candlemill.plans.steps import append_log, from_unseen_payloads
+from candlemill.session import new_work_folder, run_together
+from candlemill.sources.tables import BARS, FLOWS, QUARANTINE, QUARTERS, REVENUE, Table
 from candlemill.sources.warehouse import Warehouse
 
 # Each fact table's period, and the column whose sum shows whether two loads of a period agree.
@@ -30,37 +30,40 @@ _CONTROLS = {
 def initial_load(warehouse: Warehouse, run_time: datetime) -> dict[str, int]:
     """Replace bars, flows, revenue and quarters with what the landed payloads hold, and return their row counts.
 
-    Bars, flows and revenue load side by side, then the quarters. Every load is logged. If one fails, all four
-    tables stay as they were and only the failure is logged.
+    Bars, flows and revenue load side by side, then the quarters, all into a draft warehouse in the shared folder.
+    Every load is logged. If one fails, all four tables stay as they were and only the failure is logged.
     """
+    warehouse.create()
+    draft = Warehouse(warehouse.spark, new_work_folder(warehouse.spark, "draft"), seed_dir=warehouse.root)
     counts: dict[str, int] = {}
     errors: dict[str, str] = {}
 
     def load(table: Table, *jobs: Callable[[Warehouse, datetime], object]) -> None:
         try:
-            warehouse.truncate(table)
+            draft.truncate(table)
             for job in jobs:
-                job(warehouse, run_time)
-            counts[table.name] = warehouse.read(table).count()
+                job(draft, run_time)
+            counts[table.name] = draft.read(table).count()
         except Exception as error:
             errors[table.name] = f"{type(error).__name__}: {error}"
             raise
 
     try:
-        with warehouse.transaction():
-            run_together(
-                warehouse.spark,
-                partial(load, BARS, load_quotes),
-                partial(load, FLOWS, load_flows),
-                partial(load, REVENUE, partial(load_monthly_revenue, update_industries=False)),
-            )
-            # Statements first, so that the exchange's own margin reports have the last word.
-            load(QUARTERS, backfill_statements, load_quarterly_results)
-            _log_loads(warehouse, {name: ("ok", count, None) for name, count in counts.items()}, run_time)
-    except Exception:
+        run_together(
+            warehouse.spark,
+            partial(load, BARS, load_quotes),
+            partial(load, FLOWS, load_flows),
+            partial(load, REVENUE, partial(load_monthly_revenue, update_industries=False)),
+        )
+        # Statements first, so that the exchange's own margin reports have the last word.
+        load(QUARTERS, backfill_statements, load_quarterly_results)
+    finally:
         if errors:
             _log_loads(warehouse, {name: ("fail", 0, error) for name, error in errors.items()}, run_time)
-        raise
+    rejects = from_unseen_payloads(warehouse.read(QUARANTINE), draft.read(QUARANTINE))
+    copies = (partial(warehouse.overwrite, table, draft.read(table)) for table in _CONTROLS)
+    run_together(warehouse.spark, *copies, partial(warehouse.append, QUARANTINE, rejects))
+    _log_loads(warehouse, {name: ("ok", count, None) for name, count in counts.items()}, run_time)
     return counts
 
 
@@ -78,4 +81,4 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
 def _log_loads(warehouse: Warehouse, outcomes: Mapping[str, tuple[str, int, str | None]], run_time: datetime) -> None:
     values = ", ".join(f"({literals([name, *outcome])})" for name, outcome in sorted(outcomes.items()))
     entries = warehouse.spark.sql(f"VALUES {values} AS loads(table_name, status, records_fetched, error_message)")
-    append_log(warehouse, entries, run_time)
+    append_log(warehouse, entries, run_time, values)

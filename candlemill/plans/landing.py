@@ -46,9 +46,8 @@ def _ingest(
     warehouse: Warehouse, folder: str, feeds: Sequence[Feed], shape: Callable[[DataFrame], DataFrame], table: Table
 ) -> None:
     """Files whose rows are already stored are not parsed again, so the job can be run as often as files land."""
-    with warehouse.transaction():
-        files = from_unseen_payloads(warehouse.read(table), read_landed(warehouse.spark, feeds, folder))
-        with cached(parse_bodies(files, feeds)) as rows:
-            run_together(
-                warehouse.spark, lambda: warehouse.append(table, shape(rows)), lambda: quarantine(warehouse, rows)
-            )
+    files = from_unseen_payloads(warehouse.read(table), read_landed(warehouse.spark, feeds, folder))
+    with cached(parse_bodies(files, feeds)) as rows:
+        run_together(
+            warehouse.spark, lambda: warehouse.append(table, shape(rows)), lambda: quarantine(warehouse, rows)
+        )

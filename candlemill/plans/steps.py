@@ -15,16 +15,15 @@ from candlemill.session import cached
 from candlemill.sources.layouts import ALL_FEEDS, Feed
 from candlemill.sources.payloads import FEED_ORDER, parse_payloads, rejected_rows
 from candlemill.sources.tables import FETCH_LOG, PAYLOADS, QUARANTINE, SOURCE, Period, Table
-from candlemill.sources.warehouse import Warehouse
+from candlemill.sources.warehouse import Warehouse, name_for
 
 
 @contextmanager
 def loading(warehouse: Warehouse, feeds: Sequence[Feed], payloads: DataFrame | None = None) -> Iterator[DataFrame]:
-    """One transaction, with the feeds' rows parsed once for all its steps. Without ``payloads``, all that landed."""
-    with warehouse.transaction():
-        landed = warehouse.read(PAYLOADS) if payloads is None else payloads
-        with cached(parse_payloads(landed, feeds)) as rows:
-            yield rows
+    """The feeds' rows, parsed once for all the steps of a block. Without ``payloads``, of all that landed."""
+    landed = warehouse.read(PAYLOADS) if payloads is None else payloads
+    with cached(parse_payloads(landed, feeds)) as rows:
+        yield rows
 
 
 def merge_feed_rows(
@@ -70,17 +69,21 @@ def quarantine(warehouse: Warehouse, rows: DataFrame) -> None:
 
 def quarantine_all_feeds(warehouse: Warehouse) -> None:
     """Check every landed payload and quarantine what is wrong with it, without loading anything."""
-    with warehouse.transaction():
-        payloads = from_unseen_payloads(warehouse.read(QUARANTINE), warehouse.read(PAYLOADS))
-        warehouse.append(QUARANTINE, rejected_rows(parse_payloads(payloads, ALL_FEEDS)))
+    payloads = from_unseen_payloads(warehouse.read(QUARANTINE), warehouse.read(PAYLOADS))
+    warehouse.append(QUARANTINE, rejected_rows(parse_payloads(payloads, ALL_FEEDS)))
 
 
 def from_unseen_payloads(stored: DataFrame, rows: DataFrame) -> DataFrame:
-    """The rows whose payload has no stored row. A payload's rows are always committed together, so that is exact."""
-    return unseen_rows(stored.select("payload_id").distinct(), rows, ["payload_id"])
+    """The rows whose payload has no stored row. A payload's rows are always added together, so that is exact."""
+    # Each landing table numbers its own payloads, so a table that serves several feeds tells them apart by feed.
+    key = [name for name in ("payload_id", "feed") if name in stored.columns]
+    return unseen_rows(stored.select(*key).distinct(), rows, key)
 
 
-def append_log(warehouse: Warehouse, entries: DataFrame, run_time: datetime) -> None:
-    """Add entries to the fetch log. Earlier entries are neither changed nor rewritten."""
-    with warehouse.transaction():
-        warehouse.append(FETCH_LOG, stamped_entries(warehouse.read(FETCH_LOG), entries, run_time))
+def append_log(warehouse: Warehouse, entries: DataFrame, run_time: datetime, subject: object) -> None:
+    """Add entries to the fetch log, unless a run of the same time has already logged this ``subject``.
+
+    Earlier entries are neither changed nor rewritten.
+    """
+    stamped = stamped_entries(warehouse.read(FETCH_LOG), entries, run_time)
+    warehouse.append(FETCH_LOG, stamped, name_for(run_time, subject))

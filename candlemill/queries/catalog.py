@@ -49,7 +49,9 @@ def run_query(name: str, spark: SparkSession, data_dir: str, now: datetime, sett
 
 
 def _like(default: object, text: str) -> object:
-    """The text as a value of the same type as an argument's default."""
+    """The text as a value of the same type as an argument's default. Only dates can be without one."""
+    if default is None:
+        return date.fromisoformat(text)
     if isinstance(default, bool):
         return text.lower() in ("true", "yes", "1")
     if isinstance(default, date):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,12 @@ def read(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
     return list(map(open_tables(spark, data_dir).read, tables))
 
 
+def stored_or(spark: SparkSession, data_dir: str, table: Table, compute: Callable[[], DataFrame]) -> DataFrame:
+    """A derived table as its job stored it or, if that job has never run, as it would come out."""
+    tables = open_tables(spark, data_dir)
+    return tables.read(table) if tables.has(table) else compute()
+
+
 def trial_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     """A new warehouse in the shared work folder that starts from the folder's tables."""
     return Warehouse(spark, new_work_folder(spark, "warehouse"), seed_dir=data_dir)

@@ -197,7 +197,7 @@ FEEDS = rf"""
                record.type AS item, record.value AS value
         FROM (SELECT * EXCLUDE (records), unnest(records) AS record, unnest(range(1, len(records) + 1)) AS row_no
               FROM statement_answers)
-        WHERE statement_date BETWEEN '2023-01-01' AND '2025-12-31'),
+        WHERE statement_date IS NOT NULL),
     statements AS (
         SELECT payload_id, fetched_at, stock_code, statement_date, min(row_no) AS row_no,
                year(statement_date)::INT AS fiscal_year, 'Q' || quarter(statement_date) AS fiscal_quarter, {_PIVOT}
@@ -206,7 +206,9 @@ FEEDS = rf"""
         SELECT stock_code, fiscal_year, fiscal_quarter, {two_places("s.revenue", 20)} AS revenue,
                {_STATEMENT_MARGINS}, eps
         FROM ({last_in_feed_order("statements", "stock_code, fiscal_year, fiscal_quarter")}) s),
-    known_statement_quarters AS (SELECT * FROM statement_quarters SEMI JOIN stock_basic USING (stock_code))"""
+    known_statement_quarters AS (
+        SELECT * FROM statement_quarters SEMI JOIN stock_basic USING (stock_code)
+        WHERE fiscal_year BETWEEN 2023 AND 2025)"""
 
 
 def merged_bars(quotes: str = "last_quotes") -> str:

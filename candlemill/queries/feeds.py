@@ -74,7 +74,7 @@ INGEST_QUARTERLY_MARGINS_SQL = f"""
 
 
 def ingest_quarterly_eps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every sound row of the earnings reports, which no table stores, with its origin."""
+    """Every sound row of the earnings reports, superseded ones included, with its origin."""
     return feeds.earnings_rows(_parsed(spark, data_dir, [layouts.EARNINGS]))
 
 
@@ -85,7 +85,7 @@ INGEST_QUARTERLY_EPS_SQL = f"""
 
 
 def ingest_financial_statements(
-    spark: SparkSession, data_dir: str, *, start: date = STATEMENTS_START, end: date = STATEMENTS_END
+    spark: SparkSession, data_dir: str, *, start: date | None = None, end: date | None = None
 ) -> DataFrame:
     """Every validly dated statement record, of any line item, with its origin."""
     return statements.statement_records(read_table(spark, data_dir, PAYLOADS), start, end)
@@ -181,11 +181,12 @@ def statement_pivot(
 STATEMENT_PIVOT_SQL = f"""
     WITH {FEEDS}
     SELECT * EXCLUDE (payload_id, fetched_at, row_no)
-    FROM ({parts.last_in_feed_order("statements", "stock_code, statement_date")})"""
+    FROM ({parts.last_in_feed_order("statements", "stock_code, statement_date")})
+    WHERE fiscal_year BETWEEN 2023 AND 2025"""
 
 
 def statement_margins(
-    spark: SparkSession, data_dir: str, *, start: date = STATEMENTS_START, end: date = STATEMENTS_END
+    spark: SparkSession, data_dir: str, *, start: date | None = None, end: date | None = None
 ) -> DataFrame:
     """Revenue, margins and earnings per share for every stock and quarter that has a statement, known or not."""
     return statements.statement_margins(statements.statement_records(read_table(spark, data_dir, PAYLOADS), start, end))

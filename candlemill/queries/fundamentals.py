@@ -6,9 +6,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from candlemill.functions.sql import literal
 from candlemill.operators import fundamentals, overview, research
 from candlemill.operators.statements import statement_margins, statement_records
-from candlemill.plans.fundamentals import STATEMENTS_END, STATEMENTS_START
 from candlemill.queries import duckdb_parts as parts
 from candlemill.queries.common import AS_OF, read, read_table
 from candlemill.queries.duckdb_feeds import FEEDS
@@ -65,12 +65,14 @@ GROWTH_SCREEN_SQL = f"""
     QUALIFY industry_rank <= 5"""
 
 
-def price_earnings(
-    spark: SparkSession, data_dir: str, *, start: date = STATEMENTS_START, end: date = STATEMENTS_END
-) -> DataFrame:
-    """Each stock's latest price over the earnings per share of its newest four quarterly statements."""
+def price_earnings(spark: SparkSession, data_dir: str, *, as_of: date | None = None) -> DataFrame:
+    """Each stock's latest price over the earnings per share of its newest four quarterly statements.
+
+    With ``as_of``, later statements and bars are left out.
+    """
     payloads, bars = read(spark, data_dir, PAYLOADS, BARS)
-    return fundamentals.price_earnings(statement_margins(statement_records(payloads, start, end)), bars)
+    quarters = statement_margins(statement_records(payloads, end=as_of))
+    return fundamentals.price_earnings(quarters, bars.where(f"trade_date <= {literal(as_of)}") if as_of else bars)
 
 
 PRICE_EARNINGS_SQL = f"""

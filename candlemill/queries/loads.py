@@ -100,6 +100,31 @@ GAP_BACKFILL_SQL = f"""
     WHERE trade_date IN ({parts.GAP_DATES})"""
 
 
+def outage_recovery(spark: SparkSession, data_dir: str, *, run_time: datetime = RUN_TIME) -> DataFrame:
+    """Run the whole daily job for every recent gap, and list the sector, leaderboard and index rows that it gets."""
+    warehouse = trial_warehouse(spark, data_dir)
+    return daily.derived_rows(warehouse, daily.recover_outage(warehouse, run_time).gaps)
+
+
+OUTAGE_RECOVERY_SQL = f"""
+    WITH {FEEDS},
+    gaps AS ({parts.GAP_DATES}),
+    new_quotes AS (SELECT * FROM last_quotes SEMI JOIN gaps USING (trade_date)),
+    bars AS ({merged_bars("new_quotes")}),
+    sums AS ({parts.weighted_bars("bars", parts.SECTOR_MEMBERS)})
+    SELECT * FROM (
+        SELECT trade_date, 'sector' AS kind, sector_code AS code, NULL::INT AS board_rank,
+               close_price, change_pct, volume
+        FROM ({parts.with_calendar_change("sums")})
+        UNION ALL
+        SELECT trade_date, category, stock_code, board_rank, close_price, change_percent, volume
+        FROM ({parts.board("bars")})
+        UNION ALL
+        SELECT trade_date, 'index', symbol, NULL, close_price, NULL, volume
+        FROM ({parts.index_bars("(SELECT max(trade_date) FROM gaps)")}))
+    SEMI JOIN gaps USING (trade_date)"""
+
+
 def monthly_revenue_load(spark: SparkSession, data_dir: str, *, run_time: datetime = RUN_TIME) -> DataFrame:
     """The monthly revenue table after the monthly job, which also refreshes each stock's industry."""
     warehouse = trial_warehouse(spark, data_dir)
@@ -116,6 +141,24 @@ MONTHLY_REVENUE_LOAD_SQL = f"WITH {FEEDS} " + parts.upserted(
 )
 
 
+def otc_revenue_load(spark: SparkSession, data_dir: str, *, run_time: datetime = RUN_TIME) -> DataFrame:
+    """The over-the-counter monthly revenue after all landed reports are upserted."""
+    warehouse = trial_warehouse(spark, data_dir)
+    fundamentals.load_otc_revenue(warehouse, run_time)
+    return warehouse.read(tables.OTC_REVENUE)
+
+
+OTC_REVENUE_LOAD_SQL = f"""
+    WITH feed_payloads AS (
+        SELECT * REPLACE ('REVENUE' AS feed) FROM otc_revenue_payloads p WHERE p.feed = 'REVENUE_TPEX'),
+    {FEEDS},
+    dated AS (
+        SELECT * REPLACE (strftime({parts.MONTH_START}, '%Y-%m') AS year_month)
+        FROM (FROM revenue_rows WHERE {parts.IS_ROC_MONTH})),
+    latest AS ({parts.last_in_feed_order("dated", "stock_code, year_month")})
+    {parts.upserted("monthly_revenue_tpex", "latest", "stock_code, year_month", "revenue", _NEW_ROW)}"""
+
+
 def quarterly_results_load(spark: SparkSession, data_dir: str, *, run_time: datetime = RUN_TIME) -> DataFrame:
     """The quarterly results after all landed margin reports are upserted."""
     warehouse = trial_warehouse(spark, data_dir)
@@ -144,6 +187,25 @@ STATEMENT_BACKFILL_SQL = f"WITH {FEEDS} " + parts.upserted(
 )
 
 
+def earnings_per_share_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every stock's quarterly earnings per share, and offer them to SQL users as ``earnings_per_share``."""
+    earnings = fundamentals.load_earnings_per_share(trial_warehouse(spark, data_dir))
+    earnings.createOrReplaceTempView(tables.EARNINGS_PER_SHARE.name)
+    return earnings
+
+
+EARNINGS_PER_SHARE_LOAD_SQL = f"""
+    WITH {FEEDS},
+    reported AS (SELECT {_QUARTER_KEY}, eps, 'EPS' AS source, payload_id FROM last_earnings WHERE eps IS NOT NULL),
+    stated AS (
+        SELECT {_QUARTER_KEY}, try_cast(try_cast(s.eps::VARCHAR AS DECIMAL(38,18)) AS DECIMAL(10,2)) AS eps,
+               'STATEMENTS', payload_id
+        FROM ({parts.last_in_feed_order("statements", _QUARTER_KEY)}) s)
+    SELECT * FROM reported
+    UNION ALL
+    SELECT * FROM stated ANTI JOIN reported USING ({_QUARTER_KEY}) WHERE eps IS NOT NULL"""
+
+
 def index_bars_backfill(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """The index bars after newer downloaded ones are appended; ``is_new`` marks those."""
     warehouse = trial_warehouse(spark, data_dir)
@@ -217,6 +279,26 @@ SYNC_STOCK_INDUSTRY_SQL = f"""
     LEFT JOIN ({parts.last_in_feed_order("revenue_rows WHERE industry <> ''", "stock_code")}) new USING (stock_code)"""
 
 
+def stock_industry_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the dated history of each stock's industry, which the stock list loses by overwriting."""
+    return fundamentals.build_industry_history(trial_warehouse(spark, data_dir))
+
+
+STOCK_INDUSTRY_HISTORY_SQL = f"""
+    WITH {FEEDS},
+    landed AS ({parts.last_in_feed_order("revenue_rows WHERE industry <> ''", "stock_code, year_month")}),
+    reports AS (
+        SELECT stock_code, industry, {parts.MONTH_START} AS month,
+               row_number() OVER (PARTITION BY stock_code ORDER BY year_month)
+               - row_number() OVER (PARTITION BY stock_code, industry ORDER BY year_month) AS run
+        FROM (FROM landed UNION ALL BY NAME FROM monthly_revenue ANTI JOIN landed USING (stock_code, year_month))
+        WHERE industry <> '' AND {parts.IS_ROC_MONTH})
+    SELECT stock_code, min(month) AS valid_from,
+           lead(min(month)) OVER (PARTITION BY stock_code ORDER BY min(month)) AS valid_to,
+           industry, count(*) AS reports
+    FROM reports GROUP BY stock_code, industry, run"""
+
+
 def register_new_stocks(spark: SparkSession, data_dir: str, *, run_time: datetime = RUN_TIME) -> DataFrame:
     """The stock list after the quoted stocks that it lacked are added; ``is_new`` marks those."""
     warehouse = trial_warehouse(spark, data_dir)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from candlemill.operators import fetch_log, fundamentals, quality, trading_days
 from candlemill.operators.leaderboard import leaderboard
 from candlemill.queries import duckdb_parts as parts
-from candlemill.queries.common import AS_OF, read, read_table
+from candlemill.queries.common import AS_OF, read, read_table, stored_or
 from candlemill.sources import tables
 from candlemill.sources.tables import BARS, FETCH_LOG, LEADERBOARD, QUARTERS, REVENUE, STOCKS, Table
 
@@ -57,7 +57,8 @@ def constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violations of the declared keys, required columns, lengths and checks, per table and rule."""
     stored = (declared.table for declared in quality.DECLARED_CONSTRAINTS if declared.table is not LEADERBOARD)
     contents = _contents(spark, data_dir, stored)
-    return quality.constraint_audit({**contents, LEADERBOARD: leaderboard(contents[BARS], contents[STOCKS])})
+    board = stored_or(spark, data_dir, LEADERBOARD, lambda: leaderboard(contents[BARS], contents[STOCKS]))
+    return quality.constraint_audit({**contents, LEADERBOARD: board})
 
 
 def _audit_sql(table: str, key: str, required: str = "", too_long: str = "false", **more: str) -> str:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from candlemill.operators.minute_bars import combine_bars
 from candlemill.queries import duckdb_parts as parts
 from candlemill.queries.common import trial_warehouse
 from candlemill.queries.duckdb_feeds import FEEDS, merged_bars
@@ -74,7 +75,8 @@ STREAM_FEED_HEALTH_SQL = f"""
 def stream_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-minute bars for every stock from the stream of transactions."""
     warehouse = _caught_up(spark, data_dir, "minute-bars")
-    return warehouse.read(tables.MINUTE_BARS).selectExpr("stock_code", "window_start", *BAR_VALUES, "trades")
+    bars = combine_bars(warehouse.read(tables.MINUTE_BAR_PARTS))
+    return bars.selectExpr("stock_code", "window_start", *BAR_VALUES, "trades")
 
 
 STREAM_MINUTE_BARS_SQL = """

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlemill.operators import trades
+from candlemill.operators import lots, trades
 from candlemill.queries import duckdb_parts as parts
 from candlemill.queries.common import read, read_table
 from candlemill.sources.tables import BARS, TRADES
@@ -39,6 +39,34 @@ TRADES_AGAINST_BARS_SQL = f"""
     GROUP BY t.stock_code, traded_at::DATE"""
 
 
+def realized_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stock's buys and sells matched first in, first out: daily realised profit and the open position's cost."""
+    return lots.realized_profit(read_table(spark, data_dir, TRADES))
+
+
+REALIZED_PROFIT_SQL = """
+    WITH book AS (
+        SELECT *, traded_at::DATE AS day, if(is_buy, 1, -1) AS sign,
+               sum(quantity) OVER (PARTITION BY stock_code, is_buy ORDER BY traded_at, trade_id) AS through
+        FROM (SELECT stock_code, traded_at, price::DECIMAL(20,2) AS price, quantity::BIGINT AS quantity,
+                     lower(trim(side, ' ')) = 'buy' AS is_buy, min(trade_id) AS trade_id
+              FROM stock_trades WHERE lower(trim(side, ' ')) IN ('buy', 'sell') AND quantity > 0 GROUP BY ALL)),
+    pairs AS (
+        SELECT cut.stock_code, greatest(b.day, s.day) AS day, b.price AS bought_at, s.price AS sold_at,
+               (cut.through - greatest(b.through - b.quantity, s.through - s.quantity))::BIGINT AS shares
+        FROM (SELECT DISTINCT stock_code, through FROM book) cut
+        ASOF JOIN (FROM book WHERE is_buy) b ON b.stock_code = cut.stock_code AND cut.through <= b.through
+        ASOF JOIN (FROM book WHERE NOT is_buy) s ON s.stock_code = cut.stock_code AND cut.through <= s.through),
+    changes(stock_code, trade_date, closed, profit, shares, cost) AS (
+        SELECT stock_code, day, 0, 0, sign * quantity, sign * quantity * price FROM book
+        UNION ALL
+        SELECT stock_code, day, shares, shares * (sold_at - bought_at), 0, shares * (sold_at - bought_at) FROM pairs)
+    SELECT stock_code, trade_date, sum(closed)::BIGINT AS closed_quantity, sum(profit) AS realized_profit,
+           sum(sum(shares)) OVER so_far::BIGINT AS open_quantity, sum(sum(cost)) OVER so_far AS open_cost
+    FROM changes GROUP BY stock_code, trade_date
+    WINDOW so_far AS (PARTITION BY stock_code ORDER BY trade_date)"""
+
+
 def trade_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, how many transactions were inserted twice or arrived late, to tell when a day's figures are final."""
     return trades.arrival_report(read_table(spark, data_dir, TRADES))

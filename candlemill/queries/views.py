@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from candlemill.operators.sectors import sector_bars
 from candlemill.plans.catalog import create_view
 from candlemill.queries import duckdb_parts as parts
-from candlemill.queries.common import AS_OF, read, read_table
+from candlemill.queries.common import AS_OF, read, read_table, stored_or
 from candlemill.sources.tables import BARS, SECTOR_BARS, SECTORS, STOCKS, Table
 
 
 def _view(spark: SparkSession, data_dir: str, name: str, as_of: date = AS_OF) -> DataFrame:
     def stored_or_computed(table: Table) -> DataFrame:
         if table is SECTOR_BARS:
-            return sector_bars(*read(spark, data_dir, BARS, STOCKS, SECTORS))
+            return stored_or(spark, data_dir, table, lambda: sector_bars(*read(spark, data_dir, BARS, STOCKS, SECTORS)))
         return read_table(spark, data_dir, table)
 
     return create_view(name, stored_or_computed, as_of)
@@ -74,7 +74,7 @@ FETCH_STATUS_SQL = """
 
 
 def sector_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``v_sector_daily``: sector bars with their names, computed from the daily bars."""
+    """``v_sector_daily``: the stored sector bars with their names; computed from the daily bars if there are none."""
     return _view(spark, data_dir, "v_sector_daily")
 
 

@@ -11,7 +11,6 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import copy_context
 from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -60,7 +59,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="candlemill-")
         atexit.register(shutil.rmtree, folder, ignore_errors=True)
@@ -101,10 +100,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps as concurrent Spark jobs, wait for all of them and return their results in order.
 
-    The steps take part in the caller's job group and in its open warehouse transaction.
+    The steps take part in the caller's job group.
     """
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
 
 

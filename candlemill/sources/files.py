@@ -1,51 +1,85 @@
-"""Small text files on whatever file system Spark is set up for."""
+"""Folders and small JSON files on whatever file system Spark is set up for."""
 
 from __future__ import annotations
 
+import json
 import uuid
+from typing import Any
 
 from pyspark.sql import SparkSession
 
+_HADOOP = "org.apache.hadoop.fs"
+
 
 class Folder:
     """A folder reached through the session's Hadoop configuration, so that any URI Spark can write to works."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._spark = spark
+        self._new_path = getattr(spark._jvm, f"{_HADOOP}.Path")
         self._path = self._new_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._is_local = self._files.getUri().getScheme() == "file"
+        if self._is_local:
+            # A checksum file beside a small file could not be replaced in the same step as the file itself.
+            self._files = self._files.getRawFileSystem()
 
     @property
     def uri(self) -> str:
         """The folder's full name, with the scheme of its file system."""
         return self._files.makeQualified(self._path).toString()
 
+    @property
+    def modified_at(self) -> int:
+        return self._files.getFileStatus(self._path).getModificationTime()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
     def has(self, name: str) -> bool:
-        return self._files.exists(self._new_path(self._path, name))
+        return self._files.exists(self._inside(name))
 
     def names(self, pattern: str) -> list[str]:
-        """The sorted relative paths that match a glob pattern; none if the folder does not exist."""
-        found = self._files.globStatus(self._new_path(self._path, pattern)) or []
-        depth = pattern.count("/") + 1
-        return sorted("/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found)
+        """The sorted last names of the paths that match a glob pattern; none if the folder does not exist."""
+        return sorted(entry.getPath().getName() for entry in self._files.globStatus(self._inside(pattern)) or [])
 
-    def read_text(self, name: str) -> str:
-        stream = self._files.open(self._new_path(self._path, name))
+    def move(self, name: str, new_name: str) -> None:
+        """Rename something inside the folder to a name that is still free."""
+        target = self._inside(new_name)
+        self._files.mkdirs(target.getParent())
+        if not self._files.rename(self._inside(name), target):
+            raise OSError(f"could not rename {name} to {new_name} in {self.uri}")
+
+    def read_json(self, name: str) -> dict[str, Any]:
+        """The object in a file; empty if there is no such file."""
+        if not self.has(name):
+            return {}
+        stream = self._files.open(self._inside(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return json.loads(bytes(stream.readAllBytes()))
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
-        """Create a file that readers see whole or not at all. Fails if the name is taken."""
-        draft = self._new_path(self._path, f".draft-{uuid.uuid4().hex}")
-        stream = self._files.create(draft, False)
+    def write_json(self, name: str, content: dict[str, Any]) -> None:
+        """Create or replace a file in one step, so that readers see the old content or the new."""
+        draft = f".draft-{uuid.uuid4().hex}"
+        stream = self._files.create(self._inside(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(json.dumps(content, indent=1).encode())
         finally:
             stream.close()
-        if self.has(name) or not self._files.rename(draft, self._new_path(self._path, name)):
-            raise FileExistsError(f"{self._path.toString()}/{name}")
+        if self._is_local or not self.has(name):
+            self.move(draft, name)
+        else:
+            self._move_over(draft, name)
+
+    def _move_over(self, name: str, taken_name: str) -> None:
+        """Outside the local disk, only Hadoop's newer interface renames onto an existing file."""
+        context, option = (getattr(self._spark._jvm, f"{_HADOOP}.{kind}") for kind in ("FileContext", "Options$Rename"))
+        options = self._spark.sparkContext._gateway.new_array(option, 1)
+        options[0] = option.OVERWRITE
+        files = context.getFileContext(self._files.getUri(), self._files.getConf())
+        files.rename(self._inside(name), self._inside(taken_name), options)
+
+    def _inside(self, name: str):
+        return self._new_path(self._path, name)

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from candlemill.functions.numbers import NumberFormat
 from candlemill.functions.sql import let
-from candlemill.functions.text import csv_cells, csv_records
+from candlemill.functions.text import csv_cells, csv_records, matches
 from candlemill.sources import tables
 
 _PRICE = NumberFormat(tables.PRICE, allows_point=True, allows_commas=True)
@@ -26,8 +26,11 @@ NUMBER_FIELDS = {
 }
 
 _GRID = "array<array<string>>"
-_STRICT_JSON = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
-                      'columnNameOfCorruptRecord', 'bad')"""
+# The names that Spark gives to the types of JSON values. VOID is that of null, and of an empty list's elements.
+_JSON_TEXT = "STRING|VOID"
+_JSON_NUMBER = r"BIGINT|DOUBLE|DECIMAL\(\d+,\d+\)|VOID"
+_JSON_GRID = f"ARRAY<(?:ARRAY<(?:{_JSON_TEXT})>|VOID)>"
+_JSON_OBJECTS = "ARRAY<(?:OBJECT<(?s:.*)>|VOID)>"
 
 
 @dataclass(frozen=True, eq=False)
@@ -47,31 +50,47 @@ class Feed:
     is_csv: bool = False
 
 
-def _from_json(text: str, fields: str, result: str) -> str:
-    """``result``, over ``it.answer``, if the text is exactly one well-formed JSON object with such fields.
+def _from_json(result: str) -> str:
+    """``result``, over the variant ``it``, if the body is exactly one JSON value in which no object repeats a key.
 
-    Spark's parser stops after the first value and keeps what it could read of a broken one. Parsing the text inside
-    an envelope shows both: the envelope's last field is reached only if nothing is cut off or left over.
+    Spark's parser stops after the first value. So the body is parsed as the first element of a list whose second is
+    the body's own hash. No body can supply that itself, so it comes second only if nothing is cut off or left over.
     """
-    envelope = f"""'{{"answer":' || {text} || ',"whole":true}}'"""
-    parsed = f"from_json({envelope}, 'answer struct<{fields}>, whole boolean, bad string', {_STRICT_JSON})"
-    return let("it", parsed, f"if(it.whole AND it.bad IS NULL, {result}, NULL)")
+    parsed = "try_parse_json('[' || body || ',' || CAST(seal AS string) || ']')"
+    is_whole = "try_variant_get(it, '$[1]', 'bigint') = seal"
+    return let("seal", "xxhash64(body)", let("it", parsed, f"if({is_whole}, {result}, NULL)"))
 
 
-# Only the ninth table of a listed-market answer holds quotes. The others stay text, so their shape does not matter.
-_LISTED_TABLE = _from_json(
-    "body", "stat: string, tables: array<string>", "if(it.answer.stat = 'OK', get(it.answer.tables, 8), NULL)"
-)
-_LISTED_GRID = _from_json(_LISTED_TABLE, f"data: {_GRID}", "it.answer.data")
-_OTC_GRID = _from_json("body", f"aaData: {_GRID}", "it.answer.aaData")
-_FLOW_GRID = _from_json("body", f"stat: string, data: {_GRID}", "if(it.answer.stat = 'OK', it.answer.data, NULL)")
+def _has_type(value: str, json_types: str) -> str:
+    return matches(f"schema_of_variant({value})", f"(?:{json_types})")
+
+
+def _field(path: str, json_types: str, sql_type: str) -> str:
+    """The value at a path in the body, or null unless it has one of these types. A plain cast would convert any."""
+    typed = f"if({_has_type('field', json_types)}, try_cast(field AS {sql_type}), NULL)"
+    return let("field", f"try_variant_get(it, '$[0].{path}')", typed)
+
+
+def _grid_if_ok(path: str) -> str:
+    return _from_json(f"if({_field('stat', _JSON_TEXT, 'string')} = 'OK', {_field(path, _JSON_GRID, _GRID)}, NULL)")
+
+
+# Only the ninth table of a listed-market answer holds quotes, so the shape of the others does not matter.
+_LISTED_GRID = _grid_if_ok("tables[8].data")
+_OTC_GRID = _from_json(_field("aaData", _JSON_GRID, _GRID))
+_FLOW_GRID = _grid_if_ok("data")
 _CSV_GRID = f"transform({csv_records('body')}, record -> {csv_cells('record')})"
 
+_RECORD_TYPES = {"date": _JSON_TEXT, "type": _JSON_TEXT, "value": _JSON_NUMBER}
+_IS_RECORD = " AND ".join(f"{_has_type(f'entry.{name}', kind)} IS NOT FALSE" for name, kind in _RECORD_TYPES.items())
 # The (date, type, value) records of a statement answer; null for a refusal or a broken body.
 STATEMENT_RECORDS = _from_json(
-    "body",
-    "status: double, data: array<struct<date: string, type: string, value: double>>",
-    "if(it.answer.status = 200, it.answer.data, NULL)",
+    let(
+        "entries",
+        _field("data", _JSON_OBJECTS, "array<struct<date: variant, type: variant, value: variant>>"),
+        f"""if({_field("status", _JSON_NUMBER, "double")} = 200 AND forall(entries, entry -> {_IS_RECORD}),
+               CAST(entries AS array<struct<date: string, type: string, value: double>>), NULL)""",
+    )
 )
 # Statements hold records, not cells: a usable answer has an empty grid, and so none of its rows can be flawed.
 _STATEMENT_GRID = f"if({STATEMENT_RECORDS} IS NOT NULL, CAST(array() AS {_GRID}), NULL)"
@@ -118,6 +137,9 @@ REVENUE = Feed(
     min_cells=14,
     is_csv=True,
 )
+# The over-the-counter reports look the same, but their month is checked and stored as yyyy-mm.
+_REVENUE_NUMBERS = {name: place for name, place in REVENUE.cells.items() if name in NUMBER_FIELDS}
+OTC_REVENUE = replace(REVENUE, name="REVENUE_TPEX", cells={"iso_month": 1, "stock_code": 2, **_REVENUE_NUMBERS})
 MARGINS = Feed(
     "MARGINS",
     _CSV_GRID,
@@ -153,4 +175,5 @@ QUOTE_FEEDS = (LISTED_QUOTES, OTC_QUOTES)
 DAILY_FEEDS = (*QUOTE_FEEDS, FLOWS)
 QUARTERLY_FEEDS = (MARGINS, EARNINGS)
 REPORT_FEEDS = (REVENUE, *QUARTERLY_FEEDS)
+# The feeds that land in the main payload table.
 ALL_FEEDS = (*DAILY_FEEDS, *REPORT_FEEDS, STATEMENTS)

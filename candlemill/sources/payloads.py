@@ -6,7 +6,7 @@ first of these that applies, or null for a sound row:
 ``bad_payload``  the answer failed, lacks its request or is malformed; one such row, numbered 0, stands for it all
 ``short_row``    the row has too few cells
 ``bad_code``     the stock code is not four ASCII digits, so it is not an ordinary share
-``bad_period``   the year or quarter of a quarterly report cannot be read
+``bad_period``   the year or quarter of a quarterly report, or the month of an over-the-counter one, cannot be read
 ``bad_number``   a number cell is neither empty nor a number that fits its type
 ``no_trade``     a quote has no close or no volume
 """
@@ -18,17 +18,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from candlemill.functions.numbers import is_filled
-from candlemill.functions.periods import roc_date, roc_year
+from candlemill.functions.periods import iso_month, roc_date, roc_year
 from candlemill.functions.sql import is_in, let, literal, struct
 from candlemill.functions.text import csv_text, matches, trim_space
+from candlemill.session import materialized
 from candlemill.sources.layouts import NUMBER_FIELDS, Feed
 
 # Of several rows for one key, the last in this order is the feed's final word.
 FEED_ORDER = ("fetched_at", "payload_id", "row_no")
 
 _ORIGIN = ("payload_id", "feed", "request_date", "fetched_at")
+_PERIOD_FIELDS = ("fiscal_year", "fiscal_quarter", "iso_month")
 _CONVERSIONS = {
     "report_date": roc_date,
+    "iso_month": iso_month,
     "fiscal_year": roc_year,
     "fiscal_quarter": lambda text: f"if({text} IN ('1', '2', '3', '4'), 'Q' || {text}, NULL)",
     **{name: number.parse for name, number in NUMBER_FIELDS.items()},
@@ -56,8 +59,15 @@ def is_usable(feeds: Sequence[Feed]) -> str:
 
 
 def distinct_payloads(payloads: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-    """Each payload of the feeds once. Copies fold before the shuffle, so a much repeated one makes no hot task."""
-    return payloads.where(from_feeds(feeds)).dropDuplicates(["payload_id"])
+    """Each payload of the feeds once. Only those that landed several times are shuffled; the rest stay where they lie.
+
+    The repeated ids are found without reading a body, and are stored so that Spark knows whether it can broadcast
+    them. Copies fold before the shuffle, so a much repeated payload makes no hot task.
+    """
+    wanted = payloads.where(from_feeds(feeds))
+    repeated = materialized(wanted.groupBy("payload_id").count().where("count > 1").select("payload_id"))
+    copies = wanted.join(repeated, "payload_id", "left_semi").dropDuplicates(["payload_id"])
+    return wanted.join(repeated, "payload_id", "left_anti").unionByName(copies)
 
 
 def parse_payloads(payloads: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
@@ -100,9 +110,9 @@ def rejected_rows(rows: DataFrame) -> DataFrame:
 
 def unusable_payloads(payloads: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """Only the ``bad_payload`` rejects of the feeds. Usable bodies are checked where they lie and never shuffled."""
-    return distinct_payloads(payloads.where(f"NOT ({is_usable(feeds)})"), feeds).selectExpr(
-        "payload_id", "0 AS row_no", "feed", "'bad_payload' AS reason", f"{_DESCRIBE_ANSWER} AS detail"
-    )
+    detail = f"explode(if({is_usable(feeds)}, NULL, array({_DESCRIBE_ANSWER}))) AS detail"
+    rejects = ("payload_id", "0 AS row_no", "feed", "'bad_payload' AS reason", detail)
+    return distinct_payloads(payloads, feeds).selectExpr(*rejects)
 
 
 def _split_into_rows(payloads: DataFrame, feeds: Sequence[Feed], fields: Sequence[str]) -> DataFrame:
@@ -178,8 +188,8 @@ def _value_flaw(feeds: Sequence[Feed], fields: Sequence[str]) -> str:
         return f"{field} IS NULL AND {_from_cell(field, is_filled(_trimmed('cell', field, feeds)))}"
 
     flaws = {}
-    if quarterly := [feed for feed in feeds if "fiscal_quarter" in feed.cells]:
-        flaws["bad_period"] = f"{from_feeds(quarterly)} AND (fiscal_year IS NULL OR fiscal_quarter IS NULL)"
+    if periods := [field for field in fields if field in _PERIOD_FIELDS]:
+        flaws["bad_period"] = " OR ".join(f"at_{field} IS NOT NULL AND {field} IS NULL" for field in periods)
     flaws["bad_number"] = " OR ".join(is_malformed(field) for field in fields if field in NUMBER_FIELDS)
     if quotes := [feed for feed in feeds if "close_price" in feed.cells]:
         flaws["no_trade"] = f"{from_feeds(quotes)} AND (close_price <> 0 AND volume > 0) IS NOT TRUE"

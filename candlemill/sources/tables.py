@@ -8,7 +8,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlemill.functions.periods import is_roc_month
+from candlemill.functions.periods import is_roc_month, month_number
 from candlemill.functions.sql import is_in
 
 Period = date | int
@@ -75,14 +75,17 @@ STOCK_QUARTER = ("stock_code", "fiscal_year", "fiscal_quarter")
 SOURCE = ("source_fetched_at", "source_payload_id")
 
 BY_DAY = Partitioning("trade_date", "trade_date", date.fromisoformat)
+BY_MONTH = Partitioning("trade_month", "trunc(trade_date, 'month')", date.fromisoformat)
 BY_FISCAL_YEAR = Partitioning("fiscal_year", "fiscal_year", int)
 # Month labels are stored as reported, so all that are not months share period 0.
 BY_REPORT_MONTH = Partitioning("report_month", f"if({is_roc_month('year_month')}, try_cast(year_month AS int), 0)", int)
+BY_MONTH_NUMBER = Partitioning("month_no", f"coalesce({month_number('year_month')}, 0)", int)
 
 _STOCK_DAY = {"stock_code": "string", "trade_date": "date"}
 _BAR_VALUES = {**dict.fromkeys(PRICES, PRICE), "volume": "bigint"}
 _SOURCE = {"source_fetched_at": TIME, "source_payload_id": "bigint"}
 _FEED_ROW = {"payload_id": "bigint", "row_no": "int"}
+_ARRIVAL = {"minute_of_day": "int", "batch_no": "bigint"}
 _REVENUE_VALUES = {
     "revenue": AMOUNT,
     "revenue_last_month": AMOUNT,
@@ -107,6 +110,7 @@ PAYLOADS = Table(
     },
     key=("payload_id",),
 )
+OTC_PAYLOADS = Table("otc_revenue_payloads", PAYLOADS.columns, PAYLOADS.key)
 INDEX_QUOTES = Table(
     "index_quotes",
     {"quote_id": "bigint", "ticker": "string", "bar_time": "string", **dict.fromkeys(BAR_VALUES, "double")},
@@ -178,6 +182,7 @@ OTC_REVENUE = Table(
     "monthly_revenue_tpex",
     {"stock_code": "string", "year_month": "string", "revenue": AMOUNT, "created_at": TIME},
     key=("stock_code", "year_month"),
+    partitioning=BY_MONTH_NUMBER,
 )
 QUARTERS = Table(
     "quarterly_profit",
@@ -193,12 +198,30 @@ QUARTERS = Table(
     key=STOCK_QUARTER,
     partitioning=BY_FISCAL_YEAR,
 )
+EARNINGS_PER_SHARE = Table(
+    "earnings_per_share",
+    {
+        "stock_code": "string",
+        "fiscal_year": "int",
+        "fiscal_quarter": "string",
+        "eps": PRICE,
+        "source": "string",
+        "payload_id": "bigint",
+    },
+    key=STOCK_QUARTER,
+)
 INDEX_BARS = Table(
     "us_index_kline", {"symbol": "string", "trade_date": "date", **_BAR_VALUES}, key=("symbol", "trade_date")
 )
 
-# Derived tables. They grow with the calendar, not with the market, so they need no partitions.
+# Derived tables.
 
+INDUSTRY_HISTORY = Table(
+    "stock_industry_history",
+    {"stock_code": "string", "valid_from": "date", "valid_to": "date", "industry": "string", "reports": "bigint"},
+    key=("stock_code", "valid_from"),
+)
+UNMAPPED_INDUSTRIES = Table("unmapped_industries", {"industry": "string", "stocks": "bigint"}, key=("industry",))
 SECTOR_BARS = Table(
     "sector_kline",
     {
@@ -225,6 +248,7 @@ LEADERBOARD = Table(
         "volume": "bigint",
     },
     key=("trade_date", "category", "board_rank"),
+    partitioning=BY_MONTH,
 )
 
 # Records of the loads.
@@ -248,7 +272,7 @@ FETCH_LOG = Table(
 QUARANTINE = Table(
     "feed_quarantine",
     {**_FEED_ROW, "feed": "string", "reason": "string", "detail": "string"},
-    key=tuple(_FEED_ROW),
+    key=(*_FEED_ROW, "feed"),
 )
 QUOTE_ROWS = Table("quote_rows", {**_FEED_ROW, "market": "string", **_STOCK_DAY, **_BAR_VALUES}, key=tuple(_FEED_ROW))
 REVENUE_ROWS = Table(
@@ -277,6 +301,18 @@ QUOTES_WITH_FLOWS = Table(
     key=STOCK_DAY,
     partitioning=BY_DAY,
 )
+PRIOR_CLOSES = Table(
+    "prior_closes",
+    {**_STOCK_DAY, "close_price": PRICE, "volume": "bigint", "before_date": "date"},
+    key=("stock_code", "before_date"),
+    partitioning=Partitioning("before_date", "before_date", date.fromisoformat),
+)
+PAYLOAD_OUTCOMES = Table(
+    "payload_outcomes",
+    {"payload_id": "bigint", "feed": "string", "fetch_date": "date", "outcome": "string", **_ARRIVAL},
+    key=("minute_of_day", "payload_id"),
+    partitioning=Partitioning("fetch_date", "fetch_date", date.fromisoformat),
+)
 FEED_HEALTH = Table(
     "feed_health",
     {
@@ -287,8 +323,8 @@ FEED_HEALTH = Table(
     },
     key=("feed", "fetch_date"),
 )
-MINUTE_BARS = Table(
-    "minute_bars",
+MINUTE_BAR_PARTS = Table(
+    "minute_bar_parts",
     {
         **_STOCK_DAY,
         "window_start": TIME,
@@ -299,13 +335,13 @@ MINUTE_BARS = Table(
         "closed_at": TIME,
         "close_trade_id": "bigint",
     },
-    key=("stock_code", "window_start"),
+    key=("stock_code", "window_start", "open_trade_id"),
     partitioning=BY_DAY,
 )
 DISTINCT_TRADES = Table(
     "distinct_trades",
-    {**_STOCK_DAY, "traded_at": TIME, "price": PRICE, "quantity": "int", "is_buy": "boolean"},
-    key=("stock_code", "traded_at", "price", "quantity", "is_buy"),
+    {**_STOCK_DAY, "traded_at": TIME, "price": PRICE, "quantity": "int", "is_buy": "boolean", **_ARRIVAL},
+    key=("minute_of_day", "stock_code", "traded_at", "price", "quantity", "is_buy"),
     partitioning=BY_DAY,
 )
 POSITIONS = Table(

@@ -1,30 +1,44 @@
-"""A folder of Parquet tables that jobs can change safely.
+"""A folder of Parquet tables that a stopped job cannot damage.
 
-Parquet cannot be updated in place, and overwriting a folder loses it if the run stops half-way. So every write
-goes to a new folder, and a job ends by publishing one small commit file that lists each table's current folders::
+Overwriting a folder loses it if the run stops half-way. So rows are always written to a new folder first, and then
+published in one small step: replaced rows by rewriting the table's marker, added rows by renaming their folder::
 
-    <root>/daily_kline/write=w3f9c.../trade_date=2026-04-14/part-....parquet
-    <root>/_commits/7.json
+    <root>/daily_kline/_current.json
+    <root>/daily_kline/write=rows-3f9c.../trade_date=2026-04-14/part-....parquet
+    <root>/feed_quarantine/added_to=seed/batch=rows-81d0.../part-....parquet
 
-Readers see all of a job's tables change at once or not at all, and nothing is ever deleted or overwritten.
+That is all: there is no log, and no transaction across tables. Each job orders its steps so that running it again
+finishes it. Any number of jobs may add to a table at once, but only one at a time may replace rows in it.
 """
 
 from __future__ import annotations
 
-import threading
+import functools
+import hashlib
 import uuid
-from collections.abc import Callable, Collection, Iterator, Sequence
-from contextlib import contextmanager
-from contextvars import ContextVar
-from copy import deepcopy
-from dataclasses import replace
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.sources.commits import Commit, CommitLog, TableFiles, period_of
+from candlemill.functions.sql import literal
 from candlemill.sources.files import Folder
-from candlemill.sources.tables import Period, Table
+from candlemill.sources.tables import SOURCE, Period, Table
+
+_NOTES = "_notes"
+_SEED = "seed"
+
+
+class MissingColumnError(ValueError):
+    """Files lack a column that their table needs. Spark alone would read it as null."""
+
+
+def require_columns(path: str, present: Iterable[str], needed: Iterable[str]) -> None:
+    """Refuse files that lack any of the needed columns, naming them. As in Spark, case makes no difference."""
+    known = {name.lower() for name in present}
+    if missing := [name for name in needed if name.lower() not in known]:
+        raise MissingColumnError(f"{path} has no column {', '.join(missing)}; import it with a column map")
 
 
 class TableFolder:
@@ -38,23 +52,31 @@ class TableFolder:
         return Folder(self.spark, table.path_in(self.path)).exists()
 
     def read(self, table: Table) -> DataFrame:
-        """The table with its declared schema. Columns that its files lack read as null."""
-        return self.spark.read.schema(table.schema).parquet(table.path_in(self.path))
+        """The table with its declared schema. Its files may lack only the columns that name a source payload."""
+        path = table.path_in(self.path)
+        _check_columns(self.spark, table, path, Folder(self.spark, path).modified_at)
+        return self.spark.read.schema(table.schema).parquet(path)
+
+
+@dataclass(frozen=True)
+class Marker:
+    """The write that holds a table's rows: ``base``, but for the ``periods`` replaced since. None is an empty one."""
+
+    base: str = _SEED
+    periods: Mapping[str, str | None] = field(default_factory=dict)
 
 
 class Warehouse:
-    """The tables under ``root``, starting from those in ``seed_dir``, which is remembered from the first commit on.
+    """The tables under ``root``, starting from those in ``seed_dir``, which is remembered from the first write on.
 
     The seed is neither copied nor changed: its rows show through for every period that no job has rewritten.
-    Jobs may overlap. If two write the same table, the one that ends later fails and can be run again.
+    A write can be given a ``name`` of letters and digits. It is then not published again if a restart repeats it.
     """
 
     def __init__(self, spark: SparkSession, root: str, seed_dir: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._log = CommitLog(spark, self.root)
-        self._pending: ContextVar[Commit | None] = ContextVar("pending", default=None)
-        self._lock = threading.Lock()
+        self._folder = Folder(spark, self.root)
         self.seed_dir = self._settle_seed(seed_dir)
         self._seed = open_tables(spark, self.seed_dir) if self.seed_dir else None
 
@@ -64,86 +86,94 @@ class Warehouse:
         return self._seed.landing_dir if isinstance(self._seed, Warehouse) else self.seed_dir
 
     def create(self) -> None:
-        """Publish a first commit, if there is none, so that the warehouse can be opened by its root alone."""
-        if not self._log.exists():
-            self._log.publish(Commit(), Commit(seed_dir=self.seed_dir))
+        """Remember the seed, so that the warehouse can be opened by its root alone."""
+        if not self._folder.has(f"{_NOTES}/{_SEED}.json"):
+            self._folder.write_json(f"{_NOTES}/{_SEED}.json", {"folder": self.seed_dir})
+
+    def note(self, name: str) -> dict:
+        """What a job has left for its next run; empty if nothing."""
+        return self._folder.read_json(f"{_NOTES}/{name}.json")
+
+    def leave_note(self, name: str, content: dict) -> None:
+        self.create()
+        self._folder.write_json(f"{_NOTES}/{name}.json", content)
 
     def has(self, table: Table) -> bool:
         """Whether the table was seeded or has been written."""
-        return table.name in self._current().tables or self._is_seeded(table)
+        published = (f"{table.name}/_current.json", f"{table.name}/added_to={_SEED}")
+        return any(map(self._folder.has, published)) or self._is_seeded(table)
 
     def read(self, table: Table) -> DataFrame:
         """The table as it is now; empty if it does not exist yet. Later writes do not affect the result."""
-        files = self._files(table)
-        return self._with_seed(table, files, files.folders)
+        marker = self._marker(table)
+        return self._read(table, marker, marker.periods)
 
     def read_periods(self, table: Table, periods: Collection[Period]) -> DataFrame:
         """Only the given periods of a partitioned table. The folders of other periods are not even listed."""
-        files, wanted = self._files(table), set(map(str, periods))
-        folders = [folder for folder in files.folders if period_of(folder) in wanted]
-        return self._with_seed(table, files, folders).where(table.partitioning.among(periods))
+        marker, wanted = self._marker(table), set(map(str, periods))
+        rows = self._read(table, marker, wanted & marker.periods.keys(), wanted - marker.periods.keys())
+        return rows.where(table.partitioning.among(periods))
 
-    def overwrite(self, table: Table, rows: DataFrame) -> None:
+    def read_since(self, table: Table, first: Period) -> DataFrame:
+        """The periods of a partitioned table from ``first`` on."""
+        marker, partitioning = self._marker(table), table.partitioning
+        later = [period for period in marker.periods if partitioning.from_text(period) >= first]
+        return self._read(table, marker, later).where(f"{partitioning.expression} >= {literal(first)}")
+
+    def overwrite(self, table: Table, rows: DataFrame, name: str | None = None) -> None:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
-        written = self._write(table, rows)
-        self._change(table, lambda _: TableFiles(written, replaces_seed=True))
+        if name is None or name != _name_of(self._marker(table).base):
+            write = _new_write(name)
+            self._write(table, rows, f"write={write}")
+            self._publish(table, Marker(write))
 
     def truncate(self, table: Table) -> None:
         """Make the table empty."""
-        self._change(table, lambda _: TableFiles(replaces_seed=True))
-
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` without rewriting anything, and return them as written."""
-        written = self._write(table, rows)
-        self._change(table, lambda files: files.replacing((), written))
-        return self._scan(table, written)
-
-    def replace_periods(self, table: Table, periods: Collection[Period], rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the given periods. A period without rows becomes empty."""
+        self._publish(table, Marker(_new_write()))
+
+    def append(self, table: Table, rows: DataFrame, name: str | None = None) -> DataFrame:
+        """Add ``rows`` without rewriting anything, and return them as stored. Each period's rows appear at once."""
+        marker, write = self._marker(table), _new_write()
+        staged = f"_staged/{write}"
+        self._write(table, rows, staged)
+        periods = self._periods_in(table, staged) if table.partitioning else None
+        if periods and (replaced := marker.periods.keys() & periods):
+            raise ValueError(f"cannot add to periods of {table.name} that were replaced: {sorted(replaced)}")
+        added = []
+        for part in _period_folders(table, periods):
+            added.append(f"added_to={marker.base}{part}/batch={name or write}")
+            if not self._folder.has(f"{table.name}/{added[-1]}"):
+                self._folder.move(f"{table.name}/{staged}{part}", f"{table.name}/{added[-1]}")
+        return self._scan(table, added) if added else table.empty(self.spark)
+
+    def replace_periods(
+        self, table: Table, periods: Collection[Period], rows: DataFrame, name: str | None = None
+    ) -> None:
+        """Make ``rows`` the whole content of the given periods, all at once. A period without rows becomes empty."""
         if not periods:
             return
-        replaced = set(map(str, periods))
-        written = self._write(table, rows)
-        if stray := set(map(period_of, written)) - replaced:
+        replaced, write = dict.fromkeys(map(str, periods)), _new_write(name)
+        self._write(table, rows, f"write={write}")
+        filled = dict.fromkeys(self._periods_in(table, f"write={write}"), write)
+        if stray := filled.keys() - replaced.keys():
             raise ValueError(f"rows for {table.name} lie outside the periods to replace: {sorted(stray)}")
-        self._change(table, lambda files: files.replacing(replaced, written))
-
-    def compact(self, table: Table) -> None:
-        """Rewrite what many small appends have scattered over many folders. The seed stays where it is."""
-        with self.transaction():
-            if folders := self._files(table).folders:
-                written = self._write(table, self._scan(table, folders).hint("rebalance"))
-                self._change(table, lambda files: replace(files, folders=written))
-
-    def unused_folders(self, table: Table) -> list[str]:
-        """The table's folders that are superseded or left by stopped runs. Expire them while no job is running."""
-        home = f"{self.root}/{table.name}"
-        written = Folder(self.spark, home).names("write=*/*=*" if table.partitioning else "write=*")
-        in_use = set(self._files(table).folders)
-        return [f"{home}/{folder}" for folder in written if folder not in in_use]
+        marker = self._marker(table)
+        self._publish(table, Marker(marker.base, {**marker.periods, **replaced, **filled}))
 
-    @contextmanager
-    def transaction(self) -> Iterator[Commit]:
-        """Publish all writes of a block together, or none if it fails. Its reads see its own writes and no others.
+    def period_names(self, table: Table) -> dict[Period, str]:
+        """For each replaced period that has rows, the name of the write that they come from."""
+        periods = self._marker(table).periods
+        return {table.partitioning.from_text(period): _name_of(write) for period, write in periods.items() if write}
 
-        A block inside another one joins the outer block, so jobs can be composed.
-        """
-        if (outer := self._pending.get()) is not None:
-            yield outer
-            return
-        base = self._log.latest()
-        commit = deepcopy(base)
-        token = self._pending.set(commit)
-        try:
-            yield commit
-        finally:
-            self._pending.reset(token)
-        if commit != base:
-            commit.seed_dir = self.seed_dir
-            self._log.publish(base, commit)
+    def state_before(self, table: Table, period: Period) -> str:
+        """A name that changes whenever rows of an earlier period are replaced, for results derived from those."""
+        marker, from_text = self._marker(table), table.partitioning.from_text
+        earlier = sorted(item for item in marker.periods.items() if from_text(item[0]) < period)
+        inherited = self._seed.state_before(table, period) if isinstance(self._seed, Warehouse) else None
+        return name_for(marker.base, earlier, inherited)
 
     def _settle_seed(self, seed_dir: str | None) -> str | None:
-        remembered = self._log.latest().seed_dir
+        remembered = self.note(_SEED).get("folder")
         if seed_dir is None:
             return remembered
         folder = Folder(self.spark, seed_dir)
@@ -153,55 +183,84 @@ class Warehouse:
             raise ValueError(f"{self.root} was started from {remembered}, not from {seed_dir}")
         return folder.uri
 
-    def _current(self) -> Commit:
-        return self._pending.get() or self._log.latest()
-
-    def _files(self, table: Table) -> TableFiles:
-        return self._current().tables.get(table.name, TableFiles())
-
-    def _change(self, table: Table, change: Callable[[TableFiles], TableFiles]) -> None:
-        with self.transaction() as commit, self._lock:
-            commit.tables[table.name] = change(self._files(table))
-
     def _is_seeded(self, table: Table) -> bool:
         return self._seed is not None and self._seed.has(table)
 
-    def _with_seed(self, table: Table, files: TableFiles, folders: Sequence[str]) -> DataFrame:
-        if files.replaces_seed or not self._is_seeded(table):
-            return self._scan(table, folders)
-        seed = self._seed.read(table)
-        if files.replaced_periods:
-            replaced = map(table.partitioning.from_text, files.replaced_periods)
-            seed = seed.where(f"NOT {table.partitioning.among(replaced)}")
-        return seed.unionByName(self._scan(table, folders)) if folders else seed
+    def _marker(self, table: Table) -> Marker:
+        return Marker(**self._folder.read_json(f"{table.name}/_current.json"))
+
+    def _publish(self, table: Table, marker: Marker) -> None:
+        self.create()
+        self._folder.write_json(f"{table.name}/_current.json", asdict(marker))
+
+    def _read(
+        self, table: Table, marker: Marker, replaced: Iterable[str], others: Iterable[str] | None = None
+    ) -> DataFrame:
+        """The given ones of the replaced periods, and the given ones (default: all) of the other periods."""
+        parts = [self._seed.read(table)] if marker.base == _SEED and self._is_seeded(table) else []
+        for top in self._existing(table, [f"write={marker.base}", f"added_to={marker.base}"]):
+            if folders := self._existing(table, [top + part for part in _period_folders(table, others)]):
+                parts.append(self._scan(table, folders))
+        if marker.periods:
+            is_replaced = table.partitioning.among(map(table.partitioning.from_text, marker.periods))
+            parts = [part.where(f"NOT {is_replaced}") for part in parts]
+            writes = ((period, marker.periods[period]) for period in replaced)
+            if folders := [f"write={write}/{table.partitioning.column}={period}" for period, write in writes if write]:
+                parts.append(self._scan(table, folders))
+        return functools.reduce(DataFrame.unionByName, parts) if parts else table.empty(self.spark)
+
+    def _existing(self, table: Table, folders: Iterable[str]) -> list[str]:
+        return [folder for folder in folders if self._folder.has(f"{table.name}/{folder}")]
+
+    def _periods_in(self, table: Table, folder: str) -> list[str]:
+        return [name.partition("=")[2] for name in self._folder.names(f"{table.name}/{folder}/*=*")]
 
     def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            return table.empty(self.spark)
         home = f"{self.root}/{table.name}"
         reader = self.spark.read.schema(table.schema).option("basePath", home)
         return reader.parquet(*(f"{home}/{folder}" for folder in folders)).selectExpr(*table.columns)
 
-    def _write(self, table: Table, rows: DataFrame) -> list[str]:
-        """Write to a new folder and return what to list in the commit: it, or its period folders.
+    def _write(self, table: Table, rows: DataFrame, folder: str) -> None:
+        """Write to a new folder that no reader knows yet.
 
         Rebalancing gives a small period one file, and splits one that holds a large share of the rows. Sorting
         lets a lookup of one stock skip most of each file.
         """
-        folder = f"write=w{uuid.uuid4().hex}"
-        path = f"{self.root}/{table.name}/{folder}"
-        rows = table.conform(rows)
+        self.create()
+        path, rows = f"{self.root}/{table.name}/{folder}", table.conform(rows)
         if table.partitioning is None:
             rows.write.parquet(path)
-            return [folder]
+            return
         column = table.partitioning.column
-        rows = rows.withColumn(column, F.expr(table.partitioning.expression))
-        rows.hint(
-            "rebalance", column
-        ).sortWithinPartitions(column, table.key[0]).write.partitionBy(column).parquet(path)
-        return [f"{folder}/{name}" for name in Folder(self.spark, path).names(f"{column}=*")]
+        by_period = rows.withColumn(column, F.expr(table.partitioning.expression)).hint("rebalance", column)
+        by_period.sortWithinPartitions(column, table.key[0]).write.partitionBy(column).parquet(path)
 
 
 def open_tables(spark: SparkSession, path: str) -> TableFolder | Warehouse:
     """The tables at a path, which is either a warehouse or a folder of plain tables."""
-    return Warehouse(spark, path) if CommitLog(spark, path).exists() else TableFolder(spark, path)
+    return Warehouse(spark, path) if Folder(spark, path).has(f"{_NOTES}/{_SEED}.json") else TableFolder(spark, path)
+
+
+def name_for(*values: object) -> str:
+    """A name for a write that is the same whenever these plain values are."""
+    return "v" + hashlib.sha256(repr(values).encode()).hexdigest()[:24]
+
+
+def _new_write(name: str | None = None) -> str:
+    return f"{name or 'rows'}-{uuid.uuid4().hex}"
+
+
+def _name_of(write: str) -> str:
+    return write.rpartition("-")[0]
+
+
+def _period_folders(table: Table, periods: Iterable[str] | None) -> list[str]:
+    """What to add to a folder's path to reach the given periods, or all of it."""
+    return [""] if periods is None else [f"/{table.partitioning.column}={period}" for period in periods]
+
+
+@functools.lru_cache(maxsize=256)
+def _check_columns(spark: SparkSession, table: Table, path: str, modified_at: int) -> None:
+    """Looking at a file's columns takes a Spark job, so a path is checked again only once it has been modified."""
+    if spark.read.schema(table.schema).parquet(path).inputFiles():
+        require_columns(path, spark.read.parquet(path).columns, (name for name in table.columns if name not in SOURCE))

@@ -33,4 +33,6 @@ def start_stream(
     folder = folder or warehouse.landing_dir
     if not folder or not TableFolder(warehouse.spark, folder).has(source):
         raise FileNotFoundError(f"the {name} stream needs a folder that holds {source.name}.parquet")
+    # A stream would read a column that its files lack as null; a plain read refuses them.
+    TableFolder(warehouse.spark, folder).read(source)
     return start(read_stream(warehouse.spark, source, folder, files_per_batch), warehouse, every)

@@ -12,38 +12,48 @@ from candlemill.functions.sql import exprs, struct
 from candlemill.operators.feeds import flow_rows, quote_rows
 from candlemill.operators.leaderboard import dates_affected_by
 from candlemill.plans.daily import load_quotes
-from candlemill.plans.derived import refresh_leaderboards
+from candlemill.plans.derived import bars_since, refresh_leaderboards
 from candlemill.plans.steps import loading
 from candlemill.sources.layouts import ALL_FEEDS, DAILY_FEEDS, QUOTE_FEEDS
 from candlemill.sources.payloads import FEED_ORDER, from_feeds, is_usable
-from candlemill.sources.tables import BARS, FEED_HEALTH, LEADERBOARD, QUOTES_WITH_FLOWS, STOCK_DAY
+from candlemill.sources.tables import BARS, FEED_HEALTH, PAYLOAD_OUTCOMES, QUOTES_WITH_FLOWS, STOCK_DAY
 from candlemill.sources.warehouse import Warehouse
-from candlemill.streaming.runner import start_batches
+from candlemill.streaming.runner import Batch, first_arrivals, minute_of_day, start_batches
 
 Clock = Callable[[], datetime]
 
+_OUTCOMES = ("no_answer", "http_errors", "bad_bodies", "usable")
+
 
 def start_daily_bars(
     payloads: DataFrame, warehouse: Warehouse, every: str | None = None, clock: Clock = datetime.now
 ) -> StreamingQuery:
     """Keep the daily bars current. Each bar records its payload, so one fetched earlier never overwrites it."""
-    quotes = payloads.where(from_feeds(QUOTE_FEEDS))
-    return start_batches(quotes, warehouse, "daily_bars", lambda batch: load_quotes(warehouse, clock(), batch), every)
+
+    def apply(batch: Batch) -> None:
+        load_quotes(warehouse, clock(), batch.rows)
+
+    return start_batches(payloads.where(from_feeds(QUOTE_FEEDS)), warehouse, "daily_bars", apply, every, updates=BARS)
 
 
 def start_leaderboard(
     payloads: DataFrame, warehouse: Warehouse, every: str | None = None, clock: Clock = datetime.now
 ) -> StreamingQuery:
-    """Keep the daily bars and the leaderboards current, ranking again only the dates that a batch affects."""
+    """Keep the daily bars and the leaderboards current, in place of :func:`start_daily_bars`.
+
+    Other jobs may have ranked only some dates, so the first batch ranks all. Later ones rank the dates that they
+    affect, from the stored closes before the earliest of those.
+    """
 
-    def apply(batch: DataFrame) -> None:
-        changed = load_quotes(warehouse, clock(), batch)
-        if not warehouse.has(LEADERBOARD):
+    def apply(batch: Batch) -> None:
+        changed = load_quotes(warehouse, clock(), batch.rows)
+        if batch.number == 0:
             refresh_leaderboards(warehouse)
         elif changed:
-            refresh_leaderboards(warehouse, dates_affected_by(warehouse.read(BARS), changed))
+            bars = bars_since(warehouse, changed[0])
+            refresh_leaderboards(warehouse, dates_affected_by(bars, changed), bars)
 
-    return start_batches(payloads.where(from_feeds(QUOTE_FEEDS)), warehouse, "leaderboard", apply, every)
+    return start_batches(payloads.where(from_feeds(QUOTE_FEEDS)), warehouse, "leaderboard", apply, every, updates=BARS)
 
 
 def start_quotes_with_flows(payloads: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -53,8 +63,8 @@ def start_quotes_with_flows(payloads: DataFrame, warehouse: Warehouse, every: st
     """
     table = QUOTES_WITH_FLOWS
 
-    def apply(batch: DataFrame) -> None:
-        with loading(warehouse, DAILY_FEEDS, batch) as rows:
+    def apply(batch: Batch) -> None:
+        with loading(warehouse, DAILY_FEEDS, batch.rows) as rows:
             quotes = quote_rows(rows).selectExpr(*STOCK_DAY, f"{struct(*FEED_ORDER, 'close_price', 'volume')} AS quote")
             flows = flow_rows(rows).selectExpr(*STOCK_DAY, f"{struct(*FEED_ORDER, 'foreign_buy', 'total')} AS flow")
             arrived = quotes.unionByName(flows, allowMissingColumns=True)
@@ -62,7 +72,7 @@ def start_quotes_with_flows(payloads: DataFrame, warehouse: Warehouse, every: st
             sides = warehouse.read_periods(table, days).unionByName(arrived).groupBy(*STOCK_DAY)
             warehouse.replace_periods(table, days, sides.agg(*exprs("max(quote) AS quote", "max(flow) AS flow")))
 
-    return start_batches(payloads.where(from_feeds(DAILY_FEEDS)), warehouse, table.name, apply, every)
+    return start_batches(payloads.where(from_feeds(DAILY_FEEDS)), warehouse, table.name, apply, every, builds=[table])
 
 
 def complete_pairs(sides: DataFrame) -> DataFrame:
@@ -77,30 +87,29 @@ def complete_pairs(sides: DataFrame) -> DataFrame:
     )
 
 
-def feed_health(payloads: DataFrame) -> DataFrame:
-    """Per feed and day of fetching, how its payloads ended, and whether none was usable. Works on streams too.
-
-    Bodies are checked before anything is shuffled, so as a stream this holds just one id per payload as state.
-    """
+def payload_outcomes(payloads: DataFrame) -> DataFrame:
+    """How each payload ended, and when it was fetched. Bodies are checked where they lie and go no further."""
     outcome = f"""CASE WHEN http_status IS NULL THEN 'no_answer' WHEN http_status <> 200 THEN 'http_errors'
                        WHEN {is_usable(ALL_FEEDS)} THEN 'usable' ELSE 'bad_bodies' END"""
-    counts = (
-        f"count_if(outcome = '{name}') AS {name}" for name in ("no_answer", "http_errors", "bad_bodies", "usable")
-    )
-    return (
-        payloads.where(from_feeds(ALL_FEEDS))
-        .selectExpr("payload_id", "feed", "CAST(fetched_at AS date) AS fetch_date", f"{outcome} AS outcome")
-        .dropDuplicates(["payload_id"])
-        .groupBy(*FEED_HEALTH.key)
-        .agg(*exprs("count(*) AS payloads", *counts))
-        .selectExpr("*", "usable = 0 AS needs_alert")
+    fetched = ("CAST(fetched_at AS date) AS fetch_date", minute_of_day("fetched_at"))
+    return payloads.where(from_feeds(ALL_FEEDS)).selectExpr("payload_id", "feed", *fetched, f"{outcome} AS outcome")
+
+
+def add_to_health(health: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The counts per feed and day of fetching after some more distinct payloads, and whether none was usable."""
+    counted = outcomes.selectExpr(
+        *FEED_HEALTH.key, "1L AS payloads", *(f"if(outcome = '{name}', 1L, 0L) AS {name}" for name in _OUTCOMES)
     )
+    by_day = health.drop("needs_alert").unionByName(counted).groupBy(*FEED_HEALTH.key)
+    sums = by_day.agg(*exprs(*(f"sum({name}) AS {name}" for name in ("payloads", *_OUTCOMES))))
+    return sums.selectExpr("*", "usable = 0 AS needs_alert")
 
 
 def start_feed_health(payloads: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Keep the :func:`feed_health` table current. It has one row per feed and day, so each batch rewrites it."""
+    """Keep the daily counts of good and failed fetches current. The ids already counted are kept in a table."""
 
-    def apply(counts: DataFrame) -> None:
-        warehouse.overwrite(FEED_HEALTH, counts)
+    def apply(batch: Batch) -> None:
+        added = first_arrivals(warehouse, PAYLOAD_OUTCOMES, payload_outcomes(batch.rows), batch)
+        warehouse.overwrite(FEED_HEALTH, add_to_health(warehouse.read(FEED_HEALTH), added), batch.name)
 
-    return start_batches(feed_health(payloads), warehouse, FEED_HEALTH.name, apply, every, output_mode="complete")
+    return start_batches(payloads, warehouse, FEED_HEALTH.name, apply, every, builds=[PAYLOAD_OUTCOMES, FEED_HEALTH])

@@ -1,20 +1,42 @@
 """Reading a landing table as a stream, and applying each of its batches to a warehouse exactly once.
 
 Payloads and trades can arrive any time late and must still count, so no watermark could ever release state. The
-streams therefore keep their history in partitioned tables, and a batch reads only the days that it touches.
+streams therefore keep their history in partitioned tables, and a batch reads only the part that it touches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from candlemill.functions.sql import is_in
+from candlemill.operators.merge import unseen_rows
+from candlemill.sources.files import Folder
 from candlemill.sources.tables import Table
 from candlemill.sources.warehouse import Warehouse
 
 
+class StreamStartError(RuntimeError):
+    """Running the stream could lose input or apply it twice."""
+
+
+@dataclass(frozen=True)
+class Batch:
+    """One batch of a stream. After a stop, Spark delivers the last one again with the same rows and number."""
+
+    rows: DataFrame
+    number: int
+
+    @property
+    def name(self) -> str:
+        """The name for those of the batch's writes that must not be repeated."""
+        return f"batch{self.number}"
+
+
 def read_stream(spark: SparkSession, table: Table, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The files of ``<folder>/<name>.parquet`` as they land."""
     reader = spark.readStream.schema(table.schema)
@@ -28,25 +50,63 @@ def start_batches(
     stream: DataFrame,
     warehouse: Warehouse,
     name: str,
-    apply: Callable[[DataFrame], object],
+    apply: Callable[[Batch], object],
     every: str | None = None,
-    output_mode: str = "append",
+    *,
+    builds: Collection[Table] = (),
+    updates: Table | None = None,
 ) -> StreamingQuery:
     """Start applying a stream's batches: ``every`` interval, like ``1 minute``, or else until it has caught up.
 
-    The batch's number is published in the same commit as its writes. If Spark delivers it again after a stop, it is
-    recognised and skipped. Progress is saved inside the warehouse under ``name``, so the two cannot drift apart.
+    ``apply`` must be safe to repeat. The tables that the stream ``builds`` from its input alone start empty. Two
+    streams of a session cannot both run if each ``updates`` the same table.
+
+    Batch numbers mean something only with the checkpoint that gave them out. So the warehouse notes the checkpoint's
+    id and the latest number, and the stream refuses a checkpoint that has been lost, replaced or set back.
     """
+    checkpoint, note = f"{warehouse.root}/_streams/{name}", f"stream_{name}"
+    query_name = f"{updates.name if updates else name} in {Folder(warehouse.spark, warehouse.root).uri}"
+    if any(query.name == query_name for query in warehouse.spark.streams.active):
+        raise StreamStartError(f"another stream is already writing {query_name}")
+
+    def checkpoint_id() -> str | None:
+        return Folder(warehouse.spark, checkpoint).read_json("metadata").get("id")
 
-    def apply_once(batch: DataFrame, batch_id: int) -> None:
-        with warehouse.transaction() as commit:
-            if batch_id > commit.stream_batches.get(name, -1):
-                apply(batch)
-                commit.stream_batches[name] = batch_id
-            else:
-                # Spark saves a stateful stream's own state only while the batch is being read.
-                batch.write.format("noop").mode("append").save()
+    mismatch = StreamStartError(
+        f"{checkpoint} is not the checkpoint that filled this stream's tables. Restore it, or remove both it and "
+        f"{warehouse.root}/_notes/{note}.json to read all input again."
+    )
+    progress, finished_batches = warehouse.note(note), Folder(warehouse.spark, checkpoint).names("commits/[0-9]*")
+    if (progress or finished_batches) and progress.get("id") != checkpoint_id():
+        raise mismatch
 
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply_once)
+    def apply_in_order(rows: DataFrame, number: int) -> None:
+        if not (latest := warehouse.note(note)):
+            for table in builds:
+                warehouse.truncate(table)
+        elif number < latest["batch"]:
+            raise mismatch
+        warehouse.leave_note(note, {"id": checkpoint_id(), "batch": number})
+        apply(Batch(rows, number))
+
+    writer = stream.writeStream.queryName(query_name).foreachBatch(apply_in_order)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.option("checkpointLocation", f"{warehouse.root}/_streams/{name}").start()
+    return writer.option("checkpointLocation", checkpoint).start()
+
+
+def minute_of_day(moment: str) -> str:
+    return f"hour({moment}) * 60 + minute({moment}) AS minute_of_day"
+
+
+def first_arrivals(warehouse: Warehouse, seen: Table, rows: DataFrame, batch: Batch) -> DataFrame:
+    """Those of a batch's rows, each once, whose key no earlier batch had. They are remembered in ``seen``.
+
+    Copies of a row have the same day and ``minute_of_day``. Only stored rows of the batch's own minutes are
+    compared, and file statistics skip the others.
+    """
+    fresh = rows.distinct()
+    if batch.number:
+        days, minutes = rows.agg(F.collect_set(seen.partitioning.column), F.collect_set("minute_of_day")).first()
+        nearby = f"batch_no < {batch.number} AND {is_in('minute_of_day', minutes)}"
+        fresh = unseen_rows(warehouse.read_periods(seen, days).where(nearby), fresh, seen.key)
+    return warehouse.append(seen, fresh.withColumn("batch_no", F.lit(batch.number)), batch.name)

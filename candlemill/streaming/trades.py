@@ -6,71 +6,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from candlemill.functions.sql import exprs
-from candlemill.functions.text import matches
-from candlemill.operators.merge import unseen_rows
-from candlemill.operators.trades import IS_EXECUTED, days_beyond_limit, price_alerts, with_trade_date
+from candlemill.operators.minute_bars import combine_bars, single_trade_bars
+from candlemill.operators.trades import buys_and_sells, days_beyond_limit, price_alerts, with_trade_date
+from candlemill.operators.trading_days import dates_of
+from candlemill.plans.derived import bars_since
 from candlemill.session import cached
-from candlemill.sources.tables import BARS, DISTINCT_TRADES, MINUTE_BARS, POSITIONS, PRICE_ALERTS, PRICES, STOCK_DAY
+from candlemill.sources.tables import DISTINCT_TRADES, MINUTE_BAR_PARTS, POSITIONS, PRICE_ALERTS
 from candlemill.sources.warehouse import Warehouse
-from candlemill.streaming.runner import start_batches
-
-BAR_LENGTH = "5 minutes"
-
-
-def single_trade_bars(trades: DataFrame) -> DataFrame:
-    """Each executed trade as a bar of its five-minute window, ready for :func:`combine_bars`."""
-    return (
-        with_trade_date(trades.where(IS_EXECUTED))
-        .selectExpr("*", f"window(traded_at, '{BAR_LENGTH}').start AS window_start")
-        .selectExpr(
-            *STOCK_DAY,
-            "window_start",
-            *(f"price AS {name}" for name in PRICES),
-            "CAST(quantity AS bigint) AS volume",
-            "1L AS trades",
-            "traded_at AS opened_at",
-            "trade_id AS open_trade_id",
-            "traded_at AS closed_at",
-            "trade_id AS close_trade_id",
-        )
-    )
-
-
-def combine_bars(bars: DataFrame) -> DataFrame:
-    """One bar per stock and window. Bars remember their first and last trade, so they combine in any order."""
-    return (
-        bars.groupBy(*STOCK_DAY, "window_start")
-        .agg(
-            *exprs(
-                "min(struct(opened_at, open_trade_id, open_price)) AS opening",
-                "max(struct(closed_at, close_trade_id, close_price)) AS closing",
-                "max(high_price) AS high_price",
-                "min(low_price) AS low_price",
-                "sum(volume) AS volume",
-                "sum(trades) AS trades",
-            )
-        )
-        .selectExpr("*", "opening.*", "closing.*")
-        .selectExpr(*MINUTE_BARS.columns)
-    )
+from candlemill.streaming.runner import Batch, first_arrivals, minute_of_day, start_batches
 
 
 def start_minute_bars(trades: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Keep five-minute bars current. A late trade is folded into the stored bar of its own window."""
-
-    def apply(batch: DataFrame) -> None:
-        arrived = single_trade_bars(batch)
-        days = MINUTE_BARS.partitioning.periods_of(arrived)
-        stored = warehouse.read_periods(MINUTE_BARS, days)
-        warehouse.replace_periods(MINUTE_BARS, days, combine_bars(stored.unionByName(arrived)))
+    """Keep five-minute bars current; read them through the view ``minute_bars`` or with ``combine_bars``.
 
-    return start_batches(trades.drop("side", "created_at"), warehouse, MINUTE_BARS.name, apply, every)
+    Each batch only adds its own part of the bars that it touches, so neither a late trade nor a long day makes it
+    read or rewrite anything.
+    """
 
+    def apply(batch: Batch) -> None:
+        warehouse.append(MINUTE_BAR_PARTS, combine_bars(single_trade_bars(batch.rows)), batch.name)
 
-def buys_and_sells(trades: DataFrame) -> DataFrame:
-    """The trades whose side is buy or sell, in any ASCII case and with any padding, without their ids."""
-    sided = with_trade_date(trades).where(matches("side", " *(?i:buy|sell) *"))
-    return DISTINCT_TRADES.conform(sided.selectExpr("*", "lower(trim(side)) = 'buy' AS is_buy"))
+    stream = trades.drop("side", "created_at")
+    return start_batches(stream, warehouse, "minute_bars", apply, every, builds=[MINUTE_BAR_PARTS])
 
 
 def add_to_positions(positions: DataFrame, trades: DataFrame) -> DataFrame:
@@ -91,24 +48,23 @@ def add_to_positions(positions: DataFrame, trades: DataFrame) -> DataFrame:
 def start_net_positions(trades: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep each stock's net shares and cash current, counting a trade once however often it is inserted."""
 
-    def apply(batch: DataFrame) -> None:
-        arrived = buys_and_sells(batch)
-        fresh = arrived.distinct()
-        if warehouse.has(DISTINCT_TRADES):
-            seen = warehouse.read_periods(DISTINCT_TRADES, DISTINCT_TRADES.partitioning.periods_of(arrived))
-            fresh = unseen_rows(seen, fresh, list(DISTINCT_TRADES.columns))
-        added = warehouse.append(DISTINCT_TRADES, fresh)
-        warehouse.overwrite(POSITIONS, add_to_positions(warehouse.read(POSITIONS), added))
+    def apply(batch: Batch) -> None:
+        arrived = with_trade_date(buys_and_sells(batch.rows)).selectExpr("*", minute_of_day("traded_at")).drop("side")
+        added = first_arrivals(warehouse, DISTINCT_TRADES, arrived, batch)
+        warehouse.overwrite(POSITIONS, add_to_positions(warehouse.read(POSITIONS), added), batch.name)
 
-    return start_batches(trades.drop("trade_id", "created_at"), warehouse, POSITIONS.name, apply, every)
+    stream = trades.drop("trade_id", "created_at")
+    return start_batches(stream, warehouse, POSITIONS.name, apply, every, builds=[DISTINCT_TRADES, POSITIONS])
 
 
 def start_price_alerts(trades: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Append an alert for every trade priced over ten percent from the close before its own day."""
 
-    def apply(batch: DataFrame) -> None:
-        # Once cached, the days have a known size: Spark broadcasts them if they are few, and the trades stay put.
-        with cached(days_beyond_limit(batch, warehouse.read(BARS))) as days:
-            warehouse.append(PRICE_ALERTS, price_alerts(batch, days))
+    def apply(batch: Batch) -> None:
+        if dates := dates_of(with_trade_date(batch.rows)):
+            # Once cached, the days have a known size: Spark broadcasts them if they are few, and the trades stay put.
+            with cached(days_beyond_limit(batch.rows, bars_since(warehouse, dates[0]))) as days:
+                warehouse.append(PRICE_ALERTS, price_alerts(batch.rows, days), batch.name)
 
-    return start_batches(trades.drop("quantity", "side", "created_at"), warehouse, PRICE_ALERTS.name, apply, every)
+    stream = trades.drop("quantity", "side", "created_at")
+    return start_batches(stream, warehouse, PRICE_ALERTS.name, apply, every, builds=[PRICE_ALERTS])

@@ -50,7 +50,8 @@ def write_awkward_tables(folder: Path) -> None:
         tables.INDEX_QUOTES: _index_quotes,
         tables.FETCH_LOG: _fetch_log,
         tables.TRADES: _trades,
-        tables.PAYLOADS: _payloads,
+        tables.PAYLOADS: lambda pick: _payloads(pick, layouts.ALL_FEEDS),
+        tables.OTC_PAYLOADS: lambda pick: _payloads(pick, (layouts.OTC_REVENUE, layouts.REVENUE)),
     }
     for table, make in makers.items():
         support.write_table(folder, table, make(pick))
@@ -159,9 +160,9 @@ def _trades(pick: Random) -> Iterator[dict]:
         }
 
 
-def _payloads(pick: Random) -> Iterator[dict]:
+def _payloads(pick: Random, feeds: tuple[layouts.Feed, ...]) -> Iterator[dict]:
     ids = count()
-    for feed in layouts.ALL_FEEDS * 25:
+    for feed in feeds * 25:
         body = _body(pick, feed)
         row = support.payload(
             next(ids),
@@ -189,10 +190,9 @@ def _body(pick: Random, feed: layouts.Feed) -> str:
     if feed in layouts.QUARTERLY_FEEDS:
         return support.report_payload(0, feed, *rows)["body"] + "\n\nshort,row"
     grid = [support.feed_row(feed, row.pop("stock_code"), **row)[: pick.choice([3, *[99] * 9])] for row in rows]
-    if feed is layouts.REVENUE:
-        return "\ufeff" + support.revenue_payload(
-            0, *grid, quoting=pick.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])
-        )["body"]
+    if feed.is_csv:
+        quoting = pick.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])
+        return "\ufeff" + support.revenue_payload(0, *grid, quoting=quoting)["body"]
     return json.dumps({"stat": "OK", "data": grid, "aaData": grid, "tables": [*range(8), {"data": grid}]})
 
 
@@ -204,6 +204,7 @@ def _cell(pick: Random, name: str) -> str:
         "fiscal_year": ["114", "114", "113", "7", "1140"],
         "fiscal_quarter": ["1", "1", "4", "Q1"],
         "year_month": MONTHS[-7:],
+        "iso_month": (*MONTHS[-8:], " 11502"),
         "report_date": ["1130229", "1140229", "113022"],
     }
     return pick.choice(choices.get(name, ["", " Steel", 'A "quoted", name', "two\r\nlines", '"ends"']))

@@ -5,10 +5,12 @@ from __future__ import annotations
 import csv
 import io
 import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from itertools import count
 from pathlib import Path
+from unittest import mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -16,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlemill import Warehouse
 from candlemill.sources import layouts
+from candlemill.sources.files import Folder
 from candlemill.sources.tables import BARS, STOCKS, Table
 
 RUN_TIME = datetime(2024, 1, 10, 18)
@@ -62,6 +65,33 @@ def seed(warehouse: Warehouse, table: Table, rows: Iterable[Mapping]) -> None:
     write_table(warehouse.seed_dir.removeprefix("file:"), table, rows)
 
 
+def run_with_stops(job: Callable[[], object]) -> int:
+    """Start a job again until it ends, stopping it each time that it has first published rows of another table.
+
+    After a stop, the steps running beside it publish nothing more either. Returns the number of stops.
+    """
+    move, published, stopped = Folder.move, {"_notes"}, []
+
+    def move_then_stop(folder: Folder, name: str, new_name: str) -> None:
+        if not stopped:
+            move(folder, name, new_name)
+            if (table := new_name.partition("/")[0]) in published:
+                return
+            published.add(table)
+            stopped.append(table)
+        raise InterruptedError("stopped by the test")
+
+    with mock.patch.object(Folder, "move", move_then_stop):
+        for stops in count():
+            stopped.clear()
+            try:
+                job()
+                return stops
+            except Exception:
+                if not stopped:
+                    raise
+
+
 def values(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, with decimals as floats so that they compare with plain literals."""
     collected = (rows.select(*columns) if columns else rows).collect()

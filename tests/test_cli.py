@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
+from candlemill import Warehouse
 from candlemill.cli import main
 from candlemill.queries.catalog import QUERIES
 from candlemill.sources.tables import BARS, PAYLOADS, STOCKS
-from tests.support import MON, TUE, bar, quote, quote_payload, seed, stock, values
+from candlemill.sources.warehouse import MissingColumnError
+from tests.support import MON, TUE, WED, arrow_table, bar, quote, quote_payload, seed, stock, values
 
 
 def test_load_a_day_and_query_it(spark, warehouse, tmp_path, capsys):
@@ -31,6 +34,31 @@ def test_load_a_day_and_query_it(spark, warehouse, tmp_path, capsys):
         main(["query", warehouse.root, "period_return", "--set", "weeks=1"])
 
 
+def test_import_an_export_and_look_up_quotes(spark, warehouse, tmp_path):
+    export, output = tmp_path / "export", str(tmp_path / "answers")
+    export.mkdir()
+    bars = arrow_table(BARS, [bar("0050", MON, 10), bar("0050", TUE, None), bar("9999", MON, 3)])
+    live_names = {"open_price": "open", "high_price": "high", "low_price": "low", "close_price": "last"}
+    pq.write_table(bars.rename_columns(live_names), BARS.path_in(str(export)))
+    pq.write_table(arrow_table(STOCKS, [stock("0050")]), STOCKS.path_in(str(export)))
+    main(["init", warehouse.root])
+    command = ["import", warehouse.root, str(export), "--table", STOCKS.name, "--table", BARS.name]
+    with pytest.raises(MissingColumnError, match="has no column close"):
+        main(command)
+    assert not Warehouse(spark, warehouse.root).has(STOCKS)
+    for _ in range(2):
+        main([*command, "--column", "daily_kline.close_price=last"])
+
+    main(["quote", warehouse.root, f"0050@{MON}", "0050", f"0050@{WED}", "9999", "50", "--output", output])
+    assert values(spark.read.parquet(output), "request_id", "outcome", "stock_name", "trade_date", "close_price") == [
+        (1, "found", "Company 0050", MON, 10),
+        (2, "found", "Company 0050", TUE, None),
+        (3, "no_bar", "Company 0050", None, None),
+        (4, "found", None, MON, 3),
+        (5, "unknown_stock", None, None, None),
+    ]
+
+
 def test_a_mistyped_warehouse_is_not_taken_for_an_empty_one(warehouse):
     with pytest.raises(SystemExit, match="no warehouse at"):
         main(["load-quotes", warehouse.root])
@@ -42,7 +70,7 @@ def test_a_chosen_setting_wins_over_the_recommended_one(spark, warehouse, settin
     setting(name, "100")
     main(["init", warehouse.root, "--seed", warehouse.seed_dir])
     assert spark.conf.get(name) == "100"
-    main(["unused-folders", warehouse.root, "--conf", f"{name}=64"])
+    main(["init", warehouse.root, "--conf", f"{name}=64"])
     assert spark.conf.get(name) == "64"
 
 

@@ -7,7 +7,11 @@ from pathlib import Path
 
 import pytest
 
+from candlemill import Warehouse
 from candlemill.plans import catalog, daily, derived, fundamentals, indices, initial, landing, steps
+from candlemill.queries.quality import constraint_audit
+from candlemill.queries.views import sector_daily
+from candlemill.session import run_together
 from candlemill.sources import layouts, tables
 from candlemill.sources.tables import BARS, FETCH_LOG, FLOWS, LEADERBOARD, PAYLOADS, QUARANTINE, SECTOR_BARS, STOCKS
 from tests import support
@@ -55,6 +59,14 @@ def market(warehouse):
             support.statement_payload(10, "1103", ("2023-03-31", "Revenue", 30), status=402),
         ],
     )
+    months = [{"stock_code": "6488", "year_month": month} for month in ("11211", "2023-11")]
+    seed(warehouse, tables.OTC_REVENUE, [month | {"revenue": 1, "created_at": STORED_AT} for month in months])
+    figures = [("11211", "-", ""), (" 11212", "-1,200", ""), ("11213", "x", ""), ("11212", "7", "1,5")]
+    reports = (
+        support.feed_row(layouts.REVENUE, "6488", year_month=month, revenue=amount, revenue_yoy=growth)
+        for month, amount, growth in figures
+    )
+    seed(warehouse, tables.OTC_PAYLOADS, [support.revenue_payload(3, *reports) | {"feed": layouts.OTC_REVENUE.name}])
     return warehouse
 
 
@@ -95,7 +107,26 @@ def test_the_daily_job_fills_gaps_logs_every_feed_and_changes_only_the_log_when_
     assert values(market.read(FETCH_LOG), "log_id") == [(number,) for number in range(7, 26)]
 
 
-def test_a_stopped_daily_job_leaves_its_gaps_to_be_found_again(market, monkeypatch):
+@pytest.mark.parametrize(
+    "job",
+    [
+        daily.recover_outage,
+        daily.backfill_gaps,
+        derived.clean_and_rebuild_sectors,
+        fundamentals.load_monthly_revenue,
+        fundamentals.load_otc_revenue,
+        fundamentals.backfill_statements,
+    ],
+)
+def test_a_job_stopped_after_every_table_ends_like_one_that_ran_through(spark, market, tmp_path, job):
+    undisturbed = Warehouse(spark, str(tmp_path / "undisturbed"), market.seed_dir)
+    job(undisturbed, RUN_TIME)
+    assert support.run_with_stops(lambda: job(market, RUN_TIME)) >= 1
+    written = [table for table in tables.ALL_TABLES if Path(undisturbed.root, table.name).exists()]
+    assert contents(market, *written) == contents(undisturbed, *written)
+
+
+def test_a_stopped_daily_job_logs_nothing_and_leaves_its_gaps_open(market, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(daily, "refresh_leaderboards", stop)
         daily.load_market_range(market, WED, WED, RUN_TIME)
@@ -105,6 +136,58 @@ def test_a_stopped_daily_job_leaves_its_gaps_to_be_found_again(market, monkeypat
     assert market.read(FETCH_LOG).count() == 1 + 2 * 3
 
 
+def test_a_backfilled_gap_gets_its_derived_tables_from_the_next_daily_job(market):
+    daily.backfill_gaps(market, RUN_TIME)
+    assert daily.backfill_gaps(market, RUN_TIME) == [WED]
+    assert daily.load_market_range(market, WED, WED, RUN_TIME).gaps == [TUE, WED]
+    assert values(daily.derived_rows(market, [TUE]), "kind", "code", "close_price", "change_pct") == [
+        ("gainer", "1101", 12, 9.09), ("loser", "1101", 12, 9.09), ("sector", "01", 12, 9.09)
+    ]
+    assert daily.recover_outage(market, RUN_TIME).gaps == [WED]
+
+
+def test_loads_of_different_tables_share_the_quarantine_side_by_side(spark, market):
+    broken = [support.payload(30, layouts.FLOWS, "<html>", request_date=TUE), support.payload(31, layouts.MARGINS, "")]
+    seed(market, PAYLOADS, broken)
+    other = Warehouse(spark, market.root, market.seed_dir)
+    run_together(
+        spark, lambda: daily.load_flows(market, RUN_TIME), lambda: fundamentals.load_quarterly_results(other, RUN_TIME)
+    )
+    assert market.read(FLOWS).count() == market.read(tables.QUARTERS).count() == 1
+    assert values(market.read(QUARANTINE), "payload_id") == [(30,), (31,)]
+
+
+def test_the_feed_audit_adds_a_row_per_date_and_feed_and_keeps_the_earlier_log(market):
+    daily.audit_daily_feeds(market, RUN_TIME)
+    fetched = {(MON, "TSE_ALL"): 1, (TUE, "INST_ALL"): 1, (TUE, "TSE_ALL"): 3}
+    due = [(day, feed) for day in (MON, TUE, WED) for feed in ("INST_ALL", "TPEX_ALL", "TSE_ALL")]
+    added = [
+        (log_id, feed, day, day, "ok" if (day, feed) in fetched else "fail", fetched.get((day, feed), 0), RUN_TIME)
+        for log_id, (day, feed) in enumerate(due, 8)
+    ]
+    columns = ("log_id", "stock_code", "start_date", "end_date", "status", "records_fetched", "created_at")
+    assert values(market.read(FETCH_LOG), *columns) == [(7, None, None, None, "ok", None, None), *added]
+
+
+def test_otc_revenue_gets_calendar_months_and_a_quarantine_apart_from_equal_payload_ids(market):
+    fundamentals.load_otc_revenue(market, RUN_TIME)
+    daily.load_quotes(market, RUN_TIME)
+    assert values(market.read(tables.OTC_REVENUE)) == [
+        ("6488", "11211", 1, STORED_AT), ("6488", "2023-11", None, STORED_AT), ("6488", "2023-12", -1200, RUN_TIME)
+    ]
+    assert values(market.read(QUARANTINE).where("payload_id = 3"), "feed", "row_no", "reason") == [
+        ("REVENUE_TPEX", 3, "bad_period"), ("REVENUE_TPEX", 4, "bad_number"), ("TSE_ALL", 0, "bad_payload")
+    ]
+
+
+def test_queries_serve_the_stored_sector_bars_and_leaderboards(spark, market):
+    derived.refresh_sector_bars(market, [MON])
+    derived.refresh_leaderboards(market, [MON])
+    assert values(sector_daily(spark, market.root), "trade_date") == [(MON,)]
+    audit = constraint_audit(spark, market.root).where("table_name = 'daily_leaderboard'")
+    assert set(values(audit, "checked_rows")) == {(2,)}
+
+
 def test_a_load_that_loses_its_cached_rows_parses_them_again(spark, market, monkeypatch):
     merge_periods = steps.merge_periods
 
@@ -169,6 +252,9 @@ def test_dry_runs_report_what_they_parsed_and_write_nothing(market):
     monthly = fundamentals.load_monthly_revenue(market, RUN_TIME, dry_run=True)
     quarterly = fundamentals.load_quarterly_results(market, RUN_TIME, dry_run=True)
     statements = fundamentals.backfill_statements(market, RUN_TIME, dry_run=True)
+    otc = fundamentals.load_otc_revenue(market, RUN_TIME, dry_run=True)
+    assert otc.periods == {("REVENUE_TPEX", "2023-11"): 1, ("REVENUE_TPEX", "2023-12"): 1}
+    assert values(fundamentals.load_earnings_per_share(market, dry_run=True)) == [("1101", 2023, "Q1", 2, "EPS", 7)]
     assert monthly.periods == {("REVENUE", "11212"): 1, ("REVENUE", "other"): 1}
     assert quarterly.periods == {("EPS", "2023Q1"): 1, ("MARGINS", "2023Q1"): 1}
     assert values(quarterly.preview, "gross_margin", "eps") == [(40, 2)]

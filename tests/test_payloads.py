@@ -63,6 +63,32 @@ def test_an_unusable_payload_gives_one_reject_and_no_rows(spark):
     assert values(parsed(spark, *payloads), "payload_id", "row_no", "reason") == expected
 
 
+def test_json_with_text_left_over_or_cells_of_the_wrong_type_is_unusable_in_every_json_feed(spark):
+    def body(cell: object) -> str:
+        rows = [["1101", cell, *["1"] * 17]]
+        return json.dumps({"stat": "OK", "tables": [*range(8), {"data": rows}], "aaData": rows, "data": rows})
+
+    def statement(*record: object, status: object = 200) -> str:
+        return support.statement_payload(0, "1101", record, status=status)["body"]
+
+    sound = [(feed, body("name")) for feed in layouts.DAILY_FEEDS]
+    sound.append((layouts.STATEMENTS, statement("2024-03-31", "EPS", 1)))
+    broken = [(feed, good + rest) for feed, good in sound for rest in (',"x":1', ",0]", "]", ",", "}", f",{good}")]
+    broken += [(feed, body(cell)) for feed in layouts.DAILY_FEEDS for cell in (10, {"a": 1}, ["a"], True)]
+    records = [(20240331, "EPS", 1), ("2024-03-31", {"a": 1}, 1), ("2024-03-31", "EPS", "1")]
+    broken += [(layouts.STATEMENTS, statement(*record)) for record in records]
+    broken += [(
+        layouts.STATEMENTS, statement(None, None, None, status="200")
+    ), (layouts.STATEMENTS, '{"status":200,"data":[1]}')]
+    landed = [
+        payload(number, feed, f" {text}\n", request_date=MON, request_code="1101")
+        for number, (feed, text) in enumerate([*broken, *sound])
+    ]
+    expected = [(number, 0, "bad_payload") for number in range(len(broken))]
+    expected += [(len(broken) + number, 1, None) for number in range(3)]
+    assert values(parsed(spark, *landed), "payload_id", "row_no", "reason") == expected
+
+
 def test_an_empty_answer_is_neither_a_row_nor_a_reject(spark):
     assert parsed(spark, quote_payload(1, MON), support.revenue_payload(2)).isEmpty()
 

@@ -11,7 +11,7 @@ import pytest
 from pyspark import cloudpickle
 
 from candlemill.models import industry
-from candlemill.operators import comovement, indicators, peers
+from candlemill.operators import comovement, fetch_log, indicators, peers, prices
 from candlemill.operators.leaderboard import leaderboard
 from candlemill.plans.catalog import bucket_by_stock
 from candlemill.queries.catalog import QUERIES
@@ -20,7 +20,7 @@ from candlemill.session import SHARED_FOLDER_SETTING, new_work_folder, shared_fo
 from candlemill.sources import landing
 from candlemill.sources.layouts import ALL_FEEDS
 from candlemill.sources.payloads import parse_payloads, sound_rows
-from candlemill.sources.tables import BARS, PAYLOADS, STOCKS
+from candlemill.sources.tables import BARS, FETCH_LOG, PAYLOADS, STOCKS
 from tests.support import MON, TUE, bar, bars_of, history, seed, values
 
 
@@ -52,7 +52,6 @@ def plan_of(capsys, setting):
         "otc_revenue_growth": 1,
         "volume_model": 1,
         "daily_change": 2,
-        "statement_pivot": 2,
         "stock_snapshot": 6,
     }.items(),
 )
@@ -72,8 +71,50 @@ def test_leaderboards_are_cut_before_the_shuffle_by_date(spark, sample_dir, plan
 def test_filtering_sound_rows_does_not_repeat_the_parsing(spark, sample_dir, plan_of):
     rows = parse_payloads(read_table(spark, sample_dir, PAYLOADS), ALL_FEEDS)
     everything, sound = plan_of(rows), plan_of(sound_rows(rows, ALL_FEEDS))
-    assert sound.count("FileScan") == sound.count("StructField(aaData") == 1
-    assert sound.count("RLIKE") == everything.count("RLIKE")
+    assert all(sound.count(step) == everything.count(step) > 0 for step in ("FileScan", "aaData", "RLIKE"))
+
+
+def final_plan(rows) -> str:
+    """The plan that Spark really ran, after adapting it to the data."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+def test_only_repeated_payloads_cross_a_shuffle(spark, sample_dir):
+    plan = final_plan(parse_payloads(read_table(spark, sample_dir, PAYLOADS), ALL_FEEDS))
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert re.search(
+        r"(?s)BroadcastHashJoin[^\n]*LeftAnti.*Exchange hashpartitioning.*BroadcastHashJoin[^\n]*LeftSemi", plan
+    )
+
+
+def test_statements_are_shuffled_once_to_pivot_and_once_to_choose(spark, sample_dir):
+    assert final_plan(QUERIES["statement_pivot"](spark, sample_dir)).count("Exchange hashpartitioning") == 1 + 2
+
+
+def test_recent_transactions_scan_the_trades_once(spark, sample_dir):
+    assert final_plan(QUERIES["recent_transactions"](spark, sample_dir)).count("FileScan") == 1
+
+
+@pytest.mark.parametrize("job", ["reconcile", "answer"])
+def test_the_join_is_split_when_one_stock_has_half_of_the_requests(spark, setting, job):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    setting("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "2")
+    setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    stock_code = "string(if(id % 2 = 0, 0, id % 500)) AS stock_code"
+    asked = spark.range(40_000, numPartitions=8).selectExpr("id", stock_code, f"DATE '{MON}' AS day")
+    bars = BARS.conform(spark.range(500).selectExpr("id AS stock_code", f"DATE '{MON}' AS trade_date"))
+    if job == "reconcile":
+        fetches = (
+            "id AS log_id", "'daily_kline' AS table_name", "'ok' AS status", "day AS start_date", "day AS end_date"
+        )
+        rows = fetch_log.reconcile(FETCH_LOG.conform(asked.selectExpr("stock_code", *fetches)), bars)
+    else:
+        rows = prices.answer_requests(
+            asked.toDF("request_id", "stock_code", "request_date"), STOCKS.conform(bars), bars
+        )
+    assert final_plan(rows).count("SortMergeJoin(skew=true)") == (1 if job == "reconcile" else 2)
 
 
 @pytest.mark.parametrize("name", ["latest_price", "price_range", "period_return", "volatility", "daily_change"])

@@ -2,29 +2,37 @@
 
 from __future__ import annotations
 
+import os
 import shutil
+import time
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from candlemill import Warehouse
+from candlemill.operators.minute_bars import combine_bars
+from candlemill.plans import daily
 from candlemill.queries.catalog import duckdb_sql
 from candlemill.sources import tables
-from candlemill.sources.commits import CommitLog
 from candlemill.streaming.catalog import STREAMS, start_stream
 from candlemill.streaming.payloads import complete_pairs
+from candlemill.streaming.runner import StreamStartError
+from tests import support
 from tests.awkward import write_awkward_tables
 from tests.comparison import assert_same_rows, run_duckdb
+from tests.event_log import rows_per_batch
 
 RESULTS = {
     "daily-bars": lambda warehouse: warehouse.read(tables.BARS),
     "leaderboard": lambda warehouse: warehouse.read(tables.LEADERBOARD),
     "quotes-with-flows": lambda warehouse: complete_pairs(warehouse.read(tables.QUOTES_WITH_FLOWS)),
     "feed-health": lambda warehouse: warehouse.read(tables.FEED_HEALTH),
-    "minute-bars": lambda warehouse: warehouse.read(tables.MINUTE_BARS),
+    "minute-bars": lambda warehouse: combine_bars(warehouse.read(tables.MINUTE_BAR_PARTS)),
     "net-positions": lambda warehouse: warehouse.read(tables.POSITIONS),
     "price-alerts": lambda warehouse: warehouse.read(tables.PRICE_ALERTS),
 }
@@ -42,41 +50,94 @@ def assert_is_final(name: str, warehouse: Warehouse, data_dir: Path) -> None:
     assert_same_rows(RESULTS[name](warehouse).select(expected.column_names).toArrow(), expected)
 
 
+def land(table: tables.Table, folder: Path, number: int, rows: pa.Table) -> None:
+    """Land a file. Streams take files in the order of their modification times."""
+    file = Path(table.path_in(str(folder))) / f"{number}.parquet"
+    file.parent.mkdir(exist_ok=True)
+    pq.write_table(rows, file)
+    os.utime(file, (time.time() + number,) * 2)
+
+
 @pytest.mark.parametrize("name", STREAMS)
-def test_shuffled_batches_with_stops_around_a_commit(spark, data_dir, tmp_path, monkeypatch, name):
+def test_shuffled_batches_with_a_stop_after_each_table_is_published(spark, data_dir, tmp_path, name):
     source, _ = STREAMS[name]
     rows = pq.read_table(source.path_in(str(data_dir)))
-    batches = np.array_split(np.random.default_rng(5).permutation(rows.num_rows), 3)
-    landing = Path(source.path_in(str(tmp_path)))
-    landing.mkdir()
-    publish = CommitLog.publish
-
-    def land(number):
-        pq.write_table(rows.take(batches[number]), landing / f"{number}.parquet")
+    batches = [rows.take(part) for part in np.array_split(np.random.default_rng(5).permutation(rows.num_rows), 3)]
 
     def catch_up():
         warehouse = Warehouse(spark, str(tmp_path / "warehouse"), str(data_dir))
         start_stream(name, warehouse, str(tmp_path)).awaitTermination()
         return warehouse
 
-    def stop_before_commit(*_):
-        raise InterruptedError
-
-    def stop_after_commit(*args):
-        publish(*args)
-        raise InterruptedError
-
-    land(0)
+    land(source, tmp_path, 0, batches[0])
     catch_up()
-    land(1)
-    for stop in (stop_before_commit, stop_after_commit):
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="InterruptedError"):
-            patch.setattr(CommitLog, "publish", stop)
-            catch_up()
-    land(2)
+    land(source, tmp_path, 1, batches[1])
+    assert support.run_with_stops(catch_up) >= 1
+    land(source, tmp_path, 2, batches[2])
     assert_is_final(name, catch_up(), data_dir)
 
 
+@pytest.fixture(scope="module")
+def one_day(tmp_path_factory) -> Path:
+    """Twenty stocks with 200 days of bars, and the next day's trades and payloads in twelve files each."""
+    folder, codes, opening = tmp_path_factory.mktemp("day"), range(1100, 1120), datetime(2024, 7, 19, 9)
+    support.write_table(folder, tables.STOCKS, [support.stock(str(code)) for code in codes])
+    closes = {str(code): [10 + code * day % 7 for day in range(200)] for code in codes}
+    support.write_table(folder, tables.BARS, [bar for code in closes for bar in support.history(code, closes[code])])
+    for number in range(12):
+        trades = [
+            {"trade_id": n, "stock_code": str(codes[n % 20]), "traded_at": opening + timedelta(seconds=2 * n)}
+            | {"price": 30 if n % 3 else 12, "quantity": 1, "side": "buy"}
+            for n in range(300 * number, 300 * number + 300)
+        ]
+        fetched_at = opening + timedelta(minutes=10 * number)
+        payloads = [
+            support.quote_payload(
+                20 * number + n, opening.date(), support.quote(code, f"{20 + number}"), fetched_at=fetched_at
+            )
+            for n, code in enumerate(closes)
+        ]
+        for table, rows in ((tables.TRADES, trades), (tables.PAYLOADS, payloads)):
+            land(table, folder, number, support.arrow_table(table, rows))
+    return folder
+
+
+@pytest.mark.parametrize("name", ["minute-bars", "net-positions", "price-alerts", "leaderboard", "feed-health"])
+def test_a_batch_costs_what_it_holds_however_much_came_before(spark, one_day, tmp_path, name):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), str(one_day))
+    with rows_per_batch(spark, tmp_path) as (read, written):
+        start_stream(name, warehouse, files_per_batch=1).awaitTermination()
+    assert_is_final(name, warehouse, one_day)
+    assert 0 < read[11] <= read[2] < 2000 and 0 < written[11] <= 1.1 * written[2] < 1000
+
+
+def test_the_leaderboard_stream_ranks_all_dates_after_a_daily_load(spark, data_dir, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), str(data_dir))
+    daily.load_market_dates(warehouse, [date(2026, 4, 14)], datetime(2026, 4, 14, 18))
+    running = start_stream("leaderboard", warehouse)
+    with pytest.raises(StreamStartError, match="already writing daily_kline"):
+        start_stream("daily-bars", warehouse)
+    running.awaitTermination()
+    assert_is_final("leaderboard", warehouse, data_dir)
+
+
+def test_a_checkpoint_that_was_lost_or_set_back_is_refused(spark, one_day, tmp_path):
+    def copy_without(pattern: str, name: str) -> Warehouse:
+        left_out = shutil.ignore_patterns(pattern, f".{pattern}.crc")
+        return Warehouse(spark, str(shutil.copytree(root, tmp_path / name, ignore=left_out)))
+
+    root = tmp_path / "warehouse"
+    start_stream("minute-bars", Warehouse(spark, str(root), str(one_day)), files_per_batch=4).awaitTermination()
+    for lost in ("_streams", "stream_*.json"):
+        with pytest.raises(StreamStartError, match="not the checkpoint"):
+            start_stream("minute-bars", copy_without(lost, f"without {lost[:3]}"))
+    with pytest.raises(StreamingQueryException, match="not the checkpoint"):
+        start_stream("minute-bars", copy_without("[12]", "set back")).awaitTermination()
+    afresh = copy_without("*stream*", "afresh")
+    start_stream("minute-bars", afresh).awaitTermination()
+    assert_is_final("minute-bars", afresh, one_day)
+
+
 def test_streams_can_share_a_warehouse_and_payloads_can_be_delivered_again(spark, data_dir, tmp_path):
     landing = Path(shutil.copytree(tables.PAYLOADS.path_in(str(data_dir)), tables.PAYLOADS.path_in(str(tmp_path))))
     shutil.copy(next(landing.iterdir()), landing / "again.parquet")

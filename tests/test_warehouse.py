@@ -1,9 +1,10 @@
-"""Merging, and the warehouse's all-or-nothing commits."""
+"""Merging, and the warehouse's staged writes."""
 
 from __future__ import annotations
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,9 +13,9 @@ from candlemill import Warehouse
 from candlemill.operators.merge import upsert
 from candlemill.queries.prices import latest_price
 from candlemill.session import run_together
-from candlemill.sources.commits import ConcurrentWriteError
 from candlemill.sources.tables import BARS, STOCKS
-from tests.support import FRI, MON, TUE, bar, bars_of, seed, stock, stocks_of, values
+from candlemill.sources.warehouse import MissingColumnError
+from tests.support import FRI, MON, TUE, arrow_table, bar, bars_of, seed, stock, stocks_of, values
 
 closes_by_code = st.dictionaries(st.sampled_from("abcdef"), st.none() | st.integers(0, 9))
 
@@ -45,28 +46,45 @@ def test_rows_outside_the_replaced_periods_are_refused(spark, warehouse):
     assert not warehouse.has(BARS)
 
 
-def test_a_failed_transaction_publishes_nothing(spark, warehouse):
+@pytest.mark.parametrize("write", [Warehouse.overwrite, Warehouse.append])
+def test_a_failed_write_publishes_nothing(spark, warehouse, write):
     seed(warehouse, STOCKS, [stock("old")])
-    with pytest.raises(ZeroDivisionError), warehouse.transaction():
-        warehouse.overwrite(STOCKS, stocks_of(spark, stock("new")))
-        assert values(warehouse.read(STOCKS), "stock_code") == [("new",)]
-        run_together(spark, lambda: warehouse.append(BARS, bars_of(spark, bar("a", MON, 1))), lambda: 1 / 0)
+    failing = spark.range(8, numPartitions=8).selectExpr("if(id = 7, raise_error('broken'), 'new') AS stock_code")
+    with pytest.raises(Exception, match="broken"):
+        write(warehouse, STOCKS, failing)
     assert values(warehouse.read(STOCKS), "stock_code") == [("old",)]
-    assert warehouse.read(BARS).isEmpty()
-    assert len(warehouse.unused_folders(STOCKS)) == len(warehouse.unused_folders(BARS)) == 1
 
 
-def test_overlapping_jobs_clash_only_on_the_same_table(spark, warehouse):
-    other = Warehouse(spark, warehouse.root, warehouse.seed_dir)
-    with warehouse.transaction():
-        warehouse.append(STOCKS, stocks_of(spark, stock("a")))
-        other.append(BARS, bars_of(spark, bar("a", MON, 1)))
-        assert other.read(STOCKS).isEmpty() and warehouse.read(BARS).isEmpty()
-    with pytest.raises(ConcurrentWriteError), warehouse.transaction():
-        warehouse.append(STOCKS, stocks_of(spark, stock("b")))
-        other.append(STOCKS, stocks_of(spark, stock("c")))
-    assert values(warehouse.read(STOCKS), "stock_code") == [("a",), ("c",)]
-    assert warehouse.read(BARS).count() == 1
+def test_jobs_can_add_to_one_table_at_once(spark, warehouse):
+    def add(code):
+        return lambda: Warehouse(
+            spark, warehouse.root, warehouse.seed_dir
+        ).append(STOCKS, stocks_of(spark, stock(code)))
+
+    run_together(spark, *map(add, "abcdef"))
+    assert values(warehouse.read(STOCKS), "stock_code") == [(code,) for code in "abcdef"]
+
+
+def test_a_named_write_is_published_once(spark, warehouse):
+    for days in ([MON], [MON, TUE], [MON, TUE]):
+        assert warehouse.append(BARS, bars_of(spark, *(bar("a", day, 1) for day in days)), "first").count() == len(days)
+        warehouse.overwrite(STOCKS, warehouse.read(STOCKS).union(stocks_of(spark, stock("a"))), "first")
+    assert values(warehouse.read(BARS), "trade_date") == [(MON,), (TUE,)]
+    assert warehouse.read(STOCKS).count() == 1
+
+
+def test_replacing_hides_what_was_written_or_added_before(spark, warehouse):
+    warehouse.overwrite(BARS, bars_of(spark, bar("a", FRI, 1), bar("a", MON, 1)))
+    warehouse.append(BARS, bars_of(spark, bar("b", MON, 1), bar("b", TUE, 1)))
+    states = [warehouse.state_before(BARS, day) for day in (MON, TUE)]
+    warehouse.replace_periods(BARS, [MON], bars_of(spark, bar("c", MON, 1)))
+    for later in (warehouse.read_since(BARS, MON), warehouse.read_periods(BARS, [MON, TUE])):
+        assert values(later, "trade_date", "stock_code") == [(MON, "c"), (TUE, "b")]
+    assert [warehouse.state_before(BARS, day) == state for day, state in zip((MON, TUE), states)] == [True, False]
+    with pytest.raises(ValueError, match="were replaced"):
+        warehouse.append(BARS, bars_of(spark, bar("d", MON, 1)))
+    warehouse.truncate(BARS)
+    assert warehouse.read(BARS).isEmpty()
 
 
 def test_a_warehouse_remembers_its_seed_and_can_be_queried_by_its_root(spark, warehouse, tmp_path):
@@ -79,10 +97,8 @@ def test_a_warehouse_remembers_its_seed_and_can_be_queried_by_its_root(spark, wa
         Warehouse(spark, str(tmp_path / "new"), str(tmp_path / "mistyped"))
 
 
-def test_compacting_keeps_the_rows_and_frees_the_old_folders(spark, warehouse):
-    for code in "abcde":
-        warehouse.append(STOCKS, stocks_of(spark, stock(code)))
-    warehouse.compact(STOCKS)
-    reopened = Warehouse(spark, warehouse.root)
-    assert reopened.read(STOCKS).count() == len(reopened.unused_folders(STOCKS)) == 5
-    assert len(reopened.read(STOCKS).inputFiles()) == 1
+def test_a_seed_that_lacks_a_column_is_refused(spark, warehouse):
+    rows = arrow_table(BARS, [bar("a", MON, 1)]).rename_columns({"close_price": "close"})
+    pq.write_table(rows, BARS.path_in(warehouse.seed_dir.removeprefix("file:")))
+    with pytest.raises(MissingColumnError, match="has no column close_price"):
+        latest_price(spark, warehouse.seed_dir)
