@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.feature import PCA
@@ -15,6 +17,8 @@ from candlemill.operators.research import industry_returns
 from candlemill.session import checkpointed
 
 _SCHEMA = "factor_no int, industry string, loading double, variance_share double"
+# The JVM's LAPACK works out its rounding constants on first use. Two threads doing so at once spoil them for good.
+_ONE_FIT_AT_A_TIME = threading.Lock()
 
 
 def industry_factors(bars: DataFrame, stocks: DataFrame, factors: int = 3, min_dates: int = 60) -> DataFrame:
@@ -37,7 +41,8 @@ def industry_factors(bars: DataFrame, stocks: DataFrame, factors: int = 3, min_d
         .select(array_to_vector(F.expr(series)).alias("returns"))
     )
     factors = min(factors, industries)
-    model = PCA(k=factors, inputCol="returns").fit(days)
+    with _ONE_FIT_AT_A_TIME:
+        model = PCA(k=factors, inputCol="returns").fit(days)
     loadings = model.pc.toArray().T
     strongest = np.take_along_axis(loadings, np.abs(loadings).argmax(axis=1, keepdims=True), axis=1)
     table = {
