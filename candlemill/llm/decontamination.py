@@ -88,17 +88,23 @@ def decontaminate(
     coverage_percent: float = COVERAGE_PERCENT,
     long_span_words: int = LONG_SPAN_WORDS,
     text_column: str = "text",
+    length_column: str | None = None,
 ) -> DataFrame:
     """The documents without benchmark text, in their own columns.
 
     Contaminated documents go whole. From the others, each span of more than ``long_span_words`` hit words is cut and
-    leaves a line break. All remaining rows, null texts included, stay exactly as they are.
+    leaves a line break, and ``length_column``, if named, gets the new number of characters. All remaining rows, null
+    texts included, stay exactly as they are.
     """
     wrapped = docs.select(F.struct("*").alias("row"), F.col(text_column).alias("text"))
     kept = find_contamination(wrapped, benchmark, window, coverage_percent).where(~F.col("contaminated"))
     cuts = F.filter("spans", lambda span: span["end_word"] - span["first_word"] > long_span_words)
-    text = F.when(F.size("cuts") > 0, _around(F.col("text"), F.col("cuts"))).otherwise(F.col("text"))
-    return kept.withColumn("cuts", cuts).select(F.col("row").withField(text_column, text).alias("row")).select("row.*")
+    text = _around(F.col("text"), F.col("cuts"))
+    shortened = F.col("row").withField(text_column, text)
+    if length_column:
+        shortened = shortened.withField(length_column, F.length(text).cast(docs.schema[length_column].dataType))
+    row = F.when(F.size("cuts") > 0, shortened).otherwise(F.col("row"))
+    return kept.withColumn("cuts", cuts).select(row.alias("row")).select("row.*")
 
 
 def _around(text: Column, cuts: Column) -> Column:

@@ -45,6 +45,8 @@ _SILENT_TAGS = frozenset(
 )
 _CONTAINER_TAGS = frozenset("center div form section td".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Elements that only change how text looks. Pages often close them in the wrong place, or never.
+_FORMATTING_TAGS = frozenset("b em i s small strong u".split())
 # Elements whose end tag may be left out before the next of their kind.
 _SELF_ENDING_TAGS = frozenset("a dd dt li p td th tr".split())
 # The tags, roles and words in class names and ids by which pages mark their furniture and their article.
@@ -247,6 +249,8 @@ class _BlockReader(HTMLParser):
             self._parts.append(" ")
             self._after_break = True
             return
+        if tag in _FORMATTING_TAGS and not attrs:
+            return
         if tag in _BLOCK_TAGS:
             self._end_block()
             if self._open[-1].block_tag == "p" and not self._open_tags["noscript"]:
@@ -258,6 +262,8 @@ class _BlockReader(HTMLParser):
             self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
+        if tag == "p":
+            self._end_block()
         while self._open_tags[tag]:
             if self._open[-1].tag in _BLOCK_TAGS:
                 self._end_block()

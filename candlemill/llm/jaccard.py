@@ -81,8 +81,10 @@ def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", **options)
     repeated = affected.where("NOT is_copy").select(F.col("doc_id").alias(id_column))
     if repeated.isEmpty():
         return kept
-    one_each = docs.join(repeated, id_column, "left_semi").groupBy(id_column).agg(F.max(F.struct("*")).alias("row"))
-    return kept.unionByName(one_each.select("row.*"))
+    greatest = F.max_by(F.struct("*"), F.to_json(F.struct("*"))).alias("row")
+    return kept.unionByName(
+        docs.join(repeated, id_column, "left_semi").groupBy(id_column).agg(greatest).select("row.*")
+    )
 
 
 def count_links(

@@ -2,7 +2,8 @@
 
 The rule is from Csirik et al., "On the Sum-of-Squares Algorithm for Bin Packing" (2006). A level array counts the
 open windows by how full they are, and each document goes where the sum of the squared counts ends up smallest. That
-keeps a window of almost every level in stock, so most documents find one that they fill exactly.
+keeps a window of almost every level in stock, so most documents find one that they fill exactly. Documents stream by
+a few megabytes at a time, the longest of them first, and are never moved once placed.
 """
 
 from __future__ import annotations

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 
 import pytest
 from hypothesis import given, settings
@@ -74,6 +75,7 @@ def test_references_white_space_and_inline_markup():
     page = "<article><p> caf&eacute;\n &amp;lt;&#x20AC;&#8364;&nbsp;<b>bo</b>ld <a href=x>link</a>"
     page += '<br>on<br> <br>next<!-- no --><span class="ad">buy</span><p>a < b'
     assert main_text(page)[0] == "café &lt;€€ bold link on\nnext\na < b"
+    assert main_text("<article><b><p>one</b> block</p>two</p>three")[0] == "one block\ntwo\nthree"
 
 
 @settings(max_examples=300, deadline=None)
@@ -110,3 +112,12 @@ def test_the_query_gives_the_articles_of_the_sample_without_a_shuffle(spark, sam
     result = queries.page_texts(spark, sample_dir)
     assert "Exchange" not in physical_plan(result)
     assert {row.page_id: row[1:] for row in result.collect()} == expected
+
+
+def test_the_rules_alone_find_the_articles_of_the_sample_when_no_markup_helps(spark, sample_dir):
+    found, wanted, both = 0, 0, 0
+    for page in spark.read.parquet(f"{sample_dir}/pages.parquet").collect():
+        unmarked = re.sub(r'<(/?)(nav|article|footer|div class="ad")>', r"<\1div>", page.html)
+        with_markup, without = (Counter(main_text(source)[0].split()) for source in (page.html, unmarked))
+        found, wanted, both = found + without.total(), wanted + with_markup.total(), both + (with_markup & without).total()
+    assert both >= 0.98 * found and both >= 0.85 * wanted

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import subprocess
+import sys
 from pathlib import Path
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
+from candlemill import llm
 from candlemill.llm import joins, queries
 from tests.comparison import assert_same_rows, run_duckdb
 
@@ -42,3 +46,24 @@ def test_a_hot_group_gets_its_values_in_many_tasks(spark, setting):
     valued = joins.with_group_values(rows, ["key"], "id", F.max("id").alias("top"))
     loads = valued.where("top = greatest(key, 7989)").groupBy(F.spark_partition_id()).count().collect()
     assert sum(row["count"] for row in loads) == 8000 and max(row["count"] for row in loads) < 1500
+
+
+def test_task_code_loads_where_the_package_is_not_installed(tmp_path):
+    task_code = [
+        llm.capture_index._find_lines,
+        llm.decontamination.ItemAutomaton,
+        llm.embeddings._verify,
+        llm.extraction.main_text,
+        llm.jaccard._link_tiles,
+        llm.jaccard_cells._post_prefixes,
+        llm.language.LanguageModel,
+        llm.packing._pieces,
+        llm.polytope.PolytopeHasher,
+        llm.quality.QualityModel,
+        llm.tokens.ShortcutEncoder,
+        llm.warc._read_records,
+    ]
+    load = "import pickle, sys; sys.modules['candlemill'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run(
+        [sys.executable, "-c", load], input=cloudpickle.dumps(task_code), cwd=tmp_path, check=True, timeout=120
+    )
