@@ -7,7 +7,6 @@ Each stage takes ``(spark, docs, sf_dir)``: what the stage before it kept, and t
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from candlemill.llm import decontamination, jaccard, language, quality
 from candlemill.llm.queries import pack_for_training
@@ -36,10 +35,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop contaminated documents, and cut long benchmark passages out of the others."""
-    measured = docs.withColumn("n_chars", F.struct("n_chars", F.length("text").alias("before")))
-    clean = decontamination.decontaminate(measured, read_table(spark, sf_dir, "benchmark"))
-    was_cut = F.length("text") < F.col("n_chars.before")
-    return clean.withColumn("n_chars", F.when(was_cut, F.length("text")).otherwise(F.col("n_chars.n_chars")))
+    return decontamination.decontaminate(docs, read_table(spark, sf_dir, "benchmark"), length_column="n_chars")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
