@@ -106,17 +106,21 @@ def backfill_statements(
     Statements carry no company name, so stored names stay.
     """
     payloads, universe = warehouse.read(PAYLOADS), stock_universe(warehouse.read(STOCKS), limit)
-    margins = statement_margins(statement_records(payloads, start, end))
-    with cached(margins.join(universe, "stock_code", "left_semi")) as quarters:
-        steps = [quarters.count, unseen_rows(quarters, universe, ["stock_code"]).count]
-        if not dry_run:
-            years, update = QUARTERS.partitioning.periods_of(quarters), ("revenue", *MARGINS)
-            steps.append(partial(merge_periods, warehouse, QUARTERS, years, quarters, update, run_time))
-            steps.append(partial(_quarantine_statements, warehouse, payloads))
-        found, lacking, *_ = run_together(warehouse.spark, *steps)
-    written = 0 if dry_run else found
-    log.info("%d quarters written; %d known stocks have no statement data", written, lacking)
-    return StatementLoad(quarters, written, lacking)
+
+    def merge() -> StatementLoad:
+        margins = statement_margins(statement_records(payloads, start, end))
+        with cached(margins.join(universe, "stock_code", "left_semi")) as quarters:
+            steps = [quarters.count, unseen_rows(quarters, universe, ["stock_code"]).count]
+            if not dry_run:
+                years, update = QUARTERS.partitioning.periods_of(quarters), ("revenue", *MARGINS)
+                steps.append(partial(merge_periods, warehouse, QUARTERS, years, quarters, update, run_time))
+            found, lacking, *_ = run_together(warehouse.spark, *steps)
+        return StatementLoad(quarters, 0 if dry_run else found, lacking)
+
+    set_aside = [] if dry_run else [partial(_quarantine_statements, warehouse, payloads)]
+    load, *_ = run_together(warehouse.spark, merge, *set_aside)
+    log.info("%d quarters written; %d known stocks have no statement data", load.rows_written, load.stocks_without_data)
+    return load
 
 
 def load_earnings_per_share(warehouse: Warehouse, *, dry_run: bool = False) -> DataFrame:

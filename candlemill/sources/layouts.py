@@ -26,11 +26,13 @@ NUMBER_FIELDS = {
 }
 
 _GRID = "array<array<string>>"
+_RECORDS = "array<struct<date: string, type: string, value: double>>"
+
 # The names that Spark gives to the types of JSON values. VOID is that of null, and of an empty list's elements.
 _JSON_TEXT = "STRING|VOID"
 _JSON_NUMBER = r"BIGINT|DOUBLE|DECIMAL\(\d+,\d+\)|VOID"
 _JSON_GRID = f"ARRAY<(?:ARRAY<(?:{_JSON_TEXT})>|VOID)>"
-_JSON_OBJECTS = "ARRAY<(?:OBJECT<(?s:.*)>|VOID)>"
+_RECORD_TYPES = {"date": _JSON_TEXT, "type": _JSON_TEXT, "value": _JSON_NUMBER}
 
 
 @dataclass(frozen=True, eq=False)
@@ -50,47 +52,53 @@ class Feed:
     is_csv: bool = False
 
 
-def _from_json(result: str) -> str:
-    """``result``, over the variant ``it``, if the body is exactly one JSON value in which no object repeats a key.
+def _from_json(path: str, sql_type: str, *checks: str) -> str:
+    """The value at a path if the body is exactly one JSON value, without repeated keys, that passes the ``checks``.
 
-    Spark's parser stops after the first value. So the body is parsed as the first element of a list whose second is
-    the body's own hash. No body can supply that itself, so it comes second only if nothing is cut off or left over.
+    Spark's parsers stop after the first value, and its typed one turns anything into a string. So the body is first
+    read as a variant, ``it``, inside a list that ends with the body's own hash. No body can supply that itself, so
+    the hash comes second only if nothing is cut off or left over. Casting the variant would be much slower than
+    parsing the text again.
     """
-    parsed = "try_parse_json('[' || body || ',' || CAST(seal AS string) || ']')"
-    is_whole = "try_variant_get(it, '$[1]', 'bigint') = seal"
-    return let("seal", "xxhash64(body)", let("it", parsed, f"if({is_whole}, {result}, NULL)"))
+    sealed = "try_parse_json('[' || body || ',' || CAST(seal AS string) || ']')"
+    has_form = " AND ".join(["try_variant_get(it, '$[1]', 'bigint') = seal", *checks])
+    value = f"from_json(get_json_object(body, '$.{path}'), '{sql_type}')"
+    return let("seal", "xxhash64(body)", let("it", sealed, f"if({has_form}, {value}, NULL)"))
+
+
+def _at(path: str, sql_type: str = "variant") -> str:
+    return f"try_variant_get(it, '$[0].{path}', '{sql_type}')"
 
 
 def _has_type(value: str, json_types: str) -> str:
     return matches(f"schema_of_variant({value})", f"(?:{json_types})")
 
 
-def _field(path: str, json_types: str, sql_type: str) -> str:
-    """The value at a path in the body, or null unless it has one of these types. A plain cast would convert any."""
-    typed = f"if({_has_type('field', json_types)}, try_cast(field AS {sql_type}), NULL)"
-    return let("field", f"try_variant_get(it, '$[0].{path}')", typed)
+def _json_grid(path: str, *checks: str) -> str:
+    return _from_json(path, _GRID, *checks, _has_type(_at(path), _JSON_GRID))
+
 
+def _are_records(path: str) -> str:
+    """Whether a list holds statement records. Only if some have further fields must they be looked at one by one."""
+    usual_fields = "".join(f"(?:{name}: (?:{kind})(?:, )?)?" for name, kind in _RECORD_TYPES.items())
+    are_usual = _has_type(_at(path), f"ARRAY<(?:OBJECT<{usual_fields}>|VOID)>")
+    are_objects = _has_type(_at(path), "ARRAY<OBJECT<(?s:.*)>>")
+    entries = _at(path, "array<struct<date: variant, type: variant, value: variant>>")
+    is_record = " AND ".join(f"{_has_type(f'entry.{name}', kind)} IS NOT FALSE" for name, kind in _RECORD_TYPES.items())
+    return f"({are_usual} OR {are_objects} AND forall({entries}, entry -> {is_record}))"
 
-def _grid_if_ok(path: str) -> str:
-    return _from_json(f"if({_field('stat', _JSON_TEXT, 'string')} = 'OK', {_field(path, _JSON_GRID, _GRID)}, NULL)")
 
+_IS_OK = f"{_at('stat', 'string')} = 'OK'"
 
 # Only the ninth table of a listed-market answer holds quotes, so the shape of the others does not matter.
-_LISTED_GRID = _grid_if_ok("tables[8].data")
-_OTC_GRID = _from_json(_field("aaData", _JSON_GRID, _GRID))
-_FLOW_GRID = _grid_if_ok("data")
+_LISTED_GRID = _json_grid("tables[8].data", _IS_OK)
+_OTC_GRID = _json_grid("aaData")
+_FLOW_GRID = _json_grid("data", _IS_OK)
 _CSV_GRID = f"transform({csv_records('body')}, record -> {csv_cells('record')})"
 
-_RECORD_TYPES = {"date": _JSON_TEXT, "type": _JSON_TEXT, "value": _JSON_NUMBER}
-_IS_RECORD = " AND ".join(f"{_has_type(f'entry.{name}', kind)} IS NOT FALSE" for name, kind in _RECORD_TYPES.items())
 # The (date, type, value) records of a statement answer; null for a refusal or a broken body.
 STATEMENT_RECORDS = _from_json(
-    let(
-        "entries",
-        _field("data", _JSON_OBJECTS, "array<struct<date: variant, type: variant, value: variant>>"),
-        f"""if({_field("status", _JSON_NUMBER, "double")} = 200 AND forall(entries, entry -> {_IS_RECORD}),
-               CAST(entries AS array<struct<date: string, type: string, value: double>>), NULL)""",
-    )
+    "data", _RECORDS, _has_type(_at("status"), _JSON_NUMBER), f"{_at('status', 'double')} = 200", _are_records("data")
 )
 # Statements hold records, not cells: a usable answer has an empty grid, and so none of its rows can be flawed.
 _STATEMENT_GRID = f"if({STATEMENT_RECORDS} IS NOT NULL, CAST(array() AS {_GRID}), NULL)"

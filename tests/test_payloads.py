@@ -72,7 +72,8 @@ def test_json_with_text_left_over_or_cells_of_the_wrong_type_is_unusable_in_ever
         return support.statement_payload(0, "1101", record, status=status)["body"]
 
     sound = [(feed, body("name")) for feed in layouts.DAILY_FEEDS]
-    sound.append((layouts.STATEMENTS, statement("2024-03-31", "EPS", 1)))
+    annotated = json.dumps({"status": 200, "data": [{"date": "2024-03-31", "note": {"type": 1}}, {"value": 1.5}]})
+    sound += [(layouts.STATEMENTS, statement("2024-03-31", "EPS", 1)), (layouts.STATEMENTS, annotated)]
     broken = [(feed, good + rest) for feed, good in sound for rest in (',"x":1', ",0]", "]", ",", "}", f",{good}")]
     broken += [(feed, body(cell)) for feed in layouts.DAILY_FEEDS for cell in (10, {"a": 1}, ["a"], True)]
     records = [(20240331, "EPS", 1), ("2024-03-31", {"a": 1}, 1), ("2024-03-31", "EPS", "1")]

@@ -102,3 +102,12 @@ def test_a_seed_that_lacks_a_column_is_refused(spark, warehouse):
     pq.write_table(rows, BARS.path_in(warehouse.seed_dir.removeprefix("file:")))
     with pytest.raises(MissingColumnError, match="has no column close_price"):
         latest_price(spark, warehouse.seed_dir)
+
+
+def test_a_marker_is_replaced_on_a_file_system_other_than_the_local_one(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.tests.link./data", tmp_path.as_uri())
+    remote = Warehouse(spark, "viewfs://tests/data/warehouse")
+    for code in "ab":
+        remote.overwrite(STOCKS, stocks_of(spark, stock(code)))
+    remote.append(STOCKS, stocks_of(spark, stock("c")))
+    assert values(remote.read(STOCKS), "stock_code") == [("b",), ("c",)]
