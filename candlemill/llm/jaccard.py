@@ -166,7 +166,10 @@ def _across_blocks(members: DataFrame, components: DataFrame, block_shingles: in
 
 def _with_texts(tiles: DataFrame, texts: DataFrame) -> DataFrame:
     """The tiles' rows with their texts, sorted by tile. Texts that are in no tile are not shuffled."""
-    filled = tiles.join(texts.where(maybe_among(F.col("id"), tiles.select("id"))).distinct(), "id")
+    wanted = texts.where(maybe_among(F.col("id"), tiles.select("id")))
+    # Repeated rows fold before the shuffle, and grouping by id alone lets the join use that same shuffle.
+    by_id = wanted.groupBy("id").agg(F.collect_set("text").alias("text"))
+    filled = tiles.join(by_id, "id").withColumn("text", F.explode("text"))
     return filled.repartition(*_TILE).sortWithinPartitions(*_TILE)
 
 
