@@ -133,18 +133,20 @@ FROM (
 NEAR_DUPLICATE_DOCUMENTS_SQL = rf"""
 WITH RECURSIVE words AS (
     SELECT doc_id, coalesce(regexp_extract_all({_ASCII_LOWER}, '[^\x20\x09-\x0D]+'), []) AS w FROM documents),
-sets AS (
-    SELECT doc_id, list_distinct([array_to_string(w[i:i + 4], ' ')
-                                  FOR i IN range(1, greatest(len(w) - 4, least(len(w), 1)) + 1)]) AS shingles
-    FROM words),
-members AS (SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets),
+numbered AS (SELECT doc_id, len(w) AS n, unnest(w) AS word, unnest(range(len(w))) AS place FROM words),
+runs AS (
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER five AS shingle FROM numbered
+    WINDOW five AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+    QUALIFY count(*) OVER five = least(n, 5)),
+members AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM runs),
+sets AS (SELECT doc_id, count(shingle) AS n_shingles FROM words LEFT JOIN runs USING (doc_id) GROUP BY doc_id),
 links AS (
     SELECT a.doc_id, b.doc_id AS other FROM members a JOIN members b USING (shingle)
     GROUP BY a.doc_id, b.doc_id, a.size, b.size HAVING 100 * count(*) >= 75 * (a.size + b.size - count(*))),
 reached AS (
     SELECT doc_id, doc_id AS other FROM sets
     UNION SELECT reached.doc_id, links.other FROM reached JOIN links ON links.doc_id = reached.other)
-SELECT doc_id, len(shingles) AS n_shingles, component_id
+SELECT doc_id, n_shingles, component_id
 FROM sets JOIN (SELECT doc_id, min(other) AS component_id FROM reached GROUP BY doc_id) USING (doc_id)
 """
 

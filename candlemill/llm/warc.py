@@ -103,9 +103,9 @@ def _revisits(rows: DataFrame) -> DataFrame:
 def _with_payload_places(spark: SparkSession, folder: str) -> DataFrame:
     captures = spark.read.schema(f"{CAPTURE}, payload_page long").parquet(f"{folder}/captures")
     own_place = F.when(F.col("record_type") == "response", F.struct("file", "offset", "length"))
-    grouped = with_group_values(
-        captures.fillna({"payload_page": -1}), ["digest", "payload_page"], "offset", F.min(own_place).alias("place")
-    )
+    # Inside a struct, a null id is a key like any other.
+    keyed = captures.withColumn("payload_page", F.struct("digest", "payload_page"))
+    grouped = with_group_values(keyed, ["payload_page"], "offset", F.min(own_place).alias("place"))
     place = F.coalesce(own_place, F.col("place"))
     places = {f"payload_{part}": place[part] for part in ("file", "offset", "length")}
     return grouped.withColumns(places).drop("place", "payload_page")

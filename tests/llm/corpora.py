@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.llm.tables import BYTE_BPE_FILE, MULTILINGUAL_PIECES_FILE
@@ -33,8 +34,8 @@ def edited(rng: random.Random, text: str, edits: int) -> str:
 
 
 def documents(spark: SparkSession, texts: Sequence[str | None], ids: Sequence[int | None] | None = None) -> DataFrame:
-    rows = list(zip(range(len(texts)) if ids is None else ids, texts, strict=True))
-    return spark.createDataFrame(rows, "doc_id long, text string").coalesce(3)
+    ids = pa.array(range(len(texts)) if ids is None else ids, pa.int64())
+    return spark.createDataFrame(pa.table({"doc_id": ids, "text": pa.array(texts, pa.string())})).coalesce(3)
 
 
 def physical_plan(rows: DataFrame) -> str:

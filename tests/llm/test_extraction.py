@@ -119,5 +119,7 @@ def test_the_rules_alone_find_the_articles_of_the_sample_when_no_markup_helps(sp
     for page in spark.read.parquet(f"{sample_dir}/pages.parquet").collect():
         unmarked = re.sub(r'<(/?)(nav|article|footer|div class="ad")>', r"<\1div>", page.html)
         with_markup, without = (Counter(main_text(source)[0].split()) for source in (page.html, unmarked))
-        found, wanted, both = found + without.total(), wanted + with_markup.total(), both + (with_markup & without).total()
+        found += without.total()
+        wanted += with_markup.total()
+        both += (with_markup & without).total()
     assert both >= 0.98 * found and both >= 0.85 * wanted
