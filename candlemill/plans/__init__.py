@@ -1 +1 @@
-"""Batch jobs: each reads a warehouse, applies operators and publishes its tables in one commit."""
+"""Batch jobs: each reads a warehouse, applies operators and writes its tables in steps that can be repeated."""

@@ -68,18 +68,18 @@ class Folder:
             stream.write(json.dumps(content, indent=1).encode())
         finally:
             stream.close()
-        if self._is_local or not self.has(name):
+        if self._is_local:
             self.move(draft, name)
         else:
             self._move_over(draft, name)
 
-    def _move_over(self, name: str, taken_name: str) -> None:
+    def _move_over(self, name: str, new_name: str) -> None:
         """Outside the local disk, only Hadoop's newer interface renames onto an existing file."""
         context, option = (getattr(self._spark._jvm, f"{_HADOOP}.{kind}") for kind in ("FileContext", "Options$Rename"))
         options = self._spark.sparkContext._gateway.new_array(option, 1)
         options[0] = option.OVERWRITE
         files = context.getFileContext(self._files.getUri(), self._files.getConf())
-        files.rename(self._inside(name), self._inside(taken_name), options)
+        files.rename(self._inside(name), self._inside(new_name), options)
 
     def _inside(self, name: str):
         return self._new_path(self._path, name)

@@ -19,6 +19,7 @@ import uuid
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -262,5 +263,9 @@ def _period_folders(table: Table, periods: Iterable[str] | None) -> list[str]:
 @functools.lru_cache(maxsize=256)
 def _check_columns(spark: SparkSession, table: Table, path: str, modified_at: int) -> None:
     """Looking at a file's columns takes a Spark job, so a path is checked again only once it has been modified."""
-    if spark.read.schema(table.schema).parquet(path).inputFiles():
+    try:
         require_columns(path, spark.read.parquet(path).columns, (name for name in table.columns if name not in SOURCE))
+    except AnalysisException as error:
+        has_no_files_yet = error.getCondition() == "UNABLE_TO_INFER_SCHEMA"
+        if not has_no_files_yet:
+            raise

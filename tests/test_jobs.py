@@ -302,7 +302,7 @@ def test_landed_files_hold_the_exact_bodies_and_are_ingested_once(market, tmp_pa
     seed(market, PAYLOADS, late)
     for _ in range(2):
         assert landing.land_files(market, layouts.QUOTE_FEEDS, str(folder)) == 4
-        landing.ingest_quote_files(market, str(folder))
+        support.run_with_stops(lambda: landing.ingest_quote_files(market, str(folder)))
     assert (folder / "feed=TSE_ALL" / f"request_date={WED}" / "20.json").read_bytes() == late[0]["body"].encode()
     assert values(market.read(tables.QUOTE_ROWS), "payload_id", "row_no") == [(1, 1), (2, 1), (2, 2), (2, 3), (20, 1)]
     assert values(market.read(QUARANTINE), "payload_id", "row_no") == [(2, 4), (3, 0), (21, 0)]

@@ -104,6 +104,11 @@ def test_a_seed_that_lacks_a_column_is_refused(spark, warehouse):
         latest_price(spark, warehouse.seed_dir)
 
 
+def test_a_landing_folder_without_files_is_an_empty_table(warehouse):
+    Path(BARS.path_in(warehouse.seed_dir.removeprefix("file:"))).mkdir()
+    assert warehouse.read(BARS).isEmpty()
+
+
 def test_a_marker_is_replaced_on_a_file_system_other_than_the_local_one(spark, tmp_path):
     spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.tests.link./data", tmp_path.as_uri())
     remote = Warehouse(spark, "viewfs://tests/data/warehouse")
