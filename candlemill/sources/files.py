@@ -68,9 +68,8 @@ class Folder:
             stream.write(json.dumps(content, indent=1).encode())
         finally:
             stream.close()
-        if self._is_local:
-            self.move(draft, name)
-        else:
+        may_rename = self._is_local or not self.has(name)
+        if not (may_rename and self._files.rename(self._inside(draft), self._inside(name))):
             self._move_over(draft, name)
 
     def _move_over(self, name: str, new_name: str) -> None:
