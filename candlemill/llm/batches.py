@@ -21,9 +21,20 @@ from candlemill.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 # Working arrays take some tens of times the bytes of their texts, so tasks take texts in slices of this size.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 SLICE_ROWS = 2048
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand tasks a few slices at a time, unless the session has chosen a size.
+
+    By default a batch is up to 64 MB, of which the JVM and the Python worker each hold several copies.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 7 * SLICE_BYTES // 2)
+
 
 def text_or_empty(name: str) -> Column:
     """A text column as tasks expect it: null is empty, and broken UTF-8 becomes replacement characters."""

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from candlemill.llm.batches import prefer_small_batches
+
 # The public vocabularies that the queries use, by their file names in the tokenizer folder.
 BYTE_BPE_FILE = "byte_bpe_50k.json"
 MULTILINGUAL_PIECES_FILE = "byte_bpe_multi_50k.tiktoken"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One of ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embeddings``."""
+    """One of ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embeddings``, read for Python tasks."""
+    prefer_small_batches(spark)
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
