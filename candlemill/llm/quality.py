@@ -8,6 +8,7 @@ to a short vector. The labelled vectors are broadcast, and every document is com
 from __future__ import annotations
 
 import string
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -38,6 +39,8 @@ _TERMS = int(_FAMILY_BOUNDS[-1])
 
 # The cosines of one block of documents, 16 MB.
 _BLOCK_PRODUCTS = 1 << 21
+# The examples are collected compressed, and unpacked this many at a time.
+_FIT_BLOCK_ROWS = 512
 
 
 def fit_quality_model(
@@ -55,7 +58,7 @@ def fit_quality_model(
 
     ``labels`` has the id and a label of 1 for good or 0 for bad. Null labels and labels without a document are
     ignored, and several labels for one id or one text are averaged. A neighbour's vote weighs its cosine to the power
-    of ``sharpness``. ``max_examples`` bounds what is collected, at 4 KB each, and what is broadcast.
+    of ``sharpness``. ``max_examples`` bounds what is collected, about 1 KB each, and what is broadcast.
     """
     texts = docs.select(F.col(id_column).alias("id"), text_or_empty(text_column).alias("text"))
     marks = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("double").alias("label"))
@@ -67,12 +70,17 @@ def fit_quality_model(
     # Ids that repeat with different texts could exceed the bound, so it is applied once more.
     sample = counted.orderBy("order").limit(max_examples).toArrow()
 
-    counts = np.frombuffer(b"".join(sample["terms"].to_pylist()), np.float32).reshape(-1, _TERMS)
-    rarity = 1 + np.log((1 + len(counts)) / (1 + np.count_nonzero(counts, axis=0)))
-    weighted = _weighted(counts, rarity)
-    _, directions = np.linalg.eigh(weighted.T @ weighted)
-    topics = np.ascontiguousarray(directions[:, ::-1][:, : min(dimensions, len(counts))])
-    return QualityModel(rarity, topics, _unit(weighted @ topics), sample["label"].to_numpy(), neighbours, sharpness)
+    def blocks() -> Iterator[np.ndarray]:
+        for start in range(0, len(sample) or 1, _FIT_BLOCK_ROWS):
+            rows = map(zlib.decompress, sample["terms"][start : start + _FIT_BLOCK_ROWS].to_pylist())
+            yield np.frombuffer(b"".join(rows), np.float32).reshape(-1, _TERMS)
+
+    rarity = 1 + np.log((1 + len(sample)) / (1 + sum(np.count_nonzero(counts, axis=0) for counts in blocks())))
+    weighted = (_weighted(counts, rarity) for counts in blocks())
+    _, directions = np.linalg.eigh(sum(block.T @ block for block in weighted))
+    topics = np.ascontiguousarray(directions[:, ::-1][:, : min(dimensions, len(sample))])
+    vectors = np.vstack([_unit(_weighted(counts, rarity) @ topics) for counts in blocks()])
+    return QualityModel(rarity, topics, vectors, sample["label"].to_numpy(), neighbours, sharpness)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text_column: str = "text") -> DataFrame:
@@ -172,5 +180,5 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in (whole[part] for whole in batches for part in slices(whole["text"])):
         counts = term_counts(batch["text"])
-        terms = pa.array([row.tobytes() for row in counts], pa.binary())
+        terms = pa.array([zlib.compress(row, 1) for row in counts], pa.binary())
         yield batch.select(["order", "label"]).append_column("terms", terms).filter(counts.any(axis=1))
