@@ -143,3 +143,9 @@ def byte_view(strings: pa.Array) -> tuple[bytes, np.ndarray]:
 def binary_array(data: bytes | np.ndarray, bounds: np.ndarray) -> pa.Array:
     """The reverse of ``byte_view``, without a copy."""
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(data)])
+
+
+def scaled_matrix(vectors: pa.Array) -> np.ndarray:
+    """Vectors as rows of doubles near length 1. Scaling by a power of two is exact and keeps squares in range."""
+    matrix = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
+    return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])

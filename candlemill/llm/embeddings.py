@@ -5,7 +5,8 @@ more, and two vectors are candidates where one probes the other's own bucket. Bu
 16-byte sign sketches, to learn which vectors have any close companion there, and then with only those vectors.
 
 A crowded bucket is cut into tiles of bounded size. A tile reports a count per vector and a spanning forest, never its
-pairs. Exact counts still take arithmetic that grows with the square of a group of distinct near copies.
+pairs. The members of a tight group of near copies are not compared with each other at all, since ``cores`` proves
+their links from one cosine each. Only a group too loose for that proof costs the square of its size.
 """
 
 from __future__ import annotations
@@ -20,8 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.sql import exprs
-from candlemill.llm.batches import whole_groups
-from candlemill.llm.joins import in_tiles, salt_of, with_group_values
+from candlemill.llm.batches import scaled_matrix, whole_groups
+from candlemill.llm.cores import find_cores
+from candlemill.llm.joins import in_open_tiles, salt_of, with_group_values
 from candlemill.llm.polytope import SKETCH_BITS, PolytopeHasher, calibrated_hasher
 from candlemill.operators.graph import connected_components
 from candlemill.session import materialized, ship_with_tasks
@@ -105,12 +107,15 @@ def _bucket_bits(count: int) -> int:
 def _verified(
     nodes: DataFrame, hashers: Mapping[int, PolytopeHasher], min_cosine: float, block_vectors: int
 ) -> DataFrame:
-    """Rows of a ``node``, the ``links`` that one tile found for it, and the lowest ``other`` node they reach there."""
+    """Rows of a ``node``, its ``links`` in one tile or core, and the lowest ``other`` node that they reach there."""
     entry = "bucket long, node long, is_own boolean, sketch_0 long, sketch_1 long"
     entries = materialized(nodes.select("node", "vector").mapInArrow(functools.partial(_enter, hashers), entry))
-    crowded = entries.groupBy("bucket").count().where(F.col("count") > block_vectors)
-    blocks = F.coalesce(F.ceil(F.col("count") / block_vectors), F.lit(1)).cast("int")
-    tiled = in_tiles(entries.join(materialized(crowded), "bucket", "left"), F.pmod(F.hash("node"), blocks), blocks)
+    crowded = materialized(entries.groupBy("bucket").count().where(F.col("count") > block_vectors))
+    crowds = entries.join(crowded, "bucket")
+    cores = materialized(find_cores(crowds, nodes, min_cosine, block_vectors))
+    one_tile = {"core": F.col("node"), **dict.fromkeys(("block", "low", "high"), F.lit(0))}
+    uncut = entries.join(crowded, "bucket", "left_anti").withColumns(one_tile)
+    tiled = uncut.union(_cut_into_tiles(crowds, cores, block_vectors).select(uncut.columns))
 
     def by_tile(rows: DataFrame) -> DataFrame:
         # A tile costs the square of its rows, so Spark must not merge these partitions by their bytes.
@@ -118,11 +123,29 @@ def _verified(
         return rows.repartition(partitions, *_TILE).sortWithinPartitions(*_TILE, "block")
 
     screen = functools.partial(_screen, _max_differing_bits(min_cosine))
-    candidate = "bucket long, low int, high int, block int, node long, is_own boolean"
-    candidates = by_tile(tiled.drop("count")).mapInArrow(screen, candidate)
+    candidate = "bucket long, low int, high int, block int, node long"
+    candidates = by_tile(tiled).mapInArrow(screen, candidate)
     verify = functools.partial(_verify, hashers, min_cosine)
-    filled = candidates.join(nodes.select("node", "copies", "vector"), "node")
-    return by_tile(filled).mapInArrow(verify, "node long, links long, other long")
+    # Members of one core also meet in buckets that are not crowded, where the screen does not know their core.
+    known = nodes.join(cores, "node", "left").selectExpr("node", "copies", "vector", "coalesce(core, node) AS core")
+    filled = candidates.join(known, "node")
+    between_cores = by_tile(filled).mapInArrow(verify, "node long, links long, other long")
+    return between_cores.unionByName(cores.withColumnRenamed("core", "other"))
+
+
+def _cut_into_tiles(crowds: DataFrame, cores: DataFrame, block_vectors: int) -> DataFrame:
+    """Tiles in which all entries of a crowded bucket meet, except that its largest core does not meet itself."""
+    labelled = crowds.join(cores.select("node", "core"), "node", "left")
+    sizes = labelled.groupBy("bucket", "core").agg(F.count("core").alias("size"))
+    largest = materialized(sizes.groupBy("bucket").agg(F.max(F.struct("size", "core")).alias("largest")))
+    rows = labelled.join(largest, "bucket").withColumn("core", F.coalesce("core", "node"))
+    return in_open_tiles(
+        rows,
+        "node",
+        is_settled=F.col("core").eqNullSafe(F.col("largest.core")),
+        settled_blocks=F.ceil(F.col("largest.size") / block_vectors),
+        loose_blocks=F.ceil((F.col("count") - F.col("largest.size")) / block_vectors),
+    )
 
 
 def _max_differing_bits(min_cosine: float) -> int:
@@ -136,13 +159,7 @@ def _matrices(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     for dimension in np.unique(lengths):
         rows = np.flatnonzero(lengths == dimension)
         for some in np.array_split(rows, min(len(rows), len(rows) * int(dimension) // _HASHED_VALUES + 1)):
-            yield some, _matrix(vectors.take(some))
-
-
-def _matrix(vectors: pa.Array) -> np.ndarray:
-    """Vectors as rows of doubles near length 1. Scaling by a power of two is exact and keeps squares in range."""
-    matrix = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
-    return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
+            yield some, scaled_matrix(vectors.take(some))
 
 
 def _enter(hashers: Mapping[int, PolytopeHasher], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,33 +184,34 @@ def _sides(batch: pa.RecordBatch, tiles: list[slice]) -> Iterator[tuple[slice, s
 
 
 def _screen(max_bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keep the entries whose sketch is close to another in their tile, if it is the own bucket of one of the two."""
+    """Keep the entries whose sketch is close to one of another core, if this is the own bucket of one of the two."""
     for batch, tiles in whole_groups(batches, *_TILE):
         halves = batch["sketch_0"].to_numpy().view(np.uint64), batch["sketch_1"].to_numpy().view(np.uint64)
         is_own, keep = batch["is_own"].to_numpy(zero_copy_only=False), np.zeros(batch.num_rows, bool)
+        cores = batch["core"].to_numpy()
         for sides in _sides(batch, tiles):
             for hosts, guests in [sides] if sides[0] == sides[1] else [sides, sides[::-1]]:
                 owners = hosts.start + np.flatnonzero(is_own[hosts])
                 close = sum(np.bitwise_count(half[owners, None] ^ half[guests]) for half in halves) <= max_bits
-                if hosts == guests:
-                    close[np.arange(len(owners)), owners - guests.start] = False
+                close &= cores[owners, None] != cores[guests]
                 keep[owners] |= close.any(axis=1)
                 keep[guests] |= close.any(axis=0)
-        yield batch.select([*_TILE, "block", "node", "is_own"]).filter(keep)
+        yield batch.select([*_TILE, "block", "node"]).filter(keep)
 
 
 def _verify(
     hashers: Mapping[int, PolytopeHasher], min_cosine: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch, tiles in whole_groups(batches, *_TILE):
-        nodes, copies, buckets = (batch[name].to_numpy() for name in ("node", "copies", "bucket"))
+        nodes, cores, copies, buckets = (batch[name].to_numpy() for name in ("node", "core", "copies", "bucket"))
         keys: dict[int, np.ndarray] = {}
         for rows, matrix in _matrices(batch["vector"]):
             keys.update(zip(rows.tolist(), hashers[matrix.shape[1]].buckets(matrix)))
         links, lowest = np.zeros(len(nodes), np.int64), nodes.copy()
         for left, right in _sides(batch, tiles):
             rows = slice(left.start, right.stop)
-            ones, others = _close_pairs(_matrix(batch["vector"][rows]), left.stop - left.start, min_cosine)
+            matrix = scaled_matrix(batch["vector"][rows])
+            ones, others = _close_pairs(matrix, cores[rows], left.stop - left.start, min_cosine)
             if len(ones):
                 own_keys = np.array([keys[row] for row in range(rows.start, rows.stop)])
                 ones, others = _first_met_in(buckets[rows.start], own_keys, ones, others)
@@ -203,11 +221,14 @@ def _verify(
         yield pa.record_batch({"node": nodes, "links": links, "other": lowest}).filter(links > 0)
 
 
-def _close_pairs(matrix: np.ndarray, left_rows: int, min_cosine: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of one of the first ``left_rows`` and one of the rest or, if there is no rest, a later one."""
+def _close_pairs(
+    matrix: np.ndarray, cores: np.ndarray, left_rows: int, min_cosine: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs across cores, of one of the first ``left_rows`` and one of the rest or, without a rest, a later one."""
     offset = left_rows % len(matrix)
     norms = np.sqrt(np.square(matrix).sum(axis=1))
     close = matrix[:left_rows] @ matrix[offset:].T / np.outer(norms[:left_rows], norms[offset:]) >= min_cosine
+    close &= cores[:left_rows, None] != cores[offset:]
     ones, others = np.nonzero(close if offset else np.triu(close, 1))
     return ones, others + offset
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from candlemill.llm.batches import slices, text_or_empty, whole_groups
 from candlemill.llm.count_tree import CountVectorTree
 from candlemill.llm.jaccard_cells import Similarity, count_shingles, deal
-from candlemill.llm.joins import in_tiles, maybe_among, with_group_values, without_ids
+from candlemill.llm.joins import in_open_tiles, in_tiles, maybe_among, with_group_values, without_ids
 from candlemill.llm.shingles import shingle_sets
 from candlemill.operators.graph import connected_components
 from candlemill.session import materialized, ship_with_tasks
@@ -153,13 +153,12 @@ def _across_blocks(members: DataFrame, components: DataFrame, block_shingles: in
     weighed = materialized(with_group_values(labelled, ["cell", "label"], "id", F.sum(_weight()).alias("together")))
     largest = F.max(F.struct("together", "label")).alias("largest")
     cells = with_group_values(weighed, ["cell"], "id", largest, F.sum(_weight()).alias("total"))
-    loose_blocks = F.ceil((F.col("total") - F.col("largest.together")) / block_shingles).cast("int")
-    settled_blocks = F.ceil(F.col("largest.together") / block_shingles).cast("int")
-    is_loose = F.col("label") != F.col("largest.label")
-    tiles = in_tiles(
-        cells.where(loose_blocks > 0),
-        block=F.when(is_loose, _block_among(loose_blocks)).otherwise(loose_blocks + _block_among(settled_blocks)),
-        partner_blocks=F.when(is_loose, loose_blocks + settled_blocks).otherwise(loose_blocks),
+    tiles = in_open_tiles(
+        cells,
+        "id",
+        is_settled=F.col("label") == F.col("largest.label"),
+        settled_blocks=F.ceil(F.col("largest.together") / block_shingles),
+        loose_blocks=F.ceil((F.col("total") - F.col("largest.together")) / block_shingles),
     )
     return tiles.select("id", "label", "cell", "low", "high")
 

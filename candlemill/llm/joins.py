@@ -63,3 +63,18 @@ def in_tiles(rows: DataFrame, block: Column, partner_blocks: Column) -> DataFram
     paired = rows.withColumn("block", block).withColumn("partner", F.explode(F.sequence(F.lit(0), partner_blocks - 1)))
     tile = {"low": F.least("block", "partner"), "high": F.greatest("block", "partner")}
     return paired.withColumns(tile).drop("partner")
+
+
+def in_open_tiles(
+    rows: DataFrame, spread_by: str, is_settled: Column, settled_blocks: Column, loose_blocks: Column
+) -> DataFrame:
+    """Tiles in which a group's loose rows meet all of its rows, while its settled rows never meet each other.
+
+    With few loose rows the tiles grow only in proportion to the group, and without any there are none.
+    """
+    settled, loose, spread = settled_blocks.cast("int"), loose_blocks.cast("int"), F.hash(spread_by)
+    return in_tiles(
+        rows.where(loose > 0),
+        block=F.when(is_settled, loose + F.pmod(spread, settled)).otherwise(F.pmod(spread, loose)),
+        partner_blocks=F.when(is_settled, loose).otherwise(loose + settled),
+    )

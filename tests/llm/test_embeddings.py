@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from candlemill.llm import queries
+from candlemill.llm import embeddings, queries
 from candlemill.llm.embeddings import near_duplicate_vectors
 from candlemill.llm.polytope import calibrated_hasher, hadamard
 from tests.llm.corpora import components
@@ -59,6 +59,36 @@ def test_groups_of_exact_and_near_copies_equal_brute_force(spark, dimension, blo
     assert sorted(map(tuple, result.collect())) == brute_force(vectors)
 
 
+def test_tight_groups_and_their_fringes_equal_brute_force(spark):
+    rng = np.random.default_rng(2)
+    centres = unit(rng.standard_normal((2, 4)))
+    centres = np.vstack([centres, turned(rng, centres[:1], 0.9)])
+    # In four dimensions, vectors just outside half the linking angle often lie on opposite sides and do not link.
+    half = math.sqrt(0.95)
+    rings = [(0.999, 100), (half + 1e-3, 40), (half - 3e-3, 40), (0.91, 10)]
+    vectors = np.vstack([turned(rng, np.repeat(centres, count, axis=0), cosine) for cosine, count in rings])
+    vectors = rng.permutation(np.vstack([vectors, vectors[::7]]))
+    rows = table(spark, list(enumerate(vectors.tolist())))
+    result = near_duplicate_vectors(rows, recall=1 - 1e-7, block_vectors=64)
+    assert sorted(map(tuple, result.collect())) == brute_force(vectors)
+
+
+def test_a_third_of_the_rows_as_near_copies_are_not_compared_pair_by_pair(spark, monkeypatch):
+    rng, cut_into_tiles, tiles_per_entry = np.random.default_rng(3), embeddings._cut_into_tiles, []
+
+    def counting(crowds, *arguments):
+        tiles = cut_into_tiles(crowds, *arguments)
+        tiles_per_entry.append(tiles.count() / crowds.count())
+        return tiles
+
+    monkeypatch.setattr(embeddings, "_cut_into_tiles", counting)
+    lone = unit(rng.standard_normal((10_000, 64)))
+    vectors = np.vstack([turned(rng, lone[[0] * 5000], 0.99), lone[1:]])
+    result = near_duplicate_vectors(table(spark, list(enumerate(vectors.tolist()))))
+    assert result.where("n_links > 0").groupBy("component_id", "n_links").count().collect() == [(0, 4999, 5000)]
+    assert tiles_per_entry[0] < 2
+
+
 def test_recall_at_the_threshold_and_no_link_below_it(spark):
     rng = np.random.default_rng(1)
     first = unit(rng.standard_normal((3000, 100)))
