@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import functools
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -21,7 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlemill.llm.batches import annotate, broadcast, byte_view, owners, ranges, slices, text_or_empty
+from candlemill.llm.batches import annotate, broadcast, byte_view, owners, slices, text_or_empty
 from candlemill.llm.words import WordSplitter
 from candlemill.session import materialized, ship_with_tasks
 
@@ -36,9 +37,9 @@ _split_words = WordSplitter(rb"[^A-Za-z\x80-\xFF]", lower_ascii=True)
 
 # The share of each language's probability that is spread evenly, so that no text is impossible.
 _SMOOTHING = 0.01
-# Longer words are scored in stretches of this many bytes. With each byte's probability scaled up by the factor
-# below, the sums then stay well inside the range of a double and need no logarithms.
-_STRETCH_BYTES = 64
+# With each byte's probability scaled up by the factor below, sums over this many bytes stay well inside the range of
+# a double. Only longer stretches need logarithms, which are much slower.
+_SHORT_BYTES = 64
 _SCALE_PER_BYTE = 1000.0
 
 
@@ -119,14 +120,22 @@ class PieceTrie:
                 node = edges.setdefault(node << 8 | byte, len(edges) + 1)
             ends.append(node)
         self.size = len(pieces)
-        self.scales = _SCALE_PER_BYTE ** np.minimum([len(piece) for piece in pieces], _STRETCH_BYTES)
+        self.scales = _SCALE_PER_BYTE ** np.minimum([len(piece) for piece in pieces], _SHORT_BYTES)
         self.edges = pd.Index(list(edges), np.int64)
         self.piece_at = np.full(len(edges) + 1, -1, np.int32)
         self.piece_at[ends] = np.arange(len(pieces))
 
-    def children(self, nodes: np.ndarray, next_bytes: np.ndarray) -> np.ndarray:
-        """The node that each byte leads to, or 0 if no piece goes on that way."""
-        return self.edges.get_indexer(nodes << 8 | next_bytes) + 1
+    def occurrences(self, data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, int, np.ndarray]]:
+        """All pieces inside the ranges of ``data``, as groups of (starts, length, pieces) by rising length."""
+        is_bound = np.zeros(len(data) + 1, bool)
+        is_bound[bounds] = True
+        starts, nodes, length = np.arange(len(data)), np.zeros(len(data), np.int64), 0
+        while len(starts):
+            nodes, length = self.edges.get_indexer(nodes << 8 | data[starts + length]) + 1, length + 1
+            found = self.piece_at[nodes]
+            yield starts[found >= 0], length, found[found >= 0]
+            going = (nodes > 0) & ~is_bound[starts + length]
+            starts, nodes = starts[going], nodes[going]
 
 
 @functools.cache
@@ -140,60 +149,90 @@ def load_pieces(vocabulary_path: str) -> PieceTrie:
 class Lattice:
     """Every way to spell some words in pieces. Words are put in lower case and start with a blank, as pieces do.
 
-    Each stretch has a node before each byte and one at its end. An arc is a piece between two nodes.
+    A word falls into stretches at the gaps between bytes that no piece spans. Every segmentation breaks there, so the
+    word's sum is exactly the product of its stretches' sums. Each stretch has a node before each byte and one at its
+    end, and an arc is a piece between two nodes.
     """
 
     def __init__(self, words: pa.Array, pieces: PieceTrie) -> None:
         raw, bounds = byte_view(pc.utf8_lower(words.cast(pa.large_string())))
-        data, word_bytes = np.insert(np.frombuffer(raw, np.uint8), bounds[:-1], 0x20), np.diff(bounds) + 1
-        stretches = -(-word_bytes // _STRETCH_BYTES)
+        data, bounds = np.insert(np.frombuffer(raw, np.uint8), bounds[:-1], 0x20), bounds + np.arange(len(bounds))
+        occurrences, places = list(pieces.occurrences(data, bounds)), np.arange(len(data))
+        reach = places + 1
+        for starts, length, _ in occurrences:
+            reach[starts] = starts + length
+        gaps = np.append(0, np.flatnonzero(np.maximum.accumulate(reach) == places + 1) + 1)
+
         self.pieces, self.word_count = pieces, len(words)
-        self.word = np.repeat(np.arange(len(words)), stretches)
-        before = ranges(np.zeros_like(stretches), stretches) * _STRETCH_BYTES
-        self.lengths = np.minimum(word_bytes[self.word] - before, _STRETCH_BYTES)
+        self.word, self.lengths = owners(bounds)[gaps[:-1]], np.diff(gaps)
+        self.is_short = self.lengths <= _SHORT_BYTES
         self.last = np.cumsum(self.lengths + 1) - 1
         self.first = self.last - self.lengths
-        next_byte = np.insert(data, np.cumsum(self.lengths), 0)
-        is_last = np.zeros(len(next_byte), bool)
-        is_last[self.last] = True
-        self.node_count = len(next_byte)
-
-        # Groups of (source nodes, length, pieces), ordered so that all arcs into a node precede those out of it.
-        self.arcs: list[tuple[np.ndarray, int, np.ndarray]] = []
-        for offset in range(self.lengths.max(initial=0)):
-            sources = self.first[self.lengths > offset] + offset
-            nodes, length = np.zeros(len(sources), np.int64), 0
-            while len(sources):
-                nodes, length = pieces.children(nodes, next_byte[sources + length]), length + 1
-                found = pieces.piece_at[nodes]
-                self.arcs.append((sources[found >= 0], length, found[found >= 0]))
-                going = (nodes > 0) & ~is_last[sources + length]
-                sources, nodes = sources[going], nodes[going]
+        self.node_count = len(data) + len(self.lengths)
+
+        # Groups of (source nodes, length, pieces) by offset in the stretch. The last entry takes all long stretches.
+        by_offset: list[list[tuple[np.ndarray, int, np.ndarray]]] = [[] for _ in range(_SHORT_BYTES + 1)]
+        stretch = owners(gaps)
+        offsets = np.where(self.is_short[stretch], places - gaps[stretch], _SHORT_BYTES).astype(np.uint8)
+        for starts, length, found in occurrences:
+            sources, order = starts + stretch[starts], np.argsort(offsets[starts], kind="stable")
+            for groups, some in zip(by_offset, np.split(order, np.cumsum(np.bincount(offsets[starts])))):
+                if len(some):
+                    groups.append((sources[some], length, found[some]))
+        # In both lists, all arcs into a node precede those out of it.
+        self.arcs = [group for groups in by_offset[:-1] for group in groups]
+        single_arcs = (np.stack([sources, sources + length, found]) for sources, length, found in by_offset[-1])
+        long_arcs = np.hstack([np.empty((3, 0), np.int32), *single_arcs], dtype=np.int32)
+        self.long_arcs = long_arcs[:, np.argsort(long_arcs[0], kind="stable")]
 
     def log_likelihoods(self, probabilities: np.ndarray) -> np.ndarray:
         """Per word, the logarithm of its probability summed over all segmentations."""
-        totals = self._forward(probabilities * self.pieces.scales)[self.last]
-        return np.bincount(self.word, np.log(totals) - self.lengths * np.log(_SCALE_PER_BYTE), self.word_count)
+        sources, targets, pieces = self.long_arcs
+        totals = self._log_sums(self.first, sources, targets, np.log(probabilities[pieces], dtype=float))[self.last]
+        scaled = self._forward(probabilities * self.pieces.scales)[self.last[self.is_short]]
+        totals[self.is_short] = np.log(scaled) - self.lengths[self.is_short] * np.log(_SCALE_PER_BYTE)
+        return np.bincount(self.word, totals, self.word_count)
 
     def expected_uses(self, probabilities: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
         """How often each piece is used when every segmentation counts by its probability."""
-        weights = probabilities * self.pieces.scales
+        weights, ends = probabilities * self.pieces.scales, self.last[self.is_short]
         forward, backward = self._forward(weights), np.zeros(self.node_count)
-        backward[self.last] = word_counts[self.word] / forward[self.last]
+        backward[ends] = word_counts[self.word[self.is_short]] / forward[ends]
         uses = np.zeros(self.pieces.size)
         for sources, length, pieces in reversed(self.arcs):
             onward = weights[pieces] * backward[sources + length]
             backward[sources] += onward
             np.add.at(uses, pieces, forward[sources] * onward)
-        return uses
+        return uses + self._uses_in_long_stretches(probabilities, word_counts)
+
+    def _uses_in_long_stretches(self, probabilities: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
+        sources, targets, pieces = self.long_arcs
+        log_weights, stretch = np.log(probabilities[pieces], dtype=float), np.searchsorted(self.last, sources)
+        forward = self._log_sums(self.first, sources, targets, log_weights)
+        backward = self._log_sums(self.last, targets[::-1], sources[::-1], log_weights[::-1])
+        shares = np.exp(forward[sources] + log_weights + backward[targets] - forward[self.last[stretch]])
+        return np.bincount(pieces, shares * word_counts[self.word[stretch]], self.pieces.size)
 
     def _forward(self, weights: np.ndarray) -> np.ndarray:
+        """Per node of the short stretches, the sum over all paths to it. All stretches advance together."""
         forward = np.zeros(self.node_count)
         forward[self.first] = 1
         for sources, length, pieces in self.arcs:
             forward[length:][sources] += forward[sources] * weights.take(pieces)
         return forward
 
+    def _log_sums(
+        self, origins: np.ndarray, sources: np.ndarray, targets: np.ndarray, log_weights: np.ndarray
+    ) -> np.ndarray:
+        """The same for long stretches, in logarithms and arc by arc."""
+        log_sums = np.full(self.node_count, -np.inf)
+        log_sums[origins] = 0
+        sums = memoryview(log_sums)
+        for source, target, log_weight in zip(*map(memoryview, (sources, targets, log_weights))):
+            old, new = sums[target], sums[source] + log_weight
+            sums[target] = (old if old > new else new) + math.log1p(math.exp(-abs(old - new)))
+        return log_sums
+
 
 @dataclass(frozen=True)
 class LanguageModel:

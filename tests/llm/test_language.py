@@ -36,7 +36,9 @@ def model(spark):
     return language.fit_language_model(labelled(spark, rows), PIECES, texts_per_language=20)
 
 
-def test_likelihoods_and_expected_uses_equal_brute_force():
+@pytest.mark.parametrize("short_bytes", [64, 3, 0])
+def test_likelihoods_and_expected_uses_equal_brute_force(monkeypatch, short_bytes):
+    monkeypatch.setattr(language, "_SHORT_BYTES", short_bytes)
     probabilities = np.random.default_rng(0).dirichlet(np.ones(len(SMALL_VOCABULARY)))
     lattice = language.Lattice(pa.array(WORDS), language.PieceTrie(SMALL_VOCABULARY))
     counts, totals, uses = np.arange(1, len(WORDS) + 1), [], np.zeros(len(probabilities))
@@ -49,6 +51,20 @@ def test_likelihoods_and_expected_uses_equal_brute_force():
     assert lattice.expected_uses(probabilities, counts) == pytest.approx(uses)
 
 
+@pytest.mark.parametrize("word", ["b" * 64, "b" * 65, "ab" * 4000, "abbaabbbbba" * 700], ids=len)
+def test_no_segmentation_of_a_long_word_is_lost(word):
+    spelled, ways = b" " + word.encode(), [1]
+    for end in range(1, len(spelled) + 1):
+        ways.append(sum(ways[end - len(piece)] for piece in SMALL_VOCABULARY if spelled.endswith(piece, 0, end)))
+    # With these weights all segmentations are equally likely, so their sum tells how many were counted.
+    weights = np.array([0.01 ** len(piece) for piece in SMALL_VOCABULARY])
+    lattice = language.Lattice(pa.array([word]), language.PieceTrie(SMALL_VOCABULARY))
+    expected = math.log(ways[-1]) + len(spelled) * math.log(0.01)
+    assert lattice.log_likelihoods(weights) == pytest.approx([expected], abs=1e-6)
+    uses = lattice.expected_uses(weights, np.array([2]))
+    assert uses @ list(map(len, SMALL_VOCABULARY)) == pytest.approx(2 * len(spelled))
+
+
 def test_new_texts_get_their_language_from_all_of_their_words(spark, model):
     rng = random.Random(7)
     texts = [prose(rng, 3, "aa"), prose(rng, 3, "bb").upper(), prose(rng, 5000, "aa") + " " + prose(rng, 200_000, "bb")]
@@ -67,6 +83,11 @@ def test_odd_rows_and_clashing_columns(spark, model):
     assert rows[-1].lang_pred == "aa" and "Exchange" not in physical_plan(result)
 
 
+def test_a_batch_without_any_word(model):
+    names, scores = model.predict(pa.array(["", "12"]))
+    assert (names.tolist(), scores.tolist()) == (["und", "und"], [0, 0])
+
+
 def test_the_filter_keeps_rows_as_they_are(spark, model):
     docs = documents(spark, ["kari tomu", "kari tomu", "schung keitber", "42", None]).withColumn("score", F.lit("mine"))
     assert language.keep_languages(docs, model).collect() == docs.collect()[:3]
