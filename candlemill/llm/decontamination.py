@@ -8,19 +8,16 @@ from __future__ import annotations
 
 import functools
 import math
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.llm.batches import annotate, bounds_of, broadcast, byte_view, text_or_empty
-from candlemill.llm.words import Words, WordSplitter
+from candlemill.llm.suffix_automaton import build_automata, split_words
+from candlemill.llm.words import Words
 from candlemill.session import materialized, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -28,11 +25,9 @@ ship_with_tasks(__name__)
 WINDOW_WORDS = 13
 COVERAGE_PERCENT = 5
 LONG_SPAN_WORDS = 50
-# Benchmark text per automaton. An automaton takes about a hundred times the bytes of its text in every task.
+# Benchmark text per automaton, and the automata that a task holds at once. They take about 200 MB together.
 AUTOMATON_TEXT_BYTES = 2 << 20
-
-# Words are runs of ASCII letters, digits and any other script, with A-Z in lower case.
-_split_words = WordSplitter(rb"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]", lower_ascii=True)
+AUTOMATA_PER_PASS = 8
 
 _SPANS = "array<struct<first_word: long, end_word: long, start: long, end: long>>"
 _FINDINGS = f"n_words long, n_hit long, longest_match long, item_ids array<string>, spans {_SPANS}"
@@ -45,6 +40,7 @@ def find_contamination(
     coverage_percent: float = COVERAGE_PERCENT,
     text_column: str = "text",
     automaton_text_bytes: int = AUTOMATON_TEXT_BYTES,
+    automata_per_pass: int = AUTOMATA_PER_PASS,
 ) -> DataFrame:
     """Add to every document what it shares with a ``benchmark`` of ``item_id`` and ``text``.
 
@@ -59,23 +55,23 @@ def find_contamination(
     Null and empty texts have no words, on either side. An item with a null id hits words but is not listed, and
     items that share an id are listed once. Each row gets its own result, repeated or not.
 
-    A benchmark of more than ``automaton_text_bytes`` is dealt into several automata of about that size. The documents
-    then pass through one after the other, with the same result.
+    The benchmark is dealt into automata of about ``automaton_text_bytes``, which tasks build side by side. The
+    documents are read once for every ``automata_per_pass`` of them. These two size the tasks and never change a result.
     """
-    if window < 1:
-        raise ValueError("window must be at least 1")
+    if min(window, automaton_text_bytes, automata_per_pass) < 1:
+        raise ValueError("window, automaton_text_bytes and automata_per_pass must be at least 1")
     items = benchmark.select(F.col("item_id").cast("string"), text_or_empty("text").alias("text")).distinct()
     item_bytes = F.octet_length(F.concat_ws(" ", "item_id", "text"))
-    passes = max(1, math.ceil((items.agg(F.sum(item_bytes)).first()[0] or 0) / automaton_text_bytes))
+    parts = max(1, math.ceil((items.agg(F.sum(item_bytes)).first()[0] or 0) / automaton_text_bytes))
+    items = items.withColumn("part", F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)))
 
     found, text = docs, text_or_empty(text_column)
     earlier = [F.lit(0).cast("long"), F.array().cast("array<string>"), F.array().cast(_SPANS)]
-    for number in range(passes):
-        share = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number).toArrow()
-        automaton = ItemAutomaton(share["item_id"].to_pylist(), share["text"].combine_chunks(), window)
-        scan = functools.partial(_scan, broadcast(docs.sparkSession, automaton))
-        # Storing the rows between passes keeps a task from holding several automata at once.
-        found = annotate(materialized(found) if number else found, [text, *earlier], scan, _FINDINGS)
+    for first in range(0, parts, automata_per_pass):
+        automata = build_automata(items.where(F.col("part").between(first, first + automata_per_pass - 1)), window)
+        scan = functools.partial(_scan, broadcast(docs.sparkSession, automata))
+        # Storing the rows between passes keeps a task from holding the automata of several passes at once.
+        found = annotate(materialized(found) if first else found, [text, *earlier], scan, _FINDINGS)
         earlier = [F.col("longest_match"), F.col("item_ids"), F.col("spans")]
     covered = 100 * F.col("n_hit") >= coverage_percent * F.col("n_words")
     return found.withColumn("contaminated", (F.col("n_hit") > 0) & covered)
@@ -89,6 +85,7 @@ def decontaminate(
     long_span_words: int = LONG_SPAN_WORDS,
     text_column: str = "text",
     length_column: str | None = None,
+    automata_per_pass: int = AUTOMATA_PER_PASS,
 ) -> DataFrame:
     """The documents without benchmark text, in their own columns.
 
@@ -97,7 +94,8 @@ def decontaminate(
     texts included, stay exactly as they are.
     """
     wrapped = docs.select(F.struct("*").alias("row"), F.col(text_column).alias("text"))
-    kept = find_contamination(wrapped, benchmark, window, coverage_percent).where(~F.col("contaminated"))
+    found = find_contamination(wrapped, benchmark, window, coverage_percent, automata_per_pass=automata_per_pass)
+    kept = found.where(~F.col("contaminated"))
     cuts = F.filter("spans", lambda span: span["end_word"] - span["first_word"] > long_span_words)
     text = _around(F.col("text"), F.col("cuts"))
     shortened = F.col("row").withField(text_column, text)
@@ -113,119 +111,22 @@ def _around(text: Column, cuts: Column) -> Column:
     return F.array_join(F.zip_with(starts, ends, lambda start, end: F.substring(text, start + 1, end - start)), "\n")
 
 
-class ItemAutomaton:
-    """The suffix automaton of several items over word numbers, with each window marked on its state."""
-
-    def __init__(self, item_ids: list[str | None], texts: pa.Array, window: int) -> None:
-        words = _split_words(texts)
-        items = [codes.tolist() for codes in np.split(words.codes, words.bounds[1:])[:-1]]
-        self.moves: list[dict[int, int]] = [{}]
-        self.links = [-1]
-        self.lengths = [0]
-        for item in items:
-            functools.reduce(self._extend, item, 0)
-
-        # Per state, the windows that it stands for: their length, and the items that have them.
-        self.windows: defaultdict[int, dict[int, set]] = defaultdict(dict)
-        for item_id, item in zip(item_ids, items, strict=True):
-            size = min(window, len(item))
-            for state, matched in self._walk(item, at_most=size):
-                if matched == size:
-                    self.windows[state].setdefault(size, set()).add(item_id)
-        # Per state, the nearest state with windows on its chain of suffixes, itself included.
-        self.nearest_marked = [0] * len(self.links)
-        for state in sorted(range(1, len(self.links)), key=self.lengths.__getitem__):
-            self.nearest_marked[state] = state if state in self.windows else self.nearest_marked[self.links[state]]
-
-        self.vocabulary = words.distinct
-        self.neighbours = pd.Index(_pairs(words.codes)).unique()
-        item_sizes = np.diff(words.bounds)
-        # Per word, the shortest window that has it. The extra last entry serves unknown words, which are -1.
-        self.shortest_window = np.full(len(words.distinct) + 1, np.iinfo(np.int64).max)
-        np.minimum.at(self.shortest_window, words.codes, np.repeat(np.minimum(item_sizes, window), item_sizes))
-
-    def matches(self, words: Words) -> Iterator[tuple[int, int, int, set]]:
-        """Each occurrence of a window: its first word, its end, the longest match that ends there, and its items."""
-        codes = pc.index_in(words.distinct, self.vocabulary).fill_null(-1).to_numpy()[words.codes]
-        for start, stop in self._promising_runs(codes, words.bounds):
-            for end, (state, matched) in enumerate(self._walk(codes[start:stop].tolist()), start + 1):
-                while state := self.nearest_marked[state]:
-                    for size, item_ids in self.windows[state].items():
-                        if size <= matched:
-                            yield end - size, end, matched, item_ids
-                    state = self.links[state]
-
-    def _promising_runs(self, codes: np.ndarray, text_bounds: np.ndarray) -> Iterable[tuple[int, int]]:
-        """The runs long enough to hold a window. Between words that no item has side by side, matching starts anew."""
-        restarts = np.ones(len(codes) + 1, bool)
-        restarts[1:-1] = self.neighbours.get_indexer(_pairs(codes)) < 0
-        restarts[text_bounds] = True
-        edges = np.flatnonzero(restarts)
-        promising = np.diff(edges) >= np.minimum.reduceat(self.shortest_window[codes], edges[:-1])
-        return zip(edges[:-1][promising].tolist(), edges[1:][promising].tolist())
-
-    def _walk(self, words: list[int], at_most: float = math.inf) -> Iterator[tuple[int, int]]:
-        """After each known word, the state and length of the longest match of ``at_most`` words that ends with it."""
-        state = matched = 0
-        for word in words:
-            while word not in self.moves[state]:
-                state = self.links[state]
-                matched = self.lengths[state]
-            state, matched = self.moves[state][word], min(matched + 1, at_most)
-            if self.lengths[self.links[state]] >= matched:
-                state = self.links[state]
-            yield state, matched
-
-    def _extend(self, last: int, word: int) -> int:
-        """Append a word to the item prefix that state ``last`` stands for, and return the longer prefix's state."""
-        if word in self.moves[last]:
-            return self._exact_target(last, word)
-        new = self._add_state(self.lengths[last] + 1, 0, {})
-        while last >= 0 and word not in self.moves[last]:
-            self.moves[last][word] = new
-            last = self.links[last]
-        if last >= 0:
-            self.links[new] = self._exact_target(last, word)
-        return new
-
-    def _exact_target(self, state: int, word: int) -> int:
-        """The target of a move, split off first if it also stands for longer runs than the move makes."""
-        target = self.moves[state][word]
-        if self.lengths[target] == self.lengths[state] + 1:
-            return target
-        split = self._add_state(self.lengths[state] + 1, self.links[target], dict(self.moves[target]))
-        self.links[target] = split
-        while state >= 0 and self.moves[state].get(word) == target:
-            self.moves[state][word] = split
-            state = self.links[state]
-        return split
-
-    def _add_state(self, length: int, link: int, moves: dict[int, int]) -> int:
-        self.lengths.append(length)
-        self.links.append(link)
-        self.moves.append(moves)
-        return len(self.moves) - 1
-
-
-def _pairs(codes: np.ndarray) -> np.ndarray:
-    return codes[:-1].astype(np.int64) << 32 | codes[1:]
-
-
-def _scan(automaton: Broadcast, texts: pa.Array, longest: pa.Array, item_ids: pa.Array, spans: pa.Array) -> tuple:
-    """The findings for some texts, added to those of earlier automata."""
-    words = _split_words(texts)
+def _scan(automata: Broadcast, texts: pa.Array, longest: pa.Array, item_ids: pa.Array, spans: pa.Array) -> tuple:
+    """The findings for some texts, added to those of earlier passes."""
+    words = split_words(texts)
     longest, item_ids = longest.to_pylist(), [set(ids) for ids in item_ids.to_pylist()]
     hit = np.zeros(len(words.codes), bool)
     for offset, earlier in zip(words.bounds, spans.to_pylist()):
         for span in earlier:
             hit[offset + span["first_word"] : offset + span["end_word"]] = True
-    row = 0
-    for first, end, matched, items in automaton.value.matches(words):
-        while words.bounds[row + 1] < end:
-            row += 1
-        hit[first:end] = True
-        longest[row] = max(longest[row], matched)
-        item_ids[row] |= items
+    for automaton in automata.value:
+        row = 0
+        for first, end, matched, items in automaton.matches(words):
+            while words.bounds[row + 1] < end:
+                row += 1
+            hit[first:end] = True
+            longest[row] = max(longest[row], matched)
+            item_ids[row].update(items)
     n_hit = np.diff(bounds_of(hit)[words.bounds])
     listed = [sorted(ids - {None}) for ids in item_ids]
     return np.diff(words.bounds), n_hit, longest, listed, _spans(texts, words, hit, np.flatnonzero(n_hit))

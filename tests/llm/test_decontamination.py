@@ -33,7 +33,7 @@ def brute_force(text: str | None, items: list[tuple], window: int) -> tuple:
     return len(words), len(hit), sorted(map(str, found - {None})), bool(hit) and 20 * len(hit) >= len(words)
 
 
-@pytest.mark.parametrize("window, automaton_bytes", [(1, 10_000), (4, 10_000), (6, 100), (13, 10_000)])
+@pytest.mark.parametrize("window, automaton_bytes", [(1, 10_000), (4, 10_000), (5, 30), (6, 100), (13, 10_000)])
 def test_findings_equal_brute_force_on_heavily_overlapping_items(spark, window, automaton_bytes):
     rng = random.Random(window)
 
@@ -78,6 +78,20 @@ def test_contaminated_documents_go_and_long_spans_are_cut(spark):
     assert [tuple(row) for row in clean.collect()] == [(*row, "mine", 1) for row in expected]
 
 
+def test_several_automata_share_one_pass_over_the_documents(spark):
+    rng = random.Random(8)
+    items = [(number, prose(rng, 20)) for number in range(40)]
+    docs = documents(spark, [" and ".join(text for _, text in items), "clean"])
+    found = find_contamination(docs, benchmark(spark, items), automaton_text_bytes=1000)
+    assert [(row.n_hit, row.longest_match, len(row.item_ids)) for row in found.collect()] == [(800, 20, 40), (0, 0, 0)]
+    assert found.inputFiles() == [] and physical_plan(found).count("ArrowEvalPython") == 1
+
+
+def test_a_benchmark_without_words_hits_nothing(spark):
+    found = find_contamination(documents(spark, ["one two", ""]), benchmark(spark, [(None, None), (1, "...")]))
+    assert [(row.n_words, row.n_hit) for row in found.collect()] == [(2, 0), (0, 0)]
+
+
 def test_empty_tables(spark):
     docs, items = documents(spark, ["one two", None]), benchmark(spark, [(1, "one")])
     assert [(row.n_words, row.n_hit) for row in find_contamination(docs, items.limit(0)).collect()] == [(2, 0), (0, 0)]
