@@ -51,7 +51,9 @@ def test_a_hot_group_gets_its_values_in_many_tasks(spark, setting):
 def test_task_code_loads_where_the_package_is_not_installed(tmp_path):
     task_code = [
         llm.capture_index._find_lines,
-        llm.decontamination.ItemAutomaton,
+        llm.suffix_automaton.ItemAutomaton,
+        llm.suffix_automaton._build_parts,
+        llm.cores._join_cores,
         llm.embeddings._verify,
         llm.extraction.main_text,
         llm.jaccard._link_tiles,
