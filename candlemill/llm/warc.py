@@ -32,9 +32,12 @@ CAPTURE = "page_id long, url string, record_type string, digest string, file str
 INDEXED_CAPTURE = f"{CAPTURE}, payload_file string, payload_offset long, payload_length long"
 RECORD = "page_id long, url string, record_type string, refers_to long, captured_at string, payload binary"
 
+_PLACE = ("file", "offset", "length")
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 # The characters that stand in a URI as they are, besides letters and digits.
 _URI_CHARACTERS = "!#$%&'()*+,/:;=?@[]"
+# A reading task keeps this many of the responses that revisits refer to, so that a much copied page is fetched once.
+_KEPT_ORIGINALS = 16
 
 
 def write_archive(
@@ -102,12 +105,12 @@ def _revisits(rows: DataFrame) -> DataFrame:
 
 def _with_payload_places(spark: SparkSession, folder: str) -> DataFrame:
     captures = spark.read.schema(f"{CAPTURE}, payload_page long").parquet(f"{folder}/captures")
-    own_place = F.when(F.col("record_type") == "response", F.struct("file", "offset", "length"))
+    own_place = F.when(F.col("record_type") == "response", F.struct(*_PLACE))
     # Inside a struct, a null id is a key like any other.
     keyed = captures.withColumn("payload_page", F.struct("digest", "payload_page"))
     grouped = with_group_values(keyed, ["payload_page"], "offset", F.min(own_place).alias("place"))
     place = F.coalesce(own_place, F.col("place"))
-    places = {f"payload_{part}": place[part] for part in ("file", "offset", "length")}
+    places = {f"payload_{part}": place[part] for part in _PLACE}
     return grouped.withColumns(places).drop("place", "payload_page")
 
 
@@ -178,9 +181,10 @@ def _parse(record: bytes) -> tuple[dict[str, str], bytes]:
 def _read_records(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     types = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.binary()]
     schema = pa.schema(zip((field.split()[0] for field in RECORD.split(", ")), types, strict=True))
+    read_original = functools.lru_cache(_KEPT_ORIGINALS)(lambda place: _parse(*read_members(folder, [place])))
     for batch in batches:
         records, size = [], 0
-        for number, record in enumerate(_resolved(folder, batch.to_pylist()), 1):
+        for number, record in enumerate(_resolved(folder, batch.to_pylist(), read_original), 1):
             records.append(record)
             size += len(record[-1])
             if size >= SLICE_BYTES or number == batch.num_rows:
@@ -188,13 +192,12 @@ def _read_records(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
                 records, size = [], 0
 
 
-def _resolved(folder: str, captures: list[dict]) -> Iterator[tuple]:
-    revisits = (capture for capture in captures if capture["record_type"] == "revisit")
-    originals = read_members(folder, map(itemgetter("payload_file", "payload_offset", "payload_length"), revisits))
-    for record in read_members(folder, map(itemgetter("file", "offset", "length"), captures)):
+def _resolved(folder: str, captures: list[dict], read_original: Callable[[tuple], tuple]) -> Iterator[tuple]:
+    own_place, payload_place = itemgetter(*_PLACE), itemgetter(*(f"payload_{part}" for part in _PLACE))
+    for record, capture in zip(read_members(folder, map(own_place, captures)), captures, strict=True):
         headers, payload = _parse(record)
         if headers["WARC-Type"] == "revisit":
-            original, payload = _parse(next(originals))
+            original, payload = read_original(payload_place(capture))
             if original["WARC-Record-ID"] != headers["WARC-Refers-To"]:
                 raise ValueError(f"the index does not lead to the record {headers['WARC-Refers-To']}")
         page_id, refers_to = _page_of(headers["WARC-Record-ID"]), _page_of(headers.get("WARC-Refers-To"))

@@ -123,3 +123,19 @@ def test_an_empty_archive_and_one_that_exists(spark, tmp_path):
     assert warc.read_records(warc.find_captures(pages(spark, PAGES[:3]), folder), folder).collect() == []
     with pytest.raises(Exception, match="already exists"):
         warc.write_archive(pages(spark, []), folder, datetime(2026, 1, 1))
+
+
+def test_a_task_fetches_a_much_copied_payload_once(spark, archive, monkeypatch):
+    requests = spark.createDataFrame([("hot.example.org",)], "url string")
+    captures = warc.find_captures(requests, str(archive)).where("record_type = 'revisit'").toArrow()
+    read_members, fetched = warc.read_members, []
+
+    def counting(folder, places):
+        for member in read_members(folder, places):
+            fetched.append(member)
+            yield member
+
+    monkeypatch.setattr(warc, "read_members", counting)
+    batches = warc._read_records((archive / "records").as_uri(), captures.to_batches(7))
+    assert [payload for batch in batches for payload in batch["payload"].to_pylist()] == ["é".encode() * 500] * 40
+    assert len(fetched) == 40 + 1
