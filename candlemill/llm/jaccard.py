@@ -1,8 +1,9 @@
 """An exact Jaccard join on word shingles, which groups documents into classes of near duplicates.
 
-``jaccard_cells`` deals the documents into cells without losing a similar pair. In each cell, a ``count_tree`` bounds
-the overlaps and verifies the pairs that survive. Tasks report only links that connect something new, so a group of
-copies yields as many links as it has members, and Spark closes them into components.
+Identical texts are linked by their digest, and one stands for them all. ``jaccard_cells`` deals the different texts
+into cells without losing a similar pair. In each cell, a ``count_tree`` bounds the overlaps and verifies the pairs
+that survive. Tasks report only links that connect something new, so a group of near copies yields as many links as it
+has members, and Spark closes them into components.
 """
 
 from __future__ import annotations
@@ -55,18 +56,23 @@ def near_duplicate_classes(
     a null component, and other columns are ignored. The last two arguments size the tasks and never change a result.
     """
     similarity = Similarity(shingle_words, min_percent)
-    texts = docs.select(F.col(id_column).cast("long").alias("id"), text_or_empty(text_column).alias("text"))
+    texts = _fingerprinted(docs, F.col(id_column).cast("long"), text_column)
     sizes, sketch = count_shingles(texts, similarity)
-    members = materialized(_with_blocks(deal(texts, sketch, similarity, common_shingle_count), block_shingles))
-
-    components = connected_components(_links(_own_blocks(members), texts, similarity))
+    linkable = sizes.where("doc_id IS NOT NULL AND size > 0").distinct()
+    copies = materialized(with_group_values(linkable, ["digest"], "doc_id", F.min("doc_id").alias("original")))
+    dealt = deal(texts.where("doc_id IS NOT NULL"), sketch, similarity, common_shingle_count)
+    originals = copies.where("doc_id = original").drop("original")
+    members = materialized(_with_blocks(dealt.join(originals, ["id", "size"]), block_shingles))
+
+    copy_links = copies.where("doc_id <> original").selectExpr("doc_id AS node", "original AS other")
+    components = connected_components(_links(_own_blocks(members), texts, similarity).union(copy_links))
     cut_cells = members.where("blocks > 1")
     if not cut_cells.isEmpty():
         remaining = materialized(_across_blocks(cut_cells, components, block_shingles))
         if not remaining.isEmpty():
             components = connected_components(_links(remaining, texts, similarity).union(components))
-    labelled = sizes.join(components.withColumnRenamed("node", "id"), "id", "left")
-    return labelled.selectExpr("id AS doc_id", "size AS n_shingles", "coalesce(component, id) AS component_id")
+    labelled = sizes.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    return labelled.selectExpr("doc_id", "size AS n_shingles", "coalesce(component, doc_id) AS component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:
@@ -102,20 +108,27 @@ def count_links(
     are folded into one. Every link between different texts must be verified to be counted, so a group of near copies
     costs the square of its size here, in tasks of bounded size.
     """
-    similarity, text = Similarity(shingle_words, min_percent), text_or_empty(text_column)
-    rows = docs.select(F.col(id_column).alias("doc_id"), F.xxhash64(text).alias("id"), text.alias("text"))
-    worded = rows.select("doc_id", "id", F.col("text").rlike(r"\S").alias("has_words"))
-    counted = materialized(with_group_values(worded, ["id"], "doc_id", F.count_if("has_words").alias("copies")))
-
-    texts = rows.select("id", "text")
-    dealt = deal(texts, count_shingles(texts, similarity)[1], similarity, common_shingle_count)
-    members = _with_blocks(dealt, block_shingles).join(counted.select("id", "copies").distinct(), "id")
-    members = materialized(members.withColumn("cells", F.expr("collect_list(cell) OVER (PARTITION BY id)")))
-    tiles = in_tiles(members, _block_among(F.col("blocks")), F.col("blocks"))
-    found = _with_texts(tiles, texts).mapInArrow(functools.partial(_count_in_tiles, similarity), "id long, links long")
-    links = materialized(found.groupBy("id").agg(F.sum("links").alias("links")))
+    similarity = Similarity(shingle_words, min_percent)
+    texts = _fingerprinted(docs, F.col(id_column), text_column)
+    sizes, sketch = count_shingles(texts, similarity)
+    counted = materialized(with_group_values(sizes, ["digest"], "doc_id", F.expr("count_if(size > 0) AS copies")))
+
+    different = counted.select("id", "size", "digest", "copies").distinct()
+    dealt = deal(texts, sketch, similarity, common_shingle_count).join(different, ["id", "size"])
+    own_cells = F.expr("collect_list(cell) OVER (PARTITION BY digest)")
+    members = materialized(_with_blocks(dealt, block_shingles).withColumn("cells", own_cells))
+    tiles = _with_texts(in_tiles(members, _block_among(F.col("blocks")), F.col("blocks")), texts, found_by="id")
+    found = tiles.mapInArrow(functools.partial(_count_in_tiles, similarity), "digest binary, links long")
+    links = materialized(found.groupBy("digest").agg(F.sum("links").alias("links")))
     n_links = "greatest(copies - 1, 0) + coalesce(links, 0) AS n_links"
-    return counted.join(links, "id", "left").selectExpr("doc_id", n_links)
+    return counted.join(links, "digest", "left").selectExpr("doc_id", n_links)
+
+
+def _fingerprinted(docs: DataFrame, doc_id: Column, text_column: str) -> DataFrame:
+    """Each text with the ``digest`` that identifies it, and the shorter ``id`` by which it is dealt into cells."""
+    text = text_or_empty(text_column)
+    digest = F.unhex(F.sha2(text, 256))
+    return docs.select(doc_id.alias("doc_id"), F.xxhash64(text).alias("id"), digest.alias("digest"), text.alias("text"))
 
 
 def _weight() -> Column:
@@ -140,7 +153,8 @@ def _own_blocks(members: DataFrame) -> DataFrame:
     """The first round's tiles: every block by itself, with the scouts of its cell. Most cells are a single block."""
     is_scout = F.pmod(F.xxhash64("id"), F.col("documents")) < _SCOUTS
     visited = F.when(is_scout, F.expr("sequence(0, blocks - 1)")).otherwise(F.array(_block_among(F.col("blocks"))))
-    return members.withColumn("low", F.explode(visited)).selectExpr("id", "id AS label", "cell", "low", "low AS high")
+    visits = members.withColumn("low", F.explode(visited))
+    return visits.selectExpr("doc_id", "digest", "doc_id AS label", "cell", "low", "low AS high")
 
 
 def _across_blocks(members: DataFrame, components: DataFrame, block_shingles: int) -> DataFrame:
@@ -148,8 +162,8 @@ def _across_blocks(members: DataFrame, components: DataFrame, block_shingles: in
 
     Pairs inside that component can add nothing, so a huge group of copies needs no second round at all.
     """
-    labelled = members.join(components.withColumnRenamed("node", "id"), "id", "left")
-    labelled = labelled.selectExpr("id", "size", "cell", "coalesce(component, id) AS label")
+    labelled = members.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    labelled = labelled.selectExpr("doc_id", "id", "digest", "size", "cell", "coalesce(component, doc_id) AS label")
     weighed = materialized(with_group_values(labelled, ["cell", "label"], "id", F.sum(_weight()).alias("together")))
     largest = F.max(F.struct("together", "label")).alias("largest")
     cells = with_group_values(weighed, ["cell"], "id", largest, F.sum(_weight()).alias("total"))
@@ -160,20 +174,19 @@ def _across_blocks(members: DataFrame, components: DataFrame, block_shingles: in
         settled_blocks=F.ceil(F.col("largest.together") / block_shingles),
         loose_blocks=F.ceil((F.col("total") - F.col("largest.together")) / block_shingles),
     )
-    return tiles.select("id", "label", "cell", "low", "high")
+    return tiles.select("doc_id", "digest", "label", *_TILE)
 
 
-def _with_texts(tiles: DataFrame, texts: DataFrame) -> DataFrame:
-    """The tiles' rows with their texts, sorted by tile. Texts that are in no tile are not shuffled."""
-    wanted = texts.where(maybe_among(F.col("id"), tiles.select("id")))
-    # Repeated rows fold before the shuffle, and grouping by id alone lets the join use that same shuffle.
-    by_id = wanted.groupBy("id").agg(F.collect_set("text").alias("text"))
-    filled = tiles.join(by_id, "id").withColumn("text", F.explode("text"))
-    return filled.repartition(*_TILE).sortWithinPartitions(*_TILE)
+def _with_texts(tiles: DataFrame, texts: DataFrame, found_by: str) -> DataFrame:
+    """The tiles' rows with their texts, sorted by tile. Texts whose ``found_by`` is in no tile are not shuffled."""
+    wanted = texts.where(maybe_among(F.col(found_by), tiles.select(found_by))).select("digest", "text")
+    # Repeated rows fold before the shuffle, and the join uses that same shuffle.
+    return tiles.join(wanted.dropDuplicates(["digest"]), "digest").repartition(*_TILE).sortWithinPartitions(*_TILE)
 
 
 def _links(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    return _with_texts(tiles, texts).mapInArrow(functools.partial(_link_tiles, similarity), "node long, other long")
+    filled = _with_texts(tiles, texts, found_by="doc_id").select(*_TILE, "label", "text")
+    return filled.mapInArrow(functools.partial(_link_tiles, similarity), "node long, other long")
 
 
 def _trees(
@@ -207,4 +220,4 @@ def _count_in_tiles(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -
                 in_own_tile = {one["block"], other["block"]} == {one["low"], one["high"]}
                 if in_own_tile and min({*one["cells"]} & {*other["cells"]}) == one["cell"] and tree.is_similar(*pair):
                     links[rows][list(pair)] += other["copies"], one["copies"]
-        yield pa.record_batch({"id": batch["id"], "links": links}).filter(links > 0)
+        yield pa.record_batch({"digest": batch["digest"], "links": links}).filter(links > 0)

@@ -35,6 +35,8 @@ _SKETCH_PARTS = 64
 # Postings travel packed by bucket, and a task sorts one bucket of about this many at a time.
 _BUCKET_POSTINGS = 1 << 18
 _MIN_BUCKETS = 64
+# A task remembers about this many of the texts that it has posted.
+_REMEMBERED_TEXTS = 1 << 18
 # Within a bucket 32 bits tell shingles apart. A clash merely adds a document to a cell.
 _POSTING = np.dtype([("shingle", "<u4"), ("id", "<i8"), ("size", "<i4")])
 
@@ -62,18 +64,19 @@ class Similarity:
 
 
 def count_shingles(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, np.ndarray]:
-    """One pass over ``id`` and ``text``: every row's ``id`` and set ``size``, and the sketch of shingle counts."""
-    count = functools.partial(_count_partition, similarity.width)
-    counted = materialized(texts.mapInArrow(count, "id long, size long, part int, counters binary"))
+    """One pass over ``text``: every row's other columns with its set ``size``, and the sketch of shingle counts."""
+    carried = texts.drop("text")
+    schema = carried.schema.toNullable().add("size", "long").add("part", "integer").add("counters", "binary")
+    counted = materialized(texts.mapInArrow(functools.partial(_count_partition, similarity.width), schema))
     parts = counted.where("part IS NOT NULL").select("part", "counters").repartition("part")
     sketch = np.zeros((_SKETCH_PARTS, (1 << _SKETCH_BITS) // _SKETCH_PARTS), np.int64)
     for part, counters in parts.mapInArrow(_add_parts, parts.schema).collect():
         sketch[part] = np.frombuffer(counters, np.int64)
-    return counted.where("part IS NULL").select("id", "size"), sketch.ravel()
+    return counted.where("part IS NULL").select(*carried.columns, "size"), sketch.ravel()
 
 
 def deal(texts: DataFrame, sketch: np.ndarray, similarity: Similarity, common_count: int) -> DataFrame:
-    """The rows of ``id``, ``size`` and ``cell``.
+    """The rows of ``id``, ``size`` and ``cell``, for texts whose ``id`` is a hash of their ``text``.
 
     A shingle that the sketch counts ``common_count`` times more often than usual could overflow its bucket. Its
     documents stay where they are, and Spark finds the lowest id among them by partial aggregation.
@@ -85,7 +88,7 @@ def deal(texts: DataFrame, sketch: np.ndarray, similarity: Similarity, common_co
     shared_ranks = texts.sparkSession.sparkContext.broadcast(ranks.astype(np.uint32))
 
     post = functools.partial(_post_prefixes, shared_ranks, first_common, similarity, buckets)
-    postings = texts.where("id IS NOT NULL").mapInArrow(post, "bucket long, postings binary")
+    postings = texts.select("id", "text").mapInArrow(post, "bucket long, postings binary")
     match = functools.partial(_match_postings, similarity.percent)
     by_bucket = postings.repartition("bucket").sortWithinPartitions("bucket")
     matches = by_bucket.mapInArrow(match, "id long, size long, cell long, shingle long")
@@ -106,12 +109,13 @@ def _count_partition(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
         hashes, bounds = shingle_sets(batch["text"], width)
         sketch += np.bincount(_counter_of(hashes), minlength=len(sketch))
         blank = {"part": pa.nulls(len(batch), pa.int32()), "counters": pa.nulls(len(batch), pa.binary())}
-        yield pa.record_batch({"id": batch["id"], "size": np.diff(bounds), **blank})
+        sized = batch.drop_columns("text").append_column("size", pa.array(np.diff(bounds)))
+        yield pa.record_batch(dict(zip(sized.column_names, sized.columns), **blank))
     if sketch.any():
-        blank = pa.nulls(_SKETCH_PARTS, pa.int64())
+        blank = {field.name: pa.nulls(_SKETCH_PARTS, field.type) for field in sized.schema}
         parts = [part.astype(np.min_scalar_type(part.max())).tobytes() for part in np.split(sketch, _SKETCH_PARTS)]
         numbers = np.arange(_SKETCH_PARTS, dtype=np.int32)
-        yield pa.record_batch({"id": blank, "size": blank, "part": numbers, "counters": parts})
+        yield pa.record_batch({**blank, "part": numbers, "counters": parts})
 
 
 def _add_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,12 +133,23 @@ def _counter_of(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - _SKETCH_BITS)).view(np.int64)
 
 
+def _without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Leave out the texts that this task has just seen. A repeat that slips through can only add a text to a cell."""
+    seen: set[int] = set()
+    for batch in batches:
+        if len(seen) > _REMEMBERED_TEXTS:
+            seen.clear()
+        places = {key: place for place, key in enumerate(batch["id"].to_pylist()) if key not in seen}
+        seen.update(places)
+        yield batch.take(np.fromiter(places.values(), np.int64))
+
+
 def _post_prefixes(
     ranks: Broadcast, first_common: int, similarity: Similarity, buckets: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Pack each document's rarest shingles by bucket. Common ones go by document, to buckets with negative numbers."""
+    """Pack each document's rarest shingles by bucket. Common ones are spread over buckets with negative numbers."""
     hash_bits = 63 - _SKETCH_BITS
-    for batch in (whole[part] for whole in batches for part in slices(whole["text"])):
+    for batch in (whole[part] for whole in _without_repeats(batches) for part in slices(whole["text"])):
         hashes, bounds = shingle_sets(batch["text"], similarity.width)
         if not len(hashes):
             continue
@@ -148,7 +163,7 @@ def _post_prefixes(
         postings = np.empty(len(keys), _POSTING)
         postings["shingle"] = keys >> hash_bits - 32
         postings["id"], postings["size"] = np.repeat(batch["id"].to_numpy(), lengths), np.repeat(sizes, lengths)
-        bucket = np.where(keys >> hash_bits < first_common, keys % buckets, -1 - postings["id"] % 1_000_003 % buckets)
+        bucket = np.where(keys >> hash_bits < first_common, keys % buckets, -1 - (postings["id"] ^ keys) % buckets)
         order = np.argsort(bucket.astype(np.min_scalar_type(-buckets)), kind="stable")
         starts = np.flatnonzero(run_starts(bucket[order]))
         packed = binary_array(postings.take(order).tobytes(), np.append(starts, len(order)) * _POSTING.itemsize)
@@ -172,6 +187,7 @@ def _match_postings(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator
 def _cells_of_bucket(postings: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Sort each shingle's documents by size and cut where sizes jump, since no similar pair lies across such a cut."""
     postings = postings.take(np.argsort(postings["shingle"].astype(np.int64) << 31 | postings["size"]))
+    postings = postings[run_starts(postings["shingle"], postings["id"], postings["size"])]
     sizes, starts = postings["size"].astype(np.int64), run_starts(postings["shingle"])
     starts[1:] |= 100 * sizes[:-1] < percent * sizes[1:]
     shared = ~(starts & np.append(starts[1:], True))
