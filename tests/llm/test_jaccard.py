@@ -115,6 +115,31 @@ def test_null_and_repeated_ids_and_clashing_columns(spark):
     assert sorted(jaccard.drop_near_duplicates(docs).collect(), key=str) == sorted([rows[0], *rows[4:]], key=str)
 
 
+def test_one_id_with_very_many_texts_shares_the_links_of_each(spark):
+    rng = random.Random(12)
+    own = [prose(rng, 100) for _ in range(300)]
+    texts = [*own, f"{own[17]} end", own[250], prose(rng, 100)]
+    docs = documents(spark, texts, [7] * len(own) + [3, 9, 1])
+    classes = jaccard.near_duplicate_classes(docs).groupBy("doc_id", "component_id").count()
+    assert sorted(map(tuple, classes.collect())) == [(1, 1, 1), (3, 3, 1), (7, 3, 300), (9, 3, 1)]
+
+
+def test_a_row_without_an_id_is_no_bridge(spark):
+    words = [f"w{number}" for number in range(124)]
+    left, middle, right = (" ".join(words[start : start + 104]) for start in (0, 10, 20))
+    rows = jaccard.near_duplicate_classes(documents(spark, [left, middle, right], [1, None, 2])).collect()
+    assert {row.doc_id: row.component_id for row in rows} == {1: 1, None: None, 2: 2}
+
+
+def test_a_text_that_has_only_exact_copies_is_in_no_cell(spark):
+    rng = random.Random(13)
+    texts = [prose(rng, 80)] * 200 + [prose(rng, 80) for _ in range(100)]
+    rows = documents(spark, texts).repartition(3).select(F.xxhash64("text").alias("id"), "text")
+    similarity = jaccard_cells.Similarity(5, 75)
+    _, sketch = jaccard_cells.count_shingles(rows, similarity)
+    assert jaccard_cells.deal(rows, sketch, similarity, 1000).collect() == []
+
+
 def test_an_empty_table(spark):
     assert jaccard.drop_near_duplicates(documents(spark, [])).collect() == []
     assert jaccard.count_links(documents(spark, [])).collect() == []
