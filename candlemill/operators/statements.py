@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 
 from candlemill.functions.numbers import to_two_places
 from candlemill.functions.periods import iso_date
-from candlemill.functions.sql import exprs, literal
+from candlemill.functions.sql import exprs, let, literal
 from candlemill.operators.merge import last_per_key
-from candlemill.sources.layouts import EARNINGS, STATEMENT_RECORDS, STATEMENTS
-from candlemill.sources.payloads import FEED_ORDER, distinct_payloads, was_answered
+from candlemill.sources.layouts import EARNINGS, STATEMENTS
+from candlemill.sources.payloads import FEED_ORDER, parse_statements
 from candlemill.sources.tables import AMOUNT, PERCENT, PRICE, STOCK_QUARTER
 
 # Each column with the record type that the statement feed uses for it.
@@ -35,19 +35,23 @@ _PAYLOAD_ORDER = ("fetched_at", "payload_id")
 
 def statement_records(payloads: DataFrame, start: date | None = None, end: date | None = None) -> DataFrame:
     """The validly dated records of usable statement payloads: all, or only those from ``start`` or up to ``end``."""
-    limits = [f"statement_date {side} {literal(day)}" for side, day in ((">=", start), ("<=", end)) if day]
-    return (
-        distinct_payloads(payloads.where(was_answered(STATEMENTS)), [STATEMENTS])
-        .selectExpr(*_PAYLOAD_ORDER, "request_code", f"posexplode({STATEMENT_RECORDS}) AS (position, record)")
-        .selectExpr(
-            *_PAYLOAD_ORDER,
-            "position + 1 AS row_no",
-            "request_code AS stock_code",
-            f"{iso_date('record.date')} AS statement_date",
-            "record.type AS item",
-            "record.value AS value",
-        )
-        .where(" AND ".join(["statement_date IS NOT NULL", *limits]))
+    return dated_records(parse_statements(payloads), start, end)
+
+
+def dated_records(statements: DataFrame, start: date | None = None, end: date | None = None) -> DataFrame:
+    """The same from payloads that are already parsed, for jobs that also want their rejects."""
+    limits = [f"day {side} {literal(limit)}" for side, limit in ((">=", start), ("<=", end)) if limit]
+    is_wanted = " AND ".join(["day IS NOT NULL", *limits])
+    # A filter would read each date again for every limit.
+    wanted_date = let("day", iso_date("record.date"), f"if({is_wanted}, array(day), NULL)")
+    listed = statements.selectExpr(*_PAYLOAD_ORDER, "request_code", "posexplode(records) AS (position, record)")
+    return listed.selectExpr(
+        *_PAYLOAD_ORDER,
+        "position + 1 AS row_no",
+        "request_code AS stock_code",
+        f"explode({wanted_date}) AS statement_date",
+        "record.type AS item",
+        "record.value AS value",
     )
 
 

@@ -13,13 +13,12 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.periods import is_roc_month
 from candlemill.operators import feeds
-from candlemill.operators.merge import unseen_rows
-from candlemill.operators.statements import earnings_per_share, statement_margins, statement_records
+from candlemill.operators.statements import dated_records, earnings_per_share, statement_margins
 from candlemill.operators.stocks import industry_changes, industry_history, stock_universe, sync_industries
 from candlemill.plans.steps import loading, merge_feed_rows, merge_periods, quarantine
 from candlemill.session import cached, run_together
 from candlemill.sources import layouts, tables
-from candlemill.sources.payloads import parse_payloads, sound_rows, unusable_payloads
+from candlemill.sources.payloads import parse_payloads, parse_statements, sound_rows
 from candlemill.sources.tables import MARGINS, PAYLOADS, QUARTERS, REVENUE, REVENUE_VALUES, STOCKS
 from candlemill.sources.warehouse import Warehouse
 
@@ -103,22 +102,22 @@ def backfill_statements(
 ) -> StatementLoad:
     """Upsert revenue and margins from the statements of all known stocks, or of the first ``limit`` by code.
 
-    Statements carry no company name, so stored names stay.
+    Statements carry no company name, so stored names stay. Each body is parsed once, for its records and its reject.
     """
-    payloads, universe = warehouse.read(PAYLOADS), stock_universe(warehouse.read(STOCKS), limit)
+    universe = stock_universe(warehouse.read(STOCKS), limit)
 
-    def merge() -> StatementLoad:
-        margins = statement_margins(statement_records(payloads, start, end))
-        with cached(margins.join(universe, "stock_code", "left_semi")) as quarters:
-            steps = [quarters.count, unseen_rows(quarters, universe, ["stock_code"]).count]
+    def merge(statements: DataFrame) -> StatementLoad:
+        margins = statement_margins(dated_records(statements, start, end))
+        with cached(universe.join(margins, "stock_code", "left")) as known:
+            by_year = dict(known.groupBy("fiscal_year").count().collect())
+            lacking, quarters = by_year.pop(None, 0), known.where("fiscal_year IS NOT NULL")
             if not dry_run:
-                years, update = QUARTERS.partitioning.periods_of(quarters), ("revenue", *MARGINS)
-                steps.append(partial(merge_periods, warehouse, QUARTERS, years, quarters, update, run_time))
-            found, lacking, *_ = run_together(warehouse.spark, *steps)
-        return StatementLoad(quarters, 0 if dry_run else found, lacking)
+                merge_periods(warehouse, QUARTERS, sorted(by_year), quarters, ("revenue", *MARGINS), run_time)
+        return StatementLoad(quarters, 0 if dry_run else sum(by_year.values()), lacking)
 
-    set_aside = [] if dry_run else [partial(_quarantine_statements, warehouse, payloads)]
-    load, *_ = run_together(warehouse.spark, merge, *set_aside)
+    with cached(parse_statements(warehouse.read(PAYLOADS))) as statements:
+        set_aside = [] if dry_run else [partial(quarantine, warehouse, statements)]
+        load, *_ = run_together(warehouse.spark, partial(merge, statements), *set_aside)
     log.info("%d quarters written; %d known stocks have no statement data", load.rows_written, load.stocks_without_data)
     return load
 
@@ -126,15 +125,14 @@ def backfill_statements(
 def load_earnings_per_share(warehouse: Warehouse, *, dry_run: bool = False) -> DataFrame:
     """Rebuild the table of quarterly earnings per share from all landed reports and statements, and return it."""
     payloads = warehouse.read(PAYLOADS)
-    with loading(warehouse, [layouts.EARNINGS], payloads) as rows:
-        earnings = earnings_per_share(feeds.earnings_rows(rows), statement_records(payloads))
+    with loading(warehouse, [layouts.EARNINGS], payloads) as rows, cached(parse_statements(payloads)) as statements:
+        earnings = earnings_per_share(feeds.earnings_rows(rows), dated_records(statements))
         if dry_run:
             return earnings
         run_together(
             warehouse.spark,
             partial(warehouse.overwrite, tables.EARNINGS_PER_SHARE, earnings),
-            partial(quarantine, warehouse, rows),
-            partial(_quarantine_statements, warehouse, payloads),
+            partial(quarantine, warehouse, rows.unionByName(statements, allowMissingColumns=True)),
         )
     return warehouse.read(tables.EARNINGS_PER_SHARE)
 
@@ -156,10 +154,6 @@ def sync_stock_industries(warehouse: Warehouse) -> DataFrame:
     return changes
 
 
-def _quarantine_statements(warehouse: Warehouse, payloads: DataFrame) -> None:
-    quarantine(warehouse, unusable_payloads(payloads, [layouts.STATEMENTS]))
-
-
 def _count_rows(rows: DataFrame, reports: Sequence[layouts.Feed], period: str) -> dict[tuple[str, str], int]:
     """The number of sound rows per report and period."""
     counted = sound_rows(rows, reports).groupBy("feed", F.expr(period)).count().collect()

@@ -52,18 +52,21 @@ class Feed:
     is_csv: bool = False
 
 
-def _from_json(path: str, sql_type: str, *checks: str) -> str:
-    """The value at a path if the body is exactly one JSON value, without repeated keys, that passes the ``checks``.
+def _if_json(value: str, *checks: str) -> str:
+    """``value`` if the body is exactly one JSON value, without repeated keys, that passes the ``checks``; else null.
 
-    Spark's parsers stop after the first value, and its typed one turns anything into a string. So the body is first
-    read as a variant, ``it``, inside a list that ends with the body's own hash. No body can supply that itself, so
-    the hash comes second only if nothing is cut off or left over. Casting the variant would be much slower than
-    parsing the text again.
+    Spark's parsers stop after the first value, and its typed one turns anything into a string. So the body is checked
+    as a variant, ``it``, inside a list that ends with the body's own hash. No body can supply that itself, so the hash
+    comes second only if nothing is cut off or left over.
     """
-    sealed = "try_parse_json('[' || body || ',' || CAST(seal AS string) || ']')"
-    has_form = " AND ".join(["try_variant_get(it, '$[1]', 'bigint') = seal", *checks])
-    value = f"from_json(get_json_object(body, '$.{path}'), '{sql_type}')"
-    return let("seal", "xxhash64(body)", let("it", sealed, f"if({has_form}, {value}, NULL)"))
+    sealed = "try_parse_json('[' || body || ',' || CAST(xxhash64(body) AS string) || ']')"
+    has_form = " AND ".join(["try_variant_get(it, '$[1]', 'bigint') = xxhash64(body)", *checks])
+    return let("it", sealed, f"if({has_form}, {value}, NULL)")
+
+
+def _typed(fields: str) -> str:
+    """Some fields of a checked body. This second parse is several times faster than casting the variant's cells."""
+    return f"from_json(body, 'struct<{fields}>', map('columnNameOfCorruptRecord', 'unread'))"
 
 
 def _at(path: str, sql_type: str = "variant") -> str:
@@ -74,8 +77,15 @@ def _has_type(value: str, json_types: str) -> str:
     return matches(f"schema_of_variant({value})", f"(?:{json_types})")
 
 
-def _json_grid(path: str, *checks: str) -> str:
-    return _from_json(path, _GRID, *checks, _has_type(_at(path), _JSON_GRID))
+def _json_grid(field: str, *checks: str) -> str:
+    return _if_json(f"{_typed(f'{field}: {_GRID}')}.{field}", *checks, _has_type(_at(field), _JSON_GRID))
+
+
+def _json_table(number: int, *checks: str) -> str:
+    """The grid of one of a body's tables. The others may have any shape; if that trips the typed parser, it is cast."""
+    path, typed = f"tables[{number}].data", _typed(f"tables: array<struct<data: {_GRID}>>, unread: string")
+    grid = let("typed", typed, f"if(typed.unread IS NULL, typed.{path}, {_at(path, _GRID)})")
+    return _if_json(grid, *checks, _has_type(_at(path), _JSON_GRID))
 
 
 def _are_records(path: str) -> str:
@@ -90,15 +100,18 @@ def _are_records(path: str) -> str:
 
 _IS_OK = f"{_at('stat', 'string')} = 'OK'"
 
-# Only the ninth table of a listed-market answer holds quotes, so the shape of the others does not matter.
-_LISTED_GRID = _json_grid("tables[8].data", _IS_OK)
+# Only the ninth table of a listed-market answer holds quotes.
+_LISTED_GRID = _json_table(8, _IS_OK)
 _OTC_GRID = _json_grid("aaData")
 _FLOW_GRID = _json_grid("data", _IS_OK)
 _CSV_GRID = f"transform({csv_records('body')}, record -> {csv_cells('record')})"
 
 # The (date, type, value) records of a statement answer; null for a refusal or a broken body.
-STATEMENT_RECORDS = _from_json(
-    "data", _RECORDS, _has_type(_at("status"), _JSON_NUMBER), f"{_at('status', 'double')} = 200", _are_records("data")
+STATEMENT_RECORDS = _if_json(
+    f"{_typed(f'data: {_RECORDS}')}.data",
+    _has_type(_at("status"), _JSON_NUMBER),
+    f"{_at('status', 'double')} = 200",
+    _are_records("data"),
 )
 # Statements hold records, not cells: a usable answer has an empty grid, and so none of its rows can be flawed.
 _STATEMENT_GRID = f"if({STATEMENT_RECORDS} IS NOT NULL, CAST(array() AS {_GRID}), NULL)"

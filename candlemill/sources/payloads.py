@@ -13,20 +13,24 @@ first of these that applies, or null for a sound row:
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from candlemill.functions.key_filter import maybe_among
 from candlemill.functions.numbers import is_filled
 from candlemill.functions.periods import iso_month, roc_date, roc_year
-from candlemill.functions.sql import is_in, let, literal, struct
+from candlemill.functions.sql import is_in, let, literal, literals, struct
 from candlemill.functions.text import csv_text, matches, trim_space
-from candlemill.session import materialized
-from candlemill.sources.layouts import NUMBER_FIELDS, Feed
+from candlemill.sources.layouts import NUMBER_FIELDS, STATEMENT_RECORDS, STATEMENTS, Feed
 
 # Of several rows for one key, the last in this order is the feed's final word.
 FEED_ORDER = ("fetched_at", "payload_id", "row_no")
 
+# Reading a body takes about a tenth of the time of parsing it, so more readers than this would gain little.
+_MAX_READERS = 4
+
 _ORIGIN = ("payload_id", "feed", "request_date", "fetched_at")
 _PERIOD_FIELDS = ("fiscal_year", "fiscal_quarter", "iso_month")
 _CONVERSIONS = {
@@ -37,7 +41,7 @@ _CONVERSIONS = {
     **{name: number.parse for name, number in NUMBER_FIELDS.items()},
 }
 _DESCRIBE_ANSWER = "concat_ws(': ', coalesce('status ' || CAST(http_status AS string), 'no answer'), body)"
-_SHAPE_FLAW = f"""CASE WHEN bad_answer IS NOT NULL THEN 'bad_payload'
+_SHAPE_FLAW = f"""CASE WHEN places IS NULL THEN 'bad_payload'
                        WHEN cells IS NULL OR size(cells) < width THEN 'short_row'
                        WHEN {matches("stock_code", "[0-9]{4}")} IS NOT TRUE THEN 'bad_code' END"""
 
@@ -61,13 +65,13 @@ def is_usable(feeds: Sequence[Feed]) -> str:
 def distinct_payloads(payloads: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """Each payload of the feeds once. Only those that landed several times are shuffled; the rest stay where they lie.
 
-    The repeated ids are found without reading a body, and are stored so that Spark knows whether it can broadcast
-    them. Copies fold before the shuffle, so a much repeated payload makes no hot task.
+    The repeated ids are found without reading a body, and become a filter rather than a join, so no number of them
+    can force the other bodies into a shuffle. A body that passes the filter by chance is merely moved for nothing.
+    Copies fold before the shuffle, so a much repeated payload makes no hot task.
     """
     wanted = payloads.where(from_feeds(feeds))
-    repeated = materialized(wanted.groupBy("payload_id").count().where("count > 1").select("payload_id"))
-    copies = wanted.join(repeated, "payload_id", "left_semi").dropDuplicates(["payload_id"])
-    return wanted.join(repeated, "payload_id", "left_anti").unionByName(copies)
+    may_repeat = maybe_among("payload_id", wanted.groupBy("payload_id").count().where("count > 1").drop("count"))
+    return _shared_out(wanted).where(~may_repeat).union(wanted.where(may_repeat).dropDuplicates(["payload_id"]))
 
 
 def parse_payloads(payloads: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
@@ -77,24 +81,41 @@ def parse_payloads(payloads: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
 
 def parse_bodies(payloads: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """One row per feed row: its origin, ``row_no`` from 1, the feeds' typed fields, ``reason`` and ``detail``."""
-    fields = list(dict.fromkeys(name for feed in feeds for name in feed.cells if name != "stock_code"))
+    fields = list(dict.fromkeys(["stock_code", *(name for feed in feeds for name in feed.cells)]))
+    texts = {name: f"texts[{number}]" for number, name in enumerate(fields) if number}
+    no_sheet = _sheet_of(f"array(array({_DESCRIBE_ANSWER}))", "NULL", "NULL")
     return (
-        _split_into_rows(payloads, feeds, ["stock_code", *fields])
-        .selectExpr("*", f"{_trimmed('get(cells, at_stock_code)', 'stock_code', feeds)} AS stock_code")
-        .selectExpr("*", f"{_SHAPE_FLAW} AS flaw")
-        .selectExpr("*", *(f"{_value(name, feeds)} AS {name}" for name in fields))
-        .selectExpr("*", f"coalesce(flaw, {_value_flaw(feeds, fields)}) AS reason")
+        payloads.selectExpr(*_ORIGIN, f"inline(array(coalesce({_sheet(feeds, fields)}, {no_sheet})))")
+        .selectExpr(*_ORIGIN, "width", "places", "posexplode(rows) AS (position, cells)")
+        .selectExpr(
+            "*",
+            f"{_trimmed('get(cells, places[0])', feeds)} AS stock_code",
+            f"{_SHAPE_FLAW} AS flaw",
+            # Most rows of a full-market answer are other instruments, so most cells are never looked at.
+            f"if(flaw IS NULL, transform(places, place -> {_trimmed('get(cells, place)', feeds)}), NULL) AS texts",
+            *(f"{_CONVERSIONS.get(name, str)(text)} AS {name}" for name, text in texts.items()),
+        )
         .selectExpr(
             *_ORIGIN,
-            "coalesce(position + 1, 0) AS row_no",
-            "stock_code",
+            "if(places IS NULL, 0, position + 1) AS row_no",
             *fields,
-            "reason",
-            "if(reason IS NULL, NULL, coalesce(bad_answer, array_join(cells, '|', ''), 'null')) AS detail",
+            f"coalesce(flaw, {_value_flaw(feeds, fields)}) AS reason",
+            "if(reason IS NULL, NULL, coalesce(array_join(cells, '|', ''), 'null')) AS detail",
         )
     )
 
 
+def parse_statements(payloads: DataFrame) -> DataFrame:
+    """One row per distinct statement payload: its origin and ``records`` or, if it is unusable, its reject."""
+    outcome = struct("records AS records", f"if(records IS NULL, {_DESCRIBE_ANSWER}, NULL) AS detail")
+    parsed = let("records", f"if({was_answered(STATEMENTS)}, {STATEMENT_RECORDS}, NULL)", outcome)
+    return (
+        distinct_payloads(payloads, [STATEMENTS])
+        .selectExpr(*_ORIGIN, "request_code", f"inline(array({parsed}))")
+        .selectExpr("*", "0 AS row_no", "if(detail IS NULL, NULL, 'bad_payload') AS reason")
+    )
+
+
 def sound_rows(rows: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """The parsed rows of the feeds that have no flaw."""
     # A plain filter would be pushed below the parsing, with a copy of every cell's expression inside it.
@@ -115,82 +136,60 @@ def unusable_payloads(payloads: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     return distinct_payloads(payloads, feeds).selectExpr(*rejects)
 
 
-def _split_into_rows(payloads: DataFrame, feeds: Sequence[Feed], fields: Sequence[str]) -> DataFrame:
-    """The ``cells`` of each feed row beside its payload's sheet, or one row with a ``bad_answer`` if there is none."""
-    return (
-        payloads.selectExpr("*", f"{_sheet(feeds, fields)} AS sheet")
-        .selectExpr(*_ORIGIN, f"if(sheet IS NULL, {_DESCRIBE_ANSWER}, NULL) AS bad_answer", "sheet.*")
-        .selectExpr("*", "posexplode_outer(rows) AS (position, cells)")
-        .where("position IS NOT NULL OR bad_answer IS NOT NULL")
-    )
+def _shared_out(payloads: DataFrame) -> DataFrame:
+    """All the payloads, in more tasks if cores would be idle: several read the same file, and each keeps its share.
+
+    A day's answers often land as one row group, which Spark cannot split.
+    """
+    cores = payloads.sparkSession.sparkContext.defaultParallelism
+    readers = min(cores // max(payloads.rdd.getNumPartitions(), 1), _MAX_READERS)
+    shares = (payloads.where(f"pmod(hash(payload_id), {readers}) = {number}") for number in range(readers))
+    return functools.reduce(DataFrame.union, shares) if readers > 1 else payloads
 
 
 def _sheet(feeds: Sequence[Feed], fields: Sequence[str]) -> str:
-    """A usable payload's ``rows``, the ``width`` that each needs and the position ``at_<field>``; else null."""
+    """A usable payload's ``rows``, the ``width`` that each needs and the ``places`` of the fields; else null."""
     return "CASE " + " ".join(f"WHEN {was_answered(feed)} THEN {_feed_sheet(feed, fields)}" for feed in feeds) + " END"
 
 
-def _feed_sheet(feed: Feed, fields: Sequence[str]) -> str:
-    """One feed's sheet. Positions are fixed, or looked up in each body's own header."""
-    named = {
-        name: f"CAST(array_position(header, {literal(place)}) AS int) - 1"
-        for name, place in feed.cells.items()
-        if isinstance(place, str)
-    }
-    places = {**feed.cells, **named}
-    positions = [f"CAST({places.get(name, 'NULL')} AS int) AS at_{name}" for name in fields]
-
-    def sheet(has_form: str, rows: str, width: int | str) -> str:
-        return f"if({has_form}, {struct(f'{rows} AS rows', f'{width} AS width', *positions)}, NULL)"
+def _sheet_of(rows: str, width: int | str, places: str) -> str:
+    return struct(f"{rows} AS rows", f"CAST({width} AS int) AS width", f"CAST({places} AS array<int>) AS places")
+
 
+def _feed_sheet(feed: Feed, fields: Sequence[str]) -> str:
+    """One feed's sheet. Places are fixed, or looked up in each body's own header; null for a field that it lacks."""
+    places = f"array({literals(map(feed.cells.get, fields or feed.cells))})"
     if not feed.is_csv:
-        return let("grid", feed.grid, sheet("grid IS NOT NULL", "grid", feed.min_cells))
-    if named:
-        found = ", ".join(named.values())
-        has_form, width = f"least({found}) >= 0", f"greatest({found}) + 1"
-    else:
-        has_form, width = f"size(header) >= {feed.min_cells}", feed.min_cells
-    header = f"transform(get(grid, 0), name -> {csv_text('name')})"
-    return let("grid", feed.grid, let("header", header, sheet(has_form, "slice(grid, 2, size(grid))", width)))
-
-
-def _trimmed(cell: str, field: str, feeds: Sequence[Feed]) -> str:
-    """The text of a field's cell, cleaned as its feed's format requires."""
-    sources = [feed for feed in feeds if field in feed.cells]
-    csv_sources = [feed for feed in sources if feed.is_csv]
-    if not csv_sources:
+        return let("grid", feed.grid, f"if(grid IS NULL, NULL, {_sheet_of('grid', feed.min_cells, places)})")
+    records = "slice(grid, 2, size(grid))"
+    if feed.min_cells:
+        sheet = f"if(size(get(grid, 0)) >= {feed.min_cells}, {_sheet_of(records, feed.min_cells, places)}, NULL)"
+        return let("grid", feed.grid, sheet)
+    header = f"transform(get(grid, 0), cell -> {csv_text('cell')})"
+    found = f"transform({places}, name -> array_position({header}, name) - 1)"
+    sheet = f"if(array_min(found) >= 0, {_sheet_of(records, 'array_max(found) + 1', 'found')}, NULL)"
+    return let("grid", feed.grid, let("found", found, sheet))
+
+
+def _trimmed(cell: str, feeds: Sequence[Feed]) -> str:
+    """The text of a cell, cleaned as its feed's format requires."""
+    csv_feeds = [feed for feed in feeds if feed.is_csv]
+    if not csv_feeds:
         return trim_space(cell)
-    if csv_sources == sources:
+    if len(csv_feeds) == len(feeds):
         return csv_text(cell)
-    return f"if({from_feeds(csv_sources)}, {csv_text(cell)}, {trim_space(cell)})"
-
-
-def _from_cell(field: str, result: str) -> str:
-    """An expression over a field's ``cell``; null if the row's feed lacks the field or the row is already flawed.
-
-    Most rows of a full-market answer are other instruments, so most cells are never looked at. Binding the cell also
-    keeps Spark from generating one method for all fields, which would be too large for the JVM to compile.
-    """
-    return f"if(flaw IS NULL AND at_{field} IS NOT NULL, {let('cell', f'get(cells, at_{field})', result)}, NULL)"
-
-
-def _value(field: str, feeds: Sequence[Feed]) -> str:
-    """A field's typed value. Trimming is slow and seldom needed, so a cell is first tried as it stands."""
-    text = _trimmed("cell", field, feeds)
-    convert = _CONVERSIONS.get(field)
-    return _from_cell(field, f"coalesce({convert('cell')}, {convert(text)})" if convert else text)
+    return f"if({from_feeds(csv_feeds)}, {csv_text(cell)}, {trim_space(cell)})"
 
 
 def _value_flaw(feeds: Sequence[Feed], fields: Sequence[str]) -> str:
     """The first flaw that a row's typed fields show."""
-
-    def is_malformed(field: str) -> str:
-        return f"{field} IS NULL AND {_from_cell(field, is_filled(_trimmed('cell', field, feeds)))}"
-
-    flaws = {}
-    if periods := [field for field in fields if field in _PERIOD_FIELDS]:
-        flaws["bad_period"] = " OR ".join(f"at_{field} IS NOT NULL AND {field} IS NULL" for field in periods)
-    flaws["bad_number"] = " OR ".join(is_malformed(field) for field in fields if field in NUMBER_FIELDS)
+    flaws = {"bad_period": [], "bad_number": []}
+    for number, name in enumerate(fields):
+        if name in _PERIOD_FIELDS:
+            flaws["bad_period"].append(f"{name} IS NULL AND places[{number}] IS NOT NULL")
+        elif name in NUMBER_FIELDS:
+            flaws["bad_number"].append(f"{name} IS NULL AND {is_filled(f'texts[{number}]')}")
     if quotes := [feed for feed in feeds if "close_price" in feed.cells]:
-        flaws["no_trade"] = f"{from_feeds(quotes)} AND (close_price <> 0 AND volume > 0) IS NOT TRUE"
-    return "CASE " + " ".join(f"WHEN {test} THEN '{reason}'" for reason, test in flaws.items()) + " END"
+        flaws["no_trade"] = [f"{from_feeds(quotes)} AND (close_price <> 0 AND volume > 0) IS NOT TRUE"]
+    cases = (f"WHEN {' OR '.join(tests) or 'false'} THEN '{reason}'" for reason, tests in flaws.items())
+    return f"CASE {' '.join(cases)} END"
