@@ -24,6 +24,7 @@ Handler = Callable[[Warehouse, Namespace], DataFrame | None]
 Option = tuple[str, dict]
 
 _COMMANDS: dict[str, tuple[Handler, Sequence[Option]]] = {}
+_DAILY_FEEDS = {feed.name: feed for feed in layouts.DAILY_FEEDS}
 _IMPORTED_TABLES = {table.name: table for table in importing.LIVE_COLUMNS}
 
 
@@ -100,6 +101,12 @@ def _load_flows(warehouse: Warehouse, args: Namespace) -> None:
     daily.load_flows(warehouse, args.now)
 
 
+@_command("load-feed", _option("feed", "the daily feed to load", choices=list(_DAILY_FEEDS)))
+def _load_feed(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Upsert and log all landed payloads of one daily feed. Several such runs may go at once."""
+    return daily.load_feed(warehouse, args.now, _DAILY_FEEDS[args.feed])
+
+
 @_command("reload-date", _day("date", "the corrected date"))
 def _reload_date(warehouse: Warehouse, args: Namespace) -> None:
     """Reload one day's quotes and replace only that day's leaderboards."""

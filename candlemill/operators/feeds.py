@@ -5,6 +5,8 @@ The ``*_rows`` functions keep every sound row, repeats included, with the column
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -95,28 +97,35 @@ def report_periods(rows: DataFrame) -> DataFrame:
     return sound_rows(rows, layouts.REPORT_FEEDS).groupBy("feed", period).agg(*exprs(*counts))
 
 
-def requested_dates(payloads: DataFrame) -> DataFrame:
-    """Every ``request_date`` that some daily feed was asked for."""
-    daily = payloads.where(f"{from_feeds(layouts.DAILY_FEEDS)} AND request_date IS NOT NULL")
-    return daily.select("request_date").distinct()
+def contested_quotes(quotes: DataFrame) -> DataFrame:
+    """The stock days that both markets' feeds quote, so that the stored bar depends on which was fetched last."""
+    by_day = quotes.groupBy(*STOCK_DAY).agg(F.expr("min(market) <> max(market) AS is_contested"))
+    return by_day.where("is_contested")
+
+
+def requested_dates(payloads: DataFrame, feeds: Sequence[layouts.Feed] = layouts.DAILY_FEEDS) -> DataFrame:
+    """Every ``request_date`` that one of the daily feeds was asked for."""
+    return payloads.where(f"{from_feeds(feeds)} AND request_date IS NOT NULL").select("request_date").distinct()
 
 
-def daily_outcomes(dates: DataFrame, payloads: DataFrame, rows: DataFrame) -> DataFrame:
-    """For each ``request_date`` in ``dates`` and each daily feed: its payloads, its sound rows and a status.
+def daily_outcomes(
+    dates: DataFrame, payloads: DataFrame, rows: DataFrame, feeds: Sequence[layouts.Feed] = layouts.DAILY_FEEDS
+) -> DataFrame:
+    """For each ``request_date`` in ``dates`` and each of the daily feeds: its payloads, its sound rows and a status.
 
     The status is ``ok`` if the feed gave any sound row and ``fail`` otherwise, so holidays fail.
     """
     key = ["request_date", "feed"]
-    expected = dates.selectExpr("*", f"explode(array({literals(feed.name for feed in layouts.DAILY_FEEDS)})) AS feed")
-    landed = payloads.where(from_feeds(layouts.DAILY_FEEDS)).groupBy(*key)
-    parsed = sound_rows(rows, layouts.DAILY_FEEDS).groupBy(*key)
+    names = literals(feed.name for feed in feeds)
+    expected = dates.selectExpr("request_date", f"explode(array({names})) AS feed", "true AS is_expected")
+    landed = payloads.where(from_feeds(feeds)).select(*key, "payload_id")
+    parsed = sound_rows(rows, feeds).select(*key, "row_no")
+    counts = ("any(is_expected) AS is_expected", "count(DISTINCT payload_id) AS payloads", "count(row_no) AS parsed")
     return (
-        expected.join(landed.agg(F.expr("count(DISTINCT payload_id) AS landed")), key, "left")
-        .join(parsed.agg(F.expr("count(*) AS parsed")), key, "left")
-        .selectExpr(
-            *key,
-            "coalesce(landed, 0) AS payloads",
-            "coalesce(parsed, 0) AS records_fetched",
-            "if(parsed > 0, 'ok', 'fail') AS status",
-        )
+        expected.unionByName(landed, allowMissingColumns=True)
+        .unionByName(parsed, allowMissingColumns=True)
+        .groupBy(*key)
+        .agg(*exprs(*counts))
+        .where("is_expected")
+        .selectExpr(*key, "payloads", "parsed AS records_fetched", "if(parsed > 0, 'ok', 'fail') AS status")
     )

@@ -15,19 +15,10 @@ _IS_REQUEST = " AND ".join(f"{name} IS NOT NULL" for name in _REQUEST)
 _SALTS = 256
 
 
-def stamped_entries(log: DataFrame, entries: DataFrame, run_time: datetime) -> DataFrame:
-    """One run's log entries, a few per day loaded, with ids that follow the log's last and the time of the run."""
-    return (
-        FETCH_LOG.conform(entries)
-        .withColumn("last_id", log.agg(F.max("log_id")).scalar())
-        .withColumns(
-            {
-                "log_id": F.expr("coalesce(last_id, 0) + row_number() OVER (ORDER BY start_date, stock_code)"),
-                "created_at": F.expr(literal(run_time)),
-            }
-        )
-        .drop("last_id")
-    )
+def stamped_entries(entries: DataFrame, last_id: int, run_time: datetime) -> DataFrame:
+    """One run's log entries, a few per day loaded, with ids that follow ``last_id`` and the time of the run."""
+    log_id = f"{last_id}L + row_number() OVER (ORDER BY start_date, stock_code)"
+    return FETCH_LOG.conform(entries).withColumns({"log_id": F.expr(log_id), "created_at": F.expr(literal(run_time))})
 
 
 def outcome_entries(outcomes: DataFrame) -> DataFrame:

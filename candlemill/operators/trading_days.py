@@ -107,14 +107,19 @@ def resolve_trade_dates(bars: DataFrame, start: date, end: date) -> DataFrame:
     )
 
 
-def gap_dates(bars: DataFrame, as_of: date, lookback: int = GAP_LOOKBACK, *, exclude_as_of: bool = False) -> DataFrame:
-    """The recent weekdays without a single bar. Holidays are not told apart from outages.
+def gap_candidates(as_of: date, lookback: int = GAP_LOOKBACK, *, exclude_as_of: bool = False) -> list[date]:
+    """The days that a gap check looks at.
 
     Of the ``lookback`` newest weekdays one is left out: the oldest or, for a run before the market has closed, the
     newest (``exclude_as_of``).
     """
     recent = recent_weekdays(as_of, lookback)
-    checked = recent[1:] if exclude_as_of else recent[:-1]
+    return recent[1:] if exclude_as_of else recent[:-1]
+
+
+def gap_dates(bars: DataFrame, as_of: date, lookback: int = GAP_LOOKBACK, *, exclude_as_of: bool = False) -> DataFrame:
+    """Those of the :func:`gap_candidates` without a single bar. Holidays are not told apart from outages."""
+    checked = gap_candidates(as_of, lookback, exclude_as_of=exclude_as_of)
     traded = bars.where(is_in("trade_date", checked)).select("trade_date").distinct()
     return date_frame(bars.sparkSession, checked, "trade_date").join(traded, "trade_date", "left_anti")
 

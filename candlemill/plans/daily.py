@@ -8,25 +8,25 @@ and stay open until the whole day's job has been done for them.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
-from candlemill.functions.sql import exprs, is_in
+from candlemill.functions.sql import exprs, is_in, literals
 from candlemill.operators import feeds
 from candlemill.operators.fetch_log import outcome_entries
 from candlemill.operators.quality import union_all
 from candlemill.operators.stocks import new_stocks
-from candlemill.operators.trading_days import GAP_LOOKBACK, date_frame, dates_of, gap_dates, weekdays
-from candlemill.plans.derived import refresh_leaderboards, refresh_sector_bars
+from candlemill.operators.trading_days import GAP_LOOKBACK, date_frame, dates_of, gap_candidates, weekdays
+from candlemill.plans.derived import carry_closes_to, refresh_leaderboards, refresh_sector_bars
 from candlemill.plans.indices import backfill_indices
 from candlemill.plans.steps import append_log, loading, merge_feed_rows, quarantine
-from candlemill.session import checkpointed, run_together
+from candlemill.session import run_together
 from candlemill.sources import layouts, tables
 from candlemill.sources.payloads import parse_payloads
-from candlemill.sources.tables import BARS, FLOWS, PAYLOADS, STOCKS
+from candlemill.sources.tables import BARS, FLOWS, PAYLOADS, STOCK_DAY, STOCKS
 from candlemill.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -34,6 +34,8 @@ log = logging.getLogger(__name__)
 # The warehouse note that maps each open gap to how far it has come.
 _OPEN_GAPS = "open_gaps"
 _FOUND, _LOADED = "found", "loaded"
+# The note of the recent days that are known to have bars.
+_TRADED_DAYS = "traded_days"
 
 
 @dataclass(frozen=True)
@@ -72,9 +74,58 @@ def load_flows(warehouse: Warehouse, run_time: datetime, payloads: DataFrame | N
     return dates
 
 
+def load_feed(warehouse: Warehouse, run_time: datetime, feed: layouts.Feed) -> DataFrame:
+    """Load all landed payloads of one daily feed, log every date that it was asked for, and return the log entries.
+
+    Runs for any feeds may be started at the same time, from any process. They parse side by side and take turns only
+    to merge and to log, so the tables end as if they had run one after the other.
+    """
+    if feed not in layouts.DAILY_FEEDS:
+        raise ValueError(f"{feed.name} is not a daily feed")
+    payloads, merge = warehouse.read(PAYLOADS), _merge_flows if feed is layouts.FLOWS else _merge_quotes
+    with loading(warehouse, [feed], payloads) as rows:
+        *_, outcomes = run_together(
+            warehouse.spark,
+            lambda: merge(warehouse, rows, run_time),
+            lambda: quarantine(warehouse, rows),
+            lambda: _settled(feeds.daily_outcomes(feeds.requested_dates(payloads, [feed]), payloads, rows, [feed])),
+        )
+    return append_log(warehouse, outcome_entries(outcomes), run_time, feed.name)
+
+
+def reconcile_feed_loads(warehouse: Warehouse, entries: DataFrame) -> DataFrame:
+    """Daily feeds' log entries beside what is now stored for their dates: the rows, and a sum to check them by.
+
+    The sum is of volumes or of net flows. It leaves out the bars that both markets quote, for either may have won.
+    """
+    quotes = feeds.quote_rows(parse_payloads(warehouse.read(PAYLOADS), layouts.QUOTE_FEEDS))
+    bars = warehouse.read(BARS).join(feeds.contested_quotes(quotes), list(STOCK_DAY), "left")
+    measures = (
+        (layouts.QUOTE_FEEDS, bars, "if(is_contested, NULL, volume)"),
+        ([layouts.FLOWS], warehouse.read(FLOWS), "total"),
+    )
+    stored = union_all(
+        rows.groupBy(*exprs("trade_date AS start_date"))
+        .agg(*exprs("count(*) AS stored_rows", f"sum(CAST({measure} AS decimal(28,0))) AS control_sum"))
+        .selectExpr("*", f"explode(array({literals(feed.name for feed in sources)})) AS stock_code")
+        for sources, rows, measure in measures
+    )
+    return entries.join(stored, ["stock_code", "start_date"], "left").selectExpr(
+        *("stock_code AS feed", "start_date AS request_date", "log_id", "records_fetched", "status"),
+        *(f"coalesce({name}, 0) AS {name}" for name in ("stored_rows", "control_sum")),
+    )
+
+
 def find_gaps(warehouse: Warehouse, as_of: date, lookback: int = GAP_LOOKBACK) -> list[date]:
-    """The recent weekdays, ``as_of`` included, that have no bar at all."""
-    gaps = sorted(row.trade_date for row in gap_dates(warehouse.read(BARS), as_of, lookback).collect())
+    """The recent weekdays, ``as_of`` included, that have no bar at all.
+
+    The days found to have bars are noted with the state of the bars up to them, and not read again while that holds.
+    """
+    states = {day: warehouse.state_before(BARS, day + timedelta(1)) for day in gap_candidates(as_of, lookback)}
+    known = warehouse.note(_TRADED_DAYS)
+    unknown = [day for day, state in states.items() if known.get(str(day)) != state]
+    gaps = sorted(set(unknown).difference(dates_of(warehouse.read_periods(BARS, unknown))))
+    warehouse.leave_note(_TRADED_DAYS, {str(day): state for day, state in states.items() if day not in gaps})
     log.info("gaps: %s", ", ".join(map(str, gaps)) or "none")
     return gaps
 
@@ -112,6 +163,7 @@ def load_market_dates(warehouse: Warehouse, dates: Collection[date], run_time: d
     """The daily job for exactly these dates: quotes and flows, sector bars, leaderboards and indices, then the log.
 
     A changed close also changes the next day's figures, so derived tables are refreshed from the earliest date on.
+    Older bars are not read: the closes before that date are carried forward from the previous run's.
     """
 
     def derive() -> None:
@@ -123,7 +175,8 @@ def load_market_dates(warehouse: Warehouse, dates: Collection[date], run_time: d
         )
 
     if dates:
-        _load_dates(warehouse, dates, run_time, derive, beside=lambda: backfill_indices(warehouse, max(dates)))
+        beside = [lambda: carry_closes_to(warehouse, min(dates)), lambda: backfill_indices(warehouse, max(dates))]
+        _load_dates(warehouse, dates, run_time, derive, beside)
         _mark_gaps(warehouse, dates, None)
     return DailyLoad(sorted(dates), gaps=[])
 
@@ -135,11 +188,10 @@ def derived_rows(warehouse: Warehouse, dates: Collection[date]) -> DataFrame:
         tables.LEADERBOARD: ("category AS kind", "stock_code AS code", "board_rank", "change_percent AS change_pct"),
         tables.INDEX_BARS: ("'index' AS kind", "symbol AS code", "NULL AS board_rank", "NULL AS change_pct"),
     }
-    rows = union_all(
-        warehouse.read(table).selectExpr("trade_date", *names, "close_price", change, "volume")
+    return union_all(
+        _on_dates(warehouse, table, dates).selectExpr("trade_date", *names, "close_price", change, "volume")
         for table, (*names, change) in shapes.items()
     )
-    return rows.where(is_in("trade_date", dates))
 
 
 def summarize_load(warehouse: Warehouse, load: DailyLoad) -> DataFrame:
@@ -157,10 +209,10 @@ def summarize_load(warehouse: Warehouse, load: DailyLoad) -> DataFrame:
     }
     rows = date_frame(warehouse.spark, load.dates, "trade_date")
     for table, columns in measures.items():
-        rows = rows.unionByName(warehouse.read(table).selectExpr("trade_date", *columns), allowMissingColumns=True)
+        stored = _on_dates(warehouse, table, load.dates).selectExpr("trade_date", *columns)
+        rows = rows.unionByName(stored, allowMissingColumns=True)
     return (
-        rows.where(is_in("trade_date", load.dates))
-        .groupBy("trade_date")
+        rows.groupBy("trade_date")
         .agg(
             *exprs(
                 f"{is_in('trade_date', load.gaps)} AS was_gap",
@@ -195,7 +247,7 @@ def audit_daily_feeds(warehouse: Warehouse, run_time: datetime) -> DataFrame:
     """Log how every daily feed fared on every date that was ever requested, and return those outcomes."""
     payloads = warehouse.read(PAYLOADS)
     rows = parse_payloads(payloads, layouts.DAILY_FEEDS)
-    outcomes = checkpointed(feeds.daily_outcomes(feeds.requested_dates(payloads), payloads, rows))
+    outcomes = _settled(feeds.daily_outcomes(feeds.requested_dates(payloads), payloads, rows))
     append_log(warehouse, outcome_entries(outcomes), run_time, "audit")
     return outcomes
 
@@ -203,7 +255,8 @@ def audit_daily_feeds(warehouse: Warehouse, run_time: datetime) -> DataFrame:
 def register_stocks(warehouse: Warehouse, run_time: datetime) -> DataFrame:
     """Add the quoted stocks that the stock list lacks, and return them. Known stocks are never changed."""
     quotes = feeds.quote_rows(parse_payloads(warehouse.read(PAYLOADS), layouts.QUOTE_FEEDS))
-    added = warehouse.append(STOCKS, new_stocks(warehouse.read(STOCKS), quotes, run_time))
+    with warehouse.locked(STOCKS):
+        added = warehouse.append(STOCKS, new_stocks(warehouse.read(STOCKS), quotes, run_time))
     log.info("%d stocks added", added.count())
     return added
 
@@ -219,6 +272,17 @@ def _merge_flows(warehouse: Warehouse, rows: DataFrame, run_time: datetime) -> l
     return merge_feed_rows(warehouse, FLOWS, feeds.flow_rows(rows), tables.FLOW_VALUES, run_time)
 
 
+def _on_dates(warehouse: Warehouse, table: tables.Table, dates: Collection[date]) -> DataFrame:
+    """A table's rows of some dates. Of one that is stored by day, no other day's folder is listed."""
+    is_daily = table.partitioning is tables.BY_DAY
+    return warehouse.read_periods(table, dates) if is_daily else warehouse.read(table).where(is_in("trade_date", dates))
+
+
+def _settled(outcomes: DataFrame) -> DataFrame:
+    """Outcomes worked out now, while the parsed rows are cached. There are at most three for each day."""
+    return outcomes.sparkSession.createDataFrame(outcomes.toArrow(), outcomes.schema)
+
+
 def _payloads_for(warehouse: Warehouse, dates: Collection[date]) -> DataFrame:
     return warehouse.read(PAYLOADS).where(is_in("request_date", dates))
 
@@ -231,10 +295,11 @@ def _open_gaps(warehouse: Warehouse, as_of: date, lookback: int) -> dict[date, s
 
 def _mark_gaps(warehouse: Warehouse, dates: Collection[date], state: str | None) -> None:
     """Set how far the gaps on these dates have come. No state means that they are closed."""
-    before = warehouse.note(_OPEN_GAPS)
-    after = {day: now for day, now in (before | dict.fromkeys(map(str, dates), state)).items() if now}
-    if after != before:
-        warehouse.leave_note(_OPEN_GAPS, after)
+    with warehouse.locked(_OPEN_GAPS):
+        before = warehouse.note(_OPEN_GAPS)
+        after = {day: now for day, now in (before | dict.fromkeys(map(str, dates), state)).items() if now}
+        if after != before:
+            warehouse.leave_note(_OPEN_GAPS, after)
 
 
 def _load_dates(
@@ -242,7 +307,7 @@ def _load_dates(
     dates: Collection[date],
     run_time: datetime,
     after_bars: Callable[[], object] = lambda: None,
-    beside: Callable[[], object] = lambda: None,
+    beside: Sequence[Callable[[], object]] = (),
 ) -> None:
     """Load the dates' feeds. The log comes after all other steps, so it never reports a run that did not finish."""
     payloads = _payloads_for(warehouse, dates)
@@ -254,14 +319,14 @@ def _load_dates(
 
         def count_outcomes() -> DataFrame:
             requested = date_frame(warehouse.spark, dates, "request_date")
-            return checkpointed(feeds.daily_outcomes(requested, payloads, rows))
+            return _settled(feeds.daily_outcomes(requested, payloads, rows))
 
         *_, outcomes = run_together(
             warehouse.spark,
             merge_bars,
             lambda: _merge_flows(warehouse, rows, run_time),
             lambda: quarantine(warehouse, rows),
-            beside,
+            *beside,
             count_outcomes,
         )
     append_log(warehouse, outcome_entries(outcomes), run_time, sorted(dates))

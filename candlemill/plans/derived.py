@@ -39,42 +39,41 @@ JUNK_SECTOR_CODES = ("10", "17", "98")
 SECTOR_BAR_UPDATES = (*BAR_VALUES, "change_pct")
 
 
-def bars_since(warehouse: Warehouse, day: date) -> DataFrame:
-    """The bars from ``day`` on, and each stock's last priced bar before it, however old: all that changes need.
+def carry_closes_to(warehouse: Warehouse, day: date) -> None:
+    """Store each stock's last priced bar before ``day``, however old, unless that is stored already.
 
-    Those earlier closes are stored under a name for the state of the bars that they came from, so they are worked
-    out again only if older bars have been replaced. A new day's are carried forward from the latest that still hold.
+    The closes are stored under a name for the state of the bars that they came from, and hold until older bars are
+    replaced. A new day's are carried forward from the latest that still hold, so only the first reads all history.
     """
-    names = warehouse.period_names(PRIOR_CLOSES)
-    stored_days = sorted((stored for stored in names if stored <= day), reverse=True)
-    start = next((stored for stored in stored_days if names[stored] == warehouse.state_before(BARS, stored)), None)
-
-    def from_stored(first: date) -> DataFrame:
-        closes = BARS.conform(warehouse.read_periods(PRIOR_CLOSES, [first]))
-        return closes.unionByName(warehouse.read_since(BARS, first))
+    with warehouse.locked(PRIOR_CLOSES):
+        names = warehouse.period_names(PRIOR_CLOSES)
+        stored_days = sorted((stored for stored in names if stored <= day), reverse=True)
+        start = next((stored for stored in stored_days if names[stored] == warehouse.state_before(BARS, stored)), None)
+        if start != day:
+            state = warehouse.state_before(BARS, day)
+            bars = _closes_and_bars(warehouse, start) if start else warehouse.read(BARS)
+            closes = latest_bars(priced(bars).where(f"trade_date < {literal(day)}"))
+            dated = closes.selectExpr("*", f"{literal(day)} AS before_date")
+            warehouse.replace_periods(PRIOR_CLOSES, [day], dated, state)
 
-    if start != day:
-        state = warehouse.state_before(BARS, day)
-        earlier = priced(from_stored(start) if start else warehouse.read(BARS)).where(f"trade_date < {literal(day)}")
-        closes = latest_bars(earlier).selectExpr("*", f"{literal(day)} AS before_date")
-        warehouse.replace_periods(PRIOR_CLOSES, [day], closes, state)
-    return from_stored(day)
 
+def bars_since(warehouse: Warehouse, day: date) -> DataFrame:
+    """The bars from ``day`` on, and each stock's last priced bar before it: all that the changes since then need."""
+    carry_closes_to(warehouse, day)
+    return _closes_and_bars(warehouse, day)
 
-def refresh_leaderboards(
-    warehouse: Warehouse, dates: Collection[date] | None = None, bars: DataFrame | None = None
-) -> None:
-    """Rank the given dates, or all, and replace their stored lists whole. A list that is now empty is cleared.
 
-    ``bars`` can be the :func:`bars_since` the first of the dates, which saves a scan of the history.
-    """
-    board = leaderboard(warehouse.read(BARS) if bars is None else bars, warehouse.read(STOCKS), dates)
-    if dates is None:
-        warehouse.overwrite(LEADERBOARD, board)
-    else:
-        months = {day.replace(day=1) for day in dates}
-        stored = warehouse.read_periods(LEADERBOARD, months)
-        warehouse.replace_periods(LEADERBOARD, months, replace_slice(stored, board, is_in("trade_date", dates)))
+def refresh_leaderboards(warehouse: Warehouse, dates: Collection[date] | None = None) -> None:
+    """Rank the given dates, or all, and replace their stored lists whole. A list that is now empty is cleared."""
+    with warehouse.locked(LEADERBOARD):
+        stocks = warehouse.read(STOCKS)
+        if dates is None:
+            warehouse.overwrite(LEADERBOARD, leaderboard(warehouse.read(BARS), stocks))
+        elif dates:
+            board = leaderboard(bars_since(warehouse, min(dates)), stocks, dates)
+            months = {day.replace(day=1) for day in dates}
+            stored = warehouse.read_periods(LEADERBOARD, months)
+            warehouse.replace_periods(LEADERBOARD, months, replace_slice(stored, board, is_in("trade_date", dates)))
 
 
 def refresh_leaderboard_for(warehouse: Warehouse, day: date) -> date:
@@ -92,16 +91,23 @@ def refresh_sector_bars(
     The industries that were left out because they match no sector are stored, with their stock counts, and returned.
     """
     stocks, sector_list = warehouse.read(STOCKS), warehouse.read(SECTORS)
-    stored = warehouse.read(SECTOR_BARS) if warehouse.has(SECTOR_BARS) else None
 
     def store_bars() -> None:
-        if dates is None:
-            rows = sectors.sector_bars(warehouse.read(BARS), stocks, sector_list, stored)
-        else:
+        with warehouse.locked(SECTOR_BARS):
+            if dates is None:
+                stored = warehouse.read(SECTOR_BARS) if warehouse.has(SECTOR_BARS) else None
+                warehouse.overwrite(SECTOR_BARS, upserted(warehouse.read(BARS), stored, "true"))
+                return
             # A date's change needs the day before it, whether or not that has been stored.
-            bars = warehouse.read_periods(BARS, {*dates, *(day - timedelta(1) for day in dates)})
-            rows = sectors.sector_bars(bars, stocks, sector_list, stored).where(is_in("trade_date", dates))
-        warehouse.overwrite(SECTOR_BARS, rows if stored is None else upsert(stored, rows, SECTOR_BARS.key, update))
+            days = {*dates, *(day - timedelta(1) for day in dates)}
+            years = {day.year for day in days}
+            stored = warehouse.read_periods(SECTOR_BARS, years) if warehouse.has(SECTOR_BARS) else None
+            rows = upserted(warehouse.read_periods(BARS, days), stored, is_in("trade_date", dates))
+            warehouse.replace_periods(SECTOR_BARS, years, rows)
+
+    def upserted(bars: DataFrame, stored: DataFrame | None, is_wanted: str) -> DataFrame:
+        rows = sectors.sector_bars(bars, stocks, sector_list, stored).where(is_wanted)
+        return rows if stored is None else upsert(stored, rows, SECTOR_BARS.key, update)
 
     def store_unmapped() -> int:
         mapping = sectors.industry_mapping(stocks, sector_list)
@@ -123,12 +129,18 @@ def clean_and_rebuild_sectors(
 
     Each table is replaced whole, and comes out the same whichever of the others a stopped run has already replaced.
     """
-    stocks = relabel_industries(warehouse.read(STOCKS), labels)
-    remaining = sectors.without_sectors(warehouse.read(SECTORS), junk_codes)
-    run_together(
-        warehouse.spark,
-        lambda: warehouse.overwrite(STOCKS, stocks),
-        lambda: warehouse.overwrite(SECTORS, remaining),
-        lambda: warehouse.overwrite(INDUSTRIES, sectors.industry_table(remaining, run_time)),
-        lambda: warehouse.overwrite(SECTOR_BARS, sectors.sector_history(warehouse.read(BARS), stocks, remaining)),
-    )
+    with warehouse.locked(STOCKS, SECTORS, INDUSTRIES, SECTOR_BARS):
+        stocks = relabel_industries(warehouse.read(STOCKS), labels)
+        remaining = sectors.without_sectors(warehouse.read(SECTORS), junk_codes)
+        run_together(
+            warehouse.spark,
+            lambda: warehouse.overwrite(STOCKS, stocks),
+            lambda: warehouse.overwrite(SECTORS, remaining),
+            lambda: warehouse.overwrite(INDUSTRIES, sectors.industry_table(remaining, run_time)),
+            lambda: warehouse.overwrite(SECTOR_BARS, sectors.sector_history(warehouse.read(BARS), stocks, remaining)),
+        )
+
+
+def _closes_and_bars(warehouse: Warehouse, day: date) -> DataFrame:
+    closes = BARS.conform(warehouse.read_periods(PRIOR_CLOSES, [day]))
+    return closes.unionByName(warehouse.read_since(BARS, day))

@@ -61,7 +61,7 @@ def load_monthly_revenue(
             steps.append(partial(merge_feed_rows, warehouse, REVENUE, reports, update, run_time))
             steps.append(partial(quarantine, warehouse, rows))
             if update_industries:
-                steps.append(partial(warehouse.overwrite, STOCKS, sync_industries(warehouse.read(STOCKS), reports)))
+                steps.append(partial(_take_industries, warehouse, reports))
         periods, *_ = run_together(warehouse.spark, *steps)
     return ReportLoad(periods, reports)
 
@@ -146,14 +146,20 @@ def build_industry_history(warehouse: Warehouse) -> DataFrame:
 
 def sync_stock_industries(warehouse: Warehouse) -> DataFrame:
     """Set each known stock's industry to its last reported one. Returns every stock's old and new industry."""
-    before = warehouse.read(STOCKS)
     reports = feeds.revenue_rows(parse_payloads(warehouse.read(PAYLOADS), [layouts.REVENUE]))
-    warehouse.overwrite(STOCKS, sync_industries(before, reports))
-    changes = industry_changes(before, warehouse.read(STOCKS))
+    with warehouse.locked(STOCKS):
+        before = warehouse.read(STOCKS)
+        _take_industries(warehouse, reports)
+        changes = industry_changes(before, warehouse.read(STOCKS))
     log.info("%d stocks changed industry", changes.where("changed").count())
     return changes
 
 
+def _take_industries(warehouse: Warehouse, reports: DataFrame) -> None:
+    with warehouse.locked(STOCKS):
+        warehouse.overwrite(STOCKS, sync_industries(warehouse.read(STOCKS), reports))
+
+
 def _count_rows(rows: DataFrame, reports: Sequence[layouts.Feed], period: str) -> dict[tuple[str, str], int]:
     """The number of sound rows per report and period."""
     counted = sound_rows(rows, reports).groupBy("feed", F.expr(period)).count().collect()

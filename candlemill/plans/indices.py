@@ -33,9 +33,11 @@ def backfill_indices(
     warehouse: Warehouse, end: date, symbol: str | None = None, bootstrap_start: date | None = None
 ) -> list[IndexProgress]:
     """Append the downloaded bars that follow each index's latest stored date, up to ``end``."""
-    ranges = pending_ranges(warehouse.read(INDEX_BARS), end, choose_symbols(symbol), bootstrap_start).toArrow()
-    new_bars = new_index_bars(warehouse.read(INDEX_QUOTES), warehouse.spark.createDataFrame(ranges))
-    inserted = dict(warehouse.append(INDEX_BARS, new_bars).groupBy("symbol").count().collect())
+    with warehouse.locked(INDEX_BARS):
+        ranges = pending_ranges(warehouse.read(INDEX_BARS), end, choose_symbols(symbol), bootstrap_start).toArrow()
+        new_bars = new_index_bars(warehouse.read(INDEX_QUOTES), warehouse.spark.createDataFrame(ranges))
+        added = warehouse.append(INDEX_BARS, new_bars)
+    inserted = dict(added.groupBy("symbol").count().collect())
     report = [IndexProgress(**index, inserted=inserted.get(index["symbol"], 0)) for index in ranges.to_pylist()]
     log.info("indices: %s", "; ".join(map(str, report)))
     return report

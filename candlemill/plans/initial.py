@@ -14,7 +14,7 @@ from candlemill.operators.quality import union_all
 from candlemill.plans.daily import load_flows, load_quotes
 from candlemill.plans.fundamentals import backfill_statements, load_monthly_revenue, load_quarterly_results
 from candlemill.plans.steps import append_log, from_unseen_payloads
-from candlemill.session import new_work_folder, run_together
+from candlemill.session import WorkArea, run_together
 from candlemill.sources.tables import BARS, FLOWS, QUARANTINE, QUARTERS, REVENUE, Table
 from candlemill.sources.warehouse import Warehouse
 
@@ -34,7 +34,30 @@ def initial_load(warehouse: Warehouse, run_time: datetime) -> dict[str, int]:
     Every load is logged. If one fails, all four tables stay as they were and only the failure is logged.
     """
     warehouse.create()
-    draft = Warehouse(warehouse.spark, new_work_folder(warehouse.spark, "draft"), seed_dir=warehouse.root)
+    with WorkArea(warehouse.spark) as area:
+        draft = Warehouse(warehouse.spark, area.new_folder("draft"), seed_dir=warehouse.root)
+        counts = _fill_draft(draft, warehouse, run_time)
+        with warehouse.locked(*_CONTROLS, QUARANTINE):
+            rejects = from_unseen_payloads(warehouse.read(QUARANTINE), draft.read(QUARANTINE))
+            copies = (partial(warehouse.overwrite, table, draft.read(table)) for table in _CONTROLS)
+            run_together(warehouse.spark, *copies, partial(warehouse.append, QUARANTINE, rejects))
+    _log_loads(warehouse, {name: ("ok", count, None) for name, count in counts.items()}, run_time)
+    return counts
+
+
+def control_totals(warehouse: Warehouse) -> DataFrame:
+    """Per fact table and period, its row count and a control sum to check the load against its source."""
+    return union_all(
+        warehouse.read(table)
+        .groupBy(*exprs(f"{period} AS period"))
+        .agg(*exprs("count(*) AS row_count", f"CAST(sum({measure}) AS decimal(38,2)) AS control_sum"))
+        .selectExpr(f"{literal(table.name)} AS table_name", "CAST(period AS string)", "row_count", "control_sum")
+        for table, (period, measure) in _CONTROLS.items()
+    )
+
+
+def _fill_draft(draft: Warehouse, warehouse: Warehouse, run_time: datetime) -> dict[str, int]:
+    """Run the loads on the draft and return each table's row count. Failures are logged in the real warehouse."""
     counts: dict[str, int] = {}
     errors: dict[str, str] = {}
 
@@ -60,24 +83,9 @@ def initial_load(warehouse: Warehouse, run_time: datetime) -> dict[str, int]:
     finally:
         if errors:
             _log_loads(warehouse, {name: ("fail", 0, error) for name, error in errors.items()}, run_time)
-    rejects = from_unseen_payloads(warehouse.read(QUARANTINE), draft.read(QUARANTINE))
-    copies = (partial(warehouse.overwrite, table, draft.read(table)) for table in _CONTROLS)
-    run_together(warehouse.spark, *copies, partial(warehouse.append, QUARANTINE, rejects))
-    _log_loads(warehouse, {name: ("ok", count, None) for name, count in counts.items()}, run_time)
     return counts
 
 
-def control_totals(warehouse: Warehouse) -> DataFrame:
-    """Per fact table and period, its row count and a control sum to check the load against its source."""
-    return union_all(
-        warehouse.read(table)
-        .groupBy(*exprs(f"{period} AS period"))
-        .agg(*exprs("count(*) AS row_count", f"CAST(sum({measure}) AS decimal(38,2)) AS control_sum"))
-        .selectExpr(f"{literal(table.name)} AS table_name", "CAST(period AS string)", "row_count", "control_sum")
-        for table, (period, measure) in _CONTROLS.items()
-    )
-
-
 def _log_loads(warehouse: Warehouse, outcomes: Mapping[str, tuple[str, int, str | None]], run_time: datetime) -> None:
     values = ", ".join(f"({literals([name, *outcome])})" for name, outcome in sorted(outcomes.items()))
     entries = warehouse.spark.sql(f"VALUES {values} AS loads(table_name, status, records_fetched, error_message)")

@@ -46,8 +46,9 @@ def _ingest(
     warehouse: Warehouse, folder: str, feeds: Sequence[Feed], shape: Callable[[DataFrame], DataFrame], table: Table
 ) -> None:
     """Files whose rows are already stored are not parsed again, so the job can be run as often as files land."""
-    files = from_unseen_payloads(warehouse.read(table), read_landed(warehouse.spark, feeds, folder))
-    with cached(parse_bodies(files, feeds)) as rows:
-        # The rejects go first, since a restart no longer looks at a file once its rows are stored.
-        quarantine(warehouse, rows)
-        warehouse.append(table, shape(rows))
+    with warehouse.locked(QUARANTINE, table):
+        files = from_unseen_payloads(warehouse.read(table), read_landed(warehouse.spark, feeds, folder))
+        with cached(parse_bodies(files, feeds)) as rows:
+            # The rejects go first, since a restart no longer looks at a file once its rows are stored.
+            quarantine(warehouse, rows)
+            warehouse.append(table, shape(rows))

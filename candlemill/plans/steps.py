@@ -8,6 +8,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from candlemill.functions.key_filter import maybe_among
 from candlemill.functions.sql import exprs, literal
 from candlemill.operators.fetch_log import stamped_entries
 from candlemill.operators.merge import last_per_key, unseen_rows, upsert
@@ -17,6 +18,8 @@ from candlemill.sources.payloads import FEED_ORDER, parse_payloads, rejected_row
 from candlemill.sources.tables import FETCH_LOG, PAYLOADS, QUARANTINE, SOURCE, Period, Table
 from candlemill.sources.warehouse import Warehouse, name_for
 
+_LOG_NOTE = "fetch_log"
+
 
 @contextmanager
 def loading(warehouse: Warehouse, feeds: Sequence[Feed], payloads: DataFrame | None = None) -> Iterator[DataFrame]:
@@ -52,25 +55,30 @@ def merge_periods(
     """Upsert a batch with one row per key. Only its periods are read and rewritten; new rows get the run's time."""
     stamped = table.conform(batch.selectExpr("*", f"{literal(run_time)} AS created_at"))
     version = [name for name in SOURCE if name in table.columns]
-    merged = upsert(warehouse.read_periods(table, periods), stamped, table.key, update, version)
-    warehouse.replace_periods(table, periods, merged)
+    with warehouse.locked(table):
+        merged = upsert(warehouse.read_periods(table, periods), stamped, table.key, update, version)
+        warehouse.replace_periods(table, periods, merged)
 
 
 def quarantine(warehouse: Warehouse, rows: DataFrame) -> None:
     """Set aside the unusable payloads and flawed rows among parsed rows, unless an earlier run already has."""
     rejects = rejected_rows(rows)
-    if warehouse.has(QUARANTINE):
-        # Ids rise as payloads land, so file statistics let this skip nearly all of a large quarantine.
-        lowest, highest = rows.agg(*exprs("min(payload_id)", "max(payload_id)")).first()
-        nearby = warehouse.read(QUARANTINE).where(f"payload_id BETWEEN {literal(lowest)} AND {literal(highest)}")
-        rejects = from_unseen_payloads(nearby, rejects)
-    warehouse.append(QUARANTINE, rejects)
+    with warehouse.locked(QUARANTINE):
+        if warehouse.has(QUARANTINE):
+            # Ids rise as payloads land, so file statistics let this skip nearly all of a large quarantine.
+            lowest, highest = rows.agg(*exprs("min(payload_id)", "max(payload_id)")).first()
+            nearby = warehouse.read(QUARANTINE).where(f"payload_id BETWEEN {literal(lowest)} AND {literal(highest)}")
+            rejects = from_unseen_payloads(nearby, rejects)
+        warehouse.append(QUARANTINE, rejects)
 
 
 def quarantine_all_feeds(warehouse: Warehouse) -> None:
     """Check every landed payload and quarantine what is wrong with it, without loading anything."""
-    payloads = from_unseen_payloads(warehouse.read(QUARANTINE), warehouse.read(PAYLOADS))
-    warehouse.append(QUARANTINE, rejected_rows(parse_payloads(payloads, ALL_FEEDS)))
+    with warehouse.locked(QUARANTINE):
+        stored, landed = warehouse.read(QUARANTINE), warehouse.read(PAYLOADS)
+        if warehouse.has(QUARANTINE):
+            landed = landed.where(maybe_among("payload_id", from_unseen_payloads(stored, landed).select("payload_id")))
+        warehouse.append(QUARANTINE, from_unseen_payloads(stored, rejected_rows(parse_payloads(landed, ALL_FEEDS))))
 
 
 def from_unseen_payloads(stored: DataFrame, rows: DataFrame) -> DataFrame:
@@ -80,10 +88,15 @@ def from_unseen_payloads(stored: DataFrame, rows: DataFrame) -> DataFrame:
     return unseen_rows(stored.select(*key).distinct(), rows, key)
 
 
-def append_log(warehouse: Warehouse, entries: DataFrame, run_time: datetime, subject: object) -> None:
+def append_log(warehouse: Warehouse, entries: DataFrame, run_time: datetime, subject: object) -> DataFrame:
     """Add entries to the fetch log, unless a run of the same time has already logged this ``subject``.
 
-    Earlier entries are neither changed nor rewritten.
+    Returns them as stored. Jobs take turns at the log, so no id is given out twice, and earlier entries are neither
+    changed nor rewritten. The last id seen is noted, so that file statistics let the next run skip all older entries.
     """
-    stamped = stamped_entries(warehouse.read(FETCH_LOG), entries, run_time)
-    warehouse.append(FETCH_LOG, stamped, name_for(run_time, subject))
+    with warehouse.locked(FETCH_LOG):
+        noted_id = warehouse.note(_LOG_NOTE).get("last_id", 0)
+        newer = warehouse.read(FETCH_LOG).where(f"log_id > {noted_id}").select("log_id")
+        last_id = max([noted_id, *(row.log_id for row in newer.orderBy("log_id", ascending=False).take(1))])
+        warehouse.leave_note(_LOG_NOTE, {"last_id": last_id})
+        return warehouse.append(FETCH_LOG, stamped_entries(entries, last_id, run_time), name_for(run_time, subject))

@@ -3,16 +3,21 @@
 from __future__ import annotations
 
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from candlemill.functions.sql import is_in
 from candlemill.plans import daily, derived, fundamentals, indices, initial
 from candlemill.queries import duckdb_parts as parts
 from candlemill.queries.common import AS_OF, RUN_TIME, trial_warehouse
 from candlemill.queries.duckdb_feeds import FEEDS, merged_bars, merged_flows
+from candlemill.session import run_together
 from candlemill.sources import tables
-from candlemill.sources.tables import BARS, FLOWS, SOURCE, STOCK_DAY
+from candlemill.sources.layouts import DAILY_FEEDS
+from candlemill.sources.tables import BARS, FETCH_LOG, FLOWS, SOURCE, STOCK_DAY
+from candlemill.sources.warehouse import Warehouse
 
 _QUARTER_KEY = "stock_code, fiscal_year, fiscal_quarter"
 _NEW_ROW = {"created_at": parts.RUN_TIME}
@@ -83,6 +88,34 @@ def institutional_flows_load(spark: SparkSession, data_dir: str, *, run_time: da
 INSTITUTIONAL_FLOWS_LOAD_SQL = f"WITH {FEEDS} {merged_flows()}"
 
 
+def concurrent_feed_loads(spark: SparkSession, data_dir: str, *, run_time: datetime = RUN_TIME) -> DataFrame:
+    """Load the three daily feeds in independent runs at once, and set their log entries beside the stored rows."""
+    warehouse = trial_warehouse(spark, data_dir)
+    earlier_log = warehouse.read(FETCH_LOG)
+    handles = {feed: Warehouse(spark, warehouse.root, data_dir) for feed in DAILY_FEEDS}
+    run_together(spark, *(partial(daily.load_feed, own, run_time, feed) for feed, own in handles.items()))
+    is_added = F.col("log_id") > earlier_log.agg(F.expr("coalesce(max(log_id), 0)")).scalar()
+    return daily.reconcile_feed_loads(warehouse, warehouse.read(FETCH_LOG).where(is_added))
+
+
+# All columns of the feeds' log entries but their ids, which depend on the order in which the runs end.
+FEED_LOAD_TOTALS_SQL = f"""
+    WITH {FEEDS},
+    contested AS (SELECT stock_code, trade_date, count(DISTINCT feed) > 1 AS in_both FROM quote_rows GROUP BY ALL),
+    stored AS (
+        SELECT trade_date, false AS is_flow, if(in_both, NULL, volume) AS amount
+        FROM ({merged_bars()}) LEFT JOIN contested USING (stock_code, trade_date)
+        UNION ALL SELECT trade_date, true, total FROM ({merged_flows()})),
+    sound AS (SELECT request_date, feed FROM quote_rows UNION ALL SELECT request_date, feed FROM flow_rows),
+    logged AS (
+        SELECT *, (SELECT count(*) FROM sound WHERE request_date = due.request_date AND feed = due.feed) AS fetched
+        FROM (SELECT DISTINCT feed, request_date FROM payloads WHERE feed LIKE '%ALL' AND request_date IS NOT NULL) due)
+    SELECT feed, request_date, fetched AS records_fetched, if(fetched > 0, 'ok', 'fail') AS status,
+           count(trade_date) AS stored_rows, coalesce(sum(amount), 0)::DECIMAL(38,0) AS control_sum
+    FROM logged LEFT JOIN stored ON trade_date = request_date AND is_flow = (feed = 'INST_ALL')
+    GROUP BY feed, request_date, fetched"""
+
+
 def gap_backfill(spark: SparkSession, data_dir: str, *, run_time: datetime = RUN_TIME) -> DataFrame:
     """Fill the recent weekdays that have no bars, and show the quotes and flow totals that were loaded."""
     warehouse = trial_warehouse(spark, data_dir)

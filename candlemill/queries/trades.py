@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlemill.operators import lots, trades
+from candlemill.operators import lots, positions, trades
 from candlemill.queries import duckdb_parts as parts
 from candlemill.queries.common import read, read_table
 from candlemill.sources.tables import BARS, TRADES
@@ -67,6 +67,32 @@ REALIZED_PROFIT_SQL = """
     WINDOW so_far AS (PARTITION BY stock_code ORDER BY trade_date)"""
 
 
+def position_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every traded stock's position at the end of each trading day, priced at its latest close, with its profit."""
+    return positions.daily_valuation(*read(spark, data_dir, TRADES, BARS))
+
+
+POSITION_VALUATION_SQL = """
+    WITH book AS (
+        SELECT DISTINCT stock_code, traded_at, traded_at::DATE AS day, price::DECIMAL(18,2) AS price,
+               if(lower(trim(side, ' ')) = 'buy', 1, -1) * quantity::BIGINT AS shares
+        FROM stock_trades WHERE lower(trim(side, ' ')) IN ('buy', 'sell') AND quantity > 0),
+    held AS (
+        SELECT stock_code, value_date, sum(shares)::BIGINT AS net_quantity,
+               sum(-price * shares)::DECIMAL(38,2) AS net_cash
+        FROM book JOIN (SELECT trade_date AS value_date FROM daily_kline UNION SELECT day FROM book)
+                    ON day <= value_date
+        GROUP BY ALL),
+    valued AS (
+        SELECT held.*, close_price AS mark_price, trade_date AS mark_date,
+               if(net_quantity = 0, 0, net_quantity * close_price)::DECIMAL(38,2) AS market_value,
+               net_cash + market_value AS total_profit
+        FROM held ASOF LEFT JOIN (FROM daily_kline WHERE close_price > 0) b
+                    ON b.stock_code = held.stock_code AND trade_date <= value_date)
+    SELECT *, total_profit - lag(total_profit, 1, 0) OVER (PARTITION BY stock_code ORDER BY value_date) AS day_profit
+    FROM valued"""
+
+
 def trade_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, how many transactions were inserted twice or arrived late, to tell when a day's figures are final."""
     return trades.arrival_report(read_table(spark, data_dir, TRADES))

@@ -11,20 +11,26 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from candlemill.sources.files import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _RESIZE_CACHED_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 _CHANGING_SETTING = threading.Lock()
+_CURRENT_AREA: ContextVar[WorkArea | None] = ContextVar("work_area", default=None)
 
 # Settings that can only be given before a session starts.
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Let Spark remove a checkpoint's files once no DataFrame needs them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The daily job alone generates more classes than the default cache holds, and streams reuse theirs every batch.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every column expression slows plan building several times over.
@@ -68,9 +74,45 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+class WorkArea:
+    """Work folders that are removed together once their rows have been consumed.
+
+    As a ``with`` block, it takes in all work folders that are made inside, by concurrent steps too, and is released
+    at the end, even after an error. DataFrames that read from those folders must not leave the block.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._name = f"work-{uuid.uuid4().hex}"
+        self._home: str | None = None
+
+    def __enter__(self) -> WorkArea:
+        self._outer = _CURRENT_AREA.set(self)
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        _CURRENT_AREA.reset(self._outer)
+        self.release()
+
+    def new_folder(self, label: str) -> str:
+        self._home = self._home or shared_folder(self._spark).rstrip("/")
+        return f"{self._home}/{self._name}/{label}-{uuid.uuid4().hex}"
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Write ``rows`` to a new folder of this area as Parquet and read them back."""
+        folder = self.new_folder("rows")
+        rows.write.parquet(folder)
+        return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+    def release(self) -> None:
+        """Remove the area's own folder, whose random name nothing else can have used."""
+        if self._home:
+            Folder(self._spark, self._home).remove(self._name)
+
+
 def new_work_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    """A path in the shared folder that nothing has used yet. Outside a :class:`WorkArea` block it is never removed."""
+    return (_CURRENT_AREA.get() or WorkArea(spark)).new_folder(label)
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -80,10 +122,8 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 def materialized(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to the shared folder and read them back. Spark then knows their size when it plans a join."""
-    folder = new_work_folder(rows.sparkSession, "rows")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    """Write ``rows`` to a new work folder and read them back. Spark then knows their size when it plans a join."""
+    return (_CURRENT_AREA.get() or WorkArea(rows.sparkSession)).store(rows)
 
 
 @contextmanager
@@ -100,10 +140,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps as concurrent Spark jobs, wait for all of them and return their results in order.
 
-    The steps take part in the caller's job group.
+    The steps take part in the caller's job group and work area.
     """
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
 
 

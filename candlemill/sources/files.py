@@ -43,6 +43,18 @@ class Folder:
         """The sorted last names of the paths that match a glob pattern; none if the folder does not exist."""
         return sorted(entry.getPath().getName() for entry in self._files.globStatus(self._inside(pattern)) or [])
 
+    def modification_times(self) -> dict[str, int]:
+        """When each file in the folder was last changed, in milliseconds by the file system's own clock."""
+        return {entry.getPath().getName(): entry.getModificationTime() for entry in self._files.listStatus(self._path)}
+
+    def touch(self, name: str) -> None:
+        """Create an empty file, or write it anew so that its modification time is now."""
+        self._files.create(self._inside(name), True).close()
+
+    def remove(self, name: str) -> None:
+        """Remove a file or folder that the caller has itself made inside this one, under a random name."""
+        self._files.delete(self._inside(name), True)
+
     def move(self, name: str, new_name: str) -> None:
         """Rename something inside the folder to a name that is still free."""
         target = self._inside(new_name)

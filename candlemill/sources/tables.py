@@ -76,6 +76,7 @@ SOURCE = ("source_fetched_at", "source_payload_id")
 
 BY_DAY = Partitioning("trade_date", "trade_date", date.fromisoformat)
 BY_MONTH = Partitioning("trade_month", "trunc(trade_date, 'month')", date.fromisoformat)
+BY_YEAR = Partitioning("trade_year", "year(trade_date)", int)
 BY_FISCAL_YEAR = Partitioning("fiscal_year", "fiscal_year", int)
 # Month labels are stored as reported, so all that are not months share period 0.
 BY_REPORT_MONTH = Partitioning("report_month", f"if({is_roc_month('year_month')}, try_cast(year_month AS int), 0)", int)
@@ -233,6 +234,7 @@ SECTOR_BARS = Table(
         "trades": "bigint",
     },
     key=("sector_code", "trade_date"),
+    partitioning=BY_YEAR,
 )
 LEADERBOARD = Table(
     "daily_leaderboard",
@@ -250,6 +252,12 @@ LEADERBOARD = Table(
     key=("trade_date", "category", "board_rank"),
     partitioning=BY_MONTH,
 )
+PRIOR_CLOSES = Table(
+    "prior_closes",
+    {**_STOCK_DAY, "close_price": PRICE, "volume": "bigint", "before_date": "date"},
+    key=("stock_code", "before_date"),
+    partitioning=Partitioning("before_date", "before_date", date.fromisoformat),
+)
 
 # Records of the loads.
 
@@ -301,12 +309,6 @@ QUOTES_WITH_FLOWS = Table(
     key=STOCK_DAY,
     partitioning=BY_DAY,
 )
-PRIOR_CLOSES = Table(
-    "prior_closes",
-    {**_STOCK_DAY, "close_price": PRICE, "volume": "bigint", "before_date": "date"},
-    key=("stock_code", "before_date"),
-    partitioning=Partitioning("before_date", "before_date", date.fromisoformat),
-)
 PAYLOAD_OUTCOMES = Table(
     "payload_outcomes",
     {"payload_id": "bigint", "feed": "string", "fetch_date": "date", "outcome": "string", **_ARRIVAL},

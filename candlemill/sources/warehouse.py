@@ -8,7 +8,7 @@ published in one small step: replaced rows by rewriting the table's marker, adde
     <root>/feed_quarantine/added_to=seed/batch=rows-81d0.../part-....parquet
 
 That is all: there is no log, and no transaction across tables. Each job orders its steps so that running it again
-finishes it. Any number of jobs may add to a table at once, but only one at a time may replace rows in it.
+finishes it. Jobs may run side by side, in one process or several: those that change the same table take turns at it.
 """
 
 from __future__ import annotations
@@ -16,7 +16,9 @@ from __future__ import annotations
 import functools
 import hashlib
 import uuid
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from dataclasses import asdict, dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -25,10 +27,13 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.sql import literal
 from candlemill.sources.files import Folder
+from candlemill.sources.locks import LEASE_SECONDS, FolderLock
 from candlemill.sources.tables import SOURCE, Period, Table
 
 _NOTES = "_notes"
 _SEED = "seed"
+# The locks that the running step holds, by their folders.
+_HELD_LOCKS: ContextVar[Mapping[str, FolderLock]] = ContextVar("held_locks")
 
 
 class MissingColumnError(ValueError):
@@ -72,10 +77,14 @@ class Warehouse:
 
     The seed is neither copied nor changed: its rows show through for every period that no job has rewritten.
     A write can be given a ``name`` of letters and digits. It is then not published again if a restart repeats it.
+    A process that is killed while changing a table keeps other jobs away from it for ``lease_seconds``.
     """
 
-    def __init__(self, spark: SparkSession, root: str, seed_dir: str | None = None):
+    def __init__(
+        self, spark: SparkSession, root: str, seed_dir: str | None = None, lease_seconds: float = LEASE_SECONDS
+    ):
         self.spark = spark
+        self.lease_seconds = lease_seconds
         self.root = root.rstrip("/")
         self._folder = Folder(spark, self.root)
         self.seed_dir = self._settle_seed(seed_dir)
@@ -91,6 +100,21 @@ class Warehouse:
         if not self._folder.has(f"{_NOTES}/{_SEED}.json"):
             self._folder.write_json(f"{_NOTES}/{_SEED}.json", {"folder": self.seed_dir})
 
+    @contextmanager
+    def locked(self, *subjects: Table | str) -> Iterator[None]:
+        """Wait until no other job is changing these tables or notes, and keep others from doing so during the block.
+
+        Wrap it around reading a table and writing what follows from that. Readers never wait. Blocks may be nested
+        if the inner names are already held or sort after the outer ones.
+        """
+        self.create()
+        held = dict(_HELD_LOCKS.get({}))
+        with ExitStack() as stack:
+            for folder in sorted(set(map(self._lock_folder, subjects)) - held.keys()):
+                held[folder] = stack.enter_context(FolderLock(Folder(self.spark, folder), self.lease_seconds))
+            stack.callback(_HELD_LOCKS.reset, _HELD_LOCKS.set(held))
+            yield
+
     def note(self, name: str) -> dict:
         """What a job has left for its next run; empty if nothing."""
         return self._folder.read_json(f"{_NOTES}/{name}.json")
@@ -123,28 +147,27 @@ class Warehouse:
 
     def overwrite(self, table: Table, rows: DataFrame, name: str | None = None) -> None:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
-        if name is None or name != _name_of(self._marker(table).base):
-            write = _new_write(name)
-            self._write(table, rows, f"write={write}")
-            self._publish(table, Marker(write))
+        with self.locked(table):
+            if name is None or name != _name_of(self._marker(table).base):
+                write = _new_write(name)
+                self._write(table, rows, f"write={write}")
+                self._publish(table, Marker(write))
 
     def truncate(self, table: Table) -> None:
         """Make the table empty."""
-        self._publish(table, Marker(_new_write()))
+        with self.locked(table):
+            self._publish(table, Marker(_new_write()))
 
     def append(self, table: Table, rows: DataFrame, name: str | None = None) -> DataFrame:
         """Add ``rows`` without rewriting anything, and return them as stored. Each period's rows appear at once."""
-        marker, write = self._marker(table), _new_write()
+        write = _new_write()
         staged = f"_staged/{write}"
-        self._write(table, rows, staged)
-        periods = self._periods_in(table, staged) if table.partitioning else None
-        if periods and (replaced := marker.periods.keys() & periods):
-            raise ValueError(f"cannot add to periods of {table.name} that were replaced: {sorted(replaced)}")
-        added = []
-        for part in _period_folders(table, periods):
-            added.append(f"added_to={marker.base}{part}/batch={name or write}")
-            if not self._folder.has(f"{table.name}/{added[-1]}"):
-                self._folder.move(f"{table.name}/{staged}{part}", f"{table.name}/{added[-1]}")
+        try:
+            self._write(table, rows, staged)
+            with self.locked(table):
+                added = self._move_in(table, staged, name or write)
+        finally:
+            self._folder.remove(f"{table.name}/{staged}")
         return self._scan(table, added) if added else table.empty(self.spark)
 
     def replace_periods(
@@ -158,8 +181,9 @@ class Warehouse:
         filled = dict.fromkeys(self._periods_in(table, f"write={write}"), write)
         if stray := filled.keys() - replaced.keys():
             raise ValueError(f"rows for {table.name} lie outside the periods to replace: {sorted(stray)}")
-        marker = self._marker(table)
-        self._publish(table, Marker(marker.base, {**marker.periods, **replaced, **filled}))
+        with self.locked(table):
+            marker = self._marker(table)
+            self._publish(table, Marker(marker.base, {**marker.periods, **replaced, **filled}))
 
     def period_names(self, table: Table) -> dict[Period, str]:
         """For each replaced period that has rows, the name of the write that they come from."""
@@ -190,10 +214,30 @@ class Warehouse:
     def _marker(self, table: Table) -> Marker:
         return Marker(**self._folder.read_json(f"{table.name}/_current.json"))
 
+    def _lock_folder(self, subject: Table | str) -> str:
+        return f"{self.root}/_locks/{subject.name if isinstance(subject, Table) else subject}"
+
+    def _confirm_lock(self, table: Table) -> None:
+        _HELD_LOCKS.get()[self._lock_folder(table)].renew()
+
     def _publish(self, table: Table, marker: Marker) -> None:
-        self.create()
+        self._confirm_lock(table)
         self._folder.write_json(f"{table.name}/_current.json", asdict(marker))
 
+    def _move_in(self, table: Table, staged: str, batch: str) -> list[str]:
+        """Rename a staged write's folders into the table, except those that a batch of this name already has."""
+        marker = self._marker(table)
+        periods = self._periods_in(table, staged) if table.partitioning else None
+        if periods and (replaced := marker.periods.keys() & periods):
+            raise ValueError(f"cannot add to periods of {table.name} that were replaced: {sorted(replaced)}")
+        self._confirm_lock(table)
+        added = []
+        for part in _period_folders(table, periods):
+            added.append(f"added_to={marker.base}{part}/batch={batch}")
+            if not self._folder.has(f"{table.name}/{added[-1]}"):
+                self._folder.move(f"{table.name}/{staged}{part}", f"{table.name}/{added[-1]}")
+        return added
+
     def _read(
         self, table: Table, marker: Marker, replaced: Iterable[str], others: Iterable[str] | None = None
     ) -> DataFrame:

@@ -50,8 +50,7 @@ def start_leaderboard(
         if batch.number == 0:
             refresh_leaderboards(warehouse)
         elif changed:
-            bars = bars_since(warehouse, changed[0])
-            refresh_leaderboards(warehouse, dates_affected_by(bars, changed), bars)
+            refresh_leaderboards(warehouse, dates_affected_by(bars_since(warehouse, changed[0]), changed))
 
     return start_batches(payloads.where(from_feeds(QUOTE_FEEDS)), warehouse, "leaderboard", apply, every, updates=BARS)
 

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from candlemill.functions.sql import is_in
 from candlemill.operators.merge import unseen_rows
+from candlemill.session import WorkArea
 from candlemill.sources.files import Folder
 from candlemill.sources.tables import Table
 from candlemill.sources.warehouse import Warehouse
@@ -59,7 +60,7 @@ def start_batches(
     """Start applying a stream's batches: ``every`` interval, like ``1 minute``, or else until it has caught up.
 
     ``apply`` must be safe to repeat. The tables that the stream ``builds`` from its input alone start empty. Two
-    streams of a session cannot both run if each ``updates`` the same table.
+    streams of a session cannot both run if each ``updates`` the same table. A batch's work folders go with it.
 
     Batch numbers mean something only with the checkpoint that gave them out. So the warehouse notes the checkpoint's
     id and the latest number, and the stream refuses a checkpoint that has been lost, replaced or set back.
@@ -87,7 +88,8 @@ def start_batches(
         elif number < latest["batch"]:
             raise mismatch
         warehouse.leave_note(note, {"id": checkpoint_id(), "batch": number})
-        apply(Batch(rows, number))
+        with WorkArea(warehouse.spark):
+            apply(Batch(rows, number))
 
     writer = stream.writeStream.queryName(query_name).foreachBatch(apply_in_order)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)

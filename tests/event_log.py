@@ -1,39 +1,74 @@
-"""Counting the rows that each batch of a stream reads and writes, from Spark's event log."""
+"""What each task read, wrote and shuffled, from Spark's event log."""
 
 from __future__ import annotations
 
 import json
+import uuid
 from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class Task(NamedTuple):
+    """One finished task, with the stream ``batch`` and the ``query`` that it ran for."""
+
+    batch: int
+    query: str | None
+    stage: int
+    rows_read: int
+    bytes_read: int
+    rows_written: int
+    rows_shuffled: int
+    bytes_shuffled: int
+    rows_received: int
+
+
 @contextmanager
-def rows_per_batch(spark: SparkSession, folder: Path) -> Iterator[tuple[Counter, Counter]]:
-    """Rows read from files and rows written to files by batch number, filled in when the block ends."""
-    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+def recorded_tasks(spark: SparkSession, folder: Path) -> Iterator[list[Task]]:
+    """The tasks that ran during the block, filled in when it ends."""
+    context, jvm, name = spark.sparkContext._jsc.sc(), spark._jvm, f"events-{uuid.uuid4().hex}"
     settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
-        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings, context.hadoopConfiguration()
+        name, jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings, context.hadoopConfiguration()
     )
-    read, written, batch_of_stage = Counter(), Counter(), {}
+    tasks: list[Task] = []
     listener.start()
     context.addSparkListener(listener)
     try:
-        yield read, written
+        yield tasks
         context.listenerBus().waitUntilEmpty()
     finally:
         context.removeSparkListener(listener)
         listener.stop()
-    for event in map(json.loads, (folder / "events").read_text().split("\n")[:-1]):
+    tasks += _tasks_in(folder / name)
+
+
+def total_by(tasks: list[Task], key: str, measure: str) -> Counter:
+    totals = Counter()
+    for task in tasks:
+        totals[getattr(task, key)] += getattr(task, measure)
+    return totals
+
+
+def _tasks_in(log: Path) -> Iterator[Task]:
+    job_of_stage = {}
+    for event in map(json.loads, log.read_text().split("\n")[:-1]):
         if event["Event"] == "SparkListenerJobStart":
-            batch_of_stage |= dict.fromkeys(
-                event["Stage IDs"], int(event["Properties"].get("streaming.sql.batchId", -1))
+            job_of_stage |= dict.fromkeys(event["Stage IDs"], event["Properties"])
+        elif event["Event"] == "SparkListenerTaskEnd" and "Task Metrics" in event and event["Stage ID"] in job_of_stage:
+            job, metrics = job_of_stage[event["Stage ID"]], event["Task Metrics"]
+            yield Task(
+                batch=int(job.get("streaming.sql.batchId", -1)),
+                query=job.get("spark.sql.execution.root.id"),
+                stage=event["Stage ID"],
+                rows_read=metrics["Input Metrics"]["Records Read"],
+                bytes_read=metrics["Input Metrics"]["Bytes Read"],
+                rows_written=metrics["Output Metrics"]["Records Written"],
+                rows_shuffled=metrics["Shuffle Write Metrics"]["Shuffle Records Written"],
+                bytes_shuffled=metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"],
+                rows_received=metrics["Shuffle Read Metrics"]["Total Records Read"],
             )
-        elif event["Event"] == "SparkListenerTaskEnd" and "Task Metrics" in event:
-            batch, metrics = batch_of_stage.get(event["Stage ID"]), event["Task Metrics"]
-            read[batch] += metrics["Input Metrics"]["Records Read"]
-            written[batch] += metrics["Output Metrics"]["Records Written"]

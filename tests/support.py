@@ -5,10 +5,10 @@ from __future__ import annotations
 import csv
 import io
 import json
+import threading
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date, datetime, timedelta
 from decimal import Decimal
-from itertools import count
 from pathlib import Path
 from unittest import mock
 
@@ -65,30 +65,36 @@ def seed(warehouse: Warehouse, table: Table, rows: Iterable[Mapping]) -> None:
     write_table(warehouse.seed_dir.removeprefix("file:"), table, rows)
 
 
-def run_with_stops(job: Callable[[], object]) -> int:
+def run_with_stops(job: Callable[[], object]) -> set[str]:
     """Start a job again until it ends, stopping it each time that it has first published rows of another table.
 
-    After a stop, the steps running beside it publish nothing more either. Returns the number of stops.
+    Rows are published by writing a table's marker or by renaming a folder into it. After a stop, the steps running
+    beside it publish nothing more either. Returns the tables that it was stopped at.
     """
-    move, published, stopped = Folder.move, {"_notes"}, []
-
-    def move_then_stop(folder: Folder, name: str, new_name: str) -> None:
-        if not stopped:
-            move(folder, name, new_name)
-            if (table := new_name.partition("/")[0]) in published:
-                return
-            published.add(table)
-            stopped.append(table)
-        raise InterruptedError("stopped by the test")
-
-    with mock.patch.object(Folder, "move", move_then_stop):
-        for stops in count():
-            stopped.clear()
+    stopped_at, is_stopped, one_at_a_time = set(), threading.Event(), threading.Lock()
+
+    def then_stop(publish: Callable, path_argument: int) -> Callable:
+        def publish_then_stop(folder: Folder, *arguments: object) -> None:
+            table = arguments[path_argument].partition("/")[0]
+            with one_at_a_time:
+                if not is_stopped.is_set():
+                    publish(folder, *arguments)
+                    if table == "_notes" or table in stopped_at:
+                        return
+                    stopped_at.add(table)
+                    is_stopped.set()
+            raise InterruptedError("stopped by the test")
+
+        return publish_then_stop
+
+    with mock.patch.multiple(Folder, write_json=then_stop(Folder.write_json, 0), move=then_stop(Folder.move, 1)):
+        while True:
+            is_stopped.clear()
             try:
                 job()
-                return stops
+                return stopped_at
             except Exception:
-                if not stopped:
+                if not is_stopped.is_set():
                     raise
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 
 from candlemill.queries.catalog import QUERIES, duckdb_sql
 from candlemill.queries.feeds import REJECT_REASONS_SQL
+from candlemill.queries.loads import FEED_LOAD_TOTALS_SQL
 from candlemill.sources.tables import ALL_TABLES
 from tests.awkward import write_awkward_tables
 from tests.comparison import assert_same_rows, run_duckdb
@@ -19,6 +20,8 @@ from tests.support import write_table
 
 pytestmark = pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
 
+PARTLY_STATED = ("feed_row_rejects", "concurrent_feed_loads")
+
 
 @pytest.fixture(scope="module")
 def folders(sample_dir: str, tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
@@ -57,7 +60,14 @@ def test_quarantine_gives_the_stated_reasons(results, folders, name, tables):
     assert_same_rows(quarantined.drop_columns("detail"), run_duckdb(REJECT_REASONS_SQL, folders[tables]))
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if not duckdb_sql(name) and name != "feed_row_rejects"])
+@pytest.mark.parametrize("name", ["concurrent_feed_loads"])
+def test_feeds_loaded_at_once_give_the_stated_totals_and_different_ids(results, folders, name, tables):
+    entries = results[name, tables].result()
+    assert len(entries["log_id"].drop_null().unique()) == entries.num_rows
+    assert_same_rows(entries.drop_columns("log_id"), run_duckdb(FEED_LOAD_TOTALS_SQL, folders[tables]))
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if not duckdb_sql(name) and name not in PARTLY_STATED])
 def test_estimate_or_model_gives_finite_numbers(results, name, tables):
     result = results[name, tables].result()
     assert (result.num_rows == 0) == (tables == "empty")

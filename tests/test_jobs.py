@@ -107,21 +107,24 @@ def test_the_daily_job_fills_gaps_logs_every_feed_and_changes_only_the_log_when_
     assert values(market.read(FETCH_LOG), "log_id") == [(number,) for number in range(7, 26)]
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
-        daily.recover_outage,
-        daily.backfill_gaps,
-        derived.clean_and_rebuild_sectors,
-        fundamentals.load_monthly_revenue,
-        fundamentals.load_otc_revenue,
-        fundamentals.backfill_statements,
-    ],
-)
+TABLES_BY_JOB = {
+    daily.recover_outage: (
+        *(BARS, FLOWS, QUARANTINE, FETCH_LOG, tables.INDEX_BARS),
+        *(SECTOR_BARS, tables.UNMAPPED_INDUSTRIES, tables.PRIOR_CLOSES, LEADERBOARD),
+    ),
+    daily.backfill_gaps: (BARS, FLOWS, QUARANTINE, FETCH_LOG),
+    derived.clean_and_rebuild_sectors: (STOCKS, tables.SECTORS, tables.INDUSTRIES, SECTOR_BARS),
+    fundamentals.load_monthly_revenue: (tables.REVENUE, STOCKS, QUARANTINE),
+    fundamentals.load_otc_revenue: (tables.OTC_REVENUE, QUARANTINE),
+    fundamentals.backfill_statements: (tables.QUARTERS, QUARANTINE),
+}
+
+
+@pytest.mark.parametrize("job", TABLES_BY_JOB)
 def test_a_job_stopped_after_every_table_ends_like_one_that_ran_through(spark, market, tmp_path, job):
     undisturbed = Warehouse(spark, str(tmp_path / "undisturbed"), market.seed_dir)
     job(undisturbed, RUN_TIME)
-    assert support.run_with_stops(lambda: job(market, RUN_TIME)) >= 1
+    assert support.run_with_stops(lambda: job(market, RUN_TIME)) == {table.name for table in TABLES_BY_JOB[job]}
     written = [table for table in tables.ALL_TABLES if Path(undisturbed.root, table.name).exists()]
     assert contents(market, *written) == contents(undisturbed, *written)
 

@@ -90,6 +90,15 @@ def test_json_with_text_left_over_or_cells_of_the_wrong_type_is_unusable_in_ever
     assert values(parsed(spark, *landed), "payload_id", "row_no", "reason") == expected
 
 
+def test_the_other_tables_of_a_listed_answer_may_have_any_shape(spark):
+    others = [{}, None, 5, "text", [[1]], {"data": 5}, {"data": [1, {"data": []}]}, {"data": {"data": [["2330"]]}}]
+    quotes = {"title": {"data": 1}, "data": [quote("1101", "10", stock_name='a "b" \\ \u00e9')]}
+    bodies = [json.dumps({"stat": "OK", "unread": "x", "tables": [*[other] * 8, quotes, other]}) for other in others]
+    landed = [payload(number, layouts.LISTED_QUOTES, body, request_date=MON) for number, body in enumerate(bodies)]
+    rows = feeds.quote_rows(parsed(spark, *landed))
+    assert values(rows, "stock_code", "stock_name", "close_price") == [("1101", 'a "b" \\ \u00e9', 10)] * len(others)
+
+
 def test_an_empty_answer_is_neither_a_row_nor_a_reject(spark):
     assert parsed(spark, quote_payload(1, MON), support.revenue_payload(2)).isEmpty()
 

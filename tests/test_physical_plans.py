@@ -80,12 +80,15 @@ def final_plan(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
-def test_only_repeated_payloads_cross_a_shuffle(spark, sample_dir):
-    plan = final_plan(parse_payloads(read_table(spark, sample_dir, PAYLOADS), ALL_FEEDS))
-    assert plan.count("Exchange hashpartitioning") == 1
-    assert re.search(
-        r"(?s)BroadcastHashJoin[^\n]*LeftAnti.*Exchange hashpartitioning.*BroadcastHashJoin[^\n]*LeftSemi", plan
-    )
+def test_repeated_payloads_need_one_shuffle_and_no_join(spark, sample_dir, plan_of):
+    plan = plan_of(parse_payloads(read_table(spark, sample_dir, PAYLOADS), ALL_FEEDS))
+    assert plan.count("Exchange ") == 1 and "Join" not in plan
+    assert re.search(r"(?s)Exchange hashpartitioning.*PushedFilters: [^\n]*[ ,]In\(payload_id", plan)
+
+
+@pytest.mark.parametrize("feed", [feed for feed in ALL_FEEDS if not feed.is_csv], ids=lambda feed: feed.name)
+def test_a_json_body_is_parsed_once_to_check_it_and_once_to_read_it(feed):
+    assert re.findall(r"\w*json\w*(?=\()", feed.grid) == ["try_parse_json", "from_json"]
 
 
 def test_statements_are_shuffled_once_to_pivot_and_once_to_choose(spark, sample_dir):

@@ -18,6 +18,7 @@ from candlemill import Warehouse
 from candlemill.operators.minute_bars import combine_bars
 from candlemill.plans import daily
 from candlemill.queries.catalog import duckdb_sql
+from candlemill.session import shared_folder
 from candlemill.sources import tables
 from candlemill.streaming.catalog import STREAMS, start_stream
 from candlemill.streaming.payloads import complete_pairs
@@ -25,7 +26,7 @@ from candlemill.streaming.runner import StreamStartError
 from tests import support
 from tests.awkward import write_awkward_tables
 from tests.comparison import assert_same_rows, run_duckdb
-from tests.event_log import rows_per_batch
+from tests.event_log import recorded_tasks, total_by
 
 RESULTS = {
     "daily-bars": lambda warehouse: warehouse.read(tables.BARS),
@@ -36,6 +37,15 @@ RESULTS = {
     "net-positions": lambda warehouse: warehouse.read(tables.POSITIONS),
     "price-alerts": lambda warehouse: warehouse.read(tables.PRICE_ALERTS),
 }
+WRITTEN_TABLES = {
+    "daily-bars": {"daily_kline", "feed_quarantine"},
+    "leaderboard": {"daily_kline", "feed_quarantine", "prior_closes", "daily_leaderboard"},
+    "quotes-with-flows": {"quotes_with_flows"},
+    "feed-health": {"payload_outcomes", "feed_health"},
+    "minute-bars": {"minute_bar_parts"},
+    "net-positions": {"distinct_trades", "net_positions"},
+    "price-alerts": {"price_alerts"},
+}
 
 
 @pytest.fixture(scope="module")
@@ -72,7 +82,7 @@ def test_shuffled_batches_with_a_stop_after_each_table_is_published(spark, data_
     land(source, tmp_path, 0, batches[0])
     catch_up()
     land(source, tmp_path, 1, batches[1])
-    assert support.run_with_stops(catch_up) >= 1
+    assert support.run_with_stops(catch_up) == WRITTEN_TABLES[name]
     land(source, tmp_path, 2, batches[2])
     assert_is_final(name, catch_up(), data_dir)
 
@@ -103,12 +113,16 @@ def one_day(tmp_path_factory) -> Path:
 
 
 @pytest.mark.parametrize("name", ["minute-bars", "net-positions", "price-alerts", "leaderboard", "feed-health"])
-def test_a_batch_costs_what_it_holds_however_much_came_before(spark, one_day, tmp_path, name):
-    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), str(one_day))
-    with rows_per_batch(spark, tmp_path) as (read, written):
+def test_a_batch_costs_what_it_holds_and_leaves_no_work_folder(spark, one_day, tmp_path, name):
+    warehouse, shared = Warehouse(spark, str(tmp_path / "warehouse"), str(one_day)), Path(shared_folder(spark))
+    there_before = set(shared.glob("*/*"))
+    with recorded_tasks(spark, tmp_path) as tasks:
         start_stream(name, warehouse, files_per_batch=1).awaitTermination()
+    read, written = (total_by(tasks, "batch", measure) for measure in ("rows_read", "rows_written"))
     assert_is_final(name, warehouse, one_day)
     assert 0 < read[11] <= read[2] < 2000 and 0 < written[11] <= 1.1 * written[2] < 1000
+    assert set(shared.glob("*/*")) <= there_before
+    assert not [*Path(warehouse.root).glob("*/_staged/*"), *Path(warehouse.root).glob("_locks/*/*")]
 
 
 def test_the_leaderboard_stream_ranks_all_dates_after_a_daily_load(spark, data_dir, tmp_path):

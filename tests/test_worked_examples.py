@@ -272,3 +272,24 @@ def test_an_industry_that_returns_starts_a_new_version(query):
         ("1101", date(2023, 5, 1), date(2023, 6, 1), "Glass", 1),
         ("1101", date(2023, 6, 1), None, "Steel", 1),
     ]
+
+
+def test_a_position_is_valued_on_every_trading_day_at_its_latest_close(query):
+    saturday = FRI + timedelta(1)
+    booked = [
+        *trades("a", (1, FRI, 0, " Buy", 10, 5), (2, FRI, 0, "buy", 10, 5), (3, TUE, 0, "sell", 10, 8)),
+        *trades("a", (4, THU, 0, "hold", 1, 1), (5, THU, 0, "buy", 0, 1)),
+        *trades("b", (6, saturday, 0, "sell", 2, 3)),
+    ]
+    closes = [bar("a", day(1), 4), bar("a", THU, 0), bar("a", MON, 7), bar("b", TUE, 1), bar("c", WED, None)]
+    assert query("position_valuation", {TRADES: booked, BARS: closes}) == [
+        ("a", FRI, 10, -50, 4, day(1), 40, -10, -10),
+        ("a", saturday, 10, -50, 4, day(1), 40, -10, 0),
+        ("a", MON, 10, -50, 7, MON, 70, 20, 30),
+        ("a", TUE, 0, 30, 7, MON, 0, 30, 10),
+        ("a", WED, 0, 30, 7, MON, 0, 30, 0),
+        ("b", saturday, -2, 6, None, None, None, None, None),
+        ("b", MON, -2, 6, None, None, None, None, None),
+        ("b", TUE, -2, 6, 1, TUE, -2, 4, None),
+        ("b", WED, -2, 6, 1, TUE, -2, 4, 0),
+    ]
