@@ -14,11 +14,15 @@ from candlemill.llm import (
     jaccard,
     language,
     packing,
+    periodic_runs,
+    perplexity,
+    prefix_trie,
     quality,
     sharding,
     tokens,
     warc,
 )
+from candlemill.llm.digests import EMPTY_SHA256, digest_ids
 from candlemill.llm.tables import BYTE_BPE_FILE, MULTILINGUAL_PIECES_FILE, read_table
 from candlemill.session import new_work_folder
 
@@ -112,6 +116,42 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability under a bigram model that is learned without a held-out tenth of the ids."""
+    held_out = _in_fold(0, of=10)
+    scores = perplexity.score_texts(read_table(spark, folder, "documents"), learn_from=~held_out)
+    return scores.select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity"
+    )
+
+
+def report_runs(docs: DataFrame) -> DataFrame:
+    """Each document's number of runs, its longest run, and digests of all its runs and of its collapsed text."""
+    longest = "array_min(transform(runs, run -> struct(-run.length AS rank, run.start, run.period, run.length)))"
+    lines = r"transform(runs, run -> format_string('%s,%s,%s\n', run.start, run.length, run.period))"
+    found = periodic_runs.find_runs(docs.select("doc_id", "text")).withColumn("longest", F.expr(longest))
+    return found.selectExpr(
+        *("doc_id", "CAST(size(runs) AS bigint) AS n_runs", "longest.start", "longest.length", "longest.period"),
+        "1000 * longest.length DIV longest.period AS exponent_milli",
+        f"sha2(array_join({lines}, ''), 256) AS runs_sha256",
+        "sha2(collapsed, 256) AS collapsed_sha256",
+    )
+
+
+def report_trie(turns: DataFrame, conv_ids: DataFrame | None = None) -> DataFrame:
+    """Each node of some conversations' prefix trie with its totals, and a digest of the ids that end there."""
+    trie, name = prefix_trie.build_trie(turns, conv_ids), ["a", "b"]
+    ends = digest_ids(trie.steps.where("is_last").select("name.*", "conv_id"), name, "conv_id")
+    return (
+        trie.nodes.select("*", "name.*")
+        .join(ends, name, "left")
+        .selectExpr(
+            *("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens"),
+            f"coalesce(sha256, '{EMPTY_SHA256}') AS ends_sha256",
+        )
+    )
+
+
 def _in_fold(remainder: int, of: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % of == remainder
 
@@ -171,3 +211,23 @@ SELECT doc_id, len(w) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(len(foun
        coalesce(20 * hits.n_hit >= len(w), false) AS contaminated
 FROM docs LEFT JOIN hits USING (doc_id)
 """
+
+# All columns of the language model's scores but those that are sampled.
+UNIGRAM_SCORES_SQL = rf"""
+WITH RECURSIVE digits AS (SELECT doc_id, doc_id::VARCHAR AS spelled FROM documents),
+crc(doc_id, spelled, step, state) AS (
+    SELECT doc_id, spelled, 0, 4294967295 FROM digits
+    UNION ALL
+    SELECT doc_id, spelled, step + 1, xor(fed >> 1, (fed & 1) * 3988292384)
+    FROM (SELECT *, if(step % 8 = 0, xor(state, ascii(spelled[step // 8 + 1])), state) AS fed FROM crc)
+    WHERE step < 8 * len(spelled)),
+folds AS (SELECT doc_id, xor(state, 4294967295) % 10 = 0 AS held_out FROM crc WHERE step = 8 * len(spelled)),
+tokens AS (
+    SELECT doc_id, held_out, unnest(list_append(regexp_extract_all({_ASCII_LOWER}, '[^\x20\x09-\x0D]+'), ' ')) AS token
+    FROM documents JOIN folds USING (doc_id)),
+counts AS (SELECT token, count(*) AS c FROM tokens WHERE NOT held_out GROUP BY token),
+sizes AS (SELECT coalesce(sum(c), 0)::BIGINT AS n, count(*) AS v FROM counts)
+SELECT doc_id, held_out, count(*) AS n_tokens, count(c) AS n_known, n AS train_tokens,
+       sum(log10((coalesce(c, 0) + 0.1::DOUBLE) / (n + 0.1::DOUBLE * (v + 1)))) AS base_score
+FROM tokens LEFT JOIN counts USING (token), sizes GROUP BY doc_id, held_out, n
+"""

@@ -12,6 +12,6 @@ MULTILINGUAL_PIECES_FILE = "byte_bpe_multi_50k.tiktoken"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One of ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embeddings``, read for Python tasks."""
+    """A corpus table, such as ``documents`` or ``pages``, read in batches that suit Python tasks."""
     prefer_small_batches(spark)
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
