@@ -13,7 +13,7 @@ from candlemill.sources import layouts
 from candlemill.sources.landing import has_file, land_payloads, read_landed
 from candlemill.sources.layouts import Feed
 from candlemill.sources.payloads import parse_bodies, unusable_payloads
-from candlemill.sources.tables import PAYLOADS, QUOTE_ROWS, REVENUE_ROWS, Table
+from candlemill.sources.tables import PAYLOADS, QUARANTINE, QUOTE_ROWS, REVENUE_ROWS, Table
 from candlemill.sources.warehouse import Warehouse
 
 

@@ -22,6 +22,7 @@ from candlemill.sources.files import Folder
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _RESIZE_CACHED_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_RELEASE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _CHANGING_SETTING = threading.Lock()
 _CURRENT_AREA: ContextVar[WorkArea | None] = ContextVar("work_area", default=None)
 
@@ -98,11 +99,12 @@ class WorkArea:
         self._home = self._home or shared_folder(self._spark).rstrip("/")
         return f"{self._home}/{self._name}/{label}-{uuid.uuid4().hex}"
 
-    def store(self, rows: DataFrame) -> DataFrame:
-        """Write ``rows`` to a new folder of this area as Parquet and read them back."""
+    def store(self, rows: DataFrame, by: str | None = None) -> DataFrame:
+        """Write ``rows`` to a new folder as Parquet, split ``by`` a column if one is given, and read them back."""
         folder = self.new_folder("rows")
-        rows.write.parquet(folder)
-        return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+        rows.write.parquet(folder, partitionBy=by)
+        stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+        return stored.select(rows.columns) if by else stored
 
     def release(self) -> None:
         """Remove the area's own folder, whose random name nothing else can have used."""
@@ -137,6 +139,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark remove each query's shuffle files as soon as it ends, for a block of many large steps.
+
+    Otherwise they stay until the JVM happens to collect the query's plan.
+    """
+    with _setting(spark, _RELEASE_SHUFFLES_SETTING, "true"):
+        yield
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps as concurrent Spark jobs, wait for all of them and return their results in order.
 
@@ -154,14 +166,18 @@ def ship_with_tasks(module_name: str) -> None:
 
 def _persist_in_sized_partitions(rows: DataFrame) -> None:
     """Cache in partitions that fit the data. By default a small batch keeps a task and file per partition."""
-    settings = rows.sparkSession.conf
-    with _CHANGING_SETTING:
-        before = settings.get(_RESIZE_CACHED_SETTING, None)
-        settings.set(_RESIZE_CACHED_SETTING, "true")
-        try:
-            rows.persist()
-        finally:
-            if before is None:
-                settings.unset(_RESIZE_CACHED_SETTING)
-            else:
-                settings.set(_RESIZE_CACHED_SETTING, before)
+    with _CHANGING_SETTING, _setting(rows.sparkSession, _RESIZE_CACHED_SETTING, "true"):
+        rows.persist()
+
+
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
