@@ -2,23 +2,26 @@
 
 The rules follow Pomikálek, "Removing Boilerplate and Duplicate Content from Web Corpora" (2011). The first pass
 judges each block alone by its length, its link density and its stop-word density. The second lets the blocks that
-stayed in doubt take the label of their nearest decided neighbours. Markup that declares a part of the page to be the
-article, or to be furniture, sets how much benefit of the doubt its blocks get.
+stayed in doubt take the label of their nearest decided neighbours.
+
+Every block of every page goes through both passes. Markup keeps or drops nothing itself: it gives a block a standing,
+which shifts the limits of the first pass and says how many good neighbours it needs in the second.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from html.parser import HTMLParser
-from itertools import accumulate, takewhile
+from itertools import accumulate
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from candlemill.llm.batches import annotate, text_or_empty
+from candlemill.llm.html_blocks import ARTICLE, FORM, MAIN, NO_HEADING, Block, Element, read_blocks
 from candlemill.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -33,42 +36,22 @@ STOP_WORDS = frozenset(
     """.split()
 )
 
-# Elements that start a new block, that have no content, and whose content is no running text.
-_BLOCK_TAGS = frozenset(
-    """address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure
-    footer form h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu nav ol p pre section summary table tbody td
-    tfoot th thead tr ul""".split()
-)
-_VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_SILENT_TAGS = frozenset(
-    "audio button canvas iframe label noscript object script select style svg template textarea title video".split()
+# How those languages label an advert, and head the readers' comments.
+_ADVERT_LABEL = re.compile(r"\W*(advertisements?|sponsored( content)?|anzeige|werbung|publicité|publicidad)\W*", re.I)
+_COMMENTS = "comments?|kommentare?|commentaires?|comentarios?"
+_COMMENTS_HEADING = re.compile(
+    rf"(\d+|no|one) ({_COMMENTS}|responses?|repl(y|ies)|thoughts? on [“\"].*)( (on|to) .*)?:?"
+    rf"|(reader |user )?({_COMMENTS})( ?\(\d+\))?:?|leave a (comment|reply)",
+    re.I,
 )
-_CONTAINER_TAGS = frozenset("center div form section td".split())
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-# Elements that only change how text looks. Pages often close them in the wrong place, or never.
-_FORMATTING_TAGS = frozenset("b em i s small strong u".split())
-# Elements whose end tag may be left out before the next of their kind.
-_SELF_ENDING_TAGS = frozenset("a dd dt li p td th tr".split())
-# The tags, roles and words in class names and ids by which pages mark their furniture and their article.
-_FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
-_FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement adverts alert alertdialog banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright dialog footer masthead menu modal nav navbar navigation
-    newsletter notice pagination popup promo related replies reply share sharing sidebar social sponsor sponsored
-    subscribe toolbar topbar widget""".split()
-)
-_ARTICLE_NAME = re.compile(r"(article|entry|post|story)([-_]*(body|content|text))?")
-_MAIN_NAME = re.compile(r"main([-_]*(body|content|text))?")
-# Class names such as "has-sidebar" or "category-ads" describe an element without saying what it is.
-_DESCRIBING_NAME = re.compile(r"(^|[-_])(category|has|layout|no|tag|with|without)[-_]")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-# Python refuses to read numbers of thousands of digits. Such a reference stands for no character anyway.
-_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
+# Marks that end a sentence or part the cells of a row, which a heap of keywords lacks.
+_PUNCTUATION = re.compile(r"[.!?…|。！？]")
+# Chinese, Japanese and Korean characters, each of which says about as much as three letters.
+_WIDE_CHARACTERS = re.compile(r"[\u3040-\u9fff\uac00-\ud7af]")
+# In fewer different words than this, a lack of stop words may well be chance.
+_TELLING_WORDS = 12
 
-_GOOD, _BAD, _SHORT, _DOUBTFUL = "good", "bad", "short", "doubtful"
-# What the markup says of a block. An article is buried if it stands inside furniture, as teasers and comments do.
-_UNMARKED, _MAIN, _ARTICLE, _ARTICLE_HEAD = "unmarked", "main", "article", "article head"
-_FORM, _FURNITURE, _BURIED = "form", "furniture", "buried article"
+GOOD, BAD, SHORT, DOUBTFUL = "good", "bad", "short", "doubtful"
 
 
 @dataclass(frozen=True)
@@ -81,16 +64,39 @@ class BlockRules:
     low_stop_density: float = 0.08
     high_stop_density: float = 0.18
     max_link_density: float = 0.33
-    max_article_link_density: float = 0.66
+
+
+class Standing(NamedTuple):
+    """Factors on the limits of the first pass, and how many good neighbours a short block needs in the second.
+
+    A block that is ``vouched`` for counts the edges of the article, and the furniture in it, as good neighbours.
+    """
+
+    lengths: float
+    links: float
+    stop_words: float
+    good_sides: int
+    vouched: bool = False
+
+
+IN_ARTICLE = Standing(lengths=1, links=2, stop_words=0.25, good_sides=1, vouched=True)
+SUSPECT_IN_ARTICLE = Standing(lengths=1, links=1, stop_words=1, good_sides=1, vouched=True)
+# Dates and bylines above the article. They have only two neighbours, so a short one always goes.
+IN_ARTICLE_HEAD = Standing(lengths=1, links=1, stop_words=1, good_sides=3)
+UNMARKED = Standing(lengths=1, links=1, stop_words=1, good_sides=2)
+SUSPECT = Standing(lengths=3, links=0.5, stop_words=1.25, good_sides=2)
+# Notices and comments are prose too, so here only a block as long as a book is not short.
+IN_FURNITURE = Standing(lengths=5000, links=0.5, stop_words=1.5, good_sides=3)
 
 
 def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules(), html_column: str = "html") -> DataFrame:
     """Add each page's main ``text``, the number of its blocks ``n_blocks``, and ``n_kept``, those in the text.
 
     Character references are decoded, white space inside a block becomes one blank, and blocks are joined in page
-    order by line breaks. One ``<br>`` is white space and two end a block. A page that is null, empty or without main
-    text gives an empty text. Broken markup is read as far as it goes. Each row is handled alone and whole, and
-    columns with the new names are replaced. Nothing is shuffled.
+    order by line breaks. A page that is null, empty or without main text gives an empty text, and an empty table
+    gives no rows. Broken markup is read as far as it goes. Of two parts that tie as the article, the first is taken.
+    Each row is handled alone and whole, in about ten times its size of memory, and more if it is nearly all tags.
+    Columns with the new names are replaced, and nothing is shuffled.
     """
 
     def extract(sources: pa.Array) -> list[Sequence]:
@@ -101,243 +107,148 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules(), html_c
 
 def main_text(html: str, rules: BlockRules = BlockRules()) -> tuple[str, int, int]:
     """One page's main text, its number of blocks, and the number of those kept."""
-    reader = _BlockReader()
-    reader.feed(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
-    reader.close()
-    if blocks := _marked_article(reader.blocks):
-        labels = _inherit(blocks, [_judge(block, rules, vouched=True) for block in blocks], edge=_GOOD)
-    else:
-        blocks = _outside_forms(reader.blocks)
-        labels = _inherit(blocks, _judge_unmarked(blocks, rules), edge=_BAD)
-    kept = [block.text for block, label in zip(blocks, labels) if label == _GOOD]
-    return "\n".join(kept), len(reader.blocks), len(kept)
-
-
-@dataclass(slots=True)
-class _Block:
-    text: str
-    link_density: float
-    tag: str
-    region: str
-    container: int
-
-
-def _marked_article(blocks: list[_Block]) -> list[_Block]:
-    """The narrowest part that the markup credibly calls the article: it has a headline, or much of the text.
-
-    If it has no headline of its own, it gets the last one before it.
+    blocks = read_blocks(html)
+    standings = standings_of(blocks, rules)
+    labels = second_pass(blocks, standings, first_pass(blocks, standings, rules))
+    kept = [block.text for block, label in zip(blocks, labels) if label == GOOD]
+    return "\n".join(kept), len(blocks), len(kept)
+
+
+def first_pass(blocks: list[Block], standings: list[Standing], rules: BlockRules) -> list[str]:
+    """Judge each block alone. If most of a page's sentences lack the stop words, length and links decide."""
+    densities = [_stop_density(block.text, rules) for block in blocks]
+    votes = (
+        len(block.text) * (1 if density >= rules.low_stop_density else -1)
+        for block, density, standing in zip(blocks, densities, standings)
+        if standing is not IN_FURNITURE and (density or _PUNCTUATION.search(block.text))
+    )
+    if sum(votes) <= 0:
+        densities = [1.0] * len(blocks)
+    return [_judge(*judged, rules) for judged in zip(blocks, densities, standings)]
+
+
+def second_pass(blocks: list[Block], standings: list[Standing], labels: list[str]) -> list[str]:
+    """Settle the doubtful blocks, which need one good neighbour fewer than short ones, and then the short blocks.
+
+    A heading goes with what follows it, except that the article's own headline always stays.
     """
-    page_length = _length(block for block in blocks if block.region in (_UNMARKED, _MAIN, _ARTICLE))
-    for regions in ([_ARTICLE], [_ARTICLE, _MAIN]):
-        marked = [block for block in blocks if block.region in regions]
-        if _headlines(marked):
-            return marked
-        if marked and 3 * _length(marked) >= page_length:
-            before = takewhile(lambda block: block is not marked[0], blocks)
-            return _headlines(block for block in before if block.region in (_UNMARKED, _MAIN))[-1:] + marked
-    # A wrapper with a name such as "content-sidebar" can bury the real article, and leave little else on the page.
-    buried = [block for block in blocks if block.region == _BURIED]
-    return buried if _headlines(buried) and _length(buried) > page_length else []
-
-
-def _length(blocks: Iterable[_Block]) -> float:
-    """The characters outside links."""
-    return sum(len(block.text) * (1 - block.link_density) for block in blocks)
-
-
-def _headlines(blocks: Iterable[_Block]) -> list[_Block]:
-    return [block for block in blocks if block.tag == "h1"]
-
-
-def _judge(block: _Block, rules: BlockRules, vouched: bool) -> str:
-    """The first pass. A block that is ``vouched`` for may hold more links, and a lack of stop words is only a doubt."""
-    if block.link_density > (rules.max_article_link_density if vouched else rules.max_link_density):
-        return _BAD
-    if not vouched and (block.region in (_FURNITURE, _BURIED) or "©" in block.text):
-        return _BAD
-    if len(block.text) < rules.short_length:
-        return _BAD if block.link_density and not vouched else _SHORT
-    words = block.text.lower().split()
-    stop_density = sum(map(rules.stop_words.__contains__, words)) / len(words)
-    if stop_density >= rules.high_stop_density and len(block.text) >= rules.long_length:
-        return _GOOD
-    return _DOUBTFUL if vouched or stop_density >= rules.low_stop_density else _BAD
-
-
-def _judge_unmarked(blocks: list[_Block], rules: BlockRules) -> list[str]:
-    """The first pass on a page that marks no article. The container with the most prose is taken for it instead."""
-    labels = [_judge(block, rules, vouched=False) for block in blocks]
-    prose: Counter[int] = Counter()
-    for block, label in zip(blocks, labels):
-        if label in (_GOOD, _DOUBTFUL):
-            prose[block.container] += len(block.text)
-    for container, _ in prose.most_common(1):
-        for place, block in enumerate(blocks):
-            if block.container == container and block.tag == "p" and block.region not in (_FURNITURE, _BURIED):
-                # Container 0 is the page's body, which holds everything and so vouches for nothing.
-                if labels[place] == _DOUBTFUL or container > 0 and _judge(block, rules, vouched=True) != _BAD:
-                    labels[place] = _GOOD
+    doubtful = zip(labels, standings, _good_sides(labels, standings))
+    labels = [
+        _verdict(sum(sides) >= standing.good_sides - 1) if label == DOUBTFUL else label
+        for label, standing, sides in doubtful
+    ]
+    following, good_sides = BAD, _good_sides(labels, standings)
+    for place in reversed(range(len(blocks))):
+        (before, after), standing, rank = good_sides[place], standings[place], blocks[place].rank
+        if rank < NO_HEADING:
+            before = after = after or following == GOOD or rank == 1 and standing.vouched
+        if labels[place] == SHORT:
+            labels[place] = _verdict(before + after >= standing.good_sides)
+        following = labels[place]
     return labels
 
 
-def _inherit(blocks: list[_Block], labels: list[str], edge: str) -> list[str]:
-    """The second pass. ``edge`` is the label of what lies before the first block and after the last.
-
-    A heading goes with what follows it. Other undecided blocks need one good neighbour, except that a short block
-    outside a marked article needs two.
-    """
-    before, after = _nearest_decided(labels, edge), _nearest_decided(labels[::-1], edge)[::-1]
-    settled = [
-        (_GOOD if edge == _GOOD or _GOOD in sides else _BAD) if label == _DOUBTFUL else label
-        for label, *sides in zip(labels, before, after)
-    ]
-    before, after = _nearest_decided(settled, edge), _nearest_decided(settled[::-1], edge)[::-1]
-    for place, (block, *sides) in enumerate(zip(blocks, before, after)):
-        if settled[place] == _SHORT:
-            if block.tag == "h1":
-                good = _GOOD in (edge, after[place])
-            elif block.tag in _HEADINGS:
-                good = after[place] == _GOOD or edge == _GOOD and settled[place + 1] != _BAD
-            else:
-                good = _GOOD in sides if edge == _GOOD else _BAD not in sides
-            settled[place] = _GOOD if good else _BAD
-    return settled
-
-
-def _nearest_decided(labels: list[str], edge: str) -> list[str]:
-    """For each block, the last good or bad label before it."""
-    return list(accumulate(labels, lambda last, label: label if label in (_GOOD, _BAD) else last, initial=edge))[:-1]
-
-
-def _outside_forms(blocks: list[_Block]) -> list[_Block]:
-    """Drop the text of forms, unless a form wraps the page: it then has a headline and most of the text."""
-    inside = [block for block in blocks if block.region == _FORM]
-    unmarked = _length(block for block in blocks if block.region == _UNMARKED)
-    wraps_page = _headlines(inside) and _length(inside) > 4 * unmarked
-    return blocks if wraps_page else [block for block in blocks if block.region != _FORM]
-
-
-@dataclass(slots=True)
-class _Element:
-    """An open element, and what the text inside it inherits."""
-
-    tag: str
-    block_tag: str = "body"
-    region: str = _UNMARKED
-    container: int = 0
-    is_link: bool = False
-    is_silent: bool = False
-
-
-class _BlockReader(HTMLParser):
-    """Cuts a page into blocks in one pass, keeping only the stack of open elements."""
-
-    def __init__(self) -> None:
-        super().__init__()
-        self.blocks: list[_Block] = []
-        self._open = [_Element("")]
-        self._open_tags: Counter[str] = Counter()
-        self._containers = 0
-        self._parts: list[str] = []
-        self._linked = 0
-        self._after_break = False
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag == "br":
-            if self._after_break:
-                self._end_block()
-            self._parts.append(" ")
-            self._after_break = True
-            return
-        if tag in _FORMATTING_TAGS and not attrs:
-            return
-        if tag in _BLOCK_TAGS:
-            self._end_block()
-            if self._open[-1].block_tag == "p" and not self._open_tags["noscript"]:
-                self.handle_endtag("p")
-        if tag in _SELF_ENDING_TAGS and tag in (self._open[-1].block_tag, self._open[-1].tag):
-            self.handle_endtag(tag)
-        if tag not in _VOID_TAGS:
-            self._open.append(self._element(tag, {name: value or "" for name, value in attrs}))
-            self._open_tags[tag] += 1
-
-    def handle_endtag(self, tag: str) -> None:
-        if tag == "p":
-            self._end_block()
-        while self._open_tags[tag]:
-            if self._open[-1].tag in _BLOCK_TAGS:
-                self._end_block()
-            closed = self._open.pop().tag
-            self._open_tags[closed] -= 1
-            if closed == tag:
-                break
-
-    def handle_data(self, data: str) -> None:
-        element = self._open[-1]
-        if not element.is_silent:
-            self._parts.append(data)
-            self._after_break &= data.isspace()
-            if element.is_link:
-                self._linked += sum(map(len, data.split()))
-
-    def parse_marked_section(self, i: int, report: bool = True) -> int:
-        """Browsers take ``<![...>`` for a comment, where the base class may raise an error."""
-        return self.parse_bogus_comment(i, report)
-
-    def close(self) -> None:
-        super().close()
-        self._end_block()
-
-    def _end_block(self) -> None:
-        if words := "".join(self._parts).split():
-            text, element = " ".join(words), self._open[-1]
-            region = element.region
-            if region == _ARTICLE_HEAD:
-                outer = next(above.region for above in reversed(self._open) if above.region != _ARTICLE_HEAD)
-                region = outer if element.block_tag in _HEADINGS else _FURNITURE
-            link_density = self._linked / (len(text) - len(words) + 1)
-            self.blocks.append(_Block(text, link_density, element.block_tag, region, element.container))
-        self._parts, self._linked, self._after_break = [], 0, False
-
-    def _element(self, tag: str, attrs: dict[str, str]) -> _Element:
-        parent = self._open[-1]
-        is_block = tag in _BLOCK_TAGS
-        region = _region(tag, _names(attrs) if attrs and tag not in ("html", "body") else (), parent.region)
-        hidden = "hidden" in attrs or attrs.get("aria-hidden") == "true" or _HIDING_STYLE.search(attrs.get("style", ""))
-        inline_furniture = region == _FURNITURE != parent.region and not is_block
-        contains = tag in _CONTAINER_TAGS
-        self._containers += contains
-        return _Element(
-            tag=tag,
-            block_tag=tag if is_block else parent.block_tag,
-            region=region,
-            container=self._containers if contains else parent.container,
-            # A headline that links to its own page is still the headline.
-            is_link=parent.is_link or tag == "a" and "href" in attrs and parent.block_tag != "h1",
-            is_silent=parent.is_silent or tag in _SILENT_TAGS or bool(hidden) or inline_furniture,
-        )
-
-
-def _names(attrs: dict[str, str]) -> list[str]:
-    """What an element calls itself, with camel case turned into hyphens."""
-    joined = " ".join(attrs.get(name, "") for name in ("class", "id", "role", "itemprop"))
-    names = re.sub(r"(?<=[a-z])(?=[A-Z])", "-", joined).lower().split()
-    return [name for name in names if not _DESCRIBING_NAME.search(name)]
-
-
-def _region(tag: str, names: Iterable[str], outer: str) -> str:
-    """What the markup says an element is. Only the page's main element can stand inside furniture and not be it."""
-    words = {word for name in names for word in re.split(r"[^a-z]+", name)}
-    if tag == "main":
-        return _MAIN
-    if tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS:
-        return _BURIED if tag == "article" else _FURNITURE
-    if outer in (_FURNITURE, _BURIED):
-        return _BURIED if tag == "article" else outer
-    if tag == "header" or "header" in words:
-        return _ARTICLE_HEAD if outer in (_MAIN, _ARTICLE, _ARTICLE_HEAD) else _FURNITURE
-    if tag == "article" or any(map(_ARTICLE_NAME.fullmatch, names)):
-        return _ARTICLE
-    if outer != _ARTICLE and any(map(_MAIN_NAME.fullmatch, names)):
-        return _MAIN
-    return _FORM if tag == "form" else outer
+def standings_of(blocks: list[Block], rules: BlockRules) -> list[Standing]:
+    """How far the markup speaks for or against each block, seen from the part most likely to hold the article."""
+    top_ranks: dict[Element, int] = {}
+    for block in blocks:
+        top_ranks[block.element.container] = min(top_ranks.get(block.element.container, NO_HEADING), block.rank)
+    labelled = _labelled_as_furniture(blocks)
+    home = _home([block for block, is_labelled in zip(blocks, labelled) if not is_labelled], top_ranks, rules)
+    return [IN_FURNITURE if out else _standing(block, home, top_ranks) for block, out in zip(blocks, labelled)]
+
+
+def _judge(block: Block, stop_density: float, standing: Standing, rules: BlockRules) -> str:
+    length = _length(block.text) / standing.lengths
+    if block.link_density > rules.max_link_density * standing.links:
+        return BAD
+    if length < rules.short_length:
+        return SHORT
+    if stop_density < rules.low_stop_density * standing.stop_words:
+        return DOUBTFUL if standing.vouched and not _is_heap_of_words(block) else BAD
+    is_prose = stop_density >= rules.high_stop_density * standing.stop_words
+    return GOOD if is_prose and length >= rules.long_length else DOUBTFUL
+
+
+def _length(text: str) -> int:
+    return len(text) if text.isascii() else len(text) + 2 * len(_WIDE_CHARACTERS.findall(text))
+
+
+def _stop_density(text: str, rules: BlockRules) -> float:
+    words = text.lower().split()
+    return sum(map(rules.stop_words.__contains__, words)) / len(words)
+
+
+def _is_heap_of_words(block: Block) -> bool:
+    """Headings, code, cells and list items need not be sentences, but a paragraph of many words should be."""
+    is_paragraph = block.element.block.tag in ("p", "div", "section", "article")
+    return is_paragraph and not _PUNCTUATION.search(block.text) and len(set(block.text.split())) >= _TELLING_WORDS
+
+
+def _verdict(is_good: bool) -> str:
+    return GOOD if is_good else BAD
+
+
+def _good_sides(labels: list[str], standings: list[Standing]) -> list[tuple[bool, bool]]:
+    """For each block, whether the nearest decided block before it counts as good, and whether that after it does."""
+
+    def good_before(labels: list[str], standings: list[Standing]) -> list[bool]:
+        decided = ((label, standing.vouched) for label, standing in zip(labels, standings))
+        nearest = accumulate(decided, lambda last, own: own if own[0] in (GOOD, BAD) else last, initial=(BAD, False))
+        return [label == GOOD or own.vouched and not vouched for (label, vouched), own in zip(nearest, standings)]
+
+    return list(zip(good_before(labels, standings), good_before(labels[::-1], standings[::-1])[::-1]))
+
+
+def _labelled_as_furniture(blocks: list[Block]) -> list[bool]:
+    """Marks the labels of adverts, and what a heading such as "3 comments" introduces, up to the next like it."""
+    marks, comments = [], None
+    for block in blocks:
+        if comments and (block.rank <= comments.rank or not comments.element.container.contains(block.element)):
+            comments = None
+        if 1 < block.rank < NO_HEADING and not comments and _COMMENTS_HEADING.fullmatch(block.text):
+            comments = block
+        marks.append(bool(comments or block.rank > 2 and _ADVERT_LABEL.fullmatch(block.text)))
+    return marks
+
+
+def _home(blocks: list[Block], top_ranks: dict[Element, int], rules: BlockRules) -> Element | None:
+    """The container with the most text outside links, where a headline and trusted markup count for more."""
+    weights: Counter[Element] = Counter()
+    article_ranks = [rank for part, rank in top_ranks.items() if part.tag == "article" and not part.furniture]
+    best_rank = min(article_ranks, default=NO_HEADING)
+    for block in blocks:
+        container, furniture = block.element.container, block.element.furniture
+        is_lesser = container.tag == "article" and top_ranks[container] > best_rank
+        trust = 0.25 if is_lesser else {ARTICLE: 8, MAIN: 4}.get(container.role, 0 if block.element.head else 1)
+        if furniture and furniture.role == FORM:
+            trust /= 4
+        elif furniture:
+            # A wrapper may bear the name of furniture, but then it holds the headline.
+            trust = 0.02 * (top_ranks[container] == 1)
+        headline = 2 * rules.long_length * (block.rank == 1)
+        weights[container] += trust * (_length(block.text) + headline) * (1 - block.link_density)
+    return max(+weights, key=weights.get, default=None)
+
+
+def _standing(block: Block, home: Element | None, top_ranks: dict[Element, int]) -> Standing:
+    """Marks around the ``home`` are void: whatever they are called, they hold the article."""
+    element, container = block.element, block.element.container
+
+    def applies(mark: Element | None) -> bool:
+        return mark is not None and not mark.contains(home)
+
+    if home is None or applies(element.furniture):
+        return IN_FURNITURE
+    # An article may come in parts. But one with a lesser heading than the home's is a teaser or a comment.
+    is_lesser = container.tag == "article" and top_ranks[container] > top_ranks[home]
+    # The page's body holds everything, and so vouches for nothing.
+    if home.tag and home.contains(element) or container.role == home.role == ARTICLE and not is_lesser:
+        if applies(element.head) and block.rank == NO_HEADING and not _PUNCTUATION.match(block.text[-1]):
+            return IN_ARTICLE_HEAD
+        return SUSPECT_IN_ARTICLE if applies(element.suspect) else IN_ARTICLE
+    if block.rank == 1 < top_ranks[home] and element.number < home.number and (container.tag or not element.head):
+        return UNMARKED
+    if applies(element.head) or home.role in (ARTICLE, MAIN) or "©" in block.text:
+        return IN_FURNITURE
+    return SUSPECT if applies(element.suspect) else UNMARKED

@@ -11,8 +11,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from candlemill.llm import queries
-from candlemill.llm.extraction import extract_main_text, main_text
+from candlemill.llm import extraction, queries
+from candlemill.llm.extraction import BlockRules, extract_main_text, main_text
+from candlemill.llm.html_blocks import read_blocks
 from tests.llm.corpora import physical_plan
 
 FIRST = (
@@ -33,6 +34,14 @@ FURNITURE = f"""
     <form><p>{SECOND}</p><label>Name</label><input><button>Send</button></form>
     <div class="ad-slot">{FIRST}</div><p hidden>{FIRST}</p><script>write("<p>{FIRST}</p>")</script>
     <footer>{SECOND}</footer>"""
+# The same article under a lesser title, and comments that are longer than it.
+LESSER_BODY = BODY.replace("h1", "h2")
+COMMENT = f"<p>I was there in May and it was as you say. {SECOND * 4}</p>"
+RULES_OFF = {
+    "length": {"short_length": 0, "long_length": 0},
+    "links": {"max_link_density": 2},
+    "stop words": {"low_stop_density": 0, "high_stop_density": 0},
+}
 
 
 @pytest.mark.parametrize(
@@ -59,6 +68,135 @@ def test_layouts_give_the_same_article(page):
     assert main_text(page)[0] == ARTICLE
 
 
+@pytest.mark.parametrize("body", [BODY, LESSER_BODY], ids=["h1", "h2"])
+@pytest.mark.parametrize(
+    "wrapper",
+    [
+        '<div class="content-sidebar-wrap"><div>{}</div></div>',
+        '<div class="site nav-open"><div>{}</div></div>',
+        '<div class="page menu-closed">{}</div>',
+        '<article class="post comments-open">{}</article>',
+        "<form><div>{}</div><input></form>",
+        "<form>{}</form>",
+        '<div id="sidebar"><main>{}</main></div>',
+        "<article><article>{}</article></article>",
+    ],
+)
+def test_no_wrapper_hides_the_article(wrapper, body):
+    assert main_text(MENU + wrapper.format(body) + FURNITURE)[0] == ARTICLE
+
+
+@pytest.mark.parametrize("body", [BODY, LESSER_BODY], ids=["h1", "h2"])
+@pytest.mark.parametrize("tag", ["main", "article", "div"])
+@pytest.mark.parametrize(
+    "extra",
+    [
+        f'<ol class="commentlist"><li>{COMMENT}<li>{COMMENT}</ol>',
+        f'<div id="disqus_thread">{COMMENT * 9}</div>',
+        f"<h3>3 comments</h3><div><h4>Ann</h4>{COMMENT}</div><div>{COMMENT}</div>",
+        f"<section><h2>Comments (2)</h2>{COMMENT * 2}</section>",
+        "<p>Advertisement</p>",
+        f"<p>{KEYWORDS} {KEYWORDS.replace(' ', ', ') * 9}</p>",
+        '<div class="share-buttons">Tell your friends</div><div class="share-fancy">Or <a href=x>post</a> it</div>',
+    ],
+    ids=["list", "thread", "heading", "section", "label", "keywords", "sharing"],
+)
+def test_comments_and_adverts_inside_the_articles_container_go(extra, tag, body):
+    assert main_text(f"{MENU}<{tag}>{body}{extra}</{tag}>")[0] == ARTICLE
+
+
+@pytest.mark.parametrize("page", ["<article>{0}<section>{1}{1}</section></article>", "<article>{0}</article>{1}{1}"])
+def test_comments_that_are_articles_go(page):
+    assert main_text(page.format(BODY, f"<article>{COMMENT}</article>"))[0] == ARTICLE
+
+
+@pytest.mark.parametrize("tag", ["main", "article", "div"])
+@pytest.mark.parametrize(
+    ("part", "text"),
+    [
+        ('<p>It closed at <span class="share-price">41.20</span> today.</p>', "It closed at 41.20 today."),
+        ('<p><span class="notice">Note:</span> it is <i class="related">late</i></p>', "Note: it is late"),
+        ('<section id="social-history"><h2>People</h2><p>Few came.</p></section>', "People\nFew came."),
+        (f"<header><p>{SECOND}</p><p>3 May</p><p>A short lead.</p></header>", f"{SECOND}\nA short lead."),
+        ('<table><tr class="header"><th>Year<th>Sacks<tr><td>1850<td>90</table>', "Year\nSacks\n1850\n90"),
+        (f"<h3>1 comment</h3>{COMMENT}<h2>Today</h2><p>{FIRST}</p>", f"Today\n{FIRST}"),
+        (f"<pre>{KEYWORDS}</pre>", KEYWORDS),
+    ],
+    ids=["inline name", "inline furniture", "section", "lead", "table", "after comments", "code"],
+)
+def test_no_name_cuts_a_part_out_of_the_article(part, text, tag):
+    assert main_text(f"{MENU}<{tag}>{BODY}{part}</{tag}>{FURNITURE}")[0] == f"{ARTICLE}\n{text}"
+
+
+@pytest.mark.parametrize("page", ["<div>{}</div>", "{}", "<article>{}</article>"])
+@pytest.mark.parametrize(
+    "paragraph",
+    ["Мельница стоит у излучины реки и мелет зерно всей долины. " * 3, "磨坊坐落在河湾处，磨着整个山谷的谷物。" * 3],
+    ids=["Russian", "Chinese"],
+)
+def test_a_language_without_stop_words_is_judged_by_length_and_links(paragraph, page):
+    article = f"<h1>{paragraph[:8]}</h1><p>{paragraph}</p><div>{paragraph}</div>"
+    lines = main_text(f"{MENU}{page.format(article)}{MENU}<div>2024</div>{FURNITURE}")[0].split("\n")
+    assert lines == [paragraph[:8], paragraph.strip(), paragraph.strip()]
+
+
+@pytest.mark.parametrize(("rule", "let_in"), [("length", SECOND[:60]), ("links", "Go on"), ("stop words", KEYWORDS)])
+def test_each_rule_decides_something_on_a_page_with_an_article(rule, let_in):
+    page = f"<article>{BODY}<p>{KEYWORDS}</p><p><a href=x>Go on</a></p></article><footer>{SECOND[:60]}</footer>"
+    assert main_text(page)[0] == ARTICLE
+    assert main_text(page, BlockRules(**RULES_OFF[rule]))[0] == f"{ARTICLE}\n{let_in}"
+
+
+def plain_two_passes(page: str, rules: BlockRules = BlockRules()) -> str:
+    """Both passes for an English page, written out with a search to either side of every block."""
+    blocks, labels = read_blocks(page), []
+    standings = extraction.standings_of(blocks, rules)
+    for block, standing in zip(blocks, standings):
+        words, length = block.text.lower().split(), len(block.text) / standing.lengths
+        density = sum(word in rules.stop_words for word in words) / len(words) / standing.stop_words
+        if block.link_density > rules.max_link_density * standing.links:
+            labels.append(False)
+        elif length < rules.short_length:
+            labels.append("short")
+        elif density < rules.low_stop_density:
+            labels.append(False)
+        else:
+            labels.append(density >= rules.high_stop_density and length >= rules.long_length or "doubtful")
+
+    def side_is_good(place: int, step: int, known: list) -> bool:
+        other = place + step
+        while 0 <= other < len(known) and isinstance(known[other], str):
+            other += step
+        if not 0 <= other < len(known):
+            return standings[place].vouched
+        return known[other] or standings[place].vouched and not standings[other].vouched
+
+    for kind, fewer in (("doubtful", 1), ("short", 0)):
+        known = list(labels)
+        for place in (place for place in reversed(range(len(blocks))) if known[place] == kind):
+            sides = [side_is_good(place, step, known) for step in (-1, 1)]
+            if kind == "short" and blocks[place].rank < 7:
+                is_headline = blocks[place].rank == 1 and standings[place].vouched
+                sides = [sides[1] or labels[place + 1 : place + 2] == [True] or is_headline] * 2
+            labels[place] = sum(sides) >= standings[place].good_sides - fewer
+    return "\n".join(block.text for block, label in zip(blocks, labels) if label)
+
+
+PAGE_PARTS = [
+    *(f"<p>{text}</p>" for text in (FIRST, FIRST[:100], KEYWORDS, "Short", "A <a href=x>link</a> in it")),
+    *(MENU, "<h1>Title</h1>", "<h2>Part</h2>", '<div class="share-price">', '<div class="ad">'),
+    *(f"<{slash}{tag}>" for tag in ("div", "article", "main", "header", "aside", "form") for slash in ("", "/")),
+]
+
+
+@settings(max_examples=400, deadline=None)
+@given(st.lists(st.sampled_from(PAGE_PARTS), max_size=25), st.sampled_from(["div", "article", "body"]))
+def test_a_plain_version_of_the_two_passes_agrees(parts, tag):
+    # Keywords come with a sentence, so that the page is known to be in English.
+    page = f"<{tag}>" + "".join(parts).replace(KEYWORDS, f"{FIRST[:60]}</p><p>{KEYWORDS}")
+    assert main_text(page)[0] == plain_two_passes(page)
+
+
 def test_blocks_in_doubt_follow_their_nearest_decided_neighbours():
     doubtful = "This is a sentence of the middling kind, which is too short to be sure of on its own."
 
