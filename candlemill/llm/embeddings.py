@@ -2,7 +2,7 @@
 
 Identical vectors are first folded into one. Each remaining vector has its own bucket in every table and probes a few
 more, and two vectors are candidates where one probes the other's own bucket. Buckets are filled twice: first with
-16-byte sign sketches, to learn which vectors have any close companion there, and then with only those vectors.
+short sign sketches, to learn which vectors have any close companion there, and then with only those vectors.
 
 A crowded bucket is cut into tiles of bounded size. A tile reports a count per vector and a spanning forest, never its
 pairs. The members of a tight group of near copies are not compared with each other at all, since ``cores`` proves
@@ -21,23 +21,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.sql import exprs
-from candlemill.llm.batches import scaled_matrix, whole_groups
+from candlemill.llm.batches import binary_array, byte_view, scaled_matrix, whole_groups
 from candlemill.llm.cores import find_cores
 from candlemill.llm.joins import in_open_tiles, salt_of, with_group_values
-from candlemill.llm.polytope import SKETCH_BITS, PolytopeHasher, calibrated_hasher
+from candlemill.llm.polytope import MAX_TABLES, PolytopeHasher, fitted_hasher
 from candlemill.operators.graph import connected_components
+from candlemill.operators.ranking import top_per_group
 from candlemill.session import materialized, ship_with_tasks
 
 ship_with_tasks(__name__)
 
 MIN_COSINE = 0.9
 BLOCK_VECTORS = 512
+SAMPLE_VECTORS = 1000
+MAX_LENGTHS = 32
 
-# Buckets multiply with the vectors, so that unrelated vectors share one with about this many others at any size.
-_BUCKET_VECTORS = 32
-_MIN_BUCKET_BITS = 8
-# Sketches may differ by this many standard deviations more than expected, which loses under 1 link in 100,000.
-_SKETCH_DEVIATIONS = 4.5
 _HASHED_VALUES = 1 << 17
 _TILE = ("bucket", "low", "high")
 
@@ -51,6 +49,9 @@ def near_duplicate_vectors(
     vector_column: str = "embedding",
     block_vectors: int = BLOCK_VECTORS,
     seed: int = 0,
+    sample_vectors: int = SAMPLE_VECTORS,
+    max_lengths: int = MAX_LENGTHS,
+    max_tables: int = MAX_TABLES,
 ) -> DataFrame:
     """One row per input row: ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
 
@@ -61,7 +62,10 @@ def near_duplicate_vectors(
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing; nor do vectors of
     different lengths link. Rows that repeat an id count as separate vectors. A row with a null id has no links and a
-    null component and ``kept``. Other columns are ignored.
+    null component and ``kept``. An empty table gives no rows, and other columns are ignored.
+
+    The hashing is fitted to how the vectors lie, on at most ``sample_vectors`` of each length; all are then hashed. It
+    is an error if there are more than ``max_lengths`` lengths, or if the recall needs more than ``max_tables`` tables.
     """
     if not (0 < min_cosine <= 1 and 0 < recall < 1):
         raise ValueError("min_cosine must be above 0 and at most 1, and recall between 0 and 1")
@@ -77,8 +81,8 @@ def near_duplicate_vectors(
     folded = identical.agg(*exprs("min(vec_id) AS lowest", "count(*) AS copies", "collect_set(salt) AS salts"))
     nodes = materialized(folded.withColumn("node", F.monotonically_increasing_id()))
     hashers = {
-        dimension: calibrated_hasher(dimension, _bucket_bits(count), probes, min_cosine, recall, seed)
-        for dimension, count in nodes.groupBy(F.size("vector")).count().collect()
+        sample.shape[1]: fitted_hasher(sample, count, probes, min_cosine, recall, seed, max_tables)
+        for sample, count in _samples(nodes, sample_vectors, max_lengths)
     }
     found = materialized(_verified(nodes, hashers, min_cosine, block_vectors))
 
@@ -100,15 +104,22 @@ def _has_direction(vector: Column) -> Column:
     return F.get(F.sort_array(vector), 0).isNotNull() & (largest > 0) & (largest < math.inf)
 
 
-def _bucket_bits(count: int) -> int:
-    return max(_MIN_BUCKET_BITS, (count // _BUCKET_VECTORS).bit_length())
+def _samples(nodes: DataFrame, size: int, max_lengths: int) -> Iterator[tuple[np.ndarray, int]]:
+    """For each length of vector, those of lowest fingerprint and the number of all."""
+    sized = nodes.selectExpr("size(vector) AS length", "fingerprint", "vector")
+    counts = sized.groupBy("length").count().limit(max_lengths + 1).collect()
+    if len(counts) > max_lengths:
+        raise ValueError(f"the vectors have more than {max_lengths} different lengths")
+    chosen = top_per_group(sized, ["length"], "fingerprint", size, "rank").toArrow().sort_by("rank")
+    for length, count in counts:
+        yield scaled_matrix(chosen["vector"].filter(chosen["length"].to_numpy() == length).combine_chunks()), count
 
 
 def _verified(
     nodes: DataFrame, hashers: Mapping[int, PolytopeHasher], min_cosine: float, block_vectors: int
 ) -> DataFrame:
     """Rows of a ``node``, its ``links`` in one tile or core, and the lowest ``other`` node that they reach there."""
-    entry = "bucket long, node long, is_own boolean, sketch_0 long, sketch_1 long"
+    entry = "bucket long, node long, is_own boolean, sketch binary, max_bits int"
     entries = materialized(nodes.select("node", "vector").mapInArrow(functools.partial(_enter, hashers), entry))
     crowded = materialized(entries.groupBy("bucket").count().where(F.col("count") > block_vectors))
     crowds = entries.join(crowded, "bucket")
@@ -122,9 +133,8 @@ def _verified(
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         return rows.repartition(partitions, *_TILE).sortWithinPartitions(*_TILE, "block")
 
-    screen = functools.partial(_screen, _max_differing_bits(min_cosine))
     candidate = "bucket long, low int, high int, block int, node long"
-    candidates = by_tile(tiled).mapInArrow(screen, candidate)
+    candidates = by_tile(tiled).mapInArrow(_screen, candidate)
     verify = functools.partial(_verify, hashers, min_cosine)
     # Members of one core also meet in buckets that are not crowded, where the screen does not know their core.
     known = nodes.join(cores, "node", "left").selectExpr("node", "copies", "vector", "coalesce(core, node) AS core")
@@ -148,11 +158,6 @@ def _cut_into_tiles(crowds: DataFrame, cores: DataFrame, block_vectors: int) ->
     )
 
 
-def _max_differing_bits(min_cosine: float) -> int:
-    chance = math.acos(min_cosine) / math.pi
-    return math.ceil(SKETCH_BITS * chance + _SKETCH_DEVIATIONS * math.sqrt(SKETCH_BITS * chance * (1 - chance))) + 1
-
-
 def _matrices(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Row numbers and their vectors, some of one length at a time."""
     lengths = vectors.value_lengths().to_numpy()
@@ -169,7 +174,9 @@ def _enter(hashers: Mapping[int, PolytopeHasher], batches: Iterator[pa.RecordBat
             keys, sketches = hasher.buckets(matrix), hasher.sketches(matrix)
             row, _, probe = np.indices(keys.shape).reshape(3, -1)
             entries = {"bucket": keys.ravel(), "node": batch["node"].take(rows[row]), "is_own": probe == 0}
-            yield pa.record_batch({**entries, "sketch_0": sketches[row, 0], "sketch_1": sketches[row, 1]})
+            packed = binary_array(sketches[row].tobytes(), np.arange(len(row) + 1) * sketches.shape[1])
+            max_bits = np.full(len(row), hasher.max_differing_bits, np.int32)
+            yield pa.record_batch({**entries, "sketch": packed.cast(pa.binary()), "max_bits": max_bits})
 
 
 def _sides(batch: pa.RecordBatch, tiles: list[slice]) -> Iterator[tuple[slice, slice]]:
@@ -183,22 +190,31 @@ def _sides(batch: pa.RecordBatch, tiles: list[slice]) -> Iterator[tuple[slice, s
             yield slice(rows.start, middle), slice(middle, rows.stop)
 
 
-def _screen(max_bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keep the entries whose sketch is close to one of another core, if this is the own bucket of one of the two."""
     for batch, tiles in whole_groups(batches, *_TILE):
-        halves = batch["sketch_0"].to_numpy().view(np.uint64), batch["sketch_1"].to_numpy().view(np.uint64)
+        words, max_bits, cores = _sketch_words(batch["sketch"]), batch["max_bits"].to_numpy(), batch["core"].to_numpy()
         is_own, keep = batch["is_own"].to_numpy(zero_copy_only=False), np.zeros(batch.num_rows, bool)
-        cores = batch["core"].to_numpy()
         for sides in _sides(batch, tiles):
             for hosts, guests in [sides] if sides[0] == sides[1] else [sides, sides[::-1]]:
                 owners = hosts.start + np.flatnonzero(is_own[hosts])
-                close = sum(np.bitwise_count(half[owners, None] ^ half[guests]) for half in halves) <= max_bits
+                differing = np.bitwise_count(words.take(owners, axis=1)[:, :, None] ^ words[:, None, guests])
+                close = differing.sum(axis=0, dtype=np.uint16) <= max_bits[hosts.start]
                 close &= cores[owners, None] != cores[guests]
                 keep[owners] |= close.any(axis=1)
                 keep[guests] |= close.any(axis=0)
         yield batch.select([*_TILE, "block", "node"]).filter(keep)
 
 
+def _sketch_words(sketches: pa.Array) -> np.ndarray:
+    """One column of 64-bit words per sketch. Shorter sketches, of another length of vector, are padded with zeros."""
+    data, bounds = byte_view(sketches)
+    is_filled = np.arange(0, np.diff(bounds).max(), 8) < np.diff(bounds)[:, None]
+    words = np.zeros(is_filled.shape, np.uint64)
+    words[is_filled] = np.frombuffer(data, np.uint64)
+    return np.ascontiguousarray(words.T)
+
+
 def _verify(
     hashers: Mapping[int, PolytopeHasher], min_cosine: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

@@ -3,12 +3,17 @@
 A vector is rotated at random and hashed to the nearest vertex of the cross-polytope: its largest coordinate and that
 coordinate's sign. Three rounds of sign flips and fast Hadamard transforms stand in for the rotation. A bucket is
 several such hashes together, and the further probes are the buckets that the vector came closest to.
+
+Buckets fill evenly only if vectors point evenly in all directions, and real embeddings often share a few. So a hasher
+can first *flatten* the vectors: shrink them along the directions in which a sample has far more than its share.
 """
 
 from __future__ import annotations
 
 import functools
 import math
+from collections.abc import Iterator
+from contextlib import suppress
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -18,23 +23,62 @@ from candlemill.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-SKETCH_BITS = 128
+MAX_TABLES = 2000
 
 # Shorter vectors are padded, since Hadamard rounds rotate too coarsely in few dimensions.
 _MIN_WIDTH = 32
+# Buckets multiply with the vectors, so that unrelated vectors share one with about this many others at any size.
+_BUCKET_VECTORS = 32
+_MIN_BITS = 8
+# Buckets may be this many times fuller than that before the hashing is changed, and get at most this many more bits.
+_TOLERATED_CROWDING = 2
+_MAX_EXTRA_BITS = 8
+_MEASURED_BITS = 14
+# A rate of meeting is measured on this many pairs, in as many tables as it takes to see this many meetings.
 _TRIAL_PAIRS = 1000
 _TRIAL_TABLES = 4
+_TRIAL_MEETINGS = 200
+# Sketches tell linked from unrelated pairs by this many standard deviations, which loses under 1 link in 100,000.
+_SKETCH_DEVIATIONS = 4.5
+_MAX_SKETCH_BITS = 1024
+# What a bucket entry costs to store and shuffle besides its sketch.
+_ENTRY_BITS = 1024
+
+
+class RecallError(ValueError):
+    """The wanted recall would need more hash tables than are allowed."""
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class PolytopeHasher:
-    """``tables`` independent hashes of vectors of one ``dimension`` into 2 ** ``bits`` buckets each."""
+    """``tables`` independent hashes of vectors of one ``dimension`` into 2 ** ``bits`` buckets each.
+
+    ``flattening`` has orthogonal rows, whose squared lengths are the shares to take off along them. Once flattened,
+    linked vectors are expected to have a cosine of at least ``min_cosine``.
+    """
 
     dimension: int
     bits: int
     tables: int
     probes: int
     seed: int
+    min_cosine: float = 1.0
+    flattening: np.ndarray | None = None
+
+    @property
+    def sketch_bits(self) -> int:
+        """So many that unrelated vectors nearly always differ in more of them than linked ones."""
+        chance = math.acos(self.min_cosine) / math.pi
+        needed = (_SKETCH_DEVIATIONS * (math.sqrt(chance * (1 - chance)) + 0.5) / max(0.5 - chance, 0.01)) ** 2
+        return min(64 * math.ceil(needed / 64), _MAX_SKETCH_BITS)
+
+    @property
+    def max_differing_bits(self) -> int:
+        chance, bits = math.acos(self.min_cosine) / math.pi, self.sketch_bits
+        return math.ceil(bits * chance + _SKETCH_DEVIATIONS * math.sqrt(bits * chance * (1 - chance))) + 1
+
+    def flattened(self, vectors: np.ndarray) -> np.ndarray:
+        return vectors if self.flattening is None else vectors - vectors @ self.flattening.T @ self.flattening
 
     def buckets(self, vectors: np.ndarray) -> np.ndarray:
         """Bucket keys by vector, table and probe. Probe 0 is a vector's own bucket, and the rest follow by nearness."""
@@ -42,10 +86,10 @@ class PolytopeHasher:
         return np.stack([self._probe(columns, table) for table in range(self.tables)], axis=1)
 
     def sketches(self, vectors: np.ndarray) -> np.ndarray:
-        """The signs of ``SKETCH_BITS`` rotated coordinates. Two vectors differ in each by their angle over pi."""
-        columns = self._columns(vectors)
-        rotated = np.vstack([self._rotate(columns, 0, number) for number in range(-(-SKETCH_BITS // len(columns)))])
-        return np.ascontiguousarray(np.packbits(rotated[:SKETCH_BITS] > 0, axis=0).T).view(np.int64)
+        """The signs of ``sketch_bits`` rotated coordinates. Two vectors differ in each by their angle over pi."""
+        columns, bits = self._columns(vectors), self.sketch_bits
+        rotated = np.vstack([self._rotate(columns, 0, number) for number in range(-(-bits // len(columns)))])
+        return np.packbits(rotated[:bits] > 0, axis=0).T
 
     def _probe(self, columns: np.ndarray, table: int) -> np.ndarray:
         """A beam search over the hashes of a table. A vertex costs the square of its gap to the nearest one."""
@@ -65,9 +109,9 @@ class PolytopeHasher:
         return keys
 
     def _columns(self, vectors: np.ndarray) -> np.ndarray:
-        """The vectors as columns, padded with zeros to a power of two."""
+        """The flattened vectors as columns, padded with zeros to a power of two."""
         columns = np.zeros((max(_MIN_WIDTH, 1 << (self.dimension - 1).bit_length()), len(vectors)), np.float32)
-        columns[: self.dimension] = vectors.T
+        columns[: self.dimension] = self.flattened(vectors).T
         return columns
 
     def _rotate(self, columns: np.ndarray, *name: int) -> np.ndarray:
@@ -87,21 +131,88 @@ def hadamard(columns: np.ndarray) -> np.ndarray:
     return columns
 
 
-@functools.cache
+def fitted_hasher(
+    sample: np.ndarray, count: int, probes: int, min_cosine: float, recall: float, seed: int, max_tables: int
+) -> PolytopeHasher:
+    """A hasher that reaches ``recall`` without crowding its buckets, for ``count`` vectors like those of the sample.
+
+    Flattening and more bits both thin the buckets, and both cost tables. Each flattening is found on one half of the
+    sample and tried on the other, and the strongest is taken that costs not much more than the cheapest. If nothing
+    can thin the buckets, they stay crowded, which costs time but no link.
+    """
+    fitting, testing = np.array_split(_unit(sample), 2)
+    dimension, bits = sample.shape[1], max(_MIN_BITS, (count // _BUCKET_VECTORS).bit_length())
+    plain = calibrated_hasher(dimension, bits, probes, min_cosine, recall, seed, max_tables)
+    if dimension == 1 or len(testing) < _BUCKET_VECTORS or _bits_needed(plain, testing, count, min_cosine) <= bits:
+        return plain
+    partners, costs = _turned(np.random.RandomState(seed), testing, min_cosine), {}
+    for flattening in (*_flattenings(fitting), None):
+        trial = replace(plain, flattening=flattening)
+        cosines = (_unit(trial.flattened(testing)) * _unit(trial.flattened(partners))).sum(axis=1)
+        # Flattening turns some pairs further apart than others. The many easier ones make up for the few harder.
+        cosine = round(np.quantile(cosines, 0.05), 6)
+        needed = max(bits, _bits_needed(trial, testing, count, min_cosine))
+        if needed <= bits + _MAX_EXTRA_BITS and cosine > 0:
+            with suppress(RecallError):
+                hasher = calibrated_hasher(dimension, needed, probes, cosine, recall, seed, max_tables)
+                costs[replace(hasher, flattening=flattening)] = hasher.tables * (hasher.sketch_bits + _ENTRY_BITS)
+    return next((hasher for hasher, cost in costs.items() if cost <= 2 * min(costs.values())), plain)
+
+
+@functools.lru_cache(maxsize=256)
 def calibrated_hasher(
-    dimension: int, bits: int, probes: int, min_cosine: float, recall: float, seed: int
+    dimension: int, bits: int, probes: int, min_cosine: float, recall: float, seed: int, max_tables: int = MAX_TABLES
 ) -> PolytopeHasher:
     """A hasher with enough tables to find ``recall`` of the pairs at exactly ``min_cosine``, and more of closer ones.
 
     How often one table brings such a pair together is measured on random pairs, since it depends only on the angle.
     """
-    hasher = PolytopeHasher(dimension, bits, _TRIAL_TABLES, probes, seed)
+    hasher, rng = PolytopeHasher(dimension, bits, _TRIAL_TABLES, probes, seed, min_cosine), np.random.RandomState(seed)
     if dimension == 1:
         return hasher
-    first, sideways = np.random.RandomState(seed).standard_normal((2, _TRIAL_PAIRS, dimension))
-    first /= np.linalg.norm(first, axis=1, keepdims=True)
-    sideways -= first * (first * sideways).sum(axis=1, keepdims=True)
-    second = min_cosine * first + math.sqrt(1 - min_cosine**2) * sideways / np.linalg.norm(sideways, axis=1)[:, None]
-    ones, others = hasher.buckets(first), hasher.buckets(second)
-    meeting = ((ones[..., :1] == others) | (others[..., :1] == ones)).any(axis=2).mean()
-    return replace(hasher, tables=math.ceil(math.log(1 - recall) / math.log(1 - np.clip(meeting, 0.01, 0.9))))
+    meetings, trials, least_rate = 0, 0, 1 - (1 - recall) ** (1 / max_tables)
+    while meetings < _TRIAL_MEETINGS and trials * least_rate < _TRIAL_MEETINGS:
+        first = _unit(rng.standard_normal((_TRIAL_PAIRS, dimension)))
+        ones, others = hasher.buckets(first), hasher.buckets(_turned(rng, first, min_cosine))
+        meetings += ((ones[..., :1] == others) | (others[..., :1] == ones)).any(axis=2).sum()
+        trials += _TRIAL_PAIRS * _TRIAL_TABLES
+    if meetings < trials * least_rate:
+        raise RecallError(f"a recall of {recall} at a cosine of {min_cosine} needs more than {max_tables} tables")
+    return replace(hasher, tables=math.ceil(math.log(1 - recall) / math.log(1 - min(meetings / trials, 0.9))))
+
+
+def _flattenings(vectors: np.ndarray) -> Iterator[np.ndarray]:
+    """Flattenings from strong to mild. Each cuts the energy along all directions down to some limit."""
+    _, lengths, directions = np.linalg.svd(vectors, full_matrices=False)
+    energies = np.square(lengths)
+    # Even evenly spread vectors show this much more than the usual energy along some direction of a sample.
+    by_chance = np.median(energies) * (1 + math.sqrt(min(vectors.shape) / max(vectors.shape))) ** 2
+    limits = energies[0] / 3.0 ** np.arange(1, 9)
+    for limit in np.unique(np.maximum(limits, by_chance)):
+        if (strong := energies > limit).any():
+            yield directions[strong] * np.sqrt(1 - np.sqrt(limit / energies[strong, None]))
+
+
+def _bits_needed(hasher: PolytopeHasher, vectors: np.ndarray, count: int, min_cosine: float) -> int:
+    """The bits with which ``count`` such vectors would share their buckets with few that they do not link with.
+
+    A sample is too small to show that for many bits. But hashes are independent, so fewer bits tell their rate.
+    """
+    unlinked, wanted = vectors @ vectors.T < min_cosine, _TOLERATED_CROWDING * _BUCKET_VECTORS / count
+    for bits in range(min(hasher.bits, _MEASURED_BITS), _MEASURED_BITS + 1):
+        homes = replace(hasher, bits=bits, tables=4 * _TRIAL_TABLES, probes=1).buckets(vectors)[..., 0].T
+        rate = np.mean([(unlinked & (home[:, None] == home)).mean() for home in homes])
+        if rate <= wanted:
+            return bits
+    return math.ceil(_MEASURED_BITS * math.log(wanted) / math.log(rate))
+
+
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+def _turned(rng: np.random.RandomState, vectors: np.ndarray, cosine: float) -> np.ndarray:
+    """Unit vectors at exactly this cosine from the given ones, in random directions."""
+    sideways = rng.standard_normal(vectors.shape)
+    sideways -= vectors * (vectors * sideways).sum(axis=1, keepdims=True)
+    return cosine * vectors + math.sqrt(1 - cosine**2) * _unit(sideways)

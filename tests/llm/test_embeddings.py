@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 
 from candlemill.llm import embeddings, queries
 from candlemill.llm.embeddings import near_duplicate_vectors
-from candlemill.llm.polytope import calibrated_hasher, hadamard
+from candlemill.llm.polytope import MAX_TABLES, RecallError, calibrated_hasher, fitted_hasher, hadamard
+from tests.event_log import recorded_tasks
 from tests.llm.corpora import components
 
 
@@ -99,6 +101,45 @@ def test_recall_at_the_threshold_and_no_link_below_it(spark):
     assert links[0, :2000].mean() >= 0.995 and not links[0, 2000:].any()
 
 
+def off_centre(rng: np.random.Generator, count: int, mean_cosine: float, topics: int = 1) -> np.ndarray:
+    """Unit vectors around some directions, with about this cosine between any two around the same one."""
+    centres = unit(rng.standard_normal((topics, 64)))[np.arange(count) % topics]
+    return unit(math.sqrt(mean_cosine) * centres + math.sqrt((1 - mean_cosine) / 64) * rng.standard_normal((count, 64)))
+
+
+@pytest.mark.parametrize(("mean_cosine", "topics"), [(0.7, 1), (0.5, 1), (0.7, 5)])
+def test_vectors_that_share_a_direction_fill_buckets_evenly_at_full_recall(mean_cosine, topics):
+    rng = np.random.default_rng(4)
+    vectors = off_centre(rng, 40_000, mean_cosine, topics)
+    hasher = fitted_hasher(vectors[:1000], len(vectors), 4, 0.9, 0.99, 0, MAX_TABLES)
+    sizes = np.unique(replace(hasher, tables=3).buckets(vectors)[..., 0], return_counts=True)[1]
+    assert np.average(sizes, weights=sizes) < 100
+    ones, others = (hasher.buckets(side) for side in (vectors[-2000:], turned(rng, vectors[-2000:], 0.9)))
+    assert ((ones[..., :1] == others) | (others[..., :1] == ones)).any(axis=(1, 2)).mean() >= 0.985
+
+
+def test_four_times_the_off_centre_vectors_cost_about_four_times_the_rows(spark, tmp_path):
+    rng, rows_shuffled = np.random.default_rng(5), []
+    for count in (2500, 10_000):
+        lone = off_centre(rng, count, 0.7)
+        vectors = np.vstack([lone, turned(rng, lone[: count // 10], 0.9 + 1e-9), turned(rng, lone[-99:], 0.9 - 1e-9)])
+        with recorded_tasks(spark, tmp_path) as tasks:
+            result = near_duplicate_vectors(table(spark, list(enumerate(vectors.tolist())))).toArrow()
+        rows_shuffled.append(sum(task.rows_shuffled for task in tasks))
+        found = result.sort_by("vec_id")["n_links"].to_numpy()
+        expected = np.concatenate([(some @ vectors.T >= 0.9).sum(axis=1) - 1 for some in np.array_split(vectors, 20)])
+        assert (found <= expected).all() and found.sum() >= 0.99 * expected.sum()
+    assert rows_shuffled[1] < 5.5 * rows_shuffled[0]
+
+
+def test_a_recall_out_of_reach_and_too_many_lengths_are_errors(spark):
+    assert calibrated_hasher(64, 22, 4, 0.55, 0.999, 0).tables > math.log(0.001) / math.log(0.99)
+    with pytest.raises(RecallError, match="more than 2000 tables"):
+        calibrated_hasher(64, 30, 4, 0.3, 0.999, 0)
+    with pytest.raises(ValueError, match="more than 2 different lengths"):
+        near_duplicate_vectors(table(spark, [(length, [1.0] * length) for length in (1, 2, 3)]), max_lengths=2)
+
+
 def test_odd_vectors_ids_and_columns(spark):
     linkless = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [1.0, -math.inf]]
     rows = [*enumerate(linkless * 2), (20, [1e300, 1e300]), (21, [1e-300, 1e-300]), (21, [1e-300, 1e-300])]
