@@ -78,12 +78,12 @@ class _WithItsCode:
         return pickle.loads, (cloudpickle.dumps(self.value),)
 
 
-def slices(texts: pa.Array, max_rows: int = SLICE_ROWS) -> Iterator[slice]:
-    """Consecutive row ranges of at most ``SLICE_BYTES`` of text. A longer text is a range of its own."""
+def slices(texts: pa.Array, max_rows: int = SLICE_ROWS, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
+    """Consecutive row ranges of at most ``max_bytes`` of text. A longer text is a range of its own."""
     ends = bounds_of(pc.binary_length(texts).to_numpy())
     start = 0
     while start < len(texts):
-        fitting = int(np.searchsorted(ends, ends[start] + SLICE_BYTES, side="right")) - 1
+        fitting = int(np.searchsorted(ends, ends[start] + max_bytes, side="right")) - 1
         stop = min(max(fitting, start + 1), start + max_rows)
         yield slice(start, stop)
         start = stop

@@ -4,43 +4,42 @@ Each language is a probability for every piece of one fixed public vocabulary. A
 all ways to spell it in pieces, of the product of their probabilities, which the forward algorithm computes. No piece
 crosses a word, so a text's likelihood is the product over its words, and each distinct word is scored once per slice.
 The probabilities are learned by expectation maximisation, as in Kudo, "Subword Regularization" (2018).
+
+A posterior only chooses among the learned languages, however badly they all fit. So each text is also scored by a
+background model of no language, which draws either any piece or any single letter from a to z, all equally often.
 """
 
 from __future__ import annotations
 
-import base64
 import functools
-import math
+import re
+import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.llm.batches import annotate, broadcast, byte_view, owners, slices, text_or_empty
+from candlemill.llm.batches import SLICE_BYTES, annotate, binary_array, broadcast, owners, slices, text_or_empty
+from candlemill.llm.segmentations import CHUNK_BYTES, Lattice, PieceTrie, load_pieces, text_chunks, word_log_likelihoods
 from candlemill.llm.words import WordSplitter
-from candlemill.session import materialized, ship_with_tasks
+from candlemill.session import WorkArea, materialized, ship_with_tasks
 
 ship_with_tasks(__name__)
 
 UNDETERMINED = "und"
-# The bound on the broadcast model, which has one probability per language and piece.
 MAX_LANGUAGES = 512
 
 # ASCII digits, punctuation and white space say little about a language, so they only separate words.
-_split_words = WordSplitter(rb"[^A-Za-z\x80-\xFF]", lower_ascii=True)
+_WORD_BYTES = rb"A-Za-z\x80-\xFF"
+_split_words = WordSplitter(b"[^%s]" % _WORD_BYTES, lower_ascii=True)
 
 # The share of each language's probability that is spread evenly, so that no text is impossible.
 _SMOOTHING = 0.01
-# With each byte's probability scaled up by the factor below, sums over this many bytes stay well inside the range of
-# a double. Only longer stretches need logarithms, which are much slower.
-_SHORT_BYTES = 64
-_SCALE_PER_BYTE = 1000.0
 
 
 def fit_language_model(
@@ -50,20 +49,23 @@ def fit_language_model(
     iterations: int = 3,
     label_column: str = "lang",
     text_column: str = "text",
+    max_languages: int = MAX_LANGUAGES,
 ) -> LanguageModel:
     """Learn piece probabilities from at most ``texts_per_language`` distinct whole texts of each language.
 
     ``vocabulary_path`` is a ``.tiktoken`` file of byte pieces. The sample is chosen by a hash of the text, and the
-    languages' prior shares are counted over all rows. Rows without a label or without a letter teach nothing.
+    languages' prior shares are counted over all rows. Rows without a label or without a letter teach nothing, and a
+    word of over 128 KB teaches as several. The model has one probability per language and piece and is broadcast, so
+    more than ``max_languages`` labels are an error.
     """
     spark = labelled.sparkSession
     pieces = load_pieces(vocabulary_path)
     rows = labelled.select(F.col(label_column).cast("string").alias("name"), text_or_empty(text_column).alias("text"))
     rows = rows.where(F.col("name").isNotNull() & F.col("text").rlike(r"\p{L}"))
     sizes = rows.groupBy("name").agg(F.count("*").alias("rows"), F.approx_count_distinct("text").alias("texts"))
-    languages = sizes.orderBy("name").limit(MAX_LANGUAGES + 1).collect()
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"{label_column} has more than {MAX_LANGUAGES} different values")
+    languages = sizes.orderBy("name").limit(max_languages + 1).collect()
+    if len(languages) > max_languages:
+        raise ValueError(f"{label_column} has more than {max_languages} different values")
 
     model = LanguageModel(
         names=[language["name"] for language in languages],
@@ -73,25 +75,30 @@ def fit_language_model(
     )
     if not languages:
         return model
-    sample = _sample(rows, model.names, [language["texts"] for language in languages], texts_per_language)
-    counted = sample.mapInArrow(_count_words, "language int, word binary, count long")
-    word_counts = materialized(counted.groupBy("language", "word").agg(F.sum("count").alias("count")))
-    for _ in range(iterations):
-        expect = functools.partial(_expected_uses, broadcast(spark, model))
-        uses = word_counts.mapInArrow(expect, "language int, piece long, uses double")
-        model = model.refitted(uses.groupBy("language", "piece").agg(F.sum("uses").alias("uses")).toArrow())
+    with WorkArea(spark):
+        sample = _sample(rows, model.names, [language["texts"] for language in languages], texts_per_language)
+        counted = sample.mapInArrow(_count_words, "language int, word binary, count long")
+        word_counts = materialized(counted.groupBy("language", "word").agg(F.sum("count").alias("count")))
+        for _ in range(iterations):
+            expect = functools.partial(_expected_uses, broadcast(spark, model))
+            uses = word_counts.mapInArrow(expect, "language int, piece long, uses double")
+            model = model.refitted(uses.groupBy("language", "piece").agg(F.sum("uses").alias("uses")).toArrow())
     return model
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
-    """Add the likeliest language of each whole text as ``lang_pred``, and its posterior probability as ``score``.
+    """Add each whole text's likeliest language ``lang_pred``, its posterior probability ``score``, and its ``fit``.
+
+    The fit is how much better that language explains the words than the background does, in nats a byte. It is
+    negative for noise and for scripts that were not learned.
 
-    A text that is null or has no letter is ``und`` with score 0, as is every text if the model knows no language.
-    Ties go to the first name in sort order. Each row is scored by its text alone, and columns with the new names are
-    replaced. Nothing is shuffled.
+    A text that is null or has no letter is ``und`` with score and fit 0, as is every text if the model knows no
+    language. Ties go to the first name in sort order. Each row is scored by its text alone, so an empty table gives no
+    rows, and columns with the new names are replaced. Nothing is shuffled. Besides a text itself, a task needs about
+    100 MB, however long the text and its words are.
     """
     shared = broadcast(docs.sparkSession, model)
-    schema = "lang_pred string, score double"
+    schema = "lang_pred string, score double, fit double"
     return annotate(docs, [text_or_empty(text_column)], lambda texts: shared.value.predict(texts), schema)
 
 
@@ -100,138 +107,13 @@ def keep_languages(
     model: LanguageModel,
     languages: Sequence[str] | None = None,
     min_score: float = 0.5,
+    min_fit: float = 0.0,
     text_column: str = "text",
 ) -> DataFrame:
-    """The documents, unchanged, that are in one of ``languages`` (default: any learned one) with ``min_score``."""
+    """The documents, unchanged, that are in one of ``languages`` (default: any learned one) with that score and fit."""
     judged = identify_language(docs.select(F.struct("*").alias("row"), F.col(text_column).alias("text")), model)
     wanted = F.col("lang_pred").isin(list(model.names if languages is None else languages))
-    return judged.where(wanted & (F.col("score") >= min_score)).select("row.*")
-
-
-class PieceTrie:
-    """A vocabulary of byte strings, for finding the pieces that start at many positions at once."""
-
-    def __init__(self, pieces: Sequence[bytes]) -> None:
-        edges: dict[int, int] = {}
-        ends = []
-        for piece in pieces:
-            node = 0
-            for byte in piece:
-                node = edges.setdefault(node << 8 | byte, len(edges) + 1)
-            ends.append(node)
-        self.size = len(pieces)
-        self.scales = _SCALE_PER_BYTE ** np.minimum([len(piece) for piece in pieces], _SHORT_BYTES)
-        self.edges = pd.Index(list(edges), np.int64)
-        self.piece_at = np.full(len(edges) + 1, -1, np.int32)
-        self.piece_at[ends] = np.arange(len(pieces))
-
-    def occurrences(self, data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, int, np.ndarray]]:
-        """All pieces inside the ranges of ``data``, as groups of (starts, length, pieces) by rising length."""
-        is_bound = np.zeros(len(data) + 1, bool)
-        is_bound[bounds] = True
-        starts, nodes, length = np.arange(len(data)), np.zeros(len(data), np.int64), 0
-        while len(starts):
-            nodes, length = self.edges.get_indexer(nodes << 8 | data[starts + length]) + 1, length + 1
-            found = self.piece_at[nodes]
-            yield starts[found >= 0], length, found[found >= 0]
-            going = (nodes > 0) & ~is_bound[starts + length]
-            starts, nodes = starts[going], nodes[going]
-
-
-@functools.cache
-def load_pieces(vocabulary_path: str) -> PieceTrie:
-    """The pieces of a ``.tiktoken`` file, and every single byte so that any text can be spelled."""
-    with open(vocabulary_path, "rb") as lines:
-        pieces = {base64.b64decode(line.split()[0]) for line in lines if line.strip()}
-    return PieceTrie(sorted((pieces | {bytes([byte]) for byte in range(256)}) - {b""}))
-
-
-class Lattice:
-    """Every way to spell some words in pieces. Words are put in lower case and start with a blank, as pieces do.
-
-    A word falls into stretches at the gaps between bytes that no piece spans. Every segmentation breaks there, so the
-    word's sum is exactly the product of its stretches' sums. Each stretch has a node before each byte and one at its
-    end, and an arc is a piece between two nodes.
-    """
-
-    def __init__(self, words: pa.Array, pieces: PieceTrie) -> None:
-        raw, bounds = byte_view(pc.utf8_lower(words.cast(pa.large_string())))
-        data, bounds = np.insert(np.frombuffer(raw, np.uint8), bounds[:-1], 0x20), bounds + np.arange(len(bounds))
-        occurrences, places = list(pieces.occurrences(data, bounds)), np.arange(len(data))
-        reach = places + 1
-        for starts, length, _ in occurrences:
-            reach[starts] = starts + length
-        gaps = np.append(0, np.flatnonzero(np.maximum.accumulate(reach) == places + 1) + 1)
-
-        self.pieces, self.word_count = pieces, len(words)
-        self.word, self.lengths = owners(bounds)[gaps[:-1]], np.diff(gaps)
-        self.is_short = self.lengths <= _SHORT_BYTES
-        self.last = np.cumsum(self.lengths + 1) - 1
-        self.first = self.last - self.lengths
-        self.node_count = len(data) + len(self.lengths)
-
-        # Groups of (source nodes, length, pieces) by offset in the stretch. The last entry takes all long stretches.
-        by_offset: list[list[tuple[np.ndarray, int, np.ndarray]]] = [[] for _ in range(_SHORT_BYTES + 1)]
-        stretch = owners(gaps)
-        offsets = np.where(self.is_short[stretch], places - gaps[stretch], _SHORT_BYTES).astype(np.uint8)
-        for starts, length, found in occurrences:
-            sources, order = starts + stretch[starts], np.argsort(offsets[starts], kind="stable")
-            for groups, some in zip(by_offset, np.split(order, np.cumsum(np.bincount(offsets[starts])))):
-                if len(some):
-                    groups.append((sources[some], length, found[some]))
-        # In both lists, all arcs into a node precede those out of it.
-        self.arcs = [group for groups in by_offset[:-1] for group in groups]
-        single_arcs = (np.stack([sources, sources + length, found]) for sources, length, found in by_offset[-1])
-        long_arcs = np.hstack([np.empty((3, 0), np.int32), *single_arcs], dtype=np.int32)
-        self.long_arcs = long_arcs[:, np.argsort(long_arcs[0], kind="stable")]
-
-    def log_likelihoods(self, probabilities: np.ndarray) -> np.ndarray:
-        """Per word, the logarithm of its probability summed over all segmentations."""
-        sources, targets, pieces = self.long_arcs
-        totals = self._log_sums(self.first, sources, targets, np.log(probabilities[pieces], dtype=float))[self.last]
-        scaled = self._forward(probabilities * self.pieces.scales)[self.last[self.is_short]]
-        totals[self.is_short] = np.log(scaled) - self.lengths[self.is_short] * np.log(_SCALE_PER_BYTE)
-        return np.bincount(self.word, totals, self.word_count)
-
-    def expected_uses(self, probabilities: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
-        """How often each piece is used when every segmentation counts by its probability."""
-        weights, ends = probabilities * self.pieces.scales, self.last[self.is_short]
-        forward, backward = self._forward(weights), np.zeros(self.node_count)
-        backward[ends] = word_counts[self.word[self.is_short]] / forward[ends]
-        uses = np.zeros(self.pieces.size)
-        for sources, length, pieces in reversed(self.arcs):
-            onward = weights[pieces] * backward[sources + length]
-            backward[sources] += onward
-            np.add.at(uses, pieces, forward[sources] * onward)
-        return uses + self._uses_in_long_stretches(probabilities, word_counts)
-
-    def _uses_in_long_stretches(self, probabilities: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
-        sources, targets, pieces = self.long_arcs
-        log_weights, stretch = np.log(probabilities[pieces], dtype=float), np.searchsorted(self.last, sources)
-        forward = self._log_sums(self.first, sources, targets, log_weights)
-        backward = self._log_sums(self.last, targets[::-1], sources[::-1], log_weights[::-1])
-        shares = np.exp(forward[sources] + log_weights + backward[targets] - forward[self.last[stretch]])
-        return np.bincount(pieces, shares * word_counts[self.word[stretch]], self.pieces.size)
-
-    def _forward(self, weights: np.ndarray) -> np.ndarray:
-        """Per node of the short stretches, the sum over all paths to it. All stretches advance together."""
-        forward = np.zeros(self.node_count)
-        forward[self.first] = 1
-        for sources, length, pieces in self.arcs:
-            forward[length:][sources] += forward[sources] * weights.take(pieces)
-        return forward
-
-    def _log_sums(
-        self, origins: np.ndarray, sources: np.ndarray, targets: np.ndarray, log_weights: np.ndarray
-    ) -> np.ndarray:
-        """The same for long stretches, in logarithms and arc by arc."""
-        log_sums = np.full(self.node_count, -np.inf)
-        log_sums[origins] = 0
-        sums = memoryview(log_sums)
-        for source, target, log_weight in zip(*map(memoryview, (sources, targets, log_weights))):
-            old, new = sums[target], sums[source] + log_weight
-            sums[target] = (old if old > new else new) + math.log1p(math.exp(-abs(old - new)))
-        return log_sums
+    return judged.where(wanted & (F.col("score") >= min_score) & (F.col("fit") >= min_fit)).select("row.*")
 
 
 @dataclass(frozen=True)
@@ -243,19 +125,26 @@ class LanguageModel:
     pieces: PieceTrie
     probabilities: np.ndarray
 
-    def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    @property
+    def background(self) -> np.ndarray:
+        letters = np.frombuffer(f" {string.ascii_lowercase}".encode(), np.uint8)
+        ((_, _, single_letters),) = self.pieces.occurrences(letters, np.arange(len(letters) + 1))
+        return (np.bincount(single_letters, minlength=self.pieces.size) / len(letters) + 1 / self.pieces.size) / 2
+
+    def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each text's language, posterior and fit."""
         if not self.names:
-            return np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
-        words = _split_words(texts)
-        counting = _has_letter(words.distinct)[words.codes]
-        text_of, codes = owners(words.bounds)[counting], words.codes[counting].astype(np.intp)
-        lattice = Lattice(words.distinct, self.pieces)
-        evidence = [np.bincount(text_of, lattice.log_likelihoods(row)[codes], len(texts)) for row in self.probabilities]
-        log_joint = np.transpose(evidence) + self.log_priors
-        posterior = 1 / np.exp(log_joint - log_joint.max(axis=1, keepdims=True)).sum(axis=1)
-        decided = np.bincount(text_of, minlength=len(texts)) > 0
-        best = np.array(self.names, object)[log_joint.argmax(axis=1)]
-        return np.where(decided, best, UNDETERMINED), np.where(decided, posterior, 0.0)
+            return np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts)), np.zeros(len(texts))
+        sums = np.zeros((len(self.names) + 2, len(texts)))
+        for rows, words, codes, bounds in _words_in_portions(texts):
+            per_word, text_of = self._measure(words), owners(bounds)
+            sums[:, rows] += [np.bincount(text_of, values[codes], len(bounds) - 1) for values in per_word]
+        evidence, (background, sizes) = sums[:-2], sums[-2:]
+        log_joint = evidence + self.log_priors[:, None]
+        best, decided = log_joint.argmax(axis=0), sizes > 0
+        posterior = 1 / np.exp(log_joint - log_joint.max(axis=0)).sum(axis=0)
+        fit = (evidence[best, np.arange(len(texts))] - background) / np.maximum(sizes, 1)
+        return np.where(decided, np.array(self.names, object)[best], UNDETERMINED), posterior * decided, fit
 
     def refitted(self, uses: pa.Table) -> LanguageModel:
         """The model whose probabilities are proportional to the expected ``uses`` of each language's pieces."""
@@ -265,14 +154,48 @@ class LanguageModel:
         smoothed = (1 - _SMOOTHING) * shares + _SMOOTHING / self.pieces.size
         return LanguageModel(self.names, self.log_priors, self.pieces, smoothed.astype(np.float32))
 
+    def _measure(self, words: pa.Array) -> np.ndarray:
+        """Rows of each word's log likelihood in every language, that in the background, and its bytes with a blank."""
+        scores = word_log_likelihoods(words, self.pieces, np.vstack([self.probabilities, self.background]))
+        return np.vstack([scores, pc.binary_length(words).to_numpy() + 1]) * _has_letter(words)
+
 
 def _sample(rows: DataFrame, names: list[str], distinct_texts: list[int], quota: int) -> DataFrame:
-    """Each language's ``quota`` texts of lowest hash. About twice as many leave the scan, so little is shuffled."""
-    numbered = rows.select((F.array_position(F.lit(names), F.col("name")) - 1).cast("int").alias("language"), "text")
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 52)) / (1 << 52)
+    """Each language's ``quota`` texts of lowest hash, spread over all tasks.
+
+    About twice as many leave the scan and are stored. Only their hashes are ranked, to find each language's limit.
+    """
+    language = (F.array_position(F.lit(names), F.col("name")) - 1).cast("int").alias("language")
+    drawn = rows.select(language, "text", (F.pmod(F.xxhash64("text"), F.lit(1 << 52)) / (1 << 52)).alias("draw"))
     share = F.get(F.lit([2 * quota / max(count, 1) for count in distinct_texts]), F.col("language"))
-    rank = F.row_number().over(Window.partitionBy("language").orderBy(draw, "text"))
-    return numbered.where(draw < share).distinct().withColumn("rank", rank).where(F.col("rank") <= quota).drop("rank")
+    candidates = materialized(drawn.where(F.col("draw") < share))
+    last_draw = F.coalesce(F.get(F.sort_array(F.collect_set("draw")), quota - 1), F.lit(1.0))
+    limits = dict(candidates.groupBy("language").agg(last_draw).collect())
+    limit = F.get(F.lit([limits.get(number, 1.0) for number in range(len(names))]), F.col("language"))
+    chosen, tasks = candidates.where(F.col("draw") <= limit), rows.sparkSession.sparkContext.defaultParallelism
+    return chosen.repartition(tasks, "draw").dropDuplicates(["language", "draw"]).drop("draw")
+
+
+def _words_in_portions(texts: pa.Array) -> Iterator[tuple[slice, pa.Array, np.ndarray, np.ndarray]]:
+    """Some rows at a time with their distinct words, each word's number among those, and the bounds of each row.
+
+    A text that is longer than a slice comes in portions, cut between words. So long a word is a portion of its own.
+    """
+    for rows in slices(texts):
+        data = texts[rows.start].as_buffer()
+        for portion in _portions(data) if len(data) > SLICE_BYTES else [texts[rows]]:
+            if len(portion[0].as_buffer()) > SLICE_BYTES:
+                yield rows, portion, np.array([0]), np.array([0, 1])
+            else:
+                words = _split_words(portion)
+                yield rows, words.distinct, words.codes.astype(np.intp), words.bounds
+
+
+def _portions(data: pa.Buffer) -> Iterator[pa.Array]:
+    """As much as fits into a slice and ends with a separator, or else one whole word. No bytes are copied."""
+    pattern = b"(?s).{0,%d}[^%s]|[%s]++" % (SLICE_BYTES - 1, _WORD_BYTES, _WORD_BYTES)
+    for start, end in (match.span() for match in re.finditer(pattern, data)):
+        yield binary_array(data, np.array([start, end]))
 
 
 def _has_letter(words: pa.Array) -> np.ndarray:
@@ -287,21 +210,24 @@ def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Re
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for language, batch in _by_language(batches):
-        for part in slices(batch["text"]):
-            words = _split_words(batch["text"][part])
-            counted = {
-                "language": np.full(len(words.distinct), language, np.int32),
-                "word": words.distinct.cast(pa.binary()),
-                "count": np.bincount(words.codes),
-            }
-            yield pa.record_batch(counted).filter(_has_letter(words.distinct))
+        for _, words, codes, _ in _words_in_portions(batch["text"]):
+            counts, is_long = np.bincount(codes), pc.binary_length(words).to_numpy() > CHUNK_BYTES
+            yield _counted(language, words.filter(~is_long), counts[~is_long])
+            for number in np.flatnonzero(is_long):
+                for chunk in text_chunks(words[number].as_buffer(), CHUNK_BYTES):
+                    yield _counted(language, pa.array([chunk]), counts[[number]])
+
+
+def _counted(language: int, words: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
+    columns = {"language": np.full(len(words), language, np.int32), "word": words.cast(pa.binary()), "count": counts}
+    return pa.record_batch(columns).filter(_has_letter(words))
 
 
 def _expected_uses(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     model: LanguageModel = shared.value
     uses = np.zeros(model.probabilities.shape)
     for language, batch in _by_language(batches):
-        for part in slices(batch["word"], max_rows=batch.num_rows):
+        for part in slices(batch["word"], batch.num_rows, CHUNK_BYTES):
             lattice = Lattice(batch["word"][part], model.pieces)
             uses[language] += lattice.expected_uses(model.probabilities[language], batch["count"][part].to_numpy())
     languages, pieces = np.nonzero(uses)

@@ -2,26 +2,30 @@
 
 from __future__ import annotations
 
+import base64
 import math
 import random
+import re
+import tracemalloc
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from candlemill.llm import language, queries
+from candlemill.llm import language, queries, segmentations
 from tests.llm.corpora import PIECES, SYLLABLES, documents, physical_plan, prose
 
 SMALL_VOCABULARY = [b" ", b"a", b"b", b" a", b"ab", b"ba", b"aba", b" abb", b"bbbb"]
 WORDS = ["a", "ab", "ababab", "abbbbba", "bbbb"]
 
 
-def segmentations(word: bytes) -> list[list[int]]:
+def all_segmentations(word: bytes) -> list[list[int]]:
     if not word:
         return [[]]
     starting = [(number, piece) for number, piece in enumerate(SMALL_VOCABULARY) if word.startswith(piece)]
-    return [[number, *rest] for number, piece in starting for rest in segmentations(word[len(piece) :])]
+    return [[number, *rest] for number, piece in starting for rest in all_segmentations(word[len(piece) :])]
 
 
 def labelled(spark, rows):
@@ -38,12 +42,12 @@ def model(spark):
 
 @pytest.mark.parametrize("short_bytes", [64, 3, 0])
 def test_likelihoods_and_expected_uses_equal_brute_force(monkeypatch, short_bytes):
-    monkeypatch.setattr(language, "_SHORT_BYTES", short_bytes)
+    monkeypatch.setattr(segmentations, "_SHORT_BYTES", short_bytes)
     probabilities = np.random.default_rng(0).dirichlet(np.ones(len(SMALL_VOCABULARY)))
-    lattice = language.Lattice(pa.array(WORDS), language.PieceTrie(SMALL_VOCABULARY))
+    lattice = segmentations.Lattice(pa.array(WORDS), segmentations.PieceTrie(SMALL_VOCABULARY))
     counts, totals, uses = np.arange(1, len(WORDS) + 1), [], np.zeros(len(probabilities))
     for word, count in zip(WORDS, counts):
-        ways = segmentations(b" " + word.encode())
+        ways = all_segmentations(b" " + word.encode())
         totals.append(sum(probabilities[way].prod() for way in ways))
         for way in ways:
             np.add.at(uses, way, count * probabilities[way].prod() / totals[-1])
@@ -58,13 +62,82 @@ def test_no_segmentation_of_a_long_word_is_lost(word):
         ways.append(sum(ways[end - len(piece)] for piece in SMALL_VOCABULARY if spelled.endswith(piece, 0, end)))
     # With these weights all segmentations are equally likely, so their sum tells how many were counted.
     weights = np.array([0.01 ** len(piece) for piece in SMALL_VOCABULARY])
-    lattice = language.Lattice(pa.array([word]), language.PieceTrie(SMALL_VOCABULARY))
+    lattice = segmentations.Lattice(pa.array([word]), segmentations.PieceTrie(SMALL_VOCABULARY))
     expected = math.log(ways[-1]) + len(spelled) * math.log(0.01)
     assert lattice.log_likelihoods(weights) == pytest.approx([expected], abs=1e-6)
     uses = lattice.expected_uses(weights, np.array([2]))
     assert uses @ list(map(len, SMALL_VOCABULARY)) == pytest.approx(2 * len(spelled))
 
 
+@pytest.mark.parametrize("word", ["b", "b" * 127, "b" * 128, "AB" * 4000, "a" * 126 + "bbbb" * 40 + "a" * 300], ids=len)
+def test_the_streamed_sum_equals_the_lattice_wherever_the_chunks_end(monkeypatch, word):
+    monkeypatch.setattr(segmentations, "_STEPS_AT_ONCE", 4)
+    pieces = segmentations.PieceTrie(SMALL_VOCABULARY)
+    rows = np.random.default_rng(1).dirichlet(np.full(pieces.size, 0.3), 3) + 1e-7
+    expected = [segmentations.Lattice(pa.array([word]), pieces).log_likelihoods(row)[0] for row in rows]
+    assert segmentations.streamed_log_likelihoods(pa.py_buffer(word.encode()), pieces, rows) == pytest.approx(expected)
+
+
+def plain_prediction(model, text: str) -> tuple[str, float, float]:
+    """A text's language, posterior and fit from a dictionary of the pieces, one byte at a time."""
+    listed = {base64.b64decode(line.split()[0]) for line in Path(PIECES).read_bytes().splitlines()} - {b""}
+    numbers = {piece: number for number, piece in enumerate(sorted(listed | {bytes([byte]) for byte in range(256)}))}
+    background = np.full(len(numbers), 0.5 / len(numbers))
+    background[[numbers[bytes([byte])] for byte in b" abcdefghijklmnopqrstuvwxyz"]] += 0.5 / 27
+    logs, totals, size = np.log([*model.probabilities, background]), 0, 0
+    for word in filter(re.compile(r"[^\W\d]").search, re.findall("[A-Za-z\x80-\U0010ffff]+", text)):
+        spelled, sums = f" {word.lower()}".encode(), [np.zeros(len(logs))]
+        for end in range(1, len(spelled) + 1):
+            starts = (start for start in range(max(end - 40, 0), end) if spelled[start:end] in numbers)
+            sums.append(np.logaddexp.reduce([sums[start] + logs[:, numbers[spelled[start:end]]] for start in starts]))
+        totals, size = totals + sums[-1], size + len(spelled)
+    joint = totals[:-1] + model.log_priors
+    best = joint.argmax()
+    return model.names[best], np.exp(joint[best] - np.logaddexp.reduce(joint)), (totals[best] - totals[-1]) / size
+
+
+@pytest.mark.parametrize("small_chunks", [False, True])
+def test_whole_texts_equal_a_plain_forward_pass(model, monkeypatch, small_chunks):
+    if small_chunks:
+        monkeypatch.setattr(language, "SLICE_BYTES", 300)
+        monkeypatch.setattr(segmentations, "CHUNK_BYTES", 100)
+        monkeypatch.setattr(segmentations, "_STEPS_AT_ONCE", 2)
+    rng = random.Random(8)
+    mixed = f"{prose(rng, 90)} {'ÖLkeit' * 90}-{'日本語' * 20} {prose(rng, 50, 'bb')} {'€' * 200}"
+    for text in ("Ka, ÖL 12 € ne!", "x", mixed):
+        assert [column[0] for column in model.predict(pa.array([text]))] == pytest.approx(plain_prediction(model, text))
+
+
+@pytest.mark.parametrize(
+    ("unit", "megabytes"), [("a", 4), ("磨坊坐落在河湾处", 8), ("kari tomu ", 24)], ids=["one letter", "unspaced", "words"]
+)
+def test_memory_does_not_follow_the_length_of_a_text(model, unit, megabytes):
+    texts = pa.array([unit * ((megabytes << 20) // len(unit.encode()))])
+    tracemalloc.start()
+    try:
+        (name,), _, (fit,) = model.predict(texts)
+        assert tracemalloc.get_traced_memory()[1] < 50 << 20
+    finally:
+        tracemalloc.stop()
+    assert name in model.names and math.isfinite(fit)
+
+
+def test_foreign_scripts_and_noise_go_and_short_or_mixed_prose_stays(spark, model):
+    rng = random.Random(9)
+    clean = ["ka", prose(rng, 2, "bb"), prose(rng, 300), f"{prose(rng, 40)} https://example.org/x7Qz Москва"]
+    foreign = ["Мельница стоит у излучины реки", "磨坊坐落在河湾处", "qqq zzz xxx kkk"]
+    docs = documents(spark, [*clean, *foreign, base64.b64encode(rng.randbytes(300)).decode()])
+    assert [row.text for row in language.keep_languages(docs, model).collect()] == clean
+
+
+def test_the_sample_is_exact_and_spread_over_the_tasks(spark):
+    rows = spark.range(3000).selectExpr("if(id < 30, 'rare', 'common') AS name", "string(id % 1000) AS text")
+    sample = language._sample(rows, ["common", "rare"], [1000, 30], 400)
+    assert dict(sample.groupBy("language").count().collect()) == {0: 400, 1: 30}
+    loads = sample.groupBy(F.spark_partition_id()).count().collect()
+    assert max(row["count"] for row in loads) < 2 * 430 / spark.sparkContext.defaultParallelism + 20
+
+
 def test_new_texts_get_their_language_from_all_of_their_words(spark, model):
     rng = random.Random(7)
     texts = [prose(rng, 3, "aa"), prose(rng, 3, "bb").upper(), prose(rng, 5000, "aa") + " " + prose(rng, 200_000, "bb")]
@@ -84,8 +157,7 @@ def test_odd_rows_and_clashing_columns(spark, model):
 
 
 def test_a_batch_without_any_word(model):
-    names, scores = model.predict(pa.array(["", "12"]))
-    assert (names.tolist(), scores.tolist()) == (["und", "und"], [0, 0])
+    assert [column.tolist() for column in model.predict(pa.array(["", "12"]))] == [["und", "und"], [0, 0], [0, 0]]
 
 
 def test_the_filter_keeps_rows_as_they_are(spark, model):
@@ -99,13 +171,14 @@ def test_a_tie_goes_to_the_first_name_and_no_labels_leave_all_undetermined(spark
     twins = labelled(spark, [("zz", "same words"), ("yy", "same words")])
     for training, expected in ((twins, ("yy", 0.5)), (twins.limit(0), ("und", 0))):
         fitted = language.fit_language_model(training, PIECES, iterations=1)
-        assert language.identify_language(documents(spark, ["words"]), fitted).first()[-2:] == expected
+        assert language.identify_language(documents(spark, ["words"]), fitted).first()[-3:-1] == expected
 
 
 def test_too_many_labels_are_refused(spark):
     rows = spark.range(language.MAX_LANGUAGES + 1).selectExpr("id AS lang", "'text' AS text")
     with pytest.raises(ValueError, match="different values"):
         language.fit_language_model(rows, PIECES)
+    assert len(language.fit_language_model(rows, PIECES, iterations=0, max_languages=600).names) == rows.count()
 
 
 def test_held_out_accuracy_does_not_depend_on_held_out_labels(spark, sample_dir, tmp_path):
