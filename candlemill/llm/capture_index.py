@@ -72,15 +72,18 @@ def write_index(captures: DataFrame, folder: str, block_lines: int = BLOCK_LINES
     ordered.mapInArrow(write, _ENTRY).write.parquet(f"{folder}/files")
 
 
-def look_up(urls: DataFrame, folder: str, schema: StructType | str, prefix: bool = False) -> DataFrame:
+def look_up(
+    urls: DataFrame, folder: str, schema: StructType | str, prefix: bool = False, max_files: int = MAX_INDEX_FILES
+) -> DataFrame:
     """The indexed rows, of the given ``schema``, whose key is that of any ``url`` asked for, each row once.
 
-    With ``prefix``, keys need only start with it, so that a site's address finds all of its pages.
+    With ``prefix``, keys need only start with it, so that a site's address finds all of its pages. The list of the
+    index's files is broadcast, so more than ``max_files`` are an error.
     """
     spark = urls.sparkSession
-    files = spark.read.schema(_ENTRY).parquet(f"{folder}/files").limit(MAX_INDEX_FILES + 1).collect()
-    if len(files) > MAX_INDEX_FILES:
-        raise ValueError(f"the index has more than {MAX_INDEX_FILES} files; write it with fewer shuffle partitions")
+    files = spark.read.schema(_ENTRY).parquet(f"{folder}/files").limit(max_files + 1).collect()
+    if len(files) > max_files:
+        raise ValueError(f"the index has more than {max_files} files; allow more, or write it in fewer partitions")
     blocks_uri = qualified(spark, f"{folder}/blocks")
     wanted = "low string, high string, file string, offset long, length long"
 

@@ -16,10 +16,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from candlemill.functions.key_filter import maybe_among
 from candlemill.llm.batches import slices, text_or_empty, whole_groups
 from candlemill.llm.count_tree import CountVectorTree
 from candlemill.llm.jaccard_cells import Similarity, count_shingles, deal
-from candlemill.llm.joins import in_open_tiles, in_tiles, maybe_among, with_group_values, without_ids
+from candlemill.llm.joins import in_open_tiles, in_tiles, with_group_values, without_ids
 from candlemill.llm.shingles import shingle_sets
 from candlemill.operators.graph import connected_components
 from candlemill.session import materialized, ship_with_tasks
@@ -53,7 +54,8 @@ def near_duplicate_classes(
     Two documents link if ``min_percent`` of the distinct shingles that either has are in both. Shingles are compared
     by 64-bit hash. A text with fewer than ``shingle_words`` words is one shingle; a null or blank text has none and
     links with nothing. Ids are integers. Rows that share an id share their links, a row with a null id has none and
-    a null component, and other columns are ignored. The last two arguments size the tasks and never change a result.
+    a null component, and other columns are ignored. An empty table gives no rows. A very long text is taken whole, in
+    about twenty times its size of memory. The last two arguments size the tasks and never change a result.
     """
     similarity = Similarity(shingle_words, min_percent)
     texts = _fingerprinted(docs, F.col(id_column).cast("long"), text_column)
@@ -179,7 +181,7 @@ def _across_blocks(members: DataFrame, components: DataFrame, block_shingles: in
 
 def _with_texts(tiles: DataFrame, texts: DataFrame, found_by: str) -> DataFrame:
     """The tiles' rows with their texts, sorted by tile. Texts whose ``found_by`` is in no tile are not shuffled."""
-    wanted = texts.where(maybe_among(F.col(found_by), tiles.select(found_by))).select("digest", "text")
+    wanted = texts.where(maybe_among(found_by, tiles.select(found_by))).select("digest", "text")
     # Repeated rows fold before the shuffle, and the join uses that same shuffle.
     return tiles.join(wanted.dropDuplicates(["digest"]), "digest").repartition(*_TILE).sortWithinPartitions(*_TILE)
 

@@ -13,12 +13,13 @@ One tree cannot hold a corpus, so the similarity join builds one per cell. The d
 from __future__ import annotations
 
 import functools
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -66,12 +67,17 @@ class Similarity:
 def count_shingles(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, np.ndarray]:
     """One pass over ``text``: every row's other columns with its set ``size``, and the sketch of shingle counts."""
     carried = texts.drop("text")
-    schema = carried.schema.toNullable().add("size", "long").add("part", "integer").add("counters", "binary")
+    schema = carried.schema.toNullable().add("size", "long")
+    schema = schema.add("task", "integer").add("part", "integer").add("counters", "binary")
     counted = materialized(texts.mapInArrow(functools.partial(_count_partition, similarity.width), schema))
-    parts = counted.where("part IS NOT NULL").select("part", "counters").repartition("part")
+    # Every task has a whole sketch, so each part is summed in two levels: first within groups of tasks.
+    groups = math.isqrt(texts.rdd.getNumPartitions()) + 1
+    parts = counted.where("part IS NOT NULL")
+    for keys in (["part", F.col("task") % groups], ["part"]):
+        parts = parts.repartition(*keys).select("part", "counters").mapInArrow(_add_parts, "part int, counters binary")
     sketch = np.zeros((_SKETCH_PARTS, (1 << _SKETCH_BITS) // _SKETCH_PARTS), np.int64)
-    for part, counters in parts.mapInArrow(_add_parts, parts.schema).collect():
-        sketch[part] = np.frombuffer(counters, np.int64)
+    for part, counters in parts.collect():
+        sketch[part] = _unpacked(counters)
     return counted.where("part IS NULL").select(*carried.columns, "size"), sketch.ravel()
 
 
@@ -108,25 +114,33 @@ def _count_partition(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
     for batch in (whole[part] for whole in batches for part in slices(whole["text"])):
         hashes, bounds = shingle_sets(batch["text"], width)
         sketch += np.bincount(_counter_of(hashes), minlength=len(sketch))
-        blank = {"part": pa.nulls(len(batch), pa.int32()), "counters": pa.nulls(len(batch), pa.binary())}
+        no_number = pa.nulls(len(batch), pa.int32())
+        blank = {"task": no_number, "part": no_number, "counters": pa.nulls(len(batch), pa.binary())}
         sized = batch.drop_columns("text").append_column("size", pa.array(np.diff(bounds)))
         yield pa.record_batch(dict(zip(sized.column_names, sized.columns), **blank))
     if sketch.any():
         blank = {field.name: pa.nulls(_SKETCH_PARTS, field.type) for field in sized.schema}
-        parts = [part.astype(np.min_scalar_type(part.max())).tobytes() for part in np.split(sketch, _SKETCH_PARTS)]
-        numbers = np.arange(_SKETCH_PARTS, dtype=np.int32)
-        yield pa.record_batch({**blank, "part": numbers, "counters": parts})
+        numbers, parts = np.arange(_SKETCH_PARTS, dtype=np.int32), list(map(_packed, np.split(sketch, _SKETCH_PARTS)))
+        task = np.full_like(numbers, TaskContext.get().partitionId())
+        yield pa.record_batch({**blank, "task": task, "part": numbers, "counters": parts})
 
 
 def _add_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sum the parts of the sketch. Each came in the narrowest unsigned type that holds it."""
-    size = (1 << _SKETCH_BITS) // _SKETCH_PARTS
     totals: dict[int, np.ndarray] = {}
     for batch in batches:
         for part, counters in zip(*batch.to_pydict().values()):
-            totals[part] = totals.get(part, 0) + np.frombuffer(counters, f"u{len(counters) // size}").astype(np.int64)
+            totals[part] = totals.get(part, 0) + _unpacked(counters)
     for part, total in totals.items():
-        yield pa.record_batch({"part": pa.array([part], pa.int32()), "counters": [total.tobytes()]})
+        yield pa.record_batch({"part": pa.array([part], pa.int32()), "counters": [_packed(total)]})
+
+
+def _packed(counters: np.ndarray) -> bytes:
+    """A part of the sketch in the narrowest unsigned type that holds it."""
+    return counters.astype(np.min_scalar_type(counters.max())).tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, f"u{len(data) * _SKETCH_PARTS >> _SKETCH_BITS}").astype(np.int64)
 
 
 def _counter_of(hashes: np.ndarray) -> np.ndarray:

@@ -7,10 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SALTS = 1024
+from candlemill.functions.key_filter import maybe_among
 
-# A key filter has at most 2**22 words of 64 bits, which is 32 MB.
-_MAX_FILTER_WORDS = 1 << 22
+SALTS = 1024
 
 
 def salt_of(*columns: Column | str) -> Column:
@@ -27,31 +26,10 @@ def with_group_values(rows: DataFrame, keys: Sequence[str], spread_by: str, *agg
     return salted.join(groups.withColumn("salt", F.explode("salt")), [*keys, "salt"]).drop("salt")
 
 
-def maybe_among(value: Column, keys: DataFrame) -> Column:
-    """A Bloom filter: true for every value in the single column of ``keys``, and for few other values.
-
-    Rows that fail it can skip a join with ``keys``, and so the shuffle. ``keys`` is read more than once, so it should
-    be stored. The filter's size is bounded; beyond some 30 million keys it merely lets more rows through.
-    """
-    size = min(keys.count() // 2 + 1, _MAX_FILTER_WORDS)
-
-    def word_and_bits(key: Column) -> tuple[Column, Column]:
-        first, second = (F.pmod(F.hash(key, F.lit(seed)), F.lit(64)) for seed in (1, 2))
-        one = F.lit(1).cast("long")
-        bits = F.call_function("shiftleft", one, first).bitwiseOR(F.call_function("shiftleft", one, second))
-        return F.pmod(F.xxhash64(key), F.lit(size)).cast("int"), bits
-
-    blank = keys.sparkSession.range(size, numPartitions=1).selectExpr("int(id) AS word", "0L AS bits")
-    words = blank.union(keys.select(*word_and_bits(keys[0]))).groupBy("word").agg(F.bit_or("bits").alias("bits"))
-    table = words.agg(F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"]).scalar()
-    word, bits = word_and_bits(value)
-    return F.get(table, word).bitwiseAND(bits) == bits
-
-
 def without_ids(rows: DataFrame, id_column: str, ids: DataFrame) -> DataFrame:
     """The rows whose id is not among the stored ``ids``. Only rows that may be among them are shuffled."""
     ids = ids.select(ids[0].cast(rows.schema[id_column].dataType).alias(id_column))
-    suspect = maybe_among(F.col(id_column), ids)
+    suspect = maybe_among(id_column, ids)
     return rows.where(~suspect).unionByName(rows.where(suspect).join(ids, id_column, "left_anti"))
 
 

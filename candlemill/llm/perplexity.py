@@ -24,11 +24,19 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.llm import seating
 from candlemill.llm.batches import broadcast, text_or_empty
 from candlemill.llm.blocks import BLOCK_SCHEMA, Block, Inbox, deliver, unpack
 from candlemill.llm.ngram_shards import ShardMap, deal_ngrams, map_corpus, read_ngrams
-from candlemill.llm.seating import Franchise, Prior, add_up, number_rows
+from candlemill.llm.seating import (
+    Franchise,
+    Prior,
+    add_up,
+    build_franchise,
+    draw_appetites,
+    log_stirling_numbers,
+    number_rows,
+    strength_likelihoods,
+)
 from candlemill.llm.words import scramble
 from candlemill.session import WorkArea, materialized, ship_with_tasks, shuffles_released
 
@@ -83,7 +91,7 @@ def score_texts(
     texts = docs.select(*columns).toDF("id", "text", "learned")
     with shuffles_released(spark), ExitStack() as areas:
         shard_map = map_corpus(texts, order, shard_tokens)
-        log_stirling = broadcast(spark, seating.log_stirling_numbers(discount))
+        log_stirling = broadcast(spark, log_stirling_numbers(discount))
         model = _Model(broadcast(spark, shard_map), log_stirling, discount, tuple(strengths), seed)
         chain = _Chain(texts, model, areas)
         for sweep in range(burn_in + samples):
@@ -220,7 +228,7 @@ class _Model:
             (mask, number_rows(anchors[mask], *(context[mask] for context in contexts[:length]))[0])
             for length, mask in enumerate(masks)
         )
-        franchise, dishes = seating.build_franchise(stand_ins, words, levels)
+        franchise, dishes = build_franchise(stand_ins, words, levels)
         kitchens = (scramble(words[examples]) % (self.map.shards // _SHARDS_PER_KITCHEN)).view(np.int64)
         shard = _Shard(franchise, add_up(dishes, counts, len(franchise.parents)), kitchens)
         yield _layout(number, shard)
@@ -235,7 +243,7 @@ class _Model:
         anchors, words, counts, customers = np.hstack(list(inbox["entries"].values()))
         masks = (self.map.shared_lengths[anchors] >= length for length in range(self.map.order))
         levels = ((mask, suffixes[anchors[mask]]) for mask, suffixes in zip(masks, self.map.ancestors))
-        franchise, dishes = seating.build_franchise(np.zeros_like(anchors), words, levels)
+        franchise, dishes = build_franchise(np.zeros_like(anchors), words, levels)
         word_numbers, word_counts = number_rows(words)[0], np.zeros_like(franchise.parents)
         word_counts[dishes] = add_up(word_numbers, counts)[word_numbers]
         yield _layout(number, _Kitchen(franchise, word_counts, *_senders(inbox["entries"]), np.diff(dishes, prepend=0)))
@@ -253,7 +261,7 @@ class _Model:
         prior, rng = self._prior(sample.value), self._rng(sample.value, "shard", number)
         totals, (outer,) = franchise.totals(own, tables), shard.from_kitchens(inbox["weights"])
         weights = franchise.weights(own, tables, totals, _from_units(outer), prior, rng)
-        tables = franchise.reseated(own, seating.draw_appetites(totals, prior, rng), weights, prior, rng)
+        tables = franchise.reseated(own, draw_appetites(totals, prior, rng), weights, prior, rng)
         yield from shard.to_kitchens("customers", number, franchise.customers(own, tables))
         yield from self._shard_report(number, sample.value.number + 1, shard, tables)
 
@@ -261,7 +269,7 @@ class _Model:
         """The kitchen draws the same weights as it sent to the shards, and the same appetites as all other kitchens."""
         last, kitchen, prior = sample.value, _from_layout(_Kitchen, inbox), self._prior(sample.value)
         weights = self._kitchen_weights(kitchen, inbox, last, rng := self._rng(last, "weights", number))
-        appetites = seating.draw_appetites([last.totals] * self.map.order, prior, self._rng(last, "appetites"))
+        appetites = draw_appetites([last.totals] * self.map.order, prior, self._rng(last, "appetites"))
         own = add_up(kitchen.dishes, np.hstack(list(inbox["customers"].values()))[0], len(weights))
         tables = kitchen.franchise.reseated(own, appetites, weights, prior, rng)
         return self._kitchen_report(number, last.number + 1, kitchen.franchise, own, tables)
@@ -318,7 +326,7 @@ class _Model:
             yield Block("totals", number, sweep, [np.flatnonzero(totals), totals[totals > 0]])
 
     def _evidence(self, totals: Sequence[np.ndarray]) -> np.ndarray:
-        return np.array([seating.strength_likelihoods(level, self.discount, self.strengths) for level in totals])
+        return np.array([strength_likelihoods(level, self.discount, self.strengths) for level in totals])
 
     def _prior(self, sample: _Sample) -> Prior:
         return Prior(self.discount, sample.strengths, self.log_stirling.value)

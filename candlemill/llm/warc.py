@@ -16,9 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlemill.functions.key_filter import maybe_among
 from candlemill.llm import capture_index
 from candlemill.llm.batches import SLICE_BYTES, slices
-from candlemill.llm.joins import maybe_among, with_group_values
+from candlemill.llm.joins import with_group_values
 from candlemill.llm.storage import MemberWriter, qualified, read_members
 from candlemill.session import materialized, ship_with_tasks
 
@@ -56,14 +57,15 @@ def write_archive(
     indexed as the empty one. A repeated row is written again as a record of the same type, a page without an id is
     always a response, and other columns are ignored. ``captured_at`` without a zone is taken as UTC.
 
-    Pages are written by the tasks that read them; only those that may be revisits are shuffled.
+    An empty table gives an empty archive. Pages are written whole by the tasks that read them, in about six times their
+    size of memory; only those that may be revisits are shuffled.
     """
     spark = pages.sparkSession
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     rows = pages.select(F.col("page_id").cast("long"), F.make_valid_utf8("url").alias("url"), payload.alias("payload"))
     rows = rows.withColumn("digest", F.sha1("payload"))
     revisits = materialized(_revisits(rows.where(F.octet_length("payload") >= revisit_min_bytes)))
-    suspect = maybe_among(F.col("page_id"), revisits.select("page_id"))
+    suspect = maybe_among("page_id", revisits.select("page_id"))
     marked = rows.where(suspect).join(revisits, ["page_id", "digest"], "left")
     records = marked.unionByName(rows.where(~suspect), allowMissingColumns=True)
 
@@ -76,9 +78,11 @@ def write_archive(
     capture_index.write_index(materialized(_with_payload_places(spark, folder)), f"{folder}/index", block_lines)
 
 
-def find_captures(urls: DataFrame, folder: str, prefix: bool = False) -> DataFrame:
+def find_captures(
+    urls: DataFrame, folder: str, prefix: bool = False, max_index_files: int = capture_index.MAX_INDEX_FILES
+) -> DataFrame:
     """The index rows of all captures of the given ``url`` values, or of URLs that start with them."""
-    return capture_index.look_up(urls, f"{folder}/index", INDEXED_CAPTURE, prefix)
+    return capture_index.look_up(urls, f"{folder}/index", INDEXED_CAPTURE, prefix, max_index_files)
 
 
 def read_records(captures: DataFrame, folder: str) -> DataFrame:

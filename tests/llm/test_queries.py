@@ -28,12 +28,6 @@ def test_query_equals_its_statement(spark, sample_dir, query, sql):
     assert_same_rows(query(spark, sample_dir).toArrow(), run_duckdb(sql, Path(sample_dir)))
 
 
-def test_the_key_filter_passes_every_key_and_few_others(spark):
-    passing = spark.range(100_000).where(joins.maybe_among(F.col("id"), spark.range(0, 100_000, 10)))
-    assert passing.where("id % 10 = 0").count() == 10_000
-    assert passing.count() < 11_000
-
-
 def test_removing_ids_keeps_nulls_and_the_order_of_columns(spark):
     rows = spark.createDataFrame([("a", 1), ("b", 2), ("c", None), ("d", 2)], "name string, id int")
     assert sorted(map(tuple, joins.without_ids(rows, "id", spark.range(2, 5)).collect())) == [("a", 1), ("c", None)]
@@ -60,6 +54,10 @@ def test_task_code_loads_where_the_package_is_not_installed(tmp_path):
         llm.jaccard_cells._post_prefixes,
         llm.language.LanguageModel,
         llm.packing._pieces,
+        llm.periodic_runs._collapse_texts,
+        llm.perplexity._Model,
+        llm.ngram_shards.deal_ngrams,
+        llm.digests._digests,
         llm.polytope.PolytopeHasher,
         llm.quality.QualityModel,
         llm.tokens.ShortcutEncoder,

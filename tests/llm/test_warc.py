@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 import json
+import random
 import re
 import shutil
 from collections import Counter
@@ -98,6 +99,23 @@ def test_lookups_by_url_and_by_site(spark, archive):
     assert found_ids(spark, archive, overlapping, prefix=True) == list(range(3, 100, 5))
 
 
+@pytest.mark.parametrize("prefix", [False, True])
+def test_lookups_equal_a_linear_scan(spark, archive, prefix):
+    rng, urls = random.Random(3), [url for _, url, _ in PAGES[:142]]
+    asked = [url[: len(url) - rng.randint(0, 2)] + rng.choice(["", "", "0"]) for url in rng.sample(urls, 25)]
+    requests = spark.createDataFrame([(url,) for url in asked], "url string")
+    wanted = [row[0] for row in requests.select(url_key(F.col("url"))).collect()]
+    stored = pages(spark, PAGES).select("page_id", url_key(F.col("url"))).collect()
+    expected = [page_id for page_id, key in stored if (key.startswith(tuple(wanted)) if prefix else key in wanted)]
+    found = warc.find_captures(requests, str(archive), prefix).collect()
+    assert 10 < len(expected) < len(PAGES) and Counter(row.page_id for row in found) == Counter(expected)
+
+
+def test_the_bound_on_the_index_files_is_the_callers(spark, archive):
+    with pytest.raises(ValueError, match="more than 1 files"):
+        warc.find_captures(pages(spark, []), str(archive), max_index_files=1)
+
+
 def test_a_lookup_reads_no_other_block(spark, archive, tmp_path):
     copy, key = shutil.copytree(archive, tmp_path / "copy"), "org,example,site2)/7"
     for entry in spark.read.parquet(str(copy / "index/files")).collect():
