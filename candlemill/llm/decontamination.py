@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import functools
 import math
+import uuid
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from candlemill.functions.key_filter import maybe_among
 from candlemill.llm.batches import annotate, bounds_of, broadcast, byte_view, text_or_empty
 from candlemill.llm.suffix_automaton import build_automata, split_words
 from candlemill.llm.words import Words
@@ -53,7 +56,8 @@ def find_contamination(
     - ``contaminated``, whether any and at least ``coverage_percent`` of the words are hit.
 
     Null and empty texts have no words, on either side. An item with a null id hits words but is not listed, and
-    items that share an id are listed once. Each row gets its own result, repeated or not.
+    items that share an id are listed once. Each row gets its own result, repeated or not, and an empty table gives
+    none. A very long text is taken whole, in about twenty times its size of memory.
 
     The benchmark is dealt into automata of about ``automaton_text_bytes``, which tasks build side by side. The
     documents are read once for every ``automata_per_pass`` of them. These two size the tasks and never change a result.
@@ -65,14 +69,11 @@ def find_contamination(
     parts = max(1, math.ceil((items.agg(F.sum(item_bytes)).first()[0] or 0) / automaton_text_bytes))
     items = items.withColumn("part", F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)))
 
-    found, text = docs, text_or_empty(text_column)
-    earlier = [F.lit(0).cast("long"), F.array().cast("array<string>"), F.array().cast(_SPANS)]
-    for first in range(0, parts, automata_per_pass):
-        automata = build_automata(items.where(F.col("part").between(first, first + automata_per_pass - 1)), window)
-        scan = functools.partial(_scan, broadcast(docs.sparkSession, automata))
-        # Storing the rows between passes keeps a task from holding the automata of several passes at once.
-        found = annotate(materialized(found) if first else found, [text, *earlier], scan, _FINDINGS)
-        earlier = [F.col("longest_match"), F.col("item_ids"), F.col("spans")]
+    firsts = range(0, parts, automata_per_pass)
+    passes = (items.where(F.col("part").between(first, first + automata_per_pass - 1)) for first in firsts)
+    automata = [broadcast(docs.sparkSession, build_automata(own_items, window)) for own_items in passes]
+    text = text_or_empty(text_column)
+    found = _scanned(docs, text, automata) if len(automata) == 1 else _scanned_in_passes(docs, text, automata)
     covered = 100 * F.col("n_hit") >= coverage_percent * F.col("n_words")
     return found.withColumn("contaminated", (F.col("n_hit") > 0) & covered)
 
@@ -105,6 +106,26 @@ def decontaminate(
     return kept.withColumn("cuts", cuts).select(row.alias("row")).select("row.*")
 
 
+def _scanned(docs: DataFrame, text: Column, automata: Sequence[Broadcast]) -> DataFrame:
+    """The findings of some passes. Storing the rows in between keeps a task from holding several passes' automata."""
+    earlier = [F.lit(0).cast("long"), F.array().cast("array<string>"), F.array().cast(_SPANS)]
+    for number, own in enumerate(automata):
+        rows = materialized(docs) if number else docs
+        docs = annotate(rows, [text, *earlier], functools.partial(_scan, own), _FINDINGS)
+        earlier = [F.col("longest_match"), F.col("item_ids"), F.col("spans")]
+    return docs
+
+
+def _scanned_in_passes(docs: DataFrame, text: Column, automata: Sequence[Broadcast]) -> DataFrame:
+    """The same without storing the corpus: later passes note which texts they hit, and only those go through all."""
+    key = f"hash_{uuid.uuid4().hex}"
+    keyed = docs.withColumn(key, F.xxhash64(text))
+    hits = (materialized(_scanned(keyed, text, [own]).where("n_hit > 0").select(key)) for own in automata[1:])
+    may_be_hit = maybe_among(key, functools.reduce(DataFrame.union, hits))
+    clean_later = _scanned(keyed.where(~may_be_hit), text, automata[:1])
+    return clean_later.union(_scanned(keyed.where(may_be_hit), text, automata)).drop(key)
+
+
 def _around(text: Column, cuts: Column) -> Column:
     starts = F.array_prepend(cuts["end"], F.lit(0).cast("long"))
     ends = F.array_append(cuts["start"], F.length(text).cast("long"))

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from candlemill.llm.decontamination import decontaminate, find_contamination
+from tests.event_log import recorded_tasks
 from tests.llm.corpora import ODD_TEXTS, documents, physical_plan, prose
 
 
@@ -96,3 +97,14 @@ def test_empty_tables(spark):
     docs, items = documents(spark, ["one two", None]), benchmark(spark, [(1, "one")])
     assert [(row.n_words, row.n_hit) for row in find_contamination(docs, items.limit(0)).collect()] == [(2, 0), (0, 0)]
     assert decontaminate(docs.limit(0), items).collect() == []
+
+
+def test_several_passes_store_only_the_documents_that_they_hit(spark, tmp_path):
+    rng = random.Random(9)
+    items = [(number, prose(rng, 20)) for number in range(12)]
+    docs = documents(spark, [" and ".join(text for _, text in items), *(prose(rng, 30) for _ in range(500))])
+    with recorded_tasks(spark, tmp_path) as tasks:
+        found = find_contamination(docs, benchmark(spark, items), automaton_text_bytes=600, automata_per_pass=1)
+        rows = found.orderBy("doc_id").collect()
+    assert [(row.n_hit, len(row.item_ids)) for row in rows] == [(240, 12), *[(0, 0)] * 500]
+    assert 0 < sum(task.rows_written for task in tasks) < 10
