@@ -2,6 +2,9 @@
 
 Each stage takes ``(spark, docs, sf_dir)``: what the stage before it kept, and the folder that holds the tables
 ``documents``, ``labels`` and ``benchmark``. All but the last return the columns of ``documents``.
+
+In every stage an empty table gives an empty result, and a null text counts as empty. Only ``text`` and ``doc_id`` are
+looked at, so any other column may be null, and the first four stages pass on extra columns whatever their names.
 """
 
 from __future__ import annotations
@@ -12,34 +15,54 @@ from candlemill.llm import decontamination, jaccard, language, quality
 from candlemill.llm.queries import pack_for_training
 from candlemill.llm.tables import MULTILINGUAL_PIECES_FILE, read_table
 from candlemill.llm.tokens import tokenizer_file
-from candlemill.session import materialized
+from candlemill.session import WorkArea
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a letter, and those that no learned language explains better than all others together."""
+    """Keep the documents whose likeliest language beats all others together, and the background of no language too.
+
+    So texts without a letter go, and so do noise and scripts that were not learned. A tie of two languages is kept.
+    Repeated rows stay or go together. A text of any length is scored whole, in about 100 MB besides itself.
+    """
     vocabulary_path = tokenizer_file(MULTILINGUAL_PIECES_FILE)
     model = language.fit_language_model(read_table(spark, sf_dir, "documents"), vocabulary_path)
     return language.keep_languages(docs, model)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose nearest labelled neighbours are mostly junk."""
+    """Drop documents whose nearest labelled neighbours are mostly junk. A score exactly at the limit is kept.
+
+    An empty text is scored like any other, and repeated rows stay or go together. A very long text is scored whole, in
+    about twenty times its size.
+    """
     model = quality.fit_quality_model(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
     return quality.keep_good(docs, model)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of exact or near copies, keep the document with the lowest id."""
+    """Of each group of exact or near copies, keep the document with the lowest id.
+
+    Of rows that tie on that id, one stays. Empty texts and rows without an id are copies of nothing, and stay. A very
+    long text is compared whole, in about twenty times its size.
+    """
     return jaccard.drop_near_duplicates(docs)
 
 
 def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop contaminated documents, and cut long benchmark passages out of the others."""
+    """Drop contaminated documents, and cut long benchmark passages out of the others, keeping ``n_chars`` right.
+
+    A document with exactly one word in twenty from the benchmark goes. Empty texts stay, and repeated rows stay or go
+    together. A very long text is scanned whole, in about twenty times its size.
+    """
     return decontamination.decontaminate(docs, read_table(spark, sf_dir, "benchmark"), length_column="n_chars")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and place their pieces in sequences of 2048 tokens."""
+    """Tokenize the documents and place their pieces in sequences of 2048 tokens.
+
+    An empty text is its end token alone, and a repeated row is packed again. A very long text is tokenized whole, in
+    about twenty times its size, and cut into as many sequences as it fills. Extra columns are left out.
+    """
     return pack_for_training(docs)
 
 
@@ -53,8 +76,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written to the shared folder as Parquet and read back."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply all stages to ``documents``. Each result is written to the shared folder as Parquet and read back.
+
+    A stage's own work folders go when it ends, and its result when the next stage has ended. Only the last one stays.
+    """
+    docs, consumed = read_table(spark, sf_dir, "documents"), WorkArea(spark)
     for _, stage in STAGES:
-        docs = materialized(stage(spark, docs, sf_dir))
+        result = WorkArea(spark)
+        with consumed:
+            docs = result.store(stage(spark, docs, sf_dir))
+        consumed = result
     return docs

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import base64
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from candlemill.session import materialized
+from candlemill.session import materialized, shared_folder
 from tests.llm.corpora import edited, prose
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -21,7 +23,9 @@ def folder(spark, tmp_path_factory) -> str:
     item = prose(rng, 55)
     texts = {number: prose(rng, rng.randint(100, 900), "bb" if number % 2 else "aa") for number in range(60)}
     texts |= {number: prose(rng, 80).upper().replace(" ", "!! ") for number in range(60, 70)}
-    texts |= {100: None, 101: "", 102: "12 345", 110: texts[4], 111: edited(rng, texts[4], 1)}
+    texts |= {100: None, 101: "", 102: "12 345", 103: "Мельница стоит у реки", 104: "qqq zzz xxx kkk"}
+    texts |= {105: base64.b64encode(rng.randbytes(900)).decode(), 130: prose(rng, 500_000)}
+    texts |= {110: texts[4], 111: edited(rng, texts[4], 1)}
     texts |= {120: f"{prose(rng, 100)} {item}", 122: f"{prose(rng, 1500)} {item}", None: prose(rng, 200)}
     rows = [(
         key, text, "bb" if key in range(1, 60, 2) else "aa", None, text and len(text) or None
@@ -41,9 +45,9 @@ def test_each_stage_removes_its_own_cases(spark, folder):
     docs = docs.withColumns({name: F.lit("mine") for name in ("score", "row", "component_id", "contaminated", "ids")})
     original = {row.doc_id: row for row in docs.collect()}
     ids = set(original)
-    for (_, stage), removed in zip(corpus_pipeline.STAGES, [{100, 101, 102}, set(range(60, 70)), {110, 111}, {120}]):
+    for (_, stage), removed in zip(corpus_pipeline.STAGES, [range(100, 106), range(60, 70), (110, 111), [120]]):
         kept = materialized(stage(spark, docs, folder))
-        ids -= removed
+        ids -= set(removed)
         assert kept.dtypes == docs.dtypes and {row.doc_id for row in kept.collect()} == ids
         docs = kept
     rows = docs.collect()
@@ -51,10 +55,12 @@ def test_each_stage_removes_its_own_cases(spark, folder):
     assert len(rows) == len(ids) and (cut.doc_id, len(cut.text.split()), cut.n_chars) == (122, 1500, len(cut.text))
 
 
-def test_the_whole_run_packs_what_is_left(spark, folder):
+def test_the_whole_run_packs_what_is_left_and_keeps_no_other_copy(spark, folder):
+    there_before = set(Path(shared_folder(spark)).glob("work-*/*"))
     by_document = corpus_pipeline.run(spark, folder).groupBy("doc_id", "doc_tokens")
     pieces = by_document.agg(F.sum("length").alias("packed")).collect()
-    assert {row.doc_id for row in pieces} == {*range(60), 122, None}
+    assert {row.doc_id for row in pieces} == {*range(60), 122, 130, None}
+    assert len(set(Path(shared_folder(spark)).glob("work-*/*")) - there_before) == 1
     assert all(row.packed == row.doc_tokens for row in pieces)
 
 
@@ -62,3 +68,11 @@ def test_empty_tables_give_no_pieces(spark, folder, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         spark.read.parquet(f"{folder}/{name}.parquet").limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_documents_whose_languages_and_labels_tie_are_kept(spark, tmp_path):
+    docs = spark.createDataFrame([(1, "kari tomu", "aa", None, 9), (2, "kari tomu", "bb", None, 9)], DOCUMENTS)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(1, 0), (2, 1)], "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    for _, stage in corpus_pipeline.STAGES[:2]:
+        assert stage(spark, docs, str(tmp_path)).collect() == docs.collect()
