@@ -42,7 +42,8 @@ def pack_documents(
 
     Each partition is packed on its own as it streams by, so nothing is shuffled and sequence ids are unique but not
     consecutive. It is sorted first, so a repeated task packs it the same way. A null or empty text is just the end
-    id. Every row is packed, also with a null or repeated id, and other columns are ignored.
+    id. Every row is packed, also with a null or repeated id, and other columns are ignored. An empty table gives no
+    pieces. A very long text is tokenized whole, in about twenty times its size of memory.
     """
     if window < 1:
         raise ValueError("window must be at least 1")

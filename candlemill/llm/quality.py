@@ -88,7 +88,8 @@ def score_quality(docs: DataFrame, model: QualityModel, text_column: str = "text
 
     A text without words, null included, scores 0. One that resembles no example scores 0.5, as do all if there are no
     examples. Neighbours tied for the last place all vote. Each row is scored by its text alone, and an existing
-    ``score`` column is replaced. Nothing is shuffled.
+    ``score`` column is replaced. An empty table gives no rows. Nothing is shuffled, and a very long text is taken
+    whole, in about twenty times its size of memory.
     """
     shared = broadcast(docs.sparkSession, model)
     return annotate(docs, [text_or_empty(text_column)], lambda texts: [shared.value.score(texts)], "score double")

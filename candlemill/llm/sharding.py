@@ -14,7 +14,7 @@ import itertools
 import math
 from collections.abc import Iterable, Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Enough for 655 shards at a hundred slots each, which keeps their loads within one percent.
@@ -28,18 +28,21 @@ def assign_shards(rows: DataFrame, shards: int | Iterable[int], key: str, slots:
 
     ``shards`` is a count or the shard ids in use. Keep ``slots`` the same when they change, or all rows move. Rows
     with equal keys share a shard, as do those with a null key, so choose a key of many values such as the document
-    id. Columns with the new names are replaced.
+    id. Texts of any length pass through untouched, an empty table gives no rows, and columns with the new names are
+    replaced.
     """
-    table = lookup_table(rows.sparkSession, shards, slots)
-    slotted = rows.withColumn("slot", F.pmod(F.xxhash64(key), F.lit(slots)).cast("int")).drop("shard_id")
-    return slotted.join(F.broadcast(table), slotted["slot"] == table["slot"], "left").drop(table["slot"])
+    slotted = rows.withColumn("slot", _slot_of(key, slots))
+    return _with_shard(slotted, slotted["slot"], lookup_table(rows.sparkSession, shards, slots))
 
 
 def write_shards(
     rows: DataFrame, folder: str, shards: int | Iterable[int], key: str, slots: int = DEFAULT_SLOTS
 ) -> None:
-    """Write rows as Parquet under ``folder/shard_id=N``. A large shard is written by several tasks."""
-    placed = assign_shards(rows, shards, key, slots).drop("slot")
+    """Write rows as Parquet under ``folder/shard_id=N``, with all other columns as they are.
+
+    A large shard is written by several tasks.
+    """
+    placed = _with_shard(rows, _slot_of(rows[key], slots), lookup_table(rows.sparkSession, shards, slots))
     placed.hint("rebalance", "shard_id").write.partitionBy("shard_id").parquet(folder)
 
 
@@ -63,6 +66,14 @@ def fill_table(shards: int | Iterable[int], slots: int = DEFAULT_SLOTS) -> list[
     return [owners[slot] for slot in range(slots)]
 
 
+def _slot_of(key: Column | str, slots: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(slots)).cast("int")
+
+
+def _with_shard(rows: DataFrame, slot: Column, table: DataFrame) -> DataFrame:
+    return rows.drop("shard_id").join(F.broadcast(table), slot == table["slot"], "left").drop(table["slot"])
+
+
 def _preferences(shard: int, slots: int) -> Iterator[int]:
     """All slots in the order that a shard wants them. Any stride visits them all, because their number is prime."""
     digest = hashlib.sha256(str(shard).encode()).digest()

@@ -52,7 +52,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, text_column: str = "text"
 
     ``n_tokens`` is what the ``tokenizers`` library gives for the whole text without added special tokens; a special
     string inside a text is one token. Null and empty texts count 0. Repeated rows are each counted, and columns with
-    the new names are replaced. The tokenizer file is read only where the job is started.
+    the new names are replaced. An empty table gives no rows. A very long text is taken whole, in about twenty times
+    its size of memory. The tokenizer file is read only where the job is started.
     """
     encoder = broadcast(docs.sparkSession, load_encoder(tokenizer_path))
     schema = "n_bytes long, n_tokens long, n_pretokens long, n_whole long"

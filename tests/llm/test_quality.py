@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from candlemill.llm import quality, queries
+from candlemill.llm.words import hash_words
 from tests.llm.corpora import ODD_TEXTS, documents, physical_plan, prose
 
 
@@ -36,6 +38,36 @@ def test_the_sample_is_bounded_and_holds_only_labels_with_a_document(model):
     assert model.examples.shape == (120, 32)
 
 
+def plain_counts(text: str) -> np.ndarray:
+    """A text's term counts, word by word."""
+    classes = [re.compile(pattern) for pattern in (b"[A-Z]", b"[0-9]", b"[.,;:'\"()?-]", rb"[!-`{-~]", b"(?s).")]
+    words, counts, last_seen = text.encode().split(), np.zeros(1024), {}
+    for place, word in enumerate(words):
+        kinds = [next(kind for kind, own in enumerate(classes) if own.match(bytes([byte]))) for byte in word]
+        pair = tuple(words[place : place + 2])
+        counts[int(hash_words(pa.array([word]))[0]) % 848] += 1
+        counts[848 + sum(1 << kind for kind in set(kinds)) + 32 * kinds[-1]] += 1
+        counts[1008 + min((place - last_seen.get(pair, place)).bit_length(), 15)] += 1
+        last_seen[pair] = place
+    return counts
+
+
+def test_term_counts_and_latent_cosines_equal_a_plain_decomposition(spark):
+    rng = random.Random(11)
+    texts = [*(prose(rng, 60) for _ in range(20)), *(junk(rng, kind) for kind in range(9)), "É1? (a) b_c B_C (a) b_c"]
+    counts = np.array(list(map(plain_counts, texts)))
+    assert (quality.term_counts(pa.array(texts)) == counts).all()
+
+    weighted = np.sqrt(counts) * (1 + np.log((1 + len(texts)) / (1 + (counts > 0).sum(axis=0))))
+    matrix = np.hstack([part / np.linalg.norm(part, axis=1)[:, None] for part in np.hsplit(weighted, [848, 1008])])
+    left, strengths, _ = np.linalg.svd(matrix, full_matrices=False)
+    latent = left[:, :6] * strengths[:6]
+    latent /= np.linalg.norm(latent, axis=1)[:, None]
+    marks = labels(spark, [(number, 1) for number in range(len(texts))])
+    vectors = quality.fit_quality_model(documents(spark, texts), marks, dimensions=6).embed(counts)
+    assert vectors @ vectors.T == pytest.approx(latent @ latent.T, abs=1e-5)
+
+
 def test_scores_equal_a_plain_vote_however_they_are_blocked(model, monkeypatch):
     rng = random.Random(9)
     texts = pa.array([prose(rng, 8 * kind + 1) + " " + junk(rng, kind) for kind in range(25)])

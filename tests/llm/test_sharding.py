@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections import Counter
 
 import pytest
@@ -17,6 +18,28 @@ def test_shards_take_turns_by_preference(monkeypatch):
     assert sharding.fill_table(3, slots=7) == [1, 0, 1, 0, 2, 2, 0]
 
 
+def plain_table(shards: list[int], slots: int) -> list[int]:
+    """Round after round, every shard takes the first free slot of its whole list of preferences."""
+    wishes, owners = {}, [None] * slots
+    for shard in sorted(shards):
+        digest = hashlib.sha256(str(shard).encode()).hexdigest()
+        offset, skip = int(digest[:16], 16) % slots, int(digest[16:32], 16) % (slots - 1) + 1
+        wishes[shard] = [(offset + step * skip) % slots for step in range(slots)]
+    while None in owners:
+        for shard, wanted in wishes.items():
+            if free := [slot for slot in wanted if owners[slot] is None]:
+                owners[free[0]] = shard
+    return owners
+
+
+@pytest.mark.parametrize("shards, slots", [([5], 2), ([9, -1, 4], 101), (list(range(40)), 1009)])
+def test_placement_equals_a_plainly_filled_table(spark, shards, slots):
+    table = plain_table(shards, slots)
+    rows = sharding.assign_shards(spark.range(20_000), shards, "id", slots).select(F.xxhash64("id"), "shard_id")
+    assert sharding.fill_table(shards, slots) == table
+    assert all(shard == table[key % slots] for key, shard in rows.collect())
+
+
 @pytest.mark.parametrize("shards", [1, 7, 256])
 def test_shards_own_equally_many_slots(shards):
     owned = Counter(sharding.fill_table(shards))
@@ -46,9 +69,9 @@ def test_null_and_repeated_keys_and_clashing_columns(spark):
 
 
 def test_written_shards_hold_every_row_once(spark, tmp_path):
-    rows = spark.range(2000)
+    rows = spark.range(2000).withColumn("slot", F.lit("mine"))
     sharding.write_shards(rows, str(tmp_path / "shards"), 5, "id")
-    expected = sharding.assign_shards(rows, 5, "id").drop("slot")
+    expected = sharding.assign_shards(rows, 5, "id").withColumn("slot", F.lit("mine"))
     assert sorted(spark.read.parquet(str(tmp_path / "shards")).collect()) == sorted(expected.collect())
 
 
