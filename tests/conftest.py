@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from candlemill import Warehouse, build_session
+from candlemill.queries.catalog import QUERIES
+from candlemill.sources.tables import Table
+from tests import support
 
 
 @pytest.fixture(scope="session")
@@ -46,6 +49,18 @@ def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"), str(tmp_path / "seed"))
 
 
+@pytest.fixture
+def query(spark: SparkSession, tmp_path: Path) -> Callable[..., list[tuple]]:
+    """Runs a query by name, after adding the given rows to the test's tables."""
+
+    def run(name: str, contents: Mapping[Table, list[dict]], **arguments: object) -> list[tuple]:
+        for table, rows in contents.items():
+            support.write_table(tmp_path, table, rows)
+        return support.values(QUERIES[name](spark, str(tmp_path), **arguments))
+
+    return run
+
+
 @pytest.fixture
 def setting(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
     """Changes a session setting for the length of one test."""

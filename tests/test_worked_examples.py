@@ -2,33 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
 from datetime import date, datetime, timedelta
 
-import pytest
 from pytest import approx
 
 from candlemill import Warehouse
 from candlemill.queries import common
-from candlemill.queries.catalog import QUERIES
 from candlemill.sources import layouts, tables
-from candlemill.sources.tables import BARS, FETCH_LOG, FLOWS, INDEX_BARS, PAYLOADS, REVENUE, STOCKS, TRADES, Table
+from candlemill.sources.tables import BARS, FETCH_LOG, FLOWS, INDEX_BARS, PAYLOADS, REVENUE, STOCKS, TRADES
 from tests import support
 from tests.support import FRI, MON, THU, TUE, WED, bar, history, stock, values
 
 
-@pytest.fixture
-def query(spark, tmp_path) -> Callable[..., list[tuple]]:
-    """Runs a query by name, after adding the given rows to the test's tables."""
-
-    def run(name: str, contents: Mapping[Table, list[dict]], **arguments: object) -> list[tuple]:
-        for table, rows in contents.items():
-            support.write_table(tmp_path, table, rows)
-        return values(QUERIES[name](spark, str(tmp_path), **arguments))
-
-    return run
-
-
 def day(number: int, month: int = 1) -> date:
     return date(2024, month, 1) + timedelta(number - 1)
 
