@@ -112,9 +112,14 @@ class WorkArea:
             Folder(self._spark, self._home).remove(self._name)
 
 
+def current_area(spark: SparkSession) -> WorkArea:
+    """The area of the innermost ``with`` block, or else a new one that is never released."""
+    return _CURRENT_AREA.get() or WorkArea(spark)
+
+
 def new_work_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used yet. Outside a :class:`WorkArea` block it is never removed."""
-    return (_CURRENT_AREA.get() or WorkArea(spark)).new_folder(label)
+    return current_area(spark).new_folder(label)
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -125,7 +130,7 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 def materialized(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to a new work folder and read them back. Spark then knows their size when it plans a join."""
-    return (_CURRENT_AREA.get() or WorkArea(rows.sparkSession)).store(rows)
+    return current_area(rows.sparkSession).store(rows)
 
 
 @contextmanager
