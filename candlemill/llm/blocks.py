@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import functools
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -47,6 +47,15 @@ def deliver(inputs: Sequence[DataFrame], handle: Callable[[int, Inbox], Iterable
     return dealt.groupBy("receiver").applyInArrow(run, BLOCK_SCHEMA)
 
 
+def to_rows(blocks: DataFrame, kind: str, names: Sequence[str]) -> DataFrame:
+    """The blocks of one kind as plain rows, with their arrays as columns."""
+
+    def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch(unpack(data), names) for batch in batches for data in batch["data"].to_pylist())
+
+    return blocks.where(blocks["kind"] == kind).mapInArrow(unpacked, ", ".join(f"{name} long" for name in names))
+
+
 def pack(arrays: Sequence[np.ndarray]) -> bytes:
     """Integers of any size, small ones in few bytes: first seven bits of each, then the next of those that go on."""
     values = np.concatenate([[len(arrays), *map(len, arrays)], *arrays], dtype=np.int64, casting="unsafe")

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import functools
 import hashlib
+import itertools
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -16,14 +17,14 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 
-from candlemill.functions.sql import exprs
 from candlemill.llm.batches import bounds_of, owners, run_starts, slices
-from candlemill.llm.blocks import Block, to_table
-from candlemill.llm.seating import add_up, number_rows
-from candlemill.llm.words import ASCII_SPACE, WordSplitter, hash_words, scramble
+from candlemill.llm.blocks import BLOCK_SCHEMA, Block, Inbox, deliver, to_rows, to_table
+from candlemill.llm.grouping import add_up, groups_of, number_rows
+from candlemill.llm.words import ASCII_SPACE, WordSplitter, scramble
 from candlemill.session import WorkArea, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -60,23 +61,22 @@ class ShardMap:
 
 def map_corpus(texts: DataFrame, order: int, shard_tokens: int) -> ShardMap:
     """Count all contexts in rows of ``text`` and ``learned``, and collect the bounded lists of the frequent ones."""
-    count = functools.partial(_count_contexts, order)
-    counted = texts.mapInArrow(count, "length int, key long, suffix long, seen long, learned long")
-    sums = exprs("sum(seen) AS seen", "sum(learned) AS learned")
+    buckets = max(texts.rdd.getNumPartitions(), texts.sparkSession.sparkContext.defaultParallelism)
+    counted = texts.mapInArrow(functools.partial(_count_contexts, order, buckets), BLOCK_SCHEMA)
     with WorkArea(texts.sparkSession) as area:
-        contexts = area.store(counted.groupBy("length", "key", "suffix").agg(*sums))
-        # The contexts of one word are the same as the tokens: each text's words and one end.
-        words = contexts.where("length = 1")
-        sizes = words.agg(*exprs("coalesce(sum(seen), 0)", "coalesce(sum(learned), 0)", "count_if(learned > 0)"))
-        tokens, train_tokens, train_words = sizes.first()
-        ranked = words.where(f"seen > {max(tokens // _RANKED_WORDS, 1)}").select("key", "seen").toArrow()
-        shared = contexts.where(f"seen > {shard_tokens}").toArrow().sort_by([("key", "ascending")])
+        summed = area.store(deliver([counted], _sum_contexts, buckets))
+        sizes = to_rows(summed, "sizes", ["tokens", "train_tokens", "train_words"])
+        tokens, train_tokens, train_words = (total or 0 for total in sizes.groupBy().sum().first())
+        is_ranked = f"length = 1 AND seen > {max(tokens // _RANKED_WORDS, 1)}"
+        contexts = to_rows(summed, "contexts", ["length", "key", "suffix", "seen"])
+        frequent = contexts.where(f"{is_ranked} OR seen > {shard_tokens}").toArrow()
+    frequent = frequent.sort_by([("seen", "descending"), ("key", "ascending")])
+    shared, words = frequent.filter(pc.field("seen") > shard_tokens), frequent.filter(pc.field("length") == 1)
     keys, lengths, suffixes = (np.append(0, shared[name].to_numpy()) for name in ("key", "length", "suffix"))
     parents, ancestors = pd.Index(keys).get_indexer(suffixes), [np.arange(len(keys))]
     for length in reversed(range(order - 1)):
         ancestors.insert(0, np.where(lengths[ancestors[0]] > length, parents[ancestors[0]], ancestors[0]))
-    by_rank = pd.Index(ranked.sort_by([("seen", "descending"), ("key", "ascending")])["key"].to_numpy())
-    shards = max(-(-tokens // shard_tokens), _MIN_SHARDS)
+    by_rank, shards = pd.Index(words["key"].to_numpy()), max(-(-tokens // shard_tokens), _MIN_SHARDS)
     return ShardMap(order, shards, train_tokens, train_words, by_rank, pd.Index(keys), lengths, ancestors)
 
 
@@ -120,14 +120,13 @@ class _Part(NamedTuple):
         return keys
 
 
-def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[_Part]:
+def _parts(batches: Iterator[pa.RecordBatch], part_tokens: int = _PART_TOKENS) -> Iterator[_Part]:
     waiting: list[_Part] = []
     for rows in (batch[some] for batch in batches for some in slices(batch["text"])):
-        words = _split_words(rows["text"])
-        tokens = np.insert(hash_words(words.distinct).view(np.int64)[words.codes], words.bounds[1:], _END)
+        words, bounds = _split_words.hashes(rows["text"])
         columns = rows["id"].fill_null(0), rows["id"].is_valid(), rows["learned"]
-        waiting.append(_Part(*map(np.array, columns), np.diff(words.bounds) + 1, tokens))
-        if sum(len(part.tokens) for part in waiting) >= _PART_TOKENS:
+        waiting.append(_Part(*map(np.array, columns), np.diff(bounds) + 1, np.insert(words, bounds[1:], _END)))
+        if sum(len(part.tokens) for part in waiting) >= part_tokens:
             yield _Part(*map(np.concatenate, zip(*waiting)))
             waiting = []
     if waiting:
@@ -137,7 +136,7 @@ def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[_Part]:
 def _name_part(part: _Part, number: int) -> int:
     """A negative number, unlike any shard's. It follows the content, so a repeated task cannot mix up two parts."""
     digest = hashlib.sha1(f"{TaskContext.get().partitionId()} {number}".encode() + part.ids.tobytes())
-    digest.update(part.tokens)
+    digest.update(np.add.reduceat(part.tokens, bounds_of(part.lengths)[:-1]))
     return -1 - (int.from_bytes(digest.digest()[:8]) >> 1)
 
 
@@ -145,14 +144,33 @@ def _extended(keys: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     return scramble(keys).view(np.int64) ^ tokens
 
 
-def _count_contexts(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in _parts(batches):
-        keys, learned = part.context_keys(order), np.repeat(part.learned, part.lengths)
+def _count_contexts(order: int, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # Counting takes little memory, so it can fold larger parts than dealing does.
+    for number, part in enumerate(_parts(batches, 4 * _PART_TOKENS)):
+        keys, learned, name = part.context_keys(order), np.repeat(part.learned, part.lengths), _name_part(part, number)
         for length in range(1, order):
-            numbers, examples = number_rows(keys[length])
-            contexts = {"key": keys[length][examples], "suffix": keys[length - 1][examples]}
-            counts = {"seen": np.bincount(numbers), "learned": add_up(numbers, learned)}
-            yield pa.record_batch({"length": np.full(len(examples), length, np.int32), **contexts, **counts})
+            columns = _folded(keys[length], keys[length - 1], np.ones_like(learned), learned)
+            groups = groups_of(columns[0] % buckets)
+            blocks = (Block(str(length), bucket, name, [column[own] for column in columns]) for bucket, own in groups)
+            yield from to_table(blocks).to_batches()
+
+
+def _sum_contexts(bucket: int, inbox: Inbox) -> Iterator[Block]:
+    """The contexts that occur more than once. Those of one word are just the tokens, and so give the corpus's sizes."""
+    for length, blocks in inbox.items():
+        keys, suffixes, seen, learned = _folded(*np.hstack(list(blocks.values())))
+        columns = np.full_like(keys, int(length)), keys, suffixes, seen
+        yield Block("contexts", bucket, bucket, [column[seen > 1] for column in columns])
+        if length == "1":
+            yield Block("sizes", bucket, bucket, np.array([[seen.sum()], [learned.sum()], [np.count_nonzero(learned)]]))
+
+
+def _folded(keys: np.ndarray, suffixes: np.ndarray, *counts: np.ndarray) -> list[np.ndarray]:
+    """Each distinct key with its suffix and the sums of its counts."""
+    numbers, distinct = pd.factorize(keys, size_hint=len(keys) // 8)
+    distinct_suffixes = np.empty_like(distinct)
+    distinct_suffixes[numbers] = suffixes
+    return [distinct, distinct_suffixes, *(add_up(numbers, column) for column in counts)]
 
 
 def _deal_part(shard_map: ShardMap, part: _Part, name: int) -> Iterator[Block]:
@@ -169,8 +187,8 @@ def _deal_part(shard_map: ShardMap, part: _Part, name: int) -> Iterator[Block]:
     yield Block("texts", name, name, [part.ids, part.has_id, part.learned, np.bincount(ngrams), rows])
 
     counts = add_up(ngrams, np.repeat(part.learned, part.lengths))
-    starts = np.flatnonzero(run_starts(shards[examples]))[1:]
-    for own_counts, own in zip(np.split(counts, starts), np.split(examples, starts)):
-        nearest, *more = (context[own] for context in contexts)
-        arrays = [own_counts, anchors[own], codes[own], np.diff(nearest, prepend=0), *more]
-        yield Block("ngrams", int(shards[own[0]]), name, arrays)
+    shards, anchors, codes, nearest, *more = (column.take(examples) for column in (shards, anchors, codes, *contexts))
+    is_first = run_starts(shards)
+    columns = [counts, anchors, codes, np.where(is_first, nearest, np.diff(nearest, prepend=0)), *more]
+    for start, end in itertools.pairwise([*np.flatnonzero(is_first), None]):
+        yield Block("ngrams", int(shards[start]), name, [column[start:end] for column in columns])

@@ -1,58 +1,30 @@
 """Scoring texts with a hierarchical Pitman-Yor n-gram model that is learned from the corpus itself.
 
-The model has every n-gram of the corpus, so it is never collected or broadcast. ``ngram_shards`` deals the n-grams to
-shards that each hold whole restaurants. The few restaurants that are too large for that, and the root that all share,
-are split by word into *kitchens*, so that a word's tables and those of its parents lie together.
-
-A Gibbs sweep goes down and up again. The kitchens draw their dishes' weights, the shards reseat their restaurants and
-report the customers that their tables send up, and the kitchens reseat theirs. Only the shared restaurants' totals and
-the evidence on the strengths are summed centrally. At the end every shard answers the parts of the corpus that sent it
-n-grams with their predictive probabilities, averaged over the last sweeps.
+This module runs the Spark jobs. ``seating`` has the mathematics, ``ngram_shards`` the partitioning, and ``sampler``
+what tasks do between two shuffles.
 """
 
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from contextlib import ExitStack
-from dataclasses import dataclass
 from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.llm.batches import broadcast, text_or_empty
-from candlemill.llm.blocks import BLOCK_SCHEMA, Block, Inbox, deliver, unpack
-from candlemill.llm.ngram_shards import ShardMap, deal_ngrams, map_corpus, read_ngrams
-from candlemill.llm.seating import (
-    Franchise,
-    Prior,
-    add_up,
-    build_franchise,
-    draw_appetites,
-    log_stirling_numbers,
-    number_rows,
-    strength_likelihoods,
-)
-from candlemill.llm.words import scramble
-from candlemill.session import WorkArea, materialized, ship_with_tasks, shuffles_released
-
-ship_with_tasks(__name__)
+from candlemill.llm.blocks import BLOCK_SCHEMA, deliver, to_rows
+from candlemill.llm.ngram_shards import deal_ngrams, map_corpus
+from candlemill.llm.sampler import SCORE_SCHEMA, Sampler, score_rows
+from candlemill.llm.seating import log_stirling_numbers
+from candlemill.session import WorkArea, materialized, shuffles_released
 
 SHARD_TOKENS = 1 << 20
 # The strengths that the sampler chooses from, all equally likely beforehand.
 STRENGTHS = tuple(2 ** (step / 2) for step in range(-2, 37))
-# The baseline adds this much to the count of every word.
-BASE_SMOOTHING = 0.1
-
-_SHARDS_PER_KITCHEN = 4
-# Logarithms travel as whole multiples of one part in this many, far finer than the sampler's noise.
-_LOG_UNITS = 1 << 17
-_LIKELIHOOD_UNITS = 1 << 10
-_SCORES = "doc_id long, learned boolean, n_tokens long, n_known long, base_score double, score double"
 
 
 def score_texts(
@@ -92,8 +64,8 @@ def score_texts(
     with shuffles_released(spark), ExitStack() as areas:
         shard_map = map_corpus(texts, order, shard_tokens)
         log_stirling = broadcast(spark, log_stirling_numbers(discount))
-        model = _Model(broadcast(spark, shard_map), log_stirling, discount, tuple(strengths), seed)
-        chain = _Chain(texts, model, areas)
+        sampler = Sampler(broadcast(spark, shard_map), log_stirling, discount, tuple(strengths), seed)
+        chain = _Chain(texts, sampler, areas)
         for sweep in range(burn_in + samples):
             chain.sweep(keep_earlier=sweep > burn_in)
         scores = materialized(chain.scores())
@@ -101,14 +73,6 @@ def score_texts(
     return scores.withColumns({"train_tokens": F.lit(shard_map.train_tokens).cast("long"), "perplexity": perplexity})
 
 
-class _Sample(NamedTuple):
-    """What all tasks must know of one sweep's result: the shared restaurants' totals, and the strengths."""
-
-    number: int
-    totals: np.ndarray
-    strengths: list[float]
-
-
 class _Stored(NamedTuple):
     """One sweep's seating in the shards and in the kitchens, the area that holds both, and the broadcast sample."""
 
@@ -121,23 +85,23 @@ class _Stored(NamedTuple):
 class _Chain:
     """The sampler's Spark jobs. Every step is stored in the shared folder, and removed when no longer needed."""
 
-    def __init__(self, texts: DataFrame, model: _Model, areas: ExitStack) -> None:
-        self.spark, self.model, self.areas = texts.sparkSession, model, areas
-        partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        self.deliver = functools.partial(deliver, tasks=min(partitions, model.map.shards))
+    def __init__(self, texts: DataFrame, sampler: Sampler, areas: ExitStack) -> None:
+        self.spark, self.sampler, self.areas = texts.sparkSession, sampler, areas
+        tasks = max(sampler.kitchens, min(self.spark.sparkContext.defaultParallelism, sampler.map.shards))
+        self.deliver = functools.partial(deliver, tasks=tasks)
         area = self._new_area()
-        ngrams = texts.mapInArrow(functools.partial(deal_ngrams, model.shard_map), BLOCK_SCHEMA)
-        self.shards = area.store(self.deliver([ngrams], model.open_shard), by="kind")
-        self.kitchens = area.store(self.deliver([_only(self.shards, "entries")], model.open_kitchen), by="kind")
+        ngrams = texts.mapInArrow(functools.partial(deal_ngrams, sampler.shard_map), BLOCK_SCHEMA)
+        self.shards = area.store(self.deliver([ngrams], sampler.open_shard), by="kind")
+        self.kitchens = area.store(self.deliver([_only(self.shards, "entries")], sampler.open_kitchen), by="kind")
         self.kept = [self._summed(0, self.shards, self.kitchens, self._new_area())]
 
     def sweep(self, keep_earlier: bool) -> None:
-        last, area, model = self.kept[-1], self._new_area(), self.model
-        old_kitchens = [_only(self.kitchens, "layout"), _only(last.kitchens, "seating")]
-        weights = self.deliver(old_kitchens, functools.partial(model.draw_weights, last.sample))
-        old_shards = [_only(self.shards, "layout"), _only(last.shards, "seating")]
-        shards = area.store(self.deliver([*old_shards, weights], functools.partial(model.reseat_shard, last.sample)))
-        reseat_kitchen = functools.partial(model.reseat_kitchen, last.sample)
+        last, area, sampler = self.kept[-1], self._new_area(), self.sampler
+        old_kitchens = [_only(self.kitchens, "core"), _only(last.kitchens, "seating")]
+        weights = self.deliver(old_kitchens, functools.partial(sampler.draw_weights, last.sample))
+        old_shards = [_only(self.shards, "core"), _only(last.shards, "seating")]
+        shards = area.store(self.deliver([*old_shards, weights], functools.partial(sampler.reseat_shard, last.sample)))
+        reseat_kitchen = functools.partial(sampler.reseat_kitchen, last.sample)
         kitchens = area.store(self.deliver([*old_kitchens, _only(shards, "customers")], reseat_kitchen))
         self.kept.append(self._summed(last.sample.value.number + 1, shards, kitchens, area))
         if not keep_earlier:
@@ -147,14 +111,15 @@ class _Chain:
         samples = [stored.sample for stored in self.kept]
         kitchens = [_only(self.kitchens, "layout"), *(_only(stored.kitchens, "seating") for stored in self.kept)]
         shards = [_only(self.shards, "layout", "askers"), *(_only(stored.shards, "seating") for stored in self.kept)]
-        weights = self.deliver(kitchens, functools.partial(self.model.predict_in_kitchen, samples))
-        answers = self.deliver([*shards, weights], functools.partial(self.model.predict_in_shard, samples))
-        return self.deliver([_only(self.shards, "texts"), answers], self.model.score_part).mapInArrow(_rows, _SCORES)
+        weights = self.deliver(kitchens, functools.partial(self.sampler.predict_in_kitchen, samples))
+        answers = self.deliver([*shards, weights], functools.partial(self.sampler.predict_in_shard, samples))
+        scores = self.deliver([_only(self.shards, "texts"), answers], self.sampler.score_part)
+        return scores.mapInArrow(score_rows, SCORE_SCHEMA)
 
     def _summed(self, number: int, shards: DataFrame, kitchens: DataFrame, area: WorkArea) -> _Stored:
-        reports = _only(shards, "evidence").union(_only(kitchens, "totals"))
-        sums = reports.mapInArrow(_report_rows, "kind string, place long, value long").groupBy("kind", "place")
-        sample = self.model.sample_from(number, sums.agg(F.sum("value").alias("value")).toArrow())
+        reports = to_rows(shards.union(kitchens), "report", ["place", "value"])
+        sums = reports.groupBy("place").sum("value").toArrow()
+        sample = self.sampler.sample_from(number, *(column.to_numpy() for column in sums.columns))
         return _Stored(shards, kitchens, area, broadcast(self.spark, sample))
 
     def _new_area(self) -> WorkArea:
@@ -163,229 +128,5 @@ class _Chain:
         return area
 
 
-class _Shard(NamedTuple):
-    """A shard's restaurants, their ``own`` customers from the text, and the kitchen of each stand-in."""
-
-    franchise: Franchise
-    own: np.ndarray
-    kitchens: np.ndarray
-
-    def to_kitchens(self, kind: str, shard: int, *columns: np.ndarray) -> Iterator[Block]:
-        order = np.argsort(self.kitchens, kind="stable")
-        for stand_ins in np.split(order, np.flatnonzero(np.diff(self.kitchens[order])) + 1):
-            yield Block(kind, int(self.kitchens[stand_ins[0]]), shard, [column[stand_ins] for column in columns])
-
-    def from_kitchens(self, blocks: dict[int, list[np.ndarray]]) -> np.ndarray:
-        received = np.hstack(list(blocks.values()))
-        columns = np.empty_like(received)
-        columns[:, np.argsort(self.kitchens, kind="stable")] = received
-        return columns
-
-
-class _Kitchen(NamedTuple):
-    """Some words' dishes in all shared restaurants, how often each dish's word was learned, and who stands in for it.
-
-    The ``shards`` have ``sizes`` stand-ins each, for the ``dishes`` that are listed end to end.
-    """
-
-    franchise: Franchise
-    word_counts: np.ndarray
-    shards: np.ndarray
-    sizes: np.ndarray
-    dish_steps: np.ndarray
-
-    @property
-    def dishes(self) -> np.ndarray:
-        return self.dish_steps.cumsum()
-
-    def to_shards(self, kitchen: int, *columns: np.ndarray) -> Iterator[Block]:
-        return _answers("weights", kitchen, self.shards, self.sizes, self.dishes, columns)
-
-
-@dataclass(frozen=True)
-class _Model:
-    """What tasks do with the blocks of one shard, kitchen or part."""
-
-    shard_map: Broadcast
-    log_stirling: Broadcast
-    discount: float
-    strengths: tuple[float, ...]
-    seed: int
-
-    @property
-    def map(self) -> ShardMap:
-        return self.shard_map.value
-
-    def open_shard(self, number: int, inbox: Inbox) -> Iterator[Block]:
-        """Build a shard's restaurants from its n-grams. A part's list of its texts only passes through."""
-        if inbox["texts"]:
-            yield Block("texts", number, number, inbox["texts"][number])
-            return
-        counts, anchors, words, *contexts = read_ngrams(list(inbox["ngrams"].values()))
-        stand_ins, examples = number_rows(anchors, words)
-        masks = [self.map.shared_lengths[anchors] < length for length in range(self.map.order)]
-        levels = (
-            (mask, number_rows(anchors[mask], *(context[mask] for context in contexts[:length]))[0])
-            for length, mask in enumerate(masks)
-        )
-        franchise, dishes = build_franchise(stand_ins, words, levels)
-        kitchens = (scramble(words[examples]) % (self.map.shards // _SHARDS_PER_KITCHEN)).view(np.int64)
-        shard = _Shard(franchise, add_up(dishes, counts, len(franchise.parents)), kitchens)
-        yield _layout(number, shard)
-        yield Block("askers", number, number, [*_senders(inbox["ngrams"]), np.diff(dishes, prepend=0)])
-        tables = franchise.first_tables(shard.own)
-        entries = anchors[examples], words[examples], add_up(stand_ins, counts), franchise.customers(shard.own, tables)
-        yield from shard.to_kitchens("entries", number, *entries)
-        yield from self._shard_report(number, 0, shard, tables)
-
-    def open_kitchen(self, number: int, inbox: Inbox) -> Iterator[Block]:
-        """Build the dishes that the shards have stand-ins for, and their parents up to the base distribution."""
-        anchors, words, counts, customers = np.hstack(list(inbox["entries"].values()))
-        masks = (self.map.shared_lengths[anchors] >= length for length in range(self.map.order))
-        levels = ((mask, suffixes[anchors[mask]]) for mask, suffixes in zip(masks, self.map.ancestors))
-        franchise, dishes = build_franchise(np.zeros_like(anchors), words, levels)
-        word_numbers, word_counts = number_rows(words)[0], np.zeros_like(franchise.parents)
-        word_counts[dishes] = add_up(word_numbers, counts)[word_numbers]
-        yield _layout(number, _Kitchen(franchise, word_counts, *_senders(inbox["entries"]), np.diff(dishes, prepend=0)))
-        own = add_up(dishes, customers, len(franchise.parents))
-        yield from self._kitchen_report(number, 0, franchise, own, franchise.first_tables(own))
-
-    def draw_weights(self, sample: Broadcast, number: int, inbox: Inbox) -> Iterator[Block]:
-        kitchen = _from_layout(_Kitchen, inbox)
-        weights = self._kitchen_weights(kitchen, inbox, sample.value, self._rng(sample.value, "weights", number))
-        return kitchen.to_shards(number, _to_units(weights))
-
-    def reseat_shard(self, sample: Broadcast, number: int, inbox: Inbox) -> Iterator[Block]:
-        shard, (tables,) = _from_layout(_Shard, inbox), inbox["seating"][sample.value.number]
-        franchise, own, _ = shard
-        prior, rng = self._prior(sample.value), self._rng(sample.value, "shard", number)
-        totals, (outer,) = franchise.totals(own, tables), shard.from_kitchens(inbox["weights"])
-        weights = franchise.weights(own, tables, totals, _from_units(outer), prior, rng)
-        tables = franchise.reseated(own, draw_appetites(totals, prior, rng), weights, prior, rng)
-        yield from shard.to_kitchens("customers", number, franchise.customers(own, tables))
-        yield from self._shard_report(number, sample.value.number + 1, shard, tables)
-
-    def reseat_kitchen(self, sample: Broadcast, number: int, inbox: Inbox) -> Iterator[Block]:
-        """The kitchen draws the same weights as it sent to the shards, and the same appetites as all other kitchens."""
-        last, kitchen, prior = sample.value, _from_layout(_Kitchen, inbox), self._prior(sample.value)
-        weights = self._kitchen_weights(kitchen, inbox, last, rng := self._rng(last, "weights", number))
-        appetites = draw_appetites([last.totals] * self.map.order, prior, self._rng(last, "appetites"))
-        own = add_up(kitchen.dishes, np.hstack(list(inbox["customers"].values()))[0], len(weights))
-        tables = kitchen.franchise.reseated(own, appetites, weights, prior, rng)
-        return self._kitchen_report(number, last.number + 1, kitchen.franchise, own, tables)
-
-    def sample_from(self, number: int, sums: pa.Table) -> _Sample:
-        """Finish a sweep: from the summed reports, the shared totals and a draw of each level's strength."""
-        lengths, order = self.map.shared_lengths, self.map.order
-        totals = _dense(sums, "totals", (len(lengths), 2)).T
-        evidence = _dense(sums, "evidence", (order, len(self.strengths))) / _LIKELIHOOD_UNITS
-        evidence += self._evidence([totals[:, lengths == length] for length in range(order)])
-        noise = np.random.default_rng([self.seed, number]).gumbel(size=evidence.shape)
-        return _Sample(number, totals, [self.strengths[best] for best in (evidence + noise).argmax(axis=1)])
-
-    def predict_in_kitchen(self, samples: list[Broadcast], number: int, inbox: Inbox) -> Iterator[Block]:
-        kitchen = _from_layout(_Kitchen, inbox)
-        weights = (_to_units(self._kitchen_weights(kitchen, inbox, sample.value)) for sample in samples)
-        return kitchen.to_shards(number, kitchen.word_counts, *weights)
-
-    def predict_in_shard(self, samples: list[Broadcast], number: int, inbox: Inbox) -> Iterator[Block]:
-        shard = _from_layout(_Shard, inbox)
-        franchise, own, _ = shard
-        (word_counts, *outer), mean = shard.from_kitchens(inbox["weights"]), np.zeros(len(own))
-        for sample, units in zip(samples, outer):
-            (tables,), prior = inbox["seating"][sample.value.number], self._prior(sample.value)
-            mean += franchise.weights(own, tables, franchise.totals(own, tables), _from_units(units), prior)
-        parts, sizes, dish_steps = inbox["askers"][number]
-        columns = franchise.handed_down(word_counts), _to_units(mean / len(samples))
-        return _answers("answers", number, parts, sizes, dish_steps.cumsum(), columns)
-
-    def score_part(self, name: int, inbox: Inbox) -> Iterator[Block]:
-        *columns, occurrences, rows = inbox["texts"][name]
-        word_counts, units = np.hstack(list(inbox["answers"].values()))
-        smoothed_total = self.map.train_tokens + BASE_SMOOTHING * (self.map.train_words + 1)
-        per_ngram = word_counts > 0, np.log10((word_counts + BASE_SMOOTHING) / smoothed_total), -units / _LOG_UNITS
-        known, *scores = (np.bincount(rows, np.repeat(values, occurrences)) for values in per_ngram)
-        yield Block("scores", name, name, [*columns, np.bincount(rows), known, *np.array(scores).view(np.int64)])
-
-    def _kitchen_weights(
-        self, kitchen: _Kitchen, inbox: Inbox, sample: _Sample, rng: np.random.Generator | None = None
-    ) -> np.ndarray:
-        totals, base = [sample.totals] * self.map.order, 1 / (self.map.train_words + 1)
-        return kitchen.franchise.weights(*inbox["seating"][sample.number], totals, base, self._prior(sample), rng)
-
-    def _shard_report(self, number: int, sweep: int, shard: _Shard, tables: np.ndarray) -> Iterator[Block]:
-        evidence = np.rint(self._evidence(shard.franchise.totals(shard.own, tables)) * _LIKELIHOOD_UNITS).ravel()
-        yield Block("seating", number, sweep, [tables])
-        yield Block("evidence", number, sweep, [np.arange(len(evidence)), evidence])
-
-    def _kitchen_report(
-        self, number: int, sweep: int, franchise: Franchise, own: np.ndarray, tables: np.ndarray
-    ) -> Iterator[Block]:
-        yield Block("seating", number, sweep, [own, tables])
-        for totals in (level.T.ravel() for level in franchise.totals(own, tables)):
-            yield Block("totals", number, sweep, [np.flatnonzero(totals), totals[totals > 0]])
-
-    def _evidence(self, totals: Sequence[np.ndarray]) -> np.ndarray:
-        return np.array([strength_likelihoods(level, self.discount, self.strengths) for level in totals])
-
-    def _prior(self, sample: _Sample) -> Prior:
-        return Prior(self.discount, sample.strengths, self.log_stirling.value)
-
-    def _rng(self, sample: _Sample, purpose: str, number: int = 0) -> np.random.Generator:
-        """Random numbers that depend only on their use, so that a repeated task draws the same."""
-        return np.random.default_rng([self.seed, sample.number, number, *purpose.encode()])
-
-
 def _only(blocks: DataFrame, *kinds: str) -> DataFrame:
     return blocks.where(F.col("kind").isin(*kinds))
-
-
-def _layout(number: int, holder: _Shard | _Kitchen) -> Block:
-    (bounds, parents, restaurants), *more = holder
-    return Block("layout", number, number, [bounds, parents, np.diff(restaurants, prepend=0), *more])
-
-
-def _from_layout(kind: type, inbox: Inbox) -> _Shard | _Kitchen:
-    ((bounds, parents, restaurant_steps, *more),) = inbox["layout"].values()
-    return kind(Franchise(bounds, parents, restaurant_steps.cumsum()), *more)
-
-
-def _senders(blocks: dict[int, list[np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """Who sent the blocks, and how many rows each."""
-    return np.array(list(blocks)), np.array([len(arrays[0]) for arrays in blocks.values()])
-
-
-def _answers(
-    kind: str, sender: int, askers: np.ndarray, sizes: np.ndarray, dishes: np.ndarray, columns: Sequence[np.ndarray]
-) -> Iterator[Block]:
-    """For each asker, the values of its dishes in the order in which it sent them, so that no key travels back."""
-    for asker, own in zip(askers.tolist(), np.split(dishes, sizes.cumsum())):
-        yield Block(kind, asker, sender, [column[own] for column in columns])
-
-
-def _to_units(probabilities: np.ndarray) -> np.ndarray:
-    return np.rint(np.log10(probabilities) * -_LOG_UNITS).astype(np.int64)
-
-
-def _from_units(units: np.ndarray) -> np.ndarray:
-    return 10 ** (units / -_LOG_UNITS)
-
-
-def _dense(sums: pa.Table, kind: str, shape: tuple[int, int]) -> np.ndarray:
-    values, wanted = np.zeros(shape, np.int64), sums["kind"].to_numpy() == kind
-    values.flat[sums["place"].to_numpy()[wanted]] = sums["value"].to_numpy()[wanted]
-    return values
-
-
-def _report_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in (block for batch in batches for block in batch.to_pylist()):
-        places, values = unpack(block["data"])
-        yield pa.record_batch({"kind": pa.repeat(block["kind"], len(places)), "place": places, "value": values})
-
-
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for data in (data for batch in batches for data in batch["data"].to_pylist()):
-        ids, has_id, learned, n_tokens, n_known, base_score, score = unpack(data)
-        scores = {"base_score": base_score.view(np.float64), "score": score.view(np.float64)}
-        counts = {"learned": learned > 0, "n_tokens": n_tokens, "n_known": n_known}
-        yield pa.record_batch({"doc_id": pa.array(ids, mask=has_id == 0), **counts, **scores})

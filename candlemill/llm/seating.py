@@ -12,14 +12,15 @@ dish of more than ``EXACT_CUSTOMERS`` gets its tables from the saddle point of S
 
 from __future__ import annotations
 
-import functools
+import itertools
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 
+from candlemill.llm.batches import bounds_of
+from candlemill.llm.grouping import add_up, number_rows
 from candlemill.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -56,30 +57,45 @@ class Franchise(NamedTuple):
 
     def first_tables(self, own: np.ndarray) -> np.ndarray:
         """One table for every dish that has a customer, which is Kneser-Ney smoothing."""
-        tables = np.zeros(len(own), np.int64)
-        for dishes in reversed(self.levels):
-            tables[dishes] = self.customers(own, tables)[dishes] > 0
-        return tables
-
-    def totals(self, own: np.ndarray, tables: np.ndarray) -> list[np.ndarray]:
-        """Per level, the customers and the tables of each restaurant, as two rows."""
-        both = self.customers(own, tables), tables
-        return [np.array([add_up(self.restaurants[at], counts[at]) for counts in both]) for at in self.levels]
+        return self._seated(own, lambda _, customers: np.minimum(customers, 1))
+
+    def can_move(self, own: np.ndarray) -> np.ndarray:
+        """Marks the dishes with several occurrences below them, and their stand-ins. Others have one table or none."""
+        moving = self._seated(own, lambda _, customers: customers) > 1
+        moving[self.parents[moving]] = True
+        return moving
+
+    def restricted(self, kept: np.ndarray) -> Franchise:
+        """Only the marked dishes, which must include their parents. Restaurants keep their numbers."""
+        places = bounds_of(kept)
+        return Franchise(places[self.bounds], places[self.parents[kept]], self.restaurants[kept])
+
+    def totals(self, customers: np.ndarray, tables: np.ndarray, alone: Sequence[np.ndarray] = ()) -> list[np.ndarray]:
+        """Per level, each restaurant's customers and tables as two rows, plus any who sit ``alone``, unlisted."""
+        totals = []
+        for dishes, fixed in itertools.zip_longest(self.levels, alone):
+            size, restaurants = 0 if fixed is None else len(fixed), self.restaurants[dishes]
+            sums = np.array([add_up(restaurants, counts[dishes], size) for counts in (customers, tables)])
+            totals.append(sums if fixed is None else sums + fixed)
+        return totals
 
     def weights(
         self,
-        own: np.ndarray,
+        customers: np.ndarray,
         tables: np.ndarray,
         totals: Sequence[np.ndarray],
         outer: np.ndarray | float,
         prior: Prior,
         rng: np.random.Generator | None = None,
     ) -> np.ndarray:
-        """Each dish's predictive probability, given the ``outer`` ones of the stand-ins; with ``rng``, a draw of it."""
-        customers, weights = self.customers(own, tables), np.empty(len(own))
+        """Each dish's predictive probability, given the ``outer`` ones of the stand-ins; with ``rng``, a draw of it.
+
+        Only as many levels are covered as there are ``totals``.
+        """
+        weights = np.empty(self.bounds[len(totals)])
         weights[: self.bounds[0]] = outer
         for dishes, level_totals, strength in zip(self.levels, totals, prior.strengths):
-            all_customers, all_tables = level_totals[:, self.restaurants[dishes]]
+            all_customers, all_tables = level_totals.take(self.restaurants[dishes], axis=1)
             inherited = (strength + prior.discount * all_tables) * weights[self.parents[dishes]]
             share, whole = customers[dishes] - prior.discount * tables[dishes] + inherited, strength + all_customers
             weights[dishes] = rng.beta(_positive(share), _positive(whole - share)) if rng else share / whole
@@ -88,12 +104,16 @@ class Franchise(NamedTuple):
     def reseated(
         self, own: np.ndarray, appetites: list[np.ndarray], weights: np.ndarray, prior: Prior, rng: np.random.Generator
     ) -> np.ndarray:
-        """New tables for all dishes, given the drawn ``appetites`` and ``weights``. Longer contexts go first."""
-        tables = np.zeros(len(own), np.int64)
-        for dishes, level_appetites in zip(self.levels[::-1], appetites[::-1]):
-            rates = level_appetites[self.restaurants[dishes]] * weights[self.parents[dishes]]
-            tables[dishes] = draw_tables(self.customers(own, tables)[dishes], _positive(rates), prior, rng)
-        return tables
+        """New tables for all dishes, given the drawn ``appetites`` and their parents' drawn ``weights``."""
+
+        def draw(level: int, customers: np.ndarray) -> np.ndarray:
+            tables, open_dishes = np.minimum(customers, 1), np.flatnonzero(customers > 1)
+            dishes = self.bounds[level] + open_dishes
+            rates = appetites[level][self.restaurants[dishes]] * weights[self.parents[dishes]]
+            tables[open_dishes] = draw_tables(customers[open_dishes], _positive(rates), prior, rng)
+            return tables
+
+        return self._seated(own, draw)
 
     def handed_down(self, outer: np.ndarray) -> np.ndarray:
         """For each dish, the value of the stand-in above it."""
@@ -102,6 +122,14 @@ class Franchise(NamedTuple):
             values[dishes] = values[self.parents[dishes]]
         return values
 
+    def _seated(self, own: np.ndarray, seat: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:
+        """The tables that ``seat`` gives each level's customers. Longer contexts go first, since they send more."""
+        customers, tables = own.copy(), np.zeros_like(own)
+        for level, dishes in reversed(list(enumerate(self.levels))):
+            tables[dishes] = seat(level, customers[dishes])
+            np.add.at(customers, self.parents[dishes], tables[dishes])
+        return tables
+
 
 def build_franchise(
     stand_ins: np.ndarray, words: np.ndarray, levels: Iterable[tuple[np.ndarray, np.ndarray]]
@@ -165,22 +193,6 @@ def strength_likelihoods(totals: np.ndarray, discount: float, strengths: Sequenc
     return log_rising(np.divide(strengths, discount), tables) - log_rising(np.array(strengths), customers)
 
 
-def number_rows(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Number the distinct rows in sorted order. Returns each row's number, and for each number one of its rows."""
-
-    def refined(numbers: np.ndarray, ranks: np.ndarray) -> np.ndarray:
-        return pd.factorize(numbers * len(ranks) + ranks, sort=True)[0]
-
-    numbers = functools.reduce(refined, (pd.factorize(column, sort=True)[0] for column in columns))
-    examples = np.empty(numbers.max(initial=-1) + 1, np.int64)
-    examples[numbers] = np.arange(len(numbers))
-    return numbers, examples
-
-
-def add_up(places: np.ndarray, counts: np.ndarray, size: int = 0) -> np.ndarray:
-    return np.bincount(places, counts, size).astype(np.int64)
-
-
 def _further_tables(later: np.ndarray, rates: np.ndarray, discount: float) -> np.ndarray:
     """The mean number of tables that many ``later`` customers open, from the saddle point ``1 - gap`` by bisection."""
     low, high = np.full(len(later), -60.0), np.zeros(len(later))

@@ -15,6 +15,8 @@ ship_with_tasks(__name__)
 
 ASCII_SPACE = rb"[\x20\x09-\x0D]"
 
+_FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+
 
 class Words(NamedTuple):
     """The words of several texts, one text after the other."""
@@ -36,16 +38,34 @@ class WordSplitter:
         self.spelling = every_byte.lower() if lower_ascii else None
 
     def __call__(self, texts: pa.Array) -> Words:
+        data, starts, ends, bounds = self._places(texts)
+        words = binary_array(data.translate(self.spelling, self.separators), bounds_of(ends - starts))
+        encoded = words.dictionary_encode()
+        return Words(encoded.dictionary, encoded.indices.to_numpy(), bounds, starts, ends)
+
+    def hashes(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """A 64-bit hash of every word, and each text's bounds. Words are read where they lie, eight bytes at a time."""
+        data, starts, ends, bounds = self._places(texts)
+        eights = np.ndarray(len(data), "<u8", data.translate(self.spelling) + bytes(8), strides=1)
+
+        def hashed(places: np.ndarray, bytes_left: np.ndarray) -> np.ndarray:
+            return scramble((eights[places] & _FIRST_BYTES.take(bytes_left, mode="clip")) + scramble(bytes_left))
+
+        hashes, long = hashed(starts, ends - starts), np.flatnonzero(ends - starts > 8)
+        further = (ends[long] - starts[long] - 1) // 8
+        places = np.repeat(starts[long], further) + 8 * ranges(np.ones_like(long), further)
+        rests = hashed(places, np.repeat(ends[long], further) - places)
+        hashes[long] += np.add.reduceat(rests, bounds_of(further)[:-1])
+        return hashes.view(np.int64), bounds
+
+    def _places(self, texts: pa.Array) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:
         data, text_bounds = byte_view(texts)
         inside = np.frombuffer(data.translate(self.is_word_byte), bool)
         continues = np.zeros(len(data) + 1, bool)
         continues[1:-1] = inside[1:] & inside[:-1]
         continues[text_bounds] = False
         starts = np.flatnonzero(inside & ~continues[:-1])
-        ends = np.flatnonzero(inside & ~continues[1:]) + 1
-        words = binary_array(data.translate(self.spelling, self.separators), bounds_of(ends - starts))
-        encoded = words.dictionary_encode()
-        return Words(encoded.dictionary, encoded.indices.to_numpy(), np.searchsorted(starts, text_bounds), starts, ends)
+        return data, starts, np.flatnonzero(inside & ~continues[1:]) + 1, np.searchsorted(starts, text_bounds)
 
 
 def hash_words(words: pa.Array) -> np.ndarray:

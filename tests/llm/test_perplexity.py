@@ -8,13 +8,15 @@ from collections import Counter, defaultdict
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from candlemill.llm import blocks, queries, seating
+from candlemill.llm import blocks, grouping, queries, seating
 from candlemill.llm.perplexity import score_texts
+from candlemill.llm.words import ASCII_SPACE, WordSplitter
 from candlemill.session import shared_folder
 from tests.comparison import assert_same_rows, run_duckdb
 from tests.llm.corpora import ODD_TEXTS, documents
@@ -115,6 +117,21 @@ def test_packing_is_an_exact_round_trip(lists):
     assert [array.tolist() for array in blocks.unpack(blocks.pack([np.array(own, np.int64) for own in lists]))] == lists
 
 
+@given(st.lists(st.tuples(*[st.sampled_from([0, 1, 2**21, 2**22 - 1, 2**22, 2**63, 2**64 - 1])] * 4)))
+def test_rows_are_numbered_in_sorted_order_however_wide_they_are(rows):
+    numbers, firsts = grouping.number_rows(*np.array(rows, np.uint64).reshape(-1, 4).T.copy().view(np.int64))
+    distinct = sorted(set(rows))
+    assert numbers.tolist() == list(map(distinct.index, rows)) and firsts.tolist() == list(map(rows.index, distinct))
+
+
+@given(st.lists(st.lists(st.sampled_from(["a", "A", "é", "\x00", " ", "\t", "abcdefgh", "12345678"])).map("".join)))
+def test_words_have_equal_hashes_exactly_if_they_are_equal(texts):
+    hashes, bounds = WordSplitter(ASCII_SPACE, lower_ascii=True).hashes(pa.array(texts, pa.string()))
+    words = [word for text in texts for word in tokens_of(text)[:-1]]
+    assert np.diff(bounds).tolist() == [len(tokens_of(text)) - 1 for text in texts]
+    assert len(set(words)) == len(set(hashes)) == len(set(zip(words, hashes, strict=True)))
+
+
 @pytest.mark.parametrize("rate", [0.05, 1, 8])
 def test_tables_are_drawn_as_often_as_all_seatings_weigh(rate):
     weights = np.zeros(8)
@@ -139,8 +156,7 @@ def test_the_evidence_points_to_the_strength_that_made_the_restaurants():
 
 
 @pytest.mark.parametrize(("order", "shard_tokens"), [(2, 10**6), (3, 60)], ids=["bigrams", "shared trigram contexts"])
-def test_scores_agree_with_the_textbook_sampler(spark, setting, order, shard_tokens):
-    setting("spark.sql.shuffle.partitions", "2")
+def test_scores_agree_with_the_textbook_sampler(spark, order, shard_tokens):
     texts = chained_texts(200)
     options = {"order": order, "strengths": [2], "burn_in": 5, "samples": 5, "shard_tokens": shard_tokens}
     rows = score_texts(documents(spark, texts), F.col("doc_id") < 150, **options).orderBy("doc_id").collect()
@@ -157,17 +173,17 @@ def test_the_probabilities_of_all_possible_next_tokens_add_up_to_one():
     everywhere = np.ones(54, bool)
     levels = [(everywhere, contexts * 0), (everywhere, contexts // 3), (everywhere, contexts)]
     franchise, dishes = seating.build_franchise(contexts * 0, words, levels)
-    own = seating.add_up(dishes, rng.integers(0, 30, 54) * rng.integers(0, 2, 54) * (contexts > 0) * (words > 0))
+    own = grouping.add_up(dishes, rng.integers(0, 30, 54) * rng.integers(0, 2, 54) * (contexts > 0) * (words > 0))
     prior = seating.Prior(DISCOUNT, [1, 2, 3], seating.log_stirling_numbers(DISCOUNT))
-    tables = franchise.first_tables(own)
-    drawn = franchise.weights(own, tables, totals := franchise.totals(own, tables), 1 / 6, prior, rng)
+    customers = franchise.customers(own, tables := franchise.first_tables(own))
+    drawn = franchise.weights(customers, tables, totals := franchise.totals(customers, tables), 1 / 6, prior, rng)
     tables = franchise.reseated(own, seating.draw_appetites(totals, prior, rng), drawn, prior, rng)
-    weights = franchise.weights(own, tables, franchise.totals(own, tables), 1 / 6, prior)
+    customers = franchise.customers(own, tables)
+    weights = franchise.weights(customers, tables, franchise.totals(customers, tables), 1 / 6, prior)
     assert tables.max() > 1 and np.bincount(contexts, weights[dishes]) == pytest.approx(1)
 
 
-def test_odd_rows_long_texts_and_clashing_columns_in_any_partitioning(spark, setting):
-    setting("spark.sql.shuffle.partitions", "2")
+def test_odd_rows_long_texts_and_clashing_columns_in_any_partitioning(spark):
     texts = [*ODD_TEXTS, "A b", "a\x0bB", "a b", "É é unseen", "a b c " * 200_000]
     ids = [*range(len(ODD_TEXTS)), 50, 50, None, 60, -(2**63)]
     docs = documents(spark, texts, ids).withColumns({name: F.lit("mine") for name in ("id", "score", "learned")})

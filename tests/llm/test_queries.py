@@ -55,7 +55,7 @@ def test_task_code_loads_where_the_package_is_not_installed(tmp_path):
         llm.language.LanguageModel,
         llm.packing._pieces,
         llm.periodic_runs._collapse_texts,
-        llm.perplexity._Model,
+        llm.sampler.Sampler,
         llm.ngram_shards.deal_ngrams,
         llm.digests._digests,
         llm.polytope.PolytopeHasher,
