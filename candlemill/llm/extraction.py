@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from candlemill.llm.batches import annotate, text_or_empty
-from candlemill.llm.html_blocks import ARTICLE, FORM, MAIN, NO_HEADING, Block, Element, read_blocks
+from candlemill.llm.html_blocks import ARTICLE, FORM, HEAD, LAYOUT, MAIN, NO_HEADING, Block, Element, read_blocks
 from candlemill.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -214,21 +214,28 @@ def _labelled_as_furniture(blocks: list[Block]) -> list[bool]:
 
 def _home(blocks: list[Block], top_ranks: dict[Element, int], rules: BlockRules) -> Element | None:
     """The container with the most text outside links, where a headline and trusted markup count for more."""
-    weights: Counter[Element] = Counter()
-    article_ranks = [rank for part, rank in top_ranks.items() if part.tag == "article" and not part.furniture]
-    best_rank = min(article_ranks, default=NO_HEADING)
+    lengths: Counter[Element] = Counter()
     for block in blocks:
-        container, furniture = block.element.container, block.element.furniture
-        is_lesser = container.tag == "article" and top_ranks[container] > best_rank
-        trust = 0.25 if is_lesser else {ARTICLE: 8, MAIN: 4}.get(container.role, 0 if block.element.head else 1)
-        if furniture and furniture.role == FORM:
-            trust /= 4
-        elif furniture:
-            # A wrapper may bear the name of furniture, but then it holds the headline.
-            trust = 0.02 * (top_ranks[container] == 1)
-        headline = 2 * rules.long_length * (block.rank == 1)
-        weights[container] += trust * (_length(block.text) + headline) * (1 - block.link_density)
-    return max(+weights, key=weights.get, default=None)
+        if block.element.container.role or not block.element.head:
+            lengths[block.element.container] += _length(block.text) * (1 - block.link_density)
+    rivals = (part for part in lengths if part.tag == "article" or part.tag and lengths[part] >= rules.long_length)
+    best_rank = min((top_ranks[part] for part in rivals if not part.furniture), default=NO_HEADING)
+    weights = {
+        part: _trust(part, top_ranks[part], best_rank) * (length + 2 * rules.long_length * (top_ranks[part] == 1))
+        for part, length in lengths.items()
+    }
+    return max(filter(weights.get, weights), key=weights.get, default=None)
+
+
+def _trust(container: Element, rank: int, best_rank: int) -> float:
+    """How much a container's text counts. What wraps an article may pass for furniture, but it holds the title."""
+    if container.role == HEAD:
+        return 0
+    trust = 0.25 if container.tag == "article" and rank > best_rank else {ARTICLE: 8, MAIN: 4}.get(container.role, 1)
+    if not (furniture := container.furniture):
+        return trust
+    title_rank = NO_HEADING if furniture.role == FORM else 2 if furniture.role == LAYOUT else 1
+    return min(trust, 2) / 4 if rank <= title_rank else 0
 
 
 def _standing(block: Block, home: Element | None, top_ranks: dict[Element, int]) -> Standing:
@@ -240,15 +247,19 @@ def _standing(block: Block, home: Element | None, top_ranks: dict[Element, int])
 
     if home is None or applies(element.furniture):
         return IN_FURNITURE
-    # An article may come in parts. But one with a lesser heading than the home's is a teaser or a comment.
-    is_lesser = container.tag == "article" and top_ranks[container] > top_ranks[home]
+    rank, home_rank = top_ranks[container], top_ranks[home]
     # The page's body holds everything, and so vouches for nothing.
-    if home.tag and home.contains(element) or container.role == home.role == ARTICLE and not is_lesser:
+    is_inside = home.tag and home.contains(element)
+    # An article with a lesser heading than the home's is a teaser beside it, or without any a comment on its text.
+    is_comment = rank == NO_HEADING and home.paragraphs > max(1, container.paragraphs / 3)
+    if container.tag == "article" and rank > home_rank and (is_comment or not is_inside):
+        return IN_FURNITURE
+    if is_inside or container.role == home.role == ARTICLE:
         if applies(element.head) and block.rank == NO_HEADING and not _PUNCTUATION.match(block.text[-1]):
             return IN_ARTICLE_HEAD
         return SUSPECT_IN_ARTICLE if applies(element.suspect) else IN_ARTICLE
-    if block.rank == 1 < top_ranks[home] and element.number < home.number and (container.tag or not element.head):
+    if block.rank == 1 < home_rank and element.number < home.number and (container.tag or not element.head):
         return UNMARKED
-    if applies(element.head) or home.role in (ARTICLE, MAIN) or "©" in block.text:
+    if applies(element.head) or home.role in (ARTICLE, MAIN) and home_rank <= rank or "©" in block.text:
         return IN_FURNITURE
     return SUSPECT if applies(element.suspect) else UNMARKED

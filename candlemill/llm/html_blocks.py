@@ -14,7 +14,9 @@ from candlemill.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 # What an element's tag or names say that it is. A suspect has a word for furniture among others in a name.
-ARTICLE, MAIN, HEAD, FORM, FURNITURE, ADVERT, SUSPECT = "article main head form furniture advert suspect".split()
+ARTICLE, MAIN, HEAD, SUSPECT = "article", "main", "head", "suspect"
+# The kinds of furniture. Forms and names of the layout are also found around whole pages.
+ADVERT, FORM, LAYOUT, FURNITURE = _FURNITURE_ROLES = "advert", "form", "layout", "other furniture"
 NO_HEADING = 7
 
 # Elements that start a new block, that have no content, and whose content is no running text.
@@ -41,11 +43,13 @@ _TAG_ROLES = {
 _ROLE_WORDS = {
     ADVERT: "ad ads advert advertisement adverts promo sponsor sponsored".split(),
     FURNITURE: """alert alertdialog banner breadcrumb breadcrumbs comment comments complementary consent contentinfo
-        cookie cookies copyright dialog disqus footer masthead menu modal nav navbar navigation newsletter notice
-        pagination popup related replies reply respond share sharing sidebar social subscribe toolbar topbar
-        widget""".split(),
+        cookie cookies copyright dialog disqus footer masthead modal newsletter notice pagination popup related replies
+        reply respond share sharing social subscribe""".split(),
+    LAYOUT: "menu nav navbar navigation sidebar toolbar topbar widget".split(),
     HEAD: ["header"],
 }
+# A section's id often repeats its title, and these words may well be the subject of one.
+_SUBJECTS = "consent cookies copyright dialog menu navigation pagination sharing social".split()
 # Words that say only where a part is or what it is made of, and so leave the meaning of a name as it is.
 _NEUTRAL_WORDS = """area article articles bar block body bottom box button buttons col column container content entry
     form global inner item items left link links list main module outer page panel post posts primary reader right
@@ -77,7 +81,7 @@ class Element:
     suspect: Element | None = None
     is_link: bool = False
     is_silent: bool = False
-    has_paragraph: bool = False
+    paragraphs: int = 0
 
     def contains(self, other: Element) -> bool:
         return self.number <= other.number <= self.last_number
@@ -174,18 +178,20 @@ class _BlockReader(HTMLParser):
             text, element = " ".join(words), self._holder
             rank = _HEADING_RANKS.get(element.block.tag, NO_HEADING)
             self.blocks.append(Block(text, self._linked / (len(text) - len(words) + 1), rank, element))
-            element.container.has_paragraph |= element.block.tag == "p" and not element.head
+            element.container.paragraphs += element.block.tag == "p" and not element.head
         self._start_block()
 
     def _element(self, tag: str, attrs: dict[str, str]) -> Element:
         parent, is_block = self._open[-1], tag in _BLOCK_TAGS
-        role = self._role_of(tag, " ".join(attrs.get(name, "") for name in ("class", "id", "role", "itemprop")))
+        is_titled = (tag == "section" or tag in _HEADING_RANKS) and attrs.get("id", "").lower() in _SUBJECTS
+        named_by = ("class", "role", "itemprop") if is_titled else ("class", "role", "itemprop", "id")
+        role = self._role_of(tag, " ".join(attrs.get(name, "") for name in named_by))
         in_article = parent.container.role == ARTICLE
-        if tag == "article" and in_article and parent.container.has_paragraph:
+        if tag == "article" and in_article and parent.container.paragraphs:
             # By the HTML standard, an article inside another is a comment on it.
             role = FURNITURE
         hidden = "hidden" in attrs or attrs.get("aria-hidden") == "true" or _HIDING_STYLE.search(attrs.get("style", ""))
-        is_furniture = role in (FORM, FURNITURE, ADVERT)
+        is_furniture = role in _FURNITURE_ROLES
         divides = tag in ("center", "div", "td") or tag == "section" and not parent.container.tag
         narrows = not in_article and (role in (ARTICLE, MAIN) or divides and parent.container.role != MAIN)
 
@@ -212,7 +218,8 @@ def _role_of(tag: str, names: str) -> str | None:
     roles = {_TAG_ROLES.get(tag), *(_named_role(name) for name in hyphenated if not _DESCRIBING_NAME.search(name))}
     if tag not in ("div", "header", "section"):
         roles.discard(HEAD)
-    return next((role for role in (ADVERT, FURNITURE, FORM, HEAD, ARTICLE, MAIN, SUSPECT) if role in roles), None)
+    ranking = ADVERT, FURNITURE, LAYOUT, FORM, HEAD, ARTICLE, MAIN, SUSPECT
+    return next((role for role in ranking if role in roles), None)
 
 
 def _named_role(name: str) -> str | None:
@@ -223,7 +230,7 @@ def _named_role(name: str) -> str | None:
         return MAIN
     roles = {_WORD_ROLES.get(word) for word in re.findall("[a-z]{2,}", name) if word not in _NEUTRAL_WORDS}
     if None in roles:
-        return SUSPECT if roles & {ADVERT, FURNITURE} else None
+        return SUSPECT if roles.intersection(_FURNITURE_ROLES) else None
     return next((role for role in _ROLE_WORDS if role in roles), None)
 
 

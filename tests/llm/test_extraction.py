@@ -80,6 +80,8 @@ def test_layouts_give_the_same_article(page):
         "<form>{}</form>",
         '<div id="sidebar"><main>{}</main></div>',
         "<article><article>{}</article></article>",
+        '<div class="site right-sidebar"><div>{}</div></div><div>Made in a shed in 2024</div>',
+        '<div class="widget"><article>{}</article></div>',
     ],
 )
 def test_no_wrapper_hides_the_article(wrapper, body):
@@ -105,9 +107,27 @@ def test_comments_and_adverts_inside_the_articles_container_go(extra, tag, body)
     assert main_text(f"{MENU}<{tag}>{body}{extra}</{tag}>")[0] == ARTICLE
 
 
-@pytest.mark.parametrize("page", ["<article>{0}<section>{1}{1}</section></article>", "<article>{0}</article>{1}{1}"])
-def test_comments_that_are_articles_go(page):
-    assert main_text(page.format(BODY, f"<article>{COMMENT}</article>"))[0] == ARTICLE
+@pytest.mark.parametrize("tag", ["main", "article", "div"])
+@pytest.mark.parametrize("page", ["<{0}>{1}<section>{2}{2}</section></{0}>", "<{0}>{1}</{0}>{2}{2}"])
+def test_comments_that_are_articles_go(page, tag):
+    assert main_text(page.format(tag, BODY, f"<article>{COMMENT}</article>"))[0] == ARTICLE
+
+
+@pytest.mark.parametrize("around", ["<div>{}</div>", '<div class="sidebar">{}</div>', "<aside>{}</aside>"])
+def test_a_teaser_that_is_an_article_does_not_displace_an_unmarked_one(around):
+    teaser = f"<article><h2>Another mill</h2><p>{SECOND}</p></article>"
+    assert main_text(f"<div>{BODY}</div>{around.format(teaser * 2)}")[0] == ARTICLE
+
+
+@pytest.mark.parametrize("tag", ["main", "div"])
+@pytest.mark.parametrize("repeats", [1, 50])
+def test_the_headline_and_lead_may_stand_before_the_article_element(tag, repeats):
+    page = f"{MENU}<{tag}><h1>The mill</h1><p>{FIRST}</p><article>{f'<p>{SECOND}</p>' * repeats}</article></{tag}>"
+    assert main_text(page + FURNITURE)[0].split("\n") == ["The mill", FIRST, *[SECOND] * repeats]
+
+
+def test_a_page_of_furniture_alone_has_no_text():
+    assert main_text(f'<header><h1>Site</h1></header>{MENU}{FURNITURE}<div id="consent"><h2>Hi</h2>{FIRST}')[0] == ""
 
 
 @pytest.mark.parametrize("tag", ["main", "article", "div"])
@@ -121,8 +141,9 @@ def test_comments_that_are_articles_go(page):
         ('<table><tr class="header"><th>Year<th>Sacks<tr><td>1850<td>90</table>', "Year\nSacks\n1850\n90"),
         (f"<h3>1 comment</h3>{COMMENT}<h2>Today</h2><p>{FIRST}</p>", f"Today\n{FIRST}"),
         (f"<pre>{KEYWORDS}</pre>", KEYWORDS),
+        ('<section id="cookies"><h2>Cookies</h2><p>We bake.</p></section>', "Cookies\nWe bake."),
     ],
-    ids=["inline name", "inline furniture", "section", "lead", "table", "after comments", "code"],
+    ids=["inline name", "inline furniture", "section", "lead", "table", "after comments", "code", "subject"],
 )
 def test_no_name_cuts_a_part_out_of_the_article(part, text, tag):
     assert main_text(f"{MENU}<{tag}>{BODY}{part}</{tag}>{FURNITURE}")[0] == f"{ARTICLE}\n{text}"
