@@ -1,6 +1,6 @@
 """Candlemill: an equity-market warehouse and its analytics, built on PySpark."""
 
-from candlemill.session import build_session
+from candlemill.session import WorkArea, build_session
 from candlemill.sources.warehouse import Warehouse
 
-__all__ = ["Warehouse", "build_session"]
+__all__ = ["Warehouse", "WorkArea", "build_session"]

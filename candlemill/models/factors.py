@@ -21,16 +21,21 @@ _SCHEMA = "factor_no int, industry string, loading double, variance_share double
 _ONE_FIT_AT_A_TIME = threading.Lock()
 
 
-def industry_factors(bars: DataFrame, stocks: DataFrame, factors: int = 3, min_dates: int = 60) -> DataFrame:
+def industry_factors(
+    bars: DataFrame, stocks: DataFrame, factors: int = 3, min_dates: int = 60, max_industries: int = 2000
+) -> DataFrame:
     """Each industry's loading on the strongest factors, with the share of all variance that each factor explains.
 
     Bars are reduced to one return per industry and day, so the model's size depends on the number of industries only.
-    A factor is signed so that its largest loading is positive.
+    Their covariance matrix is decomposed in one place, so more than ``max_industries`` are an error. A factor is signed
+    so that its largest loading is positive.
     """
     returns = checkpointed(industry_returns(bars, stocks, DAILY_LIMIT))
     regular = returns.groupBy("industry").count().where(f"count >= {min_dates}")
     numbered = number_rows(regular.select("industry"), ["industry"], "industry_no").drop("row_total")
     industries = numbered.count()
+    if industries > max_industries:
+        raise ValueError(f"{industries} industries have returns, which is more than {max_industries}")
     if not industries:
         return bars.sparkSession.createDataFrame([], _SCHEMA)
     series = f"transform(sequence(1L, {industries}L), number -> coalesce(try_element_at(returns, number), 0))"

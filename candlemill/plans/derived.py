@@ -46,11 +46,11 @@ def carry_closes_to(warehouse: Warehouse, day: date) -> None:
     replaced. A new day's are carried forward from the latest that still hold, so only the first reads all history.
     """
     with warehouse.locked(PRIOR_CLOSES):
-        names = warehouse.period_names(PRIOR_CLOSES)
+        # The state is taken first. If bars change after that, the closes get a name that no longer holds.
+        state, names = warehouse.state_before(BARS, day), warehouse.period_names(PRIOR_CLOSES)
         stored_days = sorted((stored for stored in names if stored <= day), reverse=True)
         start = next((stored for stored in stored_days if names[stored] == warehouse.state_before(BARS, stored)), None)
         if start != day:
-            state = warehouse.state_before(BARS, day)
             bars = _closes_and_bars(warehouse, start) if start else warehouse.read(BARS)
             closes = latest_bars(priced(bars).where(f"trade_date < {literal(day)}"))
             dated = closes.selectExpr("*", f"{literal(day)} AS before_date")

@@ -39,9 +39,10 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._inside(name))
 
-    def names(self, pattern: str) -> list[str]:
-        """The sorted last names of the paths that match a glob pattern; none if the folder does not exist."""
-        return sorted(entry.getPath().getName() for entry in self._files.globStatus(self._inside(pattern)) or [])
+    def names(self, pattern: str, depth: int = 1) -> list[str]:
+        """The last ``depth`` names of the paths that match a glob pattern, sorted; none if there is no such folder."""
+        paths = (entry.getPath().toString() for entry in self._files.globStatus(self._inside(pattern)) or [])
+        return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
     def modification_times(self) -> dict[str, int]:
         """When each file in the folder was last changed, in milliseconds by the file system's own clock."""

@@ -63,6 +63,10 @@ class TableFolder:
         _check_columns(self.spark, table, path, Folder(self.spark, path).modified_at)
         return self.spark.read.schema(table.schema).parquet(path)
 
+    def state_before(self, table: Table, _: Period) -> str:
+        """A name that changes when files are added to the table, whatever their periods."""
+        return name_for(self.has(table) and Folder(self.spark, table.path_in(self.path)).modified_at)
+
 
 @dataclass(frozen=True)
 class Marker:
@@ -191,11 +195,12 @@ class Warehouse:
         return {table.partitioning.from_text(period): _name_of(write) for period, write in periods.items() if write}
 
     def state_before(self, table: Table, period: Period) -> str:
-        """A name that changes whenever rows of an earlier period are replaced, for results derived from those."""
+        """A name that changes whenever rows of an earlier period do, for results derived from those."""
         marker, from_text = self._marker(table), table.partitioning.from_text
-        earlier = sorted(item for item in marker.periods.items() if from_text(item[0]) < period)
-        inherited = self._seed.state_before(table, period) if isinstance(self._seed, Warehouse) else None
-        return name_for(marker.base, earlier, inherited)
+        added = (path.split("/") for path in self._folder.names(f"{table.name}/added_to={marker.base}/*=*/*", depth=2))
+        writes = [*marker.periods.items(), *((folder.partition("=")[2], batch) for folder, batch in added)]
+        earlier = sorted((text, write or "") for text, write in writes if from_text(text) < period)
+        return name_for(marker.base, earlier, self._seed and self._seed.state_before(table, period))
 
     def _settle_seed(self, seed_dir: str | None) -> str | None:
         remembered = self.note(_SEED).get("folder")

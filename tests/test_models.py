@@ -139,6 +139,8 @@ def test_industries_that_never_move_have_factors_without_a_variance_share(spark)
     bars = bars_of(spark, *history("a", [5] * 61), *history("b", [7] * 61))
     found = factors.industry_factors(bars, stocks_of(spark, stock("a", "Steel"), stock("b", "Glass")))
     assert values(found, "factor_no", "variance_share") == [(1, None), (1, None), (2, None), (2, None)]
+    with pytest.raises(ValueError, match="more than 1"):
+        factors.industry_factors(bars, stocks_of(spark, stock("a", "Steel"), stock("b", "Glass")), max_industries=1)
 
 
 def test_factors_equal_the_eigenvectors_of_the_covariance(spark, sample_dir):

@@ -44,7 +44,7 @@ WRITTEN_TABLES = {
     "feed-health": {"payload_outcomes", "feed_health"},
     "minute-bars": {"minute_bar_parts"},
     "net-positions": {"distinct_trades", "net_positions"},
-    "price-alerts": {"price_alerts"},
+    "price-alerts": {"prior_closes", "price_alerts"},
 }
 
 

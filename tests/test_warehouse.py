@@ -87,6 +87,15 @@ def test_replacing_hides_what_was_written_or_added_before(spark, warehouse):
     assert warehouse.read(BARS).isEmpty()
 
 
+def test_the_state_before_a_day_follows_added_rows_and_the_seed(spark, warehouse):
+    states = [warehouse.state_before(BARS, MON)]
+    for day in (MON, FRI):
+        warehouse.append(BARS, bars_of(spark, bar("a", day, 1)))
+        states.append(warehouse.state_before(BARS, MON))
+    seed(warehouse, BARS, [bar("b", FRI, 1)])
+    assert states[0] == states[1] != states[2] != warehouse.state_before(BARS, MON)
+
+
 def test_a_warehouse_remembers_its_seed_and_can_be_queried_by_its_root(spark, warehouse, tmp_path):
     seed(warehouse, BARS, [bar("a", FRI, 1), bar("b", FRI, 1)])
     warehouse.append(BARS, bars_of(spark, bar("a", MON, 2)))
