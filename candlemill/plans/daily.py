@@ -11,6 +11,7 @@ import logging
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -46,12 +47,25 @@ class DailyLoad:
     gaps: list[date]
 
 
+class _Outcomes:
+    """The daily feeds' outcomes, worked out at once. There are at most three for each day."""
+
+    def __init__(self, outcomes: DataFrame):
+        self._table = outcomes.toArrow()
+        self.rows = outcomes.sparkSession.createDataFrame(self._table, outcomes.schema)
+
+    def dates_with_rows(self, wanted: Collection[layouts.Feed]) -> list[date]:
+        names = {feed.name for feed in wanted}
+        fetched = (row for row in self._table.to_pylist() if row["feed"] in names and row["records_fetched"])
+        return sorted({row["request_date"] for row in fetched})
+
+
 def load_quotes(warehouse: Warehouse, run_time: datetime, payloads: DataFrame | None = None) -> list[date]:
     """Load the given quote payloads, or all that landed, and return the dates that got bars."""
     with loading(warehouse, layouts.QUOTE_FEEDS, payloads) as rows:
-        dates, _ = run_together(
-            warehouse.spark, lambda: _merge_quotes(warehouse, rows, run_time), lambda: quarantine(warehouse, rows)
-        )
+        dates = dates_of(feeds.quote_rows(rows))
+        merge = partial(_merge_quotes, warehouse, rows, dates, run_time)
+        run_together(warehouse.spark, merge, partial(quarantine, warehouse, rows))
     log.info("quotes loaded for %d dates", len(dates))
     return dates
 
@@ -67,9 +81,9 @@ def preview_quotes(warehouse: Warehouse) -> DataFrame:
 def load_flows(warehouse: Warehouse, run_time: datetime, payloads: DataFrame | None = None) -> list[date]:
     """Load the given institutional payloads, or all that landed, and return the dates that got flows."""
     with loading(warehouse, [layouts.FLOWS], payloads) as rows:
-        dates, _ = run_together(
-            warehouse.spark, lambda: _merge_flows(warehouse, rows, run_time), lambda: quarantine(warehouse, rows)
-        )
+        dates = dates_of(feeds.flow_rows(rows))
+        merge = partial(_merge_flows, warehouse, rows, dates, run_time)
+        run_together(warehouse.spark, merge, partial(quarantine, warehouse, rows))
     log.info("flows loaded for %d dates", len(dates))
     return dates
 
@@ -84,13 +98,10 @@ def load_feed(warehouse: Warehouse, run_time: datetime, feed: layouts.Feed) -> D
         raise ValueError(f"{feed.name} is not a daily feed")
     payloads, merge = warehouse.read(PAYLOADS), _merge_flows if feed is layouts.FLOWS else _merge_quotes
     with loading(warehouse, [feed], payloads) as rows:
-        *_, outcomes = run_together(
-            warehouse.spark,
-            lambda: merge(warehouse, rows, run_time),
-            lambda: quarantine(warehouse, rows),
-            lambda: _settled(feeds.daily_outcomes(feeds.requested_dates(payloads, [feed]), payloads, rows, [feed])),
-        )
-    return append_log(warehouse, outcome_entries(outcomes), run_time, feed.name)
+        outcomes = _Outcomes(feeds.daily_outcomes(feeds.requested_dates(payloads, [feed]), payloads, rows, [feed]))
+        merge_rows = partial(merge, warehouse, rows, outcomes.dates_with_rows([feed]), run_time)
+        run_together(warehouse.spark, merge_rows, partial(quarantine, warehouse, rows))
+    return append_log(warehouse, outcome_entries(outcomes.rows), run_time, feed.name)
 
 
 def reconcile_feed_loads(warehouse: Warehouse, entries: DataFrame) -> DataFrame:
@@ -247,7 +258,7 @@ def audit_daily_feeds(warehouse: Warehouse, run_time: datetime) -> DataFrame:
     """Log how every daily feed fared on every date that was ever requested, and return those outcomes."""
     payloads = warehouse.read(PAYLOADS)
     rows = parse_payloads(payloads, layouts.DAILY_FEEDS)
-    outcomes = _settled(feeds.daily_outcomes(feeds.requested_dates(payloads), payloads, rows))
+    outcomes = _Outcomes(feeds.daily_outcomes(feeds.requested_dates(payloads), payloads, rows)).rows
     append_log(warehouse, outcome_entries(outcomes), run_time, "audit")
     return outcomes
 
@@ -261,15 +272,15 @@ def register_stocks(warehouse: Warehouse, run_time: datetime) -> DataFrame:
     return added
 
 
-def _merge_quotes(warehouse: Warehouse, rows: DataFrame, run_time: datetime) -> list[date]:
-    """Upsert the quotes among parsed rows into the daily bars, and return their dates."""
+def _merge_quotes(warehouse: Warehouse, rows: DataFrame, dates: Collection[date], run_time: datetime) -> None:
+    """Upsert the quotes among parsed rows, which are of these dates, into the daily bars."""
     quotes = feeds.quote_rows(rows).selectExpr("*", "left(stock_code, 2) AS sector_code")
-    return merge_feed_rows(warehouse, BARS, quotes, tables.BAR_VALUES, run_time)
+    merge_feed_rows(warehouse, BARS, dates, quotes, tables.BAR_VALUES, run_time)
 
 
-def _merge_flows(warehouse: Warehouse, rows: DataFrame, run_time: datetime) -> list[date]:
-    """Upsert the institutional flows among parsed rows, and return their dates."""
-    return merge_feed_rows(warehouse, FLOWS, feeds.flow_rows(rows), tables.FLOW_VALUES, run_time)
+def _merge_flows(warehouse: Warehouse, rows: DataFrame, dates: Collection[date], run_time: datetime) -> None:
+    """Upsert the institutional flows among parsed rows, which are of these dates."""
+    merge_feed_rows(warehouse, FLOWS, dates, feeds.flow_rows(rows), tables.FLOW_VALUES, run_time)
 
 
 def _on_dates(warehouse: Warehouse, table: tables.Table, dates: Collection[date]) -> DataFrame:
@@ -278,11 +289,6 @@ def _on_dates(warehouse: Warehouse, table: tables.Table, dates: Collection[date]
     return warehouse.read_periods(table, dates) if is_daily else warehouse.read(table).where(is_in("trade_date", dates))
 
 
-def _settled(outcomes: DataFrame) -> DataFrame:
-    """Outcomes worked out now, while the parsed rows are cached. There are at most three for each day."""
-    return outcomes.sparkSession.createDataFrame(outcomes.toArrow(), outcomes.schema)
-
-
 def _payloads_for(warehouse: Warehouse, dates: Collection[date]) -> DataFrame:
     return warehouse.read(PAYLOADS).where(is_in("request_date", dates))
 
@@ -311,22 +317,22 @@ def _load_dates(
 ) -> None:
     """Load the dates' feeds. The log comes after all other steps, so it never reports a run that did not finish."""
     payloads = _payloads_for(warehouse, dates)
-    with loading(warehouse, layouts.DAILY_FEEDS, payloads) as rows:
 
-        def merge_bars() -> None:
-            _merge_quotes(warehouse, rows, run_time)
-            after_bars()
+    def merge_bars(rows: DataFrame, quoted: list[date]) -> None:
+        _merge_quotes(warehouse, rows, quoted, run_time)
+        after_bars()
 
-        def count_outcomes() -> DataFrame:
+    def load_feeds() -> DataFrame:
+        with loading(warehouse, layouts.DAILY_FEEDS, payloads) as rows:
             requested = date_frame(warehouse.spark, dates, "request_date")
-            return _settled(feeds.daily_outcomes(requested, payloads, rows))
+            outcomes = _Outcomes(feeds.daily_outcomes(requested, payloads, rows))
+            run_together(
+                warehouse.spark,
+                partial(merge_bars, rows, outcomes.dates_with_rows(layouts.QUOTE_FEEDS)),
+                partial(_merge_flows, warehouse, rows, outcomes.dates_with_rows([layouts.FLOWS]), run_time),
+                partial(quarantine, warehouse, rows),
+            )
+        return outcomes.rows
 
-        *_, outcomes = run_together(
-            warehouse.spark,
-            merge_bars,
-            lambda: _merge_flows(warehouse, rows, run_time),
-            lambda: quarantine(warehouse, rows),
-            *beside,
-            count_outcomes,
-        )
+    outcomes, *_ = run_together(warehouse.spark, load_feeds, *beside)
     append_log(warehouse, outcome_entries(outcomes), run_time, sorted(dates))

@@ -9,9 +9,9 @@ from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from candlemill.functions.periods import is_roc_month
+from candlemill.functions.sql import exprs
 from candlemill.operators import feeds
 from candlemill.operators.statements import dated_records, earnings_per_share, statement_margins
 from candlemill.operators.stocks import industry_changes, industry_history, stock_universe, sync_industries
@@ -55,40 +55,38 @@ def load_monthly_revenue(
     """The monthly job: upsert all landed revenue reports and take each known stock's industry from them."""
     with loading(warehouse, [layouts.REVENUE]) as rows:
         reports = feeds.revenue_rows(rows)
-        steps = [partial(_count_rows, rows, [layouts.REVENUE], _MONTH_OR_OTHER)]
+        counts, months = _count_rows(rows, [layouts.REVENUE], _MONTH_OR_OTHER, REVENUE)
         if not dry_run:
             update = ("stock_name", "industry", *REVENUE_VALUES)
-            steps.append(partial(merge_feed_rows, warehouse, REVENUE, reports, update, run_time))
-            steps.append(partial(quarantine, warehouse, rows))
+            steps = [partial(merge_feed_rows, warehouse, REVENUE, months, reports, update, run_time)]
             if update_industries:
                 steps.append(partial(_take_industries, warehouse, reports))
-        periods, *_ = run_together(warehouse.spark, *steps)
-    return ReportLoad(periods, reports)
+            run_together(warehouse.spark, *steps, partial(quarantine, warehouse, rows))
+    return ReportLoad(counts, reports)
 
 
 def load_otc_revenue(warehouse: Warehouse, run_time: datetime, *, dry_run: bool = False) -> ReportLoad:
     """The over-the-counter monthly job: upsert all landed revenue reports, with their months spelled ``yyyy-mm``."""
     with loading(warehouse, [layouts.OTC_REVENUE], warehouse.read(tables.OTC_PAYLOADS)) as rows:
         reports = feeds.otc_revenue_rows(rows)
-        steps = [partial(_count_rows, rows, [layouts.OTC_REVENUE], "iso_month")]
+        relabelled = rows.withColumnRenamed("iso_month", "year_month")
+        counts, months = _count_rows(relabelled, [layouts.OTC_REVENUE], "year_month", tables.OTC_REVENUE)
         if not dry_run:
-            steps.append(partial(merge_feed_rows, warehouse, tables.OTC_REVENUE, reports, ["revenue"], run_time))
-            steps.append(partial(quarantine, warehouse, rows))
-        periods, *_ = run_together(warehouse.spark, *steps)
-    return ReportLoad(periods, reports)
+            merge = partial(merge_feed_rows, warehouse, tables.OTC_REVENUE, months, reports, ["revenue"], run_time)
+            run_together(warehouse.spark, merge, partial(quarantine, warehouse, rows))
+    return ReportLoad(counts, reports)
 
 
 def load_quarterly_results(warehouse: Warehouse, run_time: datetime, *, dry_run: bool = False) -> ReportLoad:
     """The quarterly job: upsert all landed margin reports. Earnings per share are only counted and shown."""
     with loading(warehouse, layouts.QUARTERLY_FEEDS) as rows:
         margins = feeds.margin_rows(rows)
-        steps = [partial(_count_rows, rows, layouts.QUARTERLY_FEEDS, feeds.QUARTER_PERIOD)]
+        counts, years = _count_rows(rows, layouts.QUARTERLY_FEEDS, feeds.QUARTER_PERIOD, QUARTERS)
         if not dry_run:
             update = ("stock_name", "revenue", *MARGINS)
-            steps.append(partial(merge_feed_rows, warehouse, QUARTERS, margins, update, run_time))
-            steps.append(partial(quarantine, warehouse, rows))
-        periods, *_ = run_together(warehouse.spark, *steps)
-    return ReportLoad(periods, feeds.margins_with_earnings(margins, feeds.earnings_rows(rows)))
+            merge = partial(merge_feed_rows, warehouse, QUARTERS, years, margins, update, run_time)
+            run_together(warehouse.spark, merge, partial(quarantine, warehouse, rows))
+    return ReportLoad(counts, feeds.margins_with_earnings(margins, feeds.earnings_rows(rows)))
 
 
 def backfill_statements(
@@ -105,21 +103,17 @@ def backfill_statements(
     Statements carry no company name, so stored names stay. Each body is parsed once, for its records and its reject.
     """
     universe = stock_universe(warehouse.read(STOCKS), limit)
-
-    def merge(statements: DataFrame) -> StatementLoad:
+    with cached(parse_statements(warehouse.read(PAYLOADS))) as statements:
         margins = statement_margins(dated_records(statements, start, end))
         with cached(universe.join(margins, "stock_code", "left")) as known:
             by_year = dict(known.groupBy("fiscal_year").count().collect())
             lacking, quarters = by_year.pop(None, 0), known.where("fiscal_year IS NOT NULL")
             if not dry_run:
-                merge_periods(warehouse, QUARTERS, sorted(by_year), quarters, ("revenue", *MARGINS), run_time)
-        return StatementLoad(quarters, 0 if dry_run else sum(by_year.values()), lacking)
-
-    with cached(parse_statements(warehouse.read(PAYLOADS))) as statements:
-        set_aside = [] if dry_run else [partial(quarantine, warehouse, statements)]
-        load, *_ = run_together(warehouse.spark, partial(merge, statements), *set_aside)
-    log.info("%d quarters written; %d known stocks have no statement data", load.rows_written, load.stocks_without_data)
-    return load
+                merge = partial(merge_periods, warehouse, QUARTERS, by_year, quarters, ("revenue", *MARGINS), run_time)
+                run_together(warehouse.spark, merge, partial(quarantine, warehouse, statements))
+    written = 0 if dry_run else sum(by_year.values())
+    log.info("%d quarters written; %d known stocks have no statement data", written, lacking)
+    return StatementLoad(quarters, written, lacking)
 
 
 def load_earnings_per_share(warehouse: Warehouse, *, dry_run: bool = False) -> DataFrame:
@@ -129,11 +123,8 @@ def load_earnings_per_share(warehouse: Warehouse, *, dry_run: bool = False) -> D
         earnings = earnings_per_share(feeds.earnings_rows(rows), dated_records(statements))
         if dry_run:
             return earnings
-        run_together(
-            warehouse.spark,
-            partial(warehouse.overwrite, tables.EARNINGS_PER_SHARE, earnings),
-            partial(quarantine, warehouse, rows.unionByName(statements, allowMissingColumns=True)),
-        )
+        warehouse.overwrite(tables.EARNINGS_PER_SHARE, earnings)
+        quarantine(warehouse, rows.unionByName(statements, allowMissingColumns=True))
     return warehouse.read(tables.EARNINGS_PER_SHARE)
 
 
@@ -160,9 +151,12 @@ def _take_industries(warehouse: Warehouse, reports: DataFrame) -> None:
         warehouse.overwrite(STOCKS, sync_industries(warehouse.read(STOCKS), reports))
 
 
-def _count_rows(rows: DataFrame, reports: Sequence[layouts.Feed], period: str) -> dict[tuple[str, str], int]:
-    """The number of sound rows per report and period."""
-    counted = sound_rows(rows, reports).groupBy("feed", F.expr(period)).count().collect()
-    periods = {(feed, period): count for feed, period, count in sorted(counted)}
-    log.info("%d rows parsed; by report and period: %s", sum(periods.values()), periods)
-    return periods
+def _count_rows(
+    rows: DataFrame, reports: Sequence[layouts.Feed], label: str, table: tables.Table
+) -> tuple[dict[tuple[str, str], int], list[tables.Period]]:
+    """The number of sound rows per report and period ``label``, and the table's periods that the first report fills."""
+    keys = exprs(label, f"{table.partitioning.expression} AS period")
+    counted = sorted(sound_rows(rows, reports).groupBy("feed", *keys).count().collect())
+    counts = {(feed, label): count for feed, label, _, count in counted}
+    log.info("%d rows parsed; by report and period: %s", sum(counts.values()), counts)
+    return counts, sorted({row.period for row in counted if row.feed == reports[0].name})

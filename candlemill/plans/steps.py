@@ -23,25 +23,28 @@ _LOG_NOTE = "fetch_log"
 
 @contextmanager
 def loading(warehouse: Warehouse, feeds: Sequence[Feed], payloads: DataFrame | None = None) -> Iterator[DataFrame]:
-    """The feeds' rows, parsed once for all the steps of a block. Without ``payloads``, of all that landed."""
+    """The feeds' rows, parsed by a block's first action for all of it. Without ``payloads``, of all that landed."""
     landed = warehouse.read(PAYLOADS) if payloads is None else payloads
     with cached(parse_payloads(landed, feeds)) as rows:
         yield rows
 
 
 def merge_feed_rows(
-    warehouse: Warehouse, table: Table, rows: DataFrame, update: Collection[str], run_time: datetime
-) -> list[Period]:
-    """Upsert each key's last row in feed order, and return the periods that were rewritten.
+    warehouse: Warehouse,
+    table: Table,
+    periods: Collection[Period],
+    rows: DataFrame,
+    update: Collection[str],
+    run_time: datetime,
+) -> None:
+    """Upsert each key's last row in feed order into the periods that the rows lie in.
 
     A table that records each row's source payload also keeps a row that came from a later payload than the batch's.
     """
     latest = last_per_key(rows, table.key, FEED_ORDER).selectExpr(
         "*", "fetched_at AS source_fetched_at", "payload_id AS source_payload_id"
     )
-    periods = table.partitioning.periods_of(rows)
     merge_periods(warehouse, table, periods, latest, update, run_time)
-    return periods
 
 
 def merge_periods(

@@ -135,10 +135,12 @@ def materialized(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute ``rows`` once and keep them on the executors for a block. Lost pieces are computed again."""
+    """Keep ``rows`` on the executors for a block. Lost pieces are computed again.
+
+    The block's first action computes them. Let it run alone, since steps side by side might each do so.
+    """
     _persist_in_sized_partitions(rows)
     try:
-        rows.selectExpr("true").write.format("noop").mode("append").save()
         yield rows
     finally:
         rows.unpersist()

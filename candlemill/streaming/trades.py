@@ -64,7 +64,8 @@ def start_price_alerts(trades: DataFrame, warehouse: Warehouse, every: str | Non
         if dates := dates_of(with_trade_date(batch.rows)):
             # Once cached, the days have a known size: Spark broadcasts them if they are few, and the trades stay put.
             with cached(days_beyond_limit(batch.rows, bars_since(warehouse, dates[0]))) as days:
-                warehouse.append(PRICE_ALERTS, price_alerts(batch.rows, days), batch.name)
+                if days.count():
+                    warehouse.append(PRICE_ALERTS, price_alerts(batch.rows, days), batch.name)
 
     stream = trades.drop("quantity", "side", "created_at")
     return start_batches(stream, warehouse, PRICE_ALERTS.name, apply, every, builds=[PRICE_ALERTS])
