@@ -36,6 +36,7 @@ BLOCK_VECTORS = 512
 SAMPLE_VECTORS = 1000
 MAX_LENGTHS = 32
 
+_DRAWS = 1 << 48
 _HASHED_VALUES = 1 << 17
 _TILE = ("bucket", "low", "high")
 
@@ -105,14 +106,16 @@ def _has_direction(vector: Column) -> Column:
 
 
 def _samples(nodes: DataFrame, size: int, max_lengths: int) -> Iterator[tuple[np.ndarray, int]]:
-    """For each length of vector, those of lowest fingerprint and the number of all."""
-    sized = nodes.selectExpr("size(vector) AS length", "fingerprint", "vector")
-    counts = sized.groupBy("length").count().limit(max_lengths + 1).collect()
+    """For each length of vector, a sample by hash and the number of all. About twice the sample leaves the scan."""
+    sized = nodes.selectExpr("size(vector) AS length", f"pmod(xxhash64(fingerprint), {_DRAWS}) AS draw", "vector")
+    counts = dict(sized.groupBy("length").count().limit(max_lengths + 1).collect())
     if len(counts) > max_lengths:
         raise ValueError(f"the vectors have more than {max_lengths} different lengths")
-    chosen = top_per_group(sized, ["length"], "fingerprint", size, "rank").toArrow().sort_by("rank")
-    for length, count in counts:
-        yield scaled_matrix(chosen["vector"].filter(chosen["length"].to_numpy() == length).combine_chunks()), count
+    shares = (f"length = {length} AND draw < {2 * size * _DRAWS // count}" for length, count in counts.items())
+    chosen = top_per_group(sized.where(" OR ".join(["false", *shares])), ["length"], "draw", size, "rank").toArrow()
+    for length, count in counts.items():
+        own = chosen.filter(chosen["length"].to_numpy() == length).sort_by("rank")
+        yield scaled_matrix(own["vector"].combine_chunks()) if len(own) else np.empty((0, length)), count
 
 
 def _verified(
