@@ -48,7 +48,7 @@ class DailyLoad:
 
 
 class _Outcomes:
-    """The daily feeds' outcomes, worked out at once. There are at most three for each day."""
+    """The daily feeds' outcomes, collected. There are at most three for each day, however large the market is."""
 
     def __init__(self, outcomes: DataFrame):
         self._table = outcomes.toArrow()
