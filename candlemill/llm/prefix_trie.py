@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.sql import exprs
 from candlemill.llm.joins import salt_of, with_group_values
-from candlemill.session import materialized
+from candlemill.session import WorkArea, current_area, materialized
 
 # A task holds at most this many turns of one conversation together.
 STRETCH_TURNS = 1 << 12
+_USUAL_HEIGHT = 16
 
 # Names are two 64-bit hashes.
 _LANES = ("a", "b")
@@ -53,25 +54,20 @@ def build_trie(turns: DataFrame, conv_ids: DataFrame | None = None, stretch_turn
     ``conv_id`` belong to no conversation, and other columns are ignored. Texts of any length are hashed where they
     lie, in a few times their size. ``stretch_turns`` sizes the tasks and never changes a result.
     """
-    numbered = materialized(number_turns(_hashed(turns), ["role", "opening", *_LANES], stretch_turns))
-    longest = numbered.agg(F.max("length")).first()[0] or 0
-    # Each piece starts as a whole conversation, and the whole trie is the forest under the root.
-    pieces = numbered.selectExpr(
-        *("conv_id", "position", "length", "n_words", *(f"xxhash64(position, {lane}) AS {lane}" for lane in _LANES)),
-        *(f"{_ROOT} AS name", f"array({_ROOT}) AS cuts_above", f"array_repeat({_ROOT}, 0) AS cuts_below"),
-    )
-    named = _cut_long_pieces(pieces, 1 << longest.bit_length(), stretch_turns).selectExpr(
-        *("conv_id", "position + 1 AS depth", "name", "position + 1 = length AS is_last"),
-        *("n_words", "cuts_above", "cuts_below"),
-    )
-    steps = materialized(named.unionByName(_root_steps(numbered, conv_ids)))
-    return PrefixTrie(_grafted(materialized(_nodes(steps)), steps, stretch_turns), steps.select(named.columns[:4]))
+    kept = current_area(turns.sparkSession)
+    with WorkArea(turns.sparkSession):
+        hashed = materialized(_hashed(turns))
+        numbered = materialized(number_turns(hashed, ["role", "opening", *_LANES], stretch_turns).drop("opening"))
+        steps = kept.store(_named_steps(numbered, stretch_turns).unionByName(_root_steps(numbered, conv_ids)))
+    nodes = _grafted(materialized(_nodes(steps)), steps, stretch_turns)
+    return PrefixTrie(nodes, steps.select("conv_id", "depth", "name", "is_last"))
 
 
 def number_turns(turns: DataFrame, ties: Sequence[str], stretch_turns: int = STRETCH_TURNS) -> DataFrame:
     """Add each row's ``position`` from 0, by ``turn`` with null first and then by ``ties``, and the ``length``.
 
-    A conversation is sorted in stretches of turn numbers, so a very long one is spread over many tasks.
+    A conversation is sorted in stretches of turn numbers, so a very long one is spread over many tasks. Only rows that
+    share one turn number cannot be parted.
     """
     keys = ["conv_id", "stretch"]
     stretch = F.expr(f"coalesce(floor(turn / {stretch_turns}), {-(1 << 63)})")
@@ -101,6 +97,25 @@ def _hashed(turns: DataFrame) -> DataFrame:
     )
 
 
+def _named_steps(numbered: DataFrame, stretch_turns: int) -> DataFrame:
+    """Each piece starts as a whole conversation, and the whole trie is the forest under the root.
+
+    A cut below a conversation's end changes nothing, so the many short ones join the recursion further down.
+    """
+    pieces = numbered.selectExpr(
+        *("conv_id", "position", "length", "n_words", *(f"xxhash64(position, {lane}) AS {lane}" for lane in _LANES)),
+        *(f"{_ROOT} AS name", f"array({_ROOT}) AS cuts_above", f"array_repeat({_ROOT}, 0) AS cuts_below"),
+    )
+    height = 1 << (numbered.agg(F.max("length")).first()[0] or 0).bit_length()
+    named = _cut_long_pieces(pieces.where(f"length < {_USUAL_HEIGHT}"), min(height, _USUAL_HEIGHT), stretch_turns)
+    if height > _USUAL_HEIGHT:
+        named = named.unionByName(_cut_long_pieces(pieces.where(f"length >= {_USUAL_HEIGHT}"), height, stretch_turns))
+    return named.selectExpr(
+        *("conv_id", "position + 1 AS depth", "name", "position + 1 = length AS is_last"),
+        *("n_words", "cuts_above", "cuts_below"),
+    )
+
+
 def _cut_long_pieces(turns: DataFrame, height: int, stretch_turns: int) -> DataFrame:
     """The top of the recursion, where a piece is too high for one task: its upper half is summed up by many."""
     if height <= stretch_turns:
