@@ -133,6 +133,12 @@ def materialized(rows: DataFrame) -> DataFrame:
     return current_area(rows.sparkSession).store(rows)
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark takes the rows to be within ``spark.sql.autoBroadcastJoinThreshold``. No job is run to find out."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for a block. Lost pieces are computed again.

@@ -13,7 +13,6 @@ first of these that applies, or null for a sound row:
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -23,14 +22,12 @@ from candlemill.functions.numbers import is_filled
 from candlemill.functions.periods import iso_month, roc_date, roc_year
 from candlemill.functions.sql import is_in, let, literal, literals, struct
 from candlemill.functions.text import csv_text, matches, trim_space
+from candlemill.session import is_small
 from candlemill.sources.layouts import NUMBER_FIELDS, STATEMENT_RECORDS, STATEMENTS, Feed
 
 # Of several rows for one key, the last in this order is the feed's final word.
 FEED_ORDER = ("fetched_at", "payload_id", "row_no")
 
-# Reading a body takes about a tenth of the time of parsing it, so more readers than this would gain little.
-_MAX_READERS = 4
-
 _ORIGIN = ("payload_id", "feed", "request_date", "fetched_at")
 _PERIOD_FIELDS = ("fiscal_year", "fiscal_quarter", "iso_month")
 _CONVERSIONS = {
@@ -68,10 +65,15 @@ def distinct_payloads(payloads: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     The repeated ids are found without reading a body, and become a filter rather than a join, so no number of them
     can force the other bodies into a shuffle. A body that passes the filter by chance is merely moved for nothing.
     Copies fold before the shuffle, so a much repeated payload makes no hot task.
+
+    Only a landing so small that Spark would broadcast it is shuffled whole. That is quicker than looking for repeats,
+    and spreads the parsing of what is often a single row group over all cores.
     """
     wanted = payloads.where(from_feeds(feeds))
+    if is_small(payloads):
+        return wanted.dropDuplicates(["payload_id"])
     may_repeat = maybe_among("payload_id", wanted.groupBy("payload_id").count().where("count > 1").drop("count"))
-    return _shared_out(wanted).where(~may_repeat).union(wanted.where(may_repeat).dropDuplicates(["payload_id"]))
+    return wanted.where(~may_repeat).union(wanted.where(may_repeat).dropDuplicates(["payload_id"]))
 
 
 def parse_payloads(payloads: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
@@ -136,17 +138,6 @@ def unusable_payloads(payloads: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     return distinct_payloads(payloads, feeds).selectExpr(*rejects)
 
 
-def _shared_out(payloads: DataFrame) -> DataFrame:
-    """All the payloads, in more tasks if cores would be idle: several read the same file, and each keeps its share.
-
-    A day's answers often land as one row group, which Spark cannot split.
-    """
-    cores = payloads.sparkSession.sparkContext.defaultParallelism
-    readers = min(cores // max(payloads.rdd.getNumPartitions(), 1), _MAX_READERS)
-    shares = (payloads.where(f"pmod(hash(payload_id), {readers}) = {number}") for number in range(readers))
-    return functools.reduce(DataFrame.union, shares) if readers > 1 else payloads
-
-
 def _sheet(feeds: Sequence[Feed], fields: Sequence[str]) -> str:
     """A usable payload's ``rows``, the ``width`` that each needs and the ``places`` of the fields; else null."""
     return "CASE " + " ".join(f"WHEN {was_answered(feed)} THEN {_feed_sheet(feed, fields)}" for feed in feeds) + " END"

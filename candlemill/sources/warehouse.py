@@ -32,6 +32,8 @@ from candlemill.sources.tables import SOURCE, Period, Table
 
 _NOTES = "_notes"
 _SEED = "seed"
+# Publishing shows that a write has succeeded, so Spark need not leave a file to say so.
+_WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 # The locks that the running step holds, by their folders.
 _HELD_LOCKS: ContextVar[Mapping[str, FolderLock]] = ContextVar("held_locks")
 
@@ -279,11 +281,12 @@ class Warehouse:
         self.create()
         path, rows = f"{self.root}/{table.name}/{folder}", table.conform(rows)
         if table.partitioning is None:
-            rows.write.parquet(path)
+            rows.write.options(**_WRITE_OPTIONS).parquet(path)
             return
         column = table.partitioning.column
         by_period = rows.withColumn(column, F.expr(table.partitioning.expression)).hint("rebalance", column)
-        by_period.sortWithinPartitions(column, table.key[0]).write.partitionBy(column).parquet(path)
+        in_order = by_period.sortWithinPartitions(column, table.key[0])
+        in_order.write.options(**_WRITE_OPTIONS).partitionBy(column).parquet(path)
 
 
 def open_tables(spark: SparkSession, path: str) -> TableFolder | Warehouse:

@@ -54,7 +54,8 @@ def test_without_broadcasts_only_repeated_bodies_are_shuffled(
     [functools.partial(fundamentals.backfill_statements, run_time=RUN_TIME), fundamentals.load_earnings_per_share],
     ids=["backfill", "earnings"],
 )
-def test_one_pass_over_the_statements_gives_both_records_and_rejects(spark, warehouse, tmp_path, job):
+def test_one_pass_over_the_statements_gives_both_records_and_rejects(spark, warehouse, tmp_path, setting, job):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     seed(warehouse, STOCKS, [stock("1101")])
     record = ("2023-03-31", "EPS", 1)
     landed = [support.statement_payload(n, "1101", record, status=200 if n else 402) for n in range(500)]

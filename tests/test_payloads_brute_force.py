@@ -10,6 +10,7 @@ from collections.abc import Iterator
 from decimal import ROUND_HALF_UP, Decimal
 
 import pyarrow.parquet as pq
+import pytest
 
 from candlemill.queries.common import read_table
 from candlemill.sources import layouts
@@ -82,7 +83,9 @@ def outcomes(payload: dict) -> Iterator[tuple[int, str | dict]]:
         return iter([(0, "bad_payload")])
 
 
-def test_every_sample_row_has_the_same_flaw_or_the_same_numbers(spark, data_root):
+@pytest.mark.parametrize("small_up_to", ["10m", "-1"], ids=["shuffled whole", "filtered for repeats"])
+def test_every_sample_row_has_the_same_flaw_or_the_same_numbers(spark, data_root, setting, small_up_to):
+    setting("spark.sql.autoBroadcastJoinThreshold", small_up_to)
     folder = str(data_root / "sf0.1")
     expected = {
         (payload["payload_id"], row_no): result
