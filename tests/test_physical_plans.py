@@ -91,8 +91,11 @@ def test_a_json_body_is_parsed_once_to_check_it_and_once_to_read_it(feed):
     assert re.findall(r"\w*json\w*(?=\()", feed.grid) == ["try_parse_json", "from_json"]
 
 
-def test_statements_are_shuffled_once_to_pivot_and_once_to_choose(spark, sample_dir):
-    assert final_plan(QUERIES["statement_pivot"](spark, sample_dir)).count("Exchange hashpartitioning") == 1 + 2
+@pytest.mark.parametrize(("small_up_to", "for_repeats"), [("-1", 1), ("10m", 0)], ids=["large landing", "small one"])
+def test_statements_are_shuffled_once_to_pivot_and_once_to_choose(spark, sample_dir, setting, small_up_to, for_repeats):
+    setting("spark.sql.autoBroadcastJoinThreshold", small_up_to)
+    plan = final_plan(QUERIES["statement_pivot"](spark, sample_dir))
+    assert plan.count("Exchange hashpartitioning") == for_repeats + 2
 
 
 def test_recent_transactions_scan_the_trades_once(spark, sample_dir):
