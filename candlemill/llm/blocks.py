@@ -1,46 +1,117 @@
-"""Shuffling and storing integer arrays as compressed blocks, at a few bytes a value instead of a row for each."""
+"""Shuffling and storing integer arrays as packed blocks, at a few bytes a value instead of a row for each.
+
+With more tasks, what one sends to another shrinks until it is a single row. So the blocks of one sender, and those of
+one receiver, are packed and unpacked all at once, and a small block costs no more than any other row of a DataFrame.
+"""
 
 from __future__ import annotations
 
 import functools
-from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from candlemill.llm.batches import binary_array, bounds_of, byte_view, run_starts
+from candlemill.llm.grouping import stable_order
 from candlemill.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-BLOCK_SCHEMA = "kind string, receiver long, sender long, data binary"
-_ARROW_SCHEMA = pa.schema({"kind": pa.string(), "receiver": pa.int64(), "sender": pa.int64(), "data": pa.binary()})
-
-# What one receiver got: by kind, each sender's arrays, in the order of the senders.
-Inbox = dict[str, dict[int, list[np.ndarray]]]
+BLOCK_SCHEMA = "kind string, receiver long, sender long, size long, data binary"
+_ARROW_SCHEMA = pa.schema(
+    {"kind": pa.string(), **dict.fromkeys(("receiver", "sender", "size"), pa.int64()), "data": pa.binary()}
+)
 
 
 class Block(NamedTuple):
+    """Arrays of any lengths for one receiver."""
+
     kind: str
     receiver: int
     sender: int
     arrays: Sequence[np.ndarray]
 
+    def to_batch(self) -> pa.RecordBatch:
+        lengths = [len(self.arrays), *map(len, self.arrays)]
+        values = np.concatenate([lengths, *self.arrays], dtype=np.int64, casting="unsafe")
+        plain = pack([values], np.array([len(values)]))[0].as_buffer()
+        data = len(plain).to_bytes(8) + pa.compress(plain, "zstd", asbytes=True)
+        return pa.record_batch([[self.kind], [self.receiver], [self.sender], [len(values)], [data]], _ARROW_SCHEMA)
+
+
+class Scatter(NamedTuple):
+    """Rows for many receivers: each of them gets the next so many of ``sizes``."""
+
+    kind: str
+    receivers: np.ndarray
+    sender: int
+    sizes: np.ndarray
+    columns: Sequence[np.ndarray]
+
+    @classmethod
+    def by_row(cls, kind: str, receivers: np.ndarray, sender: int, columns: Sequence[np.ndarray]) -> Scatter:
+        """From each row's own receiver. A receiver's rows keep their order."""
+        order = stable_order(receivers)
+        starts = np.flatnonzero(run_starts(receivers[order]))
+        sizes = np.diff(starts, append=len(order))
+        return cls(kind, receivers[order[starts]], sender, sizes, [column[order] for column in columns])
+
+    def to_batch(self) -> pa.RecordBatch:
+        receivers, sizes = self.receivers[self.sizes > 0], self.sizes[self.sizes > 0]
+        kinds, senders = (pa.repeat(value, len(sizes)) for value in (self.kind, self.sender))
+        return pa.record_batch([kinds, receivers, senders, sizes, pack(self.columns, sizes)], _ARROW_SCHEMA)
+
 
-def to_table(blocks: Iterable[Block]) -> pa.Table:
-    return pa.Table.from_pylist([block._asdict() | {"data": pack(block.arrays)} for block in blocks], _ARROW_SCHEMA)
+class Gathered(NamedTuple):
+    """The rows that one receiver got, end to end in the order of their ``senders``, who sent ``sizes`` each."""
 
+    senders: np.ndarray
+    sizes: np.ndarray
+    columns: list[np.ndarray]
 
-def deliver(inputs: Sequence[DataFrame], handle: Callable[[int, Inbox], Iterable[Block]], tasks: int) -> DataFrame:
-    """Group blocks by receiver, and return the blocks that ``handle`` makes of each group."""
+
+class Inbox:
+    """All blocks of one receiver."""
+
+    def __init__(self, blocks: pa.Table) -> None:
+        self._blocks = blocks
+
+    def arrays(self, kind: str, sender: int | None = None) -> list[np.ndarray]:
+        """The content of the one ``Block`` of a kind, or of the one from this sender."""
+        blocks = self._of_kind(kind)
+        (block,) = (blocks if sender is None else blocks.filter(pc.equal(blocks["sender"], sender))).to_pylist()
+        return arrays_of(block)
+
+    def rows(self, kind: str, width: int) -> Gathered:
+        """What was scattered to this receiver in rows of ``width`` columns."""
+        blocks = self._of_kind(kind).sort_by("sender")
+        senders, sizes = blocks["sender"].to_numpy(), blocks["size"].to_numpy()
+        return Gathered(senders, sizes, unpack(blocks["data"].combine_chunks(), sizes, width))
+
+    def _of_kind(self, kind: str) -> pa.Table:
+        return self._blocks.filter(pc.equal(self._blocks["kind"], kind))
+
+
+def deliver(
+    inputs: Sequence[DataFrame],
+    handle: Callable[[int, Inbox], Iterable[Block | Scatter]],
+    tasks: int,
+    passed_on: str | None = None,
+) -> DataFrame:
+    """Group blocks by receiver, and return the blocks that ``handle`` makes of each group.
+
+    Blocks of the kind ``passed_on``, which must have receivers of their own, come through as they are.
+    """
 
     def run(group: pa.Table) -> pa.Table:
-        inbox: Inbox = defaultdict(dict)
-        for row in group.sort_by("sender").to_pylist():
-            inbox[row["kind"]][row["sender"]] = unpack(row["data"])
-        return to_table(handle(group["receiver"][0].as_py(), inbox))
+        if group["kind"][0].as_py() == passed_on:
+            return group.select(_ARROW_SCHEMA.names)
+        made = handle(group["receiver"][0].as_py(), Inbox(group))
+        return pa.Table.from_batches([block.to_batch() for block in made], _ARROW_SCHEMA)
 
     # Blocks cost far more than their bytes suggest, so Spark must not merge their partitions.
     dealt = functools.reduce(DataFrame.union, inputs).repartition(tasks, "receiver")
@@ -48,35 +119,49 @@ def deliver(inputs: Sequence[DataFrame], handle: Callable[[int, Inbox], Iterable
 
 
 def to_rows(blocks: DataFrame, kind: str, names: Sequence[str]) -> DataFrame:
-    """The blocks of one kind as plain rows, with their arrays as columns."""
+    """Every ``Block`` of one kind as plain rows, with its arrays as columns."""
 
     def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (pa.record_batch(unpack(data), names) for batch in batches for data in batch["data"].to_pylist())
+        return (pa.record_batch(arrays_of(block), names) for batch in batches for block in batch.to_pylist())
 
     return blocks.where(blocks["kind"] == kind).mapInArrow(unpacked, ", ".join(f"{name} long" for name in names))
 
 
-def pack(arrays: Sequence[np.ndarray]) -> bytes:
-    """Integers of any size, small ones in few bytes: first seven bits of each, then the next of those that go on."""
-    values = np.concatenate([[len(arrays), *map(len, arrays)], *arrays], dtype=np.int64, casting="unsafe")
-    planes, rest = [len(values).to_bytes(8)], values.view(np.uint64)
-    while len(rest):
-        goes_on = rest > 0x7F
-        planes.append((rest.astype(np.uint8) | goes_on.view(np.uint8) << 7).tobytes())
-        rest = rest.compress(goes_on) >> 7
-    plain = b"".join(planes)
-    return len(plain).to_bytes(8) + pa.compress(plain, "zstd", asbytes=True)
-
-
-def unpack(data: bytes) -> list[np.ndarray]:
-    plain = pa.decompress(data[8:], int.from_bytes(data[:8]), "zstd", asbytes=True)
-    planes, offset, count = [], 8, int.from_bytes(plain[:8])
-    while count:
-        planes.append(np.frombuffer(plain, np.uint8, count, offset))
-        offset, count = offset + count, np.count_nonzero(planes[-1] > 0x7F)
-    values = np.zeros(0, np.int64)
-    for plane in reversed(planes):
-        higher, values = values, (plane & 0x7F).astype(np.int64)
-        values[np.flatnonzero(plane > 0x7F)] |= higher << 7
+def arrays_of(block: dict) -> list[np.ndarray]:
+    """The arrays of a ``Block``, from its row."""
+    plain = pa.decompress(block["data"][8:], int.from_bytes(block["data"][:8]), "zstd")
+    (values,) = unpack(binary_array(plain, np.array([0, len(plain)])), np.array([block["size"]]), 1)
     lengths = values[1 : 1 + values[0]]
     return np.split(values[1 + len(lengths) :], np.cumsum(lengths))[:-1]
+
+
+def pack(columns: Sequence[np.ndarray], sizes: np.ndarray) -> pa.Array:
+    """A byte string for each stretch of rows. Per column: seven bits of each value, then of those that have more."""
+    planes = [binary_array(b"", bounds_of(np.zeros_like(sizes)))]
+    for column in columns:
+        rest, bounds = column.astype(np.int64, copy=False).view(np.uint64), bounds_of(sizes)
+        while len(rest):
+            has_more = rest > 0x7F
+            planes.append(binary_array(rest.astype(np.uint8) | has_more.view(np.uint8) << 7, bounds))
+            longer = np.flatnonzero(has_more)
+            rest, bounds = rest.take(longer) >> 7, np.searchsorted(longer, bounds)
+    return pc.binary_join_element_wise(*planes, pa.scalar(b"", pa.large_binary())).cast(pa.binary())
+
+
+def unpack(strings: pa.Array, sizes: np.ndarray, width: int) -> list[np.ndarray]:
+    """The reverse of :func:`pack`, also for strings that were packed apart."""
+    data, bounds = byte_view(strings)
+    starts, columns = bounds[:-1], []
+    for _ in range(width):
+        lengths, planes, values = sizes, [], np.zeros(0, np.int64)
+        while lengths.any():
+            with_gaps = binary_array(data, np.column_stack([starts, starts + lengths]).ravel())
+            plane = np.frombuffer(byte_view(with_gaps[::2])[0], np.uint8)
+            planes.append((plane, longer := np.flatnonzero(plane > 0x7F)))
+            starts, lengths = starts + lengths, np.diff(np.searchsorted(longer, bounds_of(lengths)))
+        for plane, longer in reversed(planes):
+            higher, values = values, np.zeros(len(plane), np.int64)
+            values[longer] = higher << 7
+            values |= plane & 0x7F
+        columns.append(values)
+    return columns

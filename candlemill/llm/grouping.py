@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 
@@ -35,11 +33,17 @@ def number_rows(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return _numbered(keys, index_bits)
 
 
-def groups_of(numbers: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each of some small numbers in rising order, with the rows that have it."""
-    order = np.argsort(numbers.astype(np.min_scalar_type(numbers.max(initial=0))), kind="stable")
-    for rows in np.split(order, np.flatnonzero(run_starts(numbers[order])))[1:]:
-        yield int(numbers[rows[0]]), rows
+def dense_ranks(column: np.ndarray) -> np.ndarray:
+    """Each value's place among the distinct ones in unsigned order, found without a sort if most values are small."""
+    column = _narrowed(column)
+    is_present = np.zeros(column.max(initial=0) + 1, bool)
+    is_present[column] = True
+    return (is_present.cumsum() - 1).take(column)
+
+
+def stable_order(numbers: np.ndarray) -> np.ndarray:
+    """The rows in the order of some small numbers from 0. In their narrowest type they are sorted by radix."""
+    return np.argsort(numbers.astype(np.min_scalar_type(numbers.max(initial=0))), kind="stable")
 
 
 def add_up(places: np.ndarray, counts: np.ndarray, size: int = 0) -> np.ndarray:

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import functools
 import hashlib
-import itertools
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -22,8 +21,8 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 
 from candlemill.llm.batches import bounds_of, owners, run_starts, slices
-from candlemill.llm.blocks import BLOCK_SCHEMA, Block, Inbox, deliver, to_rows, to_table
-from candlemill.llm.grouping import add_up, groups_of, number_rows
+from candlemill.llm.blocks import BLOCK_SCHEMA, Block, Gathered, Inbox, Scatter, deliver, to_rows
+from candlemill.llm.grouping import add_up, dense_ranks, number_rows
 from candlemill.llm.words import ASCII_SPACE, WordSplitter, scramble
 from candlemill.session import WorkArea, ship_with_tasks
 
@@ -64,7 +63,7 @@ def map_corpus(texts: DataFrame, order: int, shard_tokens: int) -> ShardMap:
     buckets = max(texts.rdd.getNumPartitions(), texts.sparkSession.sparkContext.defaultParallelism)
     counted = texts.mapInArrow(functools.partial(_count_contexts, order, buckets), BLOCK_SCHEMA)
     with WorkArea(texts.sparkSession) as area:
-        summed = area.store(deliver([counted], _sum_contexts, buckets))
+        summed = area.store(deliver([counted], functools.partial(_sum_contexts, order), buckets))
         sizes = to_rows(summed, "sizes", ["tokens", "train_tokens", "train_words"])
         tokens, train_tokens, train_words = (total or 0 for total in sizes.groupBy().sum().first())
         is_ranked = f"length = 1 AND seen > {max(tokens // _RANKED_WORDS, 1)}"
@@ -87,13 +86,15 @@ def deal_ngrams(shard_map: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iter
     second has the rows' columns, the occurrences per n-gram in the order of the shards, and each occurrence's row.
     """
     for number, part in enumerate(_parts(batches)):
-        yield from to_table(_deal_part(shard_map.value, part, _name_part(part, number))).to_batches()
+        yield from (block.to_batch() for block in _deal_part(shard_map.value, part, _name_part(part, number)))
 
 
-def read_ngrams(blocks: list[list[np.ndarray]]) -> list[np.ndarray]:
-    """The columns of a shard's ``ngrams`` blocks, end to end."""
-    restored = ([counts, anchors, words, steps.cumsum(), *more] for counts, anchors, words, steps, *more in blocks)
-    return [np.concatenate(column) for column in zip(*restored)]
+def read_ngrams(inbox: Inbox, order: int) -> Gathered:
+    """A shard's ``ngrams``. Their nearest context words are sorted, and so came as the steps from one to the next."""
+    parts, sizes, (counts, anchors, words, steps, *more) = inbox.rows("ngrams", order + 2)
+    sums = bounds_of(steps)
+    nearest = sums[1:] - np.repeat(sums[bounds_of(sizes)[:-1]], sizes)
+    return Gathered(parts, sizes, [counts, anchors, words, nearest, *more])
 
 
 class _Part(NamedTuple):
@@ -150,18 +151,16 @@ def _count_contexts(order: int, buckets: int, batches: Iterator[pa.RecordBatch])
         keys, learned, name = part.context_keys(order), np.repeat(part.learned, part.lengths), _name_part(part, number)
         for length in range(1, order):
             columns = _folded(keys[length], keys[length - 1], np.ones_like(learned), learned)
-            groups = groups_of(columns[0] % buckets)
-            blocks = (Block(str(length), bucket, name, [column[own] for column in columns]) for bucket, own in groups)
-            yield from to_table(blocks).to_batches()
+            yield Scatter.by_row(f"length {length}", columns[0] % buckets, name, columns).to_batch()
 
 
-def _sum_contexts(bucket: int, inbox: Inbox) -> Iterator[Block]:
+def _sum_contexts(order: int, bucket: int, inbox: Inbox) -> Iterator[Block]:
     """The contexts that occur more than once. Those of one word are just the tokens, and so give the corpus's sizes."""
-    for length, blocks in inbox.items():
-        keys, suffixes, seen, learned = _folded(*np.hstack(list(blocks.values())))
-        columns = np.full_like(keys, int(length)), keys, suffixes, seen
+    for length in range(1, order):
+        keys, suffixes, seen, learned = _folded(*inbox.rows(f"length {length}", 4).columns)
+        columns = np.full_like(keys, length), keys, suffixes, seen
         yield Block("contexts", bucket, bucket, [column[seen > 1] for column in columns])
-        if length == "1":
+        if length == 1:
             yield Block("sizes", bucket, bucket, np.array([[seen.sum()], [learned.sum()], [np.count_nonzero(learned)]]))
 
 
@@ -173,7 +172,7 @@ def _folded(keys: np.ndarray, suffixes: np.ndarray, *counts: np.ndarray) -> list
     return [distinct, distinct_suffixes, *(add_up(numbers, column) for column in counts)]
 
 
-def _deal_part(shard_map: ShardMap, part: _Part, name: int) -> Iterator[Block]:
+def _deal_part(shard_map: ShardMap, part: _Part, name: int) -> Iterator[Block | Scatter]:
     keys = part.context_keys(shard_map.order)
     anchors, homes = keys[0], _extended(keys[-1], part.tokens)
     for key in reversed(keys[1:]):
@@ -182,13 +181,15 @@ def _deal_part(shard_map: ShardMap, part: _Part, name: int) -> Iterator[Block]:
     shards, codes = (scramble(homes) % shard_map.shards).view(np.int64), shard_map.codes(part.tokens)
     contexts = [part.earlier(codes, distance) for distance in range(1, shard_map.order)]
 
-    ngrams, examples = number_rows(shards, *contexts, codes)
-    rows = np.sort(ngrams * len(part.ids) + owners(bounds_of(part.lengths))) % len(part.ids)
+    ranks = dense_ranks(codes)
+    context_ranks = (part.earlier(ranks, distance) for distance in range(1, shard_map.order))
+    ngrams, examples = number_rows(shards, *context_ranks, ranks)
+    rows = np.sort(ngrams << 32 | owners(bounds_of(part.lengths))) & 0xFFFFFFFF
     yield Block("texts", name, name, [part.ids, part.has_id, part.learned, np.bincount(ngrams), rows])
 
     counts = add_up(ngrams, np.repeat(part.learned, part.lengths))
     shards, anchors, codes, nearest, *more = (column.take(examples) for column in (shards, anchors, codes, *contexts))
     is_first = run_starts(shards)
     columns = [counts, anchors, codes, np.where(is_first, nearest, np.diff(nearest, prepend=0)), *more]
-    for start, end in itertools.pairwise([*np.flatnonzero(is_first), None]):
-        yield Block("ngrams", int(shards[start]), name, [column[start:end] for column in columns])
+    sizes = np.diff(np.flatnonzero(is_first), append=len(shards))
+    yield Scatter("ngrams", shards[is_first], name, sizes, columns)

@@ -91,7 +91,7 @@ class _Chain:
         self.deliver = functools.partial(deliver, tasks=tasks)
         area = self._new_area()
         ngrams = texts.mapInArrow(functools.partial(deal_ngrams, sampler.shard_map), BLOCK_SCHEMA)
-        self.shards = area.store(self.deliver([ngrams], sampler.open_shard), by="kind")
+        self.shards = area.store(self.deliver([ngrams], sampler.open_shard, passed_on="texts"), by="kind")
         self.kitchens = area.store(self.deliver([_only(self.shards, "entries")], sampler.open_kitchen), by="kind")
         self.kept = [self._summed(0, self.shards, self.kitchens, self._new_area())]
 

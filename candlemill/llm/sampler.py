@@ -22,8 +22,8 @@ import pyarrow as pa
 from pyspark import Broadcast
 
 from candlemill.llm.batches import bounds_of
-from candlemill.llm.blocks import Block, Inbox, unpack
-from candlemill.llm.grouping import add_up, groups_of, number_rows
+from candlemill.llm.blocks import Block, Inbox, Scatter, arrays_of
+from candlemill.llm.grouping import add_up, number_rows, stable_order
 from candlemill.llm.ngram_shards import ShardMap, read_ngrams
 from candlemill.llm.seating import Franchise, Prior, build_franchise, draw_appetites, strength_likelihoods
 from candlemill.llm.words import scramble
@@ -61,8 +61,8 @@ class _Shard(NamedTuple):
     alone: Sequence[np.ndarray] = ()
 
     @classmethod
-    def read(cls, blocks: dict[int, list[np.ndarray]]) -> _Shard:
-        franchise, own, kitchens, *alone = _read_franchise(blocks)
+    def read(cls, inbox: Inbox, kind: str) -> _Shard:
+        franchise, own, kitchens, *alone = _read_franchise(inbox, kind)
         return cls(franchise, own, kitchens, alone)
 
     def block(self, kind: str, number: int) -> Block:
@@ -74,14 +74,12 @@ class _Shard(NamedTuple):
         alone = [add_up(self.franchise.restaurants[dishes], fixed[dishes]) for dishes in self.franchise.levels]
         return _Shard(self.franchise.restricted(moving), own, kitchens, alone)
 
-    def to_kitchens(self, kind: str, shard: int, *columns: np.ndarray) -> Iterator[Block]:
-        for kitchen, stand_ins in groups_of(self.kitchens):
-            yield Block(kind, kitchen, shard, [column[stand_ins] for column in columns])
+    def to_kitchens(self, kind: str, shard: int, *columns: np.ndarray) -> Scatter:
+        return Scatter.by_row(kind, self.kitchens, shard, columns)
 
-    def from_kitchens(self, blocks: dict[int, list[np.ndarray]], count: int = 1) -> np.ndarray:
-        columns = np.empty((count, len(self.kitchens)), np.int64)
-        for kitchen, stand_ins in groups_of(self.kitchens):
-            columns[:, stand_ins] = blocks[kitchen]
+    def from_kitchens(self, inbox: Inbox, width: int = 1) -> np.ndarray:
+        columns = np.empty((width, len(self.kitchens)), np.int64)
+        columns[:, stable_order(self.kitchens)] = inbox.rows("weights", width).columns
         return columns
 
 
@@ -98,15 +96,16 @@ class _Kitchen(NamedTuple):
     dishes: np.ndarray
 
     @classmethod
-    def read(cls, blocks: dict[int, list[np.ndarray]]) -> _Kitchen:
-        *others, dish_steps = _read_franchise(blocks)
+    def read(cls, inbox: Inbox, kind: str) -> _Kitchen:
+        *others, dish_steps = _read_franchise(inbox, kind)
         return cls(*others, dish_steps.cumsum())
 
     def block(self, kind: str, number: int) -> Block:
         return _franchise_block(kind, number, *self[:-1], np.diff(self.dishes, prepend=0))
 
-    def to_shards(self, kitchen: int, *columns: np.ndarray) -> Iterator[Block]:
-        return _answers("weights", kitchen, self.shards, self.sizes, self.dishes, columns)
+    def to_shards(self, kitchen: int, *columns: np.ndarray) -> Scatter:
+        """Answers go back in the order in which they were asked for, so no key travels with them."""
+        return Scatter("weights", self.shards, kitchen, self.sizes, [column[self.dishes] for column in columns])
 
 
 @dataclass(frozen=True)
@@ -127,39 +126,35 @@ class Sampler:
     def kitchens(self) -> int:
         return self.map.shards // _SHARDS_PER_KITCHEN
 
-    def open_shard(self, number: int, inbox: Inbox) -> Iterator[Block]:
-        """Build a shard's restaurants from its n-grams. A part's list of its texts only passes through."""
-        if inbox["texts"]:
-            yield Block("texts", number, number, inbox["texts"][number])
-            return
-        counts, anchors, words, *contexts = read_ngrams(list(inbox["ngrams"].values()))
+    def open_shard(self, number: int, inbox: Inbox) -> Iterator[Block | Scatter]:
+        """Build a shard's restaurants from its n-grams, and seat each dish's customers at one table."""
+        parts, sizes, (counts, anchors, words, *contexts) = read_ngrams(inbox, self.map.order)
         stand_ins, examples = number_rows(anchors, words)
         masks = [self.map.shared_lengths[anchors] < length for length in range(self.map.order)]
         levels = (
             (mask, number_rows(anchors[mask], *(context[mask] for context in contexts[:length]))[0])
             for length, mask in enumerate(masks)
         )
-        franchise, dishes = build_franchise(stand_ins, words, levels)
+        franchise, dishes = build_franchise(stand_ins, stand_ins, levels)
         anchors, words = anchors[examples], words[examples]
         kitchens = (scramble(words) % self.kitchens).view(np.int64)
         shard = _Shard(franchise, add_up(dishes, counts, len(franchise.parents)), kitchens)
         yield shard.block("layout", number)
-        yield Block("askers", number, number, [*_senders(inbox["ngrams"]), np.diff(dishes, prepend=0)])
+        yield Block("askers", number, number, [parts, sizes, np.diff(dishes, prepend=0)])
 
         tables, moving = franchise.first_tables(shard.own), franchise.can_move(shard.own)
         core, customers = shard.core(moving, tables), franchise.customers(shard.own, tables)
         yield core.block("core", number)
-        yield from shard.to_kitchens("entries", number, anchors, words, add_up(stand_ins, counts), customers, moving)
+        yield shard.to_kitchens("entries", number, anchors, words, add_up(stand_ins, counts), customers, moving)
         yield from self._shard_report(number, 0, core, customers[moving], tables[moving])
 
     def open_kitchen(self, number: int, inbox: Inbox) -> Iterator[Block]:
         """Build the dishes that the shards have stand-ins for, and their parents up to the base distribution."""
-        anchors, words, counts, customers, moving = np.hstack(list(inbox["entries"].values()))
+        shards, sizes, (anchors, words, counts, customers, moving) = inbox.rows("entries", 5)
         masks = (self.map.shared_lengths[anchors] >= length for length in range(self.map.order))
         levels = ((mask, suffixes[anchors[mask]]) for mask, suffixes in zip(masks, self.map.ancestors))
         franchise, dishes = build_franchise(np.zeros_like(anchors), words, levels)
-        (shards, sizes), word_numbers = _senders(inbox["entries"]), number_rows(words)[0]
-        word_counts = np.zeros_like(franchise.parents)
+        word_numbers, word_counts = number_rows(words)[0], np.zeros_like(franchise.parents)
         word_counts[dishes] = add_up(word_numbers, counts)[word_numbers]
         yield _Kitchen(franchise, word_counts, shards, sizes, dishes).block("layout", number)
 
@@ -168,28 +163,27 @@ class Sampler:
         yield _Kitchen(franchise, fixed, shards, moving_sizes, dishes[moving > 0]).block("core", number)
         yield from self._kitchen_report(number, 0, franchise, own, franchise.first_tables(own))
 
-    def draw_weights(self, sample: Broadcast, number: int, inbox: Inbox) -> Iterator[Block]:
-        kitchen = _Kitchen.read(inbox["core"])
+    def draw_weights(self, sample: Broadcast, number: int, inbox: Inbox) -> Iterator[Scatter]:
+        kitchen = _Kitchen.read(inbox, "core")
         weights = self._kitchen_weights(kitchen, inbox, sample.value, self._rng(sample.value, "weights", number))
-        return kitchen.to_shards(number, _to_units(weights))
+        yield kitchen.to_shards(number, _to_units(weights))
 
-    def reseat_shard(self, sample: Broadcast, number: int, inbox: Inbox) -> Iterator[Block]:
-        franchise, own, _, alone = core = _Shard.read(inbox["core"])
-        (tables,), (outer,) = inbox["seating"][sample.value.number], core.from_kitchens(inbox["weights"])
+    def reseat_shard(self, sample: Broadcast, number: int, inbox: Inbox) -> Iterator[Block | Scatter]:
+        franchise, own, _, alone = core = _Shard.read(inbox, "core")
+        (tables,), (outer,) = inbox.arrays("seating", sample.value.number), core.from_kitchens(inbox)
         prior, rng = self._prior(sample.value), self._rng(sample.value, "shard", number)
         totals = franchise.totals(customers := franchise.customers(own, tables), tables, alone)
         weights = franchise.weights(customers, tables, totals[:-1], _from_units(outer), prior, rng)
         tables = franchise.reseated(own, draw_appetites(totals, prior, rng), weights, prior, rng)
-        yield from core.to_kitchens("customers", number, customers := franchise.customers(own, tables))
+        yield core.to_kitchens("customers", number, customers := franchise.customers(own, tables))
         yield from self._shard_report(number, sample.value.number + 1, core, customers, tables)
 
     def reseat_kitchen(self, sample: Broadcast, number: int, inbox: Inbox) -> Iterator[Block]:
         """The kitchen draws the same weights as it sent to the shards, and the same appetites as all other kitchens."""
-        last, kitchen, prior = sample.value, _Kitchen.read(inbox["core"]), self._prior(sample.value)
+        last, kitchen, prior = sample.value, _Kitchen.read(inbox, "core"), self._prior(sample.value)
         weights = self._kitchen_weights(kitchen, inbox, last, rng := self._rng(last, "weights", number))
         appetites = draw_appetites([last.totals] * self.map.order, prior, self._rng(last, "appetites"))
-        (arrived,) = np.hstack([np.empty((1, 0), np.int64), *inbox["customers"].values()])
-        own = kitchen.counts + add_up(kitchen.dishes, arrived, len(weights))
+        own = kitchen.counts + add_up(kitchen.dishes, *inbox.rows("customers", 1).columns, len(weights))
         tables = kitchen.franchise.reseated(own, appetites, weights, prior, rng)
         return self._kitchen_report(number, last.number + 1, kitchen.franchise, own, tables)
 
@@ -203,26 +197,26 @@ class Sampler:
         noise = np.random.default_rng([self.seed, number]).gumbel(size=evidence.shape)
         return Sample(number, totals, [self.strengths[best] for best in (evidence + noise).argmax(axis=1)])
 
-    def predict_in_kitchen(self, samples: list[Broadcast], number: int, inbox: Inbox) -> Iterator[Block]:
-        kitchen = _Kitchen.read(inbox["layout"])
+    def predict_in_kitchen(self, samples: list[Broadcast], number: int, inbox: Inbox) -> Iterator[Scatter]:
+        kitchen = _Kitchen.read(inbox, "layout")
         weights = (_to_units(self._kitchen_weights(kitchen, inbox, sample.value)) for sample in samples)
-        return kitchen.to_shards(number, kitchen.counts, *weights)
+        yield kitchen.to_shards(number, kitchen.counts, *weights)
 
-    def predict_in_shard(self, samples: list[Broadcast], number: int, inbox: Inbox) -> Iterator[Block]:
-        franchise, own, *_ = shard = _Shard.read(inbox["layout"])
-        (word_counts, *outer), mean = shard.from_kitchens(inbox["weights"], 1 + len(samples)), np.zeros(len(own))
+    def predict_in_shard(self, samples: list[Broadcast], number: int, inbox: Inbox) -> Iterator[Scatter]:
+        franchise, own, *_ = shard = _Shard.read(inbox, "layout")
+        (word_counts, *outer), mean = shard.from_kitchens(inbox, 1 + len(samples)), np.zeros(len(own))
         tables, moving = franchise.first_tables(own), np.flatnonzero(franchise.can_move(own))
         for sample, units in zip(samples, outer):
-            (tables[moving],) = inbox["seating"][sample.value.number]
+            (tables[moving],) = inbox.arrays("seating", sample.value.number)
             totals = franchise.totals(customers := franchise.customers(own, tables), tables)
             mean += franchise.weights(customers, tables, totals, _from_units(units), self._prior(sample.value))
-        parts, sizes, dish_steps = inbox["askers"][number]
-        columns = franchise.handed_down(word_counts), _to_units(mean / len(samples))
-        return _answers("answers", number, parts, sizes, dish_steps.cumsum(), columns)
+        parts, sizes, dish_steps = inbox.arrays("askers")
+        dishes, columns = dish_steps.cumsum(), (franchise.handed_down(word_counts), _to_units(mean / len(samples)))
+        yield Scatter("answers", parts, number, sizes, [column[dishes] for column in columns])
 
     def score_part(self, name: int, inbox: Inbox) -> Iterator[Block]:
-        *columns, occurrences, rows = inbox["texts"][name]
-        word_counts, units = np.hstack(list(inbox["answers"].values()))
+        *columns, occurrences, rows = inbox.arrays("texts")
+        word_counts, units = inbox.rows("answers", 2).columns
         smoothed_total = self.map.train_tokens + BASE_SMOOTHING * (self.map.train_words + 1)
         per_ngram = word_counts > 0, np.log10((word_counts + BASE_SMOOTHING) / smoothed_total), -units / _LOG_UNITS
         known, *scores = (np.bincount(rows, np.repeat(values, occurrences)) for values in per_ngram)
@@ -232,7 +226,8 @@ class Sampler:
         self, kitchen: _Kitchen, inbox: Inbox, sample: Sample, rng: np.random.Generator | None = None
     ) -> np.ndarray:
         totals, base = [sample.totals] * self.map.order, 1 / (self.map.train_words + 1)
-        return kitchen.franchise.weights(*inbox["seating"][sample.number], totals, base, self._prior(sample), rng)
+        customers, tables = inbox.arrays("seating", sample.number)
+        return kitchen.franchise.weights(customers, tables, totals, base, self._prior(sample), rng)
 
     def _shard_report(
         self, number: int, sweep: int, core: _Shard, customers: np.ndarray, tables: np.ndarray
@@ -269,24 +264,11 @@ def _franchise_block(kind: str, number: int, franchise: Franchise, *more: np.nda
     return Block(kind, number, number, [bounds, parents, np.diff(restaurants, prepend=0), *more])
 
 
-def _read_franchise(blocks: dict[int, list[np.ndarray]]) -> tuple:
-    ((bounds, parents, restaurant_steps, *more),) = blocks.values()
+def _read_franchise(inbox: Inbox, kind: str) -> tuple:
+    bounds, parents, restaurant_steps, *more = inbox.arrays(kind)
     return Franchise(bounds, parents, restaurant_steps.cumsum()), *more
 
 
-def _senders(blocks: dict[int, list[np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """Who sent the blocks, and how many rows each."""
-    return np.array(list(blocks)), np.array([len(arrays[0]) for arrays in blocks.values()])
-
-
-def _answers(
-    kind: str, sender: int, askers: np.ndarray, sizes: np.ndarray, dishes: np.ndarray, columns: Sequence[np.ndarray]
-) -> Iterator[Block]:
-    """For each asker, the values of its dishes in the order in which it sent them, so that no key travels back."""
-    for asker, own in zip(askers.tolist(), np.split(dishes, sizes.cumsum())):
-        yield Block(kind, asker, sender, [column[own] for column in columns])
-
-
 def _to_units(probabilities: np.ndarray) -> np.ndarray:
     return np.rint(np.log10(probabilities) * -_LOG_UNITS).astype(np.int64)
 
@@ -296,8 +278,8 @@ def _from_units(units: np.ndarray) -> np.ndarray:
 
 
 def score_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for data in (data for batch in batches for data in batch["data"].to_pylist()):
-        ids, has_id, learned, n_tokens, n_known, base_score, score = unpack(data)
+    for block in (block for batch in batches for block in batch.to_pylist()):
+        ids, has_id, learned, n_tokens, n_known, base_score, score = arrays_of(block)
         scores = {"base_score": base_score.view(np.float64), "score": score.view(np.float64)}
         counts = {"learned": learned > 0, "n_tokens": n_tokens, "n_known": n_known}
         yield pa.record_batch({"doc_id": pa.array(ids, mask=has_id == 0), **counts, **scores})

@@ -114,7 +114,18 @@ def drawn_tables(customers: int, rate: float, most_exact: int, draws: int) -> np
 
 @given(st.lists(st.lists(st.integers(-(2**63), 2**63 - 1))))
 def test_packing_is_an_exact_round_trip(lists):
-    assert [array.tolist() for array in blocks.unpack(blocks.pack([np.array(own, np.int64) for own in lists]))] == lists
+    (row,) = blocks.Block("kind", 0, 0, [np.array(own, np.int64) for own in lists]).to_batch().to_pylist()
+    assert [array.tolist() for array in blocks.arrays_of(row)] == lists
+
+
+@given(st.lists(st.lists(st.tuples(st.integers(0, 3), st.integers(-(2**63), 2**63 - 1), st.integers(0, 200)))))
+def test_scattered_rows_arrive_in_the_order_of_their_senders(sent):
+    by_sender = [np.array(rows, np.int64).reshape(-1, 3).T for rows in [*sent, []]]
+    scatters = [blocks.Scatter.by_row("kind", to, sender, columns) for sender, (to, *columns) in enumerate(by_sender)]
+    table = pa.Table.from_batches([scatter.to_batch() for scatter in reversed(scatters)])
+    for receiver in range(4):
+        got = blocks.Inbox(table.filter(table["receiver"].to_numpy() == receiver)).rows("kind", 2)
+        assert list(zip(*got.columns)) == [row[1:] for rows in sent for row in rows if row[0] == receiver]
 
 
 @given(st.lists(st.tuples(*[st.sampled_from([0, 1, 2**21, 2**22 - 1, 2**22, 2**63, 2**64 - 1])] * 4)))
