@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Collection
 from datetime import date
 
@@ -16,6 +17,8 @@ from candlemill.operators.trading_days import dates_of, with_stretch, with_tradi
 from candlemill.sources.tables import CHANGE, LEADERBOARD, PRICE, STOCK_DAY
 
 BOARD_SIZE = 50
+# A task needs a little under a kilobyte of memory for each bar that it ranks.
+BARS_PER_TASK = 500_000
 
 
 def daily_changes(bars: DataFrame, stocks: DataFrame) -> DataFrame:
@@ -32,6 +35,7 @@ def leaderboard(
 
     Changes that round to zero are left out and ties go to the lower code. The sign is not checked, so on a thin day
     a stock can be on both lists. Names are joined after the cut, when only the listed rows are left.
+    The call itself counts the bars, so that a larger market is ranked by more tasks and not by larger ones.
     """
     return _described(_ranked(bars, dates, size), stocks).selectExpr(*LEADERBOARD.columns)
 
@@ -73,7 +77,8 @@ def _moves(bars: DataFrame) -> DataFrame:
 
 
 def _ranked(bars: DataFrame, dates: Collection[date] | None, size: int) -> DataFrame:
-    moves = _moves(bars) if dates is None else _moves(closes_for(bars, dates)).where(is_in("trade_date", dates))
+    closes, wanted = (bars, "true") if dates is None else (closes_for(bars, dates), is_in("trade_date", dates))
+    moves = _moves(_spread_by_stock(closes, bars.where(wanted).count())).where(wanted)
     entries = moves.where("points <> 0").selectExpr("*", "explode(array(-1, 1)) AS side")
     # Spark sorts on a single integer by radix, many times faster than by comparing rows. That leaves the exact sort,
     # which each task needs to cut its lists, almost nothing to do.
@@ -83,6 +88,18 @@ def _ranked(bars: DataFrame, dates: Collection[date] | None, size: int) -> DataF
     return ranked.selectExpr("*", "if(side < 0, 'gainer', 'loser') AS category")
 
 
+def _spread_by_stock(closes: DataFrame, bars_to_rank: int) -> DataFrame:
+    """Deal whole stocks to enough tasks, the same number for each core, that each ranks up to about ``BARS_PER_TASK``.
+
+    Spark would size the tasks by their compressed shuffle bytes. Those say little here, because a task holds three
+    sorts at once: one for the previous closes, and two in which every bar stands twice, once for each list.
+    """
+    if bars_to_rank <= BARS_PER_TASK:
+        return closes
+    cores = closes.sparkSession.sparkContext.defaultParallelism
+    return closes.repartition(cores * math.ceil(bars_to_rank / (cores * BARS_PER_TASK)), "stock_code")
+
+
 def _described(moves: DataFrame, stocks: DataFrame) -> DataFrame:
     """Adds the change columns and the stock's name, for which the code stands in if the stock is unknown."""
     return moves.join(stocks.selectExpr("stock_code", "stock_name AS known_name"), "stock_code", "left").selectExpr(
