@@ -6,10 +6,10 @@ import pytest
 
 from candlemill import Warehouse
 from candlemill.operators import leaderboard
-from candlemill.plans import derived
-from candlemill.sources.tables import BARS, LEADERBOARD, STOCKS
+from candlemill.plans import daily, derived
+from candlemill.sources.tables import BARS, LEADERBOARD, PAYLOADS, STOCKS
 from tests.event_log import Task, recorded_tasks
-from tests.support import MON, TUE, bar, seed, stock, values
+from tests.support import MON, RUN_TIME, TUE, bar, quote, quote_payload, seed, stock, values
 
 BARS_PER_TASK = 2000
 CODES = [f"{number:05d}" for number in range(20_000)]
@@ -38,6 +38,11 @@ def most_rows_in_a_task(tasks: list[Task]) -> int:
     return max(task.rows_received for task in tasks)
 
 
+def ranking_one_date(tasks: list[Task]) -> list[Task]:
+    """The tasks that pass on just two lists, unlike those that merge and write the day's bars."""
+    return [task for task in tasks if task.rows_shuffled == 2 * len(RANKS)]
+
+
 def test_ranking_all_dates_takes_more_tasks_rather_than_larger_ones(spark, market, tmp_path):
     with recorded_tasks(spark, tmp_path) as tasks:
         derived.refresh_leaderboards(market)
@@ -49,3 +54,12 @@ def test_spreading_the_stocks_costs_no_further_shuffle(market, capsys):
     leaderboard.leaderboard(market.read(BARS), market.read(STOCKS)).explain()
     ranking = capsys.readouterr().out.partition("50, Partial")[2].partition("FileScan")[0]
     assert ranking.count("Exchange ") == 1
+
+
+def test_a_reloaded_date_is_ranked_in_bounded_tasks(spark, market, tmp_path):
+    seed(market, PAYLOADS, [quote_payload(1, TUE, quote("1101", "100.50"))])
+    with recorded_tasks(spark, tmp_path) as tasks:
+        daily.reload_date(market, TUE, RUN_TIME)
+    assert_lists(market, ["1101", *CODES])
+    # Each bar of the date comes with the bar that holds its previous close.
+    assert most_rows_in_a_task(ranking_one_date(tasks)) < 3 * BARS_PER_TASK
