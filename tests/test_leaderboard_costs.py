@@ -8,6 +8,7 @@ from candlemill import Warehouse
 from candlemill.operators import leaderboard
 from candlemill.plans import daily, derived
 from candlemill.sources.tables import BARS, LEADERBOARD, PAYLOADS, STOCKS
+from candlemill.streaming.catalog import start_stream
 from tests.event_log import Task, recorded_tasks
 from tests.support import MON, RUN_TIME, TUE, bar, quote, quote_payload, seed, stock, values
 
@@ -63,3 +64,12 @@ def test_a_reloaded_date_is_ranked_in_bounded_tasks(spark, market, tmp_path):
     assert_lists(market, ["1101", *CODES])
     # Each bar of the date comes with the bar that holds its previous close.
     assert most_rows_in_a_task(ranking_one_date(tasks)) < 3 * BARS_PER_TASK
+
+
+def test_the_stream_ranks_its_first_and_later_batches_in_bounded_tasks(spark, market, tmp_path):
+    for batch, (close, rising) in enumerate([("100.50", ["1101", *CODES]), ("30000", [*CODES, "1101"])]):
+        seed(market, PAYLOADS, [quote_payload(batch, TUE, quote("1101", close))])
+        with recorded_tasks(spark, tmp_path) as tasks:
+            start_stream("leaderboard", market).awaitTermination()
+        assert_lists(market, rising)
+        assert most_rows_in_a_task(ranking_one_date(tasks)) < 3 * BARS_PER_TASK
