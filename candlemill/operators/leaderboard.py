@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Collection
 from datetime import date
 
@@ -14,6 +13,7 @@ from candlemill.functions.sql import exprs, is_in, literal
 from candlemill.operators.prices import closes_for, priced, with_previous_close
 from candlemill.operators.ranking import top_per_group
 from candlemill.operators.trading_days import dates_of, with_stretch, with_trading_day
+from candlemill.session import spread
 from candlemill.sources.tables import CHANGE, LEADERBOARD, PRICE, STOCK_DAY
 
 BOARD_SIZE = 50
@@ -94,10 +94,7 @@ def _spread_by_stock(closes: DataFrame, bars_to_rank: int) -> DataFrame:
     Spark would size the tasks by their compressed shuffle bytes. Those say little here, because a task holds three
     sorts at once: one for the previous closes, and two in which every bar stands twice, once for each list.
     """
-    if bars_to_rank <= BARS_PER_TASK:
-        return closes
-    cores = closes.sparkSession.sparkContext.defaultParallelism
-    return closes.repartition(cores * math.ceil(bars_to_rank / (cores * BARS_PER_TASK)), "stock_code")
+    return spread(closes, ["stock_code"], bars_to_rank, BARS_PER_TASK)
 
 
 def _described(moves: DataFrame, stocks: DataFrame) -> DataFrame:

@@ -12,12 +12,15 @@ from candlemill.functions.key_filter import maybe_among
 from candlemill.functions.sql import exprs, literal
 from candlemill.operators.fetch_log import stamped_entries
 from candlemill.operators.merge import last_per_key, unseen_rows, upsert
-from candlemill.session import cached
+from candlemill.session import cached, is_small, spread
 from candlemill.sources.layouts import ALL_FEEDS, Feed
 from candlemill.sources.payloads import FEED_ORDER, parse_payloads, rejected_rows
 from candlemill.sources.tables import FETCH_LOG, PAYLOADS, QUARANTINE, SOURCE, Period, Table
 from candlemill.sources.warehouse import Warehouse, name_for
 
+# A task needs about 200 bytes of memory for each stored row that it merges.
+STORED_ROWS_PER_TASK = 500_000
+
 _LOG_NOTE = "fetch_log"
 
 
@@ -55,12 +58,19 @@ def merge_periods(
     update: Collection[str],
     run_time: datetime,
 ) -> None:
-    """Upsert a batch with one row per key. Only its periods are read and rewritten; new rows get the run's time."""
+    """Upsert a batch with one row per key. Only its periods are read and rewritten; new rows get the run's time.
+
+    One late row brings in all stored rows of its period, so even a small batch can touch most of a table. Unless those
+    rows are plainly few they are counted first, so that more of them are merged by more tasks and not by larger ones.
+    """
     stamped = table.conform(batch.selectExpr("*", f"{literal(run_time)} AS created_at"))
     version = [name for name in SOURCE if name in table.columns]
     with warehouse.locked(table):
-        merged = upsert(warehouse.read_periods(table, periods), stamped, table.key, update, version)
-        warehouse.replace_periods(table, periods, merged)
+        stored = warehouse.read_periods(table, periods)
+        if not is_small(stored):
+            total = stored.count()
+            stored, stamped = (spread(side, table.key, total, STORED_ROWS_PER_TASK) for side in (stored, stamped))
+        warehouse.replace_periods(table, periods, upsert(stored, stamped, table.key, update, version))
 
 
 def quarantine(warehouse: Warehouse, rows: DataFrame) -> None:

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import atexit
+import math
 import shutil
 import sys
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
@@ -139,6 +140,14 @@ def is_small(rows: DataFrame) -> bool:
     return int(str(size)) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def spread(rows: DataFrame, key: Sequence[str], total: int, per_task: int) -> DataFrame:
+    """Deal whole keys to enough tasks, as many for each core, that ``total`` rows make up to ``per_task`` in each."""
+    if total <= per_task:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores * math.ceil(total / (cores * per_task)), *key)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for a block. Lost pieces are computed again.

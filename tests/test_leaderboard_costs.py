@@ -1,4 +1,4 @@
-"""How many bars one task has to rank, by Spark's event log. All stocks and prices here are made up."""
+"""How many bars one task has to rank or merge, by Spark's event log. All stocks and prices here are made up."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import pytest
 
 from candlemill import Warehouse
 from candlemill.operators import leaderboard
-from candlemill.plans import daily, derived
+from candlemill.plans import daily, derived, steps
 from candlemill.sources.tables import BARS, LEADERBOARD, PAYLOADS, STOCKS
 from candlemill.streaming.catalog import start_stream
 from tests.event_log import Task, recorded_tasks
@@ -73,3 +73,15 @@ def test_the_stream_ranks_its_first_and_later_batches_in_bounded_tasks(spark, ma
             start_stream("leaderboard", market).awaitTermination()
         assert_lists(market, rising)
         assert most_rows_in_a_task(ranking_one_date(tasks)) < 3 * BARS_PER_TASK
+
+
+def test_a_late_quote_is_merged_with_the_stored_bars_in_bounded_tasks(spark, market, setting, monkeypatch, tmp_path):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(steps, "STORED_ROWS_PER_TASK", BARS_PER_TASK, raising=False)
+    seed(market, PAYLOADS, [quote_payload(1, TUE, quote("1101", "100.50"))])
+    with recorded_tasks(spark, tmp_path) as tasks:
+        start_stream("leaderboard", market).awaitTermination()
+    assert_lists(market, ["1101", *CODES])
+    assert market.read(BARS).count() == 2 * (len(CODES) + 1)
+    passing_on_bars = [task for task in tasks if task.rows_shuffled > 2 * len(RANKS)]
+    assert 0 < most_rows_in_a_task(passing_on_bars) < 2 * BARS_PER_TASK
