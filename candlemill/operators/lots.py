realized_profit: shuffle the trades once instead of at every step

Symptom: realized_profit shuffled about nine times the size of its input.
Evidence: on 3.6 million trades (0.06 GB) it wrote 525 MB of shuffle and read 607 MB; the trades were shuffled to drop repeats (97 MB) and again to find closing lots (108 MB), and their minute sums, nearly as many rows, four times (261 MB).
Fix: deal the trades once by stock, side and hour, in tasks of bounded size; dropping repeats, the hourly sums and the closing-lot join all use that shuffle, and one pass per stock over the sums finds each day's closing hour.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 947 -> 782 s, shuffle 5.64 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 1.60 -> 0.58 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 403 -> 336 MB; at 6 GB of input CPU 4171 -> 3042 s, shuffle 35.46 -> 9.76 GB, spill 0.00 -> 0.00 GB, read 9.94 -> 3.51 GB, longest task 22 -> 17 s, peak JVM execution memory of a task 537 -> 503 MB; with hot keys, at 1 GB of input CPU 927 -> 796 s, shuffle 5.24 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 1.56 -> 0.57 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 403 -> 336 MB.

@@ -2,8 +2,8 @@
 
 The n-th share sold pairs with the n-th share bought. So by the end of a day the first ``min(bought, sold)`` shares of
 both sides are closed, and everything follows from what those shares were worth on either side. No pair is ever
-formed, and no stock's trades are sorted as a whole: they are summed per minute, and only the minute in which a day's
-last closed share was traded is looked at trade by trade.
+formed, and no stock's trades are sorted as a whole: they are shuffled once, by stock, side and hour. Their hourly sums
+show in which hour a day's last closed share was traded, and the day is then sent to the task that has that hour.
 """
 
 from __future__ import annotations
@@ -11,11 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from candlemill.functions.sql import exprs
+from candlemill.operators.merge import first_per_key
 from candlemill.operators.trades import buys_and_sells
-from candlemill.session import materialized
+from candlemill.session import materialized, spread
 from candlemill.sources.tables import STOCK_DAY
 
-_SIDE_MINUTE = ["stock_code", "is_buy", "minute"]
+# A task sorts its trades twice, to drop repeats and to put them in order, and needs about 250 bytes for each.
+TRADES_PER_TASK = 150_000
+
+_SIDE_HOUR = ["stock_code", "is_buy", "hour"]
 _BY_DAY = "OVER (PARTITION BY stock_code ORDER BY trade_date)"
 _MONEY = "decimal(38,2)"
 
@@ -26,13 +30,16 @@ def realized_profit(trades: DataFrame) -> DataFrame:
     Trades count once however often they were inserted, in the order of their time and then their lowest id. Short
     sales count, and give a negative open position. Trades of other sides or without a positive quantity are ignored.
     """
-    inserted = buys_and_sells(trades.where("quantity > 0"))
-    distinct = inserted.groupBy("stock_code", "is_buy", "traded_at", "price", "quantity")
-    minute = "window(traded_at, '1 minute').start"
-    book = materialized(distinct.agg(*exprs("min(trade_id) AS trade_id")).selectExpr("*", f"{minute} AS minute"))
-    minutes = book.groupBy(*_SIDE_MINUTE).agg(*exprs("sum(quantity) AS shares", "sum(price * quantity) AS value"))
+    total = trades.count()
+    inserted = buys_and_sells(trades.where("quantity > 0")).selectExpr("*", "window(traded_at, '1 hour').start AS hour")
+    # The sums and the join can share one shuffle only if they take the same rows, and a join takes no null keys.
+    keyed = inserted.where(" AND ".join(f"{name} IS NOT NULL" for name in _SIDE_HOUR))
+    book = _distinct(spread(keyed.repartition(*_SIDE_HOUR), _SIDE_HOUR, total, TRADES_PER_TASK))
+    matched = _with_closed_value(_days(book, total), book)
+    unmatched = _days(_distinct(inserted.where("stock_code IS NULL")), total).selectExpr("*", "0 AS closed_value")
 
-    days = _with_closed_value(materialized(_with_last_closing_minute(_totals_so_far(minutes), minutes)), book)
+    # Stored, so that using the result more than once does not go through the trades again.
+    days = materialized(matched.unionByName(unmatched))
     open_cost = "if(is_buy, paid - closed_value, closed_value - received)"
     # What the book has earned is its cash, plus what the open shares cost.
     return days.selectExpr("*", f"{open_cost} AS open_cost", f"received - paid + {open_cost} AS earned").selectExpr(
@@ -44,51 +51,73 @@ def realized_profit(trades: DataFrame) -> DataFrame:
     )
 
 
-def _totals_so_far(minutes: DataFrame) -> DataFrame:
-    """Each stock's totals up to the end of each day. ``is_buy`` names the side that has shares left open."""
+def _distinct(trades: DataFrame) -> DataFrame:
+    return first_per_key(trades, [*_SIDE_HOUR, "traded_at", "price", "quantity"], ["trade_id NULLS LAST"])
+
+
+def _days(book: DataFrame, total: int) -> DataFrame:
+    """One row per stock and day, from the hourly sums of a book of up to ``total`` trades."""
+    hours = book.groupBy(*_SIDE_HOUR).agg(*exprs("sum(quantity) AS shares", "sum(price * quantity) AS value"))
+    return _with_last_closing_hour(_totals_so_far(spread(hours, ["stock_code"], total, TRADES_PER_TASK)))
+
+
+def _totals_so_far(hours: DataFrame) -> DataFrame:
+    """Adds the stock's totals up to each row. On the last row of a day, marked ``ends_day``, they are that day's."""
     sums = {
         "bought": "if(is_buy, shares, 0)",
         "sold": "if(is_buy, 0, shares)",
         "paid": "if(is_buy, value, 0)",
         "received": "if(is_buy, 0, value)",
     }
-    return (
-        minutes.groupBy("stock_code", *exprs("CAST(minute AS date) AS trade_date"))
-        .agg(*exprs(*(f"sum({amount}) AS {name}" for name, amount in sums.items())))
-        .selectExpr(*STOCK_DAY, *(f"sum({name}) {_BY_DAY} AS {name}" for name in sums))
-        .selectExpr("*", "least(bought, sold) AS closed", "bought >= sold AS is_buy")
+    by_hour = "PARTITION BY stock_code ORDER BY hour, is_buy"
+    return hours.selectExpr(
+        "*",
+        *(f"sum({amount}) OVER ({by_hour} ROWS UNBOUNDED PRECEDING) AS {name}" for name, amount in sums.items()),
+        f"CAST(lead(hour) OVER ({by_hour}) AS date) IS DISTINCT FROM CAST(hour AS date) AS ends_day",
     )
 
 
-def _with_last_closing_minute(days: DataFrame, minutes: DataFrame) -> DataFrame:
-    """Adds the ``minute`` in which the open side traded its last closed share, and what it had traded before."""
-    earlier = "OVER (PARTITION BY stock_code, is_buy ORDER BY minute)"
-    before = (f"sum({name}) {earlier} - {name} AS {name}_before" for name in ("shares", "value"))
-    starts = minutes.selectExpr("*", *before).selectExpr(
-        "stock_code", "is_buy", "shares_before AS closed", "struct(minute, shares_before, value_before) AS start"
+def _with_last_closing_hour(hours: DataFrame) -> DataFrame:
+    """Each day's totals, the ``hour`` in which the open side traded its last closed share, and what it traded before.
+
+    ``is_buy`` then names the side that has shares left open.
+    """
+    totals = (*STOCK_DAY, "bought", "sold", "paid", "received")
+    # Every row stands for the start of its hour, and a day's last row also for the end of that day.
+    marks = hours.selectExpr(
+        "*",
+        "CAST(hour AS date) AS trade_date",
+        "if(is_buy, bought, sold) - shares AS shares_before",
+        "if(is_buy, paid, received) - value AS value_before",
+        "explode(if(ends_day, array(false, true), array(false))) AS is_day",
+    ).selectExpr(
+        *totals,
+        "is_day",
+        "if(is_day, bought >= sold, is_buy) AS is_buy",
+        "if(is_day, least(bought, sold), shares_before) AS closed",
+        "if(is_day, NULL, struct(hour, shares_before, value_before)) AS start",
     )
-    # A day sorts before a minute that starts exactly at its count, and so finds the minute before that one.
-    by_count = "PARTITION BY stock_code, is_buy ORDER BY closed, start.minute NULLS FIRST ROWS UNBOUNDED PRECEDING"
+    # A day sorts before an hour that starts exactly at its count, and so finds the hour before that one.
+    by_count = "PARTITION BY stock_code, is_buy ORDER BY closed, is_day DESC ROWS UNBOUNDED PRECEDING"
     return (
-        days.unionByName(starts, allowMissingColumns=True)
-        .selectExpr(*days.columns, f"last(start) IGNORE NULLS OVER ({by_count}) AS start")
-        .where("trade_date IS NOT NULL")
-        .selectExpr(*days.columns, "start.*")
+        marks.selectExpr("*", f"last(start) IGNORE NULLS OVER ({by_count}) AS last_start")
+        .where("is_day")
+        .selectExpr(*totals, "closed", "is_buy", "last_start.*")
     )
 
 
 def _with_closed_value(days: DataFrame, book: DataFrame) -> DataFrame:
     """Adds ``closed_value``, what the closed shares were traded for on the side that still has open ones."""
-    in_order = "OVER (PARTITION BY stock_code, is_buy, minute ORDER BY traded_at, trade_id)"
-    running = book.join(days, _SIDE_MINUTE, "left_semi").selectExpr(
-        f"struct({', '.join(_SIDE_MINUTE)}) AS place",
+    in_order = f"OVER (PARTITION BY {', '.join(_SIDE_HOUR)} ORDER BY traded_at, trade_id)"
+    running = book.selectExpr(
+        *_SIDE_HOUR,
         "price",
         "quantity",
         f"sum(quantity) {in_order} AS shares_through",
         f"sum(price * quantity) {in_order} AS value_through",
-    )
+    ).withColumnsRenamed({name: f"lot_{name}" for name in _SIDE_HOUR})
     still_open = "shares_before + shares_through - closed"
-    same_minute = " AND ".join(f"{name} = place.{name}" for name in _SIDE_MINUTE)
-    holds_last_share = exprs(f"{same_minute} AND {still_open} >= 0 AND {still_open} < quantity")
+    same_hour = " AND ".join(f"{name} = lot_{name}" for name in _SIDE_HOUR)
+    holds_last_share = exprs(f"{same_hour} AND {still_open} >= 0 AND {still_open} < quantity")
     closed_value = f"coalesce(value_before + value_through - ({still_open}) * price, 0)"
     return days.join(running, holds_last_share, "left").selectExpr(*days.columns, f"{closed_value} AS closed_value")
