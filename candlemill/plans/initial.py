@@ -16,7 +16,7 @@ from candlemill.plans.fundamentals import backfill_statements, load_monthly_reve
 from candlemill.plans.steps import append_log, from_unseen_payloads
 from candlemill.session import WorkArea, run_together
 from candlemill.sources.tables import BARS, FLOWS, QUARANTINE, QUARTERS, REVENUE, Table
-from candlemill.sources.warehouse import Warehouse
+from candlemill.sources.warehouse import Draft, Warehouse
 
 # Each fact table's period, and the column whose sum shows whether two loads of a period agree.
 _CONTROLS = {
@@ -30,17 +30,19 @@ _CONTROLS = {
 def initial_load(warehouse: Warehouse, run_time: datetime) -> dict[str, int]:
     """Replace bars, flows, revenue and quarters with what the landed payloads hold, and return their row counts.
 
-    Bars, flows and revenue load side by side, then the quarters, all into a draft warehouse in the shared folder.
+    Bars, flows and revenue load side by side, then the quarters, each table in a draft whose files are then moved in.
     Every load is logged. If one fails, all four tables stay as they were and only the failure is logged.
     """
     warehouse.create()
-    with WorkArea(warehouse.spark) as area:
-        draft = Warehouse(warehouse.spark, area.new_folder("draft"), seed_dir=warehouse.root)
-        counts = _fill_draft(draft, warehouse, run_time)
+    with WorkArea(warehouse.spark, f"{warehouse.root}/_drafts") as area:
+        # The tables' feeds differ, so with a draft each, no load has to look for its rejects among the others'.
+        drafts = {table: Draft(warehouse, area.new_folder("draft")) for table in _CONTROLS}
+        counts = _fill_draft(drafts, warehouse, run_time)
         with warehouse.locked(*_CONTROLS, QUARANTINE):
-            rejects = from_unseen_payloads(warehouse.read(QUARANTINE), draft.read(QUARANTINE))
-            copies = (partial(warehouse.overwrite, table, draft.read(table)) for table in _CONTROLS)
-            run_together(warehouse.spark, *copies, partial(warehouse.append, QUARANTINE, rejects))
+            found = union_all(draft.read(QUARANTINE) for draft in drafts.values())
+            rejects = from_unseen_payloads(warehouse.read(QUARANTINE), found)
+            moves = (partial(warehouse.overwrite, table, draft) for table, draft in drafts.items())
+            run_together(warehouse.spark, *moves, partial(warehouse.append, QUARANTINE, rejects))
     _log_loads(warehouse, {name: ("ok", count, None) for name, count in counts.items()}, run_time)
     return counts
 
@@ -56,17 +58,21 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _fill_draft(draft: Warehouse, warehouse: Warehouse, run_time: datetime) -> dict[str, int]:
-    """Run the loads on the draft and return each table's row count. Failures are logged in the real warehouse."""
+def _fill_draft(drafts: Mapping[Table, Draft], warehouse: Warehouse, run_time: datetime) -> dict[str, int]:
+    """Run each table's loads on its draft and return the row counts. Failures are logged in the real warehouse."""
     counts: dict[str, int] = {}
     errors: dict[str, str] = {}
 
     def load(table: Table, *jobs: Callable[[Warehouse, datetime], object]) -> None:
+        draft = drafts[table]
         try:
             draft.truncate(table)
+            if draft.has(QUARANTINE):
+                # Earlier runs' rejects are looked at once, when the drafts' are added to them.
+                draft.truncate(QUARANTINE)
             for job in jobs:
                 job(draft, run_time)
-            counts[table.name] = draft.read(table).count()
+            counts[table.name] = draft.count(table)
         except Exception as error:
             errors[table.name] = f"{type(error).__name__}: {error}"
             raise

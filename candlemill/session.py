@@ -81,12 +81,13 @@ class WorkArea:
 
     As a ``with`` block, it takes in all work folders that are made inside, by concurrent steps too, and is released
     at the end, even after an error. DataFrames that read from those folders must not leave the block.
+    The area lies in the shared folder, unless it is given another ``home`` that all executors can reach.
     """
 
-    def __init__(self, spark: SparkSession):
+    def __init__(self, spark: SparkSession, home: str | None = None):
         self._spark = spark
         self._name = f"work-{uuid.uuid4().hex}"
-        self._home: str | None = None
+        self._home = home
 
     def __enter__(self) -> WorkArea:
         self._outer = _CURRENT_AREA.set(self)

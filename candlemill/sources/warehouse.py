@@ -22,10 +22,10 @@ from contextvars import ContextVar
 from dataclasses import asdict, dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.functions.sql import literal
+from candlemill.functions.sql import exprs, literal
 from candlemill.sources.files import Folder
 from candlemill.sources.locks import LEASE_SECONDS, FolderLock
 from candlemill.sources.tables import SOURCE, Period, Table
@@ -151,12 +151,15 @@ class Warehouse:
         later = [period for period in marker.periods if partitioning.from_text(period) >= first]
         return self._read(table, marker, later).where(f"{partitioning.expression} >= {literal(first)}")
 
-    def overwrite(self, table: Table, rows: DataFrame, name: str | None = None) -> None:
-        """Make ``rows`` the whole table. They may be computed from the table itself."""
+    def overwrite(self, table: Table, rows: DataFrame | Draft, name: str | None = None) -> None:
+        """Make ``rows`` the whole table. They may be computed from the table itself. A draft gives up its files."""
         with self.locked(table):
             if name is None or name != _name_of(self._marker(table).base):
                 write = _new_write(name)
-                self._write(table, rows, f"write={write}")
+                if isinstance(rows, Draft):
+                    rows.hand_over(table, self._folder, f"{table.name}/write={write}")
+                else:
+                    self._write(table, rows, f"write={write}")
                 self._publish(table, Marker(write))
 
     def truncate(self, table: Table) -> None:
@@ -272,21 +275,60 @@ class Warehouse:
         reader = self.spark.read.schema(table.schema).option("basePath", home)
         return reader.parquet(*(f"{home}/{folder}" for folder in folders)).selectExpr(*table.columns)
 
-    def _write(self, table: Table, rows: DataFrame, folder: str) -> None:
-        """Write to a new folder that no reader knows yet.
+    def _write(self, table: Table, rows: DataFrame, folder: str, measures: Sequence[str] = ()) -> dict:
+        """Write to a new folder that no reader knows yet, and return the named aggregates ``measures`` of its rows.
 
         Rebalancing gives a small period one file, and splits one that holds a large share of the rows. Sorting
         lets a lookup of one stock skip most of each file.
         """
         self.create()
         path, rows = f"{self.root}/{table.name}/{folder}", table.conform(rows)
+        column = table.partitioning.column if table.partitioning else None
+        if column:
+            rows = rows.withColumn(column, F.expr(table.partitioning.expression)).hint("rebalance", column)
+        if measures:
+            # After the shuffle: only in a job's last stage does Spark count a task once however often it has run.
+            rows = rows.observe(measured := Observation(), *exprs(*measures))
+        if column:
+            rows = rows.sortWithinPartitions(column, table.key[0])
+        rows.write.options(**_WRITE_OPTIONS).parquet(path, partitionBy=column)
+        return measured.get if measures else {}
+
+
+class Draft(Warehouse):
+    """A warehouse in a folder inside another, to build partitioned tables that the other then takes over.
+
+    Truncate a table, fill it by replacing periods, and give the draft to the other's :meth:`Warehouse.overwrite`.
+    Its rows are counted as they are written and its files are moved, so neither has to read them back.
+    """
+
+    def __init__(self, warehouse: Warehouse, root: str):
+        super().__init__(warehouse.spark, root, seed_dir=warehouse.root)
+        self._inner_path = self.root.removeprefix(f"{warehouse.root}/")
+        self._rows_written: dict[str, int] = {}
+
+    def count(self, table: Table) -> int:
+        """The table's rows. Only what remains of a write that was replaced in part is read for this."""
+        periods, total = self._marker(table).periods, 0
+        for write in filter(None, set(periods.values())):
+            kept = [table.partitioning.from_text(period) for period in periods if periods[period] == write]
+            is_whole = len(kept) == len(self._periods_in(table, f"write={write}"))
+            total += self._rows_written[f"write={write}"] if is_whole else self.read_periods(table, kept).count()
+        return total
+
+    def hand_over(self, table: Table, outer: Folder, target: str) -> None:
+        """Move the table's files to a new folder of the outer warehouse. The draft cannot read them afterwards."""
+        for period, write in self._marker(table).periods.items():
+            if write:
+                part = f"{table.partitioning.column}={period}"
+                outer.move(f"{self._inner_path}/{table.name}/write={write}/{part}", f"{target}/{part}")
+
+    def _write(self, table: Table, rows: DataFrame, folder: str, measures: Sequence[str] = ()) -> dict:
         if table.partitioning is None:
-            rows.write.options(**_WRITE_OPTIONS).parquet(path)
-            return
-        column = table.partitioning.column
-        by_period = rows.withColumn(column, F.expr(table.partitioning.expression)).hint("rebalance", column)
-        in_order = by_period.sortWithinPartitions(column, table.key[0])
-        in_order.write.options(**_WRITE_OPTIONS).partitionBy(column).parquet(path)
+            return super()._write(table, rows, folder, measures)
+        measured = super()._write(table, rows, folder, [*measures, "count(*) AS rows_written"])
+        self._rows_written[folder] = measured.pop("rows_written")
+        return measured
 
 
 def open_tables(spark: SparkSession, path: str) -> TableFolder | Warehouse:

@@ -135,3 +135,34 @@ def test_the_initial_load_leaves_no_draft_behind(spark, warehouse):
     before = work_folders(spark)
     initial.initial_load(warehouse, RUN_TIME)
     assert work_folders(spark) == before and warehouse.read(BARS).count() == 1
+    assert not list(Path(warehouse.root).glob("_drafts/*"))
+
+
+def test_the_initial_load_writes_its_rows_once_and_never_reads_them_back(spark, warehouse, tmp_path):
+    quotes = [quote(str(code), "1") for code in range(1000, 3000)]
+    seed(warehouse, PAYLOADS, [quote_payload(number, day, *quotes) for number, day in enumerate((MON, TUE))])
+    with recorded_tasks(spark, tmp_path) as tasks:
+        counts = initial.initial_load(warehouse, RUN_TIME)
+    assert counts[BARS.name] == warehouse.read(BARS).count() == 4000
+    assert sum(task.rows_written for task in tasks) == 4000 + len(counts)
+    assert sum(task.rows_read for task in tasks) < 200
+
+
+def test_an_initial_load_of_odd_payloads_counts_and_rejects_each_row_once(warehouse):
+    statement = support.statement_payload(4, "1101", ("2023-03-31", "Revenue", 10), ("2024-03-31", "Revenue", 20))
+    margins = {"stock_code": "1101", "fiscal_year": "113", "fiscal_quarter": "2", "gross_margin": "40"}
+    odd = [
+        quote_payload(1, None, quote("1101", "1")),
+        support.payload(2, layouts.FLOWS, None, request_date=MON),
+        support.revenue_payload(3, support.feed_row(layouts.REVENUE, "1101"), support.feed_row(layouts.REVENUE, None)),
+    ]
+    seed(warehouse, STOCKS, [stock("1101")])
+    seed(warehouse, BARS, [bar("1101", MON, 1)])
+    seed(warehouse, PAYLOADS, [*odd, statement, support.report_payload(5, layouts.MARGINS, margins)] * 2)
+    for _ in range(2):
+        counts = initial.initial_load(warehouse, RUN_TIME)
+        assert counts == {BARS.name: 0, tables.FLOWS.name: 0, tables.REVENUE.name: 1, tables.QUARTERS.name: 3}
+        assert values(initial.control_totals(warehouse), "period", "row_count", "control_sum") == [
+            ("", 1, None), ("2023Q1", 1, None), ("2024Q1", 1, None), ("2024Q2", 1, 40)
+        ]
+        assert values(warehouse.read(tables.QUARANTINE), "payload_id", "row_no") == [(1, 0), (2, 0), (3, 2)]
