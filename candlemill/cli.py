@@ -290,8 +290,8 @@ def _import(warehouse: Warehouse, args: Namespace) -> DataFrame:
             raise SystemExit(f"{table} is not among the tables to import")
         maps[table][column] = source
     column_maps = {_IMPORTED_TABLES[name]: renamed for name, renamed in maps.items()}
-    importing.import_tables(warehouse, args.export, column_maps)
-    return importing.column_totals(warehouse, column_maps)
+    measured = importing.import_tables(warehouse, args.export, column_maps)
+    return importing.column_totals(warehouse, column_maps, measured)
 
 
 @_command("init", _option("--seed", "the folder with existing tables, in which payloads keep landing"))

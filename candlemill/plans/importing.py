@@ -16,6 +16,8 @@ from candlemill.sources.warehouse import Warehouse, require_columns
 
 # Per table, the export's name for each column that it calls otherwise.
 ColumnMaps = Mapping[Table, Mapping[str, str]]
+# Per table, the counts and sums that were taken of its rows as they were stored.
+Measured = Mapping[Table, dict]
 
 _SHORT_PRICES = {name: name.removesuffix("_price") for name in tables.PRICES}
 
@@ -41,11 +43,11 @@ def source_columns(table: Table, renamed: Mapping[str, str]) -> dict[str, str]:
     return {name: renamed.get(name, name) for name in table.columns if name not in tables.SOURCE}
 
 
-def import_tables(warehouse: Warehouse, export_dir: str, column_maps: ColumnMaps = LIVE_COLUMNS) -> None:
+def import_tables(warehouse: Warehouse, export_dir: str, column_maps: ColumnMaps = LIVE_COLUMNS) -> Measured:
     """Replace each mapped table with the ``<table>.parquet`` of an export. Values are copied as they are.
 
     An export that lacks a column is refused before anything is written. Every table is replaced whole, so an import
-    can be repeated, whether it was stopped or not.
+    can be repeated, whether it was stopped or not. Returns what :func:`column_totals` needs to know of the rows.
     """
     writes = []
     for table, renamed in column_maps.items():
@@ -53,28 +55,47 @@ def import_tables(warehouse: Warehouse, export_dir: str, column_maps: ColumnMaps
         export = warehouse.spark.read.parquet(path)
         require_columns(path, export.columns, sources.values())
         rows = export.selectExpr(*(f"`{source.replace('`', '``')}` AS {name}" for name, source in sources.items()))
-        writes.append(partial(warehouse.overwrite, table, rows))
-    run_together(warehouse.spark, *writes)
+        writes.append(partial(warehouse.overwrite, table, rows, measures=_measures(table, renamed)))
+    return dict(zip(column_maps, run_together(warehouse.spark, *writes), strict=True))
 
 
-def column_totals(warehouse: Warehouse, column_maps: ColumnMaps = LIVE_COLUMNS) -> DataFrame:
+def column_totals(
+    warehouse: Warehouse, column_maps: ColumnMaps = LIVE_COLUMNS, measured: Measured | None = None
+) -> DataFrame:
     """Per imported column, figures to compare with the source database: rows, nulls and a control sum.
 
-    The sum adds numbers as they are, texts by their length, and dates and times as days since 1970.
+    The sum adds numbers as they are, texts by their length, and dates and times as days since 1970. Given what an
+    import has ``measured``, no table is read. Otherwise each is scanned once, which shows what it holds now.
     """
-    return union_all(_totals(table, warehouse.read(table), renamed) for table, renamed in column_maps.items())
 
+    def figures(table: Table) -> DataFrame:
+        if measured is None:
+            return warehouse.read(table).agg(*exprs(*_measures(table, column_maps[table])))
+        known = measured[table]
+        return warehouse.spark.sql(f"VALUES ({literals(known.values())}) AS figures({', '.join(known)})")
 
-def _totals(table: Table, rows: DataFrame, renamed: Mapping[str, str]) -> DataFrame:
-    """All columns' figures from one scan."""
-    figures = (
-        f"struct({literals([name, source])}, count(*), count(*) - count({name}), "
-        f"CAST(sum({_as_number(name, table.columns[name])}) AS decimal(38,2)))"
+    return union_all(_totals(table, figures(table), renamed) for table, renamed in column_maps.items())
+
+
+def _measures(table: Table, renamed: Mapping[str, str]) -> list[str]:
+    names = source_columns(table, renamed)
+    return [
+        "count(*) AS row_count",
+        *(f"count(*) - count({name}) AS nulls_{name}" for name in names),
+        *(f"sum({_as_number(name, table.columns[name])}) AS sum_{name}" for name in names),
+    ]
+
+
+def _totals(table: Table, figures: DataFrame, renamed: Mapping[str, str]) -> DataFrame:
+    """A row for each column, from the one row of a table's figures."""
+    columns = (
+        f"struct({literals([name, source])}, CAST(row_count AS bigint), CAST(nulls_{name} AS bigint), "
+        f"CAST(sum_{name} AS decimal(38,2)))"
         for name, source in source_columns(table, renamed).items()
     )
-    return rows.agg(*exprs(f"array({', '.join(figures)}) AS figures")).selectExpr(
+    return figures.selectExpr(
         f"{literal(table.name)} AS table_name",
-        "inline(figures) AS (column_name, source_column, row_count, null_count, control_sum)",
+        f"inline(array({', '.join(columns)})) AS (column_name, source_column, row_count, null_count, control_sum)",
     )
 
 

@@ -151,16 +151,23 @@ class Warehouse:
         later = [period for period in marker.periods if partitioning.from_text(period) >= first]
         return self._read(table, marker, later).where(f"{partitioning.expression} >= {literal(first)}")
 
-    def overwrite(self, table: Table, rows: DataFrame | Draft, name: str | None = None) -> None:
-        """Make ``rows`` the whole table. They may be computed from the table itself. A draft gives up its files."""
+    def overwrite(
+        self, table: Table, rows: DataFrame | Draft, name: str | None = None, measures: Sequence[str] = ()
+    ) -> dict:
+        """Make ``rows`` the whole table. They may be computed from the table itself. A draft gives up its files.
+
+        If it writes the rows, it returns the named aggregates ``measures`` of them, as cast to the table's types.
+        """
+        measured = {}
         with self.locked(table):
             if name is None or name != _name_of(self._marker(table).base):
                 write = _new_write(name)
                 if isinstance(rows, Draft):
                     rows.hand_over(table, self._folder, f"{table.name}/write={write}")
                 else:
-                    self._write(table, rows, f"write={write}")
+                    measured = self._write(table, rows, f"write={write}", measures)
                 self._publish(table, Marker(write))
+        return measured
 
     def truncate(self, table: Table) -> None:
         """Make the table empty."""
